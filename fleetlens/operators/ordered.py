@@ -109,4 +109,4 @@ def _sliced(
     return joined.withColumns({
         **{name: F.col(name) + F.col(f"_carried_{name}") for name in added},
         **{name: F.coalesce(name, f"_carried_{name}") for name in latest},
-    }).select(*local.columns)
+    }).select(*local.drop("_slice").columns)
