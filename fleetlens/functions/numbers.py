@@ -39,6 +39,10 @@ def percentage(part: Column, whole: Column, scale: int = 2, precision: int = 18)
     return rounded_ratio(part, whole, scale, precision, times=100)
 
 
+def array_total(integers: Column) -> Column:
+    return F.aggregate(integers, F.lit(0).cast("long"), lambda total, value: total + value)
+
+
 def size_label(size_mb: Column) -> Column:
     """`n.nn MB`, or `n.nn GB` from 1024 MB; a dash when the size is unknown."""
     megabytes = size_mb.cast("decimal(18,2)")

@@ -35,10 +35,10 @@ def label_of(code: Column, labels: Mapping[object, str]) -> Column:
     return F.coalesce(*(F.when(code == value, label) for value, label in labels.items()))
 
 
-def joined_in_order(text: Column, order: Column, separator: str = "") -> Column:
+def joined_in_order(text: Column, order: Column, separator: str | Column = "") -> Column:
     """Aggregate: the group's texts by ascending `order`. The group must fit into one value."""
     items = F.sort_array(F.collect_list(F.struct(order.alias("order"), text.alias("text"))))
-    return F.array_join(items["text"], separator)
+    return F.call_function("array_join", items["text"], F.lit(separator))
 
 
 def joined_or_null(items: Column, separator: str) -> Column:

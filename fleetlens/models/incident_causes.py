@@ -32,8 +32,10 @@ SECONDS_PER_SIGHTING = 600
 
 def graded_hours(wait_stats: DataFrame, polls: DataFrame, as_of: datetime, hours: float) -> DataFrame:
     """Every observed server hour with its `symptoms`: resources that need action, or `outage`. Empty if none."""
-    red = F.array_compact(F.array(*(F.when(is_red, name) for name, is_red in waits.needs_action().items())))
-    from_waits = waits.recent_wait_health(wait_stats, as_of, hours).select(*SERVER_HOUR, F.explode_outer(red).alias("symptom"))
+    red = F.array(*(F.when(level == waits.ACTION, name) for name, level in waits.resource_levels().items()))
+    from_waits = waits.recent_wait_health(wait_stats, as_of, hours).select(
+        *SERVER_HOUR, F.explode(red).alias("symptom")
+    )
     from_probes = polls.filter(within("captured_at", as_of, hours)).select(
         "server", hour_start(F.col("captured_at")), F.when(availability.probe_status() != availability.UP, "outage")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
 from fleetlens.operators import jobs
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 from fleetlens.session import materialize
 
 FEATURES = ["last_failed", "is_first_run", "failure_log_odds"]
@@ -34,15 +34,13 @@ def run_features(job_history: DataFrame) -> DataFrame:
         F.count_if(~F.col("failed")).alias("successes"),
         F.max_by("failed", "row_id").alias("ends_failed"),
     )
-    record = running(
-        starts,
-        jobs.JOB,
+    record = InOrder(
         ["started_at"],
         sums={"failures_before": F.col("failures"), "successes_before": F.col("successes")},
         latest={"previous_failed": F.col("ends_failed")},
     )
     odds = (F.col("failures_before") + PRIOR_FAILURES) / (F.col("successes_before") + PRIOR_SUCCESSES)
-    features = record.select(
+    features = running(starts, groups_of(runs, jobs.JOB), record).select(
         *START,
         F.coalesce(F.col("previous_failed").cast("double"), F.lit(0.0)).alias("last_failed"),
         F.col("previous_failed").isNull().cast("double").alias("is_first_run"),

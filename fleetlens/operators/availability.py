@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import percentage
-from fleetlens.functions.text import concat, holds, label_of
+from fleetlens.functions.text import concat, label_of
 from fleetlens.functions.times import moment, seconds_between, slot_number, within
 from fleetlens.operators import jobs
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 from fleetlens.operators.slow_queries import blocker_sightings
 
 UP, SERVER_DOWN, ENGINE_DOWN = "UP", "SERVER DOWN", "SQL SERVER DOWN"
@@ -52,9 +52,8 @@ def outage_episodes(polls: DataFrame) -> DataFrame:
     at, is_up = F.col("captured_at"), probe_status() == UP
     probes = running(
         polls.select(*CAPTURE, "ping_ok", "port_ok"),
-        ["server"],
-        ["captured_at"],
-        latest={"last_up_at": F.when(is_up, at)},
+        groups_of(polls, ["server"]),
+        InOrder([at], latest={"last_up_at": F.when(is_up, at)}),
         drop_copies=True,
     )
     episodes = probes.groupBy("server", "last_up_at").agg(
@@ -111,7 +110,7 @@ def client_scorecard(
         F.count("*").alias("polls"), F.count_if(F.col("status") != UP).alias("down_polls")
     )
     failed = (
-        jobs.job_outcomes(job_history, within("started_at", as_of, hours) & (F.col("run_status") == jobs.FAILED))
+        jobs.job_outcomes(job_history, jobs.started_within(as_of, hours) & (F.col("run_status") == jobs.FAILED))
         .groupBy("server")
         .agg(F.count("*").alias("failed_runs"))
     )
@@ -128,7 +127,7 @@ def client_scorecard(
     totals = per_server.fillna(0, counts).rollup("client", "server").agg(
         label_of(F.grouping_id(), {0: "server", 1: "client", 3: "fleet"}).alias("scope"),
         F.count("*").alias("servers"),
-        F.count_if(holds(F.col("polls") == 0)).alias("silent_servers"),
+        F.count_if(F.col("polls") == 0).alias("silent_servers"),
         *(F.sum(name).alias(name) for name in counts),
     )
     availability = percentage(F.col("polls") - F.col("down_polls"), F.col("polls")).alias("availability_pct")

@@ -12,10 +12,9 @@ from fleetlens.functions.numbers import BYTES_PER_GB, BYTES_PER_MB, rounded_rati
 from fleetlens.functions.text import holds, mentions
 from fleetlens.functions.times import midnight, moment, plus, seconds_between
 from fleetlens.operators.keyed import attach, first_per_key, latest_capture
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 from fleetlens.operators.sessions import distinct_sessions, with_database
 from fleetlens.operators.statements import with_statement
-from fleetlens.session import materialize
 
 FULL, DIFFERENTIAL, LOG = "D", "I", "L"
 DATABASE = ["server", "database_key"]
@@ -83,16 +82,13 @@ def backup_exposure(
     exclude: Collection[str] = ADMIN_DATABASES,
 ) -> DataFrame:
     """Each user database's longest stretch between backups that ends in the window: the work at risk."""
-    ended_at = F.col("ended_at")
+    backups, ended_at = usable_backups(admin_log, as_of), F.col("ended_at")
     # Of the backups before the window only the last opens a gap that counts, so they form one group.
-    times = (
-        usable_backups(admin_log, as_of)
-        .groupBy(*DATABASE, F.when(ended_at > moment(as_of - timedelta(hours=hours)), ended_at).alias("recent_at"))
-        .agg(F.max(ended_at).alias("ended_at"))
-    )
+    recent_at = F.when(ended_at > moment(as_of - timedelta(hours=hours)), ended_at).alias("recent_at")
+    times = backups.groupBy(*DATABASE, recent_at).agg(F.max(ended_at).alias("ended_at"))
     gap_end = F.coalesce("next_at", moment(as_of))
     worst = (
-        running(materialize(times), DATABASE, [ended_at.desc()], latest={"next_at": ended_at})
+        running(times, groups_of(backups, DATABASE), InOrder([ended_at.desc()], latest={"next_at": ended_at}))
         .groupBy(*DATABASE)
         .agg(
             F.max(ended_at).alias("last_backup_at"),
@@ -121,9 +117,10 @@ def restore_chains(admin_log: DataFrame, as_of: datetime) -> DataFrame:
         .otherwise(ended_at > base_at)
     )
     needed = attach(backups, anchors, DATABASE, "inner").filter(is_needed)
-    steps = materialize(first_per_key(needed, [*DATABASE, "ended_at"], [F.desc("row_id")]))
+    steps = first_per_key(needed, [*DATABASE, "ended_at"], [F.desc("row_id")])
     size = F.coalesce("compressed_bytes", F.lit(0))
-    return running(steps, DATABASE, [ended_at], position="step_no", sums={"bytes_before": size}).select(
+    oldest_first = InOrder([ended_at], position="step_no", sums={"bytes_before": size})
+    return running(steps, groups_of(backups, DATABASE), oldest_first).select(
         "server",
         F.col("database_key").alias("database_name"),
         F.col("step_no").cast("int"),

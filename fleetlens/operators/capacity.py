@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import BYTES_PER_GB, PAGES_PER_GB, PAGES_PER_MB, percentage, quotient, rounded_ratio
 from fleetlens.functions.text import concat, holds, label_of
 from fleetlens.operators.keyed import CAPTURE, latest_capture
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 
 FILE = ["server", "database_name", "file_id"]
 MIN_FREE_PCT = 10
@@ -144,8 +144,9 @@ def shrink_history(snapshots: DataFrame, free_pct: float = SHRINK_FREE_PCT) -> D
         *FILE, "captured_at", "file_name", "file_type", *_whole_megabytes()
     )
     size, before = F.col("size_mb"), F.col("previous.size_mb")
+    by_time = InOrder(["captured_at"], latest={"previous": F.struct("size_mb", "used_mb")})
     return (
-        running(sizes, FILE, ["captured_at"], latest={"previous": F.struct("size_mb", "used_mb")}, drop_copies=True)
+        running(sizes, groups_of(sizes, FILE), by_time, drop_copies=True)
         .filter(size < before)
         .select(
             *FILE,

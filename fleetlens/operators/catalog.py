@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat, joined_in_order
-from fleetlens.operators.ordered import numbered
+from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.session import materialize
 
 # The engine's types that hold a date, and those that hold a date or a time of day.
@@ -44,7 +44,9 @@ def temporal_columns(databases: DataFrame, types: Collection[str] = TEMPORAL_TYP
 
 def column_inventory(columns: DataFrame) -> DataFrame:
     """Number each database's `temporal_columns` by schema, table and position."""
-    return numbered(materialize(columns), CATALOG, ["schema_name", "table_name", "column_id", "object_id"], "line_no")
+    columns = materialize(columns)
+    by_name = ["schema_name", "table_name", "column_id", "object_id"]
+    return numbered(columns, groups_of(columns, CATALOG), line_no=by_name)
 
 
 def temporal_columns_by_table(columns: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import quotient
 from fleetlens.functions.text import concat, html_text, joined_in_order
 from fleetlens.functions.times import iso_seconds
-from fleetlens.operators.ordered import Order, running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 
 PAGE_LINES = "spark.fleetlens.pageLines"
 DEFAULT_PAGE_LINES = 10_000
@@ -30,27 +30,28 @@ STYLE = (
 )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
-    """The fixed text before, between and after the lines of a page."""
+    """The text before, between and after the lines of a page: fixed, or computed from the document's key."""
 
-    opening: str = ""
-    separator: str = ""
-    closing: str = ""
+    opening: str | Column = ""
+    separator: str | Column = ""
+    closing: str | Column = ""
 
     def fold(self, text: Column, order: Column) -> Column:
         return concat(self.opening, joined_in_order(text, order, self.separator), self.closing)
 
     def content(self, body: Column) -> Column:
-        return F.substring(body, len(self.opening) + 1, F.length(body) - len(self.opening) - len(self.closing))
+        before, after = F.length(F.lit(self.opening)), F.length(F.lit(self.closing))
+        return F.substring(body, before + 1, F.length(body) - before - after)
 
 
-def paginate(lines: DataFrame, keys: Sequence[str], order: Order, layout: Layout, *totals: Column) -> DataFrame:
+def paginate(lines: DataFrame, keys: Sequence[str], order: Sequence[str], layout: Layout, *totals: Column) -> DataFrame:
     """Fold each key's `text` lines into pages: `page_no`, `line_count`, `body` and any further aggregates."""
     page_lines = int(lines.sparkSession.conf.get(PAGE_LINES, str(DEFAULT_PAGE_LINES)))
     page_no = (quotient(F.col("_line") - 1, page_lines) + 1).cast("int").alias("page_no")
     return (
-        running(lines, keys, order, position="_line")
+        running(lines, groups_of(lines, keys), InOrder(order, position="_line"))
         .groupBy(*keys, page_no)
         .agg(F.count("*").alias("line_count"), layout.fold(F.col("text"), F.col("_line")).alias("body"), *totals)
     )

@@ -1,27 +1,28 @@
 """Graph algorithms as repeated joins, in a logarithmic number of passes.
 
-Each pass is checkpointed, which keeps plans short and lets a run survive the loss of an executor.
+Each pass is stored in the shared folder, which keeps plans short and outlives any executor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.keyed import attach
-from fleetlens.session import materialize
+from fleetlens.session import store
 
 
 def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow `node` -> `target` links, at most one per node and `scope`, to a node without a link.
 
     Adds `root` and the number of `hops` to it; both are null on or behind a cycle. Every pass
-    doubles the distance covered, and a node that has reached its root leaves the join's large side.
+    doubles the distance covered, and a node that has reached its root stops asking.
     """
-    walks = links.withColumns({"root": F.col("target"), "hops": F.lit(1).cast("long"), "arrived": F.lit(False)})
-    walks, under_way = _counting_unfinished(walks)
+    first_hop = {"root": F.col("target"), "hops": F.lit(1).cast("long"), "arrived": F.lit(False)}
+    walks = store(links.withColumns(first_hop), "walks")
+    under_way = walks.count()
     while under_way:
         ahead = walks.select(*scope, F.col("node").alias("root"), F.struct("root", "hops", "arrived").alias("ahead"))
         moved = walks.filter(~F.col("arrived")).join(ahead, [*scope, "root"], "left").withColumns({
@@ -29,7 +30,8 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             "hops": F.col("hops") + F.coalesce("ahead.hops", F.lit(0)),
             "arrived": F.coalesce("ahead.arrived", F.lit(True)),
         })
-        walks, remaining = _counting_unfinished(walks.filter("arrived").unionByName(moved.drop("ahead")))
+        walks = store(walks.filter("arrived").unionByName(moved.drop("ahead")), "walks")
+        remaining = walks.filter(~F.col("arrived")).count()
         # The unfinished node nearest to a root always arrives, so if none did, none has a root.
         if remaining == under_way:
             break
@@ -37,12 +39,6 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return walks.withColumns({name: F.when(F.col("arrived"), F.col(name)) for name in ("root", "hops")}).drop("arrived")
 
 
-def _counting_unfinished(walks: DataFrame) -> tuple[DataFrame, int]:
-    progress = Observation()
-    walks = materialize(walks.observe(progress, F.count_if(~F.col("arrived")).alias("unfinished")))
-    return walks, progress.get["unfinished"]
-
-
 def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The nodes whose `node` -> `target` links, at most one per node and `scope`, never end.
 
@@ -57,16 +53,14 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     while length <= most_links:
         ahead = walks.select(*scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead"))
         is_lower = F.col("ahead.lowest") < F.col("lowest")
-        walks = materialize(
-            walks.join(ahead, [*scope, "target"]).select(
-                *scope,
-                "node",
-                "ahead.target",
-                F.least("lowest", "ahead.lowest").alias("lowest"),
-                F.when(is_lower, F.col("ahead.offset") + length).otherwise(F.col("offset")).alias("offset"),
-            )
+        doubled = walks.join(ahead, [*scope, "target"]).select(
+            *scope,
+            "node",
+            "ahead.target",
+            F.least("lowest", "ahead.lowest").alias("lowest"),
+            F.when(is_lower, F.col("ahead.offset") + length).otherwise(F.col("offset")).alias("offset"),
         )
-        length *= 2
+        walks, length = store(doubled, "walks"), length * 2
 
     on_cycle = walks.select(*scope, F.col("target").alias("node")).distinct()
     members = walks.join(on_cycle, [*scope, "node"], "left_semi")
@@ -86,9 +80,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.filter(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
-    pairs = materialize(ordered.distinct())
+    pairs = store(ordered.distinct(), "edges")
     while not _are_stars(pairs):
-        pairs = materialize(_small_star(_large_star(pairs)))
+        pairs = store(_small_star(_large_star(pairs)), "edges")
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import moment
 from fleetlens.operators.catalog import DATE_TYPES, temporal_columns
 from fleetlens.operators.keyed import CAPTURE, attach, first_per_key, top_per_key
-from fleetlens.operators.ordered import numbered
+from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.session import materialize
 
 NAMES = ["database_name", "schema_name", "table_name"]
@@ -38,7 +38,7 @@ def size_trends(snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Coll
     Databases and tables (`is_table`) are ranked separately per server by their newest size.
     """
     known = snapshots.filter(F.col("captured_at") <= moment(as_of))
-    dates = materialize(recent_dates(known, n))
+    dates = recent_dates(known, n)
     tracked = (
         known.filter(~F.lower("database_name").isin([name.lower() for name in exclude]))
         .withColumn("capture_date", F.col("captured_at").cast("date"))
@@ -64,7 +64,9 @@ def size_trends(snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Coll
         "dates",
         F.reverse(F.slice("newest_first", 1, F.size("dates"))).alias("sizes_mb"),
     )
-    return numbered(materialize(trends), ["server", "is_table"], [F.element_at("sizes_mb", -1).desc(), *NAMES], "size_rank")
+    trends = materialize(trends)
+    largest_first = [F.element_at("sizes_mb", -1).desc(), *NAMES]
+    return numbered(trends, groups_of(trends, ["server", "is_table"]), size_rank=largest_first)
 
 
 def database_size_trend(trends: DataFrame, top: int | None = 10) -> DataFrame:

@@ -5,15 +5,14 @@ Page life expectancy (PLE) is the number of seconds a data page stays in memory;
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import quotient
+from fleetlens.functions.numbers import array_total, quotient
 from fleetlens.functions.text import folded, holds, mentions
-from fleetlens.functions.times import hour_start, within
+from fleetlens.functions.times import hour_start, slot_number, within
 from fleetlens.operators.keyed import CAPTURE, for_every_server
 
 PLE_OBJECT = "SQLServer:Buffer Manager"
@@ -24,6 +23,13 @@ SERVER_HOUR = ["server", "hour_start"]
 # What the name of each kind of service contains.
 SERVICE_KINDS = {"engine": "SQL Server (", "agent": "SQL Server Agent"}
 
+# How the totals of a stretch of time follow from those of its parts.
+_MERGES = {
+    **dict.fromkeys(["polls", "cpu_samples", "cpu_sum", "ple_samples", "ple_sum", "low_ple"], F.sum),
+    **dict.fromkeys(["min_cpu", "min_ple"], F.min),
+    **dict.fromkeys(["max_cpu", "max_ple"], F.max),
+}
+
 
 def service_uptime(servers: DataFrame, as_of: datetime) -> DataFrame:
     """Start, uptime in midnights crossed, and health of the engine and job scheduler services.
@@ -108,51 +114,57 @@ def ple_summary(polls: DataFrame, servers: DataFrame, as_of: datetime, hours: fl
 
 def hourly_metrics(metrics: DataFrame, floor: int = PLE_FLOOR) -> DataFrame:
     """Totals of distinct `poll_metrics` per server and clock hour, from which longer windows can be merged."""
-    cpu, ple = F.col("total_cpu"), F.col("ple")
-    singles = metrics.select(
-        "server",
-        hour_start(F.col("captured_at")).alias("hour_start"),
-        F.lit(1).alias("polls"),
-        *(cpu.isNotNull().cast("int").alias(name) for name in ("cpu_samples", "max_hits")),
-        *(cpu.alias(name) for name in ("cpu_sum", "min_cpu", "max_cpu")),
-        ple.isNotNull().cast("int").alias("ple_samples"),
-        *(ple.alias(name) for name in ("ple_sum", "min_ple", "max_ple")),
-        holds(ple < floor).cast("int").alias("low_ple"),
+    hour = hour_start(F.col("captured_at")).alias("hour_start")
+    per_cpu_value = metrics.groupBy("server", hour, "total_cpu").agg(
+        F.count("*").alias("polls"),
+        F.count("total_cpu").alias("cpu_samples"),
+        F.sum("total_cpu").alias("cpu_sum"),
+        F.min("total_cpu").alias("min_cpu"),
+        F.max("total_cpu").alias("max_cpu"),
+        F.count("ple").alias("ple_samples"),
+        F.sum("ple").alias("ple_sum"),
+        F.min("ple").alias("min_ple"),
+        F.max("ple").alias("max_ple"),
+        F.count_if(F.col("ple") < floor).alias("low_ple"),
+    )
+    return per_cpu_value.groupBy(*SERVER_HOUR).agg(
+        *(merge(name).alias(name) for name, merge in _MERGES.items()),
+        F.max_by("cpu_samples", "total_cpu").alias("max_hits"),
     )
-    return _merge_totals(singles, SERVER_HOUR)
-
-
-def window_starts(hours: int) -> Column:
-    """Generator: the start of every `hours`-long window, one per clock hour, that holds `hour_start`."""
-    earliest = F.col("hour_start") - F.make_dt_interval(F.lit(0), F.lit(hours - 1))
-    return F.explode(F.sequence(earliest, F.col("hour_start"), F.expr("interval 1 hour"))).alias("window_start")
 
 
 def sliding_summary(hourly: DataFrame, hours: int = 24) -> DataFrame:
-    """CPU and PLE summaries of every window that starts on a clock hour, merged from `hourly_metrics`."""
-    return _merge_totals(hourly.select("*", window_starts(hours)), ["server", "window_start"]).select(
+    """CPU and PLE summaries of every `hours`-long window that starts on a clock hour and holds a poll.
+
+    A frame slides over each server's `hourly_metrics`, which has one row per hour however busy the
+    server is, so no row is shuffled once per window.
+    """
+    hour, one_hour = F.col("hour_start"), F.lit(timedelta(hours=1))
+    # An hour also stands for the silent hours before it whose windows reach it.
+    after_previous = F.lag(hour).over(Window.partitionBy("server").orderBy(hour)) + one_hour
+    starts = (
+        hourly.withColumn("earliest", F.greatest(after_previous, hour - one_hour * (hours - 1)))
+        .withColumn("window_start", F.explode(F.sequence("earliest", hour, one_hour)))
+        .withColumn("own", F.when(F.col("window_start") == hour, F.struct(*_MERGES, "max_hits")))
+    )
+    frame = Window.partitionBy("server").orderBy("slot").rangeBetween(0, hours - 1)
+    merged = starts.withColumn("slot", slot_number(F.col("window_start"), timedelta(hours=1))).select(
+        "server",
+        "window_start",
+        *(merge(f"own.{name}").over(frame).alias(name) for name, merge in _MERGES.items()),
+        F.collect_list(F.struct("own.max_cpu", "own.max_hits")).over(frame).alias("peaks"),
+    )
+    hits = F.filter("peaks", lambda peak: peak["max_cpu"] == F.col("max_cpu"))["max_hits"]
+    return merged.select(
         "server",
         "window_start",
         "polls",
         "min_cpu",
         "max_cpu",
         quotient(F.col("cpu_sum"), F.col("cpu_samples")).alias("avg_cpu"),
-        "max_hits",
+        array_total(hits).alias("max_hits"),
         "min_ple",
         "max_ple",
         quotient(F.col("ple_sum"), F.col("ple_samples")).alias("avg_ple"),
         "low_ple",
     )
-
-
-def _merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hits add up only among parts with the same maximum, so parts are merged per maximum first."""
-    merged = [
-        *(F.sum(name).alias(name) for name in ("polls", "cpu_samples", "cpu_sum", "ple_samples", "ple_sum", "low_ple")),
-        *(F.min(name).alias(name) for name in ("min_cpu", "min_ple")),
-        F.max("max_ple").alias("max_ple"),
-    ]
-    per_maximum = totals.groupBy(*keys, "max_cpu").agg(*merged, F.sum("max_hits").alias("max_hits"))
-    return per_maximum.groupBy(*keys).agg(
-        *merged, F.max("max_cpu").alias("max_cpu"), F.coalesce(F.max_by("max_hits", "max_cpu"), F.lit(0)).alias("max_hits")
-    )

@@ -12,8 +12,7 @@ from fleetlens.functions.numbers import quotient
 from fleetlens.functions.text import folded, label_of
 from fleetlens.functions.times import day_start, moment, packed_seconds, packed_time, plus, seconds_between, within
 from fleetlens.operators.keyed import first_per_key
-from fleetlens.operators.ordered import numbered, running
-from fleetlens.session import materialize
+from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
 
 JOB = ["server", "job_id"]
 FAILED, SUCCEEDED = 0, 1
@@ -120,7 +119,8 @@ def job_failures(job_history: DataFrame, agent_jobs: DataFrame, as_of: datetime,
         F.max("category").alias("category"),
         F.when(F.bool_or("is_enabled"), "Enabled").otherwise("Disabled").alias("job_status"),
     )
-    lines = numbered(materialize(per_name), ["server"], [F.desc("failures"), F.desc("last_failed_at"), "job_name"], "line_no")
+    worst_first = [F.desc("failures"), F.desc("last_failed_at"), "job_name"]
+    lines = numbered(per_name, groups_of(agent_jobs, ["server"]), line_no=worst_first)
     return lines.select("server", "job_name", "line_no", *per_name.columns[2:])
 
 
@@ -186,12 +186,12 @@ def job_duration_regressions(
     """
     block_size = 100 * lookback
     runs = job_outcomes(job_history, (F.col("run_status") == SUCCEEDED) & F.col("duration_s").isNotNull())
-    runs = materialize(runs.select("row_id", *JOB, "started_at", "duration_s"))
+    runs = runs.select("row_id", *JOB, "started_at", "duration_s")
     run_no, duration = F.col("run_no"), F.col("duration_s")
     own_block = quotient(run_no, block_size)
     earlier = Window.partitionBy(*JOB, "block").orderBy(run_no).rowsBetween(-lookback, -1)
     return (
-        running(runs, JOB, ["started_at", "row_id"], position="run_no")
+        running(runs, groups_of(job_history, JOB), InOrder(["started_at", "row_id"], position="run_no"))
         .withColumn("block", F.explode(F.sequence(own_block, quotient(run_no + lookback, block_size))))
         .withColumn("baseline", F.sort_array(F.collect_list(duration).over(earlier)))
         .withColumns({"baseline_s": F.get("baseline", quotient(F.size("baseline") - 1, 2)), "baseline_runs": F.size("baseline")})

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from fleetlens.functions.text import holds, mentions
 from fleetlens.functions.times import parse_time, plus, within
 from fleetlens.operators import jobs
-from fleetlens.operators.ordered import numbered, running
+from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
 from fleetlens.session import materialize
 
 ERROR_ENTRY = ["server", "logged_at", "process_info", "line_text"]
@@ -26,6 +26,9 @@ EVENT_HEADER = "TimeCreated"
 EVENT_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
 PARSED = "ok"
 
+# Spark's parser would also take `pm`, or a month of three digits, for the default format.
+_TIME_SHAPES = {EVENT_TIME_FORMAT: r"^\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d:\d\d [AP]M\z"}
+
 # `from_csv` would accept unquoted and cut-off fields, so records are matched whole instead.
 _EVENT_LINE = "^" + ",".join(r'(?:"([^"]*+(?:""[^"]*+)*+)")?' for _ in EVENT_RECORD) + r"\z"
 
@@ -52,7 +55,8 @@ def error_log_summary(log_lines: DataFrame, as_of: datetime, hours: float = 24)
         .groupBy("server", F.col("line_text").alias("message"))
         .agg(F.count("*").alias("occurrences"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
     )
-    lines = numbered(materialize(messages), ["server"], [F.desc("occurrences"), "message"], "line_no")
+    servers = groups_of(log_lines.filter(within("logged_at", as_of, hours)), ["server"])
+    lines = numbered(messages, servers, line_no=[F.desc("occurrences"), "message"])
     return lines.select("server", "line_no", "message", "occurrences", "first_at", "last_at")
 
 
@@ -86,7 +90,9 @@ def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT)
         .when(F.col("event_at") == EVENT_HEADER, "header")
         .otherwise("bad_time")
     )
-    return lines.withColumns(fields).withColumn("parsed_at", parse_time(F.col("event_at"), time_format)).select(
+    written_at = F.col("event_at")
+    parsed_at = F.when(written_at.rlike(_TIME_SHAPES.get(time_format, r"\d")), parse_time(written_at, time_format))
+    return lines.withColumns(fields).withColumn("parsed_at", parsed_at).select(
         *lines.columns,
         verdict.alias("verdict"),
         F.col("parsed_at").alias("event_at"),
@@ -152,8 +158,12 @@ def _probe_timeline(steps: DataFrame, instants: DataFrame, marks: dict[str, Colu
     mark, text_at = F.col("mark"), F.col("text_at")
     # At equal times a start comes before the entries and the other marks after, so both ends are included.
     order = [F.col("at"), F.when(mark == "start", 0).when(mark.isNull(), 1).otherwise(2), F.col("row_id")]
-    timeline = running(timeline, ["server"], order, sums={"seen": F.col("entries")}, latest={"before": text_at})
-    timeline = running(timeline, ["server"], [key.desc() for key in order], latest={"after": text_at})
+    timeline = running(
+        timeline,
+        groups_of(timeline, ["server"]),
+        InOrder(order, sums={"seen": F.col("entries")}, latest={"before": text_at}),
+        InOrder([key.desc() for key in order], latest={"after": text_at}),
+    )
     return timeline.filter(mark.isNotNull()).groupBy("row_id").agg(
         (F.max("seen") - F.min("seen")).alias("entry_count"),
         *(F.max(F.when(mark == "end", F.col(side))).alias(side) for side in ("before", "after")),

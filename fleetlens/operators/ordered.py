@@ -8,6 +8,7 @@ then receives the totals of the slices before it. All other groups take the plai
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,96 +18,107 @@ from fleetlens.session import materialize
 HOT_GROUP_ROWS = "spark.fleetlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-Order = Sequence[Column | str]
+_UNUSED_POSITION = "_position"
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """`row_number` per group, as column `name`."""
-    return running(rows, keys, order, position=name).withColumn(name, F.col(name).cast("int"))
+@dataclass(frozen=True)
+class Groups:
+    """Grouping `keys`, and the hashes of the groups that are too large for one task."""
 
+    keys: Sequence[str]
+    oversized: Sequence[int]
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    *,
-    position: str | None = None,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-    drop_copies: bool = False,
-) -> DataFrame:
-    """Add columns that describe the rows strictly before each row in its group's `order`.
 
-    `position` names a column that counts from 1. `sums` maps new columns to the integer to add up,
-    0 at the start. `latest` maps new columns to a value whose last non-null occurrence is wanted.
-    `drop_copies` first removes identical rows, within the window's own shuffle.
+@dataclass(frozen=True, eq=False)
+class InOrder:
+    """New columns that describe the rows strictly before each row in `order`.
 
-    Calling this runs one aggregation over `keys` to find the oversized groups.
+    `position` names a column that counts from 1. `sums` maps names to the integer to add up, 0 at
+    the start. `latest` maps names to a value whose last non-null occurrence is wanted.
     """
-    sums, latest = sums or {}, latest or {}
-    hot = _hot_groups(rows, keys)
-    is_hot = F.xxhash64(*keys).isin(hot)
 
-    usual = rows.filter(~is_hot) if hot else rows
+    order: Sequence[Column | str]
+    position: str = _UNUSED_POSITION
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    latest: Mapping[str, Column] = field(default_factory=dict)
+
+
+def groups_of(source: DataFrame, keys: Sequence[str]) -> Groups:
+    """Count rows per key, at once, to find the oversized groups.
+
+    The answer affects speed only, so `source` may be the cheap raw input of the rows to be ordered.
+    At most one group per task is named; beyond those, none can exceed a task's fair share.
+    """
+    threshold = int(source.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    sizes = source.groupBy(F.xxhash64(*keys).alias("group")).count().filter(F.col("count") > threshold)
+    return Groups(keys, [row["group"] for row in sizes.orderBy(F.desc("count")).take(_task_count(source))])
+
+
+def running(rows: DataFrame, groups: Groups, *passes: InOrder, drop_copies: bool = False) -> DataFrame:
+    """Add the columns of each pass within every group. `drop_copies` first removes identical rows."""
+    is_oversized = F.xxhash64(*groups.keys).isin(groups.oversized)
+
+    usual = rows.filter(~is_oversized) if groups.oversized else rows
     if drop_copies:
-        usual = usual.repartition(*keys).distinct()
-    result = _windowed(usual, keys, order, sums, latest)
-    if hot:
-        oversized = rows.filter(is_hot).distinct() if drop_copies else rows.filter(is_hot)
-        result = result.unionByName(_sliced(oversized, keys, order, sums, latest))
-    return result.withColumnRenamed("_position", position) if position else result.drop("_position")
+        # Partitioned this way, removing copies and all the windows share one shuffle.
+        usual = usual.repartition(*groups.keys).distinct()
+    for each in passes:
+        usual = _windowed(usual, groups.keys, each)
+    if not groups.oversized:
+        return usual.drop(_UNUSED_POSITION)
 
+    large = rows.filter(is_oversized).distinct() if drop_copies else rows.filter(is_oversized)
+    for each in passes:
+        large = _sliced(large, groups.keys, each)
+    return usual.unionByName(large).drop(_UNUSED_POSITION)
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def numbered(rows: DataFrame, groups: Groups, **orders: Sequence[Column | str]) -> DataFrame:
+    """Add a `row_number` column per keyword: `numbered(rows, groups, line_no=["name"])`."""
+    positions = running(rows, groups, *(InOrder(order, position=name) for name, order in orders.items()))
+    return positions.withColumns({name: F.col(name).cast("int") for name in orders})
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the oversized groups. Past the largest one per task, none can exceed a task's fair share."""
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("group")).count().filter(F.col("count") > threshold)
-    return [row["group"] for row in sizes.orderBy(F.desc("count")).take(_task_count(rows))]
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _windowed(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], latest: Mapping[str, Column]
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
+
+def _windowed(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*wanted.order)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({
-        "_position": F.row_number().over(group).cast("long"),
-        **{name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in sums.items()},
-        **{name: F.last(value, ignorenulls=True).over(before) for name, value in latest.items()},
+        wanted.position: F.row_number().over(group).cast("long"),
+        **{name: F.coalesce(F.sum(value).over(before), F.lit(0)) for name, value in wanted.sums.items()},
+        **{name: F.last(value, ignorenulls=True).over(before) for name, value in wanted.latest.items()},
     })
 
 
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], latest: Mapping[str, Column]
-) -> DataFrame:
-    slices = rows.repartitionByRange(_task_count(rows), *keys, *order).withColumn("_slice", F.spark_partition_id())
+def _sliced(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFrame:
+    ranges = rows.repartitionByRange(_task_count(rows), *keys, *wanted.order)
+    cell = ["_slice", *keys]
     # Range bounds are sampled, so the slices must be fixed before they are read twice.
-    local = materialize(_windowed(slices, ["_slice", *keys], order, sums, latest))
+    local = materialize(_windowed(ranges.withColumn("_slice", F.spark_partition_id()), cell, wanted))
 
-    totals = local.groupBy("_slice", *keys).agg(
-        F.count("*").alias("_total__position"),
-        *(F.sum(value).alias(f"_total_{name}") for name, value in sums.items()),
+    sums = {wanted.position: F.lit(1), **wanted.sums}
+    totals = local.groupBy(*cell).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
         *(
-            F.max_by(value, F.when(value.isNotNull(), F.col("_position"))).alias(f"_total_{name}")
-            for name, value in latest.items()
+            F.max_by(value, F.when(value.isNotNull(), F.col(wanted.position))).alias(name)
+            for name, value in wanted.latest.items()
         ),
     )
-    added = ["_position", *sums]
-    carried = _windowed(
-        totals,
-        keys,
+    earlier_slices = InOrder(
         ["_slice"],
-        {f"_carried_{name}": F.col(f"_total_{name}") for name in added},
-        {f"_carried_{name}": F.col(f"_total_{name}") for name in latest},
-    ).select(F.struct("_slice", *keys).alias("_cell"), *(f"_carried_{name}" for name in [*added, *latest]))
+        sums={f"_carried_{name}": F.col(name) for name in sums},
+        latest={f"_carried_{name}": F.col(name) for name in wanted.latest},
+    )
+    carried = _windowed(totals, keys, earlier_slices).select(
+        F.struct(*cell).alias("_cell"), *earlier_slices.sums, *earlier_slices.latest
+    )
 
     # Groups and slices are both ranges of one sort order, so there are under two cells per task.
-    joined = local.join(F.broadcast(carried), F.struct("_slice", *keys) == F.col("_cell"))
+    joined = local.join(F.broadcast(carried), F.struct(*cell) == F.col("_cell"))
     return joined.withColumns({
-        **{name: F.col(name) + F.col(f"_carried_{name}") for name in added},
-        **{name: F.coalesce(name, f"_carried_{name}") for name in latest},
-    }).select(*local.drop("_slice").columns)
+        **{name: F.col(name) + F.col(f"_carried_{name}") for name in sums},
+        **{name: F.coalesce(name, f"_carried_{name}") for name in wanted.latest},
+    }).drop("_slice", *carried.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import midnight, moment
-from fleetlens.operators.ordered import numbered
+from fleetlens.operators.ordered import groups_of, numbered
 
 
 def archive_cutoff(as_of: date, months: int = 3) -> datetime:
@@ -32,6 +32,6 @@ def archival_summary(runs: DataFrame, day: date) -> DataFrame:
     """Each server's archive runs that moved rows and were last updated on `day`, numbered from the newest."""
     updated = F.col("last_updated")
     that_day = runs.filter((updated >= moment(day)) & (updated < moment(day + timedelta(days=1))) & (F.col("row_count") > 0))
-    return numbered(that_day, ["server"], [updated.desc(), F.desc("row_id")], "line_no").select(
+    return numbered(that_day, groups_of(that_day, ["server"]), line_no=[updated.desc(), F.desc("row_id")]).select(
         "server", "line_no", "source_table", "target_table", "filter_text", "row_count", updated
     ).fillna("No Filter", ["filter_text"])

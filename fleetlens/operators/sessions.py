@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import PAGES_PER_MB, rounded_ratio
+from fleetlens.functions.numbers import PAGES_PER_MB, array_total, rounded_ratio
 from fleetlens.functions.text import concat, holds, joined_or_null, label_of
 from fleetlens.functions.times import seconds_between, twelve_hour_label
 from fleetlens.operators.jobs import existing_jobs
@@ -49,10 +49,6 @@ def request_or_session(counter: str) -> Column:
     return F.coalesce(counter, f"session_{counter}")
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
-
-
 def temp_pages() -> Column:
     """Net temporary pages of the request's tasks; null if none reported all four counters."""
 
@@ -68,7 +64,7 @@ def _wait_items(waits: str, over_ms: int | None = None) -> Column:
 
     def summarize(wait_type: Column) -> Column:
         times = F.filter(waits, lambda wait: (wait["wait_type"] == wait_type) & wait["wait_ms"].isNotNull())["wait_ms"]
-        return F.struct((-_total(times)).alias("minus_ms"), wait_type.alias("name"), F.array_max(times).alias("longest"))
+        return F.struct((-array_total(times)).alias("minus_ms"), wait_type.alias("name"), F.array_max(times).alias("longest"))
 
     types = F.sort_array(F.transform(F.array_distinct(known["wait_type"]), summarize))
     if over_ms is not None:

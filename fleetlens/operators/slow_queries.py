@@ -13,7 +13,7 @@ from fleetlens.functions.text import folded, holds
 from fleetlens.functions.times import clock_seconds, slot_number, within
 from fleetlens.operators.hosts import poll_metrics
 from fleetlens.operators.keyed import first_per_key, for_every_server
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 
 # Lower bound in seconds of each duration band.
 DURATION_BANDS = {"under_5_min": 0, "from_5_to_10_min": 300, "from_10_to_25_min": 600, "from_25_min": 1500}
@@ -23,7 +23,8 @@ MAINTENANCE_MARKS = (
     "ALTER INDEX", "DBCC", "BACKUP", "CHECKDB", "UPDATE STATISTICS", "sp_updatestats", "IndexOptimize", "Maintenance",
 )
 
-STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
+# A string with doubled quotes inside is a run of adjacent plain strings.
+STRING_LITERAL = r"(?:'[^']*+')++"
 NUMBER_LITERAL = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?"
 
 BLOCKER = ["server", "session_id"]
@@ -109,13 +110,9 @@ def blocking_host_context(slow_queries: DataFrame, polls: DataFrame, max_age: ti
         "server", F.col("captured_at").alias("logged_at"), F.struct("captured_at", "total_cpu", "ple").alias("poll")
     )
     sightings = blocker_sightings(slow_queries).select("row_id", "server", "logged_at", "blocked_count")
-    timeline = running(
-        sightings.unionByName(readings, allowMissingColumns=True),
-        ["server"],
-        ["logged_at", F.asc_nulls_first("row_id")],
-        latest={"last_poll": F.col("poll")},
-        drop_copies=True,
-    )
+    timeline = sightings.unionByName(readings, allowMissingColumns=True)
+    polls_first = InOrder(["logged_at", F.asc_nulls_first("row_id")], latest={"last_poll": F.col("poll")})
+    timeline = running(timeline, groups_of(timeline, ["server"]), polls_first, drop_copies=True)
     poll = F.when(F.col("logged_at") - F.col("last_poll.captured_at") <= F.lit(max_age), F.col("last_poll"))
     return timeline.dropna(subset="row_id").select(
         *sightings.columns, poll["captured_at"].alias("polled_at"), poll["total_cpu"].alias("total_cpu"), poll["ple"].alias("ple")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import astuple, dataclass, field
 from enum import Enum
 
@@ -15,7 +14,7 @@ from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import blocking_pairs, with_blocking_pair
 from fleetlens.operators.keyed import CAPTURE, attach
-from fleetlens.operators.ordered import numbered
+from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
 from fleetlens.operators.sessions import SESSION, request_or_session
 from fleetlens.operators.statements import PLAN, cached_plans, outer_command, with_live_parameters, with_statement
@@ -174,11 +173,10 @@ def sort_key(name: str) -> Column:
     return F.desc(measures[key]) if key in measures else facts.elapsed_millis().desc()
 
 
-def rank_sessions(sessions: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
-    """Number each capture's sessions from 1; `ranks` maps each new column to its sort key."""
-    for column, key in ranks.items():
-        sessions = numbered(sessions, CAPTURE, [sort_key(key), "session_id"], column)
-    return sessions
+def rank_sessions(sessions: DataFrame, captures: DataFrame, **sort_keys: str) -> DataFrame:
+    """Number the `sessions` taken from each of `captures` from 1, in one new column per keyword."""
+    orders = {column: [sort_key(key), "session_id"] for column, key in sort_keys.items()}
+    return numbered(sessions, groups_of(captures, CAPTURE), **orders)
 
 
 def session_snapshot(
@@ -201,7 +199,7 @@ def session_snapshot(
     rows = facts.with_resources(rows.withColumn("program_name", F.col("resolved_program")), plan_cache, servers)
     if options.expert:
         rows = facts.with_memory_grant(rows, captures)
-    rows = attach(rank_sessions(rows, {"line_no": options.order}), cached_plans(plan_cache), PLAN)
+    rows = attach(rank_sessions(rows, captures, line_no=options.order), cached_plans(plan_cache), PLAN)
 
     columns = _basic_columns()
     if options.outer_command:

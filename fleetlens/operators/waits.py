@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import percentage, rounded_ratio
-from fleetlens.functions.text import holds
+from fleetlens.functions.text import holds, label_of
 from fleetlens.functions.times import hour_start, moment
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.operators.ordered import running
+from fleetlens.operators.ordered import Groups, InOrder, groups_of, running
 
 SERIES = ["server", "wait_type"]
 COUNTERS = ["wait_ms", "signal_ms", "tasks"]
 CUTOFF_PCT = 99.9
+OK, WATCH, ACTION = range(3)
 
 # Wait types of idle background tasks, which say nothing about the workload.
 BENIGN_WAITS = frozenset("""
@@ -62,16 +63,16 @@ def latest_counters(wait_stats: DataFrame) -> DataFrame:
     )
 
 
-def wait_intervals(wait_stats: DataFrame) -> DataFrame:
+def wait_intervals(wait_stats: DataFrame, series: Groups | None = None) -> DataFrame:
     """Turn cumulative counters into their growth since the series' previous capture.
 
     A counter that fell means the server restarted; that row, like a first one, keeps its own values.
+    `series` may be measured on a cheaper stand-in for `wait_stats`.
     """
     rows = running(
         wait_stats.select(*CAPTURE, "wait_type", *COUNTERS),
-        SERIES,
-        ["captured_at"],
-        latest={f"previous_{name}": F.col(name) for name in ["captured_at", *COUNTERS]},
+        series or groups_of(wait_stats, SERIES),
+        InOrder(["captured_at"], latest={f"previous_{name}": F.col(name) for name in ["captured_at", *COUNTERS]}),
         drop_copies=True,
     )
     growth = {name: F.col(name) - F.col(f"previous_{name}") for name in COUNTERS}
@@ -90,7 +91,7 @@ def recent_wait_intervals(wait_stats: DataFrame, as_of: datetime, hours: float =
     captured_at, start = F.col("captured_at"), moment(as_of - timedelta(hours=hours))
     baseline = latest_counters(wait_stats.filter(captured_at < start))
     recent = wait_stats.filter(captured_at.between(start, moment(as_of))).select(*baseline.columns)
-    return wait_intervals(recent.unionByName(baseline)).filter(captured_at >= start)
+    return wait_intervals(recent.unionByName(baseline), groups_of(recent, SERIES)).filter(captured_at >= start)
 
 
 def top_waits(intervals: DataFrame, cutoff_pct: float = CUTOFF_PCT, ignore: Collection[str] = BENIGN_WAITS) -> DataFrame:
@@ -137,24 +138,23 @@ def wait_categories(waits: DataFrame) -> DataFrame:
     return without_types(waits, [DISPATCHER_WAIT]).groupBy("server", hour).agg(*category_shares())
 
 
-def needs_action() -> dict[str, Column]:
-    """Per resource, whether its hourly share calls for action. Memory waits only ever call for watching."""
+def resource_levels() -> dict[str, Column]:
+    """The level of each resource's hourly share. Memory waits only ever call for watching."""
+    cpu, data_io, log_io, memory, lock, network = (F.col(f"{category}_pct") for category in WAIT_CATEGORIES)
     return {
-        "cpu": F.col("cpu_pct") > 40,
-        "data_io": F.col("data_io_pct") > 40,
-        "log_io": F.col("log_io_pct") >= 20,
-        "lock": F.col("lock_pct") >= 10,
-        "network": F.col("network_pct") > 15,
+        "cpu": F.when(cpu > 40, ACTION).when(cpu >= 20, WATCH).otherwise(OK),
+        "data_io": F.when(data_io > 40, ACTION).when(data_io >= 25, WATCH).otherwise(OK),
+        "log_io": F.when(log_io >= 20, ACTION).otherwise(OK),
+        "memory": F.when(memory > 0, WATCH).otherwise(OK),
+        "lock": F.when(lock >= 10, ACTION).otherwise(OK),
+        "network": F.when(network > 15, ACTION).when(network >= 5, WATCH).otherwise(OK),
     }
 
 
 def wait_health(categories: DataFrame) -> DataFrame:
-    """Add `status`: `ACTION`, `WATCH` or `OK`, after the hour's worst resource."""
-    needs_watching = (
-        (F.col("cpu_pct") >= 20) | (F.col("data_io_pct") >= 25) | (F.col("network_pct") >= 5) | (F.col("memory_pct") > 0)
-    )
-    status = F.when(F.greatest(*needs_action().values()), "ACTION").when(needs_watching, "WATCH").otherwise("OK")
-    return categories.withColumn("status", status)
+    """Add `status`: the level of the hour's worst resource."""
+    worst = F.greatest(*resource_levels().values())
+    return categories.withColumn("status", label_of(worst, {OK: "OK", WATCH: "WATCH", ACTION: "ACTION"}))
 
 
 def recent_wait_health(wait_stats: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:

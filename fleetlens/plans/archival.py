@@ -119,7 +119,7 @@ class ArchiveRun:
     def _affected(self) -> list[Folder]:
         """The pinned folders that can hold aged rows: all, unless the table is split by the time column."""
         is_split = self.live.time_column == self.time_column
-        return self.pinned.folders_of(range(1, self.live.period_of(self.cutoff) + 1) if is_split else None)
+        return self.pinned.folders_of(self.live.periods_between(datetime.min, self.cutoff) if is_split else None)
 
     def _split(self) -> tuple[DataFrame, DataFrame]:
         return split_aged(self.live.read_folders(self._affected(), self.pinned.schema), self.time_column, self.cutoff)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import hour_start
 from fleetlens.operators.hosts import SERVER_HOUR, total_cpu
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
@@ -45,7 +44,7 @@ def merge_cpu_rollup(exports: Exports, output: str, day: date) -> DataFrame:
         return _hours(other_loads.unionByName(_loads(hours)))
 
     rollup = Table(exports.spark, f"{output}/hourly_cpu", "hour_start")
-    rollup.upsert(materialize(_hours(load)), SERVER_HOUR, merge)
+    rollup.upsert(_hours(load), SERVER_HOUR, merge=merge)
     return rollup.read().drop("loads")
 
 

@@ -13,7 +13,7 @@ from fleetlens.operators.retention import expiry_cutoff
 from fleetlens.operators.sessions import SESSION
 from fleetlens.operators.snapshot import SnapshotOptions, session_snapshot
 from fleetlens.sources.exports import Exports
-from fleetlens.sources.table import Table
+from fleetlens.sources.table import UNDATED, Table
 
 RETENTION_DAYS = 3
 SNAPSHOT_INPUTS = ("session_captures", "server_databases", "fleet_servers", "plan_cache", "agent_jobs")
@@ -33,7 +33,7 @@ def expire_history(
     if history.time_column is None or history.grain in ("year", "month"):
         raise ValueError(f"{history.path} must be split by day or finer to expire by days")
     current = history.version()
-    expired = current.folders_of(range(1, history.period_of(expiry_cutoff(as_of, days))))
+    expired = current.folders_of(range(UNDATED + 1, history.period_of(expiry_cutoff(as_of, days))))
     if not expired:
         return
     survivors = []
@@ -55,7 +55,7 @@ def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int
 
     `sessions` may have more columns than before; the rows of earlier runs read null there.
     """
-    periods = range(history.period_of(expiry_cutoff(as_of, days)), history.period_of(as_of) + 1)
+    periods = history.periods_between(expiry_cutoff(as_of, days), as_of)
     history.append_new(retained(sessions, as_of, days).withColumn("logged_at", moment(as_of)), SESSION, periods)
     expire_history(history, as_of, days)
 

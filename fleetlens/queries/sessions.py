@@ -116,8 +116,10 @@ def session_threshold_filter(spark: SparkSession, folder: str, minimums: snapsho
 def session_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each capture's user sessions ranked by elapsed time, CPU, memory grant and login."""
     ranks = {"default_rank": "elapsed time", "cpu_rank": "Request CPU Time", "grant_rank": "grant", "login_rank": "login_name"}
-    candidates = distinct_sessions(_captures(spark, folder).filter(sessions.is_user_session()))
-    return snapshot.rank_sessions(candidates, ranks).select(*SESSION, *ranks)
+    captures = _captures(spark, folder)
+    sorted_by = ["elapsed_ms", "last_request_start", "cpu_ms", "session_cpu_ms", "memory_grant", "login_name"]
+    candidates = distinct_sessions(captures.filter(sessions.is_user_session()).select(*SESSION, *sorted_by))
+    return snapshot.rank_sessions(candidates, captures, **ranks).select(*SESSION, *ranks)
 
 
 def final_request_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import run_together
 from fleetlens.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
+DATE_PARTITION = "capture_date"
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -27,22 +29,25 @@ class MissingColumnError(ValueError):
 class Exports:
     """A folder with one `<name>.<format>` file or subfolder per export: `exports["wait_stats"]`.
 
-    CSV can only carry the exports without nested columns.
+    A subfolder may be partitioned by `capture_date=YYYY-MM-DD`, and then `since` skips its older
+    files unopened. CSV can only carry the exports without nested columns.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    since: date | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.load(self.path(name), self.file_format, SCHEMAS[name], **self._options)
+        return self._pruned(self.spark.read.load(self.path(name), self.file_format, SCHEMAS[name], **self._options))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The export as a stream of the files that land in its subfolder."""
-        return self.spark.readStream.load(self.path(name), self.file_format, SCHEMAS[name], **self._options, **options)
+        reader = self.spark.readStream.options(**self._options, **options)
+        return self._pruned(reader.load(self.path(name), self.file_format, SCHEMAS[name]))
 
     def require(self, *names: str) -> None:
         """Fail if an export lacks a declared column, which Spark would silently read as null.
@@ -58,7 +63,12 @@ class Exports:
 
     @property
     def _options(self) -> dict[str, str]:
-        return {**FORMAT_OPTIONS[self.file_format], "recursiveFileLookup": "true"}
+        return FORMAT_OPTIONS[self.file_format]
+
+    def _pruned(self, rows: DataFrame) -> DataFrame:
+        if self.since and DATE_PARTITION in rows.columns:
+            rows = rows.filter(F.col(DATE_PARTITION) >= F.lit(self.since))
+        return rows.drop(DATE_PARTITION)
 
     def _missing_columns(self, name: str) -> list[str]:
         stored = self.spark.read.load(self.path(name), self.file_format, **self._options).columns

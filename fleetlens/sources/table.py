@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.session import materialize
 from fleetlens.sources.files import Files
 
 # A period is the leading fields of a time as one number, such as 20250310 at the grain of a day.
@@ -86,6 +87,9 @@ class Table:
     def period_of(self, at: datetime) -> int:
         return int("".join(f"{getattr(at, field):02d}" for field in self._fields))
 
+    def periods_between(self, first: datetime, last: datetime) -> range:
+        return range(self.period_of(first), self.period_of(last) + 1)
+
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods that `rows` fall into; the calendar bounds their number."""
         if self.time_column is None:
@@ -117,25 +121,33 @@ class Table:
 
         A caller that already knows those `periods` saves a pass over the rows.
         """
-        if self.exists():
-            stored = self.read(self.periods_of(rows) if periods is None else periods)
-            rows = match_keys(rows, stored, keys, "left_anti")
-        self.append(rows)
+        base = self.version()
+        if overlapping := self._folders_for(rows, base, periods):
+            rows = _match_keys(rows, self.read_folders(overlapping, base.schema), keys, "left_anti")
+        self.publish(base, self.stage(rows), [], rows.schema)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        periods: Container[int] | None = None,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Replace the stored rows that share a key with `rows`, rewriting only their periods.
 
-        They are replaced by `rows`, or by `merge(stored, rows)`. A key must stay within one period.
+        They are replaced by `rows`, or by `merge(stored, rows)`. A key must stay within one period, and
+        merging with nothing must leave `rows` as they are.
         """
-        stored, periods = rows.limit(0), ()
-        if self.exists():
-            periods = self.periods_of(rows)
-            stored = self.read(periods)
-        untouched = match_keys(stored, rows, keys, "left_anti")
-        merged = merge(match_keys(stored, rows, keys, "left_semi"), rows) if merge else rows
-        self.replace(untouched.unionByName(merged, allowMissingColumns=True), periods)
+        base = self.version()
+        if base.folders:
+            rows = materialize(rows)
+        affected = self._folders_for(rows, base, periods)
+        if affected:
+            stored, changed = self.read_folders(affected, base.schema), rows.select(*keys).distinct()
+            if merge:
+                rows = merge(_match_keys(stored, changed, keys, "left_semi"), rows)
+            rows = _match_keys(stored, changed, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
+        self.publish(base, self.stage(rows), affected, rows.schema)
 
     def stage(self, rows: DataFrame, load: str | None = None) -> list[Folder]:
         """Write `rows` to new folders, which readers ignore until they are published."""
@@ -164,11 +176,16 @@ class Table:
         unused = found - {folder.path for folder in self.version().folders}
         return sorted(f"{self.path}/{path}" for path in unused if f"/{_PERIOD}=" in path)
 
+    def _folders_for(self, rows: DataFrame, base: Version, periods: Container[int] | None) -> list[Folder]:
+        if base.folders and periods is None:
+            periods = self.periods_of(rows)
+        return base.folders_of(periods)
+
     def _period(self) -> Column:
         period = F.lit(UNDATED).cast("long")
         if self.time_column is not None:
             for field in self._fields:
-                period = period * 100 + F.extract(F.lit(field), self.time_column).cast("long")
+                period = period * 100 + F.call_function(field, F.col(self.time_column))
         return F.coalesce(period, F.lit(UNDATED))
 
     def _has_version(self, number: int) -> bool:
@@ -182,7 +199,7 @@ class Table:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number))
 
 
-def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi- or anti-join in which null keys are equal."""
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)

@@ -38,7 +38,7 @@ def stream_alerts(
 
     def step(batch: DataFrame, _: int) -> None:
         alerts = Table(batch.sparkSession, f"{output}/alerts", "captured_at")
-        alerts.upsert(materialize(lowest(batch)), ALERT, lambda stored, raised: lowest(stored.unionByName(raised)))
+        alerts.upsert(lowest(batch), ALERT, merge=lambda stored, raised: lowest(stored.unionByName(raised)))
 
     return start(evidence, output, step, every)
 

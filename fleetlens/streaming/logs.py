@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.text import holds
+from fleetlens.functions.text import holds, label_of
 from fleetlens.functions.times import day_start, hour_start
 from fleetlens.operators import digests, jobs, logs
-from fleetlens.operators.documents import join_pages, paginate
+from fleetlens.operators.documents import Layout, join_pages, paginate
 from fleetlens.operators.keyed import attach
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
@@ -44,23 +44,29 @@ def stream_log_digest(
         periods = entries.periods_of(arrived)
         entries.append_new(arrived, [*DIGEST, "position"], periods)
 
-        changed = materialize(stored_groups(entries, arrived, DIGEST, periods))
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
-        pages = (paginate(_of(changed, digest), DIGEST, ["position"], digest.layout, *span) for digest in DIGESTS)
-        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(materialize(reduce(DataFrame.union, pages)), DIGEST)
+        pages = paginate(stored_groups(entries, arrived, DIGEST, periods), DIGEST, ["position"], _own_layout(), *span)
+        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(pages, DIGEST, periods)
 
-    return start(reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at"))), output, step, every)
+    stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
+    return start(stream, output, step, every)
 
 
 def whole_digests(pages: DataFrame) -> DataFrame:
     """The pages of table `digests` joined into one document per server, log and hour."""
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    whole = reduce(DataFrame.union, (join_pages(_of(pages, digest), DIGEST, digest.layout, *span) for digest in DIGESTS))
-    return whole.select(*DIGEST, F.col("line_count").alias("entry_count"), "first_at", "last_at", "body")
+    return join_pages(pages, DIGEST, _own_layout(), *span).select(
+        *DIGEST, F.col("line_count").alias("entry_count"), "first_at", "last_at", "body"
+    )
+
+
+def _own_layout() -> Layout:
+    """The layout that goes with each row's `log_name`."""
 
+    def by_log(part: str) -> Column:
+        return label_of(F.col("log_name"), {digest.log_name: getattr(digest.layout, part) for digest in DIGESTS})
 
-def _of(rows: DataFrame, digest: digests.Digest) -> DataFrame:
-    return rows.filter(F.col("log_name") == digest.log_name)
+    return Layout(by_log("opening"), by_log("separator"), by_log("closing"))
 
 
 def stream_job_status(job_history: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
@@ -82,10 +88,10 @@ def stream_job_status(job_history: DataFrame, output: str, every: timedelta | No
         periods = outcomes.periods_of(arrived)
         outcomes.append_new(arrived, ["row_id"], periods)
 
-        changed = materialize(_merge_spans(_single_run_spans(stored_groups(outcomes, arrived, job_day, periods)), job_day))
-        days.upsert(changed, job_day)
+        runs = _single_run_spans(stored_groups(outcomes, arrived, job_day, periods))
+        days.upsert(_merge_spans(runs, job_day), job_day)
 
-        status = _merge_spans(stored_groups(days, changed, jobs.JOB, None), jobs.JOB).select(
+        status = _merge_spans(stored_groups(days, arrived, jobs.JOB, None), jobs.JOB).select(
             *jobs.JOB,
             F.col("last.row_id").alias("last_row_id"),
             F.col("last.started_at").alias("last_run_at"),
@@ -94,7 +100,7 @@ def stream_job_status(job_history: DataFrame, output: str, every: timedelta | No
             F.col("last_success.started_at").alias("last_success_at"),
             "failures_since",
         )
-        Table(spark, f"{output}/status").upsert(materialize(status), jobs.JOB)
+        Table(spark, f"{output}/status").upsert(status, jobs.JOB)
 
     return start(job_history.filter(F.col("step_no") == 0).drop("message"), output, step, every)
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.times import hour_start
+from fleetlens.functions.times import EPOCH, hour_start, moment
 from fleetlens.operators import hosts
+from fleetlens.operators.hosts import SERVER_HOUR
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
@@ -41,23 +42,22 @@ def stream_metric_summary(polls: DataFrame, output: str, every: timedelta | None
     A poll changes one row of table `hours`, and its windows are merged from those rows, so it is not
     copied into each of them.
     """
+    reach = timedelta(hours=hours - 1)
 
     def step(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         samples = Table(spark, f"{output}/samples", "captured_at")
         hourly = Table(spark, f"{output}/hours", "hour_start")
+        windows = Table(spark, f"{output}/windows", "window_start")
         arrived = materialize(batch.distinct().withColumn("hour_start", hour_start(F.col("captured_at"))))
-        periods = samples.periods_of(arrived)
+        first, last = (edge or EPOCH for edge in arrived.agg(F.min("hour_start"), F.max("hour_start")).first())
+        periods = samples.periods_between(first, last)
         samples.append_new(arrived, CAPTURE, periods)
+        hourly.upsert(hosts.hourly_metrics(stored_groups(samples, arrived, SERVER_HOUR, periods)), SERVER_HOUR, periods)
 
-        changed = materialize(hosts.hourly_metrics(stored_groups(samples, arrived, hosts.SERVER_HOUR, periods)))
-        hourly.upsert(changed, hosts.SERVER_HOUR)
-
-        reach = F.lit(timedelta(hours=hours - 1))
-        nearby = F.sequence(F.col("hour_start") - reach, F.col("hour_start") + reach, F.lit(timedelta(hours=1)))
-        needed = hourly.periods_of(changed.select("hour_start").distinct().select(F.explode(nearby).alias("hour_start")))
-        stale = changed.select("server", hosts.window_starts(hours)).distinct()
-        windows = hosts.sliding_summary(stored_groups(hourly, changed, ["server"], needed), hours).join(stale, WINDOW, "left_semi")
-        Table(spark, f"{output}/windows", "window_start").upsert(materialize(windows), WINDOW)
+        nearby = stored_groups(hourly, arrived, ["server"], hourly.periods_between(first - reach, last + reach))
+        is_stale = F.col("window_start").between(moment(first - reach), moment(last))
+        summary = hosts.sliding_summary(nearby, hours).filter(is_stale)
+        windows.upsert(summary, WINDOW, windows.periods_between(first - reach, last))
 
     return start(hosts.poll_metrics(polls), output, step, every)

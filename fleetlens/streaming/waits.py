@@ -43,6 +43,6 @@ def stream_wait_health(wait_stats: DataFrame, output: str, every: timedelta | No
             periods = history.periods_of(top)
             history.append_new(top, CAPTURE, periods)
             graded = waits.wait_health(waits.wait_categories(stored_groups(history, top, SERVER_HOUR, periods)))
-            Table(spark, f"{output}/hours", "hour_start").upsert(materialize(graded), SERVER_HOUR)
+            Table(spark, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR, periods)
 
     return start(waits.without_types(wait_stats), output, step, every)
