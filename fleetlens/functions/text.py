@@ -1,4 +1,4 @@
-"""Comparing, labelling, joining and escaping text."""
+"""Comparing, joining and escaping text."""
 
 from __future__ import annotations
 
@@ -25,16 +25,6 @@ def mentions(text: Column, word: str) -> Column:
     return F.lower(text).contains(word.lower())
 
 
-def holds(condition: Column) -> Column:
-    """`condition` with unknown counted as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def label_of(code: Column, labels: Mapping[object, str]) -> Column:
-    """The label of a code; null for a code without one."""
-    return F.coalesce(*(F.when(code == value, label) for value, label in labels.items()))
-
-
 def joined_in_order(text: Column, order: Column, separator: str | Column = "") -> Column:
     """Aggregate: the group's texts by ascending `order`. The group must fit into one value."""
     items = F.sort_array(F.collect_list(F.struct(order.alias("order"), text.alias("text"))))

@@ -37,6 +37,15 @@ def plus(at: Column, count: Column, unit: timedelta) -> Column:
     return F.try_add(at, F.try_multiply(F.lit(unit), count))
 
 
+def to_instant(at: Column) -> Column:
+    """A zone-less UTC time as the zoned timestamp that watermarks require."""
+    return F.timestamp_seconds((at - moment(EPOCH)).cast("decimal(19,6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+
+
 def day_start(at: Column) -> Column:
     return at.cast("date").cast("timestamp_ntz")
 
@@ -82,8 +91,7 @@ def twelve_hour_label(at: Column) -> Column:
 
 def parse_time(text: Column, pattern: str) -> Column:
     """Text in a Spark datetime pattern as a timestamp; null unless it names a real time."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
+    return from_instant(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
 
 
 def packed_seconds(hhmmss: Column) -> Column:

@@ -59,12 +59,13 @@ def hourly_suspects(
         return rows.filter(within(at, as_of, hours)).select("server", hour_start(F.col(at)), F.lit(kind), cause, F.lit(1.0))
 
     def lasting(rows: DataFrame, ended_at: Column, kind: str, cause: Column) -> DataFrame:
-        start = F.greatest("started_at", window_start)
-        end = F.least(F.greatest(ended_at, F.col("started_at")), window_end)
-        hour = F.col("hour_start")
+        start, end, hour = F.col("start"), F.col("end"), F.col("hour_start")
         overlap = F.greatest(seconds_between(F.greatest(start, hour), F.least(end, hour + F.lit(HOUR))), F.lit(1))
         return (
-            rows.filter(F.col("started_at").isNotNull() & (start <= end))
+            rows.dropna(subset="started_at")
+            .withColumn("start", F.greatest("started_at", window_start))
+            .withColumn("end", F.least(F.greatest(ended_at, "started_at"), window_end))
+            .filter(start <= end)
             .withColumn("hour_start", F.explode(F.sequence(hour_start(start), hour_start(end), F.lit(HOUR))))
             .select("server", hour, F.lit(kind), cause, overlap / SECONDS_PER_SIGHTING)
         )

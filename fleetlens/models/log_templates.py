@@ -13,7 +13,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import holds
 from fleetlens.functions.times import moment
 from fleetlens.operators.keyed import attach
 from fleetlens.operators.logs import error_entries
@@ -32,16 +31,17 @@ MASKS = {
 
 
 def message_shape(text: Column) -> Column:
-    """The message with `MASKS` applied and its white space collapsed."""
+    """The message with `MASKS` applied. Lines that then agree count once, so dumps of any length share a shape."""
     for mask, pattern in MASKS.items():
         text = F.regexp_replace(text, pattern, mask)
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    lines = F.array_distinct(F.split(text, r"[\r\n]+"))
+    return F.trim(F.regexp_replace(F.array_join(lines, " "), r"\s+", " "))
 
 
 def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
     """The `template` of each distinct `shape`: spots with at least `min_variants` different words become `<*>`.
 
-    A learned spot also takes a name of a few words. Repeated masks merge, so dumps of any length agree.
+    A learned spot also takes a name of a few words. Neighboring masks of one kind merge.
     """
     words, at, width = F.col("words"), F.col("at"), F.col("width")
     worded = shapes.select("shape", F.unhex(F.sha2("shape", 256)).alias("shape_id"), F.split("shape", " ").alias("words"))
@@ -75,14 +75,14 @@ def template_trends(
     counts = materialize(
         error_entries(log_lines)
         .filter((at <= moment(as_of)) & F.col("line_text").rlike(r"\S"))
-        .groupBy(message_shape(F.col("line_text")).alias("shape"), "server")
+        .groupBy("line_text", "server")
         .agg(
             F.count_if(at < moment(start)).alias("earlier_entries"),
             F.count_if(at >= moment(start)).alias("recent_entries"),
             F.min(at).alias("first_at"),
             F.max(at).alias("last_at"),
-            F.min("line_text").alias("example"),
         )
+        .withColumn("shape", message_shape(F.col("line_text")))
     )
     history_start = counts.agg(F.min("first_at")).first()[0] or start
     earlier_hours = max((start - history_start) / timedelta(hours=1), 1)
@@ -92,14 +92,14 @@ def template_trends(
     status = (
         F.when(earlier == 0, "new")
         .when(recent == 0, "gone")
-        .when(holds(recent >= F.greatest(expected * surge_factor, expected + 3 * F.sqrt(expected))), "surging")
+        .when(recent >= F.greatest(expected * surge_factor, expected + 3 * F.sqrt(expected)), "surging")
         .otherwise("steady")
     )
     return (
         counts.join(templates, "shape")
         .groupBy("template")
         .agg(
-            F.min("example").alias("example"),
+            F.min("line_text").alias("example"),
             F.count_distinct("server").alias("servers"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

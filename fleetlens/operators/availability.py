@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import label_of
 from fleetlens.functions.numbers import percentage
-from fleetlens.functions.text import concat, label_of
+from fleetlens.functions.text import concat
 from fleetlens.functions.times import moment, seconds_between, slot_number, within
 from fleetlens.operators import jobs
 from fleetlens.operators.keyed import CAPTURE

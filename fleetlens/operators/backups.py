@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import BYTES_PER_GB, BYTES_PER_MB, rounded_ratio
-from fleetlens.functions.text import holds, mentions
+from fleetlens.functions.text import mentions
 from fleetlens.functions.times import midnight, moment, plus, seconds_between
 from fleetlens.operators.keyed import attach, first_per_key, latest_capture
 from fleetlens.operators.ordered import InOrder, groups_of, running

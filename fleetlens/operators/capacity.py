@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.numbers import BYTES_PER_GB, PAGES_PER_GB, PAGES_PER_MB, percentage, quotient, rounded_ratio
-from fleetlens.functions.text import concat, holds, label_of
+from fleetlens.functions.text import concat
 from fleetlens.operators.keyed import CAPTURE, latest_capture
 from fleetlens.operators.ordered import InOrder, groups_of, running
 

@@ -10,8 +10,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import array_total, quotient
-from fleetlens.functions.text import folded, holds, mentions
+from fleetlens.functions.text import folded, mentions
 from fleetlens.functions.times import hour_start, slot_number, within
 from fleetlens.operators.keyed import CAPTURE, for_every_server
 
@@ -69,11 +70,9 @@ def counter_samples(
     polls: DataFrame, object_name: str = PLE_OBJECT, counter_name: str = PLE_COUNTER, value: str = "ple"
 ) -> DataFrame:
     """One performance counter as a time series, in column `value`: a row per poll that lists it."""
-    readings = _readings(object_name, counter_name)
-    return (
-        polls.filter(F.size(readings) > 0)
-        .select(*CAPTURE, "received_at", F.lit(counter_name).alias("counter_name"), F.array_max(readings).alias(value))
-        .distinct()
+    readings = polls.select(*CAPTURE, "received_at", F.explode(_readings(object_name, counter_name)).alias(value))
+    return readings.groupBy(*CAPTURE, "received_at").agg(
+        F.lit(counter_name).alias("counter_name"), F.max(value).alias(value)
     )
 
 

@@ -8,8 +8,9 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import computed_once, label_of
 from fleetlens.functions.numbers import quotient
-from fleetlens.functions.text import folded, label_of
+from fleetlens.functions.text import folded
 from fleetlens.functions.times import day_start, moment, packed_seconds, packed_time, plus, seconds_between, within
 from fleetlens.operators.keyed import first_per_key
 from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
@@ -28,10 +29,11 @@ BLACKOUT = (time(5, 30), time(6, 0))
 
 def decode_history(job_history: DataFrame) -> DataFrame:
     """Unpack `started_at` and `duration_s`. Rows with an impossible start drop; copies stay."""
-    return job_history.withColumns({
-        "started_at": packed_time(F.col("run_date"), F.col("run_time")),
-        "duration_s": packed_seconds(F.col("run_duration")),
-    }).filter(F.col("started_at").isNotNull())
+    return (
+        job_history.withColumn("started_at", computed_once(packed_time(F.col("run_date"), F.col("run_time"))))
+        .withColumn("duration_s", packed_seconds(F.col("run_duration")))
+        .filter(F.col("started_at").isNotNull())
+    )
 
 
 def started_within(as_of: datetime, hours: float) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from fleetlens.functions.text import holds, mentions
+from fleetlens.functions.logic import computed_once, holds
+from fleetlens.functions.text import mentions
 from fleetlens.functions.times import parse_time, plus, within
 from fleetlens.operators import jobs
 from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
@@ -77,26 +78,28 @@ def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT)
 
     The other verdicts are `blank`, `malformed`, `header` and `bad_time`; no line fails the run.
     """
-    text = F.col("line_text")
-    fields = {
-        name: F.nullif(F.replace(F.regexp_extract(text, _EVENT_LINE, group), F.lit('""'), F.lit('"')), F.lit(""))
-        for group, name in enumerate(EVENT_RECORD.names, start=1)
-    }
-    lines = log_lines.filter(F.col("log_name") == "event").select("server", "captured_at", "line_no", text)
+    text, written_at, event_at = F.col("line_text"), F.col("fields")[0], F.col("event_at")
+    fields = F.array(*(
+        F.replace(F.regexp_extract(text, _EVENT_LINE, group), F.lit('""'), F.lit('"'))
+        for group, _ in enumerate(EVENT_RECORD, start=1)
+    ))
+    parsed_at = F.when(written_at.rlike(_TIME_SHAPES.get(time_format, r"\d")), parse_time(written_at, time_format))
     verdict = (
         F.when(~holds(text != ""), "blank")
-        .when(F.col("parsed_at").isNotNull(), PARSED)
-        .when(~text.rlike(_EVENT_LINE), "malformed")
-        .when(F.col("event_at") == EVENT_HEADER, "header")
-        .otherwise("bad_time")
+        .when(event_at.isNotNull(), PARSED)
+        .when(written_at == EVENT_HEADER, "header")
+        .when(text.rlike(_EVENT_LINE), "bad_time")
+        .otherwise("malformed")
     )
-    written_at = F.col("event_at")
-    parsed_at = F.when(written_at.rlike(_TIME_SHAPES.get(time_format, r"\d")), parse_time(written_at, time_format))
-    return lines.withColumns(fields).withColumn("parsed_at", parsed_at).select(
-        *lines.columns,
-        verdict.alias("verdict"),
-        F.col("parsed_at").alias("event_at"),
-        *(F.when(F.col("parsed_at").isNotNull(), F.col(name)).alias(name) for name in EVENT_RECORD.names[1:]),
+    texts = (
+        F.when(event_at.isNotNull(), F.nullif(F.col("fields")[index], F.lit(""))).alias(name)
+        for index, name in enumerate(EVENT_RECORD.names[1:], start=1)
+    )
+    lines = log_lines.filter(F.col("log_name") == "event").select("server", "captured_at", "line_no", text)
+    return (
+        lines.withColumn("fields", computed_once(fields))
+        .withColumn("event_at", computed_once(parsed_at))
+        .select(*lines.columns, verdict.alias("verdict"), event_at, *texts)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import holds
+from fleetlens.functions.logic import holds
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.keyed import attach
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.numbers import PAGES_PER_MB, array_total, rounded_ratio
-from fleetlens.functions.text import concat, holds, joined_or_null, label_of
+from fleetlens.functions.text import concat, joined_or_null
 from fleetlens.functions.times import seconds_between, twelve_hour_label
 from fleetlens.operators.jobs import existing_jobs
 from fleetlens.operators.keyed import CAPTURE, attach

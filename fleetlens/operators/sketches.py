@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import label_of
+from fleetlens.functions.logic import label_of
 from fleetlens.operators.sessions import SESSION
 
 # 2^14 registers give distinct counts a standard error of 0.8%.

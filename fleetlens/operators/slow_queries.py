@@ -8,8 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import quotient
-from fleetlens.functions.text import folded, holds
+from fleetlens.functions.text import folded
 from fleetlens.functions.times import clock_seconds, slot_number, within
 from fleetlens.operators.hosts import poll_metrics
 from fleetlens.operators.keyed import first_per_key, for_every_server

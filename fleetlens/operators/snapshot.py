@@ -8,8 +8,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import PAGES_PER_MB, quotient
-from fleetlens.functions.text import concat, holds
+from fleetlens.functions.text import concat
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import blocking_pairs, with_blocking_pair

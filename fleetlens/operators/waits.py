@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.numbers import percentage, rounded_ratio
-from fleetlens.functions.text import holds, label_of
 from fleetlens.functions.times import hour_start, moment
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.operators.ordered import Groups, InOrder, groups_of, running
@@ -66,7 +66,6 @@ def latest_counters(wait_stats: DataFrame) -> DataFrame:
 def wait_intervals(wait_stats: DataFrame, series: Groups | None = None) -> DataFrame:
     """Turn cumulative counters into their growth since the series' previous capture.
 
-    A counter that fell means the server restarted; that row, like a first one, keeps its own values.
     `series` may be measured on a cheaper stand-in for `wait_stats`.
     """
     rows = running(
@@ -75,6 +74,14 @@ def wait_intervals(wait_stats: DataFrame, series: Groups | None = None) -> DataF
         InOrder(["captured_at"], latest={f"previous_{name}": F.col(name) for name in ["captured_at", *COUNTERS]}),
         drop_copies=True,
     )
+    return subtract_previous(rows)
+
+
+def subtract_previous(rows: DataFrame) -> DataFrame:
+    """The intervals of rows that carry their series' last time and counters in `previous_` columns.
+
+    A counter that fell means the server restarted; that row, like a first one, keeps its own values.
+    """
     growth = {name: F.col(name) - F.col(f"previous_{name}") for name in COUNTERS}
     least_growth = F.least(*growth.values())
     return rows.select(

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import holds
+from fleetlens.functions.logic import holds
 from fleetlens.functions.times import moment
 from fleetlens.operators import capacity, hosts, jobs, waits
 from fleetlens.operators.keyed import CAPTURE

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import concat, label_of
+from fleetlens.functions.logic import label_of
+from fleetlens.functions.text import concat
 from fleetlens.operators import backups, capacity, hosts, jobs, slow_queries, waits
 from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_pages
 from fleetlens.plans.report_store import ReportStore

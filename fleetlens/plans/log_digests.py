@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.times import within
 from fleetlens.operators import digests, jobs, logs
 from fleetlens.plans.report_store import ReportStore
+from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
 
 
@@ -26,10 +28,12 @@ def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFram
 def run_event_digest(exports: Exports, output: str, as_of: datetime, time_format: str = logs.EVENT_TIME_FORMAT) -> DataFrame:
     """The last hour's database-related events as text. Table `unparsed_lines` counts what could not be read."""
     exports.require("fleet_servers", "log_lines")
+    is_unparsed = F.col("verdict").isin("malformed", "bad_time")
     parsed = logs.parse_event_log(exports["log_lines"], time_format)
+    parsed = materialize(parsed.filter(within("event_at", as_of, hours=1) | is_unparsed).drop("line_text"))
     lines = digests.event_text_lines(logs.recent_events(parsed, as_of))
     unparsed = (
-        parsed.filter(F.col("verdict").isin("malformed", "bad_time"))
+        parsed.filter(is_unparsed)
         .groupBy("server", "verdict")
         .agg(F.count_distinct("captured_at", "line_no").alias("line_count"))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -50,7 +51,7 @@ class Version:
     def folders_of(self, periods: Container[int] | None) -> list[Folder]:
         return [folder for folder in self.folders if periods is None or folder.period in periods]
 
-    def folders_from(self, load: str) -> list[Folder]:
+    def folders_from(self, load: str | None) -> list[Folder]:
         return [folder for folder in self.folders if folder.load == load]
 
     def has_load(self, load: str) -> bool:
@@ -149,6 +150,16 @@ class Table:
             rows = _match_keys(stored, changed, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
         self.publish(base, self.stage(rows), affected, rows.schema)
 
+    def compact(self) -> None:
+        """Merge the folders that many small appends left in a period. Those of named loads stay apart."""
+        base = self.version()
+        plain = base.folders_from(None)
+        writes = Counter(folder.period for folder in plain)
+        if scattered := [folder for folder in plain if writes[folder.period] > 1]:
+            rows = self.read_folders(scattered, base.schema)
+            by_period = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
+            self.publish(base, self.stage(by_period), scattered, base.schema)
+
     def stage(self, rows: DataFrame, load: str | None = None) -> list[Folder]:
         """Write `rows` to new folders, which readers ignore until they are published."""
         name = f"data/{uuid.uuid4().hex}"

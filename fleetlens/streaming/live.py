@@ -1,0 +1,127 @@
+"""Append-only feeds for dashboards and message queues, which cannot take corrections.
+
+These turn a stream into a stream and keep their state in Spark's state store, bounded by a watermark.
+Each result is emitted once, so a row that comes more than `lateness` behind the newest is not in the
+feed. The tables that the other streaming jobs keep do include such rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetlens.functions.numbers import quotient
+from fleetlens.functions.times import from_instant, to_instant
+from fleetlens.operators import hosts, logs, waits
+from fleetlens.operators.keyed import CAPTURE
+from fleetlens.sources.table import Table
+from fleetlens.streaming.batches import start
+
+_EVENT_TIME = "event_time"
+
+
+def _watermarked(stream: DataFrame, at: str, lateness: timedelta) -> DataFrame:
+    timed = stream.withColumn(_EVENT_TIME, to_instant(F.col(at)))
+    return timed.withWatermark(_EVENT_TIME, f"{lateness.total_seconds():.3f} seconds")
+
+
+def _window_start(name: str) -> Column:
+    return from_instant(F.col("window.start")).alias(name)
+
+
+def live_wait_intervals(
+    wait_stats: DataFrame, lateness: timedelta, forget_after: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Wait intervals as captures arrive. A series keeps only its last counters, until it has been silent too long."""
+    values = ["micros", *waits.COUNTERS]
+    forget_after_ms = forget_after // timedelta(milliseconds=1)
+
+    def pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(batches).drop_duplicates("micros").sort_values("micros")
+        if state.exists:
+            rows = rows[rows["micros"] > state.get[0]]
+        if not rows.empty:
+            earlier = state.get if state.exists else [None] * len(values)
+            previous = {
+                f"previous_{name}": rows[name].astype("Int64").shift(fill_value=value)
+                for name, value in zip(values, earlier)
+            }
+            state.update(tuple(int(rows[name].iat[-1]) for name in values))
+            yield pd.DataFrame({"server": key[0], "wait_type": key[1], **rows[values], **previous})
+        state.setTimeoutTimestamp(max(state.get[0] // 1000, state.getCurrentWatermarkMs()) + forget_after_ms)
+
+    state_schema = ", ".join(f"{name} bigint" for name in values)
+    previous_schema = ", ".join(f"previous_{name} bigint" for name in values)
+    paired = (
+        _watermarked(wait_stats, "captured_at", lateness)
+        .select(*waits.SERIES, _EVENT_TIME, F.unix_micros(_EVENT_TIME).alias("micros"), *waits.COUNTERS)
+        .groupBy(*waits.SERIES)
+        .applyInPandasWithState(
+            pair_with_previous,
+            f"server string, wait_type string, {state_schema}, {previous_schema}",
+            state_schema,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    times = {f"{side}captured_at": from_instant(F.timestamp_micros(f"{side}micros")) for side in ("", "previous_")}
+    return waits.subtract_previous(paired.withColumns(times))
+
+
+def live_wait_health(top_waits: DataFrame, lateness: timedelta) -> DataFrame:
+    """Grade each server hour of a stream of top waits once it has closed."""
+    hours = (
+        _watermarked(waits.without_types(top_waits, [waits.DISPATCHER_WAIT]), "captured_at", lateness)
+        .dropDuplicatesWithinWatermark([*CAPTURE, "wait_type"])
+        .groupBy("server", F.window(_EVENT_TIME, "1 hour"))
+        .agg(*waits.category_shares())
+    )
+    return waits.wait_health(hours.select("server", _window_start("hour_start"), *hours.columns[2:]))
+
+
+def live_metric_summary(polls: DataFrame, lateness: timedelta, hours: int = 24) -> DataFrame:
+    """CPU and page life expectancy over a sliding window of `hours`, emitted every clock hour."""
+    windows = (
+        _watermarked(hosts.poll_metrics(polls), "captured_at", lateness)
+        .dropDuplicatesWithinWatermark(CAPTURE)
+        .groupBy("server", F.window(_EVENT_TIME, f"{hours} hours", "1 hour"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.min("total_cpu").alias("min_cpu"),
+            F.max("total_cpu").alias("max_cpu"),
+            quotient(F.sum("total_cpu"), F.count("total_cpu")).alias("avg_cpu"),
+            F.min("ple").alias("min_ple"),
+            F.max("ple").alias("max_ple"),
+            quotient(F.sum("ple"), F.count("ple")).alias("avg_ple"),
+            F.count_if(F.col("ple") < hosts.PLE_FLOOR).alias("low_ple"),
+        )
+    )
+    return windows.select("server", _window_start("window_start"), *windows.columns[2:])
+
+
+def live_error_entries(log_lines: DataFrame, lateness: timedelta) -> DataFrame:
+    """Each error-log entry the first time it is exported."""
+    entries = _watermarked(logs.error_lines(log_lines), "logged_at", lateness)
+    return entries.dropDuplicatesWithinWatermark(logs.ERROR_ENTRY).drop(_EVENT_TIME)
+
+
+def append_feed(feed: DataFrame, output: str, time_column: str, every: timedelta | None = None) -> StreamingQuery:
+    """Record a feed in table `feed`, each micro-batch exactly once."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        table, load = Table(batch.sparkSession, f"{output}/feed", time_column), f"batch-{batch_id}"
+        # A replayed micro-batch must still be computed, or its state would not be saved.
+        current, written = table.version(), table.stage(batch)
+        if not current.has_load(load):
+            table.publish(current, written, [], batch.schema, load)
+
+    return start(feed, output, step, every)

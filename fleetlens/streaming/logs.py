@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.text import holds, label_of
+from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.times import day_start, hour_start
 from fleetlens.operators import digests, jobs, logs
 from fleetlens.operators.documents import Layout, join_pages, paginate
