@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, time, timedelta
 
 from fleetlens.commands import COMMANDS, STREAMS
 from fleetlens.operators.snapshot import Minimums, Sleeping
+from fleetlens.plans.health_report import OPTIONAL_SECTIONS
 from fleetlens.queries.index import QUERIES
 from fleetlens.session import build_session
 from fleetlens.sources.exports import FORMAT_OPTIONS, Exports
@@ -44,6 +45,7 @@ OPTIONS: dict[str, dict] = {
     "day": {"type": date.fromisoformat, "help": "ISO date to work on"},
     "days": {"type": int, "help": "days of history to keep"},
     "every": {"type": seconds, "help": "seconds between micro-batches"},
+    "extra": {"nargs": "+", "choices": OPTIONAL_SECTIONS, "help": "further sections"},
     "files": {"help": "path of the input files"},
     "free_pct": {"type": float, "help": "headroom to leave, as a percentage of the used space"},
     "grain": {"choices": GRAINS, "help": "length of the periods that the table is split into"},

@@ -64,14 +64,23 @@ def latest_backups(
     )
 
 
-def backup_freshness(latest: DataFrame, as_of: datetime, full_days: int = 7, diff_days: int = 2, log_hours: int = 2) -> DataFrame:
+def backup_freshness(
+    databases: DataFrame,
+    admin_log: DataFrame,
+    as_of: datetime,
+    full_days: int = 7,
+    diff_days: int = 2,
+    log_hours: int = 2,
+    exclude: Collection[str] = ADMIN_DATABASES,
+) -> DataFrame:
     """Mark the `latest_backups` that are missing or too old. Age counts midnights or clock hours crossed."""
     oldest_fresh = {
         "full": midnight(as_of) - timedelta(days=full_days),
         "diff": midnight(as_of) - timedelta(days=diff_days),
         "log": midnight(as_of) + timedelta(hours=as_of.hour - log_hours),
     }
-    return latest.withColumns({f"{kind}_stale": ~holds(F.col(f"{kind}_at") >= moment(at)) for kind, at in oldest_fresh.items()})
+    stale = {f"{kind}_stale": ~holds(F.col(f"{kind}_at") >= moment(at)) for kind, at in oldest_fresh.items()}
+    return latest_backups(databases, admin_log, as_of, exclude).withColumns(stale)
 
 
 def backup_exposure(

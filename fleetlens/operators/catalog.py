@@ -50,7 +50,10 @@ def column_inventory(columns: DataFrame) -> DataFrame:
 
 
 def temporal_columns_by_table(columns: DataFrame) -> DataFrame:
-    """Each table's `temporal_columns` as one list of `name (type)` items, in position order."""
+    """Each table's `temporal_columns` as one list of `name (type)` items, in position order.
+
+    The engine limits a table's columns, and with them the list.
+    """
     item = concat(F.col("column_name"), " (", F.col("data_type"), ")")
     return columns.dropna(subset="column_name").groupBy(*TABLE, *TABLE_NAMES).agg(
         F.count("*").cast("int").alias("column_count"), joined_in_order(item, F.col("column_id"), ", ").alias("date_columns")

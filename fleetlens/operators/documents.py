@@ -69,26 +69,42 @@ def join_pages(pages: DataFrame, keys: Sequence[str], layout: Layout, *totals: C
 
 @dataclass(frozen=True, eq=False)
 class Section:
-    """One table of an HTML report; `rows` holds it for all servers.
+    """How one table of an HTML report is shown.
 
-    `columns` defaults to all but `server`; an array column fills one cell per element. `severity`
-    colors a row `RED` or `YELLOW`. `headings` is an array computed from the server's row, for
-    headings that differ between servers. `when_empty` is the message for a server without rows;
-    with None the section is left out.
+    `severity` colors a row `RED` or `YELLOW`. `columns` defaults to all but `server`; an array column
+    fills one cell per element. `headings` is an array computed from the server's row, for headings
+    that differ between servers. `when_empty` is the message for a server without rows; with None
+    the section is left out.
     """
 
     name: str
     title: str
-    rows: DataFrame
     order: Sequence[str] = ("server",)
-    columns: Sequence[str] | None = None
     severity: Column | None = None
+    columns: Sequence[str] | None = None
     headings: Column | None = None
     when_empty: str | None = "Nothing to report."
 
-    @property
-    def shown(self) -> Sequence[str]:
-        return self.columns or [name for name in self.rows.columns if name != "server"]
+    def lines(self, number: int, rows: DataFrame) -> DataFrame:
+        """The rows as `text` lines of section `number`."""
+        severity = F.lit(self.severity).cast("string")
+        opening = F.coalesce(concat('<tr class="', severity, '">'), F.lit("<tr>"))
+        return rows.select(
+            "server",
+            F.lit(number).alias("section_no"),
+            F.struct(*self.order).alias(f"order_{number}"),
+            severity.alias("severity"),
+            concat(opening, html_cells(rows, self._shown(rows)), "</tr>").alias("text"),
+        )
+
+    def body(self, rows: DataFrame) -> Column:
+        """The titled table around a page of lines."""
+        table = html_table(self._shown(rows) if self.headings is None else self.headings, F.col("body"))
+        notice = F.when(F.col("line_count") == 0, f"<p>{escape(self.when_empty or '')}</p>").otherwise("")
+        return concat(f"<h2>{escape(self.title)}</h2>", table, notice)
+
+    def _shown(self, rows: DataFrame) -> Sequence[str]:
+        return self.columns or [name for name in rows.columns if name != "server"]
 
 
 def html_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -119,31 +135,32 @@ def html_page(subject: Column, content: Column) -> Column:
     return concat(head, "<body><h1>", html_text(subject), "</h1>", content, "</body></html>")
 
 
-def section_pages(servers: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """Render every section for every row of `servers`, which has `server` and `subject`.
+def section_pages(servers: DataFrame, sections: Mapping[Section, DataFrame]) -> DataFrame:
+    """Render each section's rows for every row of `servers`, which has `server` and `subject`.
 
     Returns those two with `section_no`, `section_name`, `page_no`, `line_count`, the number of red
     rows as `flagged_rows`, and the page's table as `body`. All sections share one shuffle.
     """
-    numbers = range(1, len(sections) + 1)
+    numbered, section_no = dict(enumerate(sections, start=1)), F.col("section_no")
     lines = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), map(_section_lines, numbers, sections)
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (section.lines(number, sections[section]) for number, section in numbered.items()),
     )
     flagged = F.count_if(F.col("severity") == RED).alias("flagged_rows")
-    pages = paginate(lines, ["server", "section_no"], [f"order_{number}" for number in numbers], Layout(), flagged)
+    pages = paginate(lines, ["server", "section_no"], [f"order_{number}" for number in numbered], Layout(), flagged)
 
-    expected = servers.withColumn("section_no", F.explode(F.lit(list(numbers))))
-    always_shown = [number for number, section in zip(numbers, sections) if section.when_empty is not None]
-    bodies = [F.when(F.col("section_no") == number, _section_body(section)) for number, section in zip(numbers, sections)]
+    always_shown = [number for number, section in numbered.items() if section.when_empty is not None]
+    bodies = [F.when(section_no == number, section.body(sections[section])) for number, section in numbered.items()]
     return (
-        expected.join(pages, ["server", "section_no"], "left")
-        .filter(F.col("page_no").isNotNull() | F.col("section_no").isin(always_shown))
+        servers.withColumn("section_no", F.explode(F.lit(list(numbered))))
+        .join(pages, ["server", "section_no"], "left")
+        .filter(F.col("page_no").isNotNull() | section_no.isin(always_shown))
         .fillna({"page_no": 1, "line_count": 0, "flagged_rows": 0, "body": ""})
         .select(
             "server",
             "subject",
-            "section_no",
-            F.element_at(F.lit([section.name for section in sections]), F.col("section_no")).alias("section_name"),
+            section_no,
+            F.element_at(F.lit([section.name for section in sections]), section_no).alias("section_name"),
             "page_no",
             "line_count",
             "flagged_rows",
@@ -156,21 +173,3 @@ def html_documents(pages: DataFrame) -> DataFrame:
     """Put each server's sections in order into one document; later pages continue the long sections."""
     content = joined_in_order(F.col("body"), F.col("section_no"))
     return pages.groupBy("server", "page_no", "subject").agg(html_page(F.col("subject"), content).alias("body"))
-
-
-def _section_lines(number: int, section: Section) -> DataFrame:
-    severity = F.lit(None).cast("string") if section.severity is None else section.severity
-    opening = F.coalesce(concat('<tr class="', severity, '">'), F.lit("<tr>"))
-    return section.rows.select(
-        "server",
-        F.lit(number).alias("section_no"),
-        F.struct(*section.order).alias(f"order_{number}"),
-        severity.alias("severity"),
-        concat(opening, html_cells(section.rows, section.shown), "</tr>").alias("text"),
-    )
-
-
-def _section_body(section: Section) -> Column:
-    table = html_table(section.shown if section.headings is None else section.headings, F.col("body"))
-    notice = F.when(F.col("line_count") == 0, f"<p>{escape(section.when_empty or '')}</p>").otherwise("")
-    return concat(f"<h2>{escape(section.title)}</h2>", table, notice)

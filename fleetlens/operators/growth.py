@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
 from fleetlens.operators.catalog import DATE_TYPES, temporal_columns
-from fleetlens.operators.keyed import CAPTURE, attach, first_per_key, top_per_key
+from fleetlens.operators.keyed import CAPTURE, attach, broadcast_if_small, first_per_key, top_per_key
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.session import materialize
 
@@ -38,7 +38,7 @@ def size_trends(snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Coll
     Databases and tables (`is_table`) are ranked separately per server by their newest size.
     """
     known = snapshots.filter(F.col("captured_at") <= moment(as_of))
-    dates = recent_dates(known, n)
+    dates = broadcast_if_small(recent_dates(known, n))
     tracked = (
         known.filter(~F.lower("database_name").isin([name.lower() for name in exclude]))
         .withColumn("capture_date", F.col("captured_at").cast("date"))

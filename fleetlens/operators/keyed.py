@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
+from fleetlens.session import materialize
 
 CAPTURE = ["server", "captured_at"]
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
@@ -35,11 +37,21 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Compute a few narrow columns at once, and mark them for broadcast if their row count allows.
+
+    Left alone, Spark learns that they are small only after shuffling the long history that they filter.
+    Beyond the limit the join shuffles as usual.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
+
+
 def latest_capture(snapshots: DataFrame, as_of: datetime) -> DataFrame:
     """The rows of each server's last capture at or before `as_of`."""
     known = snapshots.filter(F.col("captured_at") <= moment(as_of))
     latest = known.groupBy("server").agg(F.max("captured_at").alias("captured_at"))
-    return known.join(latest, CAPTURE, "left_semi")
+    return known.join(broadcast_if_small(latest), CAPTURE, "left_semi")
 
 
 def for_every_server(servers: DataFrame, summary: DataFrame, zero: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from fleetlens.functions.logic import holds
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.keyed import attach
 
+SHIPPING_PAIR = ["primary_server", "primary_database_id", "secondary_server", "secondary_database_id"]
+
 
 def replica_status(databases: DataFrame, servers: DataFrame) -> DataFrame:
     """Synchronization state, queues and lag of every secondary database replica, as each server sees it."""
@@ -70,10 +72,7 @@ def log_shipping_status(databases: DataFrame, max_latency_minutes: int = 60) ->
         .otherwise("Healthy")
     )
     return primaries.join(secondaries, ["primary_server", "database_key"]).select(
-        "primary_server",
-        "primary_database_id",
-        "secondary_server",
-        "secondary_database_id",
+        *SHIPPING_PAIR,
         "database_name",
         "backup_share",
         "last_backup_file",

@@ -66,7 +66,7 @@ def monitored_sessions(captures: DataFrame, databases: DataFrame, servers: DataF
     """The distinct user sessions with their database, except requests on readable secondaries."""
     skipped = read_intent_databases(databases, servers)
     kept = captures.filter(facts.is_user_session()).join(skipped, ["server", "database_id"], "left_anti")
-    return facts.with_database(facts.distinct_sessions(kept), databases)
+    return facts.distinct_sessions(facts.with_database(kept, databases))
 
 
 def active_sessions(

@@ -25,11 +25,10 @@ def run_low_disk_alert(exports: Exports, output: str, as_of: datetime, min_free_
     volumes = Section(
         "volumes",
         f"Volumes with under {min_free_pct:g}% free",
-        readings,
         order=["mount_point", "total_bytes", "available_bytes"],
         columns=["mount_point", "total_gb", "used_gb", "free_gb", "free_pct", "captured_at"],
     )
-    documents = html_documents(section_pages(readings.select("server", "subject").distinct(), [volumes]))
+    documents = html_documents(section_pages(readings.select("server", "subject").distinct(), {volumes: readings}))
     alerts = Table(exports.spark, f"{output}/alerts", "as_of")
     alerts.append_new(documents.withColumn("as_of", moment(as_of)), ["server", "as_of"], {alerts.period_of(as_of)})
     return readings

@@ -166,5 +166,6 @@ def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
     store = ReportStore(exports.spark, output, midnight(day), grain="day")
     runs = store.publish("runs", archival_summary(exports["admin_log"].filter(F.col("kind") == "archival"), day))
     servers = runs.select("server", concat(F.col("server"), f" - Post-Archival Summary Report ({day})").alias("subject")).distinct()
-    store.publish("documents", html_documents(section_pages(servers, [Section("runs", "Archive runs", runs, order=["line_no"])])))
+    pages = section_pages(servers, {Section("runs", "Archive runs", ["line_no"]): runs})
+    store.publish("documents", html_documents(pages))
     return runs

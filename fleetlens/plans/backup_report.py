@@ -32,10 +32,10 @@ def run_backup_report(exports: Exports, output: str, as_of: datetime) -> DataFra
     progress = store.publish(
         "running_backups", backups.backup_progress(exports["session_captures"], exports["plan_cache"], databases, as_of)
     )
-    sections = [
-        Section("running_backups", "Running backups", progress, order=["session_id"], when_empty="No backup is running."),
-        Section("tasks", "Backup tasks", tasks, order=["task_id", "row_id"], columns=tasks.drop("row_id", "server").columns),
-    ]
+    sections = {
+        Section("running_backups", "Running backups", ["session_id"], when_empty="No backup is running."): progress,
+        Section("tasks", "Backup tasks", ["task_id", "row_id"], columns=tasks.drop("row_id", "server").columns): tasks,
+    }
     servers = databases.select("server").union(progress.select("server")).union(tasks.select("server")).distinct()
     subject = concat(F.col("server"), " : Internal Backup Status Report")
     store.publish("documents", html_documents(section_pages(servers.withColumn("subject", subject), sections)))

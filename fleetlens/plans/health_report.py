@@ -1,8 +1,8 @@
-"""The morning health check: thirteen graded sections and one HTML report per server."""
+"""The morning health check: graded sections as tables, and one HTML report per server."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,96 +10,88 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import label_of
 from fleetlens.functions.text import concat
-from fleetlens.operators import backups, capacity, hosts, jobs, slow_queries, waits
+from fleetlens.operators import backups, capacity, hosts, jobs, logs, replication, slow_queries, waits
 from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_pages
 from fleetlens.plans.report_store import ReportStore
+from fleetlens.session import run_together
 from fleetlens.sources.exports import Exports
 
 INPUTS = (
     "fleet_servers", "server_databases", "host_polls", "log_lines", "storage_snapshots",
     "admin_log", "agent_jobs", "job_history", "wait_stats", "slow_queries",
 )
+OPTIONAL_SECTIONS = ("replica_status", "log_shipping_status", "mirroring_status", "error_log_summary")
 
 
-def health_sections(exports: Exports, as_of: datetime) -> list[Section]:
-    """The report's sections in order, all computed for the same `as_of`."""
-    servers, databases, polls, log_lines, snapshots, admin_log, agent_jobs, job_history, wait_stats, sightings = (
-        exports[name] for name in INPUTS
-    )
+def health_sections() -> list[Section]:
+    """How each section is shown, in the report's order."""
     if_flagged = F.when(F.col("is_flagged"), RED)
+    if_stale = F.when(F.col("full_stale") | F.col("diff_stale") | F.col("log_stale"), RED)
+    if_behind = F.when(F.col("status") != "Healthy", RED)
     by_status = label_of(F.col("status"), {"ACTION": RED, "ACTION REQUIRED": RED, "WATCH": YELLOW})
+    no_blockers = "No session blocked others in the last 24 hours."
     return [
-        Section("server_details", "Server", servers.select("server", "version", "edition", "product_level")),
-        Section(
-            "service_uptime",
-            "Services",
-            hosts.service_uptime(servers, as_of),
-            order=["service_name", "kind"],
-            severity=F.when(~F.col("is_healthy"), RED),
-        ),
-        Section("cpu_summary", "CPU use, last 24 hours", hosts.cpu_summary(polls, servers, as_of)),
-        Section("ple_summary", "Page life expectancy, last 24 hours", hosts.ple_summary(polls, servers, as_of)),
-        Section("drive_usage", "Drives", capacity.drive_usage(log_lines, as_of), order=["line_no"], severity=if_flagged),
-        Section(
-            "temp_file_usage",
-            "Temporary database files",
-            capacity.temp_file_usage(snapshots, as_of),
-            order=["file_id"],
-            severity=if_flagged,
-        ),
-        Section(
-            "user_file_usage",
-            "User database files",
-            capacity.user_file_usage(snapshots, databases, as_of),
-            order=["database_name", "file_id"],
-            severity=if_flagged,
-        ),
-        Section(
-            "backup_freshness",
-            "Latest backups",
-            backups.backup_freshness(backups.latest_backups(databases, admin_log, as_of), as_of),
-            order=["database_name", "database_id"],
-            severity=F.when(F.col("full_stale") | F.col("diff_stale") | F.col("log_stale"), RED),
-        ),
-        Section(
-            "job_failures",
-            "Failed jobs, last 24 hours",
-            jobs.job_failures(job_history, agent_jobs, as_of),
-            order=["line_no"],
-            when_empty=None,
-        ),
-        Section(
-            "hourly_wait_health",
-            "Waits by hour",
-            waits.recent_wait_health(wait_stats, as_of),
-            order=["hour_start"],
-            severity=by_status,
-        ),
-        Section("long_query_histogram", "Long-running queries", slow_queries.long_query_histogram(sightings, servers, as_of)),
-        Section(
-            "head_blockers",
-            "Head blockers",
-            slow_queries.head_blockers(sightings, as_of),
-            order=["logged_at", "session_id"],
-            severity=by_status,
-            when_empty="No session blocked others in the last 24 hours.",
-        ),
-        Section("maintenance_status", "Maintenance", jobs.maintenance_status(admin_log, servers, as_of), order=["command_type"]),
+        Section("server_details", "Server"),
+        Section("service_uptime", "Services", ["service_name", "kind"], F.when(~F.col("is_healthy"), RED)),
+        Section("cpu_summary", "CPU use, last 24 hours"),
+        Section("ple_summary", "Page life expectancy, last 24 hours"),
+        Section("drive_usage", "Drives", ["line_no"], if_flagged),
+        Section("temp_file_usage", "Temporary database files", ["file_id"], if_flagged),
+        Section("user_file_usage", "User database files", ["database_name", "file_id"], if_flagged),
+        Section("backup_freshness", "Latest backups", ["database_name", "database_id"], if_stale),
+        Section("job_failures", "Failed jobs, last 24 hours", ["line_no"], when_empty=None),
+        Section("hourly_wait_health", "Waits by hour", ["hour_start"], by_status),
+        Section("long_query_histogram", "Long-running queries"),
+        Section("head_blockers", "Head blockers", ["logged_at", "session_id"], by_status, when_empty=no_blockers),
+        Section("maintenance_status", "Maintenance", ["command_type"]),
+        Section("replica_status", "Secondary replicas", ["database_id", "replica_id"], when_empty=None),
+        Section("log_shipping_status", "Log shipping", replication.SHIPPING_PAIR, if_behind, when_empty=None),
+        Section("mirroring_status", "Mirrors", ["database_id"], when_empty=None),
+        Section("error_log_summary", "Error log, last 24 hours", ["line_no"]),
     ]
 
 
-def run_health_report(exports: Exports, output: str, as_of: datetime) -> DataFrame:
-    """Write a table per section, their rendered `sections` and the finished `documents`; return `sections`.
+def section_sources(exports: Exports, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
+    """What computes each section's rows, all for the same `as_of`."""
+    servers, databases, polls, log_lines, snapshots, admin_log, agent_jobs, job_history, wait_stats, sightings = (
+        exports[name] for name in INPUTS
+    )
+    primary = F.col("primary_server")
+    return {
+        "server_details": lambda: servers.select("server", "version", "edition", "product_level"),
+        "service_uptime": lambda: hosts.service_uptime(servers, as_of),
+        "cpu_summary": lambda: hosts.cpu_summary(polls, servers, as_of),
+        "ple_summary": lambda: hosts.ple_summary(polls, servers, as_of),
+        "drive_usage": lambda: capacity.drive_usage(log_lines, as_of),
+        "temp_file_usage": lambda: capacity.temp_file_usage(snapshots, as_of),
+        "user_file_usage": lambda: capacity.user_file_usage(snapshots, databases, as_of),
+        "backup_freshness": lambda: backups.backup_freshness(databases, admin_log, as_of),
+        "job_failures": lambda: jobs.job_failures(job_history, agent_jobs, as_of),
+        "hourly_wait_health": lambda: waits.recent_wait_health(wait_stats, as_of),
+        "long_query_histogram": lambda: slow_queries.long_query_histogram(sightings, servers, as_of),
+        "head_blockers": lambda: slow_queries.head_blockers(sightings, as_of),
+        "maintenance_status": lambda: jobs.maintenance_status(admin_log, servers, as_of),
+        "replica_status": lambda: replication.replica_status(databases, servers),
+        "log_shipping_status": lambda: replication.log_shipping_status(databases).withColumn("server", primary),
+        "mirroring_status": lambda: replication.mirroring_status(databases),
+        "error_log_summary": lambda: logs.error_log_summary(log_lines, as_of),
+    }
+
+
+def run_health_report(exports: Exports, output: str, as_of: datetime, extra: Collection[str] = ()) -> DataFrame:
+    """Run the morning health check for the whole fleet.
 
-    Running it again for the same `as_of` replaces that run's rows. Sending the documents is up to the caller.
+    Writes a table per section, the rendered `sections`, which it returns, and the finished `documents`.
+    `extra` adds any of `OPTIONAL_SECTIONS`. A rerun for the same `as_of` replaces that run's rows.
     """
     exports.require(*INPUTS)
-    store = ReportStore(exports.spark, output, as_of)
-    sections = health_sections(exports, as_of)
-    stored = store.publish_all({section.name: section.rows for section in sections})
+    store, sources = ReportStore(exports.spark, output, as_of), section_sources(exports, as_of)
+    sections = [each for each in health_sections() if each.name not in OPTIONAL_SECTIONS or each.name in extra]
+    stored = run_together(exports.spark, lambda section: store.publish(section.name, sources[section.name]()), sections)
 
-    subject = concat(F.coalesce("client", F.lit("ClientName")), " Database Server Health Check Report (", F.col("server"), ")")
+    client = F.coalesce("client", F.lit("ClientName"))
+    subject = concat(client, " Database Server Health Check Report (", F.col("server"), ")")
     servers = exports["fleet_servers"].select("server", subject.alias("subject"))
-    pages = store.publish("sections", section_pages(servers, [replace(section, rows=stored[section.name]) for section in sections]))
+    pages = store.publish("sections", section_pages(servers, dict(zip(sections, stored))))
     store.publish("documents", html_documents(pages))
     return pages

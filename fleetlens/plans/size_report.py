@@ -40,9 +40,8 @@ def run_size_report(exports: Exports, output: str, as_of: datetime, dates: int =
     })
 
     def section(name: str, title: str, headings: dict[str, str]) -> Section:
-        rows = stored[name].withColumn("sizes", size_labels())
         header = F.concat(F.lit(list(headings.values())), date_labels())
-        return Section(name, title, rows, order=["size_rank"], columns=[*headings, "sizes"], headings=header)
+        return Section(name, title, order=["size_rank"], columns=[*headings, "sizes"], headings=header)
 
     table_names = {"database_name": "Database", "schema_name": "Schema", "table_name": "Table"}
     sections = [
@@ -52,5 +51,6 @@ def run_size_report(exports: Exports, output: str, as_of: datetime, dates: int =
     ]
     servers = growth.date_lists(growth.recent_dates(snapshots.filter(F.col("captured_at") <= moment(as_of)), dates))
     subject = concat(F.col("server"), f" Database and Table Size Report | {as_of:%d-%m-%Y}")
-    store.publish("documents", html_documents(section_pages(servers.withColumn("subject", subject), sections)))
+    labelled = {each: stored[each.name].withColumn("sizes", size_labels()) for each in sections}
+    store.publish("documents", html_documents(section_pages(servers.withColumn("subject", subject), labelled)))
     return stored

@@ -11,7 +11,7 @@ from tests.fleet import NOW, ago, values
 def test_log_age_counts_clock_hours_crossed(fleet, ended, as_of, is_stale):
     as_of = datetime(2025, 3, 10, *as_of)
     log = fleet("admin_log", {"op_type": "L", "ended_at": datetime(2025, 3, 10, *ended), "compressed_bytes": 4 << 20})
-    fresh = backups.backup_freshness(backups.latest_backups(fleet("server_databases", {}), log, as_of), as_of)
+    fresh = backups.backup_freshness(fleet("server_databases", {}), log, as_of)
     assert values(fresh, "log_mb", "log_stale", "full_at", "full_stale") == [(4, is_stale, None, True)]
 
 

@@ -1,0 +1,62 @@
+from datetime import timedelta
+
+import pytest
+
+from fleetlens import Table
+from fleetlens.streaming import live
+from tests.fleet import ago, ple, values
+from tests.stops import stopped_after
+
+LATENESS = timedelta(hours=2)
+
+
+@pytest.fixture
+def feed(spark, fleet, output):
+    """Deliver rows, let the feed catch up, and return all that it has emitted."""
+
+    def run(name, transform, *rows):
+        fleet.deliver(name, *rows)
+        stream = transform(fleet.exports.stream(name))
+        live.append_feed(stream, output, stream.columns[1]).awaitTermination()
+        return Table(spark, f"{output}/feed").read()
+
+    return run
+
+
+def test_counters_in_the_state_store_survive_a_stop(feed):
+    def intervals(*readings):
+        rows = ({"captured_at": ago(minutes=age), "wait_ms": 2**60 + ms} for age, ms in readings)
+        return feed("wait_stats", lambda stream: live.live_wait_intervals(stream, LATENESS), *rows)
+
+    intervals((40, 251), (50, 100))
+    with stopped_after(writes=1):
+        intervals((40, 251), (30, 254), (30, 254))
+    assert values(intervals((20, 40)), "previous_at", "wait_ms", "is_reset") == [
+        (None, 2**60 + 100, False), (ago(minutes=50), 151, False), (ago(minutes=40), 3, False), (ago(minutes=30), 2**60 + 40, True),
+    ]
+
+
+def test_an_hour_is_graded_once_the_watermark_has_passed_it(feed):
+    def health(stream):
+        return live.live_wait_health(stream.withColumnRenamed("wait_ms", "percentage"), LATENESS)
+
+    early, late = ({"captured_at": ago(hours=age), "wait_ms": 12} for age in (9.2, 9.7))
+    assert feed("wait_stats", health, early).isEmpty()
+    assert values(feed("wait_stats", health, early, late, {"wait_ms": 1}), "hour_start", "log_io_pct", "status") == [
+        (ago(hours=10), 24, "ACTION"),
+    ]
+
+
+def test_closed_sliding_windows_count_each_poll_once(feed):
+    polls = [{"captured_at": ago(hours=age), "counters": [ple(value)]} for age, value in [(9, 299), (9, 299), (8, 302)]]
+    windows = feed("host_polls", lambda stream: live.live_metric_summary(stream, LATENESS, hours=2), *polls, {})
+    assert values(windows, "window_start", "polls", "avg_ple", "low_ple") == [
+        (ago(hours=10), 1, 299, 1), (ago(hours=9), 2, 300, 1), (ago(hours=8), 1, 302, 0),
+    ]
+
+
+def test_an_entry_exported_again_is_emitted_once(feed):
+    for texts in (["one", None], ["one", None, "two"]):
+        rows = ({"logged_at": ago(minutes=5), "line_text": text} for text in texts)
+        entries = feed("log_lines", lambda stream: live.live_error_entries(stream, LATENESS), *rows)
+    assert values(entries, "line_text") == [None, "one", "two"]
