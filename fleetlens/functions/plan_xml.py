@@ -9,7 +9,8 @@ from fleetlens.functions.text import concat
 
 # The elements that lead from a plan's root to one parameter, and that parameter's attributes.
 PARAMETER_PATH = (
-    "ShowPlanXML", "BatchSequence", "Batch", "Statements", "StmtSimple", "QueryPlan", "ParameterList", "ColumnReference",
+    "ShowPlanXML", "BatchSequence", "Batch", "Statements", "StmtSimple",
+    "QueryPlan", "ParameterList", "ColumnReference",
 )
 PARAMETER_ATTRIBUTES = ("Column", "ParameterDataType", "ParameterCompiledValue", "ParameterRuntimeValue")
 
@@ -45,9 +46,11 @@ def plan_parameters(plan_xml: Column) -> Column:
     """The plan's parameters as an array of attribute structs; empty for null or ill-formed XML.
 
     `from_xml` neither checks the root's name nor looks past its end, so the plan is parsed inside
-    an outer element, where a wrong root or trailing junk shows.
+    an outer element, where a wrong root or trailing junk shows. It also ignores the case of names,
+    so text that does not spell the root exactly is set aside first.
     """
-    wrapped = concat("<plan-export>", F.regexp_replace(plan_xml, _XML_DECLARATION, ""), "</plan-export>")
+    content = F.when(plan_xml.contains(PARAMETER_PATH[0]), F.regexp_replace(plan_xml, _XML_DECLARATION, ""))
+    wrapped = concat("<plan-export>", content, "</plan-export>")
     nodes = F.filter(F.array(F.from_xml(wrapped, _document_schema(), _OPTIONS)), _has_one_root)
     for element in PARAMETER_PATH:
         nodes = _children(nodes, element)

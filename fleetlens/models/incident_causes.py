@@ -52,7 +52,7 @@ def hourly_suspects(
     as_of: datetime,
     hours: float,
 ) -> DataFrame:
-    """The jobs, backups, maintenance, blockers, memory pressure and errors of each server hour, with their `evidence`."""
+    """Each server hour's jobs, backups, maintenance, blockers, memory pressure and errors, with their `evidence`."""
     window_start, window_end = moment(as_of - timedelta(hours=hours)), moment(as_of)
 
     def seen(rows: DataFrame, at: str, kind: str, cause: Column) -> DataFrame:
@@ -103,7 +103,8 @@ def rank_causes(graded: DataFrame, suspects: DataFrame, top: int = 5) -> DataFra
 
     kinds = present.groupBy("cause_kind").agg((F.sum("is_bad") / F.sum("usual_rate")).alias("kind_lift"))
     records = present.groupBy("server", *SUSPECT).agg(F.count("*").alias("hours_present"), F.sum("is_bad").alias("bad_hours_present"))
-    lift = (F.col("bad_hours_present") / F.col("usual_rate") + PRIOR_HOURS * F.col("kind_lift")) / (F.col("hours_present") + PRIOR_HOURS)
+    own_lift_hours = F.col("bad_hours_present") / F.col("usual_rate")
+    lift = (own_lift_hours + PRIOR_HOURS * F.col("kind_lift")) / (F.col("hours_present") + PRIOR_HOURS)
     strength = F.col("evidence") / (F.col("evidence") + 1)
     scored = (
         present.filter(F.col("is_bad") == 1)

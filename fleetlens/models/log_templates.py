@@ -25,7 +25,8 @@ LONGEST_NAME_WORDS = 3
 MASKS = {
     "<text>": r"""(?<!\w)'[^']*+'|"[^"]*+\"""",
     "<path>": r"(?:(?<!\w)[A-Za-z]:|\\)\\(?:[^,;\r\n]{0,260}?\.[A-Za-z]{3}\b|[^\s,;]++)",
-    "<id>": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b|\b0x\p{XDigit}++|\b(?=[A-Fa-f]*+\d)\p{XDigit}{8,}+\b",
+    "<uuid>": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
+    "<id>": r"\b0x\p{XDigit}++|\b(?=[A-Fa-f]*+\d)\p{XDigit}{8,}+\b",
     "<n>": r"(?<![A-Za-z_\d])\d++(?:[.:]\d++)*+",
 }
 
@@ -45,11 +46,12 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
     """
     words, at, width = F.col("words"), F.col("at"), F.col("width")
     worded = shapes.select("shape", F.unhex(F.sha2("shape", 256)).alias("shape_id"), F.split("shape", " ").alias("words"))
+    spot = F.xxhash64(words[0], F.get(words, at - 1), F.get(words, at + width))
     spans = (
         worded.select("shape_id", words, F.posexplode(words).alias("at", "word"))
         .withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_NAME_WORDS))))
         .filter((at > 0) & ((width == 1) | (at + width < F.size(words))))
-        .select("shape_id", at, width, "word", F.xxhash64(words[0], F.get(words, at - 1), F.get(words, at + width)).alias("spot"))
+        .select("shape_id", at, width, "word", spot.alias("spot"))
     )
     spots = spans.filter(width == 1).groupBy("spot").agg(F.count_distinct("word").alias("variants"))
     variable = (

@@ -60,7 +60,8 @@ def error_xml_lines(entries: DataFrame) -> DataFrame:
 def event_text_lines(events: DataFrame) -> DataFrame:
     """Events as blocks of text, oldest first."""
     at = F.col("event_at")
-    text = concat("Time: ", iso_seconds(at), "\rProvider: ", F.col("provider"), "\rMessage: ", F.col("message"), f"\r{'-' * 49}\r")
+    fields = {"Time": iso_seconds(at), "Provider": F.col("provider"), "Message": F.col("message")}
+    text = concat(*(concat(f"{name}: ", value, "\r") for name, value in fields.items()), "-" * 49, "\r")
     return _lines(events, at, text, at - moment(EPOCH), F.lit(0), "provider", "message")
 
 
@@ -74,7 +75,8 @@ def job_json_lines(steps: DataFrame) -> DataFrame:
         F.col("run_status").alias("RunStatus"),
         F.col("message").alias("Message"),
     )
-    return _lines(steps, at, F.to_json(members, {"ignoreNullFields": "true"}), moment(EPOCH) - at, -F.col("row_id"), F.lit(""), F.lit(""))
+    text = F.to_json(members, {"ignoreNullFields": "true"})
+    return _lines(steps, at, text, moment(EPOCH) - at, -F.col("row_id"), F.lit(""), F.lit(""))
 
 
 def digest_pages(lines: DataFrame, servers: DataFrame, digest: Digest) -> DataFrame:

@@ -154,13 +154,15 @@ def jobs_in_blackout(
     """
     start, end = (datetime.combine(datetime.min, edge) - datetime.min for edge in window)
     local_at = F.col("local_at")
-    after_start, before_end = local_at >= day_start(local_at) + F.lit(start), local_at <= day_start(local_at) + F.lit(end)
+    time_of_day = local_at - day_start(local_at)
+    after_start, before_end = time_of_day >= F.lit(start), time_of_day <= F.lit(end)
     return (
         existing_jobs(agent_jobs, names)
         .select(*JOB, F.inline("activity"))
         .filter(F.col("started_at").isNotNull() & F.col("stopped_at").isNull())
         .join(servers.select("server", "utc_offset_min"), "server", "left")
-        .withColumn("local_at", plus(F.col("captured_at"), F.coalesce("utc_offset_min", F.lit(0)), timedelta(minutes=1)))
+        .fillna(0, ["utc_offset_min"])
+        .withColumn("local_at", plus(F.col("captured_at"), F.col("utc_offset_min"), timedelta(minutes=1)))
         .filter(after_start & before_end if start <= end else after_start | before_end)
         .select(
             "server",
@@ -196,7 +198,8 @@ def job_duration_regressions(
         running(runs, groups_of(job_history, JOB), InOrder(["started_at", "row_id"], position="run_no"))
         .withColumn("block", F.explode(F.sequence(own_block, quotient(run_no + lookback, block_size))))
         .withColumn("baseline", F.sort_array(F.collect_list(duration).over(earlier)))
-        .withColumns({"baseline_s": F.get("baseline", quotient(F.size("baseline") - 1, 2)), "baseline_runs": F.size("baseline")})
+        .withColumn("baseline_runs", F.size("baseline"))
+        .withColumn("baseline_s", F.get("baseline", quotient(F.col("baseline_runs") - 1, 2)))
         .filter((F.col("block") == own_block) & (F.col("baseline_runs") >= min_runs))
         .filter((duration >= min_seconds) & (duration > F.col("baseline_s") * factor))
         .join(existing_jobs(agent_jobs), JOB)

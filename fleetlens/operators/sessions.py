@@ -53,10 +53,11 @@ def request_or_session(counter: str) -> Column:
 def temp_pages() -> Column:
     """Net temporary pages of the request's tasks; null if none reported all four counters."""
 
-    def net(task: Column) -> Column:
-        return task["user_alloc"] - task["user_dealloc"] + task["internal_alloc"] - task["internal_dealloc"]
+    def add(total: Column, task: Column) -> Column:
+        net = task["user_alloc"] - task["user_dealloc"] + task["internal_alloc"] - task["internal_dealloc"]
+        return F.coalesce(total + net, total, net)
 
-    return F.aggregate("task_space", F.lit(None).cast("long"), lambda total, task: F.coalesce(total + net(task), total, net(task)))
+    return F.aggregate("task_space", F.lit(None).cast("long"), add)
 
 
 def _wait_items(waits: str, over_ms: int | None = None) -> Column:
@@ -114,10 +115,11 @@ def with_job_program(sessions: DataFrame, agent_jobs: DataFrame) -> DataFrame:
     """Add the `job_name` of sessions that run a job step, and `resolved_program` with it in place of the id."""
     names = existing_jobs(agent_jobs).select("server", F.lower(F.hex("job_id")).alias("_job"), "job_name")
     quoted = concat('"', F.col("job_name"), '"')
+    resolved = F.overlay("program_name", quoted, _JOB_MARK_AT, _JOB_MARK_LENGTH)
     return (
         sessions.withColumn("_job", F.lower(F.substring("program_name", _JOB_MARK_AT + 2, _JOB_MARK_LENGTH - 2)))
         .join(names, ["server", "_job"], "left")
-        .withColumn("resolved_program", F.coalesce(F.overlay("program_name", quoted, _JOB_MARK_AT, _JOB_MARK_LENGTH), "program_name"))
+        .withColumn("resolved_program", F.coalesce(resolved, "program_name"))
         .drop("_job")
     )
 

@@ -64,7 +64,8 @@ def long_query_histogram(slow_queries: DataFrame, servers: DataFrame, as_of: dat
 
 def _is_maintenance(sql_text: Column) -> Column:
     text = F.lower(sql_text)
-    return F.greatest(*(text.contains(mark.lower()) for mark in MAINTENANCE_MARKS)) | text.rlike(r"(?s)^(?>.*?create).*index")
+    is_marked = F.greatest(*(text.contains(mark.lower()) for mark in MAINTENANCE_MARKS))
+    return is_marked | text.rlike(r"(?s)^(?>.*?create).*index")
 
 
 def head_blockers(slow_queries: DataFrame, as_of: datetime, hours: float = 24, shown_characters: int = 500) -> DataFrame:

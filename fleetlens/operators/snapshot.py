@@ -13,7 +13,7 @@ from fleetlens.functions.numbers import PAGES_PER_MB, quotient
 from fleetlens.functions.text import concat
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
-from fleetlens.operators.blocking import blocking_pairs, with_blocking_pair
+from fleetlens.operators.blocking import NOT_BLOCKED, blocking_pairs, with_blocking_pair
 from fleetlens.operators.keyed import CAPTURE, attach
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
@@ -80,13 +80,14 @@ def active_sessions(
     pair = F.col("pair")
     pair_databases = databases.select("server", F.col("database_id").alias("_held_id"), F.col("database_name").alias("_held_name"))
     named_blocker = F.col("blocking_session_id")
+    paired_blocker = F.when(named_blocker.isNotNull() & pair["is_waiter"], pair["blocker_id"])
     described = (
         with_blocking_pair(monitored_sessions(captures, databases, servers), blocking_pairs(captures))
         .withColumn("_held_id", pair["database_id"])
         .join(pair_databases, ["server", "_held_id"], "left")
         .withColumns({
             "elapsed": duration_label(facts.elapsed_millis()),
-            "blocker_id": F.when(named_blocker.isNotNull() & pair["is_waiter"], pair["blocker_id"]).when(named_blocker != 0, named_blocker),
+            "blocker_id": F.coalesce(paired_blocker, F.nullif(named_blocker, F.lit(NOT_BLOCKED))),
             "database_name": F.coalesce("database_name", "_held_name"),
             "open_transactions": F.coalesce("open_transactions", pair["open_transactions"]),
             "_handle": F.coalesce("sql_handle", pair["sql_handle"]),

@@ -31,22 +31,30 @@ def with_statement(requests: DataFrame, plan_cache: DataFrame, handle: str = "sq
     the whole batch is the statement. A character that an offset splits becomes U+FFFD.
     """
     batches = plan_cache.select("server", F.col("sql_handle").alias(handle), "batch_text").dropDuplicates(["server", handle])
-    start, end, cut = F.col("start_offset"), F.col("end_offset"), F.col("_cut")
+    marked = _marked_units(F.col("batch_text"), F.col("start_offset"), F.col("end_offset"))
+    return (
+        attach(requests, batches, ["server", handle])
+        .withColumn("_units", marked)
+        .withColumn("statement_text", F.coalesce(_decoded(F.col("_units")), "batch_text"))
+        .drop("_units", "batch_text")
+    )
+
+
+def _marked_units(text: Column, start: Column, end: Column) -> Column:
+    """The UTF-16 code units from one byte offset through another; null if the offsets are unusable."""
     first_byte = quotient(start, 2) * 2
     longest = F.lit(2**31 - 2)
     byte_count = F.when(end == -1, longest).otherwise(F.least(quotient(end, 2) * 2 + 2 - first_byte, longest))
-    units = F.substring(F.encode("batch_text", "UTF-16BE"), (first_byte + 1).cast("int"), byte_count.cast("int"))
+    units = F.substring(F.encode(text, "UTF-16BE"), (first_byte + 1).cast("int"), byte_count.cast("int"))
+    return F.when((start >= 0) & ((end == -1) | (end >= start)), units)
 
-    split_head = F.substring(cut, 1, 1).between(*map(F.lit, _SECOND_HALF)).cast("int")
-    split_tail = F.substring(cut, -2, 1).between(*map(F.lit, _FIRST_HALF)).cast("int")
-    whole_characters = F.decode(F.substring(cut, 1 + 2 * split_head, F.length(cut) - 2 * (split_head + split_tail)), "UTF-16BE")
-    statement = F.concat(F.repeat(F.lit(_REPLACEMENT), split_head), whole_characters, F.repeat(F.lit(_REPLACEMENT), split_tail))
-    return (
-        attach(requests, batches, ["server", handle])
-        .withColumn("_cut", F.when((start >= 0) & ((end == -1) | (end >= start)), units))
-        .withColumn("statement_text", F.coalesce(statement, "batch_text"))
-        .drop("_cut", "batch_text")
-    )
+
+def _decoded(units: Column) -> Column:
+    """`decode` fails on half a character, so one at either end is replaced beforehand."""
+    head = F.substring(units, 1, 1).between(*map(F.lit, _SECOND_HALF)).cast("int")
+    tail = F.substring(units, -2, 1).between(*map(F.lit, _FIRST_HALF)).cast("int")
+    whole_characters = F.decode(F.substring(units, 1 + 2 * head, F.length(units) - 2 * (head + tail)), "UTF-16BE")
+    return F.concat(F.repeat(F.lit(_REPLACEMENT), head), whole_characters, F.repeat(F.lit(_REPLACEMENT), tail))
 
 
 def cached_plans(plan_cache: DataFrame) -> DataFrame:

@@ -63,18 +63,17 @@ def latest_counters(wait_stats: DataFrame) -> DataFrame:
     )
 
 
-def wait_intervals(wait_stats: DataFrame, series: Groups | None = None) -> DataFrame:
+def wait_intervals(wait_stats: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
     """Turn cumulative counters into their growth since the series' previous capture.
 
-    `series` may be measured on a cheaper stand-in for `wait_stats`.
+    `baseline` holds the `latest_counters` from before `wait_stats` begins.
     """
-    rows = running(
-        wait_stats.select(*CAPTURE, "wait_type", *COUNTERS),
-        series or groups_of(wait_stats, SERIES),
-        InOrder(["captured_at"], latest={f"previous_{name}": F.col(name) for name in ["captured_at", *COUNTERS]}),
-        drop_copies=True,
-    )
-    return subtract_previous(rows)
+    values = ["captured_at", *COUNTERS]
+    rows = wait_stats.select(*SERIES, *values, F.lit(True).alias("is_new"))
+    if baseline is not None:
+        rows = rows.union(baseline.select(*SERIES, *values, F.lit(False)))
+    by_time = InOrder(["captured_at"], latest={f"previous_{name}": F.col(name) for name in values})
+    return subtract_previous(running(rows, groups_of(wait_stats, SERIES), by_time, drop_copies=True).filter("is_new"))
 
 
 def subtract_previous(rows: DataFrame) -> DataFrame:
@@ -97,8 +96,7 @@ def recent_wait_intervals(wait_stats: DataFrame, as_of: datetime, hours: float =
     """The intervals that end in a window. Older history is reduced to one row per series before the shuffle."""
     captured_at, start = F.col("captured_at"), moment(as_of - timedelta(hours=hours))
     baseline = latest_counters(wait_stats.filter(captured_at < start))
-    recent = wait_stats.filter(captured_at.between(start, moment(as_of))).select(*baseline.columns)
-    return wait_intervals(recent.unionByName(baseline), groups_of(recent, SERIES)).filter(captured_at >= start)
+    return wait_intervals(wait_stats.filter(captured_at.between(start, moment(as_of))), baseline)
 
 
 def top_waits(intervals: DataFrame, cutoff_pct: float = CUTOFF_PCT, ignore: Collection[str] = BENIGN_WAITS) -> DataFrame:

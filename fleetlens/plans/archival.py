@@ -82,8 +82,8 @@ class ArchiveRun:
 
     def copy(self) -> None:
         """Append the aged rows to the archive."""
-        if not self.archive.version().has_load(self.run_id):
-            self.archive.append(self._split()[1], self.run_id)
+        _, aged = self._split()
+        self.archive.append(aged, self.run_id)
 
     def remove(self) -> None:
         """Take the aged rows out of the live table, once every row is accounted for."""
@@ -94,21 +94,21 @@ class ArchiveRun:
             raise ArchiveError(f"{self.live.path} was rewritten since run {self.run_id} began")
         kept, aged = self._split()
         survivors = self.live.stage(kept)
-        written = [self.live.read_folders(survivors, kept.schema), self._archived()]
-        counts = run_together(self.live.spark, lambda rows: rows.count(), [kept, aged, *written])
-        if counts[:2] != counts[2:]:
-            raise ArchiveError(f"Run {self.run_id} should keep and move {counts[:2]} rows, but wrote {counts[2:]}")
+        to_count = [kept, aged, self.live.read_folders(survivors, kept.schema), self._archived()]
+        counts = run_together(self.live.spark, lambda rows: rows.count(), to_count)
+        expected, written = counts[:2], counts[2:]
+        if written != expected:
+            raise ArchiveError(f"Run {self.run_id} should keep and move {expected} rows, but wrote {written}")
         self.live.publish(current, survivors, affected, kept.schema, self.run_id)
 
     def close(self) -> int:
         """Log the moved dates, enter the total in the master row, and return it."""
         archived = self._archived()
-        if not self.audit.log.version().has_load(self.run_id):
-            batches = archived.groupBy(F.col(self.time_column).cast("date").alias("batch_date")).agg(
-                F.lit("batch").alias("entry"), F.count("*").alias("row_count"), F.lit(BATCH_NOTE).alias("note")
-            )
-            closing = self._single_row().withColumns({"entry": F.lit("close"), "row_count": F.lit(0), "note": F.lit(CLOSING_NOTE)})
-            self.audit.log.append(self._stamped(batches.unionByName(closing, allowMissingColumns=True)), self.run_id)
+        batches = archived.groupBy(F.col(self.time_column).cast("date").alias("batch_date")).agg(
+            F.lit("batch").alias("entry"), F.count("*").alias("row_count"), F.lit(BATCH_NOTE).alias("note")
+        )
+        closing = self._single_row().withColumns({"entry": F.lit("close"), "row_count": F.lit(0), "note": F.lit(CLOSING_NOTE)})
+        self.audit.log.append(self._stamped(batches.unionByName(closing, allowMissingColumns=True)), self.run_id)
 
         total = archived.count()
         master, row = self.audit.master, self._master_row(total)

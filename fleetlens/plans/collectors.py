@@ -37,11 +37,12 @@ def new_wait_intervals(wait_stats: DataFrame, counters: Table) -> Iterator[DataF
         stored = counters.read()
         marks = stored.select(*waits.SERIES, F.col("captured_at").alias("stored_at"))
         newer = rows.join(marks, waits.SERIES, "left").filter(~holds(F.col("captured_at") <= F.col("stored_at")))
-        rows = materialize(newer.drop("stored_at").unionByName(stored))
-        yield waits.wait_intervals(rows).join(stored, [*CAPTURE, "wait_type"], "left_anti")
+        rows = materialize(newer.drop("stored_at"))
+        yield waits.wait_intervals(rows, stored)
+        counters.replace(waits.latest_counters(rows.unionByName(stored)))
     else:
         yield waits.wait_intervals(rows)
-    counters.replace(waits.latest_counters(rows))
+        counters.replace(waits.latest_counters(rows))
 
 
 def collect_waits(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fleetlens.sources.table import Table
 
 ACCEPTED, REPEAT, UNREADABLE = "accepted", "repeat", "unreadable"
 LINE = [*CAPTURE, "line_no"]
+ORIGIN = [*CAPTURE, "source_file"]
 
 
 def load_event_log(exports: Exports, output: str, time_format: str = logs.EVENT_TIME_FORMAT) -> DataFrame:
@@ -51,32 +54,40 @@ def ingest_polls(spark: SparkSession, files: str, output: str) -> DataFrame:
     records = read_json_lines(spark, files, "host_polls", required=[*CAPTURE, "received_at"])
     records = materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
     periods = polls.periods_of(records)
-    readable = records.filter(F.col("unread_text").isNull())
+    verdict = F.col("verdict")
 
-    origin = [*CAPTURE, "source_file"]
-    claims = readable.select(*origin, F.lit(True).alias("is_new"))
+    first_copies = []
     if polls.exists():
-        claims = claims.union(polls.read(periods).select(*origin, F.lit(False)))
+        first_copies.append(polls.read(periods))
     if quarantine.exists():
-        claims = claims.union(quarantine.read(periods).filter(~F.col("verdict").isin(REPEAT, UNREADABLE)).select(*origin, F.lit(False)))
-    first_files = claims.groupBy(*CAPTURE).agg(F.min(F.struct("is_new", "source_file"))["source_file"].alias("first_file"))
+        first_copies.append(quarantine.read(periods).filter(~verdict.isin(REPEAT, UNREADABLE)))
+    judged = materialize(_judge(records, first_copies))
+    polls.append_new(judged.filter(verdict == ACCEPTED).drop("verdict", "copies", "unread_text"), CAPTURE, periods)
+    quarantine.append_new(judged.filter(verdict != ACCEPTED), [*ORIGIN, "verdict", "unread_text"], periods)
+
+    accepted = polls.read().withColumns({"verdict": F.lit(ACCEPTED), "copies": F.lit(1)})
+    return quarantine.read().unionByName(accepted, allowMissingColumns=True)
+
 
-    is_first = F.col("source_file") == F.col("first_file")
+def _judge(records: DataFrame, first_copies: Sequence[DataFrame]) -> DataFrame:
+    """Split each file's `copies` of a poll into the first and its repeats. A stored first copy stays the first."""
+    readable = records.filter(F.col("unread_text").isNull())
+    claims = readable.select(*ORIGIN, F.lit(True).alias("is_new"))
+    for stored in first_copies:
+        claims = claims.union(stored.select(*ORIGIN, F.lit(False)))
+    winners = claims.groupBy(*CAPTURE).agg(F.min(F.struct("is_new", "source_file")).alias("first"))
+
+    firsts = (F.col("source_file") == F.col("first.source_file")).cast("long")
     verdicts = F.array(
-        F.struct(poll_verdict().alias("verdict"), is_first.cast("long").alias("copies")),
-        F.struct(F.lit(REPEAT).alias("verdict"), (F.col("copies") - is_first.cast("long")).alias("copies")),
+        F.struct(poll_verdict().alias("verdict"), firsts.alias("copies")),
+        F.struct(F.lit(REPEAT).alias("verdict"), (F.col("copies") - firsts).alias("copies")),
     )
-    judged = materialize(
-        readable.join(first_files, CAPTURE)
+    return (
+        readable.join(winners, CAPTURE)
         .select(*records.drop("copies").columns, F.inline(verdicts))
         .filter(F.col("copies") > 0)
         .unionByName(records.dropna(subset="unread_text").withColumn("verdict", F.lit(UNREADABLE)))
     )
-    polls.append_new(judged.filter(F.col("verdict") == ACCEPTED).drop("verdict", "copies", "unread_text"), CAPTURE, periods)
-    quarantine.append_new(judged.filter(F.col("verdict") != ACCEPTED), [*origin, "verdict", "unread_text"], periods)
-
-    accepted = polls.read().withColumns({"verdict": F.lit(ACCEPTED), "copies": F.lit(1)})
-    return quarantine.read().unionByName(accepted, allowMissingColumns=True)
 
 
 def ingest_summary(judged: DataFrame, late_after_hours: int = 1) -> DataFrame:

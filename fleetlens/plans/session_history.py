@@ -36,12 +36,13 @@ def expire_history(
     expired = current.folders_of(range(UNDATED + 1, history.period_of(expiry_cutoff(as_of, days))))
     if not expired:
         return
-    survivors = []
-    if servers is not None:
-        rows = history.read_folders(expired, current.schema)
-        is_frame = isinstance(servers, DataFrame)
-        others = rows.join(servers, "server", "left_anti") if is_frame else rows.filter(~F.col("server").isin(list(servers)))
-        survivors = history.stage(others)
+    rows = history.read_folders(expired, current.schema)
+    if servers is None:
+        survivors = []
+    elif isinstance(servers, DataFrame):
+        survivors = history.stage(rows.join(servers, "server", "left_anti"))
+    else:
+        survivors = history.stage(rows.filter(~F.col("server").isin(list(servers))))
     history.publish(current, survivors, expired, current.schema)
 
 

@@ -26,6 +26,7 @@ from fleetlens.sources.files import Files
 
 # A period is the leading fields of a time as one number, such as 20250310 at the grain of a day.
 GRAINS = ("year", "month", "day", "hour", "minute", "second")
+GRAIN = "spark.fleetlens.grain"
 UNDATED = 0
 _PERIOD = "_period"
 
@@ -62,15 +63,16 @@ class Version:
 class Table:
     """A table at `path`, created by its first write and split by the `grain` of `time_column`.
 
-    An existing table can be opened by its path alone. Writes may add columns; older rows read null.
+    An existing table keeps its layout and can be opened by its path alone. A new one without `grain`
+    takes `spark.fleetlens.grain`, by default a day. Writes may add columns; older rows read null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, grain: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, grain: str | None = None) -> None:
         self.spark, self.path = spark, path.rstrip("/")
         self._files = Files(spark, self.path)
-        self.time_column, self.grain = self.version().layout or (time_column, grain)
-        if time_column and (time_column, grain) != (self.time_column, self.grain):
-            raise ValueError(f"{path} is split by {self.grain} of {self.time_column}, not by {grain} of {time_column}")
+        self.time_column, self.grain = self.version().layout or (time_column, grain or spark.conf.get(GRAIN, "day"))
+        if time_column not in (None, self.time_column) or grain not in (None, self.grain):
+            raise ValueError(f"{path} is already split by {self.grain} of {self.time_column}")
         self._fields = GRAINS[: GRAINS.index(self.grain) + 1]
 
     def exists(self) -> bool:
@@ -110,12 +112,24 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder.path}" for folder in folders))
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        self.replace(rows, periods=(), load=load)
+        """Append `rows`. With a `load` id this happens only once, and their folders can be found again."""
+        base = self.version()
+        if load is None or not base.has_load(load):
+            self.publish(base, self.stage(rows, load), [], rows.schema, load)
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a stream's micro-batch, unless it is a replay of the last one.
 
-    def replace(self, rows: DataFrame, periods: Container[int] | None = None, load: str | None = None) -> None:
+        A replay is still computed, or the stream's state for it would not be saved.
+        """
+        base, written = self.version(), self.stage(rows)
+        if not base.has_load(batch_load(batch_id)):
+            self.publish(base, written, [], rows.schema, batch_load(batch_id))
+
+    def replace(self, rows: DataFrame, periods: Container[int] | None = None) -> None:
         """Put `rows` in the place of the given periods, by default of the whole table."""
         base = self.version()
-        self.publish(base, self.stage(rows, load), base.folders_of(periods), rows.schema, load)
+        self.publish(base, self.stage(rows), base.folders_of(periods), rows.schema)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], periods: Container[int] | None = None) -> None:
         """Append the rows whose key is not stored yet, reading only the periods they fall into.
@@ -123,26 +137,23 @@ class Table:
         A caller that already knows those `periods` saves a pass over the rows.
         """
         base = self.version()
-        if overlapping := self._folders_for(rows, base, periods):
+        if base.folders:
+            overlapping = base.folders_of(self.periods_of(rows) if periods is None else periods)
             rows = _match_keys(rows, self.read_folders(overlapping, base.schema), keys, "left_anti")
         self.publish(base, self.stage(rows), [], rows.schema)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        periods: Container[int] | None = None,
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     ) -> None:
         """Replace the stored rows that share a key with `rows`, rewriting only their periods.
 
         They are replaced by `rows`, or by `merge(stored, rows)`. A key must stay within one period, and
         merging with nothing must leave `rows` as they are.
         """
-        base = self.version()
+        base, affected = self.version(), []
         if base.folders:
             rows = materialize(rows)
-        affected = self._folders_for(rows, base, periods)
+            affected = base.folders_of(self.periods_of(rows))
         if affected:
             stored, changed = self.read_folders(affected, base.schema), rows.select(*keys).distinct()
             if merge:
@@ -187,11 +198,6 @@ class Table:
         unused = found - {folder.path for folder in self.version().folders}
         return sorted(f"{self.path}/{path}" for path in unused if f"/{_PERIOD}=" in path)
 
-    def _folders_for(self, rows: DataFrame, base: Version, periods: Container[int] | None) -> list[Folder]:
-        if base.folders and periods is None:
-            periods = self.periods_of(rows)
-        return base.folders_of(periods)
-
     def _period(self) -> Column:
         period = F.lit(UNDATED).cast("long")
         if self.time_column is not None:
@@ -210,6 +216,11 @@ class Table:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number))
 
 
+def batch_load(batch_id: int) -> str:
+    """The load id of a stream's micro-batch."""
+    return f"batch-{batch_id}"
+
+
 def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Semi- or anti-join in which null keys are equal."""
     wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
@@ -223,6 +234,7 @@ def _version_file(number: int) -> str:
 def _widened(stored: StructType, written: StructType) -> StructType:
     types = {field.name: field.dataType.simpleString() for field in stored}
     for field in written:
-        if types.get(field.name) not in (None, field.dataType.simpleString()):
-            raise ValueError(f"Column {field.name} is stored as {types[field.name]}, not {field.dataType.simpleString()}")
+        new_type = field.dataType.simpleString()
+        if types.get(field.name, new_type) != new_type:
+            raise ValueError(f"Column {field.name} is stored as {types[field.name]}, not {new_type}")
     return StructType([*stored, *(field for field in written if field.name not in types)]).toNullable()

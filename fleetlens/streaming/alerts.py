@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from fleetlens.operators import availability, capacity
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.operators.slow_queries import BLOCKER, EPISODE_GAP, blocking_episodes, merge_episodes
 from fleetlens.session import materialize
-from fleetlens.sources.table import Table
+from fleetlens.sources.table import Table, batch_load
 from fleetlens.streaming.batches import start
 
 ALERT = [*CAPTURE, "alert", "mount_point"]
@@ -52,17 +52,17 @@ def stream_blocking_episodes(
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        table, load = Table(batch.sparkSession, f"{output}/episodes", "last_at"), f"batch-{batch_id}"
+        table, load = Table(batch.sparkSession, f"{output}/episodes", "last_at"), batch_load(batch_id)
         current = table.version()
         if current.has_load(load):
             return
         arrived = materialize(blocking_episodes(batch, gap))
-        earliest = arrived.agg(F.min("first_at")).first()[0]
+        earliest = arrived.agg(F.min("first_at")).first()[0] or datetime.max
         # An episode that ended more than a gap before the earliest new sighting cannot change.
-        in_reach = [folder for folder in current.folders if earliest and folder.period >= table.period_of(earliest - gap)]
+        in_reach = current.folders_of(table.periods_between(earliest - gap, datetime.max))
         stored = table.read_folders(in_reach, arrived.schema)
         merged = merge_episodes(stored.join(arrived, BLOCKER, "left_semi").unionByName(arrived), gap)
         episodes = stored.join(arrived, BLOCKER, "left_anti").unionByName(merged)
-        table.publish(current, table.stage(episodes, load), in_reach, episodes.schema, load)
+        table.publish(current, table.stage(episodes), in_reach, episodes.schema, load)
 
     return start(slow_queries.select("kind", *BLOCKER, "logged_at", "blocked_count", "elapsed"), output, step, every)

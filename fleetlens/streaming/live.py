@@ -118,10 +118,6 @@ def append_feed(feed: DataFrame, output: str, time_column: str, every: timedelta
     """Record a feed in table `feed`, each micro-batch exactly once."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        table, load = Table(batch.sparkSession, f"{output}/feed", time_column), f"batch-{batch_id}"
-        # A replayed micro-batch must still be computed, or its state would not be saved.
-        current, written = table.version(), table.stage(batch)
-        if not current.has_load(load):
-            table.publish(current, written, [], batch.schema, load)
+        Table(batch.sparkSession, f"{output}/feed", time_column).append_batch(batch, batch_id)
 
     return start(feed, output, step, every)

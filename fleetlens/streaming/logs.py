@@ -46,7 +46,7 @@ def stream_log_digest(
 
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
         pages = paginate(stored_groups(entries, arrived, DIGEST, periods), DIGEST, ["position"], _own_layout(), *span)
-        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(pages, DIGEST, periods)
+        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(pages, DIGEST)
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
     return start(stream, output, step, every)

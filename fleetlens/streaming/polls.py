@@ -46,18 +46,17 @@ def stream_metric_summary(polls: DataFrame, output: str, every: timedelta | None
 
     def step(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        samples = Table(spark, f"{output}/samples", "captured_at")
+        samples = Table(spark, f"{output}/samples", "hour_start")
         hourly = Table(spark, f"{output}/hours", "hour_start")
         windows = Table(spark, f"{output}/windows", "window_start")
         arrived = materialize(batch.distinct().withColumn("hour_start", hour_start(F.col("captured_at"))))
         first, last = (edge or EPOCH for edge in arrived.agg(F.min("hour_start"), F.max("hour_start")).first())
         periods = samples.periods_between(first, last)
         samples.append_new(arrived, CAPTURE, periods)
-        hourly.upsert(hosts.hourly_metrics(stored_groups(samples, arrived, SERVER_HOUR, periods)), SERVER_HOUR, periods)
+        hourly.upsert(hosts.hourly_metrics(stored_groups(samples, arrived, SERVER_HOUR, periods)), SERVER_HOUR)
 
         nearby = stored_groups(hourly, arrived, ["server"], hourly.periods_between(first - reach, last + reach))
         is_stale = F.col("window_start").between(moment(first - reach), moment(last))
-        summary = hosts.sliding_summary(nearby, hours).filter(is_stale)
-        windows.upsert(summary, WINDOW, windows.periods_between(first - reach, last))
+        windows.upsert(hosts.sliding_summary(nearby, hours).filter(is_stale), WINDOW)
 
     return start(hosts.poll_metrics(polls), output, step, every)

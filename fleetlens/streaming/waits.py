@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.times import hour_start
 from fleetlens.operators import waits
 from fleetlens.operators.hosts import SERVER_HOUR
-from fleetlens.operators.keyed import CAPTURE
 from fleetlens.plans.collectors import new_wait_intervals
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
@@ -21,10 +20,10 @@ from fleetlens.streaming.batches import start, stored_groups
 def stream_wait_intervals(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Append every new row's interval to table `intervals`; table `counters` carries each series forward."""
 
-    def step(batch: DataFrame, _: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         history = Table(batch.sparkSession, f"{output}/intervals", "captured_at")
         with new_wait_intervals(batch, Table(batch.sparkSession, f"{output}/counters")) as intervals:
-            history.append_new(intervals, [*CAPTURE, "wait_type"], history.periods_of(batch))
+            history.append_batch(intervals, batch_id)
 
     return start(wait_stats, output, step, every)
 
@@ -35,14 +34,14 @@ def stream_wait_health(wait_stats: DataFrame, output: str, every: timedelta | No
     A capture must arrive whole, since its waits are shares of its total.
     """
 
-    def step(batch: DataFrame, _: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        history = Table(spark, f"{output}/top_waits", "captured_at")
+        history = Table(spark, f"{output}/top_waits", "hour_start")
         with new_wait_intervals(batch, Table(spark, f"{output}/counters")) as intervals:
             top = materialize(waits.top_waits(intervals).withColumn("hour_start", hour_start(F.col("captured_at"))))
-            periods = history.periods_of(top)
-            history.append_new(top, CAPTURE, periods)
-            graded = waits.wait_health(waits.wait_categories(stored_groups(history, top, SERVER_HOUR, periods)))
-            Table(spark, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR, periods)
+            history.append_batch(top, batch_id)
+            changed_hours = stored_groups(history, top, SERVER_HOUR, history.periods_of(top))
+            graded = waits.wait_health(waits.wait_categories(changed_hours))
+            Table(spark, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR)
 
     return start(waits.without_types(wait_stats), output, step, every)

@@ -22,7 +22,8 @@ def test_times_with_an_offset_become_utc():
 
 def test_a_query_runs_for_the_given_time(spark, fleet, output):
     fleet.deliver("log_lines", {"logged_at": ago(days=30), "line_text": "then"}, {"logged_at": NOW, "line_text": "now"})
-    main(f"query --query recent_error_log --exports {fleet.exports.folder} --as-of 2025-02-08T08:30 --output {output}".split())
+    folders = f"--exports {fleet.exports.folder} --output {output}"
+    main(f"query --query recent_error_log {folders} --as-of 2025-02-08T08:30".split())
     assert values(spark.read.parquet(output), "line_text") == ["then"]
 
 
@@ -30,8 +31,8 @@ def test_snapshot_options_reach_the_job(spark, fleet, output):
     fleet.deliver("session_captures", {"cpu_ms": 5000, "input_buffer": "EXEC p"}, {})
     for name in ("server_databases", "fleet_servers", "plan_cache", "agent_jobs"):
         fleet.deliver(name)
-    options = "--sleeping all --show outer_command --minimums cpu_s=5 --order grant"
-    main(f"session-snapshot --exports {fleet.exports.folder} --output {output} --as-of 2025-03-10T08:00 {options}".split())
+    options = "--as-of 2025-03-10T08:00 --sleeping all --show outer_command --minimums cpu_s=5 --order grant"
+    main(f"session-snapshot --exports {fleet.exports.folder} --output {output} {options}".split())
     assert values(Table(spark, f"{output}/sessions").read(), "outer_command") == ["EXEC p"]
 
 

@@ -162,7 +162,8 @@ def test_distinct_callers_are_close_to_exact_counts(spark, sample_folder):
     exact = connect(sample_folder).sql("""
         SELECT client, captured_at::DATE AS day, count(DISTINCT (server, captured_at)),
                count(DISTINCT lower(host_name)), count(DISTINCT query_hash)
-        FROM session_captures LEFT JOIN fleet_servers USING (server) WHERE NOT is_collector GROUP BY client, ROLLUP (day)
+        FROM session_captures LEFT JOIN fleet_servers USING (server)
+        WHERE NOT is_collector GROUP BY client, ROLLUP (day)
     """).fetchall()
     estimates = {row[1:3]: row for row in QUERIES["approx_distinct_callers"](spark, sample_folder).collect()}
     assert len(estimates) == len(exact)

@@ -51,7 +51,8 @@ def plan(parameters, root="ShowPlanXML", sibling=""):
 def test_odd_plans_match_a_strict_parser(fleet):
     # The damaged plans are made up for this test.
     one = '<ColumnReference Column="@a" ParameterDataType="int" ParameterCompiledValue=" &lt;5&#10; "/>'
-    empty = "<ColumnReference Column='@😀' ParameterDataType='' ParameterCompiledValue='null'><X>text</X></ColumnReference>"
+    empty = "<ColumnReference Column='@😀' ParameterDataType='' ParameterCompiledValue='null'>"
+    empty += "<X>text</X></ColumnReference>"
     nested = f"<RelOp><RelOp>{plan(one)}</RelOp><RelOp/>{one}</RelOp>"
     plans = [
         plan(one + '<ColumnReference Column="@b"/>' + empty + one),

@@ -8,6 +8,7 @@ import pytest
 
 from fleetlens import Table
 from fleetlens.commands import run_stream
+from fleetlens.sources.table import GRAIN
 from tests.fleet import NOW, ago, ple, started, values
 from tests.stops import stopped_after
 
@@ -52,8 +53,9 @@ def test_ple_history(replay):
     assert values(replay("ple", "samples", {"host_polls": [poll, poll]}, second), "ple") == [3, 7]
 
 
-@pytest.mark.parametrize("stop_after", [1, 3])
-def test_a_late_poll_reaches_all_its_windows(replay, stop_after):
+@pytest.mark.parametrize("stop_after, grain", [(1, "day"), (3, "hour")])
+def test_a_late_poll_reaches_all_its_windows(replay, configure, stop_after, grain):
+    configure(GRAIN, grain)
     poll = {"engine_cpu": 40, "other_cpu": 0}
     second = {"host_polls": [{**poll, "captured_at": ago(hours=20)}] * 2}
     windows = replay("metric-summary", "windows", {"host_polls": [poll]}, second, stop_after)
