@@ -20,7 +20,9 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def rounded_ratio(dividend: Column, divisor: Column | int, scale: int = 2, precision: int = 18, times: int = 1) -> Column:
+def rounded_ratio(
+    dividend: Column, divisor: Column | int, scale: int = 2, precision: int = 18, times: int = 1
+) -> Column:
     """`times * dividend / divisor` of integers as a decimal, with halves rounded away from zero.
 
     The quotient is truncated one digit past `scale` and then rounded, which is exact where decimal

@@ -40,20 +40,33 @@ def volume_full_forecast(snapshots: DataFrame, as_of: datetime, min_points: int
     return lines.filter(F.col("points") >= min_points).withColumn("days_to_full", days_to_full)
 
 
-def cpu_anomalies(polls: DataFrame, as_of: datetime, hours: float = 24, min_samples: int = 3, spreads: float = 3) -> DataFrame:
+def cpu_anomalies(
+    polls: DataFrame, as_of: datetime, hours: float = 24, min_samples: int = 3, spreads: float = 3
+) -> DataFrame:
     """Score the window's polls against the server's earlier mean CPU at that hour of day.
 
     `spread` is the root mean square of the server's earlier deviations from those means, at least 1.
     """
-    samples = polls.select(*CAPTURE, F.hour("captured_at").alias("hour"), total_cpu().alias("total_cpu")).dropna().distinct()
+    samples = (
+        polls.select(*CAPTURE, F.hour("captured_at").alias("hour"), total_cpu().alias("total_cpu"))
+        .dropna()
+        .distinct()
+    )
     per_hour = (
         samples.filter(F.col("captured_at") < moment(as_of - timedelta(hours=hours)))
         .groupBy("server", "hour")
-        .agg(F.count("*").alias("samples"), F.avg("total_cpu").alias("expected_cpu"), F.var_pop("total_cpu").alias("variance"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.avg("total_cpu").alias("expected_cpu"),
+            F.var_pop("total_cpu").alias("variance"),
+        )
     )
     all_hours = Window.partitionBy("server")
     variance = F.sum(F.col("variance") * F.col("samples")).over(all_hours) / F.sum("samples").over(all_hours)
-    model = per_hour.withColumn("spread", F.greatest(F.sqrt(variance), F.lit(1.0))).filter(F.col("samples") >= min_samples)
+    model = (
+        per_hour.withColumn("spread", F.greatest(F.sqrt(variance), F.lit(1.0)))
+        .filter(F.col("samples") >= min_samples)
+    )
     return attach(samples.filter(within("captured_at", as_of, hours)), model, ["server", "hour"], "inner").select(
         *CAPTURE,
         "total_cpu",

@@ -56,7 +56,10 @@ def hourly_suspects(
     window_start, window_end = moment(as_of - timedelta(hours=hours)), moment(as_of)
 
     def seen(rows: DataFrame, at: str, kind: str, cause: Column) -> DataFrame:
-        return rows.filter(within(at, as_of, hours)).select("server", hour_start(F.col(at)), F.lit(kind), cause, F.lit(1.0))
+        return (
+            rows.filter(within(at, as_of, hours))
+            .select("server", hour_start(F.col(at)), F.lit(kind), cause, F.lit(1.0))
+        )
 
     def lasting(rows: DataFrame, ended_at: Column, kind: str, cause: Column) -> DataFrame:
         start, end, hour = F.col("start"), F.col("end"), F.col("hour_start")
@@ -102,7 +105,10 @@ def rank_causes(graded: DataFrame, suspects: DataFrame, top: int = 5) -> DataFra
     present = materialize(attach(suspects.join(graded, SERVER_HOUR), usual, ["server"], "inner"))
 
     kinds = present.groupBy("cause_kind").agg((F.sum("is_bad") / F.sum("usual_rate")).alias("kind_lift"))
-    records = present.groupBy("server", *SUSPECT).agg(F.count("*").alias("hours_present"), F.sum("is_bad").alias("bad_hours_present"))
+    records = (
+        present.groupBy("server", *SUSPECT)
+        .agg(F.count("*").alias("hours_present"), F.sum("is_bad").alias("bad_hours_present"))
+    )
     own_lift_hours = F.col("bad_hours_present") / F.col("usual_rate")
     lift = (own_lift_hours + PRIOR_HOURS * F.col("kind_lift")) / (F.col("hours_present") + PRIOR_HOURS)
     strength = F.col("evidence") / (F.col("evidence") + 1)

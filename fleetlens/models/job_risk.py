@@ -27,7 +27,10 @@ def run_features(job_history: DataFrame) -> DataFrame:
     Runs that start together are summed up first, so that they cannot see each other.
     """
     is_decided = F.col("run_status").isin(jobs.FAILED, jobs.SUCCEEDED)
-    runs = jobs.job_outcomes(job_history, is_decided).select("row_id", *START, (F.col("run_status") == jobs.FAILED).alias("failed"))
+    runs = (
+        jobs.job_outcomes(job_history, is_decided)
+        .select("row_id", *START, (F.col("run_status") == jobs.FAILED).alias("failed"))
+    )
     runs = materialize(runs)
     starts = runs.groupBy(*START).agg(
         F.count_if("failed").alias("failures"),
@@ -58,16 +61,27 @@ def train_risk_model(runs: DataFrame, model_path: str) -> None:
     """
     both_outcomes = runs.sparkSession.range(2).select(*(F.lit(0.0) for _ in FEATURES), F.col("id") == 1)
     cells = runs.select(*FEATURES, "failed").union(both_outcomes).groupBy(*FEATURES, "failed").count()
-    training = cells.repartition(1).sortWithinPartitions(*FEATURES, "failed").select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("failed").cast("double").alias("label"), "count"
+    training = (
+        cells.repartition(1)
+        .sortWithinPartitions(*FEATURES, "failed")
+        .select(
+            array_to_vector(F.array(*FEATURES)).alias("features"),
+            F.col("failed").cast("double").alias("label"),
+            "count",
+        )
     )
     LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50).fit(materialize(training)).save(model_path)
 
 
 def score_runs(runs: DataFrame, model_path: str) -> DataFrame:
     """The `risk` of failure of each of `run_features`, by the saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(runs.withColumn("features", array_to_vector(F.array(*FEATURES))))
-    return scored.select("row_id", "server", jobs.hex_job_id(), "started_at", "failed", vector_to_array("probability")[1].alias("risk"))
+    scored = (
+        LogisticRegressionModel.load(model_path)
+        .transform(runs.withColumn("features", array_to_vector(F.array(*FEATURES))))
+    )
+    return scored.select(
+        "row_id", "server", jobs.hex_job_id(), "started_at", "failed", vector_to_array("probability")[1].alias("risk")
+    )
 
 
 def job_failure_risk(job_history: DataFrame, model_path: str, train_until: datetime) -> DataFrame:

@@ -45,7 +45,9 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
     A learned spot also takes a name of a few words. Neighboring masks of one kind merge.
     """
     words, at, width = F.col("words"), F.col("at"), F.col("width")
-    worded = shapes.select("shape", F.unhex(F.sha2("shape", 256)).alias("shape_id"), F.split("shape", " ").alias("words"))
+    worded = shapes.select(
+        "shape", F.unhex(F.sha2("shape", 256)).alias("shape_id"), F.split("shape", " ").alias("words")
+    )
     spot = F.xxhash64(words[0], F.get(words, at - 1), F.get(words, at + width))
     spans = (
         worded.select("shape_id", words, F.posexplode(words).alias("at", "word"))
@@ -59,7 +61,9 @@ def learn_templates(shapes: DataFrame, min_variants: int = 4) -> DataFrame:
         .groupBy("shape_id")
         .agg(F.flatten(F.collect_list(F.sequence(at, at + width - 1))).alias("variable"))
     )
-    masked = F.transform(words, lambda word, index: F.when(F.array_contains("variable", index), WILDCARD).otherwise(word))
+    masked = F.transform(
+        words, lambda word, index: F.when(F.array_contains("variable", index), WILDCARD).otherwise(word)
+    )
     template = F.regexp_replace(F.array_join(masked, " "), r"(<[a-z*]+>)(?: \1)++", "$1")
     return worded.join(variable, "shape_id", "left").select("shape", template.alias("template"))
 

@@ -19,9 +19,13 @@ PROFILES_PER_TASK = 200_000
 def wait_profiles(wait_stats: DataFrame) -> DataFrame:
     """How each server's time in resource waits divides among the resources."""
     relevant = wait_stats.filter(F.greatest(*map(in_category, WAIT_CATEGORIES)))
-    totals = wait_intervals(relevant).groupBy("server").agg(
-        F.sum("wait_ms").alias("total"),
-        *(F.sum(F.when(in_category(name), F.col("wait_ms")).otherwise(0)).alias(name) for name in WAIT_CATEGORIES),
+    totals = (
+        wait_intervals(relevant)
+        .groupBy("server")
+        .agg(
+            F.sum("wait_ms").alias("total"),
+            *(F.sum(F.when(in_category(name), F.col("wait_ms")).otherwise(0)).alias(name) for name in WAIT_CATEGORIES),
+        )
     )
     shares = ((F.col(name) / F.col("total")).alias(share) for name, share in zip(WAIT_CATEGORIES, SHARES))
     return totals.filter(F.col("total") > 0).select("server", *shares)

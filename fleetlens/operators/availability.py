@@ -99,16 +99,30 @@ def collector_gaps(
         slots.unionByName(ends, allowMissingColumns=True)
         .withColumn("gap_start", F.coalesce(previous, moment(start)))
         .filter(gap_end - gap_start > F.lit(tolerance))
-        .select("server", F.lit(feed).alias("feed"), gap_start, gap_end, seconds_between(gap_start, gap_end).alias("gap_s"), "is_open")
+        .select(
+            "server",
+            F.lit(feed).alias("feed"),
+            gap_start,
+            gap_end,
+            seconds_between(gap_start, gap_end).alias("gap_s"),
+            "is_open",
+        )
     )
 
 
 def client_scorecard(
-    servers: DataFrame, polls: DataFrame, job_history: DataFrame, slow_queries: DataFrame, as_of: datetime, hours: float = 24
+    servers: DataFrame,
+    polls: DataFrame,
+    job_history: DataFrame,
+    slow_queries: DataFrame,
+    as_of: datetime,
+    hours: float = 24,
 ) -> DataFrame:
     """Availability, failed job runs and blocker sightings per listed server, per client and for the fleet."""
-    probed = availability_status(polls.filter(within("captured_at", as_of, hours))).groupBy("server").agg(
-        F.count("*").alias("polls"), F.count_if(F.col("status") != UP).alias("down_polls")
+    probed = (
+        availability_status(polls.filter(within("captured_at", as_of, hours)))
+        .groupBy("server")
+        .agg(F.count("*").alias("polls"), F.count_if(F.col("status") != UP).alias("down_polls"))
     )
     failed = (
         jobs.job_outcomes(job_history, jobs.started_within(as_of, hours) & (F.col("run_status") == jobs.FAILED))
@@ -125,11 +139,18 @@ def client_scorecard(
     per_server = servers.select("server", "client")
     for measures in (probed, failed, blocked):
         per_server = per_server.join(measures, "server", "left")
-    totals = per_server.fillna(0, counts).rollup("client", "server").agg(
-        label_of(F.grouping_id(), {0: "server", 1: "client", 3: "fleet"}).alias("scope"),
-        F.count("*").alias("servers"),
-        F.count_if(F.col("polls") == 0).alias("silent_servers"),
-        *(F.sum(name).alias(name) for name in counts),
+    totals = (
+        per_server.fillna(0, counts)
+        .rollup("client", "server")
+        .agg(
+            label_of(F.grouping_id(), {0: "server", 1: "client", 3: "fleet"}).alias("scope"),
+            F.count("*").alias("servers"),
+            F.count_if(F.col("polls") == 0).alias("silent_servers"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
     )
     availability = percentage(F.col("polls") - F.col("down_polls"), F.col("polls")).alias("availability_pct")
-    return totals.select("scope", "client", "server", "servers", "silent_servers", *counts[:2], availability, *counts[2:])
+    return totals.select(
+        "scope", "client", "server", "servers", "silent_servers",
+        "polls", "down_polls", availability, "failed_runs", "blocker_sightings",
+    )

@@ -26,13 +26,13 @@ ADMIN_DATABASES = ("DBADB",)
 
 def usable_backups(admin_log: DataFrame, as_of: datetime) -> DataFrame:
     """The backups finished by `as_of` whose media still exists, keyed by lower-case database name."""
-    return admin_log.filter(
-        (F.col("kind") == "backup")
-        & F.col("op_type").isin(FULL, DIFFERENTIAL, LOG)
-        & F.col("media_set_id").isNotNull()
-        & F.col("database_name").isNotNull()
-        & (F.col("ended_at") <= moment(as_of))
-    ).select("server", F.lower("database_name").alias("database_key"), "row_id", "op_type", "ended_at", "compressed_bytes")
+    key = F.lower("database_name").alias("database_key")
+    return (
+        admin_log.filter((F.col("kind") == "backup") & F.col("op_type").isin(FULL, DIFFERENTIAL, LOG))
+        .filter(F.col("media_set_id").isNotNull() & F.col("database_name").isNotNull())
+        .filter(F.col("ended_at") <= moment(as_of))
+        .select("server", key, "row_id", "op_type", "ended_at", "compressed_bytes")
+    )
 
 
 def _user_databases(databases: DataFrame, exclude: Collection[str]) -> DataFrame:
@@ -51,16 +51,20 @@ def latest_backups(
         .pivot("op_type", [FULL, DIFFERENTIAL, LOG])
         .agg(F.max("ended_at").alias("at"), F.max("compressed_bytes").alias("bytes"))
     )
-    return _user_databases(databases, exclude).join(latest, DATABASE, "left").select(
-        "server",
-        "database_id",
-        "database_name",
-        F.col(f"{FULL}_at").alias("full_at"),
-        rounded_ratio(F.col(f"{FULL}_bytes"), BYTES_PER_GB).alias("full_gb"),
-        F.col(f"{DIFFERENTIAL}_at").alias("diff_at"),
-        rounded_ratio(F.col(f"{DIFFERENTIAL}_bytes"), BYTES_PER_GB).alias("diff_gb"),
-        F.col(f"{LOG}_at").alias("log_at"),
-        rounded_ratio(F.col(f"{LOG}_bytes"), BYTES_PER_MB).alias("log_mb"),
+    return (
+        _user_databases(databases, exclude)
+        .join(latest, DATABASE, "left")
+        .select(
+            "server",
+            "database_id",
+            "database_name",
+            F.col(f"{FULL}_at").alias("full_at"),
+            rounded_ratio(F.col(f"{FULL}_bytes"), BYTES_PER_GB).alias("full_gb"),
+            F.col(f"{DIFFERENTIAL}_at").alias("diff_at"),
+            rounded_ratio(F.col(f"{DIFFERENTIAL}_bytes"), BYTES_PER_GB).alias("diff_gb"),
+            F.col(f"{LOG}_at").alias("log_at"),
+            rounded_ratio(F.col(f"{LOG}_bytes"), BYTES_PER_MB).alias("log_mb"),
+        )
     )
 
 
@@ -163,15 +167,19 @@ def backup_progress(captures: DataFrame, plan_cache: DataFrame, databases: DataF
 
 def backup_tasks(admin_log: DataFrame, as_of: datetime) -> DataFrame:
     """Each server's backup task list as last exported by `as_of`."""
-    return latest_capture(admin_log.filter(F.col("kind") == "task"), as_of).select(
-        "row_id",
-        "server",
-        "captured_at",
-        "task_id",
-        F.col("op_type").alias("task_type"),
-        "database_name",
-        "percent_complete",
-        "duration_mins",
-        "lifecycle",
-        "last_updated",
-    ).fillna("", ["task_type", "database_name", "lifecycle"])
+    return (
+        latest_capture(admin_log.filter(F.col("kind") == "task"), as_of)
+        .select(
+            "row_id",
+            "server",
+            "captured_at",
+            "task_id",
+            F.col("op_type").alias("task_type"),
+            "database_name",
+            "percent_complete",
+            "duration_mins",
+            "lifecycle",
+            "last_updated",
+        )
+        .fillna("", ["task_type", "database_name", "lifecycle"])
+    )

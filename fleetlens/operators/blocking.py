@@ -55,8 +55,10 @@ def with_blocking_pair(sessions: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _wait_links(captures: DataFrame) -> DataFrame:
     """A link from each waiter to its blocker. A session that names itself waits for nobody."""
-    return blocking_pairs(captures).filter(F.col("session_id") != F.col("blocker_id")).select(
-        *CAPTURE, F.col("session_id").alias("node"), F.col("blocker_id").alias("target"), "wait_ms"
+    return (
+        blocking_pairs(captures)
+        .filter(F.col("session_id") != F.col("blocker_id"))
+        .select(*CAPTURE, F.col("session_id").alias("node"), F.col("blocker_id").alias("target"), "wait_ms")
     )
 
 
@@ -80,10 +82,14 @@ def deadlock_cycles(captures: DataFrame) -> DataFrame:
     links = materialize(_wait_links(captures))
     stuck = find_cycles(links, CAPTURE).join(links, [*CAPTURE, "node"])
     hops = F.col("hops_to_lowest")
-    members = stuck.filter(hops.isNotNull()).groupBy(*CAPTURE, "cycle").agg(
-        joined_in_order(F.col("node").cast("string"), F.struct(hops > 0, -hops), " > ").alias("cycle_path"),
-        F.count("*").cast("int").alias("cycle_length"),
-        F.max("wait_ms").alias("max_wait_ms"),
+    members = (
+        stuck.filter(hops.isNotNull())
+        .groupBy(*CAPTURE, "cycle")
+        .agg(
+            joined_in_order(F.col("node").cast("string"), F.struct(hops > 0, -hops), " > ").alias("cycle_path"),
+            F.count("*").cast("int").alias("cycle_length"),
+            F.max("wait_ms").alias("max_wait_ms"),
+        )
     )
     behind = stuck.groupBy(*CAPTURE, "cycle").agg(F.count_if(hops.isNull()).alias("stuck_behind"))
     return members.join(behind, [*CAPTURE, "cycle"]).select(

@@ -27,24 +27,31 @@ def drive_usage(log_lines: DataFrame, as_of: datetime, limit_pct: int = 90) -> D
     """Whole-GB figures from each server's latest drive listing; lines of another form are skipped."""
     text = F.col("line_text")
     lines = latest_capture(log_lines.filter(F.col("log_name") == "drive"), as_of).filter(text.rlike(DRIVE_LINE))
-    sizes = lines.select("server", "line_no", text).distinct().select(
-        "server",
-        "line_no",
-        F.rtrim(F.regexp_extract(text, DRIVE_LINE, 1)).alias("drive"),
-        F.regexp_extract(text, DRIVE_LINE, 2).try_cast("decimal(16,1)").alias("capacity_mb"),
-        F.regexp_extract(text, DRIVE_LINE, 3).try_cast("decimal(16,1)").alias("free_mb"),
+    sizes = (
+        lines.select("server", "line_no", text)
+        .distinct()
+        .select(
+            "server",
+            "line_no",
+            F.rtrim(F.regexp_extract(text, DRIVE_LINE, 1)).alias("drive"),
+            F.regexp_extract(text, DRIVE_LINE, 2).try_cast("decimal(16,1)").alias("capacity_mb"),
+            F.regexp_extract(text, DRIVE_LINE, 3).try_cast("decimal(16,1)").alias("free_mb"),
+        )
     )
     total_gb, free_gb = (rounded_ratio(F.floor(name), 1024, 0).cast("long") for name in ("capacity_mb", "free_mb"))
     capacity_mb, free_mb = (F.round(name).cast("long") for name in ("capacity_mb", "free_mb"))
-    return sizes.select(
-        "server",
-        "line_no",
-        "drive",
-        total_gb.alias("total_gb"),
-        (total_gb - free_gb).alias("used_gb"),
-        free_gb.alias("free_gb"),
-        percentage(capacity_mb - free_mb, capacity_mb, 0).cast("long").alias("pct_full"),
-    ).withColumn("is_flagged", holds(F.col("pct_full") > limit_pct))
+    return (
+        sizes.select(
+            "server",
+            "line_no",
+            "drive",
+            total_gb.alias("total_gb"),
+            (total_gb - free_gb).alias("used_gb"),
+            free_gb.alias("free_gb"),
+            percentage(capacity_mb - free_mb, capacity_mb, 0).cast("long").alias("pct_full"),
+        )
+        .withColumn("is_flagged", holds(F.col("pct_full") > limit_pct))
+    )
 
 
 def database_files(snapshots: DataFrame) -> DataFrame:
@@ -67,16 +74,21 @@ def volume_readings(snapshots: DataFrame) -> DataFrame:
 def low_disk_volumes(snapshots: DataFrame, as_of: datetime, min_free_pct: float = MIN_FREE_PCT) -> DataFrame:
     """The distinct readings of each server's latest capture whose rounded free share is under the limit."""
     total, available = F.col("total_bytes"), F.col("available_bytes")
-    return volume_readings(latest_capture(snapshots, as_of)).filter(F.col("free_pct") < min_free_pct).distinct().select(
-        "server",
-        "mount_point",
-        total,
-        available,
-        "captured_at",
-        rounded_ratio(total, BYTES_PER_GB).alias("total_gb"),
-        rounded_ratio(total - available, BYTES_PER_GB).alias("used_gb"),
-        rounded_ratio(available, BYTES_PER_GB).alias("free_gb"),
-        "free_pct",
+    return (
+        volume_readings(latest_capture(snapshots, as_of))
+        .filter(F.col("free_pct") < min_free_pct)
+        .distinct()
+        .select(
+            "server",
+            "mount_point",
+            total,
+            available,
+            "captured_at",
+            rounded_ratio(total, BYTES_PER_GB).alias("total_gb"),
+            rounded_ratio(total - available, BYTES_PER_GB).alias("used_gb"),
+            rounded_ratio(available, BYTES_PER_GB).alias("free_gb"),
+            "free_pct",
+        )
     )
 
 
@@ -141,8 +153,10 @@ def shrink_candidates(snapshots: DataFrame, as_of: datetime, free_pct: float = S
 
 def shrink_history(snapshots: DataFrame, free_pct: float = SHRINK_FREE_PCT) -> DataFrame:
     """Every capture in which a file is smaller, in whole MB, than when it was last seen."""
-    sizes = database_files(snapshots).dropna(subset="size_pages").select(
-        *FILE, "captured_at", "file_name", "file_type", *_whole_megabytes()
+    sizes = (
+        database_files(snapshots)
+        .dropna(subset="size_pages")
+        .select(*FILE, "captured_at", "file_name", "file_type", *_whole_megabytes())
     )
     size, before = F.col("size_mb"), F.col("previous.size_mb")
     by_time = InOrder(["captured_at"], latest={"previous": F.struct("size_mb", "used_mb")})

@@ -30,14 +30,24 @@ def temporal_columns(databases: DataFrame, types: Collection[str] = TEMPORAL_TYP
     columns = (
         databases.select(*CATALOG, type_names.alias("type_names"), "cat_columns")
         .select(*CATALOG, "type_names", F.inline("cat_columns"))
-        .select(*TABLE, "column_id", F.col("name").alias("column_name"), F.try_element_at("type_names", "type_id").alias("data_type"))
+        .select(
+            *TABLE,
+            "column_id",
+            F.col("name").alias("column_name"),
+            F.try_element_at("type_names", "type_id").alias("data_type"),
+        )
         .dropna(subset="data_type")
     )
     tables = (
         databases.select(*CATALOG, "database_name", F.map_from_entries("cat_schemas").alias("schemas"), "cat_tables")
         .select(*CATALOG, "database_name", "schemas", F.inline("cat_tables"))
         .filter(F.array_contains(F.map_keys("schemas"), F.col("schema_id")))
-        .select(*TABLE, "database_name", F.try_element_at("schemas", "schema_id").alias("schema_name"), F.col("name").alias("table_name"))
+        .select(
+            *TABLE,
+            "database_name",
+            F.try_element_at("schemas", "schema_id").alias("schema_name"),
+            F.col("name").alias("table_name"),
+        )
     )
     return columns.join(tables, TABLE).select(*TABLE, "column_id", *TABLE_NAMES, "column_name", "data_type")
 
@@ -55,6 +65,11 @@ def temporal_columns_by_table(columns: DataFrame) -> DataFrame:
     The engine limits a table's columns, and with them the list.
     """
     item = concat(F.col("column_name"), " (", F.col("data_type"), ")")
-    return columns.dropna(subset="column_name").groupBy(*TABLE, *TABLE_NAMES).agg(
-        F.count("*").cast("int").alias("column_count"), joined_in_order(item, F.col("column_id"), ", ").alias("date_columns")
+    return (
+        columns.dropna(subset="column_name")
+        .groupBy(*TABLE, *TABLE_NAMES)
+        .agg(
+            F.count("*").cast("int").alias("column_count"),
+            joined_in_order(item, F.col("column_id"), ", ").alias("date_columns"),
+        )
     )

@@ -46,7 +46,9 @@ JOB_DIGEST = Digest(
 
 
 def _lines(entries: DataFrame, at: Column, text: Column, *position: Column | str) -> DataFrame:
-    return entries.select("server", at.alias("at"), F.struct(*position).cast(_POSITION).alias("position"), text.alias("text"))
+    return entries.select(
+        "server", at.alias("at"), F.struct(*position).cast(_POSITION).alias("position"), text.alias("text")
+    )
 
 
 def error_xml_lines(entries: DataFrame) -> DataFrame:

@@ -64,7 +64,10 @@ def join_pages(pages: DataFrame, keys: Sequence[str], layout: Layout, *totals: C
     """
     whole = layout.fold(layout.content(F.col("body")), F.col("page_no"))
     notice = F.max(F.when(F.col("line_count") == 0, F.col("body")))
-    return pages.groupBy(*keys).agg(F.sum("line_count").alias("line_count"), F.coalesce(notice, whole).alias("body"), *totals)
+    return (
+        pages.groupBy(*keys)
+        .agg(F.sum("line_count").alias("line_count"), F.coalesce(notice, whole).alias("body"), *totals)
+    )
 
 
 @dataclass(frozen=True, eq=False)

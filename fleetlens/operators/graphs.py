@@ -25,11 +25,15 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     under_way = walks.count()
     while under_way:
         ahead = walks.select(*scope, F.col("node").alias("root"), F.struct("root", "hops", "arrived").alias("ahead"))
-        moved = walks.filter(~F.col("arrived")).join(ahead, [*scope, "root"], "left").withColumns({
-            "root": F.coalesce("ahead.root", "root"),
-            "hops": F.col("hops") + F.coalesce("ahead.hops", F.lit(0)),
-            "arrived": F.coalesce("ahead.arrived", F.lit(True)),
-        })
+        moved = (
+            walks.filter(~F.col("arrived"))
+            .join(ahead, [*scope, "root"], "left")
+            .withColumns({
+                "root": F.coalesce("ahead.root", "root"),
+                "hops": F.col("hops") + F.coalesce("ahead.hops", F.lit(0)),
+                "arrived": F.coalesce("ahead.arrived", F.lit(True)),
+            })
+        )
         walks = store(walks.filter("arrived").unionByName(moved.drop("ahead")), "walks")
         remaining = walks.filter(~F.col("arrived")).count()
         # The unfinished node nearest to a root always arrives, so if none did, none has a root.
@@ -51,7 +55,9 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     # A walk longer than the number of links has covered its whole cycle; walks that end drop out.
     length = 1
     while length <= most_links:
-        ahead = walks.select(*scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead"))
+        ahead = walks.select(
+            *scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead")
+        )
         is_lower = F.col("ahead.lowest") < F.col("lowest")
         doubled = walks.join(ahead, [*scope, "target"]).select(
             *scope,

@@ -31,7 +31,9 @@ def date_lists(dates: DataFrame) -> DataFrame:
     return dates.groupBy("server").agg(F.sort_array(F.collect_list("capture_date")).alias("dates"))
 
 
-def size_trends(snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Collection[str] = UNTRACKED_DATABASES) -> DataFrame:
+def size_trends(
+    snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Collection[str] = UNTRACKED_DATABASES
+) -> DataFrame:
     """Every database and table of a server's newest date, with its size on each of the last `n` dates.
 
     `dates` and `sizes_mb` are parallel arrays, oldest first, and a day's last snapshot counts.
@@ -47,14 +49,24 @@ def size_trends(snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Coll
     daily = first_per_key(tracked, ["server", "database_name", "slot"], [F.desc("captured_at")])
 
     # The database joins the list of its tables as a nameless entry, so that one pass serves both.
-    itself = F.array(F.struct(F.lit(None), F.lit(None), F.lit(None), "size_mb")).cast(daily.schema["table_sizes"].dataType)
-    objects = daily.select("server", "database_name", "slot", F.inline(F.coalesce(F.concat(itself, "table_sizes"), itself)))
+    itself = (
+        F.array(F.struct(F.lit(None), F.lit(None), F.lit(None), "size_mb"))
+        .cast(daily.schema["table_sizes"].dataType)
+    )
+    objects = daily.select(
+        "server", "database_name", "slot", F.inline(F.coalesce(F.concat(itself, "table_sizes"), itself))
+    )
     slot = F.col("slot")
-    current = objects.groupBy("server", *NAMES).agg(
-        F.min(slot).alias("slot"),
-        F.max(F.when(slot == 1, F.col("row_count"))).alias("row_count"),
-        F.array(*(F.max(F.when(slot == number, F.col("size_mb"))) for number in range(1, n + 1))).alias("newest_first"),
-    ).filter(slot == 1)
+    size_per_slot = (F.max(F.when(slot == number, F.col("size_mb"))) for number in range(1, n + 1))
+    current = (
+        objects.groupBy("server", *NAMES)
+        .agg(
+            F.min(slot).alias("slot"),
+            F.max(F.when(slot == 1, F.col("row_count"))).alias("row_count"),
+            F.array(*size_per_slot).alias("newest_first"),
+        )
+        .filter(slot == 1)
+    )
 
     trends = attach(current, date_lists(dates), ["server"], "inner").select(
         "server",
@@ -102,7 +114,11 @@ def archive_candidates(snapshots: DataFrame, databases: DataFrame, as_of: dateti
     )
     latest = known.groupBy("server").agg(F.max("captured_at").alias("captured_at"))
     in_catalog = ["server", "database_id", "schema_name", "table_name"]
-    dated = temporal_columns(databases, DATE_TYPES).groupBy(*in_catalog).agg(F.count("*").cast("int").alias("date_columns"))
+    dated = (
+        temporal_columns(databases, DATE_TYPES)
+        .groupBy(*in_catalog)
+        .agg(F.count("*").cast("int").alias("date_columns"))
+    )
     candidates = tables.join(latest, CAPTURE).join(dated, in_catalog)
     return top_per_key(candidates, ["server"], [F.desc("growth_mb"), *NAMES], top, "growth_rank").select(
         "server", "growth_rank", *NAMES, "size_mb", "row_count", "growth_mb", "first_seen_at", "date_columns"

@@ -78,7 +78,9 @@ def counter_samples(
 
 def poll_metrics(polls: DataFrame) -> DataFrame:
     """Each poll reduced to `total_cpu` and `ple`. Copies of a poll stay."""
-    return polls.select(*CAPTURE, total_cpu().alias("total_cpu"), F.array_max(_readings(PLE_OBJECT, PLE_COUNTER)).alias("ple"))
+    return polls.select(
+        *CAPTURE, total_cpu().alias("total_cpu"), F.array_max(_readings(PLE_OBJECT, PLE_COUNTER)).alias("ple")
+    )
 
 
 def _recent_values(polls: DataFrame, metric: str, as_of: datetime, hours: float) -> DataFrame:
@@ -99,14 +101,20 @@ def cpu_summary(polls: DataFrame, servers: DataFrame, as_of: datetime, hours: fl
     return for_every_server(servers, summary, zero=["samples"])
 
 
-def ple_summary(polls: DataFrame, servers: DataFrame, as_of: datetime, hours: float = 24, floor: int = PLE_FLOOR) -> DataFrame:
+def ple_summary(
+    polls: DataFrame, servers: DataFrame, as_of: datetime, hours: float = 24, floor: int = PLE_FLOOR
+) -> DataFrame:
     """Extremes and truncated mean of PLE per server, and the number of samples under `floor`."""
-    summary = _recent_values(polls, "ple", as_of, hours).groupBy("server").agg(
-        F.count("*").alias("samples"),
-        F.min("ple").alias("min_ple"),
-        F.max("ple").alias("max_ple"),
-        quotient(F.sum("ple"), F.count("*")).alias("avg_ple"),
-        F.count_if(F.col("ple") < floor).alias("low_samples"),
+    summary = (
+        _recent_values(polls, "ple", as_of, hours)
+        .groupBy("server")
+        .agg(
+            F.count("*").alias("samples"),
+            F.min("ple").alias("min_ple"),
+            F.max("ple").alias("max_ple"),
+            quotient(F.sum("ple"), F.count("*")).alias("avg_ple"),
+            F.count_if(F.col("ple") < floor).alias("low_samples"),
+        )
     )
     return for_every_server(servers, summary, zero=["samples"])
 

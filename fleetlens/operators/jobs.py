@@ -112,14 +112,18 @@ def job_failures(job_history: DataFrame, agent_jobs: DataFrame, as_of: datetime,
         F.min("started_at").alias("first_at"),
         F.max(F.struct("started_at", "row_id")).alias("last"),
     )
-    per_name = per_step.join(existing_jobs(agent_jobs), JOB).groupBy("server", "job_name").agg(
-        F.sum("failures").alias("failures"),
-        F.min("first_at").alias("first_failed_at"),
-        F.max("last.started_at").alias("last_failed_at"),
-        F.max_by(_step_name(), "last").alias("last_failed_step"),
-        F.max("job_owner").alias("job_owner"),
-        F.max("category").alias("category"),
-        F.when(F.bool_or("is_enabled"), "Enabled").otherwise("Disabled").alias("job_status"),
+    per_name = (
+        per_step.join(existing_jobs(agent_jobs), JOB)
+        .groupBy("server", "job_name")
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.min("first_at").alias("first_failed_at"),
+            F.max("last.started_at").alias("last_failed_at"),
+            F.max_by(_step_name(), "last").alias("last_failed_step"),
+            F.max("job_owner").alias("job_owner"),
+            F.max("category").alias("category"),
+            F.when(F.bool_or("is_enabled"), "Enabled").otherwise("Disabled").alias("job_status"),
+        )
     )
     worst_first = [F.desc("failures"), F.desc("last_failed_at"), "job_name"]
     lines = numbered(per_name, groups_of(agent_jobs, ["server"]), line_no=worst_first)
@@ -132,21 +136,32 @@ def maintenance_status(admin_log: DataFrame, servers: DataFrame, as_of: datetime
     ran = (
         admin_log.filter(is_maintenance & within("started_at", as_of, hours))
         .groupBy("server", F.col("op_type").alias("command_type"))
-        .agg(F.count("*").alias("commands"), F.min("started_at").alias("first_started_at"), F.max("ended_at").alias("last_ended_at"))
+        .agg(
+            F.count("*").alias("commands"),
+            F.min("started_at").alias("first_started_at"),
+            F.max("ended_at").alias("last_ended_at"),
+        )
     )
     expected = servers.select("server", F.explode(F.lit(MAINTENANCE_COMMANDS)).alias("command_type"))
-    return expected.join(ran, ["server", "command_type"], "left").fillna(0, ["commands"]).select(
-        "server",
-        "command_type",
-        F.when(F.col("commands") > 0, "DONE").otherwise("NOT DONE").alias("status"),
-        "commands",
-        "first_started_at",
-        "last_ended_at",
+    return (
+        expected.join(ran, ["server", "command_type"], "left")
+        .fillna(0, ["commands"])
+        .select(
+            "server",
+            "command_type",
+            F.when(F.col("commands") > 0, "DONE").otherwise("NOT DONE").alias("status"),
+            "commands",
+            "first_started_at",
+            "last_ended_at",
+        )
     )
 
 
 def jobs_in_blackout(
-    agent_jobs: DataFrame, servers: DataFrame, names: Collection[str] = ARCHIVAL_JOBS, window: tuple[time, time] = BLACKOUT
+    agent_jobs: DataFrame,
+    servers: DataFrame,
+    names: Collection[str] = ARCHIVAL_JOBS,
+    window: tuple[time, time] = BLACKOUT,
 ) -> DataFrame:
     """The polls that found one of the named jobs running inside a forbidden window of local time.
 

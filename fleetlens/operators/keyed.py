@@ -15,7 +15,9 @@ CAPTURE = ["server", "captured_at"]
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
     """The first `n` rows of every key, numbered from 1 in column `rank`.
 
     Spark applies the limit before the shuffle as well, so a key sends at most `n` rows per task.

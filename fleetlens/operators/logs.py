@@ -54,7 +54,9 @@ def error_log_summary(log_lines: DataFrame, as_of: datetime, hours: float = 24)
         recent_error_log(log_lines, as_of, hours)
         .dropna(subset="line_text")
         .groupBy("server", F.col("line_text").alias("message"))
-        .agg(F.count("*").alias("occurrences"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
+        .agg(
+            F.count("*").alias("occurrences"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")
+        )
     )
     servers = groups_of(log_lines.filter(within("logged_at", as_of, hours)), ["server"])
     lines = numbered(messages, servers, line_no=[F.desc("occurrences"), "message"])
@@ -68,9 +70,14 @@ def frequent_errors(log_lines: DataFrame, min_share: float = 0.009) -> DataFrame
     than a frequent-items sketch would, so the estimates carry no error.
     """
     entries = error_entries(log_lines).dropna(subset="line_text")
-    counts = materialize(entries.groupBy(F.col("line_text").alias("message")).agg(F.count("*").alias("estimated_entries")))
+    counts = materialize(
+        entries.groupBy(F.col("line_text").alias("message")).agg(F.count("*").alias("estimated_entries"))
+    )
     total = counts.agg(F.sum("estimated_entries")).first()[0] or 0
-    return counts.filter(F.col("estimated_entries") >= total * min_share).withColumn("total_entries", F.lit(total).cast("long"))
+    return (
+        counts.filter(F.col("estimated_entries") >= total * min_share)
+        .withColumn("total_entries", F.lit(total).cast("long"))
+    )
 
 
 def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT) -> DataFrame:
@@ -114,7 +121,9 @@ def recent_events(parsed: DataFrame, as_of: datetime, hours: float = 1, provider
     return provider_events(parsed, provider).filter(within("event_at", as_of, hours)).distinct()
 
 
-def job_failure_log_context(job_history: DataFrame, log_lines: DataFrame, grace: timedelta = timedelta(minutes=5)) -> DataFrame:
+def job_failure_log_context(
+    job_history: DataFrame, log_lines: DataFrame, grace: timedelta = timedelta(minutes=5)
+) -> DataFrame:
     """For every failed step, the entries logged from its start to `grace` after its end, and the nearest to its end.
 
     Joining steps to their entries would be quadratic on a busy server. Instead each step drops three
@@ -167,7 +176,11 @@ def _probe_timeline(steps: DataFrame, instants: DataFrame, marks: dict[str, Colu
         InOrder(order, sums={"seen": F.col("entries")}, latest={"before": text_at}),
         InOrder([key.desc() for key in order], latest={"after": text_at}),
     )
-    return timeline.filter(mark.isNotNull()).groupBy("row_id").agg(
-        (F.max("seen") - F.min("seen")).alias("entry_count"),
-        *(F.max(F.when(mark == "end", F.col(side))).alias(side) for side in ("before", "after")),
+    return (
+        timeline.filter(mark.isNotNull())
+        .groupBy("row_id")
+        .agg(
+            (F.max("seen") - F.min("seen")).alias("entry_count"),
+            *(F.max(F.when(mark == "end", F.col(side))).alias(side) for side in ("before", "after")),
+        )
     )

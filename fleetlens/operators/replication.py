@@ -14,7 +14,10 @@ SHIPPING_PAIR = ["primary_server", "primary_database_id", "secondary_server", "s
 
 def replica_status(databases: DataFrame, servers: DataFrame) -> DataFrame:
     """Synchronization state, queues and lag of every secondary database replica, as each server sees it."""
-    states = databases.select("server", "database_id", "database_name", F.inline("replica_states")).filter(~F.col("is_primary"))
+    states = (
+        databases.select("server", "database_id", "database_name", F.inline("replica_states"))
+        .filter(~F.col("is_primary"))
+    )
     replicas = servers.select("server", "ag_groups", F.inline("replicas")).select(
         "server",
         "replica_id",
@@ -60,11 +63,21 @@ def read_intent_databases(databases: DataFrame, servers: DataFrame) -> DataFrame
 def log_shipping_status(databases: DataFrame, max_latency_minutes: int = 60) -> DataFrame:
     """Pair each log-shipping primary with the like-named databases that name its server, and grade their restores."""
     name = F.lower("database_name").alias("database_key")
-    primaries = databases.filter(F.col("ls_primary").isNotNull()).select(
-        F.col("server").alias("primary_server"), name, F.col("database_id").alias("primary_database_id"), "database_name", "ls_primary.*"
+    primaries = (
+        databases.filter(F.col("ls_primary").isNotNull())
+        .select(
+            F.col("server").alias("primary_server"),
+            name,
+            F.col("database_id").alias("primary_database_id"),
+            "database_name",
+            "ls_primary.*",
+        )
     )
     secondaries = databases.select(
-        F.col("server").alias("secondary_server"), name, F.col("database_id").alias("secondary_database_id"), "ls_monitor.*"
+        F.col("server").alias("secondary_server"),
+        name,
+        F.col("database_id").alias("secondary_database_id"),
+        "ls_monitor.*",
     )
     status = (
         F.when(F.col("last_restored_at").isNull(), "Restore Not Happening")
@@ -94,15 +107,22 @@ def mirroring_status(databases: DataFrame) -> DataFrame:
 def replication_clusters(servers: DataFrame, databases: DataFrame) -> DataFrame:
     """Group the servers that any kind of replication ties together; they are patched and failed over as one."""
     mirror = F.when(F.col("mirroring.mirroring_id").isNotNull(), F.col("mirroring.partner_instance"))
-    links = servers.select(F.col("server").alias("node"), F.explode_outer("replicas.replica_server").alias("other")).union(
-        databases.select("server", F.explode(F.array("ls_monitor.primary_server", mirror)))
+    links = (
+        servers.select(F.col("server").alias("node"), F.explode_outer("replicas.replica_server").alias("other"))
+        .union(databases.select("server", F.explode(F.array("ls_monitor.primary_server", mirror))))
     )
     named = links.select(F.explode(F.array("node", "other")).alias("server"), F.lit(False).alias("is_listed")).dropna()
-    known = named.union(servers.select("server", F.lit(True))).groupBy("server").agg(F.bool_or("is_listed").alias("is_listed"))
+    known = (
+        named.union(servers.select("server", F.lit(True)))
+        .groupBy("server")
+        .agg(F.bool_or("is_listed").alias("is_listed"))
+    )
 
     members = connected_components(links).toDF("server", "cluster_name")
     sizes = members.groupBy("cluster_name").agg((F.count("*") + 1).alias("cluster_size"))
     clustered = known.join(members, "server", "left").withColumn("cluster_name", F.coalesce("cluster_name", "server"))
-    return attach(clustered, sizes, ["cluster_name"]).fillna(1, ["cluster_size"]).select(
-        "server", "cluster_name", "cluster_size", "is_listed"
+    return (
+        attach(clustered, sizes, ["cluster_name"])
+        .fillna(1, ["cluster_size"])
+        .select("server", "cluster_name", "cluster_size", "is_listed")
     )

@@ -31,7 +31,11 @@ def split_aged(rows: DataFrame, time_column: str, cutoff: datetime) -> tuple[Dat
 def archival_summary(runs: DataFrame, day: date) -> DataFrame:
     """Each server's archive runs that moved rows and were last updated on `day`, numbered from the newest."""
     updated = F.col("last_updated")
-    that_day = runs.filter((updated >= moment(day)) & (updated < moment(day + timedelta(days=1))) & (F.col("row_count") > 0))
-    return numbered(that_day, groups_of(that_day, ["server"]), line_no=[updated.desc(), F.desc("row_id")]).select(
-        "server", "line_no", "source_table", "target_table", "filter_text", "row_count", updated
-    ).fillna("No Filter", ["filter_text"])
+    that_day = runs.filter(
+        (updated >= moment(day)) & (updated < moment(day + timedelta(days=1))) & (F.col("row_count") > 0)
+    )
+    return (
+        numbered(that_day, groups_of(that_day, ["server"]), line_no=[updated.desc(), F.desc("row_id")])
+        .select("server", "line_no", "source_table", "target_table", "filter_text", "row_count", updated)
+        .fillna("No Filter", ["filter_text"])
+    )

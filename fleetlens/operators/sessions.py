@@ -18,7 +18,12 @@ PAGE_COUNTERS = ["logical_reads", "physical_reads", "page_writes"]
 
 # How the engine's isolation levels, and values that a memory grant lacks, are shown.
 ISOLATION_LEVELS = {
-    0: "Unspecified", 1: "Read Uncommitted", 2: "Read Committed", 3: "Repeatable Read", 4: "Serializable", 5: "Snapshot",
+    0: "Unspecified",
+    1: "Read Uncommitted",
+    2: "Read Committed",
+    3: "Repeatable Read",
+    4: "Serializable",
+    5: "Snapshot",
 }
 COMMITTED_SNAPSHOT = "Read Committed Snapshot Isolation"
 UNKNOWN_ISOLATION = "WHAT HAVE YOU DONE?"
@@ -66,7 +71,9 @@ def _wait_items(waits: str, over_ms: int | None = None) -> Column:
 
     def summarize(wait_type: Column) -> Column:
         times = F.filter(waits, lambda wait: (wait["wait_type"] == wait_type) & wait["wait_ms"].isNotNull())["wait_ms"]
-        return F.struct((-array_total(times)).alias("minus_ms"), wait_type.alias("name"), F.array_max(times).alias("longest"))
+        return F.struct(
+            (-array_total(times)).alias("minus_ms"), wait_type.alias("name"), F.array_max(times).alias("longest")
+        )
 
     types = F.sort_array(F.transform(F.array_distinct(known["wait_type"]), summarize))
     if over_ms is not None:

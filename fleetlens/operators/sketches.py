@@ -17,11 +17,16 @@ _SKETCHES = ["hosts", "statements"]
 def elapsed_percentiles(captures: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and tail request durations per server and for the fleet, within 1/`accuracy` of their rank."""
     requests = captures.filter(~F.col("is_collector") & F.col("elapsed_ms").isNotNull())
-    summary = requests.select(*SESSION, F.abs("elapsed_ms").alias("millis")).distinct().rollup("server").agg(
-        label_of(F.grouping_id(), {0: "server", 1: "fleet"}).alias("scope"),
-        F.count("*").alias("samples"),
-        F.percentile_approx("millis", list(QUANTILES.values()), accuracy).alias("quantiles"),
-        F.max("millis").alias("max_ms"),
+    summary = (
+        requests.select(*SESSION, F.abs("elapsed_ms").alias("millis"))
+        .distinct()
+        .rollup("server")
+        .agg(
+            label_of(F.grouping_id(), {0: "server", 1: "fleet"}).alias("scope"),
+            F.count("*").alias("samples"),
+            F.percentile_approx("millis", list(QUANTILES.values()), accuracy).alias("quantiles"),
+            F.max("millis").alias("max_ms"),
+        )
     )
     quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
     return summary.select("scope", "server", "samples", *quantiles, "max_ms")
@@ -34,8 +39,10 @@ def daily_caller_sketches(captures: DataFrame, servers: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip an empty text.
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
 
-    per_capture = captures.filter(~F.col("is_collector")).groupBy("server", "captured_at").agg(
-        sketch(F.lower("host_name")).alias("hosts"), sketch(F.col("query_hash")).alias("statements")
+    per_capture = (
+        captures.filter(~F.col("is_collector"))
+        .groupBy("server", "captured_at")
+        .agg(sketch(F.lower("host_name")).alias("hosts"), sketch(F.col("query_hash")).alias("statements"))
     )
     return (
         per_capture.join(servers.select("server", "client"), "server", "left")
@@ -46,8 +53,12 @@ def daily_caller_sketches(captures: DataFrame, servers: DataFrame) -> DataFrame:
 
 def distinct_callers(daily: DataFrame) -> DataFrame:
     """Estimates per client for each day of `daily_caller_sketches`, and over all the days given."""
-    return daily.groupingSets([["client", "capture_date"], ["client"]], "client", "capture_date").agg(
-        label_of(F.grouping_id(), {0: "day", 1: "all"}).alias("scope"),
-        F.sum("captures").alias("captures"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES),
-    ).select("scope", "client", "capture_date", "captures", *_SKETCHES)
+    return (
+        daily.groupingSets([["client", "capture_date"], ["client"]], "client", "capture_date")
+        .agg(
+            label_of(F.grouping_id(), {0: "day", 1: "all"}).alias("scope"),
+            F.sum("captures").alias("captures"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES),
+        )
+        .select("scope", "client", "capture_date", "captures", *_SKETCHES)
+    )

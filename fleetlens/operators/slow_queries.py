@@ -45,13 +45,17 @@ def long_query_histogram(slow_queries: DataFrame, servers: DataFrame, as_of: dat
 
     A query without a readable duration counts in the total only. Texts are shuffled as digests.
     """
-    sightings = long_sightings(slow_queries).filter(within("logged_at", as_of, hours)).select(
-        "server",
-        folded(F.col("database_name")).alias("database"),
-        F.unhex(F.sha2(folded(F.col("sql_text")), 256)).alias("text"),
-        "logged_at",
-        "row_id",
-        clock_seconds(F.col("elapsed")).alias("seconds"),
+    sightings = (
+        long_sightings(slow_queries)
+        .filter(within("logged_at", as_of, hours))
+        .select(
+            "server",
+            folded(F.col("database_name")).alias("database"),
+            F.unhex(F.sha2(folded(F.col("sql_text")), 256)).alias("text"),
+            "logged_at",
+            "row_id",
+            clock_seconds(F.col("elapsed")).alias("seconds"),
+        )
     )
     band = F.coalesce(*(F.when(F.col("seconds") >= bound, name) for name, bound in reversed(DURATION_BANDS.items())))
     counts = (
@@ -68,16 +72,23 @@ def _is_maintenance(sql_text: Column) -> Column:
     return is_marked | text.rlike(r"(?s)^(?>.*?create).*index")
 
 
-def head_blockers(slow_queries: DataFrame, as_of: datetime, hours: float = 24, shown_characters: int = 500) -> DataFrame:
+def head_blockers(
+    slow_queries: DataFrame, as_of: datetime, hours: float = 24, shown_characters: int = 500
+) -> DataFrame:
     """The last sighting of each blocking session that was not doing maintenance, graded by length and reach."""
-    sightings = blocker_sightings(slow_queries).filter(within("logged_at", as_of, hours) & ~_is_maintenance(F.col("sql_text")))
+    sightings = (
+        blocker_sightings(slow_queries)
+        .filter(within("logged_at", as_of, hours) & ~_is_maintenance(F.col("sql_text")))
+    )
     shown = sightings.withColumn("query_text", F.substring("sql_text", 1, shown_characters))
     minutes, blocked = F.col("blocked_minutes"), F.col("blocked_count")
     status = F.when((minutes >= 10) | (blocked >= 5), "ACTION REQUIRED").when((minutes >= 5) | (blocked >= 2), "WATCH")
     return (
         first_per_key(shown, BLOCKER, [F.desc("logged_at"), F.desc("row_id")])
         .withColumn("blocked_minutes", quotient(clock_seconds(F.col("elapsed")), 60))
-        .select(*BLOCKER, "logged_at", "query_text", blocked, "elapsed", minutes, status.otherwise("OK").alias("status"))
+        .select(
+            *BLOCKER, "logged_at", "query_text", blocked, "elapsed", minutes, status.otherwise("OK").alias("status")
+        )
     )
 
 
@@ -103,21 +114,33 @@ def slow_query_shapes(slow_queries: DataFrame) -> DataFrame:
     )
 
 
-def blocking_host_context(slow_queries: DataFrame, polls: DataFrame, max_age: timedelta = timedelta(hours=1)) -> DataFrame:
+def blocking_host_context(
+    slow_queries: DataFrame, polls: DataFrame, max_age: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Each blocker sighting with the CPU and PLE of the server's last poll before it, if recent enough.
 
     Sightings and polls are merged into one timeline per server, so no pairs are formed.
     """
-    readings = poll_metrics(polls).dropna(subset="total_cpu").select(
-        "server", F.col("captured_at").alias("logged_at"), F.struct("captured_at", "total_cpu", "ple").alias("poll")
+    readings = (
+        poll_metrics(polls)
+        .dropna(subset="total_cpu")
+        .select(
+            "server", F.col("captured_at").alias("logged_at"), F.struct("captured_at", "total_cpu", "ple").alias("poll")
+        )
     )
     sightings = blocker_sightings(slow_queries).select("row_id", "server", "logged_at", "blocked_count")
     timeline = sightings.unionByName(readings, allowMissingColumns=True)
     polls_first = InOrder(["logged_at", F.asc_nulls_first("row_id")], latest={"last_poll": F.col("poll")})
     timeline = running(timeline, groups_of(timeline, ["server"]), polls_first, drop_copies=True)
     poll = F.when(F.col("logged_at") - F.col("last_poll.captured_at") <= F.lit(max_age), F.col("last_poll"))
-    return timeline.dropna(subset="row_id").select(
-        *sightings.columns, poll["captured_at"].alias("polled_at"), poll["total_cpu"].alias("total_cpu"), poll["ple"].alias("ple")
+    return (
+        timeline.dropna(subset="row_id")
+        .select(
+            *sightings.columns,
+            poll["captured_at"].alias("polled_at"),
+            poll["total_cpu"].alias("total_cpu"),
+            poll["ple"].alias("ple"),
+        )
     )
 
 
@@ -125,12 +148,17 @@ def blocking_episodes(slow_queries: DataFrame, gap: timedelta = EPISODE_GAP) ->
     """Merge a session's sightings into one incident for as long as they follow each other within `gap`."""
     at = F.col("logged_at")
     # Sightings in one slot of that width always belong together, which caps a session's rows by the calendar.
-    slots = blocker_sightings(slow_queries).filter(at.isNotNull()).groupBy(*BLOCKER, slot_number(at, gap)).agg(
-        F.min(at).alias("first_at"),
-        F.max(at).alias("last_at"),
-        F.count("*").alias("sightings"),
-        F.max("blocked_count").alias("max_blocked"),
-        F.max(clock_seconds(F.col("elapsed"))).alias("max_elapsed_s"),
+    slots = (
+        blocker_sightings(slow_queries)
+        .filter(at.isNotNull())
+        .groupBy(*BLOCKER, slot_number(at, gap))
+        .agg(
+            F.min(at).alias("first_at"),
+            F.max(at).alias("last_at"),
+            F.count("*").alias("sightings"),
+            F.max("blocked_count").alias("max_blocked"),
+            F.max(clock_seconds(F.col("elapsed"))).alias("max_elapsed_s"),
+        )
     )
     return merge_episodes(slots, gap)
 

@@ -70,7 +70,11 @@ def monitored_sessions(captures: DataFrame, databases: DataFrame, servers: DataF
 
 
 def active_sessions(
-    captures: DataFrame, databases: DataFrame, servers: DataFrame, plan_cache: DataFrame, sleeping: Sleeping = Sleeping.NONE
+    captures: DataFrame,
+    databases: DataFrame,
+    servers: DataFrame,
+    plan_cache: DataFrame,
+    sleeping: Sleeping = Sleeping.NONE,
 ) -> DataFrame:
     """Add `elapsed`, `blocker_id`, `database_name` and `query_text` to the sessions worth showing.
 
@@ -78,7 +82,9 @@ def active_sessions(
     database, transaction count and statement come from its blocking pair.
     """
     pair = F.col("pair")
-    pair_databases = databases.select("server", F.col("database_id").alias("_held_id"), F.col("database_name").alias("_held_name"))
+    pair_databases = databases.select(
+        "server", F.col("database_id").alias("_held_id"), F.col("database_name").alias("_held_name")
+    )
     named_blocker = F.col("blocking_session_id")
     paired_blocker = F.when(named_blocker.isNotNull() & pair["is_waiter"], pair["blocker_id"])
     described = (
@@ -223,7 +229,10 @@ def _basic_columns() -> list[Column | str]:
 
 
 def _expert_columns() -> list[Column | str]:
-    grant = ["dop", "request_time", "requested_kb", "granted_kb", "required_kb", "used_kb", "ideal_kb", "is_small", "timeout_sec"]
+    grant = [
+        "dop", "request_time", "requested_kb", "granted_kb", "required_kb", "used_kb", "ideal_kb",
+        "is_small", "timeout_sec",
+    ]
     semaphore = ["target_kb", "total_kb", "available_kb", "granted_kb", "used_kb", "grantees", "waiters", "timeouts"]
     return [
         "client_interface_name", "login_time", "start_time", "cpu_ms", *facts.PAGE_COUNTERS,

@@ -30,7 +30,10 @@ def with_statement(requests: DataFrame, plan_cache: DataFrame, handle: str = "sq
     Offsets count bytes of UTF-16, and an end of -1 means the end of the text. Without usable offsets
     the whole batch is the statement. A character that an offset splits becomes U+FFFD.
     """
-    batches = plan_cache.select("server", F.col("sql_handle").alias(handle), "batch_text").dropDuplicates(["server", handle])
+    batches = (
+        plan_cache.select("server", F.col("sql_handle").alias(handle), "batch_text")
+        .dropDuplicates(["server", handle])
+    )
     marked = _marked_units(F.col("batch_text"), F.col("start_offset"), F.col("end_offset"))
     return (
         attach(requests, batches, ["server", handle])
@@ -77,7 +80,10 @@ def with_live_parameters(sessions: DataFrame) -> DataFrame:
             "_items": parameter_items(parameters, with_actual=True),
             "live_changed_count": F.size(parameter_items(changed_parameters(parameters), with_actual=True)),
         })
-        .withColumns({"live_parameter_count": F.size("_items"), "live_parameter_info": joined_or_null(F.col("_items"), ", ")})
+        .withColumns({
+            "live_parameter_count": F.size("_items"),
+            "live_parameter_info": joined_or_null(F.col("_items"), ", "),
+        })
         .drop("_parameters", "_items")
     )
 
@@ -88,12 +94,18 @@ def top_statements(captures: DataFrame, top: int = 10) -> DataFrame:
     An execution's counters only grow, so just its last capture counts.
     """
     statement = ["server", "query_hash"]
-    requests = captures.filter(~F.col("is_collector") & F.col("query_hash").isNotNull() & F.col("start_time").isNotNull())
-    totals = first_per_key(requests, [*statement, "session_id", "start_time"], [F.desc("captured_at")]).groupBy(*statement).agg(
-        F.count("*").alias("executions"),
-        *(F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in ("cpu_ms", "logical_reads")),
-        F.max(F.abs("elapsed_ms")).alias("max_elapsed_ms"),
-        F.count_distinct("plan_handle").alias("plans"),
+    requests = captures.filter(
+        ~F.col("is_collector") & F.col("query_hash").isNotNull() & F.col("start_time").isNotNull()
+    )
+    totals = (
+        first_per_key(requests, [*statement, "session_id", "start_time"], [F.desc("captured_at")])
+        .groupBy(*statement)
+        .agg(
+            F.count("*").alias("executions"),
+            *(F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in ("cpu_ms", "logical_reads")),
+            F.max(F.abs("elapsed_ms")).alias("max_elapsed_ms"),
+            F.count_distinct("plan_handle").alias("plans"),
+        )
     )
     reach = requests.groupBy("query_hash").agg(F.count_distinct("server").alias("fleet_servers_seen"))
     leaders = top_per_key(totals, ["server"], [F.desc("cpu_ms"), "query_hash"], top, "cpu_rank")

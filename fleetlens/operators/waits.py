@@ -13,7 +13,7 @@ from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.numbers import percentage, rounded_ratio
 from fleetlens.functions.times import hour_start, moment
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.operators.ordered import Groups, InOrder, groups_of, running
+from fleetlens.operators.ordered import InOrder, groups_of, running
 
 SERIES = ["server", "wait_type"]
 COUNTERS = ["wait_ms", "signal_ms", "tasks"]
@@ -99,17 +99,25 @@ def recent_wait_intervals(wait_stats: DataFrame, as_of: datetime, hours: float =
     return wait_intervals(wait_stats.filter(captured_at.between(start, moment(as_of))), baseline)
 
 
-def top_waits(intervals: DataFrame, cutoff_pct: float = CUTOFF_PCT, ignore: Collection[str] = BENIGN_WAITS) -> DataFrame:
+def top_waits(
+    intervals: DataFrame, cutoff_pct: float = CUTOFF_PCT, ignore: Collection[str] = BENIGN_WAITS
+) -> DataFrame:
     """The largest waits of each capture, up to and including the one that crosses `cutoff_pct` of its wait time.
 
     A capture has one row per wait type the engine knows, about a thousand, so its window is small.
     """
-    by_time = Window.partitionBy(*CAPTURE).orderBy(F.desc("wait_ms"), "wait_type")
-    ranked = without_types(intervals, ignore).filter(F.col("tasks") > 0).withColumns({
-        "wait_rank": F.row_number().over(by_time),
-        "before_ms": F.sum("wait_ms").over(by_time.rowsBetween(Window.unboundedPreceding, 0)) - F.col("wait_ms"),
-        "total_ms": F.sum("wait_ms").over(by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-    })
+    largest_first = Window.partitionBy(*CAPTURE).orderBy(F.desc("wait_ms"), "wait_type")
+    so_far = largest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
+        without_types(intervals, ignore)
+        .filter(F.col("tasks") > 0)
+        .withColumns({
+            "wait_rank": F.row_number().over(largest_first),
+            "before_ms": F.sum("wait_ms").over(so_far) - F.col("wait_ms"),
+            "total_ms": F.sum("wait_ms").over(whole),
+        })
+    )
     total = F.col("total_ms")
     spans = {"wait": F.col("wait_ms"), "signal": F.col("signal_ms"), "resource": F.col("wait_ms") - F.col("signal_ms")}
     return ranked.filter(F.col("before_ms") < total * F.lit(Decimal(str(cutoff_pct)) / 100)).select(

@@ -17,11 +17,18 @@ from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
 
-def run_low_disk_alert(exports: Exports, output: str, as_of: datetime, min_free_pct: float = capacity.MIN_FREE_PCT) -> DataFrame:
-    """Write one HTML alert per server with a volume under the limit; return the readings with their `subject`."""
+def run_low_disk_alert(
+    exports: Exports, output: str, as_of: datetime, min_free_pct: float = capacity.MIN_FREE_PCT
+) -> DataFrame:
+    """Raise one HTML alert per server with a nearly full volume.
+
+    Returns the readings under the limit, with their alert's `subject`.
+    """
     exports.require("storage_snapshots")
     subject = concat("Local Disk Space Alert: ", F.col("server"), f" ({as_of:%b %d, %Y})")
-    readings = materialize(capacity.low_disk_volumes(exports["storage_snapshots"], as_of, min_free_pct).withColumn("subject", subject))
+    readings = materialize(
+        capacity.low_disk_volumes(exports["storage_snapshots"], as_of, min_free_pct).withColumn("subject", subject)
+    )
     volumes = Section(
         "volumes",
         f"Volumes with under {min_free_pct:g}% free",
@@ -35,7 +42,10 @@ def run_low_disk_alert(exports: Exports, output: str, as_of: datetime, min_free_
 
 
 def run_availability_alerts(exports: Exports, output: str) -> DataFrame:
-    """Log every poll in `status_log` and write an HTML alert for each failing one; return all alerts."""
+    """Raise one HTML alert per failed ping or port probe.
+
+    Table `status_log` records every poll, up or down. Returns all alerts.
+    """
     exports.require("host_polls")
     statuses = availability.availability_status(exports["host_polls"])
     Table(exports.spark, f"{output}/status_log", "captured_at").append_new(statuses, CAPTURE)

@@ -62,7 +62,9 @@ class ArchiveRun:
     pinned: Version
 
     @classmethod
-    def open(cls, live: Table, archive: Table, audit: AuditTrail, time_column: str, as_of: datetime, months: int = 3) -> ArchiveRun:
+    def open(
+        cls, live: Table, archive: Table, audit: AuditTrail, time_column: str, as_of: datetime, months: int = 3
+    ) -> ArchiveRun:
         """Resume the live table's unfinished run with that run's cutoff and id, or else start a new one."""
         if not live.exists():
             raise FileNotFoundError(f"There is no table at {live.path}")
@@ -71,12 +73,26 @@ class ArchiveRun:
             last = audit.master.read().filter(F.col("source_table") == live.path).orderBy(F.desc("run_no")).first()
         if last and last.row_count is None:
             if (last.target_table, last.time_column) != (archive.path, time_column):
-                raise ArchiveError(f"Finish run {last.run_id} first: it moves rows to {last.target_table} by {last.time_column}")
+                raise ArchiveError(
+                    f"Finish run {last.run_id} first: it moves rows to {last.target_table} by {last.time_column}"
+                )
             pinned = live.version(last.source_version)
-            return cls(live, archive, audit, time_column, as_of, last.run_no, last.run_id, midnight(last.cutoff), pinned)
+            return cls(
+                live, archive, audit, time_column, as_of, last.run_no, last.run_id, midnight(last.cutoff), pinned
+            )
 
         run_no = last.run_no + 1 if last else 1
-        run = cls(live, archive, audit, time_column, as_of, run_no, str(uuid.uuid4()), archive_cutoff(as_of, months), live.version())
+        run = cls(
+            live,
+            archive,
+            audit,
+            time_column,
+            as_of,
+            run_no,
+            str(uuid.uuid4()),
+            archive_cutoff(as_of, months),
+            live.version(),
+        )
         audit.master.append(run._master_row(None), run.run_id)
         return run
 
@@ -107,7 +123,10 @@ class ArchiveRun:
         batches = archived.groupBy(F.col(self.time_column).cast("date").alias("batch_date")).agg(
             F.lit("batch").alias("entry"), F.count("*").alias("row_count"), F.lit(BATCH_NOTE).alias("note")
         )
-        closing = self._single_row().withColumns({"entry": F.lit("close"), "row_count": F.lit(0), "note": F.lit(CLOSING_NOTE)})
+        closing = (
+            self._single_row()
+            .withColumns({"entry": F.lit("close"), "row_count": F.lit(0), "note": F.lit(CLOSING_NOTE)})
+        )
         self.audit.log.append(self._stamped(batches.unionByName(closing, allowMissingColumns=True)), self.run_id)
 
         total = archived.count()
@@ -149,7 +168,9 @@ class ArchiveRun:
         })
 
 
-def archive_rows(live: Table, archive: Table, audit: AuditTrail, time_column: str, as_of: datetime, months: int = 3) -> int:
+def archive_rows(
+    live: Table, archive: Table, audit: AuditTrail, time_column: str, as_of: datetime, months: int = 3
+) -> int:
     """Move the rows from before midnight of `as_of` less `months` to the archive; return their number.
 
     Rows without a time stay. If an earlier run was stopped, this finishes that run instead.
@@ -161,11 +182,17 @@ def archive_rows(live: Table, archive: Table, audit: AuditTrail, time_column: st
 
 
 def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
-    """Write the `runs` of one day and a summary document for each server that has any; return the runs."""
+    """Summarize one day's archive runs for each server that has any.
+
+    Writes `documents` and `runs`, and returns the latter.
+    """
     exports.require("admin_log")
     store = ReportStore(exports.spark, output, midnight(day), grain="day")
     runs = store.publish("runs", archival_summary(exports["admin_log"].filter(F.col("kind") == "archival"), day))
-    servers = runs.select("server", concat(F.col("server"), f" - Post-Archival Summary Report ({day})").alias("subject")).distinct()
+    servers = (
+        runs.select("server", concat(F.col("server"), f" - Post-Archival Summary Report ({day})").alias("subject"))
+        .distinct()
+    )
     pages = section_pages(servers, {Section("runs", "Archive runs", ["line_no"]): runs})
     store.publish("documents", html_documents(pages))
     return runs

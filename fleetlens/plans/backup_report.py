@@ -16,7 +16,10 @@ from fleetlens.sources.table import Table
 
 
 def refresh_backup_tasks(exports: Exports, output: str, as_of: datetime) -> DataFrame:
-    """Replace each server's list in table `tasks` with its newest export, all in one step; return the table."""
+    """Replace each server's stored backup task list with its newest export.
+
+    All lists in table `tasks` change in one step, so none is ever part old and part new. Returns the table.
+    """
     exports.require("admin_log")
     tasks = Table(exports.spark, f"{output}/tasks")
     tasks.upsert(backups.backup_tasks(exports["admin_log"], as_of), ["server"])
@@ -24,7 +27,10 @@ def refresh_backup_tasks(exports: Exports, output: str, as_of: datetime) -> Data
 
 
 def run_backup_report(exports: Exports, output: str, as_of: datetime) -> DataFrame:
-    """Refresh `tasks`, then write `running_backups` and one document per server; return the running backups."""
+    """Report each server's running backups beside its backup tasks.
+
+    Refreshes `tasks`, then writes `documents` and `running_backups`, and returns the latter.
+    """
     exports.require("session_captures", "plan_cache", "server_databases")
     tasks = refresh_backup_tasks(exports, output, as_of)
     store = ReportStore(exports.spark, output, as_of)

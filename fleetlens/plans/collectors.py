@@ -1,4 +1,7 @@
-"""Collectors that append to history tables. Rows are matched by key, so no rerun stores one twice."""
+"""Collectors, each of which appends to a history table and returns that table.
+
+Rows are matched by key, so no rerun stores one twice.
+"""
 
 from __future__ import annotations
 
@@ -48,7 +51,7 @@ def new_wait_intervals(wait_stats: DataFrame, counters: Table) -> Iterator[DataF
 def collect_waits(
     exports: Exports, output: str, cutoff_pct: float = waits.CUTOFF_PCT, ignore: Collection[str] = waits.BENIGN_WAITS
 ) -> DataFrame:
-    """Append the top waits of new captures to table `top_waits`, and return it.
+    """Append the top waits of new captures to table `top_waits`.
 
     Runs must get whole captures in time order. They need not see earlier ones again, because table
     `counters` remembers where each series stood.
@@ -62,17 +65,23 @@ def collect_waits(
 
 
 def collect_counter(
-    exports: Exports, output: str, object_name: str = hosts.PLE_OBJECT, counter_name: str = hosts.PLE_COUNTER, value: str = "ple"
+    exports: Exports,
+    output: str,
+    object_name: str = hosts.PLE_OBJECT,
+    counter_name: str = hosts.PLE_COUNTER,
+    value: str = "ple",
 ) -> DataFrame:
-    """Append one performance counter of the polls not yet stored to table `samples`, and return it."""
+    """Append one performance counter of the polls not yet stored to table `samples`."""
     exports.require("host_polls")
     history = Table(exports.spark, f"{output}/samples", "captured_at")
-    history.append_new(hosts.counter_samples(exports["host_polls"], object_name, counter_name, value), [*CAPTURE, "counter_name"])
+    history.append_new(
+        hosts.counter_samples(exports["host_polls"], object_name, counter_name, value), [*CAPTURE, "counter_name"]
+    )
     return history.read()
 
 
 def archive_job_runs(exports: Exports, output: str, as_of: datetime, names: Collection[str] | None = None) -> DataFrame:
-    """Append each job's latest outcome to table `runs`, which outlives the scheduler's own history; return it."""
+    """Append each job's latest outcome to table `runs`, which outlives the scheduler's own history."""
     exports.require("job_history", "agent_jobs")
     latest = jobs.latest_job_runs(exports["job_history"], exports["agent_jobs"], as_of, names)
     archive = Table(exports.spark, f"{output}/runs", "run_at", grain="month")
@@ -81,7 +90,7 @@ def archive_job_runs(exports: Exports, output: str, as_of: datetime, names: Coll
 
 
 def audit_file_shrinks(exports: Exports, output: str, free_pct: float = capacity.SHRINK_FREE_PCT) -> DataFrame:
-    """Append newly seen drops in a file's size to table `shrinks`, and return it."""
+    """Append newly seen drops in a file's size to table `shrinks`."""
     exports.require("storage_snapshots")
     log = Table(exports.spark, f"{output}/shrinks", "captured_at", grain="month")
     log.append_new(capacity.shrink_history(exports["storage_snapshots"], free_pct), [*capacity.FILE, "captured_at"])

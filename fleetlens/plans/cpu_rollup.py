@@ -14,14 +14,22 @@ from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
 # How each measure of an hour follows from those of its loads.
-MEASURES = {"polls": F.sum, "samples": F.sum, "cpu_sum": F.sum, "min_cpu": F.min, "max_cpu": F.max, "last_received_at": F.max}
+MEASURES = {
+    "polls": F.sum,
+    "samples": F.sum,
+    "cpu_sum": F.sum,
+    "min_cpu": F.min,
+    "max_cpu": F.max,
+    "last_received_at": F.max,
+}
 
 
 def merge_cpu_rollup(exports: Exports, output: str, day: date) -> DataFrame:
-    """Merge the polls received on `day` into table `hourly_cpu`, and return it.
+    """Merge the polls received on one day into the hourly CPU rollup.
 
-    Each hour also stores what every load contributed. A load that is run again replaces its own
-    share, so loads can be repeated and come in any order, and earlier polls are never read again.
+    Returns table `hourly_cpu`. Each hour also stores what every load contributed. A load that is run
+    again replaces its own share, so loads can repeat and come in any order, and earlier polls are
+    never read again.
     """
     arrivals = exports["host_polls"].filter(F.col("received_at").cast("date") == F.lit(day))
     load = (

@@ -20,7 +20,10 @@ ORIGIN = [*CAPTURE, "source_file"]
 
 
 def load_event_log(exports: Exports, output: str, time_format: str = logs.EVENT_TIME_FORMAT) -> DataFrame:
-    """Add new event lines to table `events` or, with their text, to `quarantine`; return every line's verdict."""
+    """Load exported system events into a typed table and a quarantine.
+
+    New lines go to `events` or, with their text, to `quarantine`. Returns every stored line's verdict.
+    """
     exports.require("log_lines")
     lines = exports["log_lines"].select("log_name", *LINE, "line_text").distinct()
     parsed = materialize(logs.parse_event_log(lines, time_format))
@@ -29,7 +32,11 @@ def load_event_log(exports: Exports, output: str, time_format: str = logs.EVENT_
     events.append_new(parsed.filter(is_parsed).select(*LINE, *logs.EVENT_RECORD.names), LINE)
     quarantine.append_new(parsed.filter(~is_parsed).select(*LINE, "verdict", "line_text"), LINE)
 
-    loaded = events.read().withColumn("verdict", F.lit(logs.PARSED)).unionByName(quarantine.read(), allowMissingColumns=True)
+    loaded = (
+        events.read()
+        .withColumn("verdict", F.lit(logs.PARSED))
+        .unionByName(quarantine.read(), allowMissingColumns=True)
+    )
     return loaded.select(*LINE, "verdict", *logs.EVENT_RECORD.names)
 
 
@@ -44,7 +51,9 @@ def poll_verdict() -> Column:
 
 
 def ingest_polls(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load JSON poll exports into table `polls` and a `quarantine`; return the rows of both with their verdict.
+    """Validate JSON poll exports, and load them into a clean table and a quarantine.
+
+    Returns the rows of `polls` and `quarantine` with their verdict.
 
     Only a poll's first copy is judged on its values. Further copies are quarantined as one `repeat`
     row per file, with their number in `copies`. Every row keeps its `source_file`, which is how

@@ -18,15 +18,20 @@ from fleetlens.sources.exports import Exports
 
 
 def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
-    """The last hour's error-log entries as XML."""
+    """Digest the last hour's error-log entries as XML."""
     exports.require("fleet_servers", "log_lines")
     lines = digests.error_xml_lines(logs.recent_error_log(exports["log_lines"], as_of))
     pages = digests.digest_pages(lines, exports["fleet_servers"], digests.ERROR_DIGEST)
     return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", pages)
 
 
-def run_event_digest(exports: Exports, output: str, as_of: datetime, time_format: str = logs.EVENT_TIME_FORMAT) -> DataFrame:
-    """The last hour's database-related events as text. Table `unparsed_lines` counts what could not be read."""
+def run_event_digest(
+    exports: Exports, output: str, as_of: datetime, time_format: str = logs.EVENT_TIME_FORMAT
+) -> DataFrame:
+    """Digest the last hour's database-related system events as text.
+
+    Table `unparsed_lines` counts, per server, the lines that could not be read.
+    """
     exports.require("fleet_servers", "log_lines")
     is_unparsed = F.col("verdict").isin("malformed", "bad_time")
     parsed = logs.parse_event_log(exports["log_lines"], time_format)
@@ -44,7 +49,7 @@ def run_event_digest(exports: Exports, output: str, as_of: datetime, time_format
 
 
 def run_job_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
-    """The last hour's job steps as JSON."""
+    """Digest the last hour's job steps as JSON."""
     exports.require("fleet_servers", "agent_jobs", "job_history")
     lines = digests.job_json_lines(jobs.job_step_log(exports["job_history"], exports["agent_jobs"], as_of))
     pages = digests.digest_pages(lines, exports["fleet_servers"], digests.JOB_DIGEST)

@@ -62,7 +62,11 @@ def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int
 
 
 def run_session_snapshot(
-    exports: Exports, output: str, as_of: datetime, options: SnapshotOptions = SnapshotOptions(), days: int = RETENTION_DAYS
+    exports: Exports,
+    output: str,
+    as_of: datetime,
+    options: SnapshotOptions = SnapshotOptions(),
+    days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Take the snapshot of the retained captures, log it to table `sessions`, and return that table."""
     exports.require(*SNAPSHOT_INPUTS)

@@ -24,9 +24,12 @@ def size_labels() -> Column:
     return F.transform("sizes_mb", size_label)
 
 
-def run_size_report(exports: Exports, output: str, as_of: datetime, dates: int = 5, top: int = 10) -> dict[str, DataFrame]:
-    """Write the three trends with numeric sizes, and `documents`; return the trends by table name.
+def run_size_report(
+    exports: Exports, output: str, as_of: datetime, dates: int = 5, top: int = 10
+) -> dict[str, DataFrame]:
+    """Build each server's daily report of database and table sizes.
 
+    Writes `documents` and the three trends with numeric sizes, and returns the trends by table name.
     Running it again on the same day replaces that day's rows.
     """
     exports.require("storage_snapshots")

@@ -39,7 +39,9 @@ def user_file_usage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return capacity.user_file_usage(exports["storage_snapshots"], exports["server_databases"], as_of)
 
 
-def shrink_candidates(spark: SparkSession, folder: str, as_of: datetime = AS_OF, free_pct: float = capacity.SHRINK_FREE_PCT) -> DataFrame:
+def shrink_candidates(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, free_pct: float = capacity.SHRINK_FREE_PCT
+) -> DataFrame:
     """The files with more free space than the target, and what shrinking would reclaim."""
     return capacity.shrink_candidates(Exports(spark, folder)["storage_snapshots"], as_of, free_pct)
 

@@ -60,7 +60,9 @@ def cpu_rollup_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     exports, output = Exports(spark, folder), work_folder(spark, "cpu-rollup")
     exports.require("host_polls")
-    days = sorted(row[0] for row in exports["host_polls"].select(F.col("received_at").cast("date")).distinct().collect())
+    days = sorted(
+        row[0] for row in exports["host_polls"].select(F.col("received_at").cast("date")).distinct().collect()
+    )
     for day in days:
         merge_cpu_rollup(exports, output, day)
     return merge_cpu_rollup(exports, output, max(days, default=AS_OF.date()))
@@ -81,12 +83,15 @@ def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return availability.outage_episodes(Exports(spark, folder)["host_polls"])
 
 
-def collector_gaps(spark: SparkSession, folder: str, since: datetime = MONITORED_SINCE, as_of: datetime = AS_OF) -> DataFrame:
+def collector_gaps(
+    spark: SparkSession, folder: str, since: datetime = MONITORED_SINCE, as_of: datetime = AS_OF
+) -> DataFrame:
     """The stretches in which a server's wait or poll collector delivered nothing."""
     exports = Exports(spark, folder)
     servers = exports["fleet_servers"]
     in_waits, in_polls = (
-        availability.collector_gaps(servers, exports[feed], feed, since, as_of, tolerance) for feed, tolerance in FEED_TOLERANCES.items()
+        availability.collector_gaps(servers, exports[feed], feed, since, as_of, tolerance)
+        for feed, tolerance in FEED_TOLERANCES.items()
     )
     return in_waits.union(in_polls)
 

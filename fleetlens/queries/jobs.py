@@ -60,4 +60,6 @@ def job_duration_regressions(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_failure_risk(spark: SparkSession, folder: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """The predicted chance of failure of every run since `train_until`."""
-    return job_risk.job_failure_risk(Exports(spark, folder)["job_history"], work_folder(spark, "job-risk-model"), train_until)
+    return job_risk.job_failure_risk(
+        Exports(spark, folder)["job_history"], work_folder(spark, "job-risk-model"), train_until
+    )

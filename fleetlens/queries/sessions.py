@@ -87,21 +87,31 @@ def job_program_names(spark: SparkSession, folder: str) -> DataFrame:
 def session_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's CPU, IO and temporary space, plan statistics, workload group and pool."""
     exports = Exports(spark, folder)
-    used = sessions.with_resources(distinct_sessions(exports["session_captures"]), exports["plan_cache"], exports["fleet_servers"])
-    return used.select(*SESSION, "cpu_ms", *sessions.PAGE_COUNTERS, "temp_mb", "group_name", "pool_name", *PLAN_STATISTICS)
+    used = sessions.with_resources(
+        distinct_sessions(exports["session_captures"]), exports["plan_cache"], exports["fleet_servers"]
+    )
+    return used.select(
+        *SESSION, "cpu_ms", *sessions.PAGE_COUNTERS, "temp_mb", "group_name", "pool_name", *PLAN_STATISTICS
+    )
 
 
 def session_memory_grants(spark: SparkSession, folder: str) -> DataFrame:
     """Each memory grant beside the state of its semaphore."""
     captures = _captures(spark, folder)
-    return sessions.with_memory_grant(distinct_sessions(captures.filter(F.col("memory_grant").isNotNull())), captures).select(
-        *SESSION,
-        *(f"memory_grant.{name}" for name in ("query_cost", "dop", "requested_kb", "granted_kb", "used_kb")),
-        *(f"grant_labels.{name}" for name in ("grant_state", "grant_time", "wait_order", "wait_ms", "next_candidate")),
-        "semaphore.available_kb",
-        "semaphore.waiters",
-        "grant_labels.max_target_kb",
-        "grant_labels.forced_grants",
+    return (
+        sessions.with_memory_grant(distinct_sessions(captures.filter(F.col("memory_grant").isNotNull())), captures)
+        .select(
+            *SESSION,
+            *(f"memory_grant.{name}" for name in ("query_cost", "dop", "requested_kb", "granted_kb", "used_kb")),
+            *(
+                f"grant_labels.{name}"
+                for name in ("grant_state", "grant_time", "wait_order", "wait_ms", "next_candidate")
+            ),
+            "semaphore.available_kb",
+            "semaphore.waiters",
+            "grant_labels.max_target_kb",
+            "grant_labels.forced_grants",
+        )
     )
 
 
@@ -115,7 +125,12 @@ def session_threshold_filter(spark: SparkSession, folder: str, minimums: snapsho
 
 def session_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each capture's user sessions ranked by elapsed time, CPU, memory grant and login."""
-    ranks = {"default_rank": "elapsed time", "cpu_rank": "Request CPU Time", "grant_rank": "grant", "login_rank": "login_name"}
+    ranks = {
+        "default_rank": "elapsed time",
+        "cpu_rank": "Request CPU Time",
+        "grant_rank": "grant",
+        "login_rank": "login_name",
+    }
     captures = _captures(spark, folder)
     sorted_by = ["elapsed_ms", "last_request_start", "cpu_ms", "session_cpu_ms", "memory_grant", "login_name"]
     candidates = distinct_sessions(captures.filter(sessions.is_user_session()).select(*SESSION, *sorted_by))
@@ -132,20 +147,29 @@ def request_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The running statement and outer command of every captured request."""
     exports = Exports(spark, folder)
     requests = distinct_sessions(exports["session_captures"].filter(F.col("sql_handle").isNotNull()))
-    return statements.with_statement(requests, exports["plan_cache"]).select(*SESSION, "statement_text", statements.outer_command())
+    return (
+        statements.with_statement(requests, exports["plan_cache"])
+        .select(*SESSION, "statement_text", statements.outer_command())
+    )
 
 
 def plan_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """The parameter values that each cached plan was compiled for."""
     handles = (F.hex(name).alias(name) for name in ("sql_handle", "plan_handle"))
-    return statements.cached_plans(Exports(spark, folder)["plan_cache"]).select("server", *handles, "parameter_count", "parameter_info")
+    return (
+        statements.cached_plans(Exports(spark, folder)["plan_cache"])
+        .select("server", *handles, "parameter_count", "parameter_info")
+    )
 
 
 def live_plan_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Compiled against actual parameter values in the live plans."""
     live = distinct_sessions(_captures(spark, folder).filter(F.col("live_plan_xml").isNotNull()))
-    return statements.with_live_parameters(live).select(
-        *SESSION, *(F.col(f"live_{name}").alias(name) for name in ("parameter_count", "changed_count", "parameter_info"))
+    return (
+        statements.with_live_parameters(live)
+        .select(*SESSION, *(
+            F.col(f"live_{name}").alias(name) for name in ("parameter_count", "changed_count", "parameter_info")
+        ))
     )
 
 
@@ -178,5 +202,7 @@ def approx_distinct_callers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of workstations and statements per client, from stored daily sketches."""
     exports = Exports(spark, folder)
     daily = Table(spark, work_folder(spark, "caller-sketches"), "capture_date", grain="month")
-    daily.upsert(sketches.daily_caller_sketches(exports["session_captures"], exports["fleet_servers"]), ["capture_date"])
+    daily.upsert(
+        sketches.daily_caller_sketches(exports["session_captures"], exports["fleet_servers"]), ["capture_date"]
+    )
     return sketches.distinct_callers(daily.read())

@@ -67,7 +67,9 @@ class Table:
     takes `spark.fleetlens.grain`, by default a day. Writes may add columns; older rows read null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str | None = None, grain: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str | None = None, grain: str | None = None
+    ) -> None:
         self.spark, self.path = spark, path.rstrip("/")
         self._files = Files(spark, self.path)
         self.time_column, self.grain = self.version().layout or (time_column, grain or spark.conf.get(GRAIN, "day"))
@@ -85,7 +87,9 @@ class Table:
             return Version()
         stored = json.loads(self._files.read_text(_version_file(number)))
         folders = tuple(Folder(*folder) for folder in stored["folders"])
-        return Version(number, StructType.fromJson(stored["schema"]), folders, stored["last_load"], tuple(stored["layout"]))
+        return Version(
+            number, StructType.fromJson(stored["schema"]), folders, stored["last_load"], tuple(stored["layout"])
+        )
 
     def period_of(self, at: datetime) -> int:
         return int("".join(f"{getattr(at, field):02d}" for field in self._fields))

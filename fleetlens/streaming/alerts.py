@@ -19,7 +19,11 @@ ALERT = [*CAPTURE, "alert", "mount_point"]
 
 
 def stream_alerts(
-    snapshots: DataFrame, polls: DataFrame, output: str, every: timedelta | None = None, min_free_pct: float = capacity.MIN_FREE_PCT
+    snapshots: DataFrame,
+    polls: DataFrame,
+    output: str,
+    every: timedelta | None = None,
+    min_free_pct: float = capacity.MIN_FREE_PCT,
 ) -> StreamingQuery:
     """Raise `LOW DISK` and failed-probe alerts into table `alerts`.
 

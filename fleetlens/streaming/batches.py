@@ -16,13 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.sources.table import Table
 
 
-def start(stream: DataFrame, output: str, step: Callable[[DataFrame, int], None], every: timedelta | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, output: str, step: Callable[[DataFrame, int], None], every: timedelta | None
+) -> StreamingQuery:
     """Run `step` on new rows `every` so often or, without it, on all that have arrived and then stop.
 
     Progress is kept in `output`, beside the tables, so that starting a job again resumes it.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():.3f} seconds"}
-    return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    return (
+        stream.writeStream.foreachBatch(step)
+        .option("checkpointLocation", f"{output}/progress")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def stored_groups(table: Table, changed: DataFrame, keys: Sequence[str], periods: set[int] | None) -> DataFrame:

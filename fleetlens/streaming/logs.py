@@ -81,8 +81,14 @@ def stream_job_status(job_history: DataFrame, output: str, every: timedelta | No
         spark = batch.sparkSession
         outcomes, days = Table(spark, f"{output}/outcomes", "day"), Table(spark, f"{output}/days", "day", grain="month")
         arrived = materialize(
-            jobs.job_outcomes(batch).select(
-                "row_id", "server", jobs.hex_job_id(), "started_at", "run_status", day_start(F.col("started_at")).alias("day")
+            jobs.job_outcomes(batch)
+            .select(
+                "row_id",
+                "server",
+                jobs.hex_job_id(),
+                "started_at",
+                "run_status",
+                day_start(F.col("started_at")).alias("day"),
             )
         )
         periods = outcomes.periods_of(arrived)
@@ -119,9 +125,13 @@ def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge summaries of stretches of a job's runs that do not overlap in time."""
     successes = spans.groupBy(*keys).agg(F.max("last_success").alias("final_success"))
     is_in_streak = ~holds(F.col("last") < F.col("final_success"))
-    return attach(spans, successes, keys, "inner").groupBy(*keys).agg(
-        F.sum("runs").alias("runs"),
-        F.max("last").alias("last"),
-        F.max("last_success").alias("last_success"),
-        F.sum(F.when(is_in_streak, F.col("failures_since"))).alias("failures_since"),
+    return (
+        attach(spans, successes, keys, "inner")
+        .groupBy(*keys)
+        .agg(
+            F.sum("runs").alias("runs"),
+            F.max("last").alias("last"),
+            F.max("last_success").alias("last_success"),
+            F.sum(F.when(is_in_streak, F.col("failures_since"))).alias("failures_since"),
+        )
     )

@@ -36,7 +36,9 @@ def stream_counter(
     return start(polls, output, step, every)
 
 
-def stream_metric_summary(polls: DataFrame, output: str, every: timedelta | None = None, hours: int = 24) -> StreamingQuery:
+def stream_metric_summary(
+    polls: DataFrame, output: str, every: timedelta | None = None, hours: int = 24
+) -> StreamingQuery:
     """Keep table `windows` current: CPU and PLE per server over `hours`, starting on every clock hour.
 
     A poll changes one row of table `hours`, and its windows are merged from those rows, so it is not

@@ -34,5 +34,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     actual = _sorted(result.collect())
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        close = tuple(pytest.approx(value, rel=1e-7, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+        close = tuple(
+            pytest.approx(value, rel=1e-7, abs=1e-9) if isinstance(value, float) else value for value in wanted
+        )
         assert got == close, f"{got} instead of {wanted}"

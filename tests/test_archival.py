@@ -35,8 +35,12 @@ def test_a_second_run_moves_nothing_but_is_audited(spark, output, split_by):
     assert [archive_rows(live, archive, audit, "at", AS_OF) for _ in range(2)] == [3, 0]
     assert (contents(live), contents(archive)) == (KEPT, AGED)
     assert values(audit.entries(), "run_no", "entry", "batch_date", "row_count") == [
-        (1, "batch", date(2023, 1, 5), 2), (1, "batch", date(2024, 2, 28), 1), (1, "close", None, 0), (1, "master", None, 3),
-        (2, "close", None, 0), (2, "master", None, 0),
+        (1, "batch", date(2023, 1, 5), 2),
+        (1, "batch", date(2024, 2, 28), 1),
+        (1, "close", None, 0),
+        (1, "master", None, 3),
+        (2, "close", None, 0),
+        (2, "master", None, 0),
     ]
     assert audit.master.read().filter("contains(filter_text, run_id)").select("run_id").distinct().count() == 2
 

@@ -41,9 +41,13 @@ def test_restore_chains_skip_what_a_later_backup_covers(fleet):
         "NoFull": [("I", 2), ("L", 1)],
     }
     log = fleet("admin_log", *(
-        {"database_name": name, "op_type": kind, "ended_at": ago(hours=age), "compressed_bytes": None if kind == "I" else 10}
-        for name, steps in history.items()
-        for kind, age in steps
+        {
+            "database_name": name,
+            "op_type": kind,
+            "ended_at": ago(hours=age),
+            "compressed_bytes": None if kind == "I" else 10,
+        }
+        for name, steps in history.items() for kind, age in steps
     ))
     assert values(backups.restore_chains(log, NOW), "database_name", "step_no", "row_id", "chain_bytes") == [
         ("sales", 1, 1, 10), ("sales", 2, 4, 10), ("sales", 3, 7, 20), ("tied", 1, 8, 10),

@@ -19,7 +19,9 @@ def test_drive_lines_round_from_any_number_of_decimals(fleet):
 
 def test_low_disk_compares_the_rounded_share(fleet):
     volumes = {"alerts": (100_000, 9994), "quiet": (100_000, 9995), "unsized": (0, 0), "huge": (2**62, 2**55)}
-    files = [{"mount_point": name, "total_bytes": total, "available_bytes": free} for name, (total, free) in volumes.items()]
+    files = [
+        {"mount_point": name, "total_bytes": total, "available_bytes": free} for name, (total, free) in volumes.items()
+    ]
     snapshots = fleet("storage_snapshots", {"db_files": files}, {"database_name": "Other", "db_files": files})
     assert values(capacity.low_disk_volumes(snapshots, NOW), "mount_point", "free_pct") == [
         ("alerts", Decimal("9.99")), ("huge", Decimal("0.78")),
@@ -80,7 +82,9 @@ def test_catalog_lists_only_temporal_columns_of_known_tables(fleet):
     columns += [(2, 1, "orphan", 1), (9, 1, "of_view", 1)]
     database = {
         "cat_schemas": [{"schema_id": 1, "name": None}],
-        "cat_types": [{"type_id": n, "name": name} for n, name in enumerate(["DateTime2", "time", "timestamp"], start=1)],
+        "cat_types": [
+            {"type_id": n, "name": name} for n, name in enumerate(["DateTime2", "time", "timestamp"], start=1)
+        ],
         "cat_tables": [{"object_id": 1, "schema_id": 1, "name": "Orders"}, {"object_id": 2, "schema_id": None}],
         "cat_columns": [dict(zip(("object_id", "column_id", "name", "type_id"), column)) for column in columns],
     }

@@ -53,7 +53,10 @@ def test_rollup_loads_can_repeat_and_come_in_any_order(fleet, output):
     fleet.deliver("host_polls", on_time, on_time, late, {})
     for day in (10, 9, 10):
         rollup = cpu_rollup.merge_cpu_rollup(fleet.exports, output, date(2025, 3, day))
-    assert values(rollup, *rollup.columns[1:]) == [(ago(hours=9), 2, 2, 41, 11, 30, NOW), (NOW, 1, 0, None, None, None, NOW)]
+    assert values(rollup, *rollup.columns[1:]) == [
+        (ago(hours=9), 2, 2, 41, 11, 30, NOW),
+        (NOW, 1, 0, None, None, None, NOW),
+    ]
 
 
 @pytest.fixture
@@ -64,7 +67,9 @@ def history(spark, output):
 def test_expiry_spares_other_servers_and_their_copies(fleet, history):
     cutoff = ago(days=3, hours=8)
     rows = [("a", ago(days=9)), ("a", ago(days=3, hours=8, microseconds=1)), ("a", cutoff), *[("b", ago(days=4))] * 2]
-    history.append(fleet("session_captures", *({"server": server, "captured_at": at, "session_id": 1} for server, at in rows)))
+    history.append(
+        fleet("session_captures", *({"server": server, "captured_at": at, "session_id": 1} for server, at in rows))
+    )
     for servers in (["a"], fleet("fleet_servers", {})):
         session_history.expire_history(history, NOW, servers=servers)
         assert values(history.read(), "server", "captured_at") == rows[2:]

@@ -19,7 +19,9 @@ def test_declared_schemas_fit_the_sample_files(spark, tiny_folder, name):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_every_format_reads_back_unchanged(spark, fleet, output, file_format):
-    rows = fleet("slow_queries", {"sql_text": 'SELECT "a,b"\nFROM t', "logged_at": ago(microseconds=1)}, {"sql_text": None})
+    rows = fleet(
+        "slow_queries", {"sql_text": 'SELECT "a,b"\nFROM t', "logged_at": ago(microseconds=1)}, {"sql_text": None}
+    )
     exports = Exports(spark, output, file_format)
     options = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     rows.write.save(exports.path("slow_queries"), file_format, **options)

@@ -57,7 +57,13 @@ def test_packed_times_must_be_real(spark):
 
 
 def test_durations_allow_any_number_of_hours(spark):
-    assert_maps(spark, "packed int", times.packed_seconds, {130: 90, 1_000_000: 360_000, 160: None, 6000: None, -5: None})
+    assert_maps(spark, "packed int", times.packed_seconds, {
+        130: 90,
+        1_000_000: 360_000,
+        160: None,
+        6000: None,
+        -5: None,
+    })
     assert_maps(spark, "text string", times.clock_seconds, {
         "0:00:01": 1, "25:00:00": 90_000, "00:60:00": None, " 1:00:00": None, "1:00:00\n": None, "": None, None: None,
     })

@@ -17,7 +17,9 @@ def test_uptime_counts_midnights_and_takes_the_schedulers_last_session(fleet):
 
 def test_cpu_summary_truncates_and_keeps_silent_servers(fleet):
     totals = [(24, 10), (1, 90), (1, 90), (0, 90), (25, 99), (2, None)]
-    polls = fleet("host_polls", *({"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals))
+    polls = fleet("host_polls", *(
+        {"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals
+    ))
     summary = hosts.cpu_summary(polls, fleet("fleet_servers", {}, {"server": "silent"}), NOW)
     assert values(summary, *summary.columns) == [("a", 3, 10, 90, 63, 2), ("silent", 0, None, None, None, None)]
 
@@ -37,7 +39,9 @@ def test_ple_matches_padded_names_but_not_other_instances(fleet):
 
 def test_sliding_windows_bridge_silent_hours(fleet):
     totals = [(9, 50), (8, 50), (7.5, 20), (1, None)]
-    polls = fleet("host_polls", *({"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals))
+    polls = fleet("host_polls", *(
+        {"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals
+    ))
     windows = hosts.sliding_summary(hosts.hourly_metrics(hosts.poll_metrics(polls)), hours=2)
     assert values(windows, "window_start", "polls", "max_cpu", "max_hits") == [
         (ago(hours=10), 1, 50, 1), (ago(hours=9), 3, 50, 2), (ago(hours=8), 2, 50, 1),
@@ -47,7 +51,10 @@ def test_sliding_windows_bridge_silent_hours(fleet):
 
 def test_outages_at_the_start_and_at_the_end(fleet):
     probes = [(False, True), (True, None), (None, True), (True, True), (True, False)]
-    rows = [{"captured_at": ago(minutes=50 - 10 * n), "ping_ok": ping, "port_ok": port} for n, (ping, port) in enumerate(probes)]
+    rows = [
+        {"captured_at": ago(minutes=50 - 10 * n), "ping_ok": ping, "port_ok": port}
+        for n, (ping, port) in enumerate(probes)
+    ]
     outages = availability.outage_episodes(fleet("host_polls", *rows, rows[0]))
     assert values(outages, "started_at", "duration_s", "down_polls", "status") == [
         (ago(minutes=50), 1200, 2, "SERVER DOWN"), (ago(minutes=10), None, 1, "SQL SERVER DOWN"),
@@ -58,7 +65,11 @@ def test_gaps_are_open_only_without_a_later_capture(fleet):
     polls = fleet("host_polls", {"captured_at": ago(hours=5)}, {"captured_at": ago(hours=4, microseconds=-1)}, {})
     servers = fleet("fleet_servers", {}, {"server": "silent"})
     gaps = availability.collector_gaps(servers, polls, "polls", ago(hours=6), NOW, timedelta(hours=1))
-    assert values(gaps, "server", "gap_s", "is_open") == [("a", 3600, False), ("a", 14_399, False), ("silent", 21_600, True)]
+    assert values(gaps, "server", "gap_s", "is_open") == [
+        ("a", 3600, False),
+        ("a", 14_399, False),
+        ("silent", 21_600, True),
+    ]
 
 
 def test_scorecard_tells_a_null_client_from_the_fleet(fleet):

@@ -55,7 +55,9 @@ def test_the_blackout_is_in_local_time_with_both_ends(fleet):
 def test_regressions_match_a_loop_across_block_borders(fleet):
     chance = random.Random(5)
     minutes = [chance.choice([0, 1, 1, 2, 3, 9]) for _ in range(2500)]
-    history = fleet("job_history", *(started(ago(minutes=3000 - n), run_duration=m * 100) for n, m in enumerate(minutes)))
+    history = fleet("job_history", *(
+        started(ago(minutes=3000 - n), run_duration=m * 100) for n, m in enumerate(minutes)
+    ))
     baselines = {n: median_low(minutes[max(n - 10, 0):n]) for n in range(3, len(minutes))}
     expected = [(n + 1, usual * 60) for n, usual in baselines.items() if minutes[n] > 2 * usual]
     assert values(jobs.job_duration_regressions(history, fleet("agent_jobs", {})), "row_id", "baseline_s") == expected

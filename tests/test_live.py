@@ -32,7 +32,10 @@ def test_counters_in_the_state_store_survive_a_stop(feed):
     with stopped_after(writes=1):
         intervals((40, 251), (30, 254), (30, 254))
     assert values(intervals((20, 40)), "previous_at", "wait_ms", "is_reset") == [
-        (None, 2**60 + 100, False), (ago(minutes=50), 151, False), (ago(minutes=40), 3, False), (ago(minutes=30), 2**60 + 40, True),
+        (None, 2**60 + 100, False),
+        (ago(minutes=50), 151, False),
+        (ago(minutes=40), 3, False),
+        (ago(minutes=30), 2**60 + 40, True),
     ]
 
 

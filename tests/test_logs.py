@@ -68,7 +68,16 @@ def test_job_digest_is_newest_first_without_unknown_members(fleet):
 
 
 def test_failure_context_includes_both_ends_and_prefers_the_earlier_entry(fleet):
-    entries = [(31, "before"), (30, "at start"), (21, "b"), (21, "a"), (20, None), (19, "later"), (15, "last"), (14, "after")]
+    entries = [
+        (31, "before"),
+        (30, "at start"),
+        (21, "b"),
+        (21, "a"),
+        (20, None),
+        (19, "later"),
+        (15, "last"),
+        (14, "after"),
+    ]
     lines = fleet("log_lines", *({"logged_at": ago(minutes=age), "line_text": text} for age, text in entries))
     history = fleet(
         "job_history",

@@ -27,8 +27,13 @@ def test_a_volume_losing_two_gigabytes_a_day(fleet):
 
 def test_anomalies_need_a_baseline_for_their_hour(fleet):
     totals = [(48, 10), (72, 10), (96, 10), (24, 13), (0, 14), (1, 99)]
-    polls = fleet("host_polls", *({"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals))
-    assert values(forecasts.cpu_anomalies(polls, NOW), "total_cpu", "spread", "is_anomaly") == [(13, 1, False), (14, 1, True)]
+    polls = fleet("host_polls", *(
+        {"captured_at": ago(hours=age), "engine_cpu": cpu, "other_cpu": 0} for age, cpu in totals
+    ))
+    assert values(forecasts.cpu_anomalies(polls, NOW), "total_cpu", "spread", "is_anomaly") == [
+        (13, 1, False),
+        (14, 1, True),
+    ]
 
 
 def lowest_cost(points, clusters, starts=300):
@@ -126,7 +131,9 @@ def test_templates_account_for_every_entry(spark, sample_folder):
 
 def test_the_job_that_runs_only_in_bad_hours_outranks_the_one_that_always_runs(fleet):
     bad = [3, 9, 15]
-    polls = fleet("host_polls", *({"captured_at": ago(hours=age), "port_ok": age not in [*bad, 30]} for age in range(1, 31)))
+    polls = fleet("host_polls", *(
+        {"captured_at": ago(hours=age), "port_ok": age not in [*bad, 30]} for age in range(1, 31)
+    ))
     history = fleet(
         "job_history",
         *(started(ago(hours=age) + timedelta(minutes=5), run_duration=2000) for age in bad),
@@ -181,5 +188,8 @@ def test_daily_sketches_of_many_hosts_merge_without_double_counting(spark, fleet
         "host_name": (F.col("id") % 100_000).cast("string"),
         "query_hash": F.lit(None).cast("binary"),
     })
-    overall = sketches.distinct_callers(sketches.daily_caller_sketches(captures, fleet("fleet_servers"))).filter("scope = 'all'")
+    overall = (
+        sketches.distinct_callers(sketches.daily_caller_sketches(captures, fleet("fleet_servers")))
+        .filter("scope = 'all'")
+    )
     assert values(overall, "captures", "hosts", "statements") == [(3, pytest.approx(100_000, rel=0.03), 0)]

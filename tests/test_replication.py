@@ -33,10 +33,18 @@ def test_clusters_span_kinds_of_replication_and_unlisted_servers(fleet):
     servers = fleet("fleet_servers", {"server": "d", "replicas": [{"replica_server": "c"}, {}]}, {"server": "solo"})
     databases = fleet(
         "server_databases",
-        {"server": "b", "ls_monitor": {"primary_server": "c"}, "mirroring": {"mirroring_id": "m", "partner_instance": "a"}},
+        {
+            "server": "b",
+            "ls_monitor": {"primary_server": "c"},
+            "mirroring": {"mirroring_id": "m", "partner_instance": "a"},
+        },
         {"server": "solo", "mirroring": {"partner_instance": "a"}},
     )
     clusters = replication.replication_clusters(servers, databases)
     assert values(clusters, *clusters.columns) == [
-        ("a", "a", 4, False), ("b", "a", 4, False), ("c", "a", 4, False), ("d", "a", 4, True), ("solo", "solo", 1, True),
+        ("a", "a", 4, False),
+        ("b", "a", 4, False),
+        ("c", "a", 4, False),
+        ("d", "a", 4, True),
+        ("solo", "solo", 1, True),
     ]

@@ -125,7 +125,9 @@ def test_every_poll_is_logged_and_every_failure_alerted_once(fleet, output, stor
 
 def test_backup_report_shows_the_refreshed_task_list(fleet, output, stored):
     tasks = [("a", 6, 1), ("a", 6, 2), ("a", 1, 3), ("b", 6, 4)]
-    fleet.deliver("admin_log", *({"kind": "task", "server": s, "captured_at": ago(hours=h), "task_id": n} for s, h, n in tasks))
+    fleet.deliver("admin_log", *(
+        {"kind": "task", "server": s, "captured_at": ago(hours=h), "task_id": n} for s, h, n in tasks
+    ))
     fleet.deliver("session_captures", {"command": "BACKUP <LOG>"})
     fleet.deliver("plan_cache")
     fleet.deliver("server_databases")

@@ -29,7 +29,9 @@ def test_pairs_are_one_hop_within_a_capture(fleet):
 
 def test_a_deadlock_is_listed_from_its_lowest_session(fleet):
     waits = {51: 60, 60: 55, 55: 51, 7: 60, 8: 7}
-    captures = fleet("session_captures", *({"session_id": a, "blocked_by": b, "wait_ms": 100 - a} for a, b in waits.items()))
+    captures = fleet("session_captures", *(
+        {"session_id": a, "blocked_by": b, "wait_ms": 100 - a} for a, b in waits.items()
+    ))
     cycles = blocking.deadlock_cycles(captures)
     assert values(cycles, "cycle_path", "stuck_behind", "max_wait_ms") == [("51 > 60 > 55", 2, 49)]
 
@@ -47,7 +49,12 @@ def inputs(fleet):
     task = {"user_alloc": 0, "user_dealloc": 16, "internal_alloc": 0, "internal_dealloc": 0}
     captures = fleet(
         "session_captures",
-        {"status": "sleeping", "process_sql_handle": b"1", "process_open_transactions": 2, "last_request_start": ago(seconds=61.9)},
+        {
+            "status": "sleeping",
+            "process_sql_handle": b"1",
+            "process_open_transactions": 2,
+            "last_request_start": ago(seconds=61.9),
+        },
         {"database_id": 5, "blocked_by": 51, "blocking_session_id": 0, "elapsed_ms": -1500, "task_space": [task, {}]},
         {"database_id": 5, "program_name": f"SQLAgent - TSQL JobStep (Job 0x{JOB_A.hex()} : Step 1)", "cpu_ms": 9000},
         {"open_transactions": 1, "last_request_start": datetime(1900, 1, 1)},
@@ -61,7 +68,8 @@ def inputs(fleet):
 
 def test_an_idle_blocker_is_described_by_its_pair(inputs):
     rows = snapshot.session_snapshot(*inputs)
-    assert values(rows, "line_no", "session_id", "elapsed", "blocker_id", "query_text", "open_transactions", "wait_info") == [
+    columns = ["line_no", "session_id", "elapsed", "blocker_id", "query_text", "open_transactions", "wait_info"]
+    assert values(rows, *columns) == [
         (1, 51, "00:00:01:01:000", None, "UPDATE t", 2, None),
         (2, 52, "00:00:00:01:500", 51, "UPDATE t", 2, "LCK_M_X (0)"),
         (3, 53, "00:00:00:00:000", None, None, None, None),
@@ -83,7 +91,9 @@ def test_expert_snapshot_applies_minimums_and_order(inputs):
     ]
 
 
-@pytest.mark.parametrize("wait_ms, minimums, kept", [(999, {"blocking_s": 1}, 0), (1000, {"blocking_s": 2}, 4), (0, {}, 4)])
+@pytest.mark.parametrize(
+    "wait_ms, minimums, kept", [(999, {"blocking_s": 1}, 0), (1000, {"blocking_s": 2}, 4), (0, {}, 4)]
+)
 def test_blocked_seconds_are_truncated_per_waiter(fleet, wait_ms, minimums, kept):
     captures = fleet("session_captures", {}, {}, *[{"blocked_by": 51, "wait_ms": wait_ms}] * 2)
     assert snapshot.filter_sessions(captures, blocking.blocking_pairs(captures), Minimums(**minimums)).count() == kept
@@ -92,7 +102,13 @@ def test_blocked_seconds_are_truncated_per_waiter(fleet, wait_ms, minimums, kept
 def test_every_sort_key_puts_its_own_leader_first(fleet):
     grant = {"query_cost": 1.0, "requested_kb": 1, "granted_kb": 1, "used_kb": 1, "ideal_kb": 1}
     task = {"user_alloc": 999, "user_dealloc": 0, "internal_alloc": 0, "internal_dealloc": 0}
-    usual = {"login_name": "M", "program_name": "M", "client_interface_name": "M", "database_id": 5, "workload_group": 1}
+    usual = {
+        "login_name": "M",
+        "program_name": "M",
+        "client_interface_name": "M",
+        "database_id": 5,
+        "workload_group": 1,
+    }
     leaders = {
         "no such key": {"elapsed_ms": 9},
         "database_name": {"database_id": 6},
@@ -123,7 +139,9 @@ def test_every_sort_key_puts_its_own_leader_first(fleet):
         "session_id": {},
     }
     captures = fleet("session_captures", {**usual, "session_id": 1}, *({**usual, **row} for row in leaders.values()))
-    groups = [{"group_id": n, "pool_id": pool, "name": name} for n, pool, name in [(1, 1, "M"), (2, 1, "a"), (3, 2, "M")]]
+    groups = [
+        {"group_id": n, "pool_id": pool, "name": name} for n, pool, name in [(1, 1, "M"), (2, 1, "a"), (3, 2, "M")]
+    ]
     servers = fleet("fleet_servers", {"workload_groups": groups, "pools": [{"pool_id": 1, "name": "M"}]})
     databases = fleet("server_databases", {}, {"database_id": 6, "database_name": "accounts"})
     described = sessions.with_transactions(sessions.with_database(captures, databases))
@@ -138,7 +156,8 @@ def test_the_logged_expert_snapshot_agrees_with_its_parts(spark, sample_folder):
     session = "server, captured_at, session_id"
     columns = ["query_text", "wait_info", "isolation", "temp_mb", "max_dop", "pool_name", "job_name"]
     parts = [
-        "session_threshold_filter", "session_wait_info", "session_transactions", "session_resources", "job_program_names",
+        "session_threshold_filter", "session_wait_info", "session_transactions", "session_resources",
+        "job_program_names",
     ]
     expected = f"""
         SELECT {session}, {", ".join(columns)}, coalesce(grant_state, 'N/A') AS grant_state

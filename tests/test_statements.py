@@ -20,7 +20,9 @@ def test_statements_match_slicing_utf16(fleet):
         units = batch.encode("utf-16-le")[start // 2 * 2 : None if end == -1 else end // 2 * 2 + 2]
         return units.decode("utf-16-le", "replace")
 
-    requests = fleet("session_captures", *({"sql_handle": b"1", "start_offset": a, "end_offset": b} for a, b in offsets))
+    requests = fleet("session_captures", *(
+        {"sql_handle": b"1", "start_offset": a, "end_offset": b} for a, b in offsets
+    ))
     cache = fleet("plan_cache", *[{"sql_handle": b"1", "batch_text": batch}] * 2)
     found = values(statements.with_statement(requests, cache), "session_id", "statement_text")
     assert [text for _, text in found] == [cut(*pair) for pair in offsets]
@@ -45,7 +47,8 @@ def compiled_items(xml):
 
 def plan(parameters, root="ShowPlanXML", sibling=""):
     statement = f"<StmtSimple><QueryPlan>{sibling}<ParameterList>{parameters}</ParameterList></QueryPlan></StmtSimple>"
-    return f"<{root}><BatchSequence><Batch/><Batch><Statements>{statement}</Statements></Batch></BatchSequence></{root}>"
+    batches = f"<Batch/><Batch><Statements>{statement}</Statements></Batch>"
+    return f"<{root}><BatchSequence>{batches}</BatchSequence></{root}>"
 
 
 def test_odd_plans_match_a_strict_parser(fleet):
@@ -61,6 +64,7 @@ def test_odd_plans_match_a_strict_parser(fleet):
         plan(empty, sibling=nested),
         plan(f"<!--{one}--><![CDATA[{one}]]>"),
         plan(one, root="Other"),
+        plan(one).lower(),
         plan(one) + "junk",
         plan(one) + "<More/>",
         plan(one) * 2,
@@ -69,7 +73,9 @@ def test_odd_plans_match_a_strict_parser(fleet):
         "",
         None,
     ]
-    cache = fleet("plan_cache", {"plans": [{"plan_handle": bytes([n]), "plan_xml": xml} for n, xml in enumerate(plans)]})
+    cache = fleet("plan_cache", {
+        "plans": [{"plan_handle": bytes([n]), "plan_xml": xml} for n, xml in enumerate(plans)],
+    })
     found = values(statements.cached_plans(cache), "plan_handle", "parameter_count", "parameter_info")
     assert [row[1:] for row in found] == [compiled_items(xml) for xml in plans]
     assert [row[1] for row in found[:4]] == [2, 1, 1, 1]

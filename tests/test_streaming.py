@@ -66,7 +66,10 @@ def test_a_late_poll_reaches_all_its_windows(replay, configure, stop_after, grai
 
 def test_an_alert_keeps_the_lowest_share_of_its_capture(replay):
     def database(name, free):
-        return {"database_name": name, "db_files": [{"mount_point": "D:", "total_bytes": 1000, "available_bytes": free}]}
+        return {
+            "database_name": name,
+            "db_files": [{"mount_point": "D:", "total_bytes": 1000, "available_bytes": free}],
+        }
 
     first = {"storage_snapshots": [database("One", 15)], "host_polls": [{"ping_ok": False}]}
     second = {"storage_snapshots": [database("Two", 90)], "host_polls": [{"ping_ok": False}, {"server": "up"}]}
@@ -86,7 +89,10 @@ def test_late_entries_reach_their_hours_digest(replay):
     event = {"log_name": "event", "line_text": '"3/10/2025 7:30:00 AM","SQL","paused"'}
     step = started(ago(minutes=5), step_no=1)
     first = {"agent_jobs": [{}], "log_lines": [error, event], "job_history": [step]}
-    second = {"log_lines": [event, error, {"logged_at": ago(minutes=50), "line_text": "first"}], "job_history": [step, step]}
+    second = {
+        "log_lines": [event, error, {"logged_at": ago(minutes=50), "line_text": "first"}],
+        "job_history": [step, step],
+    }
     bodies = dict(values(replay("log-digest", "digests", first, second), "log_name", "body"))
     assert [text.text for text in ElementTree.fromstring(bodies["error"]).iter("Text")] == ["first", "second"]
     assert bodies["event"].count("Message: paused") == 1

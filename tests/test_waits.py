@@ -7,7 +7,9 @@ from tests.fleet import NOW, ago, frame, values
 
 
 def test_intervals_survive_a_restart_and_a_copy(fleet):
-    readings = [{"captured_at": ago(hours=hours), "wait_ms": ms} for hours, ms in [(3, 100), (2, 250), (2, 250), (1, 40)]]
+    readings = [
+        {"captured_at": ago(hours=hours), "wait_ms": ms} for hours, ms in [(3, 100), (2, 250), (2, 250), (1, 40)]
+    ]
     intervals = waits.wait_intervals(fleet("wait_stats", *readings))
     assert values(intervals, "previous_at", "wait_ms", "is_reset") == [
         (None, 100, False), (ago(hours=3), 150, False), (ago(hours=2), 40, True),
@@ -20,7 +22,9 @@ def test_any_falling_counter_means_a_restart(fleet):
 
 
 def test_a_window_starts_from_the_last_capture_before_it(fleet):
-    readings = [{"captured_at": ago(hours=hours), "wait_ms": ms} for hours, ms in [(90, 5), (60, 10), (24, 30), (-1, 99)]]
+    readings = [
+        {"captured_at": ago(hours=hours), "wait_ms": ms} for hours, ms in [(90, 5), (60, 10), (24, 30), (-1, 99)]
+    ]
     assert values(waits.recent_wait_intervals(fleet("wait_stats", *readings), NOW), "wait_ms") == [20]
 
 
