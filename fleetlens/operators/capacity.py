@@ -124,7 +124,7 @@ def temp_file_usage(snapshots: DataFrame, as_of: datetime, limit_pct: float = 80
 def user_file_usage(snapshots: DataFrame, databases: DataFrame, as_of: datetime, limit_pct: float = 80) -> DataFrame:
     """Size, fill, disk space and growth settings of each file of the online user databases."""
     online = databases.filter((F.col("database_id") > 4) & (F.col("state") == "ONLINE"))
-    files = _mounted_files(latest_capture(snapshots, as_of).join(online, ["server", "database_id"], "left_semi"))
+    files = _mounted_files(latest_capture(snapshots, as_of)).join(online, ["server", "database_id"], "left_semi")
     file_type = label_of(F.col("file_type"), {0: "DATA", 1: "LOG"}).alias("file_type")
     return files.select(*FILE, "file_name", file_type, *_usage_measures(limit_pct))
 

@@ -83,10 +83,7 @@ def job_json_lines(steps: DataFrame) -> DataFrame:
 
 def digest_pages(lines: DataFrame, servers: DataFrame, digest: Digest) -> DataFrame:
     """One digest per listed server: `subject`, `page_no`, `line_count` and `body`."""
-    pages = paginate(lines, ["server"], ["position"], digest.layout)
     subject = F.concat_ws(" | ", F.coalesce("client", F.lit("")), "server", F.lit("MSSQL"), F.lit(digest.title))
-    return (
-        servers.select("server", subject.alias("subject"))
-        .join(pages, "server", "left")
-        .fillna({"page_no": 1, "line_count": 0, "body": digest.when_empty})
-    )
+    documents = servers.select("server", subject.alias("subject"))
+    pages = paginate(lines, ["server"], ["position"], digest.layout, documents=documents)
+    return pages.withColumn("body", F.when(F.col("line_count") == 0, digest.when_empty).otherwise(F.col("body")))

@@ -46,15 +46,30 @@ class Layout:
         return F.substring(body, before + 1, F.length(body) - before - after)
 
 
-def paginate(lines: DataFrame, keys: Sequence[str], order: Sequence[str], layout: Layout, *totals: Column) -> DataFrame:
-    """Fold each key's `text` lines into pages: `page_no`, `line_count`, `body` and any further aggregates."""
+def paginate(
+    lines: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    layout: Layout,
+    *totals: Column,
+    documents: DataFrame | None = None,
+) -> DataFrame:
+    """Fold each key's `text` lines into pages: `page_no`, `line_count`, `body` and any further aggregates.
+
+    With `documents`, exactly its keys get pages, even those without lines, and its columns are added.
+    """
+    groups, first_line = groups_of(lines, keys), 1
+    if documents is not None:
+        # A blank first line opens each document. An outer join would gather a long one's pages in one task.
+        lines, first_line = lines.unionByName(documents.select(*keys), allowMissingColumns=True), 2
     page_lines = int(lines.sparkSession.conf.get(PAGE_LINES, str(DEFAULT_PAGE_LINES)))
-    page_no = (quotient(F.col("_line") - 1, page_lines) + 1).cast("int").alias("page_no")
-    return (
-        running(lines, groups_of(lines, keys), InOrder(order, position="_line"))
-        .groupBy(*keys, page_no)
-        .agg(F.count("*").alias("line_count"), layout.fold(F.col("text"), F.col("_line")).alias("body"), *totals)
+    page_no = quotient(F.greatest(F.col("_line") - first_line, F.lit(0)), page_lines) + 1
+    pages = (
+        running(lines, groups, InOrder(order, position="_line"))
+        .groupBy(*keys, page_no.cast("int").alias("page_no"))
+        .agg(F.count("text").alias("line_count"), layout.fold(F.col("text"), F.col("_line")).alias("body"), *totals)
     )
+    return pages if documents is None else documents.join(pages, list(keys))
 
 
 def join_pages(pages: DataFrame, keys: Sequence[str], layout: Layout, *totals: Column) -> DataFrame:
@@ -150,15 +165,14 @@ def section_pages(servers: DataFrame, sections: Mapping[Section, DataFrame]) ->
         (section.lines(number, sections[section]) for number, section in numbered.items()),
     )
     flagged = F.count_if(F.col("severity") == RED).alias("flagged_rows")
-    pages = paginate(lines, ["server", "section_no"], [f"order_{number}" for number in numbered], Layout(), flagged)
+    order = [f"order_{number}" for number in numbered]
+    expected = servers.withColumn("section_no", F.explode(F.lit(list(numbered))))
 
     always_shown = [number for number, section in numbered.items() if section.when_empty is not None]
     bodies = [F.when(section_no == number, section.body(sections[section])) for number, section in numbered.items()]
     return (
-        servers.withColumn("section_no", F.explode(F.lit(list(numbered))))
-        .join(pages, ["server", "section_no"], "left")
-        .filter(F.col("page_no").isNotNull() | section_no.isin(always_shown))
-        .fillna({"page_no": 1, "line_count": 0, "flagged_rows": 0, "body": ""})
+        paginate(lines, ["server", "section_no"], order, Layout(), flagged, documents=expected)
+        .filter((F.col("line_count") > 0) | section_no.isin(always_shown))
         .select(
             "server",
             "subject",

@@ -65,8 +65,8 @@ class SnapshotOptions:
 def monitored_sessions(captures: DataFrame, databases: DataFrame, servers: DataFrame) -> DataFrame:
     """The distinct user sessions with their database, except requests on readable secondaries."""
     skipped = read_intent_databases(databases, servers)
-    kept = captures.filter(facts.is_user_session()).join(skipped, ["server", "database_id"], "left_anti")
-    return facts.distinct_sessions(facts.with_database(kept, databases))
+    users = facts.distinct_sessions(captures.filter(facts.is_user_session()))
+    return facts.with_database(users.join(skipped, ["server", "database_id"], "left_anti"), databases)
 
 
 def active_sessions(

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.operators.keyed import attach
 from fleetlens.sources.table import Table
 
 
@@ -34,4 +35,4 @@ def start(
 
 def stored_groups(table: Table, changed: DataFrame, keys: Sequence[str], periods: set[int] | None) -> DataFrame:
     """All rows in the given periods of a table that share their `keys` with a changed row."""
-    return table.read(periods).join(changed.select(*keys).distinct(), list(keys), "left_semi")
+    return attach(table.read(periods), changed.select(*keys).distinct(), keys, "left_semi")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,29 +39,30 @@ def _window_start(name: str) -> Column:
 def live_wait_intervals(
     wait_stats: DataFrame, lateness: timedelta, forget_after: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Wait intervals as captures arrive. A series keeps only its last counters, until it has been silent too long."""
-    values = ["micros", *waits.COUNTERS]
+    """Wait intervals as captures arrive. A series keeps only its last counters, until it has been silent too long.
+
+    One task takes a series' rows of a micro-batch, so limit a backlog with `maxBytesPerTrigger`.
+    """
+    current = ["micros", *waits.COUNTERS]
+    previous = [f"previous_{name}" for name in current]
     forget_after_ms = forget_after // timedelta(milliseconds=1)
+    before_any = np.iinfo(np.int64).min
 
     def pair_with_previous(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(batches).drop_duplicates("micros").sort_values("micros")
-        if state.exists:
-            rows = rows[rows["micros"] > state.get[0]]
-        if not rows.empty:
-            earlier = state.get if state.exists else [None] * len(values)
-            previous = {
-                f"previous_{name}": rows[name].astype("Int64").shift(fill_value=value)
-                for name, value in zip(values, earlier)
-            }
-            state.update(tuple(int(rows[name].iat[-1]) for name in values))
-            yield pd.DataFrame({"server": key[0], "wait_type": key[1], **rows[values], **previous})
-        state.setTimeoutTimestamp(max(state.get[0] // 1000, state.getCurrentWatermarkMs()) + forget_after_ms)
-
-    state_schema = ", ".join(f"{name} bigint" for name in values)
-    previous_schema = ", ".join(f"previous_{name} bigint" for name in values)
+        series = np.array([state.getOption or [before_any] * len(current)])
+        for batch in batches:
+            rows = np.column_stack([batch[name] for name in current])
+            series = np.unique(np.vstack([series, rows[rows[:, 0] > series[0, 0]]]), axis=0)
+        state.update(tuple(series[-1].tolist()))
+        state.setTimeoutTimestamp(max(int(series[-1, 0]) // 1000, state.getCurrentWatermarkMs()) + forget_after_ms)
+        pairs = np.hstack([series[1:], series[:-1]])
+        if len(pairs):
+            yield pd.DataFrame({"server": key[0], "wait_type": key[1], **dict(zip(current + previous, pairs.T))})
+
+    state_schema, previous_schema = (", ".join(f"{name} bigint" for name in names) for names in (current, previous))
     paired = (
         _watermarked(wait_stats, "captured_at", lateness)
         .select(*waits.SERIES, _EVENT_TIME, F.unix_micros(_EVENT_TIME).alias("micros"), *waits.COUNTERS)
@@ -72,6 +74,7 @@ def live_wait_intervals(
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
+        .withColumns({name: F.nullif(name, F.lit(before_any)) for name in previous})
     )
     times = {f"{side}captured_at": from_instant(F.timestamp_micros(f"{side}micros")) for side in ("", "previous_")}
     return waits.subtract_previous(paired.withColumns(times))

@@ -2,12 +2,13 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
 
 from fleetlens import Table
-from fleetlens.commands import run_stream
+from fleetlens.commands import STREAMS, run_stream
 from fleetlens.sources.table import GRAIN
 from tests.fleet import NOW, ago, ple, started, values
 from tests.stops import stopped_after
@@ -29,6 +30,16 @@ def replay(spark, fleet, output):
     return run
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_file_without_rows_starts_empty_tables(spark, fleet, output, job):
+    _, streamed, static = STREAMS[job]
+    for name in streamed + static:
+        fleet.deliver(name)
+    run_stream(fleet.exports, job, output)
+    tables = [Table(spark, str(versions.parent)) for versions in Path(output).glob("*/versions")]
+    assert {table.read().count() for table in tables} == {0}
+
+
 def reading(minutes, wait_ms, wait_type="WRITELOG"):
     return {"captured_at": ago(minutes=minutes), "wait_ms": wait_ms, "wait_type": wait_type, "tasks": wait_ms}
 
