@@ -21,13 +21,14 @@ from fleetlens.session import materialize
 WILDCARD = "<*>"
 LONGEST_NAME_WORDS = 3
 
-# What is variable on sight, in the order of masking.
+# What is variable on sight, in the order of masking. Each pattern matches its first character before
+# it looks behind, which is several times faster than looking behind at every position.
 MASKS = {
-    "<text>": r"""(?<!\w)'[^']*+'|"[^"]*+\"""",
-    "<path>": r"(?:(?<!\w)[A-Za-z]:|\\)\\(?:[^,;\r\n]{0,260}?\.[A-Za-z]{3}\b|[^\s,;]++)",
-    "<uuid>": r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b",
-    "<id>": r"\b0x\p{XDigit}++|\b(?=[A-Fa-f]*+\d)\p{XDigit}{8,}+\b",
-    "<n>": r"(?<![A-Za-z_\d])\d++(?:[.:]\d++)*+",
+    "<text>": r"""['"](?:(?<=")[^"]*+"|(?<=')(?<!\w')[^']*+')""",
+    "<path>": r"\\(?<=[A-Za-z]:\\|\\\\)(?:[^,;\r\n]{0,260}?\.[A-Za-z]{3}\b|[^\s,;]++)",
+    "<uuid>": r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
+    "<id>": r"0x(?<!\w0x)\p{XDigit}++",
+    "<n>": r"\d(?<!\w\d)\d*+(?:[.:]\d++)*+",
 }
 
 

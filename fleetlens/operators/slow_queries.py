@@ -26,7 +26,7 @@ MAINTENANCE_MARKS = (
 
 # A string with doubled quotes inside is a run of adjacent plain strings.
 STRING_LITERAL = r"(?:'[^']*+')++"
-NUMBER_LITERAL = r"(?<![A-Za-z0-9_])[0-9]+(?:\.[0-9]+)?"
+NUMBER_LITERAL = r"\d(?<!\w\d)\d*(?:\.\d+)?"
 
 BLOCKER = ["server", "session_id"]
 EPISODE_GAP = timedelta(minutes=10)
@@ -94,8 +94,11 @@ def head_blockers(
 
 def query_shape(sql_text: Column) -> Column:
     """The text with literals as `?`, white space collapsed and ASCII letters in lower case."""
-    masked = F.regexp_replace(F.regexp_replace(sql_text, STRING_LITERAL, "?"), NUMBER_LITERAL, "?")
-    return F.translate(F.trim(F.regexp_replace(masked, r"[ \t\r\n]+", " ")), ascii_uppercase, ascii_lowercase)
+    # `translate` is slow, and only text beyond ASCII needs it.
+    is_ascii = F.octet_length(sql_text) == F.length(sql_text)
+    lowered = F.when(is_ascii, F.lower(sql_text)).otherwise(F.translate(sql_text, ascii_uppercase, ascii_lowercase))
+    masked = F.regexp_replace(F.regexp_replace(lowered, STRING_LITERAL, "?"), NUMBER_LITERAL, "?")
+    return F.trim(F.regexp_replace(masked, r"[ \t\r\n]+", " "))
 
 
 def slow_query_shapes(slow_queries: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetlens.functions.text import concat
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import NOT_BLOCKED, blocking_pairs, with_blocking_pair
-from fleetlens.operators.keyed import CAPTURE, attach
+from fleetlens.operators.keyed import CAPTURE, attach, first_per_key
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
 from fleetlens.operators.sessions import SESSION, request_or_session
@@ -220,6 +220,12 @@ def session_snapshot(
     return rows.select(*columns, *(_expert_columns() if options.expert else []))
 
 
+def last_logged_states(history: DataFrame) -> DataFrame:
+    """The last row of every request in a history of expert snapshots."""
+    request = ["server", "session_id", "database_name", "request_time", "start_time", "sql_handle"]
+    return first_per_key(history, request, [F.desc("captured_at")])
+
+
 def _basic_columns() -> list[Column | str]:
     return [
         *SESSION, "line_no", "elapsed", "blocker_id", "database_name", "query_text", "plan_xml", "parameter_info",

@@ -39,6 +39,10 @@ class AuditTrail:
         self.master = Table(spark, f"{folder}/master")
         self.log = Table(spark, f"{folder}/log")
 
+    def runs(self, server: str) -> DataFrame:
+        """The master rows as the archive runs of `server`, for the daily report."""
+        return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id")})
+
     def entries(self) -> DataFrame:
         """Both tables as one list of `master`, `batch` and `close` entries."""
         masters = self.master.read().withColumn("entry", F.lit("master"))
@@ -182,17 +186,17 @@ def archive_rows(
 
 
 def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
-    """Summarize one day's archive runs for each server that has any.
-
-    Writes `documents` and `runs`, and returns the latter.
-    """
+    """Summarize one day's archive runs for each server that has any."""
     exports.require("admin_log")
-    store = ReportStore(exports.spark, output, midnight(day), grain="day")
-    runs = store.publish("runs", archival_summary(exports["admin_log"].filter(F.col("kind") == "archival"), day))
-    servers = (
-        runs.select("server", concat(F.col("server"), f" - Post-Archival Summary Report ({day})").alias("subject"))
-        .distinct()
-    )
-    pages = section_pages(servers, {Section("runs", "Archive runs", ["line_no"]): runs})
+    return write_archival_report(exports["admin_log"].filter(F.col("kind") == "archival"), output, day)
+
+
+def write_archival_report(runs: DataFrame, output: str, day: date) -> DataFrame:
+    """Write `documents` and that day's `runs`, exported or from `AuditTrail.runs`, and return the latter."""
+    store = ReportStore(runs.sparkSession, output, midnight(day), grain="day")
+    summary = store.publish("runs", archival_summary(runs, day))
+    subject = concat(F.col("server"), f" - Post-Archival Summary Report ({day})")
+    servers = summary.select("server", subject.alias("subject")).distinct()
+    pages = section_pages(servers, {Section("runs", "Archive runs", ["line_no"]): summary})
     store.publish("documents", html_documents(pages))
-    return runs
+    return summary

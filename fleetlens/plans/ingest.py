@@ -55,7 +55,7 @@ def ingest_polls(spark: SparkSession, files: str, output: str) -> DataFrame:
 
     Returns the rows of `polls` and `quarantine` with their verdict.
 
-    Only a poll's first copy is judged on its values. Further copies are quarantined as one `repeat`
+    Only a poll's first copy is checked on its values. Further copies are quarantined as one `repeat`
     row per file, with their number in `copies`. Every row keeps its `source_file`, which is how
     loading a file again is told apart from a poll that is sent again.
     """
@@ -70,15 +70,15 @@ def ingest_polls(spark: SparkSession, files: str, output: str) -> DataFrame:
         first_copies.append(polls.read(periods))
     if quarantine.exists():
         first_copies.append(quarantine.read(periods).filter(~verdict.isin(REPEAT, UNREADABLE)))
-    judged = materialize(_judge(records, first_copies))
-    polls.append_new(judged.filter(verdict == ACCEPTED).drop("verdict", "copies", "unread_text"), CAPTURE, periods)
-    quarantine.append_new(judged.filter(verdict != ACCEPTED), [*ORIGIN, "verdict", "unread_text"], periods)
+    checked = materialize(_with_verdicts(records, first_copies))
+    polls.append_new(checked.filter(verdict == ACCEPTED).drop("verdict", "copies", "unread_text"), CAPTURE, periods)
+    quarantine.append_new(checked.filter(verdict != ACCEPTED), [*ORIGIN, "verdict", "unread_text"], periods)
 
     accepted = polls.read().withColumns({"verdict": F.lit(ACCEPTED), "copies": F.lit(1)})
     return quarantine.read().unionByName(accepted, allowMissingColumns=True)
 
 
-def _judge(records: DataFrame, first_copies: Sequence[DataFrame]) -> DataFrame:
+def _with_verdicts(records: DataFrame, first_copies: Sequence[DataFrame]) -> DataFrame:
     """Split each file's `copies` of a poll into the first and its repeats. A stored first copy stays the first."""
     readable = records.filter(F.col("unread_text").isNull())
     claims = readable.select(*ORIGIN, F.lit(True).alias("is_new"))
@@ -99,11 +99,11 @@ def _judge(records: DataFrame, first_copies: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def ingest_summary(judged: DataFrame, late_after_hours: int = 1) -> DataFrame:
+def ingest_summary(checked: DataFrame, late_after_hours: int = 1) -> DataFrame:
     """Rows, counters, late arrivals and time span of the output of `ingest_polls`, per server and verdict."""
     copies = F.col("copies")
     is_late = F.col("received_at") - F.col("captured_at") > F.make_dt_interval(F.lit(0), F.lit(late_after_hours))
-    return judged.groupBy("server", "verdict").agg(
+    return checked.groupBy("server", "verdict").agg(
         F.sum(copies).alias("row_count"),
         F.sum(copies * F.coalesce(F.array_size("counters"), F.lit(0))).alias("counter_count"),
         F.sum(F.when(is_late, copies).otherwise(0)).alias("late_rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.times import EPOCH, hour_start, moment
+from fleetlens.functions.times import hour_start
 from fleetlens.operators import hosts
 from fleetlens.operators.hosts import SERVER_HOUR
 from fleetlens.operators.keyed import CAPTURE
@@ -52,13 +52,20 @@ def stream_metric_summary(
         hourly = Table(spark, f"{output}/hours", "hour_start")
         windows = Table(spark, f"{output}/windows", "window_start")
         arrived = materialize(batch.distinct().withColumn("hour_start", hour_start(F.col("captured_at"))))
-        first, last = (edge or EPOCH for edge in arrived.agg(F.min("hour_start"), F.max("hour_start")).first())
-        periods = samples.periods_between(first, last)
+        periods = samples.periods_of(arrived)
         samples.append_new(arrived, CAPTURE, periods)
         hourly.upsert(hosts.hourly_metrics(stored_groups(samples, arrived, SERVER_HOUR, periods)), SERVER_HOUR)
 
-        nearby = stored_groups(hourly, arrived, ["server"], hourly.periods_between(first - reach, last + reach))
-        is_stale = F.col("window_start").between(moment(first - reach), moment(last))
-        windows.upsert(hosts.sliding_summary(nearby, hours).filter(is_stale), WINDOW)
+        stale = _hours_around(arrived, hours - 1, 0).toDF("window_start")
+        needed = hourly.periods_of(_hours_around(arrived, hours - 1, hours - 1))
+        summary = hosts.sliding_summary(stored_groups(hourly, arrived, ["server"], needed), hours)
+        windows.upsert(summary.join(stale, "window_start", "left_semi").select(*summary.columns), WINDOW)
 
     return start(hosts.poll_metrics(polls), output, step, every)
+
+
+def _hours_around(rows: DataFrame, back: int, ahead: int) -> DataFrame:
+    """The clock hours near those of `rows`, so that one very late poll does not touch all hours since."""
+    hour, one_hour = F.col("hour_start"), F.lit(timedelta(hours=1))
+    nearby = F.sequence(hour - one_hour * back, hour + one_hour * ahead, one_hour)
+    return rows.select(hour).distinct().select(F.explode(nearby).alias("hour_start"))

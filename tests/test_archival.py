@@ -4,7 +4,7 @@ import pytest
 
 from fleetlens import Table
 from fleetlens.operators.retention import archive_cutoff
-from fleetlens.plans.archival import ArchiveError, ArchiveRun, AuditTrail, archive_rows
+from fleetlens.plans.archival import ArchiveError, ArchiveRun, AuditTrail, archive_rows, write_archival_report
 from tests.fleet import frame, values
 from tests.stops import stopped_after
 
@@ -45,6 +45,13 @@ def test_a_second_run_moves_nothing_but_is_audited(spark, output, split_by):
     assert audit.master.read().filter("contains(filter_text, run_id)").select("run_id").distinct().count() == 2
 
 
+def test_the_audit_trail_feeds_the_daily_report(spark, output):
+    live, archive, audit = tables(spark, output)
+    archive_rows(live, archive, audit, "at", AS_OF)
+    summary = write_archival_report(audit.runs("lake"), f"{output}/report", AS_OF.date())
+    assert values(summary, "server", "source_table", "row_count") == [("lake", live.path, 3)]
+
+
 def test_periods_after_the_cutoff_are_not_rewritten(spark, output):
     live, archive, audit = tables(spark, output)
     recent = live.version().folders_of({202405})

@@ -28,9 +28,9 @@ def test_every_line_gets_one_verdict_however_often_it_is_loaded(spark, files, ou
         ingest.ingest_polls(spark, str(files), output)
 
     for _ in range(2):
-        judged = ingest.ingest_polls(spark, str(files), output)
-        summary = ingest.ingest_summary(judged.filter("unread_text IS NULL"))
-        assert values(judged.dropna(subset="unread_text"), "unread_text") == sorted(lines[-3:])
+        checked = ingest.ingest_polls(spark, str(files), output)
+        summary = ingest.ingest_summary(checked.filter("unread_text IS NULL"))
+        assert values(checked.dropna(subset="unread_text"), "unread_text") == sorted(lines[-3:])
         assert values(summary, "verdict", "row_count", "counter_count", "late_rows") == [
             ("accepted", 2, 2, 1), ("bad_cpu", 1, 0, 0), ("bad_probe", 1, 0, 0), ("repeat", 3, 4, 2),
         ]
@@ -39,8 +39,8 @@ def test_every_line_gets_one_verdict_however_often_it_is_loaded(spark, files, ou
 def test_a_poll_sent_again_in_a_later_file_is_a_repeat(spark, files, output):
     for name in ("b.json", "a.json"):
         (files / name).write_text(f"{poll(1)}\n{poll(2, other_cpu=-1)}")
-        judged = ingest.ingest_polls(spark, str(files / name), output)
-    assert [(verdict, path[-6:]) for verdict, path in values(judged, "verdict", "source_file")] == [
+        checked = ingest.ingest_polls(spark, str(files / name), output)
+    assert [(verdict, path[-6:]) for verdict, path in values(checked, "verdict", "source_file")] == [
         ("accepted", "b.json"), ("bad_cpu", "b.json"), ("repeat", "a.json"), ("repeat", "a.json"),
     ]
 

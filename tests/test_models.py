@@ -108,10 +108,11 @@ def test_templates_learn_names_and_notice_change(fleet):
     names = ["Sales", "Ledger", "Fares", "Yard", "Field Notes"]
     messages = [(age, f"Copy of {name} took {age} s.") for name in names for age in (40, 10)]
     messages += [(48, "Disk is slow."), *((age, "Disk is slow.") for age in range(12))]
-    messages += [(30, "Disk is full."), (1, None), (1, " ")]
+    messages += [(30, "Disk is full."), (1, None), (1, " "), (3, r"Can't open D:\my data\x.mdf, user's id 7")]
     messages += [(2, "Dump for 'x y'" + "\r\n at 0x1F" * frames) for frames in (1, 3000)]
     lines = fleet("log_lines", *({"logged_at": ago(hours=age), "line_text": text} for age, text in messages))
     assert values(log_templates.template_trends(lines, NOW), "template", "recent_entries", "status") == [
+        ("Can't open D:<path>, user's id <n>", 1, "new"),
         ("Copy of <*> took <n> s.", 5, "steady"),
         ("Disk is full.", 0, "gone"),
         ("Disk is slow.", 12, "surging"),

@@ -99,6 +99,17 @@ def test_blocked_seconds_are_truncated_per_waiter(fleet, wait_ms, minimums, kept
     assert snapshot.filter_sessions(captures, blocking.blocking_pairs(captures), Minimums(**minimums)).count() == kept
 
 
+def test_a_request_ends_with_its_last_capture_in_raw_and_logged_history(fleet, inputs):
+    sightings = [(9, 10, 1), (8, 10, 2), (8, 10, 2), (1, 2, 7)]
+    captures = fleet("session_captures", *(
+        {"session_id": 51, "captured_at": ago(minutes=seen), "start_time": ago(minutes=began), "cpu_ms": cpu}
+        for seen, began, cpu in sightings
+    ))
+    logged = snapshot.session_snapshot(captures, *inputs[1:], SnapshotOptions(Sleeping.ALL, expert=True))
+    assert values(sessions.final_request_state(captures, fleet("plan_cache")), "cpu_ms", "captures") == [(2, 2), (7, 1)]
+    assert values(snapshot.last_logged_states(logged), "cpu_ms") == [2, 7]
+
+
 def test_every_sort_key_puts_its_own_leader_first(fleet):
     grant = {"query_cost": 1.0, "requested_kb": 1, "granted_kb": 1, "used_kb": 1, "ideal_kb": 1}
     task = {"user_alloc": 999, "user_dealloc": 0, "internal_alloc": 0, "internal_dealloc": 0}
