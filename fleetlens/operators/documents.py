@@ -24,6 +24,7 @@ PAGE_LINES = "spark.fleetlens.pageLines"
 DEFAULT_PAGE_LINES = 10_000
 
 RED, YELLOW = "red", "yellow"
+HEADING_WORDS = {"pct": "%", **{word: word.upper() for word in ("cpu", "ple", "io", "kb", "mb", "gb")}}
 STYLE = (
     "table{border-collapse:collapse}th,td{border:1px solid #999;padding:2px 6px;text-align:left}"
     "tr:nth-child(even){background:#f4f4f4}tr.red{background:#f8c9c4}tr.yellow{background:#fdeeb3}"
@@ -139,12 +140,17 @@ def html_cells(rows: DataFrame, columns: Sequence[str]) -> Column:
     return concat("<td>", F.array_join(F.array(*map(content, columns)), "</td><td>", ""), "</td>")
 
 
+def _heading(column: str) -> str:
+    text = " ".join(HEADING_WORDS.get(word, word) for word in column.removeprefix("is_").split("_"))
+    return text[:1].upper() + text[1:]
+
+
 def html_table(headings: Sequence[str] | Column, table_rows: Column) -> Column:
     """A table of finished rows under headings, given as column names or as an array of texts."""
     if isinstance(headings, Column):
         header = F.array_join(F.transform(headings, html_text), "</th><th>")
     else:
-        header = "</th><th>".join(escape(name.replace("_", " ").capitalize()) for name in headings)
+        header = "</th><th>".join(escape(_heading(name)) for name in headings)
     return concat("<table><tr><th>", header, "</th></tr>", table_rows, "</table>")
 
 

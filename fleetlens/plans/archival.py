@@ -8,10 +8,11 @@ writes carry its id. A restart therefore repeats only what is missing, and needs
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat
@@ -39,6 +40,12 @@ class AuditTrail:
         self.master = Table(spark, f"{folder}/master")
         self.log = Table(spark, f"{folder}/log")
 
+    def last_run(self, live: Table) -> Row | None:
+        """The master row of a table's latest run, whose `row_count` is null until the run has finished."""
+        if not self.master.exists():
+            return None
+        return self.master.read().filter(F.col("source_table") == live.path).orderBy(F.desc("run_no")).first()
+
     def runs(self, server: str) -> DataFrame:
         """The master rows as the archive runs of `server`, for the daily report."""
         return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id")})
@@ -70,34 +77,26 @@ class ArchiveRun:
         cls, live: Table, archive: Table, audit: AuditTrail, time_column: str, as_of: datetime, months: int = 3
     ) -> ArchiveRun:
         """Resume the live table's unfinished run with that run's cutoff and id, or else start a new one."""
-        if not live.exists():
-            raise FileNotFoundError(f"There is no table at {live.path}")
-        last = None
-        if audit.master.exists():
-            last = audit.master.read().filter(F.col("source_table") == live.path).orderBy(F.desc("run_no")).first()
-        if last and last.row_count is None:
-            if (last.target_table, last.time_column) != (archive.path, time_column):
-                raise ArchiveError(
-                    f"Finish run {last.run_id} first: it moves rows to {last.target_table} by {last.time_column}"
-                )
-            pinned = live.version(last.source_version)
-            return cls(
-                live, archive, audit, time_column, as_of, last.run_no, last.run_id, midnight(last.cutoff), pinned
-            )
-
-        run_no = last.run_no + 1 if last else 1
-        run = cls(
-            live,
-            archive,
-            audit,
-            time_column,
-            as_of,
-            run_no,
-            str(uuid.uuid4()),
-            archive_cutoff(as_of, months),
-            live.version(),
-        )
-        audit.master.append(run._master_row(None), run.run_id)
+        if time_column not in live.read().columns:
+            raise ValueError(f"{live.path} has no column {time_column}")
+        if live.path == archive.path:
+            raise ValueError(f"{live.path} cannot be its own archive")
+        run_with, last = partial(cls, live, archive, audit, time_column, as_of), audit.last_run(live)
+
+        if last is None or last.row_count is not None:
+            run_no = last.run_no + 1 if last else 1
+            run = run_with(run_no, str(uuid.uuid4()), archive_cutoff(as_of, months), live.version())
+            run._write_master_row(total=None)
+            return run
+
+        if (last.target_table, last.time_column) != (archive.path, time_column):
+            raise ArchiveError(f"Finish run {last.run_id} to {last.target_table} by {last.time_column} first")
+        run = run_with(last.run_no, last.run_id, midnight(last.cutoff), live.version(last.source_version))
+        if run._was_overtaken(live.version()):
+            # Nothing has left the live table yet, so the copy can simply be made again from its new state.
+            run = replace(run, pinned=live.version())
+            archive.replace_load(run._split()[1], run.run_id)
+            run._write_master_row(total=None)
         return run
 
     def copy(self) -> None:
@@ -107,11 +106,11 @@ class ArchiveRun:
 
     def remove(self) -> None:
         """Take the aged rows out of the live table, once every row is accounted for."""
-        current, affected = self.live.version(), self._affected()
+        current = self.live.version()
         if current.has_load(self.run_id):
             return
-        if not set(affected) <= set(current.folders):
-            raise ArchiveError(f"{self.live.path} was rewritten since run {self.run_id} began")
+        if self._was_overtaken(current):
+            raise ArchiveError(f"{self.live.path} was rewritten during run {self.run_id}; run it again")
         kept, aged = self._split()
         survivors = self.live.stage(kept)
         to_count = [kept, aged, self.live.read_folders(survivors, kept.schema), self._archived()]
@@ -119,7 +118,7 @@ class ArchiveRun:
         expected, written = counts[:2], counts[2:]
         if written != expected:
             raise ArchiveError(f"Run {self.run_id} should keep and move {expected} rows, but wrote {written}")
-        self.live.publish(current, survivors, affected, kept.schema, self.run_id)
+        self.live.publish(current, survivors, self._affected(), kept.schema, self.run_id)
 
     def close(self) -> int:
         """Log the moved dates, enter the total in the master row, and return it."""
@@ -134,11 +133,13 @@ class ArchiveRun:
         self.audit.log.append(self._stamped(batches.unionByName(closing, allowMissingColumns=True)), self.run_id)
 
         total = archived.count()
-        master, row = self.audit.master, self._master_row(total)
-        current = master.version()
-        master.publish(current, master.stage(row, self.run_id), current.folders_from(self.run_id), row.schema)
+        self._write_master_row(total)
         return total
 
+    def _was_overtaken(self, current: Version) -> bool:
+        """Whether something else, such as a compaction, replaced folders that this run is to empty."""
+        return not current.has_load(self.run_id) and not set(self._affected()) <= set(current.folders)
+
     def _affected(self) -> list[Folder]:
         """The pinned folders that can hold aged rows: all, unless the table is split by the time column."""
         is_split = self.live.time_column == self.time_column
@@ -163,13 +164,14 @@ class ArchiveRun:
             "last_updated": moment(self.as_of),
         })
 
-    def _master_row(self, total: int | None) -> DataFrame:
-        return self._stamped(self._single_row()).withColumns({
+    def _write_master_row(self, total: int | None) -> None:
+        row = self._stamped(self._single_row()).withColumns({
             "time_column": F.lit(self.time_column),
             "source_version": F.lit(self.pinned.number),
             "filter_text": F.lit(f"{self.time_column} < '{self.cutoff}' | RunId={self.run_id}"),
             "row_count": F.lit(total).cast("long"),
         })
+        self.audit.master.replace_load(row, self.run_id)
 
 
 def archive_rows(

@@ -9,6 +9,7 @@ WITH latest AS (
 )
 SELECT server, line_no, drive, (floor(capacity)::BIGINT + 512) // 1024 AS total_gb,
        total_gb - (floor(free)::BIGINT + 512) // 1024 AS used_gb, total_gb - used_gb AS free_gb,
-       round((round(capacity) - round(free))::BIGINT * 1000 // nullif(round(capacity)::BIGINT, 0) * 0.1)::BIGINT AS pct_full,
+       round((round(capacity) - round(free))::BIGINT * 1000 // nullif(round(capacity)::BIGINT, 0) * 0.1)::BIGINT
+           AS pct_full,
        coalesce(pct_full > 90, false) AS is_flagged
 FROM drives

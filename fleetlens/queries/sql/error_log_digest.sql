@@ -3,7 +3,8 @@ WITH escaped AS (
                FOR field IN [process_info, line_text]] AS fields
     FROM ${recent_error_log}
 )
-SELECT server, coalesce(client, '') || ' | ' || server || ' | MSSQL | Error Logs - Last 1 Hour' AS subject, count(logged_at) AS entry_count,
+SELECT server, coalesce(client, '') || ' | ' || server || ' | MSSQL | Error Logs - Last 1 Hour' AS subject,
+       count(logged_at) AS entry_count,
        coalesce('<ErrorLogs>' || string_agg(
            '<log><LogDate>' || strftime(logged_at, '%Y-%m-%dT%H:%M:%S.%g') || '</LogDate>'
            || concat('<ProcessInfo>' || fields[1] || '</ProcessInfo>', '<Text>' || fields[2] || '</Text>', '</log>'),

@@ -1,5 +1,6 @@
 WITH recent AS (
-    SELECT * FROM ${parts/database_events} WHERE event_at BETWEEN TIMESTAMP '2025-03-10 07:00' AND TIMESTAMP '2025-03-10 08:00'
+    SELECT * FROM ${parts/database_events}
+    WHERE event_at BETWEEN TIMESTAMP '2025-03-10 07:00' AND TIMESTAMP '2025-03-10 08:00'
 )
 SELECT server, coalesce(client, '') || ' | ' || server || ' | MSSQL | Windows Event Logs (Last 1 Hour)' AS subject,
        count(event_at) AS event_count,

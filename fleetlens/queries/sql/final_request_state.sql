@@ -8,6 +8,7 @@ SELECT server, captured_at, session_id, captures, database_id, start_time, statu
        coalesce(logical_reads, session_logical_reads) / 128 AS logical_reads_mb,
        coalesce(physical_reads, session_physical_reads) / 128 AS physical_reads_mb,
        coalesce(page_writes, session_page_writes) / 128 AS page_writes_mb,
-       session_logical_reads / 128 AS session_logical_reads_mb, session_physical_reads / 128 AS session_physical_reads_mb,
+       session_logical_reads / 128 AS session_logical_reads_mb,
+       session_physical_reads / 128 AS session_physical_reads_mb,
        session_page_writes / 128 AS session_page_writes_mb
 FROM ${parts/statements}

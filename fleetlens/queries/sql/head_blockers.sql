@@ -1,4 +1,5 @@
-SELECT server, session_id, logged_at, left(sql_text, 500) AS query_text, blocked_count, elapsed, elapsed_s // 60 AS blocked_minutes,
+SELECT server, session_id, logged_at, left(sql_text, 500) AS query_text, blocked_count, elapsed,
+       elapsed_s // 60 AS blocked_minutes,
        CASE WHEN elapsed_s >= 600 OR blocked_count >= 5 THEN 'ACTION REQUIRED'
             WHEN elapsed_s >= 300 OR blocked_count >= 2 THEN 'WATCH' ELSE 'OK' END AS status
 FROM ${parts/sightings}

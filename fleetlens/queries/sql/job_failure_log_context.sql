@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, started_at + to_seconds(coalesce(duration_s, 0)) AS ended_at FROM ${parts/job_rows} WHERE step_no > 0 AND run_status = 0
+    SELECT *, started_at + to_seconds(coalesce(duration_s, 0)) AS ended_at FROM ${parts/job_rows}
+    WHERE step_no > 0 AND run_status = 0
 ), paired AS (
     SELECT s.*, logged_at, line_text, abs(date_sub('microsecond', logged_at, ended_at)) AS distance
     FROM steps s LEFT JOIN ${parts/error_entries} e

@@ -1,4 +1,5 @@
-SELECT server, coalesce(client, '') || ' | ' || server || ' | MSSQL | SQL Agent Job Logs (Last 1 Hour)' AS subject, count(row_id) AS step_count,
+SELECT server, coalesce(client, '') || ' | ' || server || ' | MSSQL | SQL Agent Job Logs (Last 1 Hour)' AS subject,
+       count(row_id) AS step_count,
        coalesce('{"AgentJobLogs":[' || string_agg(
            '{"JobName":' || to_json(job_name) || concat(
                ',"StepName":' || to_json(step_name), ',"RunDateTime":"', strftime(started_at, '%Y-%m-%dT%H:%M:%S'), '"',

@@ -8,6 +8,7 @@ SELECT * EXCLUDE (batch_text, units),
            chr(65535), '')
        ELSE batch_text END AS statement_text
 FROM requests LEFT JOIN (
-    SELECT DISTINCT server, sql_handle, batch_text, regexp_replace(batch_text, '([\x{10000}-\x{10FFFF}])', '\1' || chr(65535), 'g') AS units
+    SELECT DISTINCT server, sql_handle, batch_text,
+           regexp_replace(batch_text, '([\x{10000}-\x{10FFFF}])', '\1' || chr(65535), 'g') AS units
     FROM plan_cache
 ) USING (server, sql_handle)

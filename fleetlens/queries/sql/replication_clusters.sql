@@ -9,5 +9,6 @@ WITH RECURSIVE links(a, b) AS (
     UNION
     SELECT server, b FROM reach JOIN both_ways ON a = other WHERE b IS NOT NULL
 )
-SELECT server, min(other) AS cluster_name, count(*) AS cluster_size, server IN (SELECT server FROM fleet_servers) AS is_listed
+SELECT server, min(other) AS cluster_name, count(*) AS cluster_size,
+       server IN (SELECT server FROM fleet_servers) AS is_listed
 FROM reach GROUP BY server

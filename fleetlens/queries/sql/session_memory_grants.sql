@@ -6,8 +6,10 @@ WITH known AS (
 )
 SELECT server, captured_at, session_id, query_cost, dop, requested_kb, granted_kb, used_kb,
        if(grant_time IS NULL, 'N/A',
-          if(granted_kb < requested_kb, 'Query Granted Less Than Query Requested', 'Memory Request Granted')) AS grant_state,
-       coalesce(regexp_replace(strftime(grant_time, '%b %d %Y %I:%M%p'), ' 0', '  ', 'g'), 'Memory Not Granted') AS grant_time,
+          if(granted_kb < requested_kb, 'Query Granted Less Than Query Requested', 'Memory Request Granted'))
+              AS grant_state,
+       coalesce(regexp_replace(strftime(grant_time, '%b %d %Y %I:%M%p'), ' 0', '  ', 'g'), 'Memory Not Granted')
+           AS grant_time,
        coalesce(wait_order::VARCHAR, 'N/A') AS wait_order, coalesce(wait_ms::VARCHAR, 'N/A') AS wait_ms,
        coalesce(['No', 'Yes'][is_next_candidate::INT + 1], 'N/A') AS next_candidate, sem.available_kb, sem.waiters,
        coalesce(sem.max_target_kb::VARCHAR, 'Small Query Resource Semaphore') AS max_target_kb,

@@ -5,5 +5,6 @@ SELECT server, captured_at, session_id,
                 OR memory_grant.requested_kb >= 262144, false) AS by_own_use,
        coalesce(total, 0) >= 300 AS by_blocking, coalesce(total, 0) AS blocked_s
 FROM ${parts/sessions}
-LEFT JOIN (SELECT server, captured_at, sum(wait_ms // 1000)::BIGINT AS total FROM ${blocking_pairs} GROUP BY ALL) USING (server, captured_at)
+LEFT JOIN (SELECT server, captured_at, sum(wait_ms // 1000)::BIGINT AS total FROM ${blocking_pairs} GROUP BY ALL)
+    USING (server, captured_at)
 WHERE NOT is_collector AND host_name IS NOT NULL AND (by_own_use OR by_blocking)

@@ -1,8 +1,10 @@
 WITH known AS (
-    SELECT DISTINCT *, captured_at::DATE AS day, dense_rank() OVER (PARTITION BY server ORDER BY captured_at::DATE DESC) AS age
+    SELECT DISTINCT *, captured_at::DATE AS day,
+           dense_rank() OVER (PARTITION BY server ORDER BY captured_at::DATE DESC) AS age
     FROM storage_snapshots WHERE captured_at <= TIMESTAMP '2025-03-10 08:00'
 ), daily AS (
-    SELECT * FROM known WHERE lower(database_name) NOT IN ('master', 'model', 'msdb', 'tempdb', 'dbadb', 'reportservertempdb')
+    SELECT * FROM known
+    WHERE lower(database_name) NOT IN ('master', 'model', 'msdb', 'tempdb', 'dbadb', 'reportservertempdb')
     QUALIFY captured_at = max(captured_at) OVER (PARTITION BY server, database_name, day)
 ), objects AS (
     SELECT server, age, database_name, NULL AS schema_name, NULL AS table_name, NULL AS row_count, size_mb FROM daily
@@ -25,6 +27,7 @@ WITH known AS (
          AND o.schema_name IS NOT DISTINCT FROM r.schema_name AND o.table_name IS NOT DISTINCT FROM r.table_name
     GROUP BY ALL
 )
-SELECT server, if(table_name IS NULL, 'top_databases', 'top_tables') AS section_name, * EXCLUDE (server) FROM lines WHERE size_rank <= 10
+SELECT server, if(table_name IS NULL, 'top_databases', 'top_tables') AS section_name, * EXCLUDE (server) FROM lines
+WHERE size_rank <= 10
 UNION ALL
 SELECT server, 'all_tables', * EXCLUDE (server) FROM lines WHERE table_name IS NOT NULL

@@ -7,6 +7,7 @@ WITH executions AS (
            count(DISTINCT plan_handle) AS plans
     FROM executions GROUP BY 1, 2
 )
-SELECT server, row_number() OVER (PARTITION BY server ORDER BY cpu_ms DESC, query_hash)::INT AS cpu_rank, * EXCLUDE (server),
+SELECT server, row_number() OVER (PARTITION BY server ORDER BY cpu_ms DESC, query_hash)::INT AS cpu_rank,
+       * EXCLUDE (server),
        count(*) OVER (PARTITION BY query_hash) AS fleet_servers_seen
 FROM totals QUALIFY cpu_rank <= 10

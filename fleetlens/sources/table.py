@@ -135,6 +135,11 @@ class Table:
         base = self.version()
         self.publish(base, self.stage(rows), base.folders_of(periods), rows.schema)
 
+    def replace_load(self, rows: DataFrame, load: str) -> None:
+        """Put `rows` in the place of whatever was written under this `load` id."""
+        base = self.version()
+        self.publish(base, self.stage(rows, load), base.folders_from(load), rows.schema, load)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str], periods: Container[int] | None = None) -> None:
         """Append the rows whose key is not stored yet, reading only the periods they fall into.
 

@@ -44,7 +44,6 @@ def stream_metric_summary(
     A poll changes one row of table `hours`, and its windows are merged from those rows, so it is not
     copied into each of them.
     """
-    reach = timedelta(hours=hours - 1)
 
     def step(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession

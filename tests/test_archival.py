@@ -80,6 +80,22 @@ def test_rows_added_during_a_stop_wait_for_the_next_run(spark, output):
     assert (contents(live), contents(archive)) == (AGED[:1] + KEPT, AGED)
 
 
+def test_a_compaction_during_a_stop_doubles_nothing(spark, output):
+    live, archive, audit = tables(spark, output)
+    ArchiveRun.open(live, archive, audit, "at", AS_OF).copy()
+    live.append(frame(spark, SCHEMA, AGED[:1]))
+    live.compact()
+    assert archive_rows(live, archive, audit, "at", MUCH_LATER) == 4
+    assert (contents(live), contents(archive)) == (KEPT, AGED[:1] + AGED)
+
+
+def test_a_mistyped_column_leaves_no_open_run_behind(spark, output):
+    live, archive, audit = tables(spark, output)
+    with pytest.raises(ValueError, match="no column created"):
+        archive_rows(live, archive, audit, "created", AS_OF)
+    assert audit.last_run(live) is None
+
+
 def test_nothing_is_removed_unless_the_archive_has_it_all(spark, output):
     live, archive, audit = tables(spark, output)
     run = ArchiveRun.open(live, archive, audit, "at", AS_OF)
