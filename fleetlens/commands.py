@@ -138,6 +138,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "collect-counter": collectors.collect_counter,
     "collect-job-runs": collectors.archive_job_runs,
     "collect-shrinks": collectors.audit_file_shrinks,
+    "collect-callers": collectors.collect_caller_sketches,
     "refresh-backup-tasks": backup_report.refresh_backup_tasks,
     "merge-cpu-rollup": cpu_rollup.merge_cpu_rollup,
     "load-events": ingest.load_event_log,

@@ -61,6 +61,7 @@ def cpu_anomalies(
             F.var_pop("total_cpu").alias("variance"),
         )
     )
+    # A server has at most 24 rows here.
     all_hours = Window.partitionBy("server")
     variance = F.sum(F.col("variance") * F.col("samples")).over(all_hours) / F.sum("samples").over(all_hours)
     model = (

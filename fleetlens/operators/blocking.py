@@ -37,9 +37,12 @@ def blocking_pairs(captures: DataFrame) -> DataFrame:
     return pairs.select(*SESSION, *blockers.columns[2:], *waiters.columns[4:])
 
 
-def with_blocking_pair(sessions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add `pair`: the one of `blocking_pairs` in which the session waits, else that of its longest waiter."""
-    details = ["blocker_id", "database_id", "open_transactions", "sql_handle", "wait_type", "wait_ms"]
+def with_blocking_pair(sessions: DataFrame, pairs: DataFrame, *extra: str) -> DataFrame:
+    """Add `pair`: the one of `blocking_pairs` in which the session waits, else that of its longest waiter.
+
+    `extra` names further columns of `pairs` to carry along.
+    """
+    details = ["blocker_id", "database_id", "open_transactions", "sql_handle", "wait_type", "wait_ms", *extra]
     sides = pairs.select(
         *CAPTURE,
         *details,

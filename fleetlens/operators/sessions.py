@@ -39,9 +39,9 @@ def distinct_sessions(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(SESSION)
 
 
-def is_user_session() -> Column:
-    """Neither the monitor's own session nor one of the engine's, which have no host."""
-    return ~F.col("is_collector") & F.col("host_name").isNotNull()
+def user_sessions(captures: DataFrame) -> DataFrame:
+    """The distinct sessions but the monitor's own and the engine's, which have no host."""
+    return distinct_sessions(captures.filter(~F.col("is_collector") & F.col("host_name").isNotNull()))
 
 
 def elapsed_millis() -> Column:

@@ -64,9 +64,12 @@ class SnapshotOptions:
 
 def monitored_sessions(captures: DataFrame, databases: DataFrame, servers: DataFrame) -> DataFrame:
     """The distinct user sessions with their database, except requests on readable secondaries."""
+    return _in_monitored_databases(facts.user_sessions(captures), databases, servers)
+
+
+def _in_monitored_databases(sessions: DataFrame, databases: DataFrame, servers: DataFrame) -> DataFrame:
     skipped = read_intent_databases(databases, servers)
-    users = facts.distinct_sessions(captures.filter(facts.is_user_session()))
-    return facts.with_database(users.join(skipped, ["server", "database_id"], "left_anti"), databases)
+    return facts.with_database(sessions.join(skipped, ["server", "database_id"], "left_anti"), databases)
 
 
 def active_sessions(
@@ -81,20 +84,17 @@ def active_sessions(
     A blocker is often idle inside an open transaction. It has no request to describe it, so its
     database, transaction count and statement come from its blocking pair.
     """
-    pair = F.col("pair")
-    pair_databases = databases.select(
-        "server", F.col("database_id").alias("_held_id"), F.col("database_name").alias("_held_name")
-    )
-    named_blocker = F.col("blocking_session_id")
+    # Pairs are joined first, while the sessions are still partitioned by the key that made them distinct.
+    pairs = facts.with_database(blocking_pairs(captures), databases)
+    paired = with_blocking_pair(facts.user_sessions(captures), pairs, "database_name")
+    pair, named_blocker = F.col("pair"), F.col("blocking_session_id")
     paired_blocker = F.when(named_blocker.isNotNull() & pair["is_waiter"], pair["blocker_id"])
     described = (
-        with_blocking_pair(monitored_sessions(captures, databases, servers), blocking_pairs(captures))
-        .withColumn("_held_id", pair["database_id"])
-        .join(pair_databases, ["server", "_held_id"], "left")
+        _in_monitored_databases(paired, databases, servers)
         .withColumns({
             "elapsed": duration_label(facts.elapsed_millis()),
             "blocker_id": F.coalesce(paired_blocker, F.nullif(named_blocker, F.lit(NOT_BLOCKED))),
-            "database_name": F.coalesce("database_name", "_held_name"),
+            "database_name": F.coalesce("database_name", pair["database_name"]),
             "open_transactions": F.coalesce("open_transactions", pair["open_transactions"]),
             "_handle": F.coalesce("sql_handle", pair["sql_handle"]),
         })
@@ -109,7 +109,7 @@ def active_sessions(
         with_statement(described.filter(is_shown[sleeping]), plan_cache, "_handle")
         .withColumnRenamed("statement_text", "query_text")
         .fillna(facts.NOT_APPLICABLE, ["database_name"])
-        .drop("_held_id", "_held_name", "_handle")
+        .drop("_handle")
     )
 
 

@@ -187,6 +187,12 @@ def archive_rows(
     return run.close()
 
 
+def read_with_archive(live: Table, archive: Table) -> DataFrame:
+    """A table's whole history between runs, with `stored_in` telling `live` rows from those in the `archive`."""
+    archived = archive.read().withColumn("stored_in", F.lit("archive"))
+    return live.read().withColumn("stored_in", F.lit("live")).unionByName(archived, allowMissingColumns=True)
+
+
 def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
     """Summarize one day's archive runs for each server that has any."""
     exports.require("admin_log")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import holds
 from fleetlens.functions.times import moment
-from fleetlens.operators import capacity, hosts, jobs, waits
+from fleetlens.operators import capacity, hosts, jobs, sketches, waits
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
@@ -95,3 +95,16 @@ def audit_file_shrinks(exports: Exports, output: str, free_pct: float = capacity
     log = Table(exports.spark, f"{output}/shrinks", "captured_at", grain="month")
     log.append_new(capacity.shrink_history(exports["storage_snapshots"], free_pct), [*capacity.FILE, "captured_at"])
     return log.read()
+
+
+def collect_caller_sketches(exports: Exports, output: str) -> DataFrame:
+    """Keep daily sketches of each client's workstations and statements in table `sketches`.
+
+    The exports must hold whole days, which replace the stored ones. `sketches.distinct_callers`
+    then estimates any range of days, long after the sessions themselves have expired.
+    """
+    exports.require("session_captures", "fleet_servers")
+    daily = sketches.daily_caller_sketches(exports["session_captures"], exports["fleet_servers"])
+    history = Table(exports.spark, f"{output}/sketches", "capture_date", grain="month")
+    history.upsert(daily, ["capture_date"])
+    return history.read()

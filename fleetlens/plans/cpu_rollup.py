@@ -57,6 +57,7 @@ def merge_cpu_rollup(exports: Exports, output: str, day: date) -> DataFrame:
 
 
 def _hours(loads: DataFrame) -> DataFrame:
+    """Total each hour's loads, of which it has one per day on which its polls arrived."""
     return loads.groupBy(*SERVER_HOUR).agg(
         *(combine(name).alias(name) for name, combine in MEASURES.items()),
         F.collect_list(F.struct("received_on", *MEASURES)).alias("loads"),

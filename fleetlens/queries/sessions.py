@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import blocking, sessions, sketches, snapshot, statements
 from fleetlens.operators.sessions import SESSION, distinct_sessions
+from fleetlens.plans.collectors import collect_caller_sketches
 from fleetlens.plans.session_history import log_sessions, open_history, run_session_snapshot
 from fleetlens.queries.defaults import AS_OF, HEAVY_USE
 from fleetlens.session import work_folder
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.schemas import PLAN_STATISTICS
-from fleetlens.sources.table import Table
 
 
 def _captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def session_memory_grants(spark: SparkSession, folder: str) -> DataFrame:
 def session_threshold_filter(spark: SparkSession, folder: str, minimums: snapshot.Minimums = HEAVY_USE) -> DataFrame:
     """The user sessions that reach a resource minimum or belong to a heavily blocked capture."""
     captures = _captures(spark, folder)
-    candidates = distinct_sessions(captures.filter(sessions.is_user_session()))
+    candidates = sessions.user_sessions(captures)
     kept = snapshot.filter_sessions(candidates, blocking.blocking_pairs(captures), minimums)
     return kept.select(*SESSION, "by_own_use", "by_blocking", "blocked_s")
 
@@ -133,7 +133,7 @@ def session_ranking(spark: SparkSession, folder: str) -> DataFrame:
     }
     captures = _captures(spark, folder)
     sorted_by = ["elapsed_ms", "last_request_start", "cpu_ms", "session_cpu_ms", "memory_grant", "login_name"]
-    candidates = distinct_sessions(captures.filter(sessions.is_user_session()).select(*SESSION, *sorted_by))
+    candidates = sessions.user_sessions(captures).select(*SESSION, *sorted_by)
     return snapshot.rank_sessions(candidates, captures, **ranks).select(*SESSION, *ranks)
 
 
@@ -200,9 +200,5 @@ def approx_elapsed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_callers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of workstations and statements per client, from stored daily sketches."""
-    exports = Exports(spark, folder)
-    daily = Table(spark, work_folder(spark, "caller-sketches"), "capture_date", grain="month")
-    daily.upsert(
-        sketches.daily_caller_sketches(exports["session_captures"], exports["fleet_servers"]), ["capture_date"]
-    )
-    return sketches.distinct_callers(daily.read())
+    daily = collect_caller_sketches(Exports(spark, folder), work_folder(spark, "caller-sketches"))
+    return sketches.distinct_callers(daily)

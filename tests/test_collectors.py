@@ -1,10 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from fleetlens import Table
+from fleetlens.operators.sketches import distinct_callers
 from fleetlens.plans import collectors, cpu_rollup, session_history
-from tests.fleet import NOW, ago, frame, ple, started, values
+from tests.fleet import NOW, Fleet, ago, frame, ple, started, values
 from tests.stops import stopped_after
 
 
@@ -41,6 +43,16 @@ def test_each_shrink_is_logged_once(fleet, output):
     assert values(log, "shrunk_mb") == [1, 4]
 
 
+def test_caller_sketches_outlive_their_sessions(spark, fleet, output):
+    for age, hosts in [(1, ["one", "two"]), (0, ["TWO", ""])]:
+        day = Fleet(spark, Path(fleet.exports.folder, str(age)))
+        day.deliver("fleet_servers", {})
+        day.deliver("session_captures", *({"captured_at": ago(days=age), "host_name": host} for host in hosts))
+        collectors.collect_caller_sketches(day.exports, output)
+    estimates = distinct_callers(collectors.collect_caller_sketches(day.exports, output))
+    assert values(estimates, "scope", "captures", "hosts") == [("all", 2, 3), ("day", 1, 2), ("day", 1, 2)]
+
+
 def test_a_capture_is_appended_once_per_server(spark, output):
     collectors.append_capture(frame(spark, "server string, n int", [("a", 1), ("a", 1)]), output, NOW)
     history = collectors.append_capture(frame(spark, "server string, n int", [("a", 2), ("b", 3)]), output, NOW)
