@@ -47,6 +47,16 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the place of every key among them."""
+    order = np.argsort(keys)
+    ascending = keys[order]
+    heads = run_heads(ascending)
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return ascending[heads], places
+
+
 def merge_intervals(starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join the intervals of a group that overlap or touch. Groups and starts must both be ascending."""
     reach = np.maximum.accumulate(ends)
@@ -86,6 +96,19 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
+def without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without some ascending, disjoint byte ranges, each of which lies inside one text."""
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    return binaries(data[is_kept], bounds - bounds_of(ends - starts)[np.searchsorted(starts, bounds)])
+
+
+def structs_by_row(rows: np.ndarray, row_count: int, **fields: np.ndarray | pa.Array) -> pa.Array:
+    """One list of structs per row, from fields whose `rows` are ascending."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return nest(structs, np.searchsorted(rows, np.arange(row_count + 1)))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about `size` bytes, which keep a task's working arrays small."""
     # Counting some bytes for the row itself also bounds a run of empty texts.

@@ -1,16 +1,13 @@
-"""Corpus-wide aggregation of keys that are too many to shuffle as rows, such as one per word.
+"""A corpus stored in blocks of whole documents, for operators that need corpus-wide facts about every word.
 
-Documents are stored in blocks of a few megabytes. A block aggregates its own keys first, so a key that is
-in every document travels once per block. It sends each shard of the key space one packed row, the shard
-answers in the order asked, and a cogroup brings the answers back to the block. This is a `groupBy` and a
-join back at a few bytes per key. Blocks and shards have bounded sizes; only their number grows.
+A block aggregates its own keys before it asks about them, so a key that is in every document travels once per
+block. Blocks and shards have bounded sizes; only their number grows with the corpus.
 """
 
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,104 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlens.llm.arrays import bounds_of, slices
+from fleetlens.llm.arrays import number_keys, slices
+from fleetlens.llm.exchange import Columns, exchange, grouped
 from fleetlens.llm.scratch import Scratch
 
 BLOCK_BYTES = "spark.fleetlens.llm.blockBytes"
-DEFAULT_BLOCK_BYTES = 4 << 20
-
-Columns = Sequence[np.ndarray]
-_MESSAGES = "block long, shard long, payload binary"
-_COLUMN_HEADER = struct.Struct("<3sBQQ")
-
-
-def pack(columns: Columns) -> bytes:
-    """Integer arrays as bytes. Like bytes of all values lie together, so small or sorted values compress well."""
-    parts = []
-    for column in columns:
-        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize)
-        width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
-        body = zstandard.compress(planes[:, :width].T.tobytes(), 1)
-        parts += [_COLUMN_HEADER.pack(column.dtype.str.encode(), width, len(column), len(body)), body]
-    return b"".join(parts)
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    columns, at = [], 0
-    while at < len(payload):
-        kind, width, count, size = _COLUMN_HEADER.unpack_from(payload, at)
-        at += _COLUMN_HEADER.size + size
-        column = np.zeros(count, kind.decode())
-        planes = np.frombuffer(zstandard.decompress(payload[at - size : at]), np.uint8).reshape(width, count)
-        for place, plane in enumerate(planes):
-            column.view(np.uint8)[place :: column.itemsize] = plane
-        columns.append(column)
-    return columns
-
-
-def unpack_all(payloads: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of several packs, concatenated, and the bounds of each pack."""
-    packs = [unpack(payload.as_py()) for payload in payloads]
-    return [np.concatenate(column) for column in zip(*packs)], bounds_of([len(each[0]) for each in packs])
-
-
-def split_by_shard(shards: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
-    """Cut columns at the changes of their ascending `shards`. Without rows, one empty part keeps the types."""
-    cuts = [0, *(np.flatnonzero(shards[1:] != shards[:-1]) + 1).tolist(), len(shards)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield int(shards[start]) if end else 0, [column[start:end] for column in columns]
-
-
-def send(rows: DataFrame, ask: Callable[[bytes], Iterable[tuple[int, Columns]]]) -> DataFrame:
-    """One message per `block` and shard, from the parts that `ask` makes of the block's `payload`."""
-
-    def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
-                parts = {shard: pack(columns) for shard, columns in ask(payload.as_py())}
-                yield from message_table([block] * len(parts), list(parts), list(parts.values())).to_batches()
-
-    return rows.select("block", "payload").mapInArrow(messages, _MESSAGES)
-
-
-def message_table(blocks: Sequence[int], shards: Sequence[int], payloads: Sequence[bytes]) -> pa.Table:
-    schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
-    return pa.table([blocks, shards, payloads], schema=schema)
-
-
-def reply_table(asked: pa.Table, bounds: np.ndarray, answers: Columns) -> pa.Table:
-    """Hand every message of a shard its own rows of the `answers`."""
-    payloads = [pack([column[start:end] for column in answers]) for start, end in zip(bounds, bounds[1:])]
-    return message_table(asked["block"], asked["shard"], payloads)
-
-
-def reply(messages: DataFrame, answer: Callable[..., Columns]) -> DataFrame:
-    """Call `answer` with the columns of each shard; it returns one row for each of theirs."""
-
-    def replies(asked: pa.Table) -> pa.Table:
-        columns, bounds = unpack_all(asked["payload"])
-        return reply_table(asked, bounds, answer(*columns))
-
-    return messages.groupBy("shard").applyInArrow(lambda asked: replies(asked), _MESSAGES)
-
-
-def answers_in(replies: pa.Table) -> list[np.ndarray]:
-    """The answers that one block received, in the order in which it asked."""
-    return unpack_all(replies.sort_by("shard")["payload"])[0]
-
-
-def rows_of(payload: bytes) -> pa.RecordBatch:
-    """The documents of a block."""
-    return pa.ipc.open_stream(zstandard.decompress(payload)).read_next_batch()
-
-
-def _payload_of(rows: pa.RecordBatch) -> bytes:
-    return zstandard.compress(b"".join([rows.schema.serialize(), rows.serialize()]), 1)
+DEFAULT_BLOCK_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored runs of whole documents: a `table` of `block` and `payload` that holds `size` bytes."""
+    """A stored `table` of `block` and `payload`, which holds `size` bytes in all before compression."""
 
     table: DataFrame
     size: int
@@ -128,14 +38,16 @@ class Blocks:
     scratch: Scratch
 
     @classmethod
-    def of(cls, texts: DataFrame, scratch: Scratch) -> Blocks:
+    def of(cls, texts: DataFrame, scratch: Scratch, block_bytes: int | None = None) -> Blocks:
         """Store rows that have a `text`. This fixes the blocks, so a task that runs again asks the same."""
-        block_bytes = int(texts.sparkSession.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
+        block_bytes = block_bytes or int(texts.sparkSession.conf.get(BLOCK_BYTES, str(DEFAULT_BLOCK_BYTES)))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
-            for block, rows in enumerate(runs, TaskContext.get().partitionId() << 24):
-                yield pa.record_batch({"block": [block], "size": [rows.nbytes], "payload": [_payload_of(rows)]})
+            for block, run in enumerate(runs, TaskContext.get().partitionId() << 24):
+                rows = run.append_column("block", pa.array(np.full(len(run), block)))
+                payload = zstandard.compress(b"".join([rows.schema.serialize(), rows.serialize()]), 1)
+                yield pa.record_batch({"block": [block], "size": [run.nbytes], "payload": [payload]})
 
         table = scratch.store(texts.mapInArrow(cut, "block long, size long, payload binary"))
         return cls(table, table.agg(F.sum("size")).first()[0] or 0, block_bytes, scratch)
@@ -146,37 +58,61 @@ class Blocks:
         answer: Callable[..., Columns],
         keys_per_byte: float,
         passes: int = 1,
-    ) -> DataFrame:
+    ) -> list[DataFrame]:
         """The stored replies to what every block asks: ascending 64-bit hash keys, and values that go with them.
 
         `answer` sees all rows of a key together. `keys_per_byte` of text sets the number of shards. With several
         `passes`, each shuffles its share of the shards, which takes more time and less disk.
         """
-        shard_count = np.uint64(max(1, math.ceil(4 * keys_per_byte * self.size / self.block_bytes)))
+        shard_count = max(1, math.ceil(2 * keys_per_byte * self.size / self.block_bytes))
+        passes = min(passes, shard_count)
 
         def run_pass(number: int) -> DataFrame:
-            def parts(payload: bytes) -> Iterator[tuple[int, Columns]]:
+            def sharded(payload: bytes) -> Columns:
                 columns = ask(rows_of(payload))
-                shards = (columns[0] >> np.uint64(32)) * shard_count >> np.uint64(32)
-                return (part for part in split_by_shard(shards, columns) if part[0] % passes == number)
+                shards = ((columns[0] >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).astype(np.int32)
+                share = slice(*np.searchsorted(shards, [shard_count * end // passes for end in (number, number + 1)]))
+                return [column[share] for column in (shards, *columns)]
 
-            return self.scratch.store(reply(send(self.table, parts), answer))
+            return exchange(self.table, sharded, lambda _, *columns: answer(*columns), shard_count, self.scratch)
 
-        return reduce(DataFrame.unionByName, map(run_pass, range(passes)))
+        return [run_pass(number) for number in range(passes)]
 
-    def visit(self, others: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], dict], schema: str) -> DataFrame:
-        """Call `work` with every block's documents and its rows of `others`; it returns the columns of `schema`."""
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    def map(self, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+        """Call `work` with every block's documents; it returns the columns of `schema`."""
+        as_table = table_maker(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for payload in (payload for batch in batches for payload in batch["payload"]):
+                yield from as_table(work(rows_of(payload.as_py()))).to_batches()
+
+        return self.table.select("payload").mapInArrow(run, schema)
+
+    def visit(
+        self, others: Sequence[DataFrame], work: Callable[[pa.RecordBatch, pa.Table], dict], schema: str
+    ) -> DataFrame:
+        """Like `map`, but `work` also gets the rows of the `others` that carry its `block`."""
+        as_table = table_maker(schema)
 
         def run(block: pa.Table, rows: pa.Table) -> pa.Table:
-            columns = work(rows_of(block["payload"][0].as_py()), rows)
-            return pa.table(columns).select(arrow_schema.names).cast(arrow_schema)
+            return as_table(work(rows_of(block["payload"][0].as_py()), rows))
+
+        both = grouped(self.table, "block").cogroup(grouped(reduce(DataFrame.unionByName, others), "block"))
+        return both.applyInArrow(run, schema)
+
+
+def rows_of(payload: bytes) -> pa.RecordBatch:
+    """The documents of a block, each with the `block` number."""
+    return pa.ipc.open_stream(zstandard.decompress(payload)).read_next_batch()
+
 
-        stored = self.table.select(F.col("block").alias("block"), F.col("payload").alias("payload"))
-        return stored.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(run, schema)
+def table_maker(schema: str) -> Callable[[dict], pa.Table]:
+    """What turns named arrays into an Arrow table of this Spark schema."""
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda columns: pa.table(columns).select(wanted.names).cast(wanted)
 
 
 def counts_elsewhere(keys: np.ndarray, counts: np.ndarray) -> Columns:
     """For `Blocks.aggregate`: each key's count in all other blocks. It is mostly zero, which packs to nothing."""
-    _, numbers = np.unique(keys, return_inverse=True)
-    return [np.bincount(numbers, counts).astype(np.int64)[numbers] - counts]
+    places = number_keys(keys)[1]
+    return [np.bincount(places, counts).astype(np.int64)[places] - counts]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """Column `text`, with null as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Only `doc_id`, `text` and the `more` columns, so that no other name can clash. A null text becomes empty."""
+    """Only `doc_id`, `text` and the `more` columns, so that no other name can clash."""
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 

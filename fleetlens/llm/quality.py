@@ -52,8 +52,11 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The two classes. Unless the model `is_informed` by labels of both, they differ only in their priors."""
+
     poor: Gaussian
     good: Gaussian
+    is_informed: bool = True
 
     def score(self, statistics: Column) -> Column:
         """The probability that a document with these statistics is good."""
@@ -84,7 +87,8 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, pooling: float = 0.2,
     counts = moments[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
-        return QualityModel(*(Gaussian.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), each) for each in priors))
+        alike = (Gaussian.of(np.zeros(len(STATISTICS)), np.eye(len(STATISTICS)), prior) for prior in priors)
+        return QualityModel(*alike, is_informed=False)
 
     means, covariances = zip(*map(_mean_and_covariance, moments))
     pooled = np.average(covariances, axis=0, weights=counts)
@@ -106,8 +110,8 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose text scores `threshold` or more, with all their columns and without a shuffle."""
-    return docs.filter(model.score(_statistics(whole_text())) >= threshold)
+    """The rows whose text scores `threshold` or more, with all their columns. An uninformed model rejects none."""
+    return docs.filter(model.score(_statistics(whole_text())) >= threshold) if model.is_informed else docs
 
 
 def _moments(labelled: DataFrame) -> np.ndarray:

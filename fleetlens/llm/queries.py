@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, decontamination, quality
+from fleetlens.llm import (
+    bpe, decontamination, jaccard, language_model, neighbours, passages, personal_data, quality, repeats,
+)
 from fleetlens.llm.corpus import in_fold
 from fleetlens.llm.vocabulary import read_ranks
 from fleetlens.session import store
@@ -20,12 +22,41 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").filter(~in_fold(2, 4))
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of those whose id is divisible by 100."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_graph(embeddings), embeddings.filter(F.col("vec_id") % 100 == 0))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data as `kind:start:end` items, with counts and a digest of the pattern matches."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(matched, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    docs, matched = read_table(spark, folder, "documents"), F.filter("spans", lambda span: span.by_pattern)
+    return personal_data.find_personal_data(docs, personal_data.train_tagger(docs)).select(
+        "doc_id",
+        *map(count_of, personal_data.PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold 80% or more of a benchmark item's five-word shingles, with that item."""
     docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     return decontamination.find_contamination(docs, benchmark)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of all but a held-out seventh of them."""
+    return language_model.score_documents(read_table(spark, folder, "documents"), held_out=in_fold(2, 7))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its ids and of the bytes they decode to."""
     return bpe.encode(read_table(spark, folder, "documents"), read_ranks(), round_trip=True).select(
@@ -36,6 +67,28 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as near copies of 50-word passages, and which documents had them first."""
+    return passages.dedup_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        *_span_totals(),
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and number of links, where three-word shingles link at a similarity of 0.9."""
+    return jaccard.jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to 200-byte strings that occur twice, with a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", *_span_totals(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, and whether its label was held out of the training."""
     statistics = store(quality.document_statistics(read_table(spark, folder, "documents")), "statistics")
@@ -45,3 +98,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
+
+
+def _span_totals() -> list[Column]:
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return [removed.alias("n_removed"), _count("spans").alias("n_spans")]

@@ -1,4 +1,4 @@
-"""Words and word shingles of a batch of texts, as 64-bit fingerprints.
+"""Words, word shingles and byte strings of a batch of texts, as 64-bit fingerprints.
 
 A word is a run of bytes other than ASCII white space, with A-Z lower-cased. Two different words or
 shingles share a fingerprint with a chance of one in 2**64.
@@ -33,6 +33,17 @@ def octets(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
+def string_keys(data: np.ndarray, length: int) -> np.ndarray:
+    """A fingerprint of the `length` bytes at every position that has so many left, built by doubling."""
+    covered = min(length, 8)
+    keys = mix(octets(data.tobytes()) & _LEADING_BYTES[covered])
+    while covered < length:
+        step = min(covered, length - covered)
+        factor = mix(np.array([covered], np.uint64)) | np.uint64(3)
+        keys, covered = keys[:-step] * factor + keys[step:], covered + step
+    return keys[: max(len(data) - length + 1, 0)]
+
+
 def split_words(texts: pa.Array) -> Words:
     data, text_bounds = bytes_of(texts)
     lowered = data.tobytes().lower()
