@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat, xml_element
 from fleetlens.functions.times import EPOCH, iso_millis, iso_seconds, moment
-from fleetlens.operators.documents import Layout, paginate
+from fleetlens.operators.documents import Layout, fold_parts
 
 _POSITION = "struct<time: interval day to second, number: bigint, source: string, message: string>"
 
@@ -81,9 +81,10 @@ def job_json_lines(steps: DataFrame) -> DataFrame:
     return _lines(steps, at, text, moment(EPOCH) - at, -F.col("row_id"), F.lit(""), F.lit(""))
 
 
-def digest_pages(lines: DataFrame, servers: DataFrame, digest: Digest) -> DataFrame:
-    """One digest per listed server: `subject`, `page_no`, `line_count` and `body`."""
+def digest_parts(lines: DataFrame, servers: DataFrame, digest: Digest, sized_like: DataFrame | None = None) -> DataFrame:
+    """The parts of one digest per listed server: `subject`, `part_no`, `line_count` and `body`."""
     subject = F.concat_ws(" | ", F.coalesce("client", F.lit("")), "server", F.lit("MSSQL"), F.lit(digest.title))
     documents = servers.select("server", subject.alias("subject"))
-    pages = paginate(lines, ["server"], ["position"], digest.layout, documents=documents)
-    return pages.withColumn("body", F.when(F.col("line_count") == 0, digest.when_empty).otherwise(F.col("body")))
+    parts = fold_parts(lines, documents, ["server"], ["position"], digest.layout, sized_like=sized_like)
+    body = F.when(F.col("is_empty"), digest.when_empty).otherwise(F.col("body"))
+    return parts.select("server", "subject", "part_no", "line_count", body.alias("body"))

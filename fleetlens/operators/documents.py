@@ -1,13 +1,13 @@
 """Folding ordered rows into documents, on the executors.
 
-A document is one value, and a busy server can have more lines than one value holds. Documents are
-therefore built in pages of bounded length, each complete in itself and numbered from 1. Nearly all
-have a single page, and no line is ever left out.
+A busy server can have more lines than one value or task holds. A document is therefore stored as parts
+of about `spark.fleetlens.partBytes`, and their bodies in the order of `part_no` are exactly the document,
+whatever that size. Nearly all documents are a single part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from html import escape
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import quotient
 from fleetlens.functions.text import concat, html_text, joined_in_order
 from fleetlens.functions.times import iso_seconds
+from fleetlens.operators.keyed import look_up
 from fleetlens.operators.ordered import InOrder, groups_of, running
 
-PAGE_LINES = "spark.fleetlens.pageLines"
-DEFAULT_PAGE_LINES = 10_000
+PART_BYTES = "spark.fleetlens.partBytes"
+DEFAULT_PART_BYTES = 4 << 20
 
 RED, YELLOW = "red", "yellow"
 HEADING_WORDS = {"pct": "%", **{word: word.upper() for word in ("cpu", "ple", "io", "kb", "mb", "gb")}}
@@ -29,61 +30,61 @@ STYLE = (
     "table{border-collapse:collapse}th,td{border:1px solid #999;padding:2px 6px;text-align:left}"
     "tr:nth-child(even){background:#f4f4f4}tr.red{background:#f8c9c4}tr.yellow{background:#fdeeb3}"
 )
+_TABLE_CLOSING, _PAGE_CLOSING = "</table>", "</body></html>"
 
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """The text before, between and after the lines of a page: fixed, or computed from the document's key."""
+    """The text before, between and after a document's lines: fixed, or computed from the document's row."""
 
     opening: str | Column = ""
     separator: str | Column = ""
     closing: str | Column = ""
 
-    def fold(self, text: Column, order: Column) -> Column:
-        return concat(self.opening, joined_in_order(text, order, self.separator), self.closing)
 
-    def content(self, body: Column) -> Column:
-        before, after = F.length(F.lit(self.opening)), F.length(F.lit(self.closing))
-        return F.substring(body, before + 1, F.length(body) - before - after)
-
-
-def paginate(
+def fold_parts(
     lines: DataFrame,
+    documents: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     layout: Layout,
     *totals: Column,
-    documents: DataFrame | None = None,
+    sections: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold each key's `text` lines into pages: `page_no`, `line_count`, `body` and any further aggregates.
+    """Fold the `text` lines of each of the `documents` into parts, also of one without lines.
 
-    With `documents`, exactly its keys get pages, even those without lines, and its columns are added.
+    The `sections` columns divide a document into stretches that each have the layout and rows of their own. Adds
+    `part_no`, `line_count`, `body`, the `totals`, whether the part `closes` its stretch and whether that `is_empty`.
+    `sized_like` is a cheap source with at least as many rows per key as `lines`, for finding the long documents.
     """
-    groups, first_line = groups_of(lines, keys), 1
-    if documents is not None:
-        # A blank first line opens each document. An outer join would gather a long one's pages in one task.
-        lines, first_line = lines.unionByName(documents.select(*keys), allowMissingColumns=True), 2
-    page_lines = int(lines.sparkSession.conf.get(PAGE_LINES, str(DEFAULT_PAGE_LINES)))
-    page_no = quotient(F.greatest(F.col("_line") - first_line, F.lit(0)), page_lines) + 1
-    pages = (
-        running(lines, groups, InOrder(order, position="_line"))
-        .groupBy(*keys, page_no.cast("int").alias("page_no"))
-        .agg(F.count("text").alias("line_count"), layout.fold(F.col("text"), F.col("_line")).alias("body"), *totals)
+    part_bytes = int(lines.sparkSession.conf.get(PART_BYTES, str(DEFAULT_PART_BYTES)))
+    # A row without text ends each stretch. An outer join would gather a long one's parts in one task.
+    ended, is_end = lines.unionByName(documents.select(*keys, *sections), True), F.col("text").isNull()
+    in_order = InOrder(
+        [*sections, is_end, *order], "_line", sums={"_bytes": F.octet_length("text")}, latest={"_follows_end": is_end}
+    )
+    groups = groups_of(lines if sized_like is None else sized_like, keys)
+    parts = (
+        running(ended, groups, in_order)
+        .groupBy(*keys, *sections, (quotient(F.col("_bytes"), part_bytes) + 1).alias("part_no"))
+        .agg(
+            F.count("text").alias("line_count"),
+            joined_in_order(F.col("text"), F.col("_line"), layout.separator).alias("body"),
+            F.bool_or(F.coalesce("_follows_end", F.lit(True))).alias("_opens"),
+            F.bool_or(is_end).alias("closes"),
+            *totals,
+        )
     )
-    return pages if documents is None else documents.join(pages, list(keys))
+    before = F.when(F.col("_opens"), layout.opening).when(F.col("line_count") > 0, layout.separator)
+    body = F.concat_ws("", before, "body", F.when(F.col("closes"), layout.closing))
+    described = look_up(parts, documents, [*keys, *sections], ["part_no"], "inner", groups)
+    return described.withColumns({"body": body, "is_empty": F.col("_opens") & (F.col("line_count") == 0)}).drop("_opens")
 
 
-def join_pages(pages: DataFrame, keys: Sequence[str], layout: Layout, *totals: Column) -> DataFrame:
-    """Each key's pages as one `body`, for readers that need the document as a single value.
-
-    A page without lines holds a notice in place of the layout and is returned as it is.
-    """
-    whole = layout.fold(layout.content(F.col("body")), F.col("page_no"))
-    notice = F.max(F.when(F.col("line_count") == 0, F.col("body")))
-    return (
-        pages.groupBy(*keys)
-        .agg(F.sum("line_count").alias("line_count"), F.coalesce(notice, whole).alias("body"), *totals)
-    )
+def join_parts(parts: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Each key's parts as one `body`, for readers that need the document as a single value."""
+    return parts.groupBy(*keys).agg(*totals, joined_in_order(F.col("body"), F.col("part_no")).alias("body"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,11 +117,9 @@ class Section:
             concat(opening, html_cells(rows, self._shown(rows)), "</tr>").alias("text"),
         )
 
-    def body(self, rows: DataFrame) -> Column:
-        """The titled table around a page of lines."""
-        table = html_table(self._shown(rows) if self.headings is None else self.headings, F.col("body"))
-        notice = F.when(F.col("line_count") == 0, f"<p>{escape(self.when_empty or '')}</p>").otherwise("")
-        return concat(f"<h2>{escape(self.title)}</h2>", table, notice)
+    def opening(self, rows: DataFrame) -> Column:
+        headings = self._shown(rows) if self.headings is None else self.headings
+        return concat(f"<h2>{escape(self.title)}</h2>", _table_opening(headings))
 
     def _shown(self, rows: DataFrame) -> Sequence[str]:
         return self.columns or [name for name in rows.columns if name != "server"]
@@ -145,54 +144,71 @@ def _heading(column: str) -> str:
     return text[:1].upper() + text[1:]
 
 
-def html_table(headings: Sequence[str] | Column, table_rows: Column) -> Column:
-    """A table of finished rows under headings, given as column names or as an array of texts."""
+def _table_opening(headings: Sequence[str] | Column) -> Column:
     if isinstance(headings, Column):
         header = F.array_join(F.transform(headings, html_text), "</th><th>")
     else:
         header = "</th><th>".join(escape(_heading(name)) for name in headings)
-    return concat("<table><tr><th>", header, "</th></tr>", table_rows, "</table>")
+    return concat("<table><tr><th>", header, "</th></tr>")
 
 
-def html_page(subject: Column, content: Column) -> Column:
+def _page_opening(subject: Column) -> Column:
     head = f'<!DOCTYPE html><html><head><meta charset="utf-8"/><style>{STYLE}</style></head>'
-    return concat(head, "<body><h1>", html_text(subject), "</h1>", content, "</body></html>")
+    return concat(head, "<body><h1>", html_text(subject), "</h1>")
 
 
-def section_pages(servers: DataFrame, sections: Mapping[Section, DataFrame]) -> DataFrame:
-    """Render each section's rows for every row of `servers`, which has `server` and `subject`.
+def html_table(headings: Sequence[str] | Column, table_rows: Column) -> Column:
+    """A table of finished rows under headings, given as column names or as an array of texts."""
+    return concat(_table_opening(headings), table_rows, _TABLE_CLOSING)
+
+
+def html_page(subject: Column, content: Column) -> Column:
+    return concat(_page_opening(subject), content, _PAGE_CLOSING)
+
 
-    Returns those two with `section_no`, `section_name`, `page_no`, `line_count`, the number of red
-    rows as `flagged_rows`, and the page's table as `body`. All sections share one shuffle.
+def section_parts(servers: DataFrame, sections: Mapping[Section, DataFrame]) -> DataFrame:
+    """Render each section's rows as one table for every row of `servers`, which has `server` and `subject`.
+
+    Returns those two with `section_no`, `section_name`, `part_no`, `line_count`, the number of red rows as
+    `flagged_rows`, `body`, and whether it `is_last` in the document. A section that is left out has an
+    empty body. All sections share one shuffle.
     """
     numbered, section_no = dict(enumerate(sections, start=1)), F.col("section_no")
     lines = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (section.lines(number, sections[section]) for number, section in numbered.items()),
     )
-    flagged = F.count_if(F.col("severity") == RED).alias("flagged_rows")
-    order = [f"order_{number}" for number in numbered]
-    expected = servers.withColumn("section_no", F.explode(F.lit(list(numbered))))
-
-    always_shown = [number for number, section in numbered.items() if section.when_empty is not None]
-    bodies = [F.when(section_no == number, section.body(sections[section])) for number, section in numbered.items()]
-    return (
-        paginate(lines, ["server", "section_no"], order, Layout(), flagged, documents=expected)
-        .filter((F.col("line_count") > 0) | section_no.isin(always_shown))
-        .select(
-            "server",
-            "subject",
-            section_no,
-            F.element_at(F.lit([section.name for section in sections]), section_no).alias("section_name"),
-            "page_no",
-            "line_count",
-            "flagged_rows",
-            F.coalesce(*bodies).alias("body"),
-        )
+    openings = (F.when(section_no == number, each.opening(sections[each])) for number, each in numbered.items())
+    parts = fold_parts(
+        lines,
+        servers.withColumn("section_no", F.explode(F.lit(list(numbered)))),
+        ["server"],
+        [f"order_{number}" for number in numbered],
+        Layout(F.coalesce(*openings), "", _TABLE_CLOSING),
+        F.count_if(F.col("severity") == RED).alias("flagged_rows"),
+        sections=["section_no"],
+    )
+    notices = F.lit([each.when_empty and f"<p>{escape(each.when_empty)}</p>" for each in sections])
+    when_empty = F.coalesce(concat(F.col("body"), F.element_at(notices, section_no)), F.lit(""))
+    return parts.select(
+        "server",
+        "subject",
+        section_no,
+        F.element_at(F.lit([section.name for section in sections]), section_no).alias("section_name"),
+        "part_no",
+        "line_count",
+        "flagged_rows",
+        F.when(F.col("is_empty"), when_empty).otherwise(F.col("body")).alias("body"),
+        (F.col("closes") & (section_no == len(sections))).alias("is_last"),
     )
 
 
-def html_documents(pages: DataFrame) -> DataFrame:
-    """Put each server's sections in order into one document; later pages continue the long sections."""
-    content = joined_in_order(F.col("body"), F.col("section_no"))
-    return pages.groupBy("server", "page_no", "subject").agg(html_page(F.col("subject"), content).alias("body"))
+def html_documents(parts: DataFrame) -> DataFrame:
+    """The parts of each server's document, from `section_parts`: `server`, `part_no`, `subject` and `body`."""
+    body = F.concat_ws(
+        "",
+        F.when(F.col("part_no") == 1, _page_opening(F.col("subject"))),
+        joined_in_order(F.col("body"), F.col("section_no")),
+        F.when(F.bool_or("is_last"), _PAGE_CLOSING),
+    )
+    return parts.groupBy("server", "part_no", "subject").agg(body.alias("body"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
-from fleetlens.session import materialize
+from fleetlens.operators.ordered import Groups, groups_of
+from fleetlens.session import fits_broadcast, materialize, task_count
 
 CAPTURE = ["server", "captured_at"]
 MAX_BROADCAST_KEYS = 1_000_000
@@ -39,12 +40,37 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    groups: Groups | None = None,
+) -> DataFrame:
+    """Join to a `lookup` with one row per key, in which no key of `rows` fills a task.
+
+    A small lookup is broadcast. Otherwise the rows of oversized `groups`, by default those of the keys, are
+    dealt out by `spread_by` and meet copies of their lookup row. Rows with a null key are always dealt out.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    groups, shares = groups or groups_of(rows, keys), 4 * task_count(rows)
+    is_hot = F.xxhash64(*groups.keys).isin(groups.oversized)
+    is_dealt = F.greatest(is_hot, *(F.col(key).isNull() for key in keys))
+    dealt = rows.withColumn("_share", F.when(is_dealt, F.pmod(F.hash(*spread_by), F.lit(shares))).otherwise(0))
+    copies = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))))
+    return dealt.join(copies, [*keys, "_share"], how).drop("_share")
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Compute a few narrow columns at once, and mark them for broadcast if their row count allows.
+    """Mark a few narrow columns for broadcast if their estimated size or, computed at once, their row count allows.
 
     Left alone, Spark learns that they are small only after shuffling the long history that they filter.
     Beyond the limit the join shuffles as usual.
     """
+    if fits_broadcast(keys):
+        return F.broadcast(keys)
     keys = materialize(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
 

@@ -13,13 +13,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.session import estimated_bytes, materialize, task_count
 
 HOT_GROUP_ROWS = "spark.fleetlens.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
 _HASH = "_group_hash"
 _UNUSED_POSITION = "_position"
+_TYPICAL_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,14 @@ def groups_of(source: DataFrame, keys: Sequence[str]) -> Groups:
     """Count rows per key, at once, to find the oversized groups.
 
     The answer affects speed only, so `source` may be the cheap raw input of the rows to be ordered.
-    At most one group per task is named; beyond those, none can exceed a task's fair share.
+    At most one group per task is named; beyond those, none can exceed a task's fair share. A source
+    that one task could sort whole is not counted.
     """
     threshold = int(source.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    if estimated_bytes(source) < threshold * _TYPICAL_ROW_BYTES:
+        return Groups(keys, [])
     sizes = source.groupBy(F.xxhash64(*keys).alias("group")).count().filter(F.col("count") > threshold)
-    return Groups(keys, [row["group"] for row in sizes.orderBy(F.desc("count")).take(_task_count(source))])
+    return Groups(keys, [row["group"] for row in sizes.orderBy(F.desc("count")).take(task_count(source))])
 
 
 def running(rows: DataFrame, groups: Groups, *passes: InOrder, drop_copies: bool = False) -> DataFrame:
@@ -65,18 +69,16 @@ def running(rows: DataFrame, groups: Groups, *passes: InOrder, drop_copies: bool
 
     usual = (rows.filter(~is_oversized) if groups.oversized else rows).repartition(*groups.keys)
     if drop_copies:
-        # The window's own sort puts copies side by side, which is far cheaper than `distinct`.
-        group = _window(groups.keys, passes[0])
-        usual = usual.withColumn("_first", F.row_number().over(group) == F.rank().over(group))
-        usual = usual.filter("_first").drop("_first")
+        usual = _without_ties(usual, groups.keys, passes[0])
     for each in passes:
         usual = _windowed(usual, groups.keys, each)
     if not groups.oversized:
         return usual.drop(_HASH, _UNUSED_POSITION)
 
+    # Rows that tie share a slice, so exact copies are merged before they can crowd one.
     large = rows.filter(is_oversized).distinct() if drop_copies else rows.filter(is_oversized)
     for each in passes:
-        large = _sliced(large, groups.keys, each)
+        large = _sliced(large, groups.keys, each, drop_copies and each is passes[0])
     return usual.unionByName(large).drop(_HASH, _UNUSED_POSITION)
 
 
@@ -86,15 +88,17 @@ def numbered(rows: DataFrame, groups: Groups, **orders: Sequence[Column | str])
     return positions.withColumns({name: F.col(name).cast("int") for name in orders})
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _window(keys: Sequence[str], wanted: InOrder) -> WindowSpec:
     # Sorting is fast when the first key's leading bytes differ, and server names all begin alike.
     return Window.partitionBy(_HASH, *keys).orderBy(*wanted.order)
 
 
+def _without_ties(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFrame:
+    # The window's own sort puts ties side by side, which is far cheaper than `distinct`.
+    group = _window(keys, wanted)
+    return rows.withColumn("_first", F.row_number().over(group) == F.rank().over(group)).filter("_first").drop("_first")
+
+
 def _windowed(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFrame:
     group = _window(keys, wanted)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,11 +109,12 @@ def _windowed(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFram
     })
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], wanted: InOrder) -> DataFrame:
-    ranges = rows.repartitionByRange(_task_count(rows), *keys, *wanted.order)
+def _sliced(rows: DataFrame, keys: Sequence[str], wanted: InOrder, drop_ties: bool) -> DataFrame:
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *wanted.order)
     cell = ["_slice", *keys]
+    slices = ranges.withColumn("_slice", F.spark_partition_id())
     # Range bounds are sampled, so the slices must be fixed before they are read twice.
-    local = materialize(_windowed(ranges.withColumn("_slice", F.spark_partition_id()), cell, wanted))
+    local = materialize(_windowed(_without_ties(slices, cell, wanted) if drop_ties else slices, cell, wanted))
 
     sums = {wanted.position: F.lit(1), **wanted.sums}
     totals = local.groupBy(_HASH, *cell).agg(

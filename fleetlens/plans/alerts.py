@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import concat
 from fleetlens.functions.times import moment
 from fleetlens.operators import availability, capacity
-from fleetlens.operators.documents import Section, html_cells, html_documents, html_page, html_table, section_pages
+from fleetlens.operators.documents import Section, html_cells, html_documents, html_page, html_table, section_parts
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
@@ -35,7 +35,7 @@ def run_low_disk_alert(
         order=["mount_point", "total_bytes", "available_bytes"],
         columns=["mount_point", "total_gb", "used_gb", "free_gb", "free_pct", "captured_at"],
     )
-    documents = html_documents(section_pages(readings.select("server", "subject").distinct(), {volumes: readings}))
+    documents = html_documents(section_parts(readings.select("server", "subject").distinct(), {volumes: readings}))
     alerts = Table(exports.spark, f"{output}/alerts", "as_of")
     alerts.append_new(documents.withColumn("as_of", moment(as_of)), ["server", "as_of"], {alerts.period_of(as_of)})
     return readings

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat
 from fleetlens.functions.times import midnight, moment
-from fleetlens.operators.documents import Section, html_documents, section_pages
+from fleetlens.operators.documents import Section, html_documents, section_parts
 from fleetlens.operators.retention import archival_summary, archive_cutoff, split_aged
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.session import run_together
@@ -205,6 +205,6 @@ def write_archival_report(runs: DataFrame, output: str, day: date) -> DataFrame:
     summary = store.publish("runs", archival_summary(runs, day))
     subject = concat(F.col("server"), f" - Post-Archival Summary Report ({day})")
     servers = summary.select("server", subject.alias("subject")).distinct()
-    pages = section_pages(servers, {Section("runs", "Archive runs", ["line_no"]): summary})
-    store.publish("documents", html_documents(pages))
+    parts = section_parts(servers, {Section("runs", "Archive runs", ["line_no"]): summary})
+    store.publish("documents", html_documents(parts))
     return summary

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat
 from fleetlens.operators import backups
-from fleetlens.operators.documents import Section, html_documents, section_pages
+from fleetlens.operators.documents import Section, html_documents, section_parts
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
@@ -44,5 +44,5 @@ def run_backup_report(exports: Exports, output: str, as_of: datetime) -> DataFra
     }
     servers = databases.select("server").union(progress.select("server")).union(tasks.select("server")).distinct()
     subject = concat(F.col("server"), " : Internal Backup Status Report")
-    store.publish("documents", html_documents(section_pages(servers.withColumn("subject", subject), sections)))
+    store.publish("documents", html_documents(section_parts(servers.withColumn("subject", subject), sections)))
     return progress

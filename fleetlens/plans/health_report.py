@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.logic import label_of
 from fleetlens.functions.text import concat
 from fleetlens.operators import backups, capacity, hosts, jobs, logs, replication, slow_queries, waits
-from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_pages
+from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_parts
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.session import run_together
 from fleetlens.sources.exports import Exports
@@ -92,6 +92,6 @@ def run_health_report(exports: Exports, output: str, as_of: datetime, extra: Col
     client = F.coalesce("client", F.lit("ClientName"))
     subject = concat(client, " Database Server Health Check Report (", F.col("server"), ")")
     servers = exports["fleet_servers"].select("server", subject.alias("subject"))
-    pages = store.publish("sections", section_pages(servers, dict(zip(sections, stored))))
-    store.publish("documents", html_documents(pages))
-    return pages
+    parts = store.publish("sections", section_parts(servers, dict(zip(sections, stored))))
+    store.publish("documents", html_documents(parts))
+    return parts

@@ -21,8 +21,8 @@ def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFram
     """Digest the last hour's error-log entries as XML."""
     exports.require("fleet_servers", "log_lines")
     lines = digests.error_xml_lines(logs.recent_error_log(exports["log_lines"], as_of))
-    pages = digests.digest_pages(lines, exports["fleet_servers"], digests.ERROR_DIGEST)
-    return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", pages)
+    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.ERROR_DIGEST)
+    return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", parts)
 
 
 def run_event_digest(
@@ -43,7 +43,7 @@ def run_event_digest(
         .agg(F.count_distinct("captured_at", "line_no").alias("line_count"))
     )
     return ReportStore(exports.spark, output, as_of, grain="hour").publish_all({
-        "documents": digests.digest_pages(lines, exports["fleet_servers"], digests.EVENT_DIGEST),
+        "documents": digests.digest_parts(lines, exports["fleet_servers"], digests.EVENT_DIGEST),
         "unparsed_lines": unparsed,
     })["documents"]
 
@@ -52,5 +52,5 @@ def run_job_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
     """Digest the last hour's job steps as JSON."""
     exports.require("fleet_servers", "agent_jobs", "job_history")
     lines = digests.job_json_lines(jobs.job_step_log(exports["job_history"], exports["agent_jobs"], as_of))
-    pages = digests.digest_pages(lines, exports["fleet_servers"], digests.JOB_DIGEST)
-    return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", pages)
+    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.JOB_DIGEST)
+    return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", parts)

@@ -11,7 +11,7 @@ from fleetlens.functions.numbers import size_label
 from fleetlens.functions.text import concat
 from fleetlens.functions.times import moment
 from fleetlens.operators import growth
-from fleetlens.operators.documents import Section, html_documents, section_pages
+from fleetlens.operators.documents import Section, html_documents, section_parts
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.sources.exports import Exports
 
@@ -55,5 +55,5 @@ def run_size_report(
     servers = growth.date_lists(growth.recent_dates(snapshots.filter(F.col("captured_at") <= moment(as_of)), dates))
     subject = concat(F.col("server"), f" Database and Table Size Report | {as_of:%d-%m-%Y}")
     labelled = {each: stored[each.name].withColumn("sizes", size_labels()) for each in sections}
-    store.publish("documents", html_documents(section_pages(servers.withColumn("subject", subject), labelled)))
+    store.publish("documents", html_documents(section_parts(servers.withColumn("subject", subject), labelled)))
     return stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.models import forecasts
 from fleetlens.operators import availability, hosts
-from fleetlens.operators.documents import Layout, join_pages
+from fleetlens.operators.documents import join_parts
 from fleetlens.plans.alerts import run_availability_alerts
 from fleetlens.plans.collectors import collect_counter
 from fleetlens.plans.cpu_rollup import merge_cpu_rollup
@@ -22,13 +22,16 @@ from fleetlens.sources.exports import Exports
 FEED_TOLERANCES = {"wait_stats": timedelta(hours=3), "host_polls": timedelta(hours=1)}
 
 
+def _shown_sections(parts: DataFrame) -> DataFrame:
+    section = ["server", "section_no", "section_name"]
+    counts = F.sum("line_count").alias("row_count"), F.sum("flagged_rows").alias("flagged_rows")
+    whole = join_parts(parts.filter(F.col("body") != ""), [*section, "subject"], *counts)
+    return whole.select(*section, "row_count", "flagged_rows", "subject", F.col("body").alias("html"))
+
+
 def health_check_report(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The morning health check: each server's sections with their row counts and HTML."""
-    pages = run_health_report(Exports(spark, folder), work_folder(spark, "health-report"), as_of)
-    section = ["server", "section_no", "section_name"]
-    return join_pages(pages, [*section, "subject"], Layout(), F.sum("flagged_rows").alias("flagged_rows")).select(
-        *section, F.col("line_count").alias("row_count"), "flagged_rows", "subject", F.col("body").alias("html")
-    )
+    return _shown_sections(run_health_report(Exports(spark, folder), work_folder(spark, "health-report"), as_of))
 
 
 def service_uptime(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.models import log_templates
-from fleetlens.operators import digests, logs
-from fleetlens.operators.documents import join_pages
+from fleetlens.operators import logs
+from fleetlens.operators.documents import join_parts
 from fleetlens.plans import log_digests
 from fleetlens.plans.ingest import load_event_log
 from fleetlens.queries.defaults import AS_OF
@@ -16,26 +17,26 @@ from fleetlens.session import work_folder
 from fleetlens.sources.exports import Exports
 
 
-def _whole(pages: DataFrame, digest: digests.Digest, count: str) -> DataFrame:
-    return join_pages(pages, ["server", "subject"], digest.layout).withColumnRenamed("line_count", count)
+def _whole(parts: DataFrame, count: str) -> DataFrame:
+    return join_parts(parts, ["server", "subject"], F.sum("line_count").alias(count))
 
 
 def error_log_digest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each server's XML digest of the last hour's error log."""
-    pages = log_digests.run_error_digest(Exports(spark, folder), work_folder(spark, "error-digest"), as_of)
-    return _whole(pages, digests.ERROR_DIGEST, "entry_count")
+    parts = log_digests.run_error_digest(Exports(spark, folder), work_folder(spark, "error-digest"), as_of)
+    return _whole(parts, "entry_count")
 
 
 def event_log_digest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each server's text digest of the last hour's database-related events."""
-    pages = log_digests.run_event_digest(Exports(spark, folder), work_folder(spark, "event-digest"), as_of)
-    return _whole(pages, digests.EVENT_DIGEST, "event_count")
+    parts = log_digests.run_event_digest(Exports(spark, folder), work_folder(spark, "event-digest"), as_of)
+    return _whole(parts, "event_count")
 
 
 def job_log_digest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each server's JSON digest of the last hour's job steps."""
-    pages = log_digests.run_job_digest(Exports(spark, folder), work_folder(spark, "job-digest"), as_of)
-    return _whole(pages, digests.JOB_DIGEST, "step_count")
+    parts = log_digests.run_job_digest(Exports(spark, folder), work_folder(spark, "job-digest"), as_of)
+    return _whole(parts, "step_count")
 
 
 def recent_error_log(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.times import day_start, hour_start
 from fleetlens.operators import digests, jobs, logs
-from fleetlens.operators.documents import Layout, join_pages, paginate
+from fleetlens.operators.documents import Layout, fold_parts, join_parts
 from fleetlens.operators.keyed import attach
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
@@ -26,7 +26,7 @@ DIGESTS = (digests.ERROR_DIGEST, digests.EVENT_DIGEST, digests.JOB_DIGEST)
 def stream_log_digest(
     log_lines: DataFrame, job_history: DataFrame, agent_jobs: DataFrame, output: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each distinct entry in table `entries`, and rebuild the pages of its hour in table `digests`.
+    """Keep each distinct entry in table `entries`, and rebuild the parts of its hour in table `digests`.
 
     `log_lines` and `job_history` are streams; `agent_jobs` is static.
     """
@@ -45,19 +45,18 @@ def stream_log_digest(
         entries.append_new(arrived, [*DIGEST, "position"], periods)
 
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
-        pages = paginate(stored_groups(entries, arrived, DIGEST, periods), DIGEST, ["position"], _own_layout(), *span)
-        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(pages, DIGEST)
+        lines, changed = stored_groups(entries, arrived, DIGEST, periods), arrived.select(*DIGEST).distinct()
+        parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=entries.read(periods))
+        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(parts.drop("closes", "is_empty"), DIGEST)
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
     return start(stream, output, step, every)
 
 
-def whole_digests(pages: DataFrame) -> DataFrame:
-    """The pages of table `digests` joined into one document per server, log and hour."""
+def whole_digests(parts: DataFrame) -> DataFrame:
+    """The parts of table `digests` joined into one document per server, log and hour."""
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    return join_pages(pages, DIGEST, _own_layout(), *span).select(
-        *DIGEST, F.col("line_count").alias("entry_count"), "first_at", "last_at", "body"
-    )
+    return join_parts(parts, DIGEST, F.sum("line_count").alias("entry_count"), *span)
 
 
 def _own_layout() -> Layout:

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from fleetlens import build_session
-from fleetlens.operators.documents import PAGE_LINES
+from fleetlens.operators.documents import PART_BYTES
 from fleetlens.operators.ordered import HOT_GROUP_ROWS
 from tests.fleet import Fleet
 
@@ -66,6 +66,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def small_limits(configure) -> None:
-    """Make test-sized groups count as oversized, and test-sized documents span pages."""
+    """Make test-sized groups count as oversized, and test-sized documents have many parts."""
     configure(HOT_GROUP_ROWS, 2)
-    configure(PAGE_LINES, 3)
+    configure(PART_BYTES, 300)

@@ -2,8 +2,12 @@ import json
 from datetime import datetime
 from xml.etree import ElementTree
 
+import pytest
+from pyspark.sql import functions as F
+
 from fleetlens.operators import digests, jobs, logs
-from fleetlens.operators.documents import join_pages
+from fleetlens.operators.documents import PART_BYTES, join_parts
+from fleetlens.operators.ordered import HOT_GROUP_ROWS
 from tests.fleet import NOW, ago, started, values
 
 
@@ -39,20 +43,29 @@ def test_messages_survive_whole_in_another_time_format(fleet):
     assert values(parsed, "event_at", "message") == [(datetime(2025, 3, 9, 19, 5, 9), message)]
 
 
-def test_every_page_of_a_digest_is_a_document_and_none_loses_a_line(fleet, small_limits):
+def test_a_digest_in_parts_is_one_document_and_loses_no_line(fleet, small_limits):
     texts = [f"<entry> & {number}\r" for number in range(8)]
     rows = [{"logged_at": ago(minutes=30 - number), "line_text": text} for number, text in enumerate(texts)]
     lines = digests.error_xml_lines(logs.recent_error_log(fleet("log_lines", *rows, *rows), NOW))
-    pages = digests.digest_pages(lines, fleet("fleet_servers", {}, {"server": "quiet"}), digests.ERROR_DIGEST)
+    parts = digests.digest_parts(lines, fleet("fleet_servers", {}, {"server": "quiet"}), digests.ERROR_DIGEST)
+
+    busy = [body for _, body in values(parts.filter("server = 'a'"), "part_no", "body")]
+    whole = dict(values(join_parts(parts, ["server"]), "server", "body"))
+    assert len(busy) > 1
+    assert whole == {"a": "".join(busy), "quiet": "No errors found in last hour."}
+    assert [element.text for element in ElementTree.fromstring(whole["a"]).iter("Text")] == texts
 
-    def entries(body):
-        return [element.text for element in ElementTree.fromstring(body).iter("Text")]
 
-    busy = values(pages.filter("server = 'a'"), "page_no", "body")
-    whole = dict(values(join_pages(pages, ["server"], digests.ERROR_DIGEST.layout), "server", "body"))
-    assert [entries(body) for _, body in busy] == [texts[:3], texts[3:6], texts[6:]]
-    assert entries(whole["a"]) == texts
-    assert whole["quiet"] == "No errors found in last hour."
+@pytest.mark.parametrize("digest", [digests.ERROR_DIGEST, digests.EVENT_DIGEST, digests.JOB_DIGEST])
+@pytest.mark.parametrize("part_bytes", [1, 1000, 10**9])
+def test_a_long_digest_is_the_same_text_at_every_part_size(spark, fleet, configure, digest, part_bytes):
+    configure(PART_BYTES, part_bytes)
+    configure(HOT_GROUP_ROWS, part_bytes)
+    columns = {"server": F.lit("a"), "position": F.col("id"), "text": F.format_string("é%d", "id")}
+    parts = digests.digest_parts(spark.range(10_001).withColumns(columns), fleet("fleet_servers", {}), digest)
+    bodies, layout = [row.body for row in sorted(parts.collect())], digest.layout
+    assert "".join(bodies) == layout.opening + layout.separator.join(f"é{n}" for n in range(10_001)) + layout.closing
+    assert max(len(body.encode()) for body in bodies) < 1.4 * part_bytes + 30
 
 
 def test_job_digest_is_newest_first_without_unknown_members(fleet):
@@ -60,7 +73,7 @@ def test_job_digest_is_newest_first_without_unknown_members(fleet):
         "job_history", started(ago(minutes=9), step_no=1, message='tab\t"é"/'), started(NOW, step_no=2, run_status=9)
     )
     steps = jobs.job_step_log(history, fleet("agent_jobs", {"steps": [{"step_no": 1, "step_name": "Load"}]}), NOW)
-    page = digests.digest_pages(digests.job_json_lines(steps), fleet("fleet_servers", {}), digests.JOB_DIGEST).first()
+    page = digests.digest_parts(digests.job_json_lines(steps), fleet("fleet_servers", {}), digests.JOB_DIGEST).first()
     newest, oldest = json.loads(page.body)["AgentJobLogs"]
     assert page.subject == " | a | MSSQL | SQL Agent Job Logs (Last 1 Hour)"
     assert newest == {"JobName": "Nightly", "RunDateTime": "2025-03-10T08:00:00"}

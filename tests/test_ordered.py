@@ -65,3 +65,11 @@ def test_a_join_to_a_summary_is_split_when_skewed(spark, configure):
 
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("threshold", [0, 1000])
+def test_rows_that_tie_count_once_in_groups_of_any_size(spark, configure, threshold):
+    configure(HOT_GROUP_ROWS, threshold)
+    rows = frame(spark, "key string, at int, value int", [("a", 1, 1), ("a", 1, 2), ("a", 2, 3)])
+    result = running(rows, groups_of(rows, ["key"]), InOrder(["at"], position="n"), drop_copies=True)
+    assert sorted((row.at, row.n) for row in result.collect()) == [(1, 1), (2, 2)]

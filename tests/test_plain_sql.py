@@ -21,7 +21,7 @@ def test_query_matches_its_statement(spark, sample_folder, name):
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_slicing_groups_and_paging_documents_change_nothing(spark, sample_folder, small_limits, name):
+def test_slicing_groups_and_splitting_documents_change_nothing(spark, sample_folder, small_limits, name):
     assert_matches_sql(QUERIES[name](spark, sample_folder), statement(name), sample_folder)
 
 

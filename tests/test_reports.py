@@ -5,7 +5,7 @@ from xml.etree import ElementTree
 import pytest
 
 from fleetlens import Exports, Table
-from fleetlens.operators.documents import RED, Section, html_documents, section_pages
+from fleetlens.operators.documents import PART_BYTES, RED, Section, html_documents, section_parts
 from fleetlens.plans import alerts, archival, backup_report, health_report, log_digests, size_report
 from fleetlens.queries.plain_sql import statement
 from tests.comparison import assert_matches_sql
@@ -42,18 +42,29 @@ def stored(spark, output):
     return lambda name: Table(spark, f"{output}/{name}").read()
 
 
-def test_long_sections_continue_on_further_pages(spark, small_limits):
-    rows = frame(spark, "server string, n int, note string", [("a", n, "<b>&" if n == 2 else None) for n in range(5)])
+def test_a_long_report_is_the_same_document_at_every_part_size(spark, small_limits, configure):
+    notes = [("a", n, "<b>&" if n == 2 else None) for n in range(10_001)]
+    rows = frame(spark, "server string, n int, note string", notes)
     sections = {
+        Section("absent_first", "Absent", when_empty=None): rows.limit(0),
         Section("long", "Long", order=["n"]): rows,
-        Section("absent", "Absent", when_empty=None): rows.limit(0),
         Section("empty", "Empty", columns=["n"], when_empty="All quiet."): rows.limit(0),
+        Section("short", "Short", order=["n"], columns=["n"]): rows.filter("n < 2"),
+        Section("absent_last", "Absent", when_empty=None): rows.limit(0),
     }
-    pages = section_pages(frame(spark, "server string, subject string", [("a", "R&D")]), sections)
-    (_, first), (_, second) = values(html_documents(pages), "page_no", "body")
-    assert tables_in(first) == [[["N", "Note"], ["0", None], ["1", None], ["2", "<b>&"]], [["N"]]]
-    assert tables_in(second) == [[["N", "Note"], ["3", None], ["4", None]]]
-    assert "All quiet." in first
+
+    def bodies(part_bytes):
+        configure(PART_BYTES, part_bytes)
+        parts = section_parts(frame(spark, "server string, subject string", [("a", "R&D")]), sections)
+        return [row.body for row in sorted(html_documents(parts).collect())]
+
+    (whole,) = bodies(10**9)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    split = bodies(20)
+    assert len(split) > 10_000 and "".join(split) == whole
+    long_table = [["N", "Note"], *([str(n), note] for _, n, note in notes)]
+    assert tables_in(whole) == [long_table, [["N"]], [["N"], ["0"], ["1"]]]
+    assert whole.count("All quiet.") == 1 and "Absent" not in whole
 
 
 def test_health_report_shows_every_row_of_every_section(spark, sample_folder, output, stored):
@@ -70,7 +81,7 @@ def test_health_report_shows_every_row_of_every_section(spark, sample_folder, ou
             f"SELECT server, {number}, '{name}', count(s.server), count(*) FILTER ({flag})"
             f" FROM fleet_servers {join} ({statement(name)}) s(server) USING (server) GROUP BY server"
         )
-    shown = sections.select("server", "section_no", "section_name", "line_count", "flagged_rows")
+    shown = sections.filter("body <> ''").select("server", "section_no", "section_name", "line_count", "flagged_rows")
     assert_matches_sql(shown, " UNION ALL ".join(counts), sample_folder)
     assert_matches_sql(stored("head_blockers").drop("as_of"), statement("head_blockers"), sample_folder)
 
