@@ -49,8 +49,10 @@ OPTIONS: dict[str, dict] = {
     "files": {"help": "path of the input files"},
     "free_pct": {"type": float, "help": "headroom to leave, as a percentage of the used space"},
     "grain": {"choices": GRAINS, "help": "length of the periods that the table is split into"},
+    "histories": {"help": "output folder of the wait and counter collectors"},
     "ignore": {"nargs": "*", "help": "wait types to ignore in place of the benign ones"},
     "job": {"choices": STREAMS, "help": "streaming job"},
+    "label": {"help": "name that the report's subject starts with"},
     "min_free_pct": {"type": float, "help": "free percentage under which a volume alerts"},
     "minimums": {"nargs": "+", "type": minimum, "metavar": "NAME=N", "help": f"any of {', '.join(MINIMUMS)}"},
     "months": {"type": int, "help": "calendar months that stay in the table"},
@@ -70,6 +72,7 @@ OPTIONS: dict[str, dict] = {
     "time_column": {"help": "column that tells a row's age"},
     "time_format": {"help": "Spark pattern of the event times"},
     "top": {"type": int, "help": "length of the top lists"},
+    "until": {"type": utc_time, "help": "ISO time after which rows are left for a later run"},
     "value": {"help": "name of the column for the counter's value"},
     "window": {"nargs": 2, "type": time.fromisoformat, "metavar": ("FROM", "TO"), "help": "local times of day"},
 }
@@ -85,7 +88,6 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name == "exports":
                 command.add_argument("--exports", required=True, help="folder of the exports")
                 command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="their file format")
-                command.add_argument("--since", type=date.fromisoformat, help="skip older date partitions")
             elif parameter.name != "spark":
                 flag, is_required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
                 command.add_argument(flag, required=is_required, default=parameter.default, **OPTIONS[parameter.name])
@@ -96,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     function, spark = COMMANDS[arguments.pop("command")], build_session()
     if "exports" in arguments:
-        arguments["exports"] = Exports(spark, arguments["exports"], arguments.pop("format"), arguments.pop("since"))
+        arguments["exports"] = Exports(spark, arguments["exports"], arguments.pop("format"))
     else:
         arguments["spark"] = spark
     function(**arguments)

@@ -6,12 +6,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import capacity, jobs
+from fleetlens.operators.logs import EVENT_TIME_FORMAT
 from fleetlens.operators.snapshot import DEFAULT_ORDER, Minimums, Sleeping, SnapshotOptions
 from fleetlens.plans import (
-    alerts, archival, backup_report, collectors, cpu_rollup, health_report, ingest, log_digests,
+    alerts, archival, backup_report, collectors, cpu_rollup, findings, health_report, ingest, layout, log_digests,
     session_history, size_report,
 )
 from fleetlens.plans.report_store import ReportStore
@@ -39,10 +40,19 @@ STREAMS = {
 def run_query(exports: Exports, query: str, as_of: datetime, output: str | None = None) -> None:
     """Run a ready-made query; write its result to a new Parquet folder, or show its first rows."""
     if exports != Exports(exports.spark, exports.folder):
-        raise ValueError("Ready-made queries read whole Parquet exports; --format and --since do not apply.")
+        raise ValueError("Ready-made queries read Parquet exports; --format does not apply.")
     timing = {"as_of": as_of, "day": as_of.date()}
     accepted = inspect.signature(QUERIES[query]).parameters
     result = QUERIES[query](exports.spark, exports.folder, **{key: timing[key] for key in timing if key in accepted})
+    _write_or_show(result, output)
+
+
+def review_session_history(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """List the last state of every request in a history of expert snapshots."""
+    _write_or_show(session_history.review_sessions(spark, table), output)
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -55,6 +65,15 @@ def run_stream(exports: Exports, job: str, output: str, every: timedelta | None
     start(*map(exports.stream, streamed), *(exports[name] for name in static), output, every).awaitTermination()
 
 
+def partition_exports(
+    exports: Exports, output: str, every: timedelta | None = None, time_format: str = EVENT_TIME_FORMAT
+) -> None:
+    """Copy new files of the exports that are read by time window into date partitions."""
+    running = [layout.partition_export(exports, name, output, every, time_format) for name in layout.DATED_EXPORTS]
+    for query in running:
+        query.awaitTermination()
+
+
 def take_session_snapshot(
     exports: Exports,
     output: str,
@@ -123,9 +142,12 @@ def compact_table(spark: SparkSession, table: str) -> None:
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "health-report": health_report.run_health_report,
+    "daily-cycle": health_report.run_daily_cycle,
+    "update-findings": findings.update_findings,
     "size-report": size_report.run_size_report,
     "backup-report": backup_report.run_backup_report,
     "archival-report": archival.run_archival_report,
+    "audit-report": archival.run_audit_report,
     "error-digest": log_digests.run_error_digest,
     "event-digest": log_digests.run_event_digest,
     "job-digest": log_digests.run_job_digest,
@@ -134,6 +156,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "blackout-watch": watch_blackout,
     "shrink-candidates": list_shrink_candidates,
     "session-snapshot": take_session_snapshot,
+    "review-sessions": review_session_history,
     "collect-waits": collectors.collect_waits,
     "collect-counter": collectors.collect_counter,
     "collect-job-runs": collectors.archive_job_runs,
@@ -143,6 +166,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge-cpu-rollup": cpu_rollup.merge_cpu_rollup,
     "load-events": ingest.load_event_log,
     "load-polls": ingest.ingest_polls,
+    "partition-exports": partition_exports,
     "import-table": import_table,
     "archive": archive_table,
     "expire": expire_table,

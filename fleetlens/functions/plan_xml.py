@@ -14,7 +14,15 @@ PARAMETER_PATH = (
 )
 PARAMETER_ATTRIBUTES = ("Column", "ParameterDataType", "ParameterCompiledValue", "ParameterRuntimeValue")
 
-_XML_DECLARATION = r"^\uFEFF?(?:<\?xml\s[^>]*\?>)?"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_REMARKS = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
+_DOCTYPE = rf"""<!DOCTYPE\s(?:[^>\["']|{_QUOTED})*+(?:\[(?:<!--.*?-->|[^\]"']|{_QUOTED})*+\]\s*+)?>"""
+_PROLOG = rf"(?s)^\x{{FEFF}}?(?:<\?xml\s[^>]*\?>)?(?:({_REMARKS}){_DOCTYPE})?"
+
+# A wanted name in another case. Attribute values are matched too, but only so that their insides are skipped.
+_NAMES = "|".join([*PARAMETER_PATH, *PARAMETER_ATTRIBUTES])
+_MISCASED = rf"""(=\s*+(?:"[^"<]*+"|'[^'<]*+'))|([</:\s])(?!(?:{_NAMES})[\s/>=])((?i:{_NAMES}))(?=[\s/>=])"""
+
 _OPTIONS = {
     "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
@@ -47,9 +55,9 @@ def plan_parameters(plan_xml: Column) -> Column:
 
     `from_xml` neither checks the root's name nor looks past its end, so the plan is parsed inside
     an outer element, where a wrong root or trailing junk shows. It also ignores the case of names,
-    so text that does not spell the root exactly is set aside first.
+    so a name that only looks like a wanted one is first written twice, which makes it a stranger.
     """
-    content = F.when(plan_xml.contains(PARAMETER_PATH[0]), F.regexp_replace(plan_xml, _XML_DECLARATION, ""))
+    content = F.regexp_replace(F.regexp_replace(plan_xml, _PROLOG, "$1"), _MISCASED, "$1$2$3$3")
     wrapped = concat("<plan-export>", content, "</plan-export>")
     nodes = F.filter(F.array(F.from_xml(wrapped, _document_schema(), _OPTIONS)), _has_one_root)
     for element in PARAMETER_PATH:

@@ -37,11 +37,6 @@ def plus(at: Column, count: Column, unit: timedelta) -> Column:
     return F.try_add(at, F.try_multiply(F.lit(unit), count))
 
 
-def to_instant(at: Column) -> Column:
-    """A zone-less UTC time as the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds((at - moment(EPOCH)).cast("decimal(19,6)"))
-
-
 def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
 

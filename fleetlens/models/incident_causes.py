@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat
-from fleetlens.functions.times import hour_start, moment, plus, seconds_between, within
+from fleetlens.functions.times import EPOCH, hour_start, moment, plus, seconds_between
 from fleetlens.models.log_templates import message_shape
 from fleetlens.operators import availability, hosts, jobs, logs, slow_queries, waits
 from fleetlens.operators.hosts import SERVER_HOUR
 from fleetlens.operators.keyed import attach, top_per_key
+from fleetlens.operators.windows import recent
 from fleetlens.session import materialize
 
 SUSPECT = ["cause_kind", "cause"]
@@ -30,13 +31,20 @@ PRIOR_HOURS = 3
 SECONDS_PER_SIGHTING = 600
 
 
+def observed_window(wait_stats: DataFrame, polls: DataFrame) -> tuple[datetime, float]:
+    """The end and the length in hours of a window of whole hours that holds every capture and poll."""
+    hours = wait_stats.select("captured_at").union(polls.select("captured_at")).select(hour_start(F.col("captured_at")))
+    first, last = (hour or EPOCH for hour in hours.agg(F.min(hours[0]), F.max(hours[0])).first())
+    return last + HOUR, (last + HOUR - first) / HOUR
+
+
 def graded_hours(wait_stats: DataFrame, polls: DataFrame, as_of: datetime, hours: float) -> DataFrame:
     """Every observed server hour with its `symptoms`: resources that need action, or `outage`. Empty if none."""
     red = F.array(*(F.when(level == waits.ACTION, name) for name, level in waits.resource_levels().items()))
     from_waits = waits.recent_wait_health(wait_stats, as_of, hours).select(
         *SERVER_HOUR, F.explode(red).alias("symptom")
     )
-    from_probes = polls.filter(within("captured_at", as_of, hours)).select(
+    from_probes = recent(polls, "captured_at", as_of, hours).select(
         "server", hour_start(F.col("captured_at")), F.when(availability.probe_status() != availability.UP, "outage")
     )
     symptoms = F.array_join(F.sort_array(F.collect_set("symptom")), ", ")
@@ -56,10 +64,7 @@ def hourly_suspects(
     window_start, window_end = moment(as_of - timedelta(hours=hours)), moment(as_of)
 
     def seen(rows: DataFrame, at: str, kind: str, cause: Column) -> DataFrame:
-        return (
-            rows.filter(within(at, as_of, hours))
-            .select("server", hour_start(F.col(at)), F.lit(kind), cause, F.lit(1.0))
-        )
+        return recent(rows, at, as_of, hours).select("server", hour_start(F.col(at)), F.lit(kind), cause, F.lit(1.0))
 
     def lasting(rows: DataFrame, ended_at: Column, kind: str, cause: Column) -> DataFrame:
         start, end, hour = F.col("start"), F.col("end"), F.col("hour_start")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.logic import label_of
 from fleetlens.functions.numbers import percentage
 from fleetlens.functions.text import concat
-from fleetlens.functions.times import moment, seconds_between, slot_number, within
+from fleetlens.functions.times import moment, seconds_between, slot_number
 from fleetlens.operators import jobs
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.operators.ordered import InOrder, groups_of, running
 from fleetlens.operators.slow_queries import blocker_sightings
+from fleetlens.operators.windows import on_dates, recent
 
 UP, SERVER_DOWN, ENGINE_DOWN = "UP", "SERVER DOWN", "SQL SERVER DOWN"
 
@@ -86,7 +87,8 @@ def collector_gaps(
     """
     at = F.col("captured_at")
     slots = (
-        captures.filter(at.between(moment(start), moment(end)))
+        on_dates(captures, start, end)
+        .filter(at.between(moment(start), moment(end)))
         .groupBy("server", slot_number(at, tolerance))
         .agg(F.min(at).alias("gap_end"), F.max(at).alias("last_at"))
         .join(servers, "server", "left_semi")
@@ -120,7 +122,7 @@ def client_scorecard(
 ) -> DataFrame:
     """Availability, failed job runs and blocker sightings per listed server, per client and for the fleet."""
     probed = (
-        availability_status(polls.filter(within("captured_at", as_of, hours)))
+        availability_status(recent(polls, "captured_at", as_of, hours))
         .groupBy("server")
         .agg(F.count("*").alias("polls"), F.count_if(F.col("status") != UP).alias("down_polls"))
     )
@@ -130,8 +132,7 @@ def client_scorecard(
         .agg(F.count("*").alias("failed_runs"))
     )
     blocked = (
-        blocker_sightings(slow_queries)
-        .filter(within("logged_at", as_of, hours))
+        recent(blocker_sightings(slow_queries), "logged_at", as_of, hours)
         .groupBy("server")
         .agg(F.count("*").alias("blocker_sightings"))
     )

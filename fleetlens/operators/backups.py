@@ -12,10 +12,11 @@ from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import BYTES_PER_GB, BYTES_PER_MB, rounded_ratio
 from fleetlens.functions.text import mentions
 from fleetlens.functions.times import midnight, moment, plus, seconds_between
-from fleetlens.operators.keyed import attach, first_per_key, latest_capture
+from fleetlens.operators.keyed import attach, broadcast_if_small, first_per_key, latest_capture
 from fleetlens.operators.ordered import InOrder, groups_of, running
 from fleetlens.operators.sessions import distinct_sessions, with_database
-from fleetlens.operators.statements import with_statement
+from fleetlens.operators.statements import BATCH, with_statement
+from fleetlens.session import store
 
 FULL, DIFFERENTIAL, LOG = "D", "I", "L"
 DATABASE = ["server", "database_key"]
@@ -23,6 +24,11 @@ DATABASE = ["server", "database_key"]
 # The administrators' own database, which is not expected to be backed up.
 ADMIN_DATABASES = ("DBADB",)
 
+_PROGRESS = [
+    *BATCH, "session_id", "captured_at", "database_id", "start_time", "request_status", "command", "percent_complete",
+    "elapsed_ms", "remaining_ms", "start_offset", "end_offset",
+]
+
 
 def usable_backups(admin_log: DataFrame, as_of: datetime) -> DataFrame:
     """The backups finished by `as_of` whose media still exists, keyed by lower-case database name."""
@@ -148,8 +154,10 @@ def restore_chains(admin_log: DataFrame, as_of: datetime) -> DataFrame:
 def backup_progress(captures: DataFrame, plan_cache: DataFrame, databases: DataFrame, as_of: datetime) -> DataFrame:
     """The backups running in each server's latest session capture, with progress and expected finish."""
     running_backups = distinct_sessions(latest_capture(captures, as_of).filter(mentions(F.col("command"), "BACKUP")))
-    remaining_ms = F.col("remaining_ms")
-    return with_statement(with_database(running_backups, databases), plan_cache).select(
+    running_backups, remaining_ms = store(running_backups.select(*_PROGRESS), "backups"), F.col("remaining_ms")
+    # Few batches belong to a backup, so the others are dropped before their texts are shuffled.
+    batches = plan_cache.join(broadcast_if_small(running_backups.select(*BATCH)), BATCH, "left_semi")
+    return with_statement(with_database(running_backups, databases), batches).select(
         "server",
         "session_id",
         "start_time",

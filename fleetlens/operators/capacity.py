@@ -111,20 +111,31 @@ def _usage_measures(limit_pct: float) -> list[Column]:
     ]
 
 
-def _mounted_files(capture: DataFrame) -> DataFrame:
-    return database_files(capture).dropna(subset="mount_point").distinct()
+def mounted_files(snapshots: DataFrame, as_of: datetime) -> DataFrame:
+    """The distinct files with a volume in each server's latest capture."""
+    return database_files(latest_capture(snapshots, as_of)).dropna(subset="mount_point").distinct()
 
 
 def temp_file_usage(snapshots: DataFrame, as_of: datetime, limit_pct: float = 80) -> DataFrame:
     """Size, fill, disk space and growth settings of each file of the temporary database."""
-    files = _mounted_files(latest_capture(snapshots, as_of).filter(F.col("database_name") == "tempdb"))
-    return files.select("server", "file_id", "file_name", *_usage_measures(limit_pct))
+    return usage_of_temp_files(mounted_files(snapshots, as_of), limit_pct)
 
 
 def user_file_usage(snapshots: DataFrame, databases: DataFrame, as_of: datetime, limit_pct: float = 80) -> DataFrame:
     """Size, fill, disk space and growth settings of each file of the online user databases."""
+    return usage_of_user_files(mounted_files(snapshots, as_of), databases, limit_pct)
+
+
+def usage_of_temp_files(files: DataFrame, limit_pct: float = 80) -> DataFrame:
+    """`temp_file_usage` from `mounted_files`."""
+    temporary = files.filter(F.col("database_name") == "tempdb")
+    return temporary.select("server", "file_id", "file_name", *_usage_measures(limit_pct))
+
+
+def usage_of_user_files(files: DataFrame, databases: DataFrame, limit_pct: float = 80) -> DataFrame:
+    """`user_file_usage` from `mounted_files`."""
     online = databases.filter((F.col("database_id") > 4) & (F.col("state") == "ONLINE"))
-    files = _mounted_files(latest_capture(snapshots, as_of)).join(online, ["server", "database_id"], "left_semi")
+    files = files.join(online, ["server", "database_id"], "left_semi")
     file_type = label_of(F.col("file_type"), {0: "DATA", 1: "LOG"}).alias("file_type")
     return files.select(*FILE, "file_name", file_type, *_usage_measures(limit_pct))
 

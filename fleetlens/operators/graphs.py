@@ -54,7 +54,7 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     # A walk longer than the number of links has covered its whole cycle; walks that end drop out.
     length = 1
-    while length <= most_links:
+    while length <= most_links and not walks.isEmpty():
         ahead = walks.select(
             *scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead")
         )

@@ -32,15 +32,20 @@ def date_lists(dates: DataFrame) -> DataFrame:
 
 
 def size_trends(
-    snapshots: DataFrame, as_of: datetime, n: int = 5, exclude: Collection[str] = UNTRACKED_DATABASES
+    snapshots: DataFrame,
+    as_of: datetime,
+    n: int = 5,
+    exclude: Collection[str] = UNTRACKED_DATABASES,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
     """Every database and table of a server's newest date, with its size on each of the last `n` dates.
 
     `dates` and `sizes_mb` are parallel arrays, oldest first, and a day's last snapshot counts.
-    Databases and tables (`is_table`) are ranked separately per server by their newest size.
+    Databases and tables (`is_table`) are ranked separately per server by their newest size. A caller
+    that has the `recent_dates` already passes them as `dates`.
     """
     known = snapshots.filter(F.col("captured_at") <= moment(as_of))
-    dates = broadcast_if_small(recent_dates(known, n))
+    dates = broadcast_if_small(recent_dates(known, n) if dates is None else dates)
     tracked = (
         known.filter(~F.lower("database_name").isin([name.lower() for name in exclude]))
         .withColumn("capture_date", F.col("captured_at").cast("date"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import array_total, quotient
 from fleetlens.functions.text import folded, mentions
-from fleetlens.functions.times import hour_start, slot_number, within
+from fleetlens.functions.times import hour_start, slot_number
 from fleetlens.operators.keyed import CAPTURE, for_every_server
+from fleetlens.operators.windows import recent
 
 PLE_OBJECT = "SQLServer:Buffer Manager"
 PLE_COUNTER = "Page life expectancy"
@@ -83,14 +84,20 @@ def poll_metrics(polls: DataFrame) -> DataFrame:
     )
 
 
-def _recent_values(polls: DataFrame, metric: str, as_of: datetime, hours: float) -> DataFrame:
-    recent = poll_metrics(polls.filter(within("captured_at", as_of, hours)))
-    return recent.groupBy(*CAPTURE).agg(F.max(metric).alias(metric)).dropna(subset=metric)
+def recent_metrics(polls: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
+    """The distinct `poll_metrics` of a window."""
+    metrics = poll_metrics(recent(polls, "captured_at", as_of, hours))
+    return metrics.groupBy(*CAPTURE).agg(*(F.max(name).alias(name) for name in ("total_cpu", "ple")))
 
 
 def cpu_summary(polls: DataFrame, servers: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
     """Extremes and truncated mean of total CPU per server, and how often it sat at its maximum."""
-    histogram = _recent_values(polls, "total_cpu", as_of, hours).groupBy("server", "total_cpu").count()
+    return summarize_cpu(recent_metrics(polls, as_of, hours), servers)
+
+
+def summarize_cpu(metrics: DataFrame, servers: DataFrame) -> DataFrame:
+    """`cpu_summary` of distinct samples with a `total_cpu`."""
+    histogram = metrics.dropna(subset="total_cpu").groupBy("server", "total_cpu").count()
     summary = histogram.groupBy("server").agg(
         F.sum("count").alias("samples"),
         F.min("total_cpu").alias("min_cpu"),
@@ -105,8 +112,13 @@ def ple_summary(
     polls: DataFrame, servers: DataFrame, as_of: datetime, hours: float = 24, floor: int = PLE_FLOOR
 ) -> DataFrame:
     """Extremes and truncated mean of PLE per server, and the number of samples under `floor`."""
+    return summarize_ple(recent_metrics(polls, as_of, hours), servers, floor)
+
+
+def summarize_ple(metrics: DataFrame, servers: DataFrame, floor: int = PLE_FLOOR) -> DataFrame:
+    """`ple_summary` of distinct samples with a `ple`."""
     summary = (
-        _recent_values(polls, "ple", as_of, hours)
+        metrics.dropna(subset="ple")
         .groupBy("server")
         .agg(
             F.count("*").alias("samples"),

@@ -14,6 +14,7 @@ from fleetlens.functions.text import folded
 from fleetlens.functions.times import day_start, moment, packed_seconds, packed_time, plus, seconds_between, within
 from fleetlens.operators.keyed import first_per_key
 from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
+from fleetlens.operators.windows import recent
 
 JOB = ["server", "job_id"]
 FAILED, SUCCEEDED = 0, 1
@@ -134,7 +135,7 @@ def maintenance_status(admin_log: DataFrame, servers: DataFrame, as_of: datetime
     """For every server and kind of maintenance, whether a command of it started in the window."""
     is_maintenance = (F.col("kind") == "command") & F.col("op_type").isin(MAINTENANCE_COMMANDS)
     ran = (
-        admin_log.filter(is_maintenance & within("started_at", as_of, hours))
+        recent(admin_log.filter(is_maintenance), "started_at", as_of, hours)
         .groupBy("server", F.col("op_type").alias("command_type"))
         .agg(
             F.count("*").alias("commands"),

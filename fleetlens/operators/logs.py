@@ -13,6 +13,7 @@ from fleetlens.functions.text import mentions
 from fleetlens.functions.times import parse_time, plus, within
 from fleetlens.operators import jobs
 from fleetlens.operators.ordered import InOrder, groups_of, numbered, running
+from fleetlens.operators.windows import on_dates, recent
 from fleetlens.session import materialize
 
 ERROR_ENTRY = ["server", "logged_at", "process_info", "line_text"]
@@ -31,7 +32,8 @@ PARSED = "ok"
 _TIME_SHAPES = {EVENT_TIME_FORMAT: r"^\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d:\d\d [AP]M\z"}
 
 # `from_csv` would accept unquoted and cut-off fields, so records are matched whole instead.
-_EVENT_LINE = "^" + ",".join(r'(?:"([^"]*+(?:""[^"]*+)*+)")?' for _ in EVENT_RECORD) + r"\z"
+_EVENT_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)")?'
+_EVENT_LINE = "^" + ",".join(_EVENT_FIELD for _ in EVENT_RECORD) + r"\z"
 
 
 def error_lines(log_lines: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def error_entries(log_lines: DataFrame) -> DataFrame:
 
 def recent_error_log(log_lines: DataFrame, as_of: datetime, hours: float = 1) -> DataFrame:
     """Every entry logged in the window, whatever its severity."""
-    return error_entries(log_lines).filter(within("logged_at", as_of, hours))
+    return error_entries(recent(log_lines, "logged_at", as_of, hours))
 
 
 def error_log_summary(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
@@ -58,7 +60,7 @@ def error_log_summary(log_lines: DataFrame, as_of: datetime, hours: float = 24)
             F.count("*").alias("occurrences"), F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")
         )
     )
-    servers = groups_of(log_lines.filter(within("logged_at", as_of, hours)), ["server"])
+    servers = groups_of(recent(log_lines, "logged_at", as_of, hours), ["server"])
     lines = numbered(messages, servers, line_no=[F.desc("occurrences"), "message"])
     return lines.select("server", "line_no", "message", "occurrences", "first_at", "last_at")
 
@@ -86,30 +88,49 @@ def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT)
     The other verdicts are `blank`, `malformed`, `header` and `bad_time`; no line fails the run.
     """
     text, written_at, event_at = F.col("line_text"), F.col("fields")[0], F.col("event_at")
-    fields = F.array(*(
-        F.replace(F.regexp_extract(text, _EVENT_LINE, group), F.lit('""'), F.lit('"'))
-        for group, _ in enumerate(EVENT_RECORD, start=1)
-    ))
-    parsed_at = F.when(written_at.rlike(_TIME_SHAPES.get(time_format, r"\d")), parse_time(written_at, time_format))
+    fields = F.when(text.rlike(_EVENT_LINE), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",{_EVENT_FIELD}")))
     verdict = (
         F.when(~holds(text != ""), "blank")
         .when(event_at.isNotNull(), PARSED)
         .when(written_at == EVENT_HEADER, "header")
-        .when(text.rlike(_EVENT_LINE), "bad_time")
+        .when(written_at.isNotNull(), "bad_time")
         .otherwise("malformed")
     )
     texts = (
-        F.when(event_at.isNotNull(), F.nullif(F.col("fields")[index], F.lit(""))).alias(name)
+        F.when(event_at.isNotNull(), _unquoted(F.col("fields")[index])).alias(name)
         for index, name in enumerate(EVENT_RECORD.names[1:], start=1)
     )
     lines = log_lines.filter(F.col("log_name") == "event").select("server", "captured_at", "line_no", text)
     return (
         lines.withColumn("fields", computed_once(fields))
-        .withColumn("event_at", computed_once(parsed_at))
+        .withColumn("event_at", computed_once(_parsed_time(written_at, time_format)))
         .select(*lines.columns, verdict.alias("verdict"), event_at, *texts)
     )
 
 
+def event_time(time_format: str = EVENT_TIME_FORMAT) -> Column:
+    """The `event_at` that `parse_event_log` finds in a line."""
+    return _parsed_time(F.regexp_extract("line_text", _EVENT_LINE, 1), time_format)
+
+
+def event_lines_of_window(
+    log_lines: DataFrame, as_of: datetime, hours: float = 1, time_format: str = EVENT_TIME_FORMAT
+) -> DataFrame:
+    """The event lines that were exported in the window or begin with a time in it. Only these need parsing."""
+    claimed_at = _parsed_time(F.substring(F.substring_index("line_text", '"', 2), 2, 100), time_format)
+    lines = on_dates(log_lines, as_of - timedelta(hours=hours), as_of).filter(F.col("log_name") == "event")
+    lines = lines.withColumn("claimed_at", computed_once(claimed_at))
+    return lines.filter(within("captured_at", as_of, hours) | within("claimed_at", as_of, hours)).drop("claimed_at")
+
+
+def _parsed_time(text: Column, time_format: str) -> Column:
+    return F.when(text.rlike(_TIME_SHAPES.get(time_format, r"\d")), parse_time(text, time_format))
+
+
+def _unquoted(field: Column) -> Column:
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
+
+
 def provider_events(parsed: DataFrame, provider: str = "SQL") -> DataFrame:
     """The rows of `parse_event_log` with a message from a provider whose name contains `provider`. Copies stay."""
     is_wanted = mentions(F.col("provider"), provider) & F.col("message").isNotNull()

@@ -10,7 +10,7 @@ from fleetlens.functions.numbers import PAGES_PER_MB, array_total, rounded_ratio
 from fleetlens.functions.text import concat, joined_or_null
 from fleetlens.functions.times import seconds_between, twelve_hour_label
 from fleetlens.operators.jobs import existing_jobs
-from fleetlens.operators.keyed import CAPTURE, attach
+from fleetlens.operators.keyed import CAPTURE, attach, look_up
 from fleetlens.operators.statements import BATCH, with_statement
 
 SESSION = [*CAPTURE, "session_id"]
@@ -55,6 +55,14 @@ def request_or_session(counter: str) -> Column:
     return F.coalesce(counter, f"session_{counter}")
 
 
+def page_megabytes() -> dict[str, Column]:
+    """The page counters of the request and of the session in MB, by column name."""
+    return {
+        **{f"{name}_mb": request_or_session(name) / PAGES_PER_MB for name in PAGE_COUNTERS},
+        **{f"session_{name}_mb": F.col(f"session_{name}") / PAGES_PER_MB for name in PAGE_COUNTERS},
+    }
+
+
 def temp_pages() -> Column:
     """Net temporary pages of the request's tasks; null if none reported all four counters."""
 
@@ -102,7 +110,11 @@ def with_waits(paired: DataFrame) -> DataFrame:
 def with_database(sessions: DataFrame, databases: DataFrame) -> DataFrame:
     """Add `database_name` and `is_read_committed_snapshot` of the request's database."""
     known = databases.select("server", "database_id", "database_name", "is_read_committed_snapshot")
-    return sessions.join(known, ["server", "database_id"], "left")
+    return _look_up(sessions, known, ["server", "database_id"])
+
+
+def _look_up(sessions: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    return look_up(sessions, lookup, keys, [name for name in SESSION if name in sessions.columns])
 
 
 def with_transactions(sessions: DataFrame) -> DataFrame:
@@ -123,9 +135,9 @@ def with_job_program(sessions: DataFrame, agent_jobs: DataFrame) -> DataFrame:
     names = existing_jobs(agent_jobs).select("server", F.lower(F.hex("job_id")).alias("_job"), "job_name")
     quoted = concat('"', F.col("job_name"), '"')
     resolved = F.overlay("program_name", quoted, _JOB_MARK_AT, _JOB_MARK_LENGTH)
+    mark = F.lower(F.substring("program_name", _JOB_MARK_AT + 2, _JOB_MARK_LENGTH - 2))
     return (
-        sessions.withColumn("_job", F.lower(F.substring("program_name", _JOB_MARK_AT + 2, _JOB_MARK_LENGTH - 2)))
-        .join(names, ["server", "_job"], "left")
+        _look_up(sessions.withColumn("_job", F.when(mark.rlike("^[0-9a-f]+$"), mark)), names, ["server", "_job"])
         .withColumn("resolved_program", F.coalesce(resolved, "program_name"))
         .drop("_job")
     )
@@ -148,7 +160,7 @@ def with_resources(sessions: DataFrame, plan_cache: DataFrame, servers: DataFram
         **{name: request_or_session(name) for name in ["cpu_ms", *PAGE_COUNTERS]},
         "temp_mb": rounded_ratio(temp_pages(), PAGES_PER_MB),
     })
-    return attach(used, statistics, statement).join(workloads, ["server", "workload_group"], "left")
+    return _look_up(_look_up(used, workloads, ["server", "workload_group"]), statistics, statement)
 
 
 def with_memory_grant(sessions: DataFrame, captures: DataFrame) -> DataFrame:
@@ -185,11 +197,7 @@ def with_memory_grant(sessions: DataFrame, captures: DataFrame) -> DataFrame:
 def final_request_state(history: DataFrame, plan_cache: DataFrame, shown_characters: int = 1000) -> DataFrame:
     """The last capture of every request, with page counters in MB. A session's idle rows count as one request."""
     request = ["server", "session_id", "database_id", F.col("memory_grant.request_time"), "start_time", "sql_handle"]
-    pages = {
-        **{name: request_or_session(name) for name in PAGE_COUNTERS},
-        **{f"session_{name}": F.col(f"session_{name}") for name in PAGE_COUNTERS},
-    }
-    megabytes = [(count / PAGES_PER_MB).alias(f"{name}_mb") for name, count in pages.items()]
+    megabytes = [value.alias(name) for name, value in page_megabytes().items()]
     state = F.struct("captured_at", "status", "elapsed_ms", "cpu_ms", "start_offset", "end_offset", *megabytes)
     final = (
         distinct_sessions(history)
@@ -206,5 +214,5 @@ def final_request_state(history: DataFrame, plan_cache: DataFrame, shown_charact
         "elapsed_ms",
         "cpu_ms",
         F.substring("statement_text", 1, shown_characters).alias("query_snippet"),
-        *(f"{name}_mb" for name in pages),
+        *page_megabytes(),
     )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import quotient
 from fleetlens.functions.text import folded
-from fleetlens.functions.times import clock_seconds, slot_number, within
+from fleetlens.functions.times import clock_seconds, slot_number
 from fleetlens.operators.hosts import poll_metrics
 from fleetlens.operators.keyed import first_per_key, for_every_server
 from fleetlens.operators.ordered import InOrder, groups_of, running
+from fleetlens.operators.windows import recent
 
 # Lower bound in seconds of each duration band.
 DURATION_BANDS = {"under_5_min": 0, "from_5_to_10_min": 300, "from_10_to_25_min": 600, "from_25_min": 1500}
@@ -46,8 +47,7 @@ def long_query_histogram(slow_queries: DataFrame, servers: DataFrame, as_of: dat
     A query without a readable duration counts in the total only. Texts are shuffled as digests.
     """
     sightings = (
-        long_sightings(slow_queries)
-        .filter(within("logged_at", as_of, hours))
+        recent(long_sightings(slow_queries), "logged_at", as_of, hours)
         .select(
             "server",
             folded(F.col("database_name")).alias("database"),
@@ -76,10 +76,8 @@ def head_blockers(
     slow_queries: DataFrame, as_of: datetime, hours: float = 24, shown_characters: int = 500
 ) -> DataFrame:
     """The last sighting of each blocking session that was not doing maintenance, graded by length and reach."""
-    sightings = (
-        blocker_sightings(slow_queries)
-        .filter(within("logged_at", as_of, hours) & ~_is_maintenance(F.col("sql_text")))
-    )
+    sightings = recent(blocker_sightings(slow_queries), "logged_at", as_of, hours)
+    sightings = sightings.filter(~_is_maintenance(F.col("sql_text")))
     shown = sightings.withColumn("query_text", F.substring("sql_text", 1, shown_characters))
     minutes, blocked = F.col("blocked_minutes"), F.col("blocked_count")
     status = F.when((minutes >= 10) | (blocked >= 5), "ACTION REQUIRED").when((minutes >= 5) | (blocked >= 2), "WATCH")

@@ -14,7 +14,7 @@ from fleetlens.functions.text import concat
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import NOT_BLOCKED, blocking_pairs, with_blocking_pair
-from fleetlens.operators.keyed import CAPTURE, attach, first_per_key
+from fleetlens.operators.keyed import CAPTURE, attach
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
 from fleetlens.operators.sessions import SESSION, request_or_session
@@ -220,10 +220,28 @@ def session_snapshot(
     return rows.select(*columns, *(_expert_columns() if options.expert else []))
 
 
-def last_logged_states(history: DataFrame) -> DataFrame:
-    """The last row of every request in a history of expert snapshots."""
+def request_states(active: DataFrame) -> DataFrame:
+    """The columns of `active_sessions` that `last_logged_states` needs: a lean alternative to the expert snapshot."""
+    counters = ["cpu_ms", *facts.PAGE_COUNTERS]
+    return active.select(
+        *SESSION, "database_name", "start_time", "status", "elapsed", "blocker_id", "query_text", "open_transactions",
+        "wait_resource", "host_name", "login_name", "memory_grant.request_time", F.hex("sql_handle").alias("sql_handle"),
+        *counters, *(f"session_{name}" for name in counters),
+    )
+
+
+def last_logged_states(history: DataFrame, shown_characters: int = 1000) -> DataFrame:
+    """The last row of every request in a history of expert snapshots or `request_states`.
+
+    Adds the request's number of `captures`, a `query_snippet`, and the page counters in MB.
+    """
     request = ["server", "session_id", "database_name", "request_time", "start_time", "sql_handle"]
-    return first_per_key(history, request, [F.desc("captured_at")])
+    last = F.max_by(F.struct(*history.columns), "captured_at").alias("last")
+    return history.groupBy(*request).agg(last, F.count("*").alias("captures")).select("last.*", "captures").withColumns({
+        "cpu_ms": request_or_session("cpu_ms"),
+        "query_snippet": F.substring("query_text", 1, shown_characters),
+        **facts.page_megabytes(),
+    })
 
 
 def _basic_columns() -> list[Column | str]:

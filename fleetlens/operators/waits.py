@@ -14,6 +14,9 @@ from fleetlens.functions.numbers import percentage, rounded_ratio
 from fleetlens.functions.times import hour_start, moment
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.operators.ordered import InOrder, groups_of, running
+from fleetlens.operators.windows import on_dates, recent
+from fleetlens.session import materialize
+from fleetlens.sources.schemas import ROW_DATE
 
 SERIES = ["server", "wait_type"]
 COUNTERS = ["wait_ms", "signal_ms", "tasks"]
@@ -68,12 +71,17 @@ def wait_intervals(wait_stats: DataFrame, baseline: DataFrame | None = None) ->
 
     `baseline` holds the `latest_counters` from before `wait_stats` begins.
     """
+    return subtract_previous(with_previous(wait_stats, baseline))
+
+
+def with_previous(wait_stats: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """The distinct rows, each with the time and counters of its series' row before in `previous_` columns."""
     values = ["captured_at", *COUNTERS]
     rows = wait_stats.select(*SERIES, *values, F.lit(True).alias("is_new"))
     if baseline is not None:
         rows = rows.union(baseline.select(*SERIES, *values, F.lit(False)))
     by_time = InOrder(["captured_at"], latest={f"previous_{name}": F.col(name) for name in values})
-    return subtract_previous(running(rows, groups_of(wait_stats, SERIES), by_time, drop_copies=True).filter("is_new"))
+    return running(rows, groups_of(wait_stats, SERIES), by_time, drop_copies=True).filter("is_new").drop("is_new")
 
 
 def subtract_previous(rows: DataFrame) -> DataFrame:
@@ -93,10 +101,20 @@ def subtract_previous(rows: DataFrame) -> DataFrame:
 
 
 def recent_wait_intervals(wait_stats: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
-    """The intervals that end in a window. Older history is reduced to one row per series before the shuffle."""
-    captured_at, start = F.col("captured_at"), moment(as_of - timedelta(hours=hours))
-    baseline = latest_counters(wait_stats.filter(captured_at < start))
-    return wait_intervals(wait_stats.filter(captured_at.between(start, moment(as_of))), baseline)
+    """The intervals that end in a window. Older history is reduced to one row per series before the shuffle.
+
+    Of a partitioned export only the day before the window is read, unless some series has no row on it.
+    """
+    start, inside = as_of - timedelta(hours=hours), recent(wait_stats, "captured_at", as_of, hours)
+    earlier, day_before = wait_stats.filter(F.col("captured_at") < moment(start)), start - timedelta(days=1)
+    baseline = latest_counters(on_dates(earlier, day_before, start))
+    if ROW_DATE in wait_stats.columns:
+        baseline = materialize(baseline)
+        lacking = materialize(inside.select(*SERIES).distinct().join(baseline, SERIES, "left_anti"))
+        if not lacking.isEmpty():
+            older = latest_counters(earlier.filter(F.col(ROW_DATE) < day_before.date()))
+            baseline = baseline.unionByName(older.join(lacking, SERIES, "left_semi"))
+    return wait_intervals(inside, baseline)
 
 
 def top_waits(

@@ -47,8 +47,9 @@ class AuditTrail:
         return self.master.read().filter(F.col("source_table") == live.path).orderBy(F.desc("run_no")).first()
 
     def runs(self, server: str) -> DataFrame:
-        """The master rows as the archive runs of `server`, for the daily report."""
-        return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id")})
+        """The master rows as the archive runs of `server`, for the daily report. A source goes by its last name."""
+        source = F.substring_index("source_table", "/", -1)
+        return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id"), "source_table": source})
 
     def entries(self) -> DataFrame:
         """Both tables as one list of `master`, `batch` and `close` entries."""
@@ -199,6 +200,11 @@ def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
     return write_archival_report(exports["admin_log"].filter(F.col("kind") == "archival"), output, day)
 
 
+def run_audit_report(spark: SparkSession, audit: str, output: str, day: date, label: str = "Archive") -> DataFrame:
+    """Summarize one day's runs of the `archive` job from its own audit trail."""
+    return write_archival_report(AuditTrail(spark, audit).runs(label), output, day)
+
+
 def write_archival_report(runs: DataFrame, output: str, day: date) -> DataFrame:
     """Write `documents` and that day's `runs`, exported or from `AuditTrail.runs`, and return the latter."""
     store = ReportStore(runs.sparkSession, output, midnight(day), grain="day")

@@ -5,18 +5,18 @@ Rows are matched by key, so no rerun stores one twice.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+import zlib
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.logic import holds
 from fleetlens.functions.times import moment
 from fleetlens.operators import capacity, hosts, jobs, sketches, waits
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.session import materialize
+from fleetlens.plans.wait_log import wait_changes
+from fleetlens.sources.arrivals import unseen_rows
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
@@ -28,39 +28,26 @@ def append_capture(rows: DataFrame, history: str, captured_at: datetime) -> Data
     return table.read()
 
 
-@contextmanager
-def new_wait_intervals(wait_stats: DataFrame, counters: Table) -> Iterator[DataFrame]:
-    """The intervals of the rows that are newer than the last `counters` of their series.
-
-    Older rows are copies, or their time is already part of a later interval. The counters advance
-    only when the block succeeds, so after a stop the same intervals come again.
-    """
-    rows = wait_stats.select(*waits.SERIES, "captured_at", *waits.COUNTERS)
-    if counters.exists():
-        stored = counters.read()
-        marks = stored.select(*waits.SERIES, F.col("captured_at").alias("stored_at"))
-        newer = rows.join(marks, waits.SERIES, "left").filter(~holds(F.col("captured_at") <= F.col("stored_at")))
-        rows = materialize(newer.drop("stored_at"))
-        yield waits.wait_intervals(rows, stored)
-        counters.replace(waits.latest_counters(rows.unionByName(stored)))
-    else:
-        yield waits.wait_intervals(rows)
-        counters.replace(waits.latest_counters(rows))
-
-
 def collect_waits(
-    exports: Exports, output: str, cutoff_pct: float = waits.CUTOFF_PCT, ignore: Collection[str] = waits.BENIGN_WAITS
+    exports: Exports,
+    output: str,
+    cutoff_pct: float = waits.CUTOFF_PCT,
+    ignore: Collection[str] = waits.BENIGN_WAITS,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Append the top waits of new captures to table `top_waits`.
+    """Add the top waits of new captures, optionally only of those taken by `until`, to table `top_waits`.
 
-    Runs must get whole captures in time order. They need not see earlier ones again, because table
-    `counters` remembers where each series stood.
+    A run reads only the files that earlier runs have not finished. A late capture is put in its place and
+    the one after it is corrected, so the history does not depend on the order of arrival.
     """
     exports.require("wait_stats")
-    history = Table(exports.spark, f"{output}/top_waits", "captured_at")
-    counters = Table(exports.spark, f"{output}/counters")
-    with new_wait_intervals(waits.without_types(exports["wait_stats"], ignore), counters) as intervals:
-        history.append_new(waits.top_waits(intervals, cutoff_pct, ignore), CAPTURE)
+    history, seen = Table(exports.spark, f"{output}/top_waits", "captured_at"), Table(exports.spark, f"{output}/wait_files")
+    with (
+        unseen_rows(exports, "wait_stats", seen, _due("captured_at", until)) as rows,
+        wait_changes(waits.without_types(rows, ignore), output) as changes,
+    ):
+        top = waits.top_waits(changes.whole_captures(), cutoff_pct, ignore)
+        history.upsert(top, CAPTURE, replacing=changes.captures())
     return history.read()
 
 
@@ -70,16 +57,22 @@ def collect_counter(
     object_name: str = hosts.PLE_OBJECT,
     counter_name: str = hosts.PLE_COUNTER,
     value: str = "ple",
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Append one performance counter of the polls not yet stored to table `samples`."""
+    """Append one performance counter of new polls, optionally only of those received by `until`, to table `samples`."""
     exports.require("host_polls")
     history = Table(exports.spark, f"{output}/samples", "captured_at")
-    history.append_new(
-        hosts.counter_samples(exports["host_polls"], object_name, counter_name, value), [*CAPTURE, "counter_name"]
-    )
+    counter_id = zlib.crc32(f"{object_name}/{counter_name}".encode())
+    seen = Table(exports.spark, f"{output}/poll_files_{counter_id:08x}")
+    with unseen_rows(exports, "host_polls", seen, _due("received_at", until)) as polls:
+        history.append_new(hosts.counter_samples(polls, object_name, counter_name, value), [*CAPTURE, "counter_name"])
     return history.read()
 
 
+def _due(at: str, until: datetime | None) -> Column | None:
+    return None if until is None else F.col(at) <= moment(until)
+
+
 def archive_job_runs(exports: Exports, output: str, as_of: datetime, names: Collection[str] | None = None) -> DataFrame:
     """Append each job's latest outcome to table `runs`, which outlives the scheduler's own history."""
     exports.require("job_history", "agent_jobs")

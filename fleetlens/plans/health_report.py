@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import label_of
 from fleetlens.functions.text import concat
+from fleetlens.functions.times import moment, within
 from fleetlens.operators import backups, capacity, hosts, jobs, logs, replication, slow_queries, waits
 from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_parts
+from fleetlens.plans.collectors import collect_counter, collect_waits
 from fleetlens.plans.report_store import ReportStore
-from fleetlens.session import run_together
+from fleetlens.session import materialize, run_together
 from fleetlens.sources.exports import Exports
 
 INPUTS = (
@@ -21,6 +26,7 @@ INPUTS = (
     "admin_log", "agent_jobs", "job_history", "wait_stats", "slow_queries",
 )
 OPTIONAL_SECTIONS = ("replica_status", "log_shipping_status", "mirroring_status", "error_log_summary")
+HISTORY_SECTIONS = ("hourly_wait_health", "ple_summary")
 
 
 def health_sections() -> list[Section]:
@@ -32,6 +38,9 @@ def health_sections() -> list[Section]:
     no_blockers = "No session blocked others in the last 24 hours."
     return [
         Section("server_details", "Server"),
+        Section("replica_status", "Secondary replicas", ["database_id", "replica_id"], when_empty=None),
+        Section("log_shipping_status", "Log shipping", replication.SHIPPING_PAIR, if_behind, when_empty=None),
+        Section("mirroring_status", "Mirrors", ["database_id"], when_empty=None),
         Section("service_uptime", "Services", ["service_name", "kind"], F.when(~F.col("is_healthy"), RED)),
         Section("cpu_summary", "CPU use, last 24 hours"),
         Section("ple_summary", "Page life expectancy, last 24 hours"),
@@ -44,50 +53,102 @@ def health_sections() -> list[Section]:
         Section("long_query_histogram", "Long-running queries"),
         Section("head_blockers", "Head blockers", ["logged_at", "session_id"], by_status, when_empty=no_blockers),
         Section("maintenance_status", "Maintenance", ["command_type"]),
-        Section("replica_status", "Secondary replicas", ["database_id", "replica_id"], when_empty=None),
-        Section("log_shipping_status", "Log shipping", replication.SHIPPING_PAIR, if_behind, when_empty=None),
-        Section("mirroring_status", "Mirrors", ["database_id"], when_empty=None),
         Section("error_log_summary", "Error log, last 24 hours", ["line_no"]),
     ]
 
 
-def section_sources(exports: Exports, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """What computes each section's rows, all for the same `as_of`."""
-    servers, databases, polls, log_lines, snapshots, admin_log, agent_jobs, job_history, wait_stats, sightings = (
-        exports[name] for name in INPUTS
-    )
-    primary = F.col("primary_server")
-    return {
-        "server_details": lambda: servers.select("server", "version", "edition", "product_level"),
-        "service_uptime": lambda: hosts.service_uptime(servers, as_of),
-        "cpu_summary": lambda: hosts.cpu_summary(polls, servers, as_of),
-        "ple_summary": lambda: hosts.ple_summary(polls, servers, as_of),
-        "drive_usage": lambda: capacity.drive_usage(log_lines, as_of),
-        "temp_file_usage": lambda: capacity.temp_file_usage(snapshots, as_of),
-        "user_file_usage": lambda: capacity.user_file_usage(snapshots, databases, as_of),
-        "backup_freshness": lambda: backups.backup_freshness(databases, admin_log, as_of),
-        "job_failures": lambda: jobs.job_failures(job_history, agent_jobs, as_of),
-        "hourly_wait_health": lambda: waits.recent_wait_health(wait_stats, as_of),
-        "long_query_histogram": lambda: slow_queries.long_query_histogram(sightings, servers, as_of),
-        "head_blockers": lambda: slow_queries.head_blockers(sightings, as_of),
-        "maintenance_status": lambda: jobs.maintenance_status(admin_log, servers, as_of),
-        "replica_status": lambda: replication.replica_status(databases, servers),
-        "log_shipping_status": lambda: replication.log_shipping_status(databases).withColumn("server", primary),
-        "mirroring_status": lambda: replication.mirroring_status(databases),
-        "error_log_summary": lambda: logs.error_log_summary(log_lines, as_of),
-    }
-
-
-def run_health_report(exports: Exports, output: str, as_of: datetime, extra: Collection[str] = ()) -> DataFrame:
+@dataclass
+class HealthSources:
+    """What computes each section's rows, all for the same `as_of`.
+
+    With `histories`, the output folder of the wait and counter collectors, waits and page life expectancy come
+    from there and not from the exports.
+    """
+
+    exports: Exports
+    as_of: datetime
+    histories: str | None = None
+
+    def __post_init__(self) -> None:
+        self._export = cache(self.exports.__getitem__)
+        self._metrics = _once(lambda: hosts.recent_metrics(self._export("host_polls"), self.as_of))
+        self._files = _once(lambda: capacity.mounted_files(self._export("storage_snapshots"), self.as_of))
+
+    def rows_of(self, section: str) -> DataFrame:
+        export, as_of, primary = self._export, self.as_of, F.col("primary_server")
+        servers, databases = export("fleet_servers"), partial(export, "server_databases")
+        sources = {
+            "server_details": lambda: servers.select("server", "version", "edition", "product_level"),
+            "replica_status": lambda: replication.replica_status(databases(), servers),
+            "log_shipping_status": lambda: replication.log_shipping_status(databases()).withColumn("server", primary),
+            "mirroring_status": lambda: replication.mirroring_status(databases()),
+            "service_uptime": lambda: hosts.service_uptime(servers, as_of),
+            "cpu_summary": lambda: hosts.summarize_cpu(self._metrics(), servers),
+            "ple_summary": lambda: hosts.summarize_ple(self._ple_samples(), servers),
+            "drive_usage": lambda: capacity.drive_usage(export("log_lines"), as_of),
+            "temp_file_usage": lambda: capacity.usage_of_temp_files(self._files()),
+            "user_file_usage": lambda: capacity.usage_of_user_files(self._files(), databases()),
+            "backup_freshness": lambda: backups.backup_freshness(databases(), export("admin_log"), as_of),
+            "job_failures": lambda: jobs.job_failures(export("job_history"), export("agent_jobs"), as_of),
+            "hourly_wait_health": self._wait_health,
+            "long_query_histogram": lambda: slow_queries.long_query_histogram(export("slow_queries"), servers, as_of),
+            "head_blockers": lambda: slow_queries.head_blockers(export("slow_queries"), as_of),
+            "maintenance_status": lambda: jobs.maintenance_status(export("admin_log"), servers, as_of),
+            "error_log_summary": lambda: logs.error_log_summary(export("log_lines"), as_of),
+        }
+        return sources[section]()
+
+    def _ple_samples(self) -> DataFrame:
+        if self.histories is None:
+            return self._metrics()
+        return self._last_day("samples").filter(F.col("received_at") <= moment(self.as_of))
+
+    def _wait_health(self) -> DataFrame:
+        if self.histories is None:
+            return waits.recent_wait_health(self._export("wait_stats"), self.as_of)
+        return waits.wait_health(waits.wait_categories(self._last_day("top_waits")))
+
+    def _last_day(self, name: str) -> DataFrame:
+        history = Table(self.exports.spark, f"{self.histories}/{name}")
+        rows = history.read(history.periods_between(self.as_of - timedelta(hours=24), self.as_of))
+        return rows.filter(within("captured_at", self.as_of, 24))
+
+
+def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Rows that several sections share: the first thread to ask computes them, and the others wait."""
+    lock, computed = Lock(), cache(lambda: materialize(build()))
+
+    def get() -> DataFrame:
+        with lock:
+            return computed()
+
+    return get
+
+
+def run_daily_cycle(exports: Exports, histories: str, output: str, as_of: datetime) -> None:
+    """Collect waits and page life expectancy up to `as_of`, then report on both from the histories alone.
+
+    Writes the listed servers' rows of `HISTORY_SECTIONS` as tables, which keep the reports of earlier runs.
+    """
+    run_together(exports.spark, lambda collect: collect(exports, histories, until=as_of), [collect_waits, collect_counter])
+    store, sources = ReportStore(exports.spark, output, as_of), HealthSources(exports, as_of, histories)
+    listed = exports["fleet_servers"]
+    store.publish_all({name: sources.rows_of(name).join(listed, "server", "left_semi") for name in HISTORY_SECTIONS})
+
+
+def run_health_report(
+    exports: Exports, output: str, as_of: datetime, extra: Collection[str] = (), histories: str | None = None
+) -> DataFrame:
     """Run the morning health check for the whole fleet.
 
     Writes a table per section, the rendered `sections`, which it returns, and the finished `documents`.
-    `extra` adds any of `OPTIONAL_SECTIONS`. A rerun for the same `as_of` replaces that run's rows.
+    `extra` adds any of `OPTIONAL_SECTIONS`, and `histories` is as in `HealthSources`. A rerun for the same
+    `as_of` replaces that run's rows.
     """
-    exports.require(*INPUTS)
-    store, sources = ReportStore(exports.spark, output, as_of), section_sources(exports, as_of)
+    exports.require(*(name for name in INPUTS if name != "wait_stats" or histories is None))
+    store, sources = ReportStore(exports.spark, output, as_of), HealthSources(exports, as_of, histories)
     sections = [each for each in health_sections() if each.name not in OPTIONAL_SECTIONS or each.name in extra]
-    stored = run_together(exports.spark, lambda section: store.publish(section.name, sources[section.name]()), sections)
+    stored = run_together(exports.spark, lambda each: store.publish(each.name, sources.rows_of(each.name)), sections)
 
     client = F.coalesce("client", F.lit("ClientName"))
     subject = concat(client, " Database Server Health Check Report (", F.col("server"), ")")

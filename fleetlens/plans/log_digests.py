@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import within
 from fleetlens.operators import digests, jobs, logs
+from fleetlens.operators.windows import recent
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
@@ -20,8 +21,9 @@ from fleetlens.sources.exports import Exports
 def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
     """Digest the last hour's error-log entries as XML."""
     exports.require("fleet_servers", "log_lines")
-    lines = digests.error_xml_lines(logs.recent_error_log(exports["log_lines"], as_of))
-    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.ERROR_DIGEST)
+    exported = recent(exports["log_lines"], "logged_at", as_of, hours=1)
+    lines = digests.error_xml_lines(logs.error_entries(exported))
+    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.ERROR_DIGEST, sized_like=exported)
     return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", parts)
 
 
@@ -30,11 +32,11 @@ def run_event_digest(
 ) -> DataFrame:
     """Digest the last hour's database-related system events as text.
 
-    Table `unparsed_lines` counts, per server, the lines that could not be read.
+    Table `unparsed_lines` counts, per server, the lines exported in that hour that could not be read.
     """
     exports.require("fleet_servers", "log_lines")
-    is_unparsed = F.col("verdict").isin("malformed", "bad_time")
-    parsed = logs.parse_event_log(exports["log_lines"], time_format)
+    is_unparsed = F.col("verdict").isin("malformed", "bad_time") & within("captured_at", as_of, hours=1)
+    parsed = logs.parse_event_log(logs.event_lines_of_window(exports["log_lines"], as_of, 1, time_format), time_format)
     parsed = materialize(parsed.filter(within("event_at", as_of, hours=1) | is_unparsed).drop("line_text"))
     lines = digests.event_text_lines(logs.recent_events(parsed, as_of))
     unparsed = (
@@ -51,6 +53,8 @@ def run_event_digest(
 def run_job_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
     """Digest the last hour's job steps as JSON."""
     exports.require("fleet_servers", "agent_jobs", "job_history")
-    lines = digests.job_json_lines(jobs.job_step_log(exports["job_history"], exports["agent_jobs"], as_of))
-    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.JOB_DIGEST)
+    history = exports["job_history"]
+    exported = jobs.decode_history(history).filter(jobs.started_within(as_of, hours=1))
+    lines = digests.job_json_lines(jobs.job_step_log(history, exports["agent_jobs"], as_of))
+    parts = digests.digest_parts(lines, exports["fleet_servers"], digests.JOB_DIGEST, sized_like=exported)
     return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", parts)

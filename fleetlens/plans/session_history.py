@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
 from fleetlens.operators.retention import expiry_cutoff
 from fleetlens.operators.sessions import SESSION
-from fleetlens.operators.snapshot import SnapshotOptions, session_snapshot
+from fleetlens.operators.snapshot import SnapshotOptions, last_logged_states, session_snapshot
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import UNDATED, Table
 
@@ -46,19 +46,22 @@ def expire_history(
     history.publish(current, survivors, expired, current.schema)
 
 
-def retained(sessions: DataFrame, as_of: datetime, days: int) -> DataFrame:
+def retained(sessions: DataFrame, as_of: datetime, days: int | None) -> DataFrame:
     """The rows captured by `as_of` that would not expire at once."""
-    return sessions.filter(F.col("captured_at").between(moment(expiry_cutoff(as_of, days)), moment(as_of)))
+    taken = sessions.filter(F.col("captured_at") <= moment(as_of))
+    return taken if days is None else taken.filter(F.col("captured_at") >= moment(expiry_cutoff(as_of, days)))
 
 
-def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int = RETENTION_DAYS) -> None:
+def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int | None = RETENTION_DAYS) -> None:
     """Append the sessions that no earlier run took, stamped with `logged_at`, then expire old ones.
 
-    `sessions` may have more columns than before; the rows of earlier runs read null there.
+    `sessions` may have more columns than before; the rows of earlier runs read null there. With
+    `days` None nothing expires.
     """
-    periods = history.periods_between(expiry_cutoff(as_of, days), as_of)
+    periods = history.periods_between(datetime.min if days is None else expiry_cutoff(as_of, days), as_of)
     history.append_new(retained(sessions, as_of, days).withColumn("logged_at", moment(as_of)), SESSION, periods)
-    expire_history(history, as_of, days)
+    if days is not None:
+        expire_history(history, as_of, days)
 
 
 def run_session_snapshot(
@@ -66,7 +69,7 @@ def run_session_snapshot(
     output: str,
     as_of: datetime,
     options: SnapshotOptions = SnapshotOptions(),
-    days: int = RETENTION_DAYS,
+    days: int | None = RETENTION_DAYS,
 ) -> DataFrame:
     """Take the snapshot of the retained captures, log it to table `sessions`, and return that table."""
     exports.require(*SNAPSHOT_INPUTS)
@@ -74,3 +77,8 @@ def run_session_snapshot(
     history = open_history(exports, output)
     log_sessions(session_snapshot(retained(captures, as_of, days), *lookups, options), history, as_of, days)
     return history.read()
+
+
+def review_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The last logged state of every request in the session history at `table`, with all its columns."""
+    return last_logged_states(Table(spark, table).read())

@@ -13,6 +13,7 @@ from fleetlens.functions.times import moment
 from fleetlens.operators import growth
 from fleetlens.operators.documents import Section, html_documents, section_parts
 from fleetlens.plans.report_store import ReportStore
+from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
 
 
@@ -35,7 +36,8 @@ def run_size_report(
     exports.require("storage_snapshots")
     snapshots = exports["storage_snapshots"]
     store = ReportStore(exports.spark, output, as_of, grain="day")
-    trends = growth.size_trends(snapshots, as_of, dates)
+    last_dates = materialize(growth.recent_dates(snapshots.filter(F.col("captured_at") <= moment(as_of)), dates))
+    trends = growth.size_trends(snapshots, as_of, dates, dates=last_dates)
     stored = store.publish_all({
         "top_databases": growth.database_size_trend(trends, top),
         "top_tables": growth.table_size_trend(trends, top),
@@ -52,7 +54,7 @@ def run_size_report(
         section("top_tables", f"The {top} largest tables", table_names),
         section("all_tables", "All tables", {**table_names, "row_count": "Rows"}),
     ]
-    servers = growth.date_lists(growth.recent_dates(snapshots.filter(F.col("captured_at") <= moment(as_of)), dates))
+    servers = growth.date_lists(last_dates)
     subject = concat(F.col("server"), f" Database and Table Size Report | {as_of:%d-%m-%Y}")
     labelled = {each: stored[each.name].withColumn("sizes", size_labels()) for each in sections}
     store.publish("documents", html_documents(section_parts(servers.withColumn("subject", subject), labelled)))

@@ -13,10 +13,12 @@ from fleetlens.operators.documents import join_parts
 from fleetlens.plans.alerts import run_availability_alerts
 from fleetlens.plans.collectors import collect_counter
 from fleetlens.plans.cpu_rollup import merge_cpu_rollup
-from fleetlens.plans.health_report import run_health_report
+from fleetlens.plans.findings import update_findings
+from fleetlens.plans.health_report import HISTORY_SECTIONS, OPTIONAL_SECTIONS, run_daily_cycle, run_health_report
 from fleetlens.queries.defaults import AS_OF, MONITORED_SINCE
 from fleetlens.session import work_folder
 from fleetlens.sources.exports import Exports
+from fleetlens.sources.table import Table
 
 # The longest silence that is normal for each feed.
 FEED_TOLERANCES = {"wait_stats": timedelta(hours=3), "host_polls": timedelta(hours=1)}
@@ -34,6 +36,35 @@ def health_check_report(spark: SparkSession, folder: str, as_of: datetime = AS_O
     return _shown_sections(run_health_report(Exports(spark, folder), work_folder(spark, "health-report"), as_of))
 
 
+def health_check_extended(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The morning health check with its replica, log-shipping, mirroring and error-log sections."""
+    output = work_folder(spark, "extended-health-report")
+    return _shown_sections(run_health_report(Exports(spark, folder), output, as_of, OPTIONAL_SECTIONS))
+
+
+def _three_mornings_and_a_retry(as_of: datetime) -> list[datetime]:
+    return [as_of - timedelta(days=days) for days in (2, 1, 0, 0)]
+
+
+def health_from_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Three mornings' reports on waits and page life expectancy, each made from the histories collected by then."""
+    exports, histories, output = Exports(spark, folder), work_folder(spark, "histories"), work_folder(spark, "reports")
+    for run_time in _three_mornings_and_a_retry(as_of):
+        run_daily_cycle(exports, histories, output, run_time)
+    hours, memory = (
+        Table(spark, f"{output}/{name}").read().withColumn("section_name", F.lit(name)) for name in HISTORY_SECTIONS
+    )
+    reports = hours.unionByName(memory, allowMissingColumns=True).withColumnRenamed("as_of", "report_at")
+    key = ["report_at", "server", "section_name"]
+    return reports.select(*key, *reports.drop(*key).columns)
+
+
+def health_findings_ledger(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Which findings of three mornings' health checks are new, which persist and which have cleared."""
+    exports, output = Exports(spark, folder), work_folder(spark, "findings")
+    return [update_findings(exports, output, run_time) for run_time in _three_mornings_and_a_retry(as_of)][-1]
+
+
 def service_uptime(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """When the engine and scheduler services last started, and whether they run."""
     return hosts.service_uptime(Exports(spark, folder)["fleet_servers"], as_of)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.operators import blocking, sessions, sketches, snapshot, statements
 from fleetlens.operators.sessions import SESSION, distinct_sessions
 from fleetlens.plans.collectors import collect_caller_sketches
-from fleetlens.plans.session_history import log_sessions, open_history, run_session_snapshot
+from fleetlens.plans.session_history import log_sessions, open_history, review_sessions, run_session_snapshot
 from fleetlens.queries.defaults import AS_OF, HEAVY_USE
-from fleetlens.session import work_folder
+from fleetlens.session import materialize, work_folder
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.schemas import PLAN_STATISTICS
 
@@ -21,20 +21,24 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
     return Exports(spark, folder)["session_captures"]
 
 
-def session_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The core of the snapshot at every capture: session, database, statement, elapsed time and blocker."""
-    exports = Exports(spark, folder)
-    active = snapshot.active_sessions(
+def _active_sessions(exports: Exports) -> DataFrame:
+    return snapshot.active_sessions(
         exports["session_captures"], exports["server_databases"], exports["fleet_servers"], exports["plan_cache"]
     )
-    return active.select(
+
+
+def session_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The core of the snapshot at every capture: session, database, statement, elapsed time and blocker."""
+    return _active_sessions(Exports(spark, folder)).select(
         *SESSION, "elapsed", "blocker_id", "database_name", "query_text", "open_transactions",
         "status", "wait_resource", "host_name", "login_name",
     )
 
 
-def session_snapshot_expert(spark: SparkSession, folder: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
-    """The logged snapshot with every column, of heavy or heavily blocked sessions, by CPU."""
+def session_snapshot_expert(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged snapshot of every capture with every column, of heavy or heavily blocked sessions, by CPU."""
+    exports = Exports(spark, folder)
+    last_capture = exports["session_captures"].agg(F.max("captured_at")).first()[0] or AS_OF
     options = snapshot.SnapshotOptions(
         sleeping=snapshot.Sleeping.IN_TRANSACTION,
         outer_command=True,
@@ -44,7 +48,7 @@ def session_snapshot_expert(spark: SparkSession, folder: str, as_of: datetime =
         minimums=HEAVY_USE,
         order="request cpu time",
     )
-    return run_session_snapshot(Exports(spark, folder), work_folder(spark, "expert-snapshot"), as_of, options, days)
+    return run_session_snapshot(exports, work_folder(spark, "expert-snapshot"), last_capture, options, days=None)
 
 
 def session_history_logging(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -63,6 +67,19 @@ def session_history_logging(spark: SparkSession, folder: str, as_of: datetime =
     return history.read().select(*SESSION, "logged_at", *shown, "outer_command")
 
 
+def session_history_review(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every request's last state in a history that was logged two days ago, now, and twice this evening."""
+    exports, evening = Exports(spark, folder), as_of + timedelta(hours=12)
+    history = open_history(exports, work_folder(spark, "session-review"))
+    states = materialize(snapshot.request_states(_active_sessions(exports)))
+    for run_time in (as_of - timedelta(days=2), as_of, evening, evening):
+        log_sessions(states, history, run_time)
+    return review_sessions(spark, history.path).select(
+        *SESSION, "logged_at", "captures", "database_name", "start_time", "status", "elapsed", "blocker_id", "cpu_ms",
+        "query_snippet", *sessions.page_megabytes(),
+    )
+
+
 def session_wait_info(spark: SparkSession, folder: str) -> DataFrame:
     """What each session waits for now, and what it has waited for most."""
     captures = _captures(spark, folder)

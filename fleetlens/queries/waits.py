@@ -34,15 +34,12 @@ def wait_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return wait_profiles.cluster_profiles(wait_profiles.wait_profiles(Exports(spark, folder)["wait_stats"]))
 
 
-def incident_cause_ranking(
-    spark: SparkSession, folder: str, as_of: datetime = AS_OF, hours: float = 7 * 24
-) -> DataFrame:
-    """The five likeliest causes of each bad server hour of the last week."""
+def incident_cause_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The five likeliest causes of every bad server hour."""
     exports = Exports(spark, folder)
-    polls = exports["host_polls"]
+    wait_stats, polls = exports["wait_stats"], exports["host_polls"]
+    window = incident_causes.observed_window(wait_stats, polls)
     suspects = incident_causes.hourly_suspects(
-        polls, exports["job_history"], exports["admin_log"], exports["slow_queries"], exports["log_lines"], as_of, hours
-    )
-    return incident_causes.rank_causes(
-        incident_causes.graded_hours(exports["wait_stats"], polls, as_of, hours), suspects
+        polls, exports["job_history"], exports["admin_log"], exports["slow_queries"], exports["log_lines"], *window
     )
+    return incident_causes.rank_causes(incident_causes.graded_hours(wait_stats, polls, *window), suspects)

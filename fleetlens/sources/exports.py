@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.session import run_together
-from fleetlens.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from fleetlens.sources.columns import differences, parquet_schema
+from fleetlens.sources.files import Files
+from fleetlens.sources.schemas import OPTIONAL_COLUMNS, ROW_DATE, SCHEMAS
 
-DATE_PARTITION = "capture_date"
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -29,30 +31,33 @@ class MissingColumnError(ValueError):
 class Exports:
     """A folder with one `<name>.<format>` file or subfolder per export: `exports["wait_stats"]`.
 
-    A subfolder may be partitioned by `capture_date=YYYY-MM-DD`, and then `since` skips its older
-    files unopened. CSV can only carry the exports without nested columns.
+    A subfolder may be partitioned. By `row_date=YYYY-MM-DD`, as `plans.layout` does it, the rows keep that
+    column and time windows use it. CSV can only carry the exports without nested columns.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
-    since: date | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._pruned(self.spark.read.load(self.path(name), self.file_format, SCHEMAS[name], **self._options))
+        return self.read_files(name, [self.path(name)])
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        return _declared(self.spark.read.load(paths, self.file_format, SCHEMAS[name], **self._options), name)
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The export as a stream of the files that land in its subfolder."""
         reader = self.spark.readStream.options(**self._options, **options)
-        return self._pruned(reader.load(self.path(name), self.file_format, SCHEMAS[name]))
+        return _declared(reader.load(self.path(name), self.file_format, SCHEMAS[name]), name)
 
     def require(self, *names: str) -> None:
-        """Fail if an export lacks a declared column, which Spark would silently read as null.
+        """Fail if an export lacks a declared column at any depth, which Spark would silently read as null.
 
-        JSON is not checked: there, leaving a member out is the usual way to write a null.
+        The first and the last file by name are checked, so that a change in a dated export shows. JSON is
+        not checked: there, leaving a member out is the usual way to write a null.
         """
         if self.file_format == "json":
             return
@@ -65,15 +70,25 @@ class Exports:
     def _options(self) -> dict[str, str]:
         return FORMAT_OPTIONS[self.file_format]
 
-    def _pruned(self, rows: DataFrame) -> DataFrame:
-        if self.since and DATE_PARTITION in rows.columns:
-            rows = rows.filter(F.col(DATE_PARTITION) >= F.lit(self.since))
-        return rows.drop(DATE_PARTITION)
-
     def _missing_columns(self, name: str) -> list[str]:
-        stored = self.spark.read.load(self.path(name), self.file_format, **self._options).columns
-        known = {column.lower() for column in stored} | OPTIONAL_COLUMNS.get(name, set())
-        return [column for column in self[name].columns if column not in known]
+        declared, files = StructType.fromDDL(SCHEMAS[name]), sorted(map(unquote, self[name].inputFiles()))
+        stored = [self._schema_of(file, declared) for file in {*files[:1], *files[-1:]}]
+        paths = dict.fromkeys(path for schema in stored for path in differences(declared, schema))
+        return [path for path in paths if path not in OPTIONAL_COLUMNS.get(name, ())]
+
+    def _schema_of(self, file: str, declared: StructType) -> StructType:
+        if self.file_format == "parquet":
+            folder, _, name = file.rpartition("/")
+            return parquet_schema(Files(self.spark, folder), name)
+        stored = self.spark.read.load(file, self.file_format, **self._options).schema
+        # A CSV header has names but no types.
+        in_header = [field for field in declared if field.name in map(str.lower, stored.names)]
+        return StructType(in_header) if self.file_format == "csv" else stored
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """The rows without the columns that other partitionings add."""
+    return rows.drop(*set(rows.columns) - {*StructType.fromDDL(SCHEMAS[name]).names, ROW_DATE})
 
 
 def read_json_lines(spark: SparkSession, path: str, name: str, required: Sequence[str]) -> DataFrame:

@@ -29,6 +29,12 @@ class Files:
         with closing(self._system.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_tail(self, name: str, length: int) -> bytes:
+        path = self._path(name)
+        with closing(self._system.open(path)) as stream:
+            stream.seek(self._system.getFileStatus(path).getLen() - length)
+            return bytes(stream.readAllBytes())
+
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all; an existing one is never replaced."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# The optional partition column of an export: the date of each row's own time.
+ROW_DATE = "row_date"
+
 PLAN_STATISTICS = tuple(
     f"{extreme}_{measure}"
     for measure in ("dop", "grant_kb", "used_grant_kb", "ideal_grant_kb", "reserved_threads", "used_threads")

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.session import materialize
 from fleetlens.sources.files import Files
 
 # A period is the leading fields of a time as one number, such as 20250310 at the grain of a day.
@@ -29,6 +28,8 @@ GRAINS = ("year", "month", "day", "hour", "minute", "second")
 GRAIN = "spark.fleetlens.grain"
 UNDATED = 0
 _PERIOD = "_period"
+# Appends and upserts merge a period's folders when it has more than this many.
+_MOST_FOLDERS = 100
 
 
 class Folder(NamedTuple):
@@ -120,20 +121,13 @@ class Table:
         base = self.version()
         if load is None or not base.has_load(load):
             self.publish(base, self.stage(rows, load), [], rows.schema, load)
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a stream's micro-batch, unless it is a replay of the last one.
-
-        A replay is still computed, or the stream's state for it would not be saved.
-        """
-        base, written = self.version(), self.stage(rows)
-        if not base.has_load(batch_load(batch_id)):
-            self.publish(base, written, [], rows.schema, batch_load(batch_id))
+            self.compact(_MOST_FOLDERS)
 
     def replace(self, rows: DataFrame, periods: Container[int] | None = None) -> None:
         """Put `rows` in the place of the given periods, by default of the whole table."""
         base = self.version()
-        self.publish(base, self.stage(rows), base.folders_of(periods), rows.schema)
+        is_one_period = isinstance(periods, set) and len(periods) == 1
+        self.publish(base, self.stage(rows, regroup=not is_one_period), base.folders_of(periods), rows.schema)
 
     def replace_load(self, rows: DataFrame, load: str) -> None:
         """Put `rows` in the place of whatever was written under this `load` id."""
@@ -150,40 +144,66 @@ class Table:
             overlapping = base.folders_of(self.periods_of(rows) if periods is None else periods)
             rows = _match_keys(rows, self.read_folders(overlapping, base.schema), keys, "left_anti")
         self.publish(base, self.stage(rows), [], rows.schema)
+        self.compact(_MOST_FOLDERS)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        replacing: DataFrame | None = None,
+        load: str | None = None,
     ) -> None:
-        """Replace the stored rows that share a key with `rows`, rewriting only their periods.
+        """Replace the stored rows that share a key with `rows`, or with `replacing` if that is given.
 
-        They are replaced by `rows`, or by `merge(stored, rows)`. A key must stay within one period, and
-        merging with nothing must leave `rows` as they are.
+        They are replaced by `rows`, or by `merge(stored, rows)`. Only the keys of their periods are searched, and
+        only the folders that hold one are rewritten. A key must stay within one period, and merging with nothing
+        must leave `rows` as they are. The table remembers `load` as its last.
         """
-        base, affected = self.version(), []
+        self.upsert_staged(self.stage(rows), rows.schema, keys, merge, replacing, load)
+
+    def upsert_staged(
+        self,
+        staged: Sequence[Folder],
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        replacing: DataFrame | None = None,
+        load: str | None = None,
+    ) -> None:
+        """`upsert` for rows that `stage` has written already."""
+        base, rows = self.version(), self.read_folders(staged, schema)
+        changed, affected = (rows if replacing is None else replacing).select(*keys).distinct(), []
         if base.folders:
-            rows = materialize(rows)
-            affected = base.folders_of(self.periods_of(rows))
+            periods = {folder.period for folder in staged} if replacing is None else self.periods_of(replacing)
+            affected = self._folders_holding(changed, base.folders_of(periods), base.schema)
         if affected:
-            stored, changed = self.read_folders(affected, base.schema), rows.select(*keys).distinct()
+            stored = self.read_folders(affected, base.schema)
+            rewritten = _match_keys(stored, changed, keys, "left_anti")
             if merge:
-                rows = merge(_match_keys(stored, changed, keys, "left_semi"), rows)
-            rows = _match_keys(stored, changed, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
-        self.publish(base, self.stage(rows), affected, rows.schema)
-
-    def compact(self) -> None:
-        """Merge the folders that many small appends left in a period. Those of named loads stay apart."""
+                merged = merge(_match_keys(stored, changed, keys, "left_semi"), rows)
+                staged, rewritten = [], rewritten.unionByName(merged, allowMissingColumns=True)
+            staged = [*staged, *self.stage(rewritten)]
+        self.publish(base, staged, affected, schema, load)
+        self.compact(_MOST_FOLDERS)
+
+    def compact(self, most_folders: int = 1) -> None:
+        """Merge the folders of the periods that have more than `most_folders`. Those of named loads stay apart."""
         base = self.version()
         plain = base.folders_from(None)
         writes = Counter(folder.period for folder in plain)
-        if scattered := [folder for folder in plain if writes[folder.period] > 1]:
+        if scattered := [folder for folder in plain if writes[folder.period] > most_folders]:
             rows = self.read_folders(scattered, base.schema)
-            by_period = rows.withColumn(_PERIOD, self._period()).hint("rebalance", _PERIOD)
-            self.publish(base, self.stage(by_period), scattered, base.schema)
+            self.publish(base, self.stage(rows if self.time_column else rows.hint("rebalance")), scattered, base.schema)
 
-    def stage(self, rows: DataFrame, load: str | None = None) -> list[Folder]:
-        """Write `rows` to new folders, which readers ignore until they are published."""
-        name = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PERIOD, self._period()).write.partitionBy(_PERIOD).parquet(f"{self.path}/{name}")
+    def stage(self, rows: DataFrame, load: str | None = None, regroup: bool = True) -> list[Folder]:
+        """Write `rows` to new folders, which readers ignore until they are published.
+
+        With `regroup` they are first shuffled by period, or every task would write a file to each.
+        """
+        name, dated = f"data/{uuid.uuid4().hex}", rows.withColumn(_PERIOD, self._period())
+        dated = dated.hint("rebalance", _PERIOD) if regroup and self.time_column else dated
+        dated.write.partitionBy(_PERIOD).parquet(f"{self.path}/{name}")
         written = sorted(child for child in self._files.names_in(name) if child.startswith(f"{_PERIOD}="))
         return [Folder(f"{name}/{child}", int(child.partition("=")[2]), load) for child in written]
 
@@ -207,6 +227,15 @@ class Table:
         unused = found - {folder.path for folder in self.version().folders}
         return sorted(f"{self.path}/{path}" for path in unused if f"/{_PERIOD}=" in path)
 
+    def _folders_holding(self, keys: DataFrame, folders: Sequence[Folder], schema: StructType) -> list[Folder]:
+        if not folders:
+            return []
+        own_folder = F.regexp_extract("_metadata.file_path", r"(data/[^/]+/[^/]+)/[^/]+$", 1).alias("_folder")
+        stored = self.read_folders(folders, schema).select(*keys.columns, own_folder)
+        found = _match_keys(stored, keys, keys.columns, "left_semi").select("_folder").distinct()
+        paths = {row[0] for row in found.collect()}
+        return [folder for folder in folders if folder.path in paths]
+
     def _period(self) -> Column:
         period = F.lit(UNDATED).cast("long")
         if self.time_column is not None:

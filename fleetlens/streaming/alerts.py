@@ -64,9 +64,8 @@ def stream_blocking_episodes(
         earliest = arrived.agg(F.min("first_at")).first()[0] or datetime.max
         # An episode that ended more than a gap before the earliest new sighting cannot change.
         in_reach = current.folders_of(table.periods_between(earliest - gap, datetime.max))
-        stored = table.read_folders(in_reach, arrived.schema)
-        merged = merge_episodes(stored.join(arrived, BLOCKER, "left_semi").unionByName(arrived), gap)
-        episodes = stored.join(arrived, BLOCKER, "left_anti").unionByName(merged)
-        table.publish(current, table.stage(episodes), in_reach, episodes.schema, load)
+        stored = materialize(table.read_folders(in_reach, arrived.schema).join(arrived, BLOCKER, "left_semi"))
+        merged = materialize(merge_episodes(stored.unionByName(arrived), gap))
+        table.upsert(merged.subtract(stored), [*BLOCKER, "last_at"], replacing=stored.subtract(merged), load=load)
 
     return start(slow_queries.select("kind", *BLOCKER, "logged_at", "blocked_count", "elapsed"), output, step, every)

@@ -24,15 +24,18 @@ def start(
 
     Progress is kept in `output`, beside the tables, so that starting a job again resumes it.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():.3f} seconds"}
     return (
         stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{output}/progress")
-        .trigger(**trigger)
+        .trigger(**trigger(every))
         .start()
     )
 
 
+def trigger(every: timedelta | None) -> dict:
+    return {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():.3f} seconds"}
+
+
 def stored_groups(table: Table, changed: DataFrame, keys: Sequence[str], periods: set[int] | None) -> DataFrame:
     """All rows in the given periods of a table that share their `keys` with a changed row."""
     return attach(table.read(periods), changed.select(*keys).distinct(), keys, "left_semi")

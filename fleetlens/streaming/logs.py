@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.logic import holds, label_of
-from fleetlens.functions.times import day_start, hour_start
+from fleetlens.functions.times import hour_start
 from fleetlens.operators import digests, jobs, logs
 from fleetlens.operators.documents import Layout, fold_parts, join_parts
 from fleetlens.operators.keyed import attach
 from fleetlens.session import materialize
-from fleetlens.sources.table import Table
+from fleetlens.sources.table import Table, batch_load
 from fleetlens.streaming.batches import start, stored_groups
 
 DIGEST = ["server", "log_name", "hour_start"]
@@ -39,7 +38,7 @@ def stream_log_digest(
     named = (rows.withColumn("log_name", F.lit(digest.log_name)) for rows, digest in zip(lines, DIGESTS))
 
     def step(batch: DataFrame, _: int) -> None:
-        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start")
+        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start", grain="hour")
         arrived = materialize(batch.dropDuplicates([*DIGEST, "position"]))
         periods = entries.periods_of(arrived)
         entries.append_new(arrived, [*DIGEST, "position"], periods)
@@ -47,7 +46,8 @@ def stream_log_digest(
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
         lines, changed = stored_groups(entries, arrived, DIGEST, periods), arrived.select(*DIGEST).distinct()
         parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=entries.read(periods))
-        Table(batch.sparkSession, f"{output}/digests", "hour_start").upsert(parts.drop("closes", "is_empty"), DIGEST)
+        documents = Table(batch.sparkSession, f"{output}/digests", "hour_start", grain="hour")
+        documents.upsert(parts.drop("closes", "is_empty"), DIGEST)
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
     return start(stream, output, step, every)
@@ -71,66 +71,70 @@ def _own_layout() -> Layout:
 def stream_job_status(job_history: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Keep every job's last outcome and failure streak in table `status`.
 
-    A late success can cut a streak short, so outcomes are kept in table `outcomes`. Only the days that
-    got new ones are summed up again, in table `days`, and a job's status follows from its days.
+    New outcomes are merged into their jobs' stored rows. Table `outcomes` tells them from copies, and is read
+    beyond their own days only when a late success cuts a stored streak short.
     """
-    job_day = [*jobs.JOB, "day"]
 
-    def step(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        outcomes, days = Table(spark, f"{output}/outcomes", "day"), Table(spark, f"{output}/days", "day", grain="month")
-        arrived = materialize(
-            jobs.job_outcomes(batch)
-            .select(
-                "row_id",
-                "server",
-                jobs.hex_job_id(),
-                "started_at",
-                "run_status",
-                day_start(F.col("started_at")).alias("day"),
-            )
-        )
-        periods = outcomes.periods_of(arrived)
-        outcomes.append_new(arrived, ["row_id"], periods)
-
-        runs = _single_run_spans(stored_groups(outcomes, arrived, job_day, periods))
-        days.upsert(_merge_spans(runs, job_day), job_day)
-
-        status = _merge_spans(stored_groups(days, arrived, jobs.JOB, None), jobs.JOB).select(
-            *jobs.JOB,
-            F.col("last.row_id").alias("last_row_id"),
-            F.col("last.started_at").alias("last_run_at"),
-            F.col("last.run_status").alias("last_status"),
-            "runs",
-            F.col("last_success.started_at").alias("last_success_at"),
-            "failures_since",
-        )
-        Table(spark, f"{output}/status").upsert(status, jobs.JOB)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark, load = batch.sparkSession, batch_load(batch_id)
+        outcomes, status = Table(spark, f"{output}/outcomes", "started_at"), Table(spark, f"{output}/status")
+        new = materialize(jobs.job_outcomes(batch).select("row_id", "server", jobs.hex_job_id(), "started_at", "run_status"))
+        if outcomes.exists():
+            new = materialize(new.join(outcomes.read(outcomes.periods_of(new)), "row_id", "left_anti"))
+        # Counts add up, so the status goes first and remembers the micro-batch. After it, a replay finds nothing new.
+        if not status.version().has_load(load):
+            spans = _single_run_spans(new)
+            if status.exists():
+                spans = spans.unionByName(_stored_spans(stored_groups(status, new, jobs.JOB, None), spans, outcomes))
+            status.upsert(_merge_spans(spans), jobs.JOB, load=load)
+        outcomes.append(new)
 
     return start(job_history.filter(F.col("step_no") == 0).drop("message"), output, step, every)
 
 
 def _single_run_spans(outcomes: DataFrame) -> DataFrame:
     run, status = F.struct("started_at", "row_id", "run_status"), F.col("run_status")
-    return outcomes.withColumns({
-        "runs": F.lit(1),
-        "last": run,
-        "last_success": F.when(status == jobs.SUCCEEDED, run),
-        "failures_since": (status == jobs.FAILED).cast("int"),
-    })
-
-
-def _merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge summaries of stretches of a job's runs that do not overlap in time."""
-    successes = spans.groupBy(*keys).agg(F.max("last_success").alias("final_success"))
-    is_in_streak = ~holds(F.col("last") < F.col("final_success"))
+    return outcomes.select(
+        *jobs.JOB,
+        F.lit(1).alias("runs"),
+        run.alias("last"),
+        F.when(status == jobs.SUCCEEDED, run).alias("last_success"),
+        (status == jobs.FAILED).cast("int").alias("failures_since"),
+    )
+
+
+def _stored_spans(status: DataFrame, arrived: DataFrame, outcomes: Table) -> DataFrame:
+    """The jobs' stored rows as spans. A streak that an `arrived` success falls into comes as its single runs."""
+    last = F.struct(F.col("last_run_at").alias("started_at"), "last_row_id", "last_status")
+    successes = arrived.groupBy(*jobs.JOB).agg(F.max("last_success").alias("success"))
+    is_inside = (F.col("success") < F.col("last")) & ~holds(F.col("success") < F.col("last_success"))
+    spans = materialize(
+        status.withColumn("last", last.cast(arrived.schema["last"].dataType))
+        .join(successes, jobs.JOB)
+        .select(*arrived.columns, F.when(is_inside, F.col("success")).alias("cut"))
+    )
+    if (earliest := spans.agg(F.min("cut.started_at")).first()[0]) is None:
+        return spans.drop("cut")
+    since = _single_run_spans(outcomes.read(outcomes.periods_between(earliest, datetime.max)))
+    streaks = since.join(spans.select(*jobs.JOB, "cut"), jobs.JOB).filter(F.col("last") > F.col("cut"))
+    uncut = spans.withColumn("failures_since", F.when(F.col("cut").isNull(), F.col("failures_since")).otherwise(0))
+    return uncut.unionByName(streaks.withColumn("runs", F.lit(0))).drop("cut")
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Each job's status, from summaries whose counted failures lie all before or all after its last success."""
+    successes = spans.groupBy(*jobs.JOB).agg(F.max("last_success").alias("final_success"))
+    is_in_streak, last = ~holds(F.col("last") < F.col("final_success")), F.max("last")
     return (
-        attach(spans, successes, keys, "inner")
-        .groupBy(*keys)
+        attach(spans, successes, jobs.JOB, "inner")
+        .groupBy(*jobs.JOB)
         .agg(
+            last["row_id"].alias("last_row_id"),
+            last["started_at"].alias("last_run_at"),
+            last["run_status"].alias("last_status"),
             F.sum("runs").alias("runs"),
-            F.max("last").alias("last"),
-            F.max("last_success").alias("last_success"),
+            F.max("last_success.started_at").alias("last_success_at"),
             F.sum(F.when(is_in_streak, F.col("failures_since"))).alias("failures_since"),
+            F.max("last_success").alias("last_success"),
         )
     )

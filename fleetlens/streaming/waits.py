@@ -1,4 +1,4 @@
-"""Wait intervals and hourly grades from captures that arrive in time order."""
+"""Wait intervals and hourly grades from captures that arrive in any order."""
 
 from __future__ import annotations
 
@@ -11,37 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.times import hour_start
 from fleetlens.operators import waits
 from fleetlens.operators.hosts import SERVER_HOUR
-from fleetlens.plans.collectors import new_wait_intervals
+from fleetlens.operators.keyed import CAPTURE
+from fleetlens.plans.wait_log import READING, wait_changes
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
 from fleetlens.streaming.batches import start, stored_groups
 
 
 def stream_wait_intervals(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Append every new row's interval to table `intervals`; table `counters` carries each series forward."""
+    """Add every new row's interval to table `intervals`. A late row also corrects the interval that it splits."""
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        history = Table(batch.sparkSession, f"{output}/intervals", "captured_at")
-        with new_wait_intervals(batch, Table(batch.sparkSession, f"{output}/counters")) as intervals:
-            history.append_batch(intervals, batch_id)
+    def step(batch: DataFrame, _: int) -> None:
+        with wait_changes(batch, output) as changes:
+            Table(batch.sparkSession, f"{output}/intervals", "captured_at").upsert(changes.intervals(), READING)
 
     return start(wait_stats, output, step, every)
 
 
 def stream_wait_health(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Append each capture's top waits to table `top_waits`, and regrade its hour in table `hours`.
-
-    A capture must arrive whole, since its waits are shares of its total.
-    """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        history = Table(spark, f"{output}/top_waits", "hour_start")
-        with new_wait_intervals(batch, Table(spark, f"{output}/counters")) as intervals:
-            top = materialize(waits.top_waits(intervals).withColumn("hour_start", hour_start(F.col("captured_at"))))
-            history.append_batch(top, batch_id)
-            changed_hours = stored_groups(history, top, SERVER_HOUR, history.periods_of(top))
+    """Add each capture's top waits to table `top_waits`, and regrade its hour in table `hours`."""
+    hour = {"hour_start": hour_start(F.col("captured_at"))}
+
+    def step(batch: DataFrame, _: int) -> None:
+        history = Table(batch.sparkSession, f"{output}/top_waits", "hour_start")
+        with wait_changes(batch, output) as changes:
+            captures = materialize(changes.captures().withColumns(hour))
+            history.upsert(waits.top_waits(changes.whole_captures()).withColumns(hour), CAPTURE, replacing=captures)
+            changed_hours = stored_groups(history, captures, SERVER_HOUR, history.periods_of(captures))
             graded = waits.wait_health(waits.wait_categories(changed_hours))
-            Table(spark, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR)
+            Table(batch.sparkSession, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR, replacing=captures)
 
     return start(waits.without_types(wait_stats), output, step, every)

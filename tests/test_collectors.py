@@ -2,10 +2,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import Table
 from fleetlens.operators.sketches import distinct_callers
 from fleetlens.plans import collectors, cpu_rollup, session_history
+from fleetlens.sources.arrivals import unseen_rows
 from tests.fleet import NOW, Fleet, ago, frame, ple, started, values
 from tests.stops import stopped_after
 
@@ -20,6 +22,31 @@ def test_waits_continue_from_stored_counters_across_a_stop(fleet, output):
         assert values(collectors.collect_waits(fleet.exports, output), "wait_s") == [1, 3]
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_late_wait_capture_is_put_in_its_place(fleet, output, writes):
+    def capture(days, seconds):
+        return {"captured_at": ago(days=days), "wait_ms": 1000 * seconds, "tasks": seconds}
+
+    fleet.deliver("wait_stats", capture(40, 1), capture(1, 7))
+    collectors.collect_waits(fleet.exports, output)
+    fleet.deliver("wait_stats", capture(20, 3), capture(40, 1), capture(0, 15))
+    with stopped_after(writes):
+        collectors.collect_waits(fleet.exports, output)
+    assert values(collectors.collect_waits(fleet.exports, output), "captured_at", "wait_s") == [
+        (ago(days=40), 1), (ago(days=20), 2), (ago(days=1), 4), (NOW, 8),
+    ]
+
+
+def test_only_unfinished_files_are_read_again(spark, fleet, output):
+    def wait_times_read(due):
+        with unseen_rows(fleet.exports, "wait_stats", Table(spark, output), F.col("wait_ms") <= due) as rows:
+            return values(rows, "wait_ms")
+
+    fleet.deliver("wait_stats", {"wait_ms": 1})
+    fleet.deliver("wait_stats", {"wait_ms": 2}, {"wait_ms": 3})
+    assert [wait_times_read(due) for due in (2, 3, 3)] == [[1, 2], [2, 3], []]
+
+
 def test_counter_history_takes_late_polls_but_no_copies(fleet, output):
     fleet.deliver("host_polls", {"counters": [ple(7)]})
     collectors.collect_counter(fleet.exports, output)

@@ -1,10 +1,10 @@
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import Exports
+from fleetlens.queries.health import health_check_report
 from fleetlens.session import SHARED_FOLDER, shared_folder
 from fleetlens.sources.exports import MissingColumnError
 from fleetlens.sources.schemas import SCHEMAS
@@ -41,13 +41,31 @@ def test_columns_that_old_servers_lack_read_null(fleet):
     assert values(fleet.exports["session_captures"], "live_plan_xml") == [None]
 
 
-def test_older_date_partitions_are_skipped(spark, fleet, output):
-    rows = fleet("wait_stats", {"wait_ms": 1, "captured_at": ago(days=5)}, {"wait_ms": 2})
-    recent = Exports(spark, output, since=date(2025, 3, 9))
-    dated = rows.withColumn("capture_date", F.col("captured_at").cast("date"))
-    dated.write.partitionBy("capture_date").parquet(recent.path("wait_stats"))
-    assert recent["wait_stats"].columns == rows.columns
-    assert values(recent["wait_stats"], "wait_ms") == [2]
+@pytest.mark.parametrize("name, items, field", [
+    ("storage_snapshots", "db_files", "available_bytes"),
+    ("host_polls", "counters", "counter_value"),
+])
+def test_a_nested_column_missing_from_the_newest_file_stops_the_health_check(spark, fleet, name, items, field):
+    for export in SCHEMAS:
+        fleet.deliver(export)
+    changed = fleet(name, {}).withColumn(items, F.transform(items, lambda item: item.dropFields(field)))
+    changed.write.mode("append").parquet(fleet.exports.path(name))
+    with pytest.raises(MissingColumnError, match=f"{name}.parquet lacks {items}.{field}"):
+        health_check_report(spark, fleet.exports.folder)
+
+
+def test_a_column_of_another_kind_of_type_is_named(fleet):
+    rows = fleet("wait_stats", {}).withColumns({"tasks": F.lit("1"), "wait_ms": F.lit(1).cast("int")})
+    rows.write.parquet(fleet.exports.path("wait_stats"))
+    with pytest.raises(MissingColumnError, match=r"lacks tasks as long \(it is string\)$"):
+        fleet.exports.require("wait_stats")
+
+
+def test_other_partition_columns_do_not_show(spark, fleet, output):
+    rows, exports = fleet("wait_stats", {"wait_ms": 1, "captured_at": ago(days=5)}, {"wait_ms": 2}), Exports(spark, output)
+    rows.withColumn("region", F.lit("north")).write.partitionBy("region").parquet(exports.path("wait_stats"))
+    assert exports["wait_stats"].columns == rows.columns
+    assert values(exports["wait_stats"], "wait_ms") == [1, 2]
 
 
 def cluster_session(settings):

@@ -79,7 +79,7 @@ def test_times_in_a_daylight_saving_gap_stay_as_they_are(spark, configure):
         (times.hour_start, datetime(2025, 3, 9, 2)),
         (times.iso_millis, "2025-03-09T02:30:09.120"),
         (times.twelve_hour_label, "Mar  9 2025  2:30AM"),
-        (lambda at: times.from_instant(times.to_instant(at)), skipped),
+        (lambda at: times.parse_time(at.cast("string"), "yyyy-MM-dd HH:mm:ss[.SSSSSS]"), skipped),
         (lambda at: times.plus(at, F.lit(2**62), timedelta(seconds=1)), None),
     ]:
         assert evaluate(spark, "at timestamp_ntz", [skipped, None], expression) == [expected, None]

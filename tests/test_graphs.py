@@ -3,6 +3,7 @@ import random
 import pytest
 
 from fleetlens.operators.graphs import connected_components, find_cycles, follow_to_roots
+from fleetlens.session import store
 from tests.fleet import frame, values
 
 LINKS = "scope int, node long, target long"
@@ -71,3 +72,11 @@ def test_graphs_without_links(spark):
     assert follow_to_roots(frame(spark, LINKS, []), ["scope"]).isEmpty()
     assert find_cycles(frame(spark, LINKS, []), ["scope"]).isEmpty()
     assert connected_components(frame(spark, "node long, other long", [])).isEmpty()
+
+
+def test_the_search_for_cycles_ends_when_no_walk_is_left(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr("fleetlens.operators.graphs.store", lambda *arguments: passes.append(1) or store(*arguments))
+    waiters = frame(spark, LINKS, [(0, node, 0) for node in range(1, 5000)])
+    assert find_cycles(waiters, ["scope"]).isEmpty()
+    assert len(passes) == 1

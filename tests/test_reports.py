@@ -6,12 +6,16 @@ import pytest
 
 from fleetlens import Exports, Table
 from fleetlens.operators.documents import PART_BYTES, RED, Section, html_documents, section_parts
-from fleetlens.plans import alerts, archival, backup_report, health_report, log_digests, size_report
+from fleetlens.plans import alerts, archival, backup_report, findings, health_report, log_digests, size_report
 from fleetlens.queries.plain_sql import statement
+from fleetlens.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql
-from tests.fleet import NOW, ago, frame, values
+from tests.fleet import NOW, Fleet, ago, frame, ple, values
 
 FLAGS = {
+    "replica_status": "false",
+    "log_shipping_status": "status <> 'Healthy'",
+    "mirroring_status": "false",
     "service_uptime": "NOT is_healthy",
     "cpu_summary": "false",
     "ple_summary": "false",
@@ -24,9 +28,6 @@ FLAGS = {
     "long_query_histogram": "false",
     "head_blockers": "status = 'ACTION REQUIRED'",
     "maintenance_status": "false",
-    "replica_status": "false",
-    "log_shipping_status": "status <> 'Healthy'",
-    "mirroring_status": "false",
     "error_log_summary": "false",
 }
 HIDDEN_WHEN_EMPTY = {"job_failures", "replica_status", "log_shipping_status", "mirroring_status"}
@@ -111,7 +112,7 @@ def test_a_digest_rerun_replaces_only_its_own_hour(fleet, output, stored):
     fleet.deliver("log_lines", {"log_name": "event", "line_no": 2, "line_text": '"3/10/2025 7:30:00 AM","SQL","late"'})
     log_digests.run_event_digest(fleet.exports, output, NOW)
     assert values(stored("documents"), "as_of", "line_count") == [(ago(hours=1), 0), (NOW, 1)]
-    assert values(stored("unparsed_lines"), "verdict", "line_count") == [("malformed", 1)] * 2
+    assert values(stored("unparsed_lines"), "as_of", "verdict", "line_count") == [(NOW, "malformed", 1)]
 
 
 def test_only_servers_low_on_disk_are_alerted_and_only_once(fleet, output, stored):
@@ -160,3 +161,44 @@ def test_archival_report_lists_one_days_runs_that_moved_rows(fleet, output, stor
     archival.run_archival_report(fleet.exports, output, date(2025, 3, 9))
     (body,) = values(stored("documents"), "body")
     assert [row[3:5] for row in tables_in(body)[0][1:]] == [["at < 5", "1"], ["No Filter", str(2**40)]]
+
+
+def test_the_health_report_can_take_waits_and_memory_from_the_histories(spark, fleet, tmp_path, output, stored):
+    histories, silent = str(tmp_path / "histories"), Fleet(spark, tmp_path / "silent")
+    fleet.deliver("fleet_servers", {})
+    fleet.deliver("wait_stats", {"wait_ms": 5}, {"wait_ms": 9, "captured_at": ago(hours=-1)})
+    fleet.deliver("host_polls", {"counters": [ple(7)]}, {"counters": [ple(1)], "captured_at": ago(hours=1), "received_at": ago(hours=-1)})
+    health_report.run_daily_cycle(fleet.exports, histories, str(tmp_path / "cycle"), NOW)
+    for name in SCHEMAS:
+        silent.deliver(name, *[{}] * (name == "fleet_servers"))
+    health_report.run_health_report(silent.exports, output, NOW, histories=histories)
+    assert values(stored("hourly_wait_health"), "hour_start", "log_io_pct", "status") == [(NOW, 100, "ACTION")]
+    assert values(stored("ple_summary"), "samples", "min_ple") == [(1, 7)]
+
+
+def test_a_finding_that_clears_and_returns_has_two_rows(fleet, output):
+    free_by_age = {3: 1, 2: 1, 1: 50, 0: 1}
+    drives = [
+        {"server": server, "log_name": "drive", "captured_at": ago(days=age), "line_text": f"C:|100%{free}*"}
+        for server in ("a", "unlisted") for age, free in free_by_age.items()
+    ]
+    for name in findings.INPUTS:
+        fleet.deliver(name, *{"fleet_servers": [{}], "log_lines": drives}.get(name, []))
+    for age in (3, 2, 2, 1, 0):
+        ledger = findings.update_findings(fleet.exports, output, ago(days=age))
+    assert values(ledger, *ledger.columns) == [
+        ("a", "drive_usage", "C:", ago(days=3), ago(days=2), 2, ago(days=1)),
+        ("a", "drive_usage", "C:", NOW, NOW, 1, None),
+    ]
+    with pytest.raises(ValueError, match="later check"):
+        findings.update_findings(fleet.exports, output, ago(days=1))
+
+
+def test_the_archive_job_reports_from_its_own_audit_trail(spark, tmp_path, output, stored):
+    live, archive = (Table(spark, str(tmp_path / name), "at") for name in ("orders", "old"))
+    live.append(frame(spark, "at timestamp_ntz", [(ago(days=200),), (ago(days=200),), (NOW,)]))
+    for as_of in (ago(days=1), NOW):
+        archival.archive_rows(live, archive, archival.AuditTrail(spark, str(tmp_path)), "at", as_of)
+        archival.run_audit_report(spark, str(tmp_path), output, as_of.date())
+    (body,) = values(stored("documents"), "body")
+    assert [(row[1], row[4]) for row in tables_in(body)[0][1:]] == [("orders", "2")]

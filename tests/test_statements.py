@@ -65,6 +65,14 @@ def test_odd_plans_match_a_strict_parser(fleet):
         plan(f"<!--{one}--><![CDATA[{one}]]>"),
         plan(one, root="Other"),
         plan(one).lower(),
+        plan(one).replace("ParameterList", "parameterlist"),
+        plan(empty + one.replace("ColumnReference", "COLUMNREFERENCE")),
+        plan(one.replace("Column=", "column=")),
+        plan(one.replace("/>", ' column="@other"/>')),
+        plan(one.replace("&lt;5", "a column='x' batch>")),
+        "<!DOCTYPE ShowPlanXML>" + plan(one),
+        '<?xml version="1.0"?><!-- note --><!DOCTYPE ShowPlanXML SYSTEM "a>b" [<!ELEMENT X ANY>]>\n' + plan(one),
+        plan(one) + "<!DOCTYPE ShowPlanXML>",
         plan(one) + "junk",
         plan(one) + "<More/>",
         plan(one) * 2,

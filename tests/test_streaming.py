@@ -9,7 +9,7 @@ import pytest
 
 from fleetlens import Table
 from fleetlens.commands import STREAMS, run_stream
-from fleetlens.sources.table import GRAIN
+from fleetlens.sources.table import GRAIN, UNDATED
 from tests.fleet import NOW, ago, ple, started, values
 from tests.stops import stopped_after
 
@@ -58,6 +58,20 @@ def test_wait_health_regrades_an_open_hour(replay):
     assert values(replay("wait-health", "hours", first, second), "log_io_pct", "status") == [(25, "ACTION")]
 
 
+def test_late_captures_lagging_servers_and_long_silences_lose_nothing(replay):
+    day, lagging = 24 * 60, {**reading(2 * 24 * 60, 5), "server": "lagging"}
+    first = {"wait_stats": [reading(42 * day, 900), reading(40 * day, 1000)]}
+    second = {"wait_stats": [reading(0, 1010), lagging, reading(41 * day, 930)]}
+    assert values(replay("wait-intervals", "intervals", first, second), "captured_at", "wait_ms") == [
+        (ago(days=42), 900), (ago(days=41), 30), (ago(days=40), 70), (ago(days=2), 5), (NOW, 10),
+    ]
+
+
+def test_a_capture_that_arrives_in_pieces_is_graded_whole(replay):
+    first, second = {"wait_stats": [reading(50, 15)]}, {"wait_stats": [reading(50, 85, "OTHER")]}
+    assert values(replay("wait-health", "hours", first, second), "log_io_pct", "status") == [(15, "OK")]
+
+
 def test_ple_history(replay):
     poll = {"counters": [ple(7)]}
     second = {"host_polls": [poll, {"captured_at": ago(days=400), "counters": [ple(3)]}]}
@@ -110,8 +124,41 @@ def test_late_entries_reach_their_hours_digest(replay):
     assert len(json.loads(bodies["job"])["AgentJobLogs"]) == 2
 
 
-def test_a_late_success_cuts_the_failure_streak_short(replay):
+@pytest.mark.parametrize("stop_after", [1, 2])
+def test_a_late_success_cuts_the_failure_streak_short(replay, stop_after):
     failures = [started(ago(hours=age), run_status=0) for age in (99, 30, 26, 0)]
     second = {"job_history": [*failures[:2], started(ago(hours=28), row_id=9)]}
-    status = replay("job-status", "status", {"job_history": failures}, second, stop_after=2)
+    status = replay("job-status", "status", {"job_history": failures}, second, stop_after)
     assert values(status, "last_run_at", "runs", "last_success_at", "failures_since") == [(NOW, 5, ago(hours=28), 2)]
+
+
+@pytest.mark.parametrize("job, result, name, row_at", [
+    ("log-digest", "digests", "log_lines", lambda at: {"logged_at": at, "line_text": "entry"}),
+    ("blocking-episodes", "episodes", "slow_queries", lambda at: {"logged_at": at}),
+])
+def test_one_late_row_rewrites_one_period_of_a_month(spark, fleet, output, job, result, name, row_at):
+    for export in ("agent_jobs", "job_history"):
+        fleet.deliver(export)
+    fleet.deliver(name, *(row_at(ago(days=age)) for age in range(30)))
+    run_stream(fleet.exports, job, output)
+    table = Table(spark, f"{output}/{result}")
+    before = set(table.version().folders)
+    fleet.deliver(name, row_at(ago(days=25, minutes=-1)))
+    run_stream(fleet.exports, job, output)
+    assert {folder.period for folder in before ^ set(table.version().folders)} == {table.period_of(ago(days=25))}
+
+
+def test_a_new_outcome_reads_no_other_day_and_rewrites_no_other_status(spark, fleet, output, monkeypatch):
+    for server, first_id in [("a", 0), ("b", 100)]:
+        runs = (started(ago(days=age), server=server, row_id=first_id + age, run_status=0) for age in range(1, 30))
+        fleet.deliver("job_history", *runs)
+        run_stream(fleet.exports, "job-status", output)
+    status, read, read_folders = Table(spark, f"{output}/status"), [], Table.read_folders
+    of_other_server = status.version().folders[-1]
+    monkeypatch.setattr(Table, "read_folders", lambda *arguments: read.extend(arguments[1]) or read_folders(*arguments))
+    fleet.deliver("job_history", started(NOW, row_id=999, run_status=0))
+    run_stream(fleet.exports, "job-status", output)
+
+    assert {folder.period for folder in read} == {UNDATED}
+    assert of_other_server in status.version().folders
+    assert values(status.read(), "server", "runs", "failures_since") == [("a", 30, 30), ("b", 29, 29)]
