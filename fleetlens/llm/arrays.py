@@ -47,14 +47,54 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of non-negative integers, first column first.
+
+    Sorting values is several times faster than sorting indices. So this is a radix sort whose digits are as many
+    bits of the rows as fit into 64 above a row number.
+    """
+    row_numbers, digits = np.arange(len(columns[0]), dtype=np.uint64), []
+    row_bits, used = len(row_numbers).bit_length(), 64
+    for column in reversed(columns if len(row_numbers) else []):
+        values = (column - column.min()).astype(np.uint64)
+        bits = int(values.max()).bit_length()
+        while bits > 0:
+            if used == 64:
+                digits.append(np.zeros_like(row_numbers))
+                used = row_bits
+            digits[-1] |= values << np.uint64(used)
+            taken = min(bits, 64 - used)
+            bits, used = bits - taken, used + taken
+            values = values >> np.uint64(taken) if bits else values
+    order = row_numbers.view(np.int64)
+    for number, digit in enumerate(digits):
+        keys = digit[order] if number else digit
+        keys |= row_numbers
+        keys.sort()
+        keys &= np.uint64((1 << row_bits) - 1)
+        order = order[keys.view(np.int64)] if number else keys.view(np.int64)
+    return order
+
+
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and the place of every key among them."""
-    order = np.argsort(keys)
+    """The distinct 64-bit keys in ascending order, and the place of every key among them."""
+    above_lowest = (keys - keys.min(initial=np.iinfo(keys.dtype).max)).view(np.uint64)
+    # The leading bits nearly always decide, and a stable sort puts the few other keys right in linear time.
+    excess = max(int(above_lowest.max(initial=0)).bit_length() + len(keys).bit_length() - 64, 0)
+    order = sort_order(above_lowest >> np.uint64(excess))
     ascending = keys[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        corrected = np.argsort(ascending, kind="stable")
+        order, ascending = order[corrected], ascending[corrected]
     heads = run_heads(ascending)
-    places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(heads, dtype=np.int32) - 1
-    return ascending[heads], places
+    return ascending[heads], unsorted(np.cumsum(heads, dtype=np.int32) - 1, order)
+
+
+def unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Values that were worked out in `order`, put back into the rows' own."""
+    restored = np.empty_like(values)
+    restored[order] = values
+    return restored
 
 
 def merge_intervals(starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:

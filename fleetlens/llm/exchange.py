@@ -8,7 +8,6 @@ would be tiny, they go through relays that bundle the keys of many blocks.
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import bounds_of, run_heads
+from fleetlens.llm.arrays import bounds_of, run_heads, sort_order, unsorted
 from fleetlens.llm.scratch import Scratch
 
 FAN_OUT = "spark.fleetlens.llm.fanOut"
@@ -26,31 +25,38 @@ DEFAULT_FAN_OUT = 512
 
 Columns = Sequence[np.ndarray]
 _MESSAGES = "block long, shard long, payload binary"
-_COLUMN_HEADER = "<3sBQQ"
-
-
-def pack(columns: Columns) -> bytes:
-    """Integer arrays as bytes. Like bytes of all values lie together, so small or sorted values compress well."""
-    parts, compressor = [], zstandard.ZstdCompressor(level=1)
-    for column in columns:
-        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize)
-        width = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
-        body = compressor.compress(np.ascontiguousarray(planes[:, :width].T).ravel())
-        parts += [struct.pack(_COLUMN_HEADER, column.dtype.str.encode(), width, len(column), len(body)), body]
-    return b"".join(parts)
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    columns, at, decompressor = [], 0, zstandard.ZstdDecompressor()
-    while at < len(payload):
-        kind, width, count, size = struct.unpack_from(_COLUMN_HEADER, payload, at)
-        at += struct.calcsize(_COLUMN_HEADER) + size
-        column = np.zeros(count, kind.decode())
-        planes = np.frombuffer(decompressor.decompress(payload[at - size : at]), np.uint8).reshape(width, count)
-        for place, plane in enumerate(planes):
+
+
+def pack(columns: Columns, bounds: Sequence[int]) -> list[bytes]:
+    """The rows between each two `bounds` of some integer columns, as bytes.
+
+    Like bytes of all values lie together in a plane, so sorted values compress well and planes of zeros are left out.
+    """
+    planes, kinds = [], []
+    for column in map(np.ascontiguousarray, columns):
+        width = (int(column.view(f"u{column.itemsize}").max(initial=1)).bit_length() + 7) // 8
+        planes += [column.view(np.uint8)[place :: column.itemsize] for place in range(width)]
+        kinds.append(f"{column.dtype.str}{width}")
+    header, planes, compress = f"{' '.join(kinds)};".encode(), np.stack(planes), zstandard.ZstdCompressor(-1).compress
+    return [header + compress(planes[:, start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]
+
+
+def unpack(payloads: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of packs with the same types, concatenated, and the bounds of each pack."""
+    packs, decompress = [], zstandard.ZstdDecompressor().decompress
+    for header, _, body in (payload.partition(b";") for payload in payloads):
+        widths = [int(kind[3:]) for kind in header.split()]
+        packs.append((widths, np.frombuffer(decompress(body), np.uint8).reshape(sum(widths), -1)))
+    bounds = bounds_of([planes.shape[1] for _, planes in packs])
+
+    columns = [np.zeros(bounds[-1], kind[:3].decode()) for kind in header.split()]
+    for number, column in enumerate(columns):
+        joined = np.zeros((max(widths[number] for widths, _ in packs), len(column)), np.uint8)
+        for (widths, planes), start, end in zip(packs, bounds.tolist(), bounds[1:].tolist()):
+            joined[: widths[number], start:end] = planes[sum(widths[:number]) : sum(widths[: number + 1])]
+        for place, plane in enumerate(joined):
             column.view(np.uint8)[place :: column.itemsize] = plane
-        columns.append(column)
-    return columns
+    return columns, bounds
 
 
 def exchange(
@@ -83,7 +89,7 @@ def exchange(
                 yield from addressed(block, ask(payload.as_py()), spans[0]).to_batches()
 
     def answered(asked: pa.Table) -> pa.Table:
-        columns, bounds = _unpack_all(asked["payload"])
+        columns, bounds = _contents(asked)
         return _messages(asked["block"], asked["shard"], answer(*columns), bounds)
 
     def replies_to(messages: DataFrame, later_spans: list[int]) -> DataFrame:
@@ -91,8 +97,8 @@ def exchange(
             return scratch.store(messages.groupBy("shard").applyInArrow(answered, _MESSAGES))
 
         def forwarded(asked: pa.Table) -> pa.Table:
-            columns = _unpack_all(asked.sort_by("block")["payload"])[0]
-            order = np.argsort(columns[0], kind="stable")
+            columns = _contents(asked.sort_by("block"))[0]
+            order = sort_order(columns[0])
             return addressed(asked["shard"][0].as_py(), [column[order] for column in columns], later_spans[0])
 
         relayed = scratch.store(messages)
@@ -107,7 +113,7 @@ def exchange(
 
 def answers_in(replies: pa.Table) -> list[np.ndarray]:
     """The answers that one block received, in the order in which it asked."""
-    return _unpack_all(replies.sort_by("shard")["payload"])[0]
+    return _contents(replies.sort_by("shard"))[0]
 
 
 def grouped(rows: DataFrame, key: str) -> GroupedData:
@@ -118,17 +124,15 @@ def grouped(rows: DataFrame, key: str) -> GroupedData:
 def _returned(asked: pa.Table, replies: pa.Table) -> pa.Table:
     """A relay's answers, dealt back to those who asked."""
     asked = asked.sort_by("block")
-    columns, bounds = _unpack_all(asked["payload"])
-    places = np.argsort(np.argsort(columns[0], kind="stable"))
-    return _messages(asked["block"], asked["shard"], [column[places] for column in answers_in(replies)], bounds)
+    columns, bounds = _contents(asked)
+    order = sort_order(columns[0])
+    return _messages(asked["block"], asked["shard"], [unsorted(column, order) for column in answers_in(replies)], bounds)
 
 
-def _unpack_all(payloads: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    packs = [unpack(payload.as_py()) for payload in payloads]
-    return [np.concatenate(column) for column in zip(*packs)], bounds_of([len(each[0]) for each in packs])
+def _contents(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    return unpack(messages["payload"].to_pylist())
 
 
 def _messages(blocks: Sequence[int], shards: Sequence[int], columns: Columns, bounds: Sequence[int]) -> pa.Table:
-    payloads = [pack([column[start:end] for column in columns]) for start, end in zip(bounds, bounds[1:])]
     schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
-    return pa.table([blocks, shards, payloads], schema=schema)
+    return pa.table([blocks, shards, pack(columns, bounds)], schema=schema)

@@ -53,17 +53,18 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeats")
     blocks = Blocks.of(spread(texts_of(docs)), scratch)
     stretches = _doubtful_stretches(blocks, length)
-    distinct = stretches.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    to_sort = Blocks.of(distinct, scratch, blocks.block_bytes // 3)
+    distinct = stretches.groupBy("digest").agg(
+        F.first("text").alias("text"), F.count("*").alias("copies"), F.max("most_met").alias("most_met")
+    )
+    # A stretch that shares fingerprints only with its own exact copies has nothing to add to the sort.
+    unsettled = distinct.filter(F.col("most_met") > F.col("copies"))
+    to_sort = Blocks.of(unsettled.select("digest", "text"), scratch, blocks.block_bytes // 3)
 
-    def covered(rows: pa.RecordBatch, row: np.ndarray, offset: np.ndarray) -> dict:
+    def covered(rows: pa.RecordBatch, is_repeated: np.ndarray) -> dict:
+        starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).reshape(-1, 2).T
         bounds = bytes_of(rows["text"])[1]
-        is_single = numbers(rows["copies"]) == 1
-        starts, ends, row = merge_intervals(bounds[row] + offset, bounds[row] + offset + length, row)
-        found = np.stack([row, starts - bounds[row], ends - bounds[row]])[:, is_single[row]]
-        whole = np.stack([np.arange(len(rows)), np.zeros_like(bounds[1:]), np.diff(bounds)])[:, ~is_single]
-        row, starts, ends = np.hstack([found, whole])
-        return {"digest": rows["digest"].take(row), "start": starts, "end": ends}
+        row = np.searchsorted(bounds, starts, "right") - 1
+        return {"digest": rows["digest"].take(row), "start": starts - bounds[row], "end": ends + length - 1 - bounds[row]}
 
     def cut(rows: pa.RecordBatch, removed: pa.Table) -> dict:
         data, bounds = bytes_of(rows["text"])
@@ -76,16 +77,22 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             "kept": without(data, bounds, starts, ends),
         }
 
-    # A suffix travels as up to 16 bytes, so no shuffle is larger than the corpus.
-    repeated = find_repeats(to_sort, length, blocks.size // 16, covered, "digest binary, start long, end long")
+    # A suffix travels as up to 16 bytes, so no shuffle is much larger than the corpus or than 64 blocks.
+    keys_per_pass = max(blocks.size, 64 * blocks.block_bytes) // 16
+    repeated = find_repeats(to_sort, length, keys_per_pass, covered, "digest binary, start long, end long")
+    copied = stretches.groupBy("digest", F.lit(0).alias("start"), F.col("size").alias("end")).count().filter("count > 1")
     in_block = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    removed = scratch.store(stretches.join(repeated, "digest").select("block", *in_block))
+    spans = repeated.unionByName(copied.drop("count"))
+    removed = scratch.store(stretches.join(spans, "digest").select("block", *in_block))
     scratch.drop(stretches, to_sort.table, repeated)
     return blocks.visit([removed], cut, _RESULT)
 
 
 def _doubtful_stretches(blocks: Blocks, length: int) -> DataFrame:
-    """The stored runs of strings that winnowing cannot prove unique: `block`, `offset`, `text` and its `digest`."""
+    """The stored runs of strings that winnowing cannot prove unique.
+
+    Each has its `block`, `offset`, `size`, `text` and `digest`, and the count of its `most_met` fingerprint.
+    """
 
     def counted(anchors: np.ndarray) -> Columns:
         keys, places = number_keys(anchors)
@@ -94,21 +101,23 @@ def _doubtful_stretches(blocks: Blocks, length: int) -> DataFrame:
     def doubtful(rows: pa.RecordBatch, replies: pa.Table) -> dict:
         winnowed = _winnow(rows["text"], length)
         keys, counts = counted(winnowed.anchors)
-        is_shared = (counts + answers_in(replies)[0])[np.searchsorted(keys, winnowed.run_anchors)] > 1
-        starts, ends = winnowed.run_starts[is_shared], winnowed.run_ends[is_shared]
-        starts, ends, _ = merge_intervals(starts, ends, np.zeros_like(starts))
+        met = (counts + answers_in(replies)[0])[np.searchsorted(keys, winnowed.run_anchors)]
+        run_starts, run_ends, met = (column[met > 1] for column in (winnowed.run_starts, winnowed.run_ends, met))
+        starts, ends, _ = merge_intervals(run_starts, run_ends, np.zeros_like(met))
+        most_met = np.maximum.reduceat(met, np.searchsorted(run_starts, starts))
 
         pieces = (ends - starts - 1) // _MOST_STARTS + 1
         run, data = owners(bounds_of(pieces)), bytes_of(rows["text"])[0]
         starts = starts[run] + ranges(np.zeros_like(pieces), pieces) * _MOST_STARTS
         ends = np.minimum(ends[run], starts + _MOST_STARTS) + length - 1
         texts = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
-        return {"block": np.full(len(starts), rows["block"][0].as_py()), "offset": starts, "text": texts}
+        block = np.full(len(starts), rows["block"][0].as_py())
+        return {"block": block, "offset": starts, "size": ends - starts, "most_met": most_met[run], "text": texts}
 
     replies = blocks.aggregate(
         lambda rows: counted(_winnow(rows["text"], length).anchors), counts_elsewhere, 2 / (_choices(length) + 1)
     )
-    found = blocks.visit(replies, doubtful, "block long, offset long, text binary")
+    found = blocks.visit(replies, doubtful, "block long, offset long, size long, most_met long, text binary")
     stretches = blocks.scratch.store(found.withColumn("digest", F.unhex(F.sha2("text", 256))))
     blocks.scratch.drop(*replies)
     return stretches

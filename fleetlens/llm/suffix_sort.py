@@ -13,187 +13,238 @@ that it is several splitters gets its rank without being sent, so no shard is ho
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from fleetlens.llm.arrays import bytes_of, number_keys, run_heads
+from fleetlens.llm.arrays import bytes_of, run_heads, sort_order, unsorted
 from fleetlens.llm.blocks import Blocks
 from fleetlens.llm.exchange import Columns, answers_in, exchange, grouped, pack, unpack
 from fleetlens.llm.words import octets, string_keys
 
 # No UTF-8 text holds this byte, so a string that crosses two texts equals none inside one.
 _SEPARATOR = 0xFF
+# This bounds the sample and the broadcast splitters. Beyond it, shards grow instead of their number.
 _MAX_SHARDS = 1 << 16
 _SAMPLES_PER_SHARD = 32
 _LEVEL = "block long, payload binary"
 
 
 def find_repeats(
-    blocks: Blocks,
-    length: int,
-    suffixes_per_pass: int,
-    report: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], dict],
-    schema: str,
+    blocks: Blocks, length: int, keys_per_pass: int, report: Callable[[pa.RecordBatch, np.ndarray], dict], schema: str
 ) -> DataFrame:
     """Find the strings of `length` bytes that occur twice or more in the texts of `blocks`.
 
-    `report` gets a block with the ascending rows and offsets at which such strings start, and returns the columns of
-    `schema`. A sort of more than `suffixes_per_pass` is done in several passes, to bound the disk for its shuffle.
+    `report` gets a block with a mark on every byte at which such a string starts, and returns the columns of
+    `schema`, which are stored. A sort of more than `keys_per_pass` takes several passes, to bound its shuffle.
     """
-    sort = _Sort(blocks, length, suffixes_per_pass)
+    sort = _Sort(blocks, length, keys_per_pass)
     router = sort.router
 
     def first_level(rows: pa.RecordBatch) -> dict:
-        return {"block": rows["block"][:1], "payload": [pack([router.circle(rows)[0]])]}
+        return {"block": rows["block"][:1], "payload": [_Level(_circle(rows, length)).payload()]}
 
     def repeats(rows: pa.RecordBatch, replies: pa.Table) -> dict:
-        text, starts = router.circle(rows)
-        positions = _inner_positions(text, length)
-        _, sent, is_repeated = router.route(text, positions, length)
-        is_repeated[sent] = answers_in(replies)[0]
-        row = np.searchsorted(starts, positions[is_repeated], "right") - 1
-        return report(rows, row, positions[is_repeated] - starts[row])
-
-    level = sort.rank_samples(blocks.scratch.store(blocks.map(first_level, _LEVEL)), 0)
-    replies = sort.exchange(level, 0, router.top_suffixes, _equal_to_a_neighbour)
+        text = _circle(rows, length)
+        route, is_repeated = router.of_suffixes(text, 0), np.zeros(len(text), bool)
+        is_repeated[route.hot], is_repeated[route.sent] = True, answers_in(replies)[0]
+        return report(rows, is_repeated[text != _SEPARATOR])
+
+    texts = blocks.scratch.store(blocks.map(first_level, _LEVEL))
+    ranked = sort.rank_samples(texts, 0)
+    replies = sort.exchange(ranked, 0, router.top_suffixes, _equal_to_a_neighbour)
     result = blocks.scratch.store(blocks.visit(replies, repeats, schema))
-    blocks.scratch.drop(level, *replies)
+    blocks.scratch.drop(texts, ranked, *replies)
     return result
 
 
+class _Level(NamedTuple):
+    """One block at one depth. At depth d a symbol stands for 3**d bytes, and 2**d strings of them are interleaved.
+
+    Symbols of one or three bytes are their own `names`, which are therefore not stored.
+    """
+
+    text: np.ndarray
+    names: np.ndarray = np.zeros(0, np.uint8)
+    sample_ranks: np.ndarray = np.zeros(0, np.uint8)
+
+    @classmethod
+    def of(cls, payload: bytes) -> _Level:
+        names_at, ranks_at = struct.unpack_from("<QQ", payload)
+        text = np.frombuffer(zstandard.decompress(payload[16:names_at]), np.uint8)
+        return cls(text, *(unpack([part])[0][0] for part in (payload[names_at:ranks_at], payload[ranks_at:])))
+
+    def payload(self) -> bytes:
+        text, (names, ranks) = zstandard.compress(self.text, 1), (pack([each], [0, len(each)])[0] for each in self[1:])
+        return b"".join([struct.pack("<QQ", 16 + len(text), 16 + len(text) + len(names)), text, names, ranks])
+
+    def symbols(self, depth: int) -> np.ndarray:
+        if depth == 1:
+            wide = self.text.astype(np.uint32)
+            return _samples(wide << 16 | np.roll(wide, -1) << 8 | np.roll(wide, -2), 1)
+        return self.names if depth else self.text
+
+
 class _Sort:
-    """The recursion. A level is a stored table whose payloads pack a block's text and, after it, its symbols."""
+    """The recursion, over stored tables with one `_Level` per block."""
 
-    def __init__(self, blocks: Blocks, length: int, suffixes_per_pass: int) -> None:
-        self._scratch, self._size, self._per_pass = blocks.scratch, blocks.size, max(suffixes_per_pass, 1)
+    def __init__(self, blocks: Blocks, length: int, keys_per_pass: int) -> None:
+        self._scratch, self._size, self._per_pass = blocks.scratch, blocks.size, max(keys_per_pass, 1)
         splitters = _splitters(blocks, length)
         self._shard_count = len(splitters) + 1
-        self.router = _Router(length, blocks.table.sparkSession.sparkContext.broadcast(splitters))
+        place_bits = max((6 * blocks.size // self._shard_count).bit_length(), 16)
+        self.router = _Router(length, place_bits, blocks.table.sparkSession.sparkContext.broadcast(splitters))
 
-    def rank_samples(self, level: DataFrame, depth: int) -> DataFrame:
-        """The level with the ranks of its sample suffixes packed after its symbols."""
+    def rank_samples(self, levels: DataFrame, depth: int) -> DataFrame:
+        """A new table of the levels with their `sample_ranks`."""
         router, is_deepest = self.router, 3 ** (depth + 1) >= self.router.length
 
-        def named(columns: Columns, replies: pa.Table) -> Columns:
-            return [*(columns if is_deepest else columns[:1]), router.names(columns[0], depth, replies)]
+        def named(level: _Level, replies: pa.Table) -> _Level:
+            names = router.numbers(router.of_triples(level.text, depth), replies)
+            return level._replace(sample_ranks=names) if is_deepest else _Level(level.text, names)
 
-        def ranked(columns: Columns, replies: pa.Table) -> Columns:
-            return [*columns, router.ranks(columns[0], depth + 1, router.length, replies)]
+        def ranked(level: _Level, replies: pa.Table) -> _Level:
+            return level._replace(sample_ranks=router.numbers(router.of_suffixes(level.text, depth + 1), replies))
 
-        replies = self.exchange(level, depth + 1, partial(router.triples, depth), _names) if depth else []
-        result = self._absorb(level, replies, named)
-        if not is_deepest:
-            deeper = self.rank_samples(result, depth + 1)
-            replies = self.exchange(deeper, depth + 1, partial(router.suffixes, depth + 1), _ranks)
+        deeper = levels
+        if depth:
+            deeper = self._absorb(levels, self.exchange(levels, depth + 1, partial(router.triples, depth), _names), named)
+            if is_deepest:
+                return deeper
+        deeper_ranked = self.rank_samples(deeper, depth + 1)
+        if depth:
             self._scratch.drop(deeper)
-            result = self._absorb(level, replies, ranked)
-        self._scratch.drop(level)
-        return result
+        replies = self.exchange(deeper_ranked, depth + 1, partial(router.suffixes, depth + 1), _ranks)
+        self._scratch.drop(deeper_ranked)
+        return self._absorb(levels, replies, ranked)
 
     def exchange(
-        self, level: DataFrame, depth: int, ask: Callable[[Columns, range], Columns], answer: Callable[..., Columns]
+        self, levels: DataFrame, depth: int, ask: Callable[[_Level, range], Columns], answer: Callable[..., Columns]
     ) -> list[DataFrame]:
         """Sort one key per position of `depth`, a range of shards at a time."""
         count = math.ceil(self._shard_count / _splitter_step(depth))
         passes = min(count, math.ceil(self._size * (2 / 3) ** depth / self._per_pass) or 1)
 
         def run_pass(shards: range) -> DataFrame:
-            return exchange(level, lambda payload: ask(unpack(payload), shards), answer, count, self._scratch)
+            return exchange(levels, lambda payload: ask(_Level.of(payload), shards), answer, count, self._scratch)
 
         return [run_pass(range(count * each // passes, count * (each + 1) // passes)) for each in range(passes)]
 
     def _absorb(
-        self, level: DataFrame, replies: Sequence[DataFrame], work: Callable[[Columns, pa.Table], Columns]
+        self, levels: DataFrame, replies: Sequence[DataFrame], work: Callable[[_Level, pa.Table], _Level]
     ) -> DataFrame:
         def run(block: pa.Table, received: pa.Table) -> pa.Table:
-            payload = pack(work(unpack(block["payload"][0].as_py()), received))
-            return pa.table({"block": block["block"], "payload": [payload]})
+            level = work(_Level.of(block["payload"][0].as_py()), received)
+            return pa.table({"block": block["block"], "payload": [level.payload()]})
 
-        received = reduce(DataFrame.unionByName, replies) if replies else level.limit(0)
-        result = self._scratch.store(grouped(level, "block").cogroup(grouped(received, "block")).applyInArrow(run, _LEVEL))
+        both = grouped(levels, "block").cogroup(grouped(reduce(DataFrame.unionByName, replies), "block"))
+        result = self._scratch.store(both.applyInArrow(run, _LEVEL))
         self._scratch.drop(*replies)
         return result
 
 
-class _Router:
-    """What a block sends to the shards, and how it reads their replies.
+class _Route(NamedTuple):
+    """Which of a level's `count` keys are `sent`, in order, to which `shards`; and where the `hot` ones belong."""
 
-    At `depth` d a symbol stands for 3**d bytes, and the block holds 2**d interleaved strings of such symbols: the
-    sample positions of each string one level up are two strings.
-    """
+    count: int
+    sent: np.ndarray
+    shards: np.ndarray
+    hot: np.ndarray
+    hot_shards: np.ndarray
 
-    def __init__(self, length: int, splitters: Broadcast | None = None) -> None:
-        self.length, self._splitters = length, splitters
-
-    def circle(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The separated texts, padded so that every level divides into triples, and where each one starts."""
-        data, bounds = bytes_of(rows["text"])
-        period = next(3**depth for depth in range(1, 40) if 3**depth >= self.length)
-        text = np.insert(data, bounds[1:], _SEPARATOR)
-        return np.pad(text, (0, -len(text) % period), constant_values=_SEPARATOR), bounds[:-1] + np.arange(len(rows))
-
-    def route(self, text: np.ndarray, positions: np.ndarray, span: int, depth: int = 0) -> tuple[np.ndarray, ...]:
-        """The shard of the `span` bytes at each position, the order in which they are sent, and the hot ones."""
-        span, step = min(span, self.length), _splitter_step(depth)
-        splitters = np.ascontiguousarray(self._splitters.value[step - 1 :: step, :span])
-        unrolled = np.concatenate([text, text[:span]])
-        unused = np.uint64(8 * max(8 - span, 0))
-        leads = octets(unrolled.tobytes())[positions].byteswap() >> unused
+
+@dataclass(frozen=True)
+class _Router:
+    """What a block sends to the shards, and how it reads their replies."""
+
+    length: int
+    place_bits: int
+    splitters: Broadcast
+
+    def of_triples(self, text: np.ndarray, depth: int, wanted: range = range(_MAX_SHARDS)) -> _Route:
+        return self._route(text, depth + 1, min(3 ** (depth + 1), self.length), 0, wanted)
+
+    def of_suffixes(self, text: np.ndarray, depth: int, wanted: range = range(_MAX_SHARDS)) -> _Route:
+        """A suffix counts only if a string of the whole length starts less than one symbol before it."""
+        return self._route(text, depth, self.length, self.length - 3**depth + 1, wanted)
+
+    def triples(self, depth: int, level: _Level, wanted: range) -> Columns:
+        route, symbols, strings = self.of_triples(level.text, depth, wanted), level.symbols(depth), 2**depth
+        return [route.shards, *(_samples(np.roll(symbols, -step * strings), strings)[route.sent] for step in range(3))]
+
+    def suffixes(self, depth: int, level: _Level, wanted: range) -> Columns:
+        route = self.of_suffixes(level.text, depth, wanted)
+        return [route.shards, *_merge_keys(level, depth, route.sent)]
+
+    def top_suffixes(self, level: _Level, wanted: range) -> Columns:
+        """The suffixes of the text itself, each with a fingerprint of its first `length` bytes."""
+        route = self.of_suffixes(level.text, 0, wanted)
+        return [route.shards, string_keys(level.text, self.length)[route.sent], *_merge_keys(level, 0, route.sent)]
+
+    def numbers(self, route: _Route, replies: pa.Table) -> np.ndarray:
+        """Names or ranks from the places inside the shards. A hot key bounds its shard, so it takes the last place."""
+        places, last = answers_in(replies)[0], (1 << self.place_bits) - 1
+        if places.max(initial=0) >= last:
+            raise OverflowError("A shard of the suffix sort is many times larger than its sample suggested")
+        numbers = np.zeros(route.count, np.min_scalar_type(len(self.splitters.value) << self.place_bits | last))
+        numbers[route.sent] = route.shards.astype(np.int64) << self.place_bits | places
+        numbers[route.hot] = route.hot_shards.astype(np.int64) << self.place_bits | last
+        return numbers
+
+    def _route(self, text: np.ndarray, depth: int, span: int, least_left: int, wanted: range) -> _Route:
+        """Place the `span` bytes at each position of `depth` that has `least_left` before its text ends."""
+        step, positions = _splitter_step(depth), _positions(len(text), depth)
+        splitters = np.ascontiguousarray(self.splitters.value[step - 1 :: step, :span])
+        unrolled, unused = np.concatenate([text, text[:span]]), np.uint64(8 * max(8 - span, 0))
+        leads = octets(unrolled.tobytes()).byteswap()[positions] >> unused
         splitter_leads = octets(splitters.tobytes())[::span].byteswap() >> unused
-        shards = np.searchsorted(splitter_leads, leads).astype(np.uint16)
 
-        is_hot, whole = np.zeros(len(positions), bool), splitters.view(f"S{span}").ravel()
+        is_wanted = _has_left(text, least_left)[positions]
+        if wanted.start > 0:
+            is_wanted &= leads >= splitter_leads[wanted.start - 1]
+        if wanted.stop <= len(splitters):
+            is_wanted &= leads <= splitter_leads[wanted.stop - 1]
+        rows = np.flatnonzero(is_wanted)
+        leads = leads[rows]
+        shards = np.searchsorted(splitter_leads, leads)
+
+        # Only where the first eight bytes are those of a splitter are whole strings compared.
+        is_hot, whole = np.zeros(len(rows), bool), splitters.view(f"S{span}").ravel()
         undecided = np.flatnonzero(np.append(splitter_leads, np.uint64(0))[shards] == leads)
         for some in np.array_split(undecided, len(undecided) * span // (1 << 22) + 1):
-            strings = sliding_window_view(unrolled, span)[positions[some]].view(f"S{span}").ravel()
+            strings = sliding_window_view(unrolled, span)[positions[rows[some]]].view(f"S{span}").ravel()
             shards[some] = np.searchsorted(whole, strings)
             is_hot[some] = np.searchsorted(whole, strings, "right") - shards[some] > 1
-        sent = np.argsort(shards, kind="stable")
-        return shards.astype(np.int32), sent[~is_hot[sent]], is_hot
+        shards = shards.astype(np.uint16)
+        order = np.argsort(shards, kind="stable")
+        order = order[~is_hot[order]]
+        ascending = shards[order].astype(np.int32)
+        share = slice(*np.searchsorted(ascending, np.array([wanted.start, wanted.stop], np.int32)))
+        return _Route(len(positions), rows[order[share]], ascending[share], rows[is_hot], shards[is_hot])
 
-    def triples(self, depth: int, level: Columns, wanted: range) -> Columns:
-        text, symbols, strings = level[0], level[-1], 2**depth
-        shards, sent = self._share(text, _positions(len(text), depth + 1), 3 ** (depth + 1), depth + 1, wanted)
-        sampled = _samples(np.arange(len(symbols)), strings)[sent]
-        return [shards, *(np.roll(symbols, -step * strings)[sampled] for step in range(3))]
 
-    def names(self, text: np.ndarray, depth: int, replies: pa.Table) -> np.ndarray:
-        """The names of the sampled triples. Three bytes read as a number are their own name."""
-        if depth:
-            return self.ranks(text, depth + 1, 3 ** (depth + 1), replies)
-        wide = text.astype(np.int32)
-        return _samples(wide << 16 | np.roll(wide, -1) << 8 | np.roll(wide, -2), 1)
-
-    def ranks(self, text: np.ndarray, depth: int, span: int, replies: pa.Table) -> np.ndarray:
-        shards, sent, _ = self.route(text, _positions(len(text), depth), span, depth)
-        # A hot key is its shard's upper bound, so it comes after all that were sent there.
-        ranks = shards.astype(np.int64) + 1 << 32
-        ranks[sent] += answers_in(replies)[0].astype(np.int64) + 1 - (1 << 32)
-        return ranks
-
-    def suffixes(self, depth: int, level: Columns, wanted: range) -> Columns:
-        shards, sent = self._share(level[0], _positions(len(level[0]), depth), self.length, depth, wanted)
-        return [shards, *_merge_keys(level[-2], level[-1], depth, sent)]
-
-    def top_suffixes(self, level: Columns, wanted: range) -> Columns:
-        """The suffixes with `length` bytes left in their text, each with a fingerprint of these."""
-        text, sample_ranks = level
-        positions = _inner_positions(text, self.length)
-        shards, sent = self._share(text, positions, self.length, 0, wanted)
-        sent = positions[sent]
-        return [shards, string_keys(text, self.length)[sent], *_merge_keys(text, sample_ranks, 0, sent)]
-
-    def _share(self, text: np.ndarray, positions: np.ndarray, span: int, depth: int, wanted: range) -> Columns:
-        shards, sent, _ = self.route(text, positions, span, depth)
-        shards = shards[sent]
-        share = slice(*np.searchsorted(shards, [wanted.start, wanted.stop]))
-        return shards[share], sent[share]
+def _circle(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    """The separated texts of a block, padded so that every level divides into triples."""
+    data, bounds = bytes_of(rows["text"])
+    period = next(3**depth for depth in range(2, 40) if 3**depth >= length)
+    text = np.insert(data, bounds[1:], _SEPARATOR)
+    return np.pad(text, (0, -len(text) % period), constant_values=_SEPARATOR)
+
+
+def _has_left(text: np.ndarray, count: int) -> np.ndarray:
+    """Marks the positions with at least `count` bytes before the next separator."""
+    sizes = np.diff(np.flatnonzero(text == _SEPARATOR), prepend=-1)
+    marked = np.clip(sizes - count, 0, sizes)
+    return np.repeat(np.tile([True, False], len(sizes)), np.column_stack([marked, sizes - marked]).ravel())
 
 
 def _splitters(blocks: Blocks, length: int) -> np.ndarray:
@@ -201,12 +252,13 @@ def _splitters(blocks: Blocks, length: int) -> np.ndarray:
     shard_count = min(math.ceil(blocks.size / blocks.block_bytes), _MAX_SHARDS)
     if shard_count <= 1:
         return np.zeros((0, length), np.uint8)
-    rate, circle = _SAMPLES_PER_SHARD * shard_count / blocks.size, _Router(length).circle
+    rate = _SAMPLES_PER_SHARD * shard_count / blocks.size
 
     def sample(rows: pa.RecordBatch) -> dict:
-        text, rng = circle(rows)[0], np.random.default_rng(rows["block"][0].as_py())
+        text, rng = _circle(rows, length), np.random.default_rng(rows["block"][0].as_py())
         starts = rng.integers(len(text), size=rng.poisson(rate * len(text)))
-        return {"string": [text.take(np.arange(start, start + length), mode="wrap").tobytes() for start in starts]}
+        strings = (text.take(np.arange(start, start + length), mode="wrap").tobytes() for start in np.unique(starts))
+        return {"string": list(strings)}
 
     strings = blocks.map(sample, "string binary").toArrow()["string"].sort()
     sampled = bytes_of(strings)[0].reshape(-1, length)
@@ -220,7 +272,7 @@ def _splitter_step(depth: int) -> int:
 
 def _samples(values: np.ndarray, strings: int) -> np.ndarray:
     """The values at the positions not divisible by three, of so many interleaved strings."""
-    return values.reshape(-1, 3, strings)[:, 1:].ravel()
+    return values.reshape(-1, 3 * strings).take(np.arange(strings, 3 * strings), axis=1).ravel()
 
 
 def _positions(size: int, depth: int) -> np.ndarray:
@@ -229,60 +281,45 @@ def _positions(size: int, depth: int) -> np.ndarray:
     return (np.arange(0, size, 3**depth)[:, None] + offsets).ravel()
 
 
-def _inner_positions(text: np.ndarray, length: int) -> np.ndarray:
-    separators = np.append(0, np.cumsum(text == _SEPARATOR, dtype=np.int32))
-    return np.flatnonzero(separators[length:] == separators[:-length])
-
-
-def _merge_keys(symbols: np.ndarray, sample_ranks: np.ndarray, depth: int, suffixes: np.ndarray) -> Columns:
+def _merge_keys(level: _Level, depth: int, suffixes: np.ndarray) -> Columns:
     """Each suffix's position modulo three, its first two symbols, and the ranks of its first two sample suffixes."""
-    strings, step = 2**depth, suffixes >> depth
+    symbols, ranks, strings, step = level.symbols(depth), level.sample_ranks, 2**depth, suffixes >> depth
     triple = step // 3
     residues = (step - 3 * triple).astype(np.uint8)
-    sample = (2 * triple + (residues == 2) << depth) + (suffixes & strings - 1)
-    second = np.roll(symbols, -strings)[suffixes] * (residues != 1)
-    return residues, symbols[suffixes], second, sample_ranks[sample], np.roll(sample_ranks, -strings)[sample]
-
-
-def _sort_keys(*columns: np.ndarray) -> np.ndarray:
-    """One number per row that sorts as the columns do. Values are renumbered only where they would not fit."""
-    keys = np.zeros(len(columns[0]), np.int64)
-    for column in (column - column.min() for column in columns if len(column)):
-        if int(keys.max()).bit_length() + int(column.max()).bit_length() > 63:
-            keys = number_keys(keys)[1].astype(np.int64)
-        if int(keys.max()).bit_length() + int(column.max()).bit_length() > 63:
-            column = number_keys(column)[1]
-        keys = keys << int(column.max()).bit_length() | column
-    return keys
+    sample = suffixes - (triple + (residues > 0) << depth)
+    return residues, symbols[suffixes], np.roll(symbols, -strings)[suffixes], ranks[sample], np.roll(ranks, -strings)[sample]
 
 
 def _names(_: np.ndarray, *triple: np.ndarray) -> Columns:
-    return [number_keys(_sort_keys(*triple))[1]]
+    order = sort_order(*triple)
+    return [unsorted(np.cumsum(run_heads(*(symbols[order] for symbols in triple)), dtype=np.int32), order)]
 
 
 def _ranks(_: np.ndarray, residues: np.ndarray, first: np.ndarray, second: np.ndarray, *ranks: np.ndarray) -> Columns:
-    """Merge one shard: a suffix's place is the number of smaller suffixes of each of the three residues."""
-    (near, far), places = ranks, np.zeros(len(residues), np.int32)
+    """Merge one shard: a suffix's place is the number of smaller suffixes of each of the three residues.
 
-    def in_order(without: int, *columns: np.ndarray) -> np.ndarray:
-        rows = np.flatnonzero(residues != without)
-        return rows[np.argsort(_sort_keys(*(column[rows] for column in columns)))]
-
-    samples = in_order(0, near)
-    places[samples] = np.arange(len(samples))
-    with_ones = in_order(2, first, np.where(residues == 0, near, far))
-    is_zero = residues[with_ones] == 0
-    places[with_ones] += np.where(is_zero, np.arange(len(with_ones)), np.cumsum(is_zero))
-    with_twos = in_order(1, first, second, far)
-    is_zero = residues[with_twos] == 0
-    places[with_twos] += np.where(is_zero, np.cumsum(~is_zero), np.cumsum(is_zero))
+    Suffixes that agree in all the bytes that matter get neighbouring places, and may get the same.
+    """
+    (near, far), places = ranks, np.zeros(len(residues), np.int32)
+    zeros, ones, twos = (np.flatnonzero(residues == residue) for residue in range(3))
+    samples = np.concatenate([ones, twos])
+    places[samples[sort_order(near[samples])]] = np.arange(len(samples), dtype=np.int32)
+
+    both = np.concatenate([zeros, ones])
+    order = sort_order(first[both], np.concatenate([near[zeros], far[ones]]))
+    zeros_so_far = np.cumsum(is_zero := order < len(zeros), dtype=np.int32)
+    places[both] += unsorted(np.where(is_zero, np.arange(len(both), dtype=np.int32), zeros_so_far), order)
+
+    both = np.concatenate([zeros, twos])
+    order = sort_order(first[both], second[both], far[both])
+    zeros_so_far = np.cumsum(is_zero := order < len(zeros), dtype=np.int32)
+    twos_so_far = np.arange(1, len(both) + 1, dtype=np.int32) - zeros_so_far
+    places[both] += unsorted(np.where(is_zero, twos_so_far, zeros_so_far), order)
     return [places]
 
 
 def _equal_to_a_neighbour(shards: np.ndarray, prefixes: np.ndarray, *keys: np.ndarray) -> Columns:
     """Whether each suffix starts like the one before or after it in the shard's part of the suffix array."""
-    suffix_array = np.argsort(_ranks(shards, *keys)[0])
+    suffix_array = sort_order(*_ranks(shards, *keys))
     heads = run_heads(prefixes[suffix_array])
-    is_repeated = np.zeros(len(prefixes), bool)
-    is_repeated[suffix_array] = ~(heads & np.roll(heads, -1))
-    return [is_repeated]
+    return [unsorted(~(heads & np.roll(heads, -1)), suffix_array)]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlens.llm.arrays import number_keys
+from fleetlens.llm.arrays import number_keys, sort_order
 from fleetlens.llm.blocks import Blocks, counts_elsewhere
 from fleetlens.llm.corpus import texts_of
 from fleetlens.llm.exchange import FAN_OUT, answers_in, pack, unpack
@@ -35,11 +35,25 @@ def test_byte_strings_have_equal_keys_only_when_equal(text, length):
     assert len(set(zip(strings, keys, strict=True))) == len(set(strings)) == len(set(keys))
 
 
-def test_packing_keeps_values_and_types():
-    columns = [np.array([-1, 2**62]), np.zeros(5, np.int32), np.array([True, False]), np.zeros(0, np.uint64)]
-    assert [(each.dtype, each.tolist()) for each in unpack(pack(columns))] == [
-        (each.dtype, each.tolist()) for each in columns
-    ]
+def test_packs_of_different_widths_keep_values_and_types():
+    wide = [np.array([-1, 2**62, 5]), np.zeros(3, np.int32), np.array([True, False, True])]
+    narrow = [np.array([7]), np.array([300], np.int32), np.array([False])]
+    columns, bounds = unpack([*pack(wide, [0, 0, 2, 3]), *pack(narrow, [0, 1])])
+    assert bounds.tolist() == [0, 0, 2, 3, 4]
+    assert [(each.dtype, each.tolist()) for each in columns] == [(one.dtype, [*one, *other]) for one, other in zip(wide, narrow)]
+
+
+NUMBERS = st.sampled_from([0, 1, 2, 2**31, 2**62, 2**62 + 1]) | st.integers(0, 2**63 - 1)
+
+
+@settings(max_examples=300)
+@given(st.lists(st.tuples(NUMBERS, st.integers(0, 3), NUMBERS), max_size=40))
+def test_sorting_and_numbering_match_plain_python(rows):
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    assert sort_order(*columns).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    keys, places = number_keys(columns[0] - columns[2])
+    assert keys.tolist() == sorted({row[0] - row[2] for row in rows})
+    assert keys[places].tolist() == [row[0] - row[2] for row in rows]
 
 
 @pytest.mark.parametrize("fan_out", [512, 3])
