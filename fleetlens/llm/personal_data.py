@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, numbers, slices
@@ -41,13 +41,14 @@ def train_tagger(
     `annotated` may add up to `sample_size` short lines of `text` with `spans` of `kind`, `start` and `end`; their
     kinds may be new. The samples are fixed by hashes, so the same input gives the same model.
     """
-    texts = texts_of(docs).orderBy(F.xxhash64("doc_id", "text")).limit(sample_size)
-    lines = [row[0] for row in texts.select(F.substring("text", 1, 200)).collect()]
-    examples = made_up_examples([word for line in lines for word in line.split() if not re.search(ANCHOR, word)], made_up)
+    openings = _sample(texts_of(docs).select("doc_id", F.substring("text", 1, 200).alias("text")), sample_size)
+    words = [word for row in openings for word in row.text.split() if not re.search(ANCHOR, word)]
+    examples = made_up_examples(words, made_up)
     if annotated is not None:
-        chosen = annotated.select(whole_text().alias("text"), "spans").orderBy(F.xxhash64("text")).take(sample_size)
+        chosen = _sample(annotated.select(whole_text().alias("text"), "spans"), sample_size)
         examples += [(text, [Span(each.kind, each.start, each.end) for each in spans or []]) for text, spans in chosen]
-    return SpanModel.fit(examples, list(dict.fromkeys([*KINDS, *(span.kind for _, spans in examples for span in spans)])))
+    kinds = dict.fromkeys([*KINDS, *(span.kind for _, spans in examples for span in spans)])
+    return SpanModel.fit(examples, list(kinds))
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanModel) -> DataFrame:
@@ -98,6 +99,12 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _sample(rows: DataFrame, size: int) -> list[Row]:
+    """The `size` rows with the lowest hashes. They are thinned first, or every task would send that many."""
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.filter(draw <= 2 * size / max(rows.count(), 1)).orderBy(draw).take(size)
+
+
 def _is_ip(value: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
 
