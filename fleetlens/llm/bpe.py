@@ -11,6 +11,7 @@ import math
 from array import array
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from types import SimpleNamespace
 
 import ahocorasick
 import numpy as np
@@ -104,11 +105,13 @@ def encode(
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs all 256 bytes, but {len(missing)} are missing")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(ranks=dict(ranks), pieces=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _EncodedPieces(PieceEncoder(shared.value)).__getitem__
-        pieces_of, tokens = regex.compile(pattern).findall, _tokens_by_id(shared.value)
+        # A worker keeps its copy of a broadcast value, so its later tasks start with all that it has worked out.
+        if (own := shared.value).pieces is None:
+            own.pieces = _EncodedPieces(PieceEncoder(own.ranks))
+        ids_of, pieces_of, tokens = own.pieces.__getitem__, regex.compile(pattern).findall, _tokens_by_id(own.ranks)
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             packed = [b"".join(map(ids_of, pieces_of(text, concurrent=False))) for text in rows["text"].to_pylist()]
             ids = nest(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(each) // 4 for each in packed]))
