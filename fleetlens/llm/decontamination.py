@@ -27,10 +27,11 @@ CONTAMINATION_SQL = r"""
 WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents UNION SELECT 'item', item_id, text FROM benchmark
 ), words AS (
-    SELECT side, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts
+    SELECT side, id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT side, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words FROM texts)
 ), shingles AS (
-    SELECT DISTINCT side, id, unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-    FROM words
+    SELECT DISTINCT side, id, string_agg(word, ' ') OVER five AS shingle FROM words
+    WINDOW five AS (PARTITION BY side, id ORDER BY place ROWS 4 PRECEDING) QUALIFY place >= 5
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 )
