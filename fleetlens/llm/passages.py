@@ -6,23 +6,28 @@ has about 2n/t windows that hold a passage of t. Tokens are word shingles, so th
 
 Every window is joined with the corpus's first window of the same min-hash, which takes a `min` per key and no pairs,
 however many documents share a passage. Where the intervals of enough hash functions overlap and point to the same
-place, the passages are compared by their exact Jaccard similarity. So nothing is cut in error, but a passage is
-missed if its min-hashes first occur only in documents that hold too little of it.
+place, the passages are compared by their exact Jaccard similarity, so nothing is cut in error.
+
+A short shingle may first occur in a document that holds little else of the passage. One more tree is therefore built
+over shingles so long that whoever has one holds enough. It finds every verbatim repeat of a passage whose shingles
+are distinct; other repeats are found with high probability.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import (
     binaries, bounds_of, bytes_of, merge_intervals, mix, number_keys, numbers, owners, ranges, run_heads, slices,
-    structs_by_row, without,
+    sort_order, structs_by_row, without,
 )
 from fleetlens.llm.blocks import Blocks
 from fleetlens.llm.corpus import spread, texts_of
@@ -32,9 +37,11 @@ from fleetlens.llm.words import shingles, split_words
 
 # The passages of a source are fetched in pages of this many starts.
 _PAGE = 128
+_TIE_BITS = 10
 _NO_ID = np.iinfo(np.int64).max
 _CANDIDATES = (
-    "block long, row long, start long, count long, source_id long, source_block long, source_row long, source_start long"
+    "block long, page long, row long, source_id long, source_block long, source_row long,"
+    " shift long, start long, end long"
 )
 _RESULT = (
     "doc_id long, n_words long, spans array<struct<start: long, end: long>>,"
@@ -52,6 +59,37 @@ class Windows(NamedTuple):
     end: np.ndarray
 
 
+class Matches(NamedTuple):
+    """Intervals of a `row` whose passages resemble those that start `shift` tokens later in a source."""
+
+    row: np.ndarray
+    source_id: np.ndarray
+    source_block: np.ndarray
+    source_row: np.ndarray
+    shift: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    @staticmethod
+    def of(parts: list[Matches]) -> Matches:
+        return Matches(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> Matches:
+        return Matches(*(column[chosen] for column in self))
+
+    def ordered(self) -> Matches:
+        return self.take(sort_order(self.row, self.source_block, self.source_row, self.shift, self.start))
+
+    def pair_heads(self) -> np.ndarray:
+        return run_heads(self.row, self.source_block, self.source_row)
+
+    def merged(self, heads: np.ndarray) -> Matches:
+        """Join the intervals that overlap or touch, within runs that begin at `heads` and have ascending starts."""
+        run = np.flatnonzero(heads)[np.cumsum(heads) - 1]
+        start, end, run = merge_intervals((run << 32) + self.start, (run << 32) + self.end, run)
+        return self.take(run)._replace(start=start - (run << 32), end=end - (run << 32))
+
+
 def dedup_passages(
     docs: DataFrame, min_words: int = 50, width: int = 5, threshold: float = 0.8, hashes: int = 8, votes: int = 2
 ) -> DataFrame:
@@ -63,92 +101,141 @@ def dedup_passages(
     the `text` that is left. A null text is empty, and a shorter text stays whole. Of repeated rows one keeps its
     text. Rows without an id come after all others.
     """
-    if not (1 <= width <= min_words and 1 <= votes <= hashes):
-        raise ValueError("width must be from 1 to min_words, and votes from 1 to hashes")
+    if not (1 <= width < min_words and 1 <= votes <= hashes and 0 < threshold <= 1):
+        raise ValueError("width must be below min_words, votes from 1 to hashes, and threshold above 0 and at most 1")
     search = _Search(min_words - width + 1, width, threshold, hashes, votes)
     scratch = Scratch(docs.sparkSession, "passages")
     blocks = Blocks.of(spread(texts_of(docs)), scratch)
 
-    replies = blocks.aggregate(search.first_windows, _earlier_windows, keys_per_byte=hashes / search.length)
-    candidates = scratch.store(blocks.visit(replies, search.candidates, _CANDIDATES))
+    replies = [
+        blocks.aggregate(trees.first_windows, _earlier_windows, keys_per_byte=trees.hashes / trees.length)[0]
+        for trees in search.trees
+    ]
+    labelled = [each.withColumn("trees", F.lit(number)) for number, each in enumerate(replies)]
+    candidates = scratch.store(blocks.visit(labelled, search.candidates, _CANDIDATES))
     scratch.drop(*replies)
 
-    paged = candidates.withColumn("page", F.expr(f"source_start div {_PAGE}"))
-    wanted = paged.select(F.col("source_block").alias("block"), "source_row", "page").distinct()
+    wanted = candidates.select(F.col("source_block").alias("block"), "source_row", "page").distinct()
     page_schema = "source_block long, source_row long, page long, tokens binary"
     pages = scratch.store(blocks.visit([wanted], search.pages, page_schema))
-    return blocks.visit([paged.join(pages, ["source_block", "source_row", "page"])], search.cut, _RESULT)
+    return blocks.visit([candidates.join(pages, ["source_block", "source_row", "page"])], search.cut, _RESULT)
 
 
-def cartesian_windows(values: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """The `left`, `centre` and `right` of the Cartesian tree nodes whose subtrees have `length` tokens or more.
+class CartesianForest:
+    """The Cartesian trees of texts with these token `bounds`.
 
-    The trees of all texts are split at their minima level by level. Equal values are ordered by a hash of their
-    place in the text, which keeps the tree of a text that repeats itself shallow.
+    Equal values are ordered by a hash of their place, which keeps the tree of a text that repeats itself shallow.
+    With the token's number below that, a minimum also tells where it is.
     """
-    places = np.arange(len(values))
-    ties = mix((places - bounds[owners(bounds)]).view(np.uint64)) >> np.uint64(54)
-    place_bits = np.uint64(len(values).bit_length())
-    # With the place in the low bits, a minimum also tells where it is.
-    ranked = (values >> place_bits + np.uint64(10) << np.uint64(10) | ties) << place_bits | places.view(np.uint64)
-    ranked, place_mask = np.append(ranked, np.uint64(0)), (np.uint64(1) << place_bits) - np.uint64(1)
-
-    nodes, subtrees = [np.zeros((3, 0), np.int64)], np.column_stack([bounds[:-1], bounds[1:]])
-    while len(subtrees := subtrees[subtrees[:, 1] - subtrees[:, 0] >= length]):
-        left, right = subtrees.T
-        centre = (np.minimum.reduceat(ranked[: right[-1] + 1], subtrees.ravel())[::2] & place_mask).view(np.int64)
-        nodes.append(np.stack([left, centre, right]))
-        subtrees = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
-    return np.hstack(nodes)
+
+    def __init__(self, bounds: np.ndarray) -> None:
+        tokens, self._number_bits = np.arange(bounds[-1]), int(bounds[-1]).bit_length()
+        ties = mix((tokens - bounds[owners(bounds)]).view(np.uint64)) >> np.uint64(64 - _TIE_BITS)
+        self._low_bits = ties << np.uint64(self._number_bits) | tokens.view(np.uint64)
+        self._roots = np.column_stack([bounds[:-1], bounds[1:]])
+
+    def nodes(self, values: np.ndarray, length: int) -> np.ndarray:
+        """The `left`, `centre` and `right` of all subtrees of `length` tokens or more, split level by level."""
+        high_bits = ~np.uint64((1 << self._number_bits + _TIE_BITS) - 1)
+        ranked = np.append(values & high_bits | self._low_bits, np.uint64(0))
+        nodes, subtrees = [np.zeros((3, 0), np.int64)], self._roots
+        while len(subtrees := subtrees.compress(subtrees[:, 1] - subtrees[:, 0] >= length, axis=0)):
+            left, right = subtrees.T
+            minima = np.minimum.reduceat(ranked[: right[-1] + 1], subtrees.ravel())[::2]
+            centre = minima.view(np.int64) & (1 << self._number_bits) - 1
+            nodes.append(np.stack([left, centre, right]))
+            subtrees = np.column_stack([left, centre, centre + 1, right]).reshape(-1, 2)
+        return np.hstack(nodes)
 
 
 @dataclass(frozen=True)
-class _Search:
-    """The steps that run on one block each. A passage is `length` tokens."""
+class _Trees:
+    """The compact windows of `hashes` hash functions over `width`-word tokens, of which a passage has `length`."""
 
-    length: int
     width: int
-    threshold: float
+    length: int
     hashes: int
     votes: int
 
     def first_windows(self, rows: pa.RecordBatch) -> Columns:
-        return self._firsts(rows, self._windows(rows))[0]
+        return _firsts(rows, self._windows(rows))[0]
 
-    def candidates(self, rows: pa.RecordBatch, replies: pa.Table) -> dict:
-        """Runs of `count` passages to compare with as many in one page of their source."""
+    def matches(self, rows: pa.RecordBatch, replies: pa.Table) -> Matches:
         windows = self._windows(rows)
-        (_, *own), places = self._firsts(rows, windows)
+        (_, *own), places = _firsts(rows, windows)
         is_later, *earlier = answers_in(replies)
         source_id, block, row, centre = (np.where(is_later, far, near)[places] for far, near in zip(earlier, own))
+        matches = Matches(windows.row, source_id, block, row, centre - windows.centre, windows.start, windows.end)
+        return self._with_votes(matches.take((block != rows["block"][0].as_py()) | (row != windows.row)).ordered())
 
-        here = rows["block"][0].as_py()
-        matches = np.stack([windows.row, block, row, centre - windows.centre, windows.start, windows.end, source_id])
-        matches = matches[:, (block != here) | (row != windows.row)]
-        matches = matches[:, np.lexsort(matches[4::-1])]
-        own_row, block, row, shift, start, end, source_id = matches[:, self._have_votes(*matches[:6])]
+    def _windows(self, rows: pa.RecordBatch) -> Windows:
+        found = []
+        for part in slices(rows["text"], 1 << 19):
+            tokens, bounds = shingles(split_words(rows["text"][part]), self.width)
+            forest = CartesianForest(bounds)
+            for seed in mix(np.arange(1, self.hashes + 1, dtype=np.uint64)):
+                values = mix(tokens ^ seed)
+                left, centre, right = forest.nodes(values, self.length)
+                row = np.searchsorted(bounds, centre, "right") - 1
+                starts = np.maximum(left, centre - self.length + 1), np.minimum(centre, right - self.length) + 1
+                found.append([mix(values[centre]), row + part.start, *(at - bounds[row] for at in (centre, *starts))])
+        return Windows(*map(np.concatenate, zip(*found)))
+
+    def _with_votes(self, matches: Matches) -> Matches:
+        """The interval join: the ordered matches that cover a start together with enough others on near diagonals."""
+        band = np.cumsum(matches.pair_heads() | (np.diff(matches.shift, prepend=0) > self.length))
+        start, end = band << 32 | matches.start, band << 32 | matches.end
+        starts = np.sort(start)
+        depth = np.searchsorted(starts, starts, "right") - np.searchsorted(np.sort(end), starts, "right")
+        voted = starts[depth >= self.votes]
+        return matches.take(np.searchsorted(voted, end) > np.searchsorted(voted, start))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps that run on one block each. A passage is `length` tokens."""
+
+    length: int
+    width: int
+    threshold: float
+    hashes: int
+    votes: int
+
+    @property
+    def slack(self) -> int:
+        """How many of a passage's distinct tokens may differ in a match."""
+        return self.length - math.ceil(2 * self.length * self.threshold / (1 + self.threshold))
+
+    @property
+    def trees(self) -> list[_Trees]:
+        verbatim = _Trees(self.width + self.length - 1 - self.slack, self.slack + 1, hashes=1, votes=1)
+        return [_Trees(self.width, self.length, self.hashes, self.votes), verbatim]
+
+    def candidates(self, rows: pa.RecordBatch, replies: pa.Table) -> dict:
+        """The `Matches` that are worth verifying, cut so that each needs one of its source's `pages`."""
+        matches = Matches.of([
+            trees.matches(rows, replies.filter(pc.equal(replies["trees"], number)))
+            for number, trees in enumerate(self.trees)
+        ])
+        matches = matches._replace(shift=matches.shift + self.slack).ordered()
 
         # A match is followed along its diagonal for one more passage on both sides.
-        diagonal = np.flatnonzero(heads := run_heads(own_row, block, row, shift))[np.cumsum(heads) - 1]
-        start = np.maximum(np.maximum(start - self.length, 0) + shift, 0)
-        start, end, diagonal = _merged(start, end + self.length + shift, diagonal)
-        page_counts = (end - 1) // _PAGE - start // _PAGE + 1
-        page, run = ranges(start // _PAGE, page_counts), owners(bounds_of(page_counts))
-        start, end, match = np.maximum(start[run], page * _PAGE), np.minimum(end[run], (page + 1) * _PAGE), diagonal[run]
-        return {
-            "block": np.full(len(match), here),
-            "row": own_row[match],
-            "start": start - shift[match],
-            "count": end - start,
-            "source_id": source_id[match],
-            "source_block": block[match],
-            "source_row": row[match],
-            "source_start": start,
-        }
+        earliest = np.maximum(-matches.shift, 0)
+        wider = matches._replace(start=np.maximum(matches.start - self.length, earliest), end=matches.end + self.length)
+        runs = wider.merged(matches.pair_heads() | run_heads(matches.shift))
+        first_page, last_page = (runs.start + runs.shift) // _PAGE, (runs.end - 1 + runs.shift) // _PAGE
+        page_counts = last_page - first_page + 1
+        page, runs = ranges(first_page, page_counts), runs.take(owners(bounds_of(page_counts)))
+        lowest = page * _PAGE - runs.shift
+        runs = runs._replace(start=np.maximum(runs.start, lowest), end=np.minimum(runs.end, lowest + _PAGE))
+        return {"block": np.full(len(page), rows["block"][0].as_py()), "page": page, **runs._asdict()}
 
     def pages(self, rows: pa.RecordBatch, wanted: pa.Table) -> dict:
+        """The tokens of the `wanted` pages. Fillers that match nothing let a passage overhang its source's ends."""
         tokens, bounds = shingles(split_words(rows["text"]), self.width)
-        row = numbers(wanted["source_row"])
+        edges = np.repeat(np.concatenate([bounds[:-1], bounds[1:]]), self.slack)
+        tokens = np.insert(tokens, edges, np.arange(len(edges)))
+        bounds, row = bounds + 2 * self.slack * np.arange(len(bounds)), numbers(wanted["source_row"])
         starts = bounds[row] + numbers(wanted["page"]) * _PAGE
         sizes = np.clip(bounds[row + 1] - starts, 0, _PAGE + self.length - 1)
         content = binaries(tokens[ranges(starts, sizes)], bounds_of(sizes))
@@ -157,63 +244,31 @@ class _Search:
     def cut(self, rows: pa.RecordBatch, candidates: pa.Table) -> dict:
         words = split_words(rows["text"])
         tokens, bounds = shingles(words, self.width)
-        verified = [self._verified(tokens, bounds, candidates[part]) for part in slices(candidates["tokens"])]
-        found = np.hstack([np.zeros((4, 0), np.int64), *verified])
-        row, source_id, start, end = found[:, np.lexsort(found[::-1])]
-        start, end, pair = _merged(start, end, np.flatnonzero(heads := run_heads(row, source_id))[np.cumsum(heads) - 1])
-        order = np.lexsort((start, row[pair]))
-        row, source_id, start, end = row[pair][order], source_id[pair][order], start[order], end[order]
-
-        span_start, span_end, span_row = _merged(start, end, row)
-        first_word = words.bounds[span_row]
-        cuts = words.starts[first_word + span_start], words.ends[first_word + span_end - 1]
-        sources = pa.array(source_id, mask=source_id == _NO_ID)
+        parts = list(slices(candidates["tokens"])) or [slice(0)]
+        verified = [self._verified(tokens, bounds, candidates[part]) for part in parts]
+        found = Matches.of(verified).ordered()
+        found = found.merged(found.pair_heads())
+        found = found.take(sort_order(found.row, found.start))
+        spans = found.merged(run_heads(found.row))
+
+        first_word = words.bounds[spans.row]
+        cuts = words.starts[first_word + spans.start], words.ends[first_word + spans.end - 1]
+        sources = pa.array(found.source_id, mask=found.source_id == _NO_ID)
         return {
             "doc_id": rows["doc_id"],
             "n_words": np.diff(words.bounds),
-            "spans": structs_by_row(span_row, len(rows), start=span_start, end=span_end),
-            "passages": structs_by_row(row, len(rows), start=start, end=end, source_id=sources),
+            "spans": structs_by_row(spans.row, len(rows), start=spans.start, end=spans.end),
+            "passages": structs_by_row(found.row, len(rows), start=found.start, end=found.end, source_id=sources),
             "text": without(*bytes_of(rows["text"]), *cuts),
         }
 
-    def _windows(self, rows: pa.RecordBatch) -> Windows:
-        found = []
-        for part in slices(rows["text"], 1 << 18):
-            tokens, bounds = shingles(split_words(rows["text"][part]), self.width)
-            for seed in mix(np.arange(1, self.hashes + 1, dtype=np.uint64)):
-                values = mix(tokens ^ seed)
-                left, centre, right = cartesian_windows(values, bounds, self.length)
-                row = np.searchsorted(bounds, centre, "right") - 1
-                starts = np.maximum(left, centre - self.length + 1), np.minimum(centre, right - self.length) + 1
-                found.append([mix(values[centre]), row + part.start, *(at - bounds[row] for at in (centre, *starts))])
-        return Windows(*map(np.concatenate, zip(*found)))
-
-    @staticmethod
-    def _firsts(rows: pa.RecordBatch, windows: Windows) -> tuple[Columns, np.ndarray]:
-        """The distinct min-hashes with the place of the block's first window, and each window's min-hash."""
-        ids = numbers(rows["doc_id"].fill_null(_NO_ID))
-        where = ids[windows.row], numbers(rows["block"])[windows.row], windows.row, windows.centre
-        keys, places = number_keys(windows.keys)
-        first = _first_of_each(places, where)
-        return [keys, *(column[first] for column in where)], places
-
-    def _have_votes(self, own_row, block, row, shift, start, end) -> np.ndarray:
-        """The interval join: which sorted matches cover a start together with enough others on nearby diagonals."""
-        is_new = run_heads(own_row, block, row) | (np.diff(shift, prepend=0) > self.length)
-        start, end = (np.cumsum(is_new) << 32 | at for at in (start, end))
-        starts = np.sort(start)
-        depth = np.searchsorted(starts, starts, "right") - np.searchsorted(np.sort(end), starts, "right")
-        voted = starts[depth >= self.votes]
-        return np.searchsorted(voted, end) > np.searchsorted(voted, start)
-
-    def _verified(self, tokens: np.ndarray, bounds: np.ndarray, candidates: pa.Table) -> np.ndarray:
-        """The row, source, first word and end of the passages that are similar enough."""
+    def _verified(self, tokens: np.ndarray, bounds: np.ndarray, candidates: pa.Table) -> Matches:
+        """The words that the similar passages of some candidates cover, without a shift."""
+        runs = Matches(*(numbers(candidates[name]) for name in Matches._fields))
         data, page_bounds = bytes_of(candidates["tokens"])
-        row = numbers(candidates["row"])
-        own = bounds[row] + numbers(candidates["start"])
-        other = page_bounds[:-1] // 8 + numbers(candidates["source_start"]) % _PAGE
-        available = np.minimum(bounds[row + 1] - own, page_bounds[1:] // 8 - other)
-        sizes = np.clip(available, 0, numbers(candidates["count"]) + self.length - 1)
+        own, other = bounds[runs.row] + runs.start, page_bounds[:-1] // 8 + (runs.start + runs.shift) % _PAGE
+        available = np.minimum(bounds[runs.row + 1] - own, page_bounds[1:] // 8 - other)
+        sizes = np.clip(available, 0, runs.end - runs.start + self.length - 1)
 
         own, run = ranges(own, sizes), owners(bounds_of(sizes))
         both = np.column_stack([tokens[own], data.view(np.uint64)[ranges(other, sizes)]])
@@ -222,9 +277,19 @@ class _Search:
         is_whole = np.arange(len(run)) + self.length <= np.cumsum(sizes)[run]
         similar = np.flatnonzero(is_whole & ((ours + theirs - union) / union >= self.threshold))
 
-        start = own[similar] - bounds[row[run[similar]]]
-        start, end, run = _merged(start, start + self.length + self.width - 1, run[similar])
-        return np.stack([row[run], numbers(candidates["source_id"])[run], start, end])
+        first, end, run = merge_intervals(similar, similar + 1, run[similar])
+        start = own[first] - bounds[runs.row[run]]
+        end = start + (end - first - 1) + (self.length + self.width - 1)
+        return runs.take(run)._replace(shift=np.zeros_like(run), start=start, end=end)
+
+
+def _firsts(rows: pa.RecordBatch, windows: Windows) -> tuple[Columns, np.ndarray]:
+    """The distinct min-hashes with the place of the block's first window, and each window's min-hash."""
+    ids = numbers(rows["doc_id"].fill_null(_NO_ID))
+    where = ids[windows.row], numbers(rows["block"])[windows.row], windows.row, windows.centre
+    keys, places = number_keys(windows.keys)
+    first = _first_of_each(places, where)
+    return [keys, *(column[first] for column in where)], places
 
 
 def _earlier_windows(keys: np.ndarray, *where: np.ndarray) -> Columns:
@@ -246,12 +311,6 @@ def _first_of_each(groups: np.ndarray, order: Columns) -> np.ndarray:
     return first
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
-    """`merge_intervals` for groups that each count from zero."""
-    starts, ends, groups = merge_intervals(groups << 32 | starts, groups << 32 | ends, groups)
-    return starts & 0xFFFFFFFF, ends & 0xFFFFFFFF, groups
-
-
 def _distinct_in_windows(values: np.ndarray, length: int) -> np.ndarray:
     """The number of distinct values in the `length` rows from each row on."""
     pairs = np.sort((values.astype(np.int64) << 32 | np.arange(len(values))[:, None]).ravel())

@@ -1,12 +1,12 @@
 import numpy as np
 
-from fleetlens.llm.passages import cartesian_windows, dedup_passages
+from fleetlens.llm.passages import CartesianForest, dedup_passages
 from tests.llm.texts import ODD_ROWS, edited, prose, shingles_of, words_of
 
 
 def test_every_long_subsequence_lies_in_the_one_window_of_its_minimum():
     values, bounds = np.random.default_rng(0).integers(0, 2**64, 150, np.uint64), np.array([0, 70, 70, 75, 150])
-    windows = cartesian_windows(values, bounds, 8).T.tolist()
+    windows = CartesianForest(bounds).nodes(values, 8).T.tolist()
     for first, last in zip(bounds, bounds[1:]):
         for start in range(first, last):
             for end in range(start + 8, last + 1):
@@ -14,6 +14,13 @@ def test_every_long_subsequence_lies_in_the_one_window_of_its_minimum():
                 assert holders == [start + values[start:end].argmin()]
 
 
+def test_a_text_has_the_same_windows_in_a_batch_of_any_size():
+    values = np.random.default_rng(0).integers(0, 2**64, 9000, np.uint64)
+    alone = CartesianForest(np.array([0, 100])).nodes(values[:100], 8)
+    among_others = CartesianForest(np.array([0, 100, 9000])).nodes(values, 8)
+    assert alone.tolist() == among_others[:, among_others[0] < 100].tolist()
+
+
 def by_all_pairs(rows):
     """The words of each text that lie in a 50-word passage similar to one in an earlier text."""
     earlier, covered = [], {}
@@ -22,7 +29,7 @@ def by_all_pairs(rows):
         own = [shingles_of(words[at : at + 50], 5) for at in range(len(words) - 49)]
         starts = [
             at for at, ours in enumerate(own)
-            if any(not ours.isdisjoint(theirs) and 5 * len(ours & theirs) >= 4 * len(ours | theirs) for theirs in earlier)
+            if any(5 * len(common) >= 4 * len(ours | theirs) for theirs in earlier if (common := ours & theirs))
         ]
         covered[doc_id] = {at + step for at in starts for step in range(50)}
         earlier += own
@@ -62,5 +69,13 @@ def test_copies_odd_rows_and_a_passage_in_most_documents(corpus, small_blocks):
     assert {row.text for row in result if row.doc_id is None} == {"", "no id here"}
 
 
+def test_a_verbatim_repeat_is_found_although_all_its_shingles_occur_earlier(corpus):
+    passage = prose(0, 50).split()
+    scraps = [(at, f"{prose(100 + at, 60)} {' '.join(passage[at : at + 6])} {prose(200 + at, 60)}") for at in range(45)]
+    rows = [*scraps, (50, f"{' '.join(passage[3:])} {prose(1, 9)}"), (60, " ".join(passage)), (61, " ".join(passage))]
+    cut = {row.doc_id: row.spans for row in dedup_passages(corpus(rows)).collect() if row.spans}
+    assert cut[61] == [(0, 50)] and set(cut) <= {60, 61}
+
+
 def test_an_empty_table(corpus):
     assert dedup_passages(corpus([])).collect() == []

@@ -35,7 +35,7 @@ def texts(sample_folder):
 
 
 def test_nearest_neighbours(spark, sample_folder):
-    ids, vectors = map(np.array, zip(*fetch(sample_folder, "SELECT vec_id, embedding FROM embeddings WHERE embedding NOT NULL")))
+    ids, vectors = map(np.array, zip(*fetch(sample_folder, "SELECT vec_id, embedding FROM embeddings")))
     result = queries.nearest_neighbours(spark, sample_folder)
     expected = {
         (query_id, other) for query_id, vector in zip(ids, vectors) if query_id % 100 == 0
@@ -93,8 +93,8 @@ def test_repeated_passages(spark, sample_folder, texts):
     verbatim, possible = repeated_words(50), repeated_words(15)
     result = queries.repeated_passages(spark, sample_folder).collect()
     assert sorted(row.doc_id for row in result) == list(texts)
-    assert all(bool(verbatim[row.doc_id]) <= bool(row.n_removed) <= bool(possible[row.doc_id]) for row in result)
-    assert sum(min(row.n_removed, verbatim[row.doc_id]) for row in result) >= 0.995 * sum(verbatim.values())
+    assert all(row.n_removed >= verbatim[row.doc_id] for row in result)
+    assert all(possible[row.doc_id] for row in result if row.n_removed)
 
 
 def test_near_duplicate_classes(spark, sample_folder):
@@ -113,4 +113,5 @@ def test_quality_scores(spark, sample_folder, texts):
     labels = dict(fetch(sample_folder, "SELECT doc_id, quality FROM labels WHERE quality NOT NULL"))
     result = queries.quality_scores(spark, sample_folder).collect()
     assert sorted(row[:2] for row in result) == [(each, zlib.crc32(str(each).encode()) % 4 == 2) for each in texts]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in result if row.held_out and row.doc_id in labels]) > 0.97
+    judged = [row for row in result if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
