@@ -48,7 +48,7 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
-    """The stable order of rows of non-negative integers, first column first.
+    """The stable order of rows of integers that differ by less than 2**63, first column first.
 
     Sorting values is several times faster than sorting indices. So this is a radix sort whose digits are as many
     bits of the rows as fit into 64 above a row number.

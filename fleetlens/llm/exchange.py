@@ -126,7 +126,8 @@ def _returned(asked: pa.Table, replies: pa.Table) -> pa.Table:
     asked = asked.sort_by("block")
     columns, bounds = _contents(asked)
     order = sort_order(columns[0])
-    return _messages(asked["block"], asked["shard"], [unsorted(column, order) for column in answers_in(replies)], bounds)
+    answers = [unsorted(column, order) for column in answers_in(replies)]
+    return _messages(asked["block"], asked["shard"], answers, bounds)
 
 
 def _contents(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:

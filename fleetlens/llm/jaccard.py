@@ -199,8 +199,10 @@ def _verified_links(cells: DataFrame, least: Fraction) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["groups"], batch["other_groups"])
-            found = [_link(_Cell(one.values), _Cell(other.values) if other.is_valid else None, least) for one, other in pairs]
+            found = [
+                _link(_Cell(one.values), _Cell(other.values) if other.is_valid else None, least)
+                for one, other in zip(batch["groups"], batch["other_groups"])
+            ]
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "other", "links"])
 
     others = cells.select(F.col("cell").alias("other_cell"), F.col("groups").alias("other_groups"))

@@ -117,7 +117,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
             .agg(F.collect_list("query").alias("queries"))
             .join(graph.nodes, "node")
         )
-        both = grouped(walking.join(asked.select("query", "vector"), "query"), "block").cogroup(grouped(reached, "block"))
+        walking = walking.join(asked.select("query", "vector"), "query")
+        both = grouped(walking, "block").cogroup(grouped(reached, "block"))
         hops.append(scratch.store(both.applyInArrow(lambda own, met: as_table(_hop(own, met, k, beam)), _BEAMS)))
 
     nearest = F.arrays_zip(F.slice("nodes", 1, k + 1).alias("node"), F.slice("distances", 1, k + 1).alias("score"))
@@ -215,7 +216,8 @@ def _shortlists(ids: np.ndarray, pairs: np.ndarray, distances: np.ndarray, fresh
     nodes = pairs[ranked] >> 32
     heads = np.flatnonzero(run_heads(nodes))
     sizes = np.diff(heads, append=len(ranked))
-    kept, bounds = ranked[np.arange(len(ranked)) - np.repeat(heads, sizes) < degree], bounds_of(np.minimum(sizes, degree))
+    kept = ranked[np.arange(len(ranked)) - np.repeat(heads, sizes) < degree]
+    bounds = bounds_of(np.minimum(sizes, degree))
     lists = {"neighbours": ids[pairs[kept] & 0xFFFFFFFF], "distances": distances[kept], "fresh": fresh[kept]}
     return {"node": ids[nodes[heads]], **{name: nest(values, bounds) for name, values in lists.items()}}
 

@@ -124,7 +124,7 @@ def _findings(texts: pa.Array, tagger: SpanModel) -> Iterator[tuple[int, str, li
     for part in slices(texts):
         rows = part.start + np.flatnonzero(numbers(pc.match_substring_regex(texts[part], ANCHOR)))
         suspects = {row: texts[row].as_py() for row in rows.tolist()}
-        lines = [(row, line) for row, text in suspects.items() for line in re.finditer(".+", text) if has_anchor(line[0])]
+        lines = [(row, line) for row in suspects for line in re.finditer(".+", suspects[row]) if has_anchor(line[0])]
         joined, bounds = "\n".join(line[0] for _, line in lines), bounds_of([len(line[0]) + 1 for _, line in lines])
 
         matched, is_taken = pattern_spans(joined), np.zeros(len(joined), bool)

@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).reshape(-1, 2).T
         bounds = bytes_of(rows["text"])[1]
         row = np.searchsorted(bounds, starts, "right") - 1
-        return {"digest": rows["digest"].take(row), "start": starts - bounds[row], "end": ends + length - 1 - bounds[row]}
+        starts, ends = starts - bounds[row], ends - bounds[row]
+        return {"digest": rows["digest"].take(row), "start": starts, "end": ends + length - 1}
 
     def cut(rows: pa.RecordBatch, removed: pa.Table) -> dict:
         data, bounds = bytes_of(rows["text"])
@@ -80,7 +81,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     # A suffix travels as up to 16 bytes, so no shuffle is much larger than the corpus or than 64 blocks.
     keys_per_pass = max(blocks.size, 64 * blocks.block_bytes) // 16
     repeated = find_repeats(to_sort, length, keys_per_pass, covered, "digest binary, start long, end long")
-    copied = stretches.groupBy("digest", F.lit(0).alias("start"), F.col("size").alias("end")).count().filter("count > 1")
+    whole = F.lit(0).alias("start"), F.col("size").alias("end")
+    copied = stretches.groupBy("digest", *whole).count().filter(F.col("count") > 1)
     in_block = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
     spans = repeated.unionByName(copied.drop("count"))
     removed = scratch.store(stretches.join(spans, "digest").select("block", *in_block))

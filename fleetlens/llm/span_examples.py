@@ -33,12 +33,14 @@ ENTITY_FORMATS = {
 }
 # Numbers and codes that resemble personal data without being any.
 DECOY_FORMATS = [
-    "N", "9999", "99999", "9.9", "version 9", "v9.N.N", "9.N.N", "X.O.O.O", "O.X.O.O", "O.O.X.X", "O.O.O.X", "O.O.O.O.O",
+    "N", "9999", "99999", "9.9", "version 9", "v9.N.N", "9.N.N",
+    "X.O.O.O", "O.X.O.O", "O.O.X.X", "O.O.O.X", "O.O.O.O.O",
     "999999999999999F", "499999999999999F", "999999999999999F", "9999 9999 9999 999F", "9999-9999-9999-999F",
     "99999999999999F", "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "99:99:99", "9999-99-99 99:99:99",
     "$N.99", "N,999,999", "N.999.999", "N%", "+N", "-N.9", "9999-9999", "pp. 999-999", "(9999)", "[N]", "N N N N",
     "N, N, N", "99 99 99 99 99", "999 9999 9999", "order 9999999999", "id: 999999999", "9999999999", "999999999999",
-    "isbn 999-9-99-999999-9", "HHHHHHHH", 'W = "HHHHHHHHHHHHHHHH"', "W=HHHHHHH", "W9W99W", "@W", "N @ $N", "99.9999, -99.9999",
+    "isbn 999-9-99-999999-9", "HHHHHHHH", 'W = "HHHHHHHHHHHHHHHH"', "W=HHHHHHH", "W9W99W",
+    "@W", "N @ $N", "99.9999, -99.9999",
 ]
 _ENDINGS = ["", "", "", "", ".", ",", ";", "!", "!!", "?", "...", ")", '"', "***", " -", " |"]
 

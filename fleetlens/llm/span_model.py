@@ -141,7 +141,8 @@ class SpanModel:
             rows, kinds = np.nonzero(scores > floor)
             hopeful += zip(end[rows].tolist(), first[rows].tolist(), kinds.tolist(), scores[rows, kinds].tolist())
         best = best_segments(hopeful, self.transitions)
-        return [Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[end - 1])) for end, first, kind in best]
+        starts, ends = tokens.starts.tolist(), tokens.ends.tolist()
+        return [Span(self.kinds[kind], starts[first], ends[end - 1]) for end, first, kind in best]
 
 
 class _Path(NamedTuple):
@@ -187,7 +188,8 @@ class _Lattice:
         self._shape = int(np.diff(bounds).max()), len(examples), MAX_TOKENS, len(kinds)
         self.slots, self._slot_numbers = np.unique(self._features.ravel(), return_inverse=True)
 
-        candidates = {at: row for row, at in enumerate(zip(tokens.starts[first].tolist(), tokens.ends[end - 1].tolist()))}
+        extents = zip(tokens.starts[first].tolist(), tokens.ends[end - 1].tolist())
+        candidates = {extent: row for row, extent in enumerate(extents)}
         labelled = {
             row: kinds.index(kind)
             for offset, (_, spans) in zip(offsets.tolist(), examples)

@@ -117,7 +117,8 @@ class _Sort:
 
         deeper = levels
         if depth:
-            deeper = self._absorb(levels, self.exchange(levels, depth + 1, partial(router.triples, depth), _names), named)
+            replies = self.exchange(levels, depth + 1, partial(router.triples, depth), _names)
+            deeper = self._absorb(levels, replies, named)
             if is_deepest:
                 return deeper
         deeper_ranked = self.rank_samples(deeper, depth + 1)
@@ -287,7 +288,8 @@ def _merge_keys(level: _Level, depth: int, suffixes: np.ndarray) -> Columns:
     triple = step // 3
     residues = (step - 3 * triple).astype(np.uint8)
     sample = suffixes - (triple + (residues > 0) << depth)
-    return residues, symbols[suffixes], np.roll(symbols, -strings)[suffixes], ranks[sample], np.roll(ranks, -strings)[sample]
+    next_symbols, next_ranks = np.roll(symbols, -strings), np.roll(ranks, -strings)
+    return residues, symbols[suffixes], next_symbols[suffixes], ranks[sample], next_ranks[sample]
 
 
 def _names(_: np.ndarray, *triple: np.ndarray) -> Columns:

@@ -46,7 +46,9 @@ def word_tokenizer() -> Tokenizer:
     return Tokenizer("words", count_words)
 
 
-def bpe_tokenizer(spark: SparkSession, name: str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Tokenizer:
+def bpe_tokenizer(
+    spark: SparkSession, name: str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> Tokenizer:
     """Counts byte-level BPE tokens. The version ends in a digest, so it changes with the ranks or the pattern."""
     shared = spark.sparkContext.broadcast(dict(ranks))
 

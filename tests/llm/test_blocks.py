@@ -40,7 +40,8 @@ def test_packs_of_different_widths_keep_values_and_types():
     narrow = [np.array([7]), np.array([300], np.int32), np.array([False])]
     columns, bounds = unpack([*pack(wide, [0, 0, 2, 3]), *pack(narrow, [0, 1])])
     assert bounds.tolist() == [0, 0, 2, 3, 4]
-    assert [(each.dtype, each.tolist()) for each in columns] == [(one.dtype, [*one, *other]) for one, other in zip(wide, narrow)]
+    assert [each.dtype for each in columns] == [each.dtype for each in wide]
+    assert [each.tolist() for each in columns] == [[*one, *other] for one, other in zip(wide, narrow)]
 
 
 NUMBERS = st.sampled_from([0, 1, 2, 2**31, 2**62, 2**62 + 1]) | st.integers(0, 2**63 - 1)

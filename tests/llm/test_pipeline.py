@@ -14,7 +14,8 @@ from tests.llm.texts import ODD_ROWS, edited, in_any_order, prose
 def folder(spark, output):
     labels = spark.range(120).select(F.col("id").alias("doc_id"), (F.col("id") % 3 > 0).cast("int").alias("quality"))
     labels.coalesce(1).write.parquet(f"{output}/labels.parquet")
-    spark.range(1).toDF("item_id").withColumn("text", F.lit(prose(999, 20))).write.parquet(f"{output}/benchmark.parquet")
+    benchmark = spark.range(1).toDF("item_id").withColumn("text", F.lit(prose(999, 20)))
+    benchmark.write.parquet(f"{output}/benchmark.parquet")
     return output
 
 

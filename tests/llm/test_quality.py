@@ -43,6 +43,7 @@ def test_scores_follow_the_formula_and_hold_on_unseen_documents(spark, corpus):
 def test_without_both_classes_nothing_is_rejected(spark, corpus):
     docs = corpus(ODD_ROWS)
     model = fit_quality(document_statistics(docs), labels(spark, [(903, 0)]))
-    assert [row.score for row in score_quality(document_statistics(docs), model).collect()] == pytest.approx([1 / 3] * 6)
+    scored = score_quality(document_statistics(docs), model).collect()
+    assert [row.score for row in scored] == pytest.approx([1 / 3] * len(ODD_ROWS))
     assert keep_good(docs, model).count() == len(ODD_ROWS)
     assert score_quality(document_statistics(corpus([])), model).collect() == []

@@ -14,8 +14,9 @@ def counts(spark, *rows):
 
 
 def test_totals_of_odd_documents_by_tokenizer_version(spark, output):
-    rows = [(1, "ab ab", "web", "en"), (1, "ab ab", "web", "en"), (None, None, None, "en"), (3, "é " * 90_000, "web", None)]
-    docs = spark.createDataFrame([(*row, "extra") for row in rows], "doc_id long, text string, source string, lang string, n_tokens string")
+    rows = [*[(1, "ab ab", "web", "en")] * 2, (None, None, None, "en"), (3, "é " * 90_000, "web", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    docs = docs.withColumns({"n_tokens": docs["source"], "tokenizer": docs["source"]})
     old, new = bpe_tokenizer(spark, "bytes", BYTES), bpe_tokenizer(spark, "bytes", BYTES | {b"ab": 256})
     rollup = TokenRollup(spark, output)
     assert rollup.totals().collect() == []
@@ -40,7 +41,8 @@ def test_changes_add_up_and_a_batch_counts_once(spark, output):
     assert not TokenRollup(spark, output).commit("first", inserted(first))
     totals = [("news", "fr", "v1", -1, 0), ("web", "en", "v1", 1, 10), ("web", "es", "v1", 1, 6)]
     assert in_any_order(rollup.totals().collect()) == totals
-    assert in_any_order(rollup.changes_of("first").collect()) == [("books", "de", "v1", 1, 7), ("web", "en", "v1", 2, 15)]
+    added = [("books", "de", "v1", 1, 7), ("web", "en", "v1", 2, 15)]
+    assert in_any_order(rollup.changes_of("first").collect()) == added
 
 
 def test_a_commit_that_stops_before_publishing_can_be_retried(spark, output, monkeypatch):
