@@ -81,7 +81,9 @@ def job_json_lines(steps: DataFrame) -> DataFrame:
     return _lines(steps, at, text, moment(EPOCH) - at, -F.col("row_id"), F.lit(""), F.lit(""))
 
 
-def digest_parts(lines: DataFrame, servers: DataFrame, digest: Digest, sized_like: DataFrame | None = None) -> DataFrame:
+def digest_parts(
+    lines: DataFrame, servers: DataFrame, digest: Digest, sized_like: DataFrame | None = None
+) -> DataFrame:
     """The parts of one digest per listed server: `subject`, `part_no`, `line_count` and `body`."""
     subject = F.concat_ws(" | ", F.coalesce("client", F.lit("")), "server", F.lit("MSSQL"), F.lit(digest.title))
     documents = servers.select("server", subject.alias("subject"))

@@ -79,7 +79,8 @@ def fold_parts(
     before = F.when(F.col("_opens"), layout.opening).when(F.col("line_count") > 0, layout.separator)
     body = F.concat_ws("", before, "body", F.when(F.col("closes"), layout.closing))
     described = look_up(parts, documents, [*keys, *sections], ["part_no"], "inner", groups)
-    return described.withColumns({"body": body, "is_empty": F.col("_opens") & (F.col("line_count") == 0)}).drop("_opens")
+    is_empty = F.col("_opens") & (F.col("line_count") == 0)
+    return described.withColumns({"body": body, "is_empty": is_empty}).drop("_opens")
 
 
 def join_parts(parts: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

@@ -88,7 +88,8 @@ def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT)
     The other verdicts are `blank`, `malformed`, `header` and `bad_time`; no line fails the run.
     """
     text, written_at, event_at = F.col("line_text"), F.col("fields")[0], F.col("event_at")
-    fields = F.when(text.rlike(_EVENT_LINE), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",{_EVENT_FIELD}")))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",{_EVENT_FIELD}"))
+    fields = F.when(text.rlike(_EVENT_LINE), quoted)
     verdict = (
         F.when(~holds(text != ""), "blank")
         .when(event_at.isNotNull(), PARSED)

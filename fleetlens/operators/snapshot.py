@@ -225,7 +225,8 @@ def request_states(active: DataFrame) -> DataFrame:
     counters = ["cpu_ms", *facts.PAGE_COUNTERS]
     return active.select(
         *SESSION, "database_name", "start_time", "status", "elapsed", "blocker_id", "query_text", "open_transactions",
-        "wait_resource", "host_name", "login_name", "memory_grant.request_time", F.hex("sql_handle").alias("sql_handle"),
+        "wait_resource", "host_name", "login_name",
+        "memory_grant.request_time", F.hex("sql_handle").alias("sql_handle"),
         *counters, *(f"session_{name}" for name in counters),
     )
 
@@ -237,7 +238,8 @@ def last_logged_states(history: DataFrame, shown_characters: int = 1000) -> Data
     """
     request = ["server", "session_id", "database_name", "request_time", "start_time", "sql_handle"]
     last = F.max_by(F.struct(*history.columns), "captured_at").alias("last")
-    return history.groupBy(*request).agg(last, F.count("*").alias("captures")).select("last.*", "captures").withColumns({
+    requests = history.groupBy(*request).agg(last, F.count("*").alias("captures"))
+    return requests.select("last.*", "captures").withColumns({
         "cpu_ms": request_or_session("cpu_ms"),
         "query_snippet": F.substring("query_text", 1, shown_characters),
         **facts.page_megabytes(),

@@ -49,7 +49,8 @@ class AuditTrail:
     def runs(self, server: str) -> DataFrame:
         """The master rows as the archive runs of `server`, for the daily report. A source goes by its last name."""
         source = F.substring_index("source_table", "/", -1)
-        return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id"), "source_table": source})
+        as_exported = {"server": F.lit(server), "row_id": F.col("run_id"), "source_table": source}
+        return self.master.read().withColumns(as_exported)
 
     def entries(self) -> DataFrame:
         """Both tables as one list of `master`, `batch` and `close` entries."""

@@ -41,7 +41,8 @@ def collect_waits(
     the one after it is corrected, so the history does not depend on the order of arrival.
     """
     exports.require("wait_stats")
-    history, seen = Table(exports.spark, f"{output}/top_waits", "captured_at"), Table(exports.spark, f"{output}/wait_files")
+    history = Table(exports.spark, f"{output}/top_waits", "captured_at")
+    seen = Table(exports.spark, f"{output}/wait_files")
     with (
         unseen_rows(exports, "wait_stats", seen, _due("captured_at", until)) as rows,
         wait_changes(waits.without_types(rows, ignore), output) as changes,

@@ -16,7 +16,9 @@ from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import UNDATED, Table
 
 FINDING = ["server", "section_name", "item"]
-INPUTS = ("fleet_servers", "server_databases", "log_lines", "storage_snapshots", "admin_log", "wait_stats", "slow_queries")
+INPUTS = (
+    "fleet_servers", "server_databases", "log_lines", "storage_snapshots", "admin_log", "wait_stats", "slow_queries",
+)
 
 # The columns that name what a flagged row of each section is about. Without any, it is about the whole server.
 ITEMS = {

@@ -130,7 +130,8 @@ def run_daily_cycle(exports: Exports, histories: str, output: str, as_of: dateti
 
     Writes the listed servers' rows of `HISTORY_SECTIONS` as tables, which keep the reports of earlier runs.
     """
-    run_together(exports.spark, lambda collect: collect(exports, histories, until=as_of), [collect_waits, collect_counter])
+    collectors = [collect_waits, collect_counter]
+    run_together(exports.spark, lambda collect: collect(exports, histories, until=as_of), collectors)
     store, sources = ReportStore(exports.spark, output, as_of), HealthSources(exports, as_of, histories)
     listed = exports["fleet_servers"]
     store.publish_all({name: sources.rows_of(name).join(listed, "server", "left_semi") for name in HISTORY_SECTIONS})

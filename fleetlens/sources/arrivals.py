@@ -21,7 +21,8 @@ def unseen_rows(exports: Exports, name: str, seen: Table, due: Column | None = N
 
     They are entered when the block succeeds, except those that hold rows which are not due yet.
     """
-    listing = exports.spark.read.load(exports.path(name), "binaryFile").select("path", "_metadata.file_path", *_FILE[1:])
+    files = exports.spark.read.load(exports.path(name), "binaryFile")
+    listing = files.withColumn("file_path", F.col("_metadata.file_path")).select("path", *_FILE)
     if seen.exists():
         listing = materialize(listing.join(seen.read(), _FILE, "left_anti"))
     # Spark keeps the list of a scan's files on this machine in any case.

@@ -78,7 +78,8 @@ def stream_job_status(job_history: DataFrame, output: str, every: timedelta | No
     def step(batch: DataFrame, batch_id: int) -> None:
         spark, load = batch.sparkSession, batch_load(batch_id)
         outcomes, status = Table(spark, f"{output}/outcomes", "started_at"), Table(spark, f"{output}/status")
-        new = materialize(jobs.job_outcomes(batch).select("row_id", "server", jobs.hex_job_id(), "started_at", "run_status"))
+        arrived = jobs.job_outcomes(batch).select("row_id", "server", jobs.hex_job_id(), "started_at", "run_status")
+        new = materialize(arrived)
         if outcomes.exists():
             new = materialize(new.join(outcomes.read(outcomes.periods_of(new)), "row_id", "left_anti"))
         # Counts add up, so the status goes first and remembers the micro-batch. After it, a replay finds nothing new.

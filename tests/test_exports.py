@@ -62,7 +62,7 @@ def test_a_column_of_another_kind_of_type_is_named(fleet):
 
 
 def test_other_partition_columns_do_not_show(spark, fleet, output):
-    rows, exports = fleet("wait_stats", {"wait_ms": 1, "captured_at": ago(days=5)}, {"wait_ms": 2}), Exports(spark, output)
+    rows, exports = fleet("wait_stats", {"wait_ms": 1}, {"wait_ms": 2}), Exports(spark, output)
     rows.withColumn("region", F.lit("north")).write.partitionBy("region").parquet(exports.path("wait_stats"))
     assert exports["wait_stats"].columns == rows.columns
     assert values(exports["wait_stats"], "wait_ms") == [1, 2]

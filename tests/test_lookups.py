@@ -30,6 +30,7 @@ def test_no_task_gets_a_hot_server(spark, fleet, configure, found):
         "group_name": lambda: sessions.with_resources(captures, fleet("plan_cache", {"query_stats": [{}]}), servers),
         "database_name": lambda: sessions.with_database(captures, fleet("server_databases", {})),
     }[found]()
-    tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count(found).alias("hits")).collect()
+    counts = F.count("*").alias("rows"), F.count(found).alias("hits")
+    tasks = result.groupBy(F.spark_partition_id()).agg(*counts).collect()
     assert (sum(task.rows for task in tasks), sum(task.hits for task in tasks)) == (ROWS, ROWS / 6)
     assert max(task.rows for task in tasks) < 1.6 * ROWS / 8

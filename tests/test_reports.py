@@ -167,7 +167,8 @@ def test_the_health_report_can_take_waits_and_memory_from_the_histories(spark, f
     histories, silent = str(tmp_path / "histories"), Fleet(spark, tmp_path / "silent")
     fleet.deliver("fleet_servers", {})
     fleet.deliver("wait_stats", {"wait_ms": 5}, {"wait_ms": 9, "captured_at": ago(hours=-1)})
-    fleet.deliver("host_polls", {"counters": [ple(7)]}, {"counters": [ple(1)], "captured_at": ago(hours=1), "received_at": ago(hours=-1)})
+    late = {"counters": [ple(1)], "captured_at": ago(hours=1), "received_at": ago(hours=-1)}
+    fleet.deliver("host_polls", {"counters": [ple(7)]}, late)
     health_report.run_daily_cycle(fleet.exports, histories, str(tmp_path / "cycle"), NOW)
     for name in SCHEMAS:
         silent.deliver(name, *[{}] * (name == "fleet_servers"))

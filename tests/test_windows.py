@@ -14,11 +14,12 @@ DAYS = [ago(days=age, minutes=10) for age in range(30)]
 
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory):
-    """The same exports as they land and in date partitions. All log lines were exported long after they were written."""
+    """The same exports as they land and in date partitions. The log lines were exported long after their time."""
     flat, dated = (Fleet(spark, tmp_path_factory.mktemp(name)) for name in ("flat", "dated"))
     events = (f'"{at:%m/%d/%Y %I:%M:%S} AM","SQL","paused"' for at in DAYS)
-    flat.deliver("wait_stats", *({"captured_at": at, "wait_ms": 99 - age, "tasks": 99 - age} for age, at in enumerate(DAYS)))
-    flat.deliver("host_polls", *({"captured_at": at, "engine_cpu": 1, "other_cpu": 1, "counters": [ple(1)]} for at in DAYS))
+    flat.deliver("wait_stats", *({"captured_at": at, "wait_ms": n, "tasks": n} for n, at in enumerate(reversed(DAYS))))
+    readings = {"engine_cpu": 1, "other_cpu": 1, "counters": [ple(1)]}
+    flat.deliver("host_polls", *({"captured_at": at, **readings} for at in DAYS))
     flat.deliver("slow_queries", *({"logged_at": at, "kind": kind} for at in DAYS for kind in ("long", "blocker")))
     flat.deliver("admin_log", *({"started_at": at, "kind": "command", "op_type": "ALTER_INDEX"} for at in DAYS))
     flat.deliver(

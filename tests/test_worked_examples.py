@@ -5,18 +5,21 @@ from decimal import Decimal
 from fleetlens.operators import capacity, growth, logs, replication, sessions, statements
 from tests.fleet import NOW, ago, values
 
-GB_PAGES = 128 * 1024
+# In pages of 8 KB.
+GB = 128 * 1024
 
 
 def test_only_known_secondary_replicas_are_listed(fleet):
     replicas = [("r1", "g"), ("r2", "g"), ("r3", "g"), ("r4", "gone")]
     servers = fleet("fleet_servers", {
         "ag_groups": [{"group_id": "g", "name": "Group", "primary_replica": "a"}],
-        "replicas": [{"replica_id": name, "group_id": group, "replica_server": f"host-{name}"} for name, group in replicas],
+        "replicas": [
+            {"replica_id": name, "group_id": group, "replica_server": f"host-{name}"} for name, group in replicas
+        ],
     })
     states = {"r1": True, "r2": False, "r3": None, "r4": False, "R2": False}
     databases = fleet("server_databases", {
-        "replica_states": [{"replica_id": name, "is_primary": state, "lag_seconds": 9} for name, state in states.items()],
+        "replica_states": [{"replica_id": name, "is_primary": states[name], "lag_seconds": 9} for name in states],
     })
     shown = ["replica_id", "group_name", "primary_server", "secondary_server", "sync_state", "lag_seconds"]
     assert values(replication.replica_status(databases, servers), *shown) == [("r2", "Group", "a", "host-r2", None, 9)]
@@ -29,12 +32,13 @@ def test_a_mirror_needs_an_id_and_nothing_else(fleet):
         {"database_id": 6, "mirroring": {"mirror_role": "PRINCIPAL"}},
         {"database_id": 7},
     )
-    assert values(replication.mirroring_status(databases), "database_id", "mirror_role", "partner") == [(1, "MIRROR", None)]
+    mirrors = replication.mirroring_status(databases)
+    assert values(mirrors, "database_id", "mirror_role", "partner") == [(1, "MIRROR", None)]
 
 
 def test_user_files_are_flagged_above_the_rounded_limit(fleet):
     files = [
-        {"file_type": 0, "size_pages": 100_000, "used_pages": 80_004, "growth": GB_PAGES, "max_size_pages": 2048 * GB_PAGES},
+        {"file_type": 0, "size_pages": 100_000, "used_pages": 80_004, "growth": GB, "max_size_pages": 2048 * GB},
         {"file_type": 1, "size_pages": 100_000, "used_pages": 80_005, "growth": 10, "is_percent_growth": True},
         {"file_type": 2, "size_pages": 0, "used_pages": 0, "growth": 0, "max_size_pages": -1},
         {"mount_point": None},
@@ -42,7 +46,7 @@ def test_user_files_are_flagged_above_the_rounded_limit(fleet):
     files = [{"file_id": number, "mount_point": "D:", **file} for number, file in enumerate(files, start=1)]
     states = {4: "ONLINE", 5: "ONLINE", 6: "online"}
     snapshots = fleet("storage_snapshots", *({"database_id": number, "db_files": files} for number in [*states, 5]))
-    databases = fleet("server_databases", *({"database_id": number, "state": state} for number, state in states.items()))
+    databases = fleet("server_databases", *({"database_id": number, "state": states[number]} for number in states))
     shown = ["file_id", "file_type", "size_gb", "pct_full", "is_flagged", "auto_growth", "growth_step", "max_size"]
     assert values(capacity.user_file_usage(snapshots, databases, NOW), *shown) == [
         (1, "DATA", Decimal("0.76"), Decimal("80.00"), False, "ON", "1,024 MB", "2,048.00 GB"),
@@ -92,7 +96,8 @@ def test_archive_candidates_grow_exist_and_have_a_date(fleet):
 def test_an_execution_counts_with_its_last_capture(fleet):
     seen = [
         ("a", 51, b"\2", 9, 100, -7), ("a", 51, b"\2", 1, 30, -9), ("a", 52, b"\2", 1, None, 2),
-        ("a", 53, b"\1", 1, 30, None), ("a", 54, b"\3", 1, 29, 1), ("b", 51, b"\2", 1, 1, 1), ("a", 55, None, 1, 999, 1),
+        ("a", 53, b"\1", 1, 30, None), ("a", 54, b"\3", 1, 29, 1),
+        ("b", 51, b"\2", 1, 1, 1), ("a", 55, None, 1, 999, 1),
     ]
     captures = fleet("session_captures", *(
         {"server": server, "session_id": session, "query_hash": statement, "start_time": ago(hours=1),
@@ -111,9 +116,9 @@ def test_isolation_levels_have_their_names(fleet):
         (2, 6): "Read Committed", (2, None): "Read Committed", (3, 5): "Repeatable Read", (4, 5): "Serializable",
         (5, 5): "Snapshot", (6, 5): "WHAT HAVE YOU DONE?", (None, 5): "WHAT HAVE YOU DONE?",
     }
-    captures = fleet("session_captures", *({"isolation_level": level, "database_id": number} for level, number in labels))
+    captures = fleet("session_captures", *({"isolation_level": level, "database_id": own} for level, own in labels))
     located = sessions.with_database(captures, fleet("server_databases", {"is_read_committed_snapshot": True}))
-    assert [name for _, name in values(sessions.with_transactions(located), "session_id", "isolation")] == [*labels.values()]
+    assert [row.isolation for row in sessions.with_transactions(located).collect()] == [*labels.values()]
 
 
 def test_a_grant_is_short_only_below_the_request(fleet):
@@ -121,5 +126,7 @@ def test_a_grant_is_short_only_below_the_request(fleet):
     captures = fleet("session_captures", *(
         {"memory_grant": {"grant_time": at, "requested_kb": 10, "granted_kb": granted}} for at, granted in grants
     ))
-    states = values(sessions.with_memory_grant(captures, captures).select("session_id", "grant_labels.*"), "session_id", "grant_state")
-    assert [state for _, state in states] == ["N/A", "Query Granted Less Than Query Requested", *["Memory Request Granted"] * 3]
+    granted = sessions.with_memory_grant(captures, captures).orderBy("session_id").collect()
+    assert [row.grant_labels.grant_state for row in granted] == [
+        "N/A", "Query Granted Less Than Query Requested", *["Memory Request Granted"] * 3,
+    ]
