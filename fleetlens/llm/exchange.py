@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, run_heads, sort_order, unsorted
 from fleetlens.llm.scratch import Scratch
+from fleetlens.session import task_count
 
 FAN_OUT = "spark.fleetlens.llm.fanOut"
 DEFAULT_FAN_OUT = 512
@@ -94,7 +95,7 @@ def exchange(
 
     def replies_to(messages: DataFrame, later_spans: list[int]) -> DataFrame:
         if not later_spans:
-            return scratch.store(messages.groupBy("shard").applyInArrow(answered, _MESSAGES))
+            return scratch.store(dealt(messages, "shard", shard_count).applyInArrow(answered, _MESSAGES))
 
         def forwarded(asked: pa.Table) -> pa.Table:
             columns = _contents(asked.sort_by("block"))[0]
@@ -102,7 +103,7 @@ def exchange(
             return addressed(asked["shard"][0].as_py(), [column[order] for column in columns], later_spans[0])
 
         relayed = scratch.store(messages)
-        further = replies_to(relayed.groupBy("shard").applyInArrow(forwarded, _MESSAGES), later_spans[1:])
+        further = replies_to(dealt(relayed, "shard", shard_count).applyInArrow(forwarded, _MESSAGES), later_spans[1:])
         both = grouped(relayed, "shard").cogroup(grouped(further, "block"))
         replies = scratch.store(both.applyInArrow(_returned, _MESSAGES))
         scratch.drop(relayed, further)
@@ -116,6 +117,12 @@ def answers_in(replies: pa.Table) -> list[np.ndarray]:
     return _contents(replies.sort_by("shard"))[0]
 
 
+def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Group by a `key` below `count`, giving tasks the groups in turn. By hash, some would get several times more."""
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    return numbered.repartitionById(min(count, task_count(rows)), F.col(key)).groupBy(key)
+
+
 def grouped(rows: DataFrame, key: str) -> GroupedData:
     """One side of a cogroup. Its columns are aliased, as Spark cannot tell two sides of common origin apart."""
     return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy(key)

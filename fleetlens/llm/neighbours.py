@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, nest, number_keys, numbers, owners, run_heads, unnest
 from fleetlens.llm.blocks import table_maker
-from fleetlens.llm.exchange import grouped
+from fleetlens.llm.exchange import dealt, grouped
 from fleetlens.llm.scratch import Scratch
 from fleetlens.operators.keyed import top_per_key
 
@@ -161,7 +161,7 @@ def _local_joins(circles: DataFrame, nodes: DataFrame, block_count: int, degree:
     wanted = circles.groupBy(_block_of("pivot", block_count), "node").agg(
         F.collect_list("pivot").alias("pivots"), F.collect_list("fresh").alias("fresh")
     )
-    blocks = wanted.join(nodes, "node").groupBy("block")
+    blocks = dealt(wanted.join(nodes, "node"), "block", block_count)
     return blocks.applyInArrow(lambda block: as_table(_compare_circles(block, degree)), _LISTS)
 
 
@@ -204,7 +204,7 @@ def _nearest_lists(graph: DataFrame, offers: DataFrame, block_count: int, degree
 
     lists = graph.withColumn("is_offer", F.lit(False)).unionByName(offers.withColumn("is_offer", F.lit(True)))
     blocks = lists.drop("fresh").withColumn("block", _block_of("node", block_count))
-    return blocks.groupBy("block").applyInArrow(merge, _LISTS)
+    return dealt(blocks, "block", block_count).applyInArrow(merge, _LISTS)
 
 
 def _shortlists(ids: np.ndarray, pairs: np.ndarray, distances: np.ndarray, fresh: np.ndarray, degree: int) -> dict:
