@@ -42,8 +42,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, the token `ids` and their number `n_tokens`."""
-    return bpe.encode(docs, read_ranks()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """`doc_id`, the token `ids`, their number `n_tokens`, and a digest of the text that they decode to."""
+    encoded = bpe.encode(docs, read_ranks(), round_trip=True)
+    n_tokens, digest = F.size("ids").cast("long"), F.sha2("decoded", 256)
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
 
 STAGES = [
