@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import GOLDEN, mix, number_keys, numbers, owners
+from fleetlens.llm.arrays import GOLDEN, bounds_of, mix, number_keys, numbers, ranges, run_heads
 from fleetlens.llm.blocks import Blocks, counts_elsewhere
 from fleetlens.llm.corpus import spread, texts_of
 from fleetlens.llm.exchange import Columns, answers_in
@@ -27,7 +28,9 @@ from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.words import split_words
 
 _END = np.uint64(1)
-_LANE = 128
+# Keys end in this bit, which an occurrence in a held-out text has cleared.
+_IN_TRAINING = np.uint64(1)
+_LANE = 64
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -78,10 +81,6 @@ def score_documents(
     blocks = Blocks.of(spread(texts), scratch)
     train_tokens, distinct_tokens = _training_totals(blocks)
 
-    def own_counts(rows: pa.RecordBatch) -> Columns:
-        grams = NGrams(rows, order)
-        return grams.keys, grams.counts
-
     def scores(rows: pa.RecordBatch, replies: pa.Table) -> dict:
         grams = NGrams(rows, order)
         counts = grams.counts + answers_in(replies)[0]
@@ -97,7 +96,7 @@ def score_documents(
             "score": np.add.reduceat(automaton.walk(grams.tokens), starts),
         }
 
-    replies = blocks.aggregate(own_counts, counts_elsewhere, keys_per_byte=order / 10, passes=max(order - 1, 1))
+    replies = blocks.aggregate(partial(_own_counts, order=order), counts_elsewhere, order / 10, max(order - 1, 1))
     result = scratch.store(blocks.visit(replies, scores, _SCORES))
     scratch.drop(blocks.table, *replies)
     return result
@@ -111,21 +110,11 @@ class NGrams:
     """
 
     def __init__(self, rows: pa.RecordBatch, order: int) -> None:
-        words = split_words(rows["text"])
-        self.tokens = np.insert(words.keys, words.bounds[1:], _END)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
-        text_of_token = owners(self.bounds)
-        history = np.arange(len(self.tokens)) - self.bounds[text_of_token] + 1
-        fits = history >= np.arange(order)[:, None]
-
-        keys = np.zeros(fits.shape, np.uint64)
-        for length in range(order):
-            keys[length] = _extended(np.roll(keys[length - 1], 1), self.tokens)
-        self.keys, places = number_keys(keys[fits])
+        self.tokens, self.bounds, fits, keys = _occurrences(rows, order)
+        self.keys, places = number_keys(keys | _IN_TRAINING)
         self.ending_at = np.full(fits.shape, -1, np.int32)
         self.ending_at[fits] = places
-        is_training = ~numbers(rows["held_out"])[text_of_token]
-        self.counts = np.bincount(self.ending_at[fits & is_training], minlength=len(self.keys))
+        self.counts = np.bincount(places[keys & _IN_TRAINING > 0], minlength=len(self.keys))
 
 
 class BackoffAutomaton:
@@ -157,7 +146,7 @@ class BackoffAutomaton:
 
         is_arc = counts > 0
         is_arc[grams.ending_at[0]] = True
-        self._arc_keys, self._arc_targets = grams.keys[is_arc], targets[is_arc]
+        self._arcs, self._arc_targets = _KeyIndex(grams.keys[is_arc]), targets[is_arc]
         self._arc_weights = np.log10(probabilities[is_arc])
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
@@ -176,9 +165,7 @@ class BackoffAutomaton:
         """Move every lane's state over its token, following failure arcs until one has an arc for it."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = _extended(self._state_keys[states[waiting]], tokens[waiting])
-            arcs = np.searchsorted(self._arc_keys[:-1], wanted)
-            found = self._arc_keys[arcs] == wanted
+            arcs, found = self._arcs.find(_extended(self._state_keys[states[waiting]], tokens[waiting]))
             moving, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             weights[moving] += self._arc_weights[arcs]
             states[moving] = self._arc_targets[arcs]
@@ -187,17 +174,55 @@ class BackoffAutomaton:
         return weights
 
 
+class _KeyIndex:
+    """Finds ascending hash keys by their leading bits, in a step or two instead of a binary search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = len(keys).bit_length()
+        self._keys, self._shift = np.append(keys, ~np.uint64(0)), np.uint64(64 - bits)
+        self._starts = bounds_of(np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = self._starts[(wanted >> self._shift).view(np.int64)]
+        behind = np.flatnonzero(self._keys[places] < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys[places[behind]] < wanted[behind]]
+        return places, self._keys[places] == wanted
+
+
 def _extended(histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The keys of histories followed by a token. The empty history has key 0."""
-    return mix(histories * GOLDEN + tokens)
+    return mix(histories * GOLDEN + tokens) | _IN_TRAINING
+
+
+def _occurrences(rows: pa.RecordBatch, order: int) -> tuple[np.ndarray, ...]:
+    """A block's tokens, each text's bounds, whether an n-gram of each length fits before a token, and their keys."""
+    words = split_words(rows["text"])
+    tokens, bounds = np.insert(words.keys, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
+    fits = ranges(np.ones(len(rows), np.int64), np.diff(bounds)) >= np.arange(order)[:, None]
+    cleared = np.repeat(numbers(rows["held_out"]) * _IN_TRAINING, np.diff(bounds))
+    keys, occurrences = np.zeros_like(tokens), []
+    for length in range(order):
+        keys = _extended(np.roll(keys, 1), tokens)
+        occurrences.append((keys ^ cleared)[fits[length]])
+    return tokens, bounds, fits, np.concatenate(occurrences)
+
+
+def _own_counts(rows: pa.RecordBatch, order: int) -> Columns:
+    """Just the keys and counts of `NGrams`, which takes only a sort of values."""
+    occurrences = np.sort(_occurrences(rows, order)[-1])
+    keys = occurrences | _IN_TRAINING
+    lasts = np.roll(run_heads(keys), -1)
+    return keys[lasts], np.diff(np.cumsum(occurrences & _IN_TRAINING, dtype=np.int32)[lasts], prepend=np.int32(0))
 
 
 def _training_totals(blocks: Blocks) -> tuple[int, int]:
     """The number of training tokens, and of distinct ones."""
 
     def unigrams(rows: pa.RecordBatch) -> dict:
-        grams = NGrams(rows, 1)
-        return {"token": grams.keys[grams.counts > 0].view(np.int64), "count": grams.counts[grams.counts > 0]}
+        keys, counts = _own_counts(rows, 1)
+        return {"token": keys[counts > 0].view(np.int64), "count": counts[counts > 0]}
 
     counts = blocks.map(unigrams, "token long, count long")
     totals = blocks.scratch.store(counts.agg(F.sum("count").alias("tokens"), F.count_distinct("token").alias("types")))
