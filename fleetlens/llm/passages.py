@@ -118,7 +118,10 @@ def dedup_passages(
     wanted = candidates.select(F.col("source_block").alias("block"), "source_row", "page").distinct()
     page_schema = "source_block long, source_row long, page long, tokens binary"
     pages = scratch.store(blocks.visit([wanted], search.pages, page_schema))
-    return blocks.visit([candidates.join(pages, ["source_block", "source_row", "page"])], search.cut, _RESULT)
+    first, count = (F.col("start") + F.col("shift")) % _PAGE, F.col("end") - F.col("start") + search.length - 1
+    needed = F.substring("tokens", (8 * first + 1).cast("int"), (8 * count).cast("int"))
+    compared = candidates.join(pages, ["source_block", "source_row", "page"]).withColumn("tokens", needed)
+    return blocks.visit([compared], search.cut, _RESULT)
 
 
 class CartesianForest:
@@ -150,12 +153,16 @@ class CartesianForest:
 
 @dataclass(frozen=True)
 class _Trees:
-    """The compact windows of `hashes` hash functions over `width`-word tokens, of which a passage has `length`."""
+    """The compact windows of `hashes` hash functions over `width`-word tokens, of which a passage has `length`.
+
+    A match needs `votes` and is followed along its diagonal for `reach` more starts on both sides.
+    """
 
     width: int
     length: int
     hashes: int
     votes: int
+    reach: int
 
     def first_windows(self, rows: pa.RecordBatch) -> Columns:
         return _firsts(rows, self._windows(rows))[0]
@@ -166,7 +173,8 @@ class _Trees:
         is_later, *earlier = answers_in(replies)
         source_id, block, row, centre = (np.where(is_later, far, near)[places] for far, near in zip(earlier, own))
         matches = Matches(windows.row, source_id, block, row, centre - windows.centre, windows.start, windows.end)
-        return self._with_votes(matches.take((block != rows["block"][0].as_py()) | (row != windows.row)).ordered())
+        voted = self._with_votes(matches.take((block != rows["block"][0].as_py()) | (row != windows.row)).ordered())
+        return voted._replace(start=np.maximum(voted.start - self.reach, 0), end=voted.end + self.reach)
 
     def _windows(self, rows: pa.RecordBatch) -> Windows:
         found = []
@@ -208,8 +216,8 @@ class _Search:
 
     @property
     def trees(self) -> list[_Trees]:
-        verbatim = _Trees(self.width + self.length - 1 - self.slack, self.slack + 1, hashes=1, votes=1)
-        return [_Trees(self.width, self.length, self.hashes, self.votes), verbatim]
+        verbatim = _Trees(self.width + self.length - 1 - self.slack, self.slack + 1, hashes=1, votes=1, reach=0)
+        return [_Trees(self.width, self.length, self.hashes, self.votes, reach=self.length), verbatim]
 
     def candidates(self, rows: pa.RecordBatch, replies: pa.Table) -> dict:
         """The `Matches` that are worth verifying, cut so that each needs one of its source's `pages`."""
@@ -217,12 +225,10 @@ class _Search:
             trees.matches(rows, replies.filter(pc.equal(replies["trees"], number)))
             for number, trees in enumerate(self.trees)
         ])
-        matches = matches._replace(shift=matches.shift + self.slack).ordered()
+        shift = matches.shift + self.slack
+        matches = matches._replace(shift=shift, start=np.maximum(matches.start, -shift)).ordered()
+        runs = matches.merged(matches.pair_heads() | run_heads(matches.shift))
 
-        # A match is followed along its diagonal for one more passage on both sides.
-        earliest = np.maximum(-matches.shift, 0)
-        wider = matches._replace(start=np.maximum(matches.start - self.length, earliest), end=matches.end + self.length)
-        runs = wider.merged(matches.pair_heads() | run_heads(matches.shift))
         first_page, last_page = (runs.start + runs.shift) // _PAGE, (runs.end - 1 + runs.shift) // _PAGE
         page_counts = last_page - first_page + 1
         page, runs = ranges(first_page, page_counts), runs.take(owners(bounds_of(page_counts)))
@@ -265,10 +271,9 @@ class _Search:
     def _verified(self, tokens: np.ndarray, bounds: np.ndarray, candidates: pa.Table) -> Matches:
         """The words that the similar passages of some candidates cover, without a shift."""
         runs = Matches(*(numbers(candidates[name]) for name in Matches._fields))
-        data, page_bounds = bytes_of(candidates["tokens"])
-        own, other = bounds[runs.row] + runs.start, page_bounds[:-1] // 8 + (runs.start + runs.shift) % _PAGE
-        available = np.minimum(bounds[runs.row + 1] - own, page_bounds[1:] // 8 - other)
-        sizes = np.clip(available, 0, runs.end - runs.start + self.length - 1)
+        data, source_bounds = bytes_of(candidates["tokens"])
+        own, other = bounds[runs.row] + runs.start, source_bounds[:-1] // 8
+        sizes = np.clip(bounds[runs.row + 1] - own, 0, np.diff(source_bounds) // 8)
 
         own, run = ranges(own, sizes), owners(bounds_of(sizes))
         both = np.column_stack([tokens[own], data.view(np.uint64)[ranges(other, sizes)]])
