@@ -47,10 +47,8 @@ class AuditTrail:
         return self.master.read().filter(F.col("source_table") == live.path).orderBy(F.desc("run_no")).first()
 
     def runs(self, server: str) -> DataFrame:
-        """The master rows as the archive runs of `server`, for the daily report. A source goes by its last name."""
-        source = F.substring_index("source_table", "/", -1)
-        as_exported = {"server": F.lit(server), "row_id": F.col("run_id"), "source_table": source}
-        return self.master.read().withColumns(as_exported)
+        """The master rows as the archive runs of `server`, for the daily report."""
+        return self.master.read().withColumns({"server": F.lit(server), "row_id": F.col("run_id")})
 
     def entries(self) -> DataFrame:
         """Both tables as one list of `master`, `batch` and `close` entries."""
@@ -202,8 +200,9 @@ def run_archival_report(exports: Exports, output: str, day: date) -> DataFrame:
 
 
 def run_audit_report(spark: SparkSession, audit: str, output: str, day: date, label: str = "Archive") -> DataFrame:
-    """Summarize one day's runs of the `archive` job from its own audit trail."""
-    return write_archival_report(AuditTrail(spark, audit).runs(label), output, day)
+    """Summarize one day's runs of the `archive` job from its own audit trail, with each source by its folder's name."""
+    runs = AuditTrail(spark, audit).runs(label).withColumn("source_table", F.substring_index("source_table", "/", -1))
+    return write_archival_report(runs, output, day)
 
 
 def write_archival_report(runs: DataFrame, output: str, day: date) -> DataFrame:

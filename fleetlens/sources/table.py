@@ -111,6 +111,12 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return self.read_folders(current.folders_of(periods), current.schema)
 
+    def read_around(self, keys: DataFrame, periods: Container[int] | None = None) -> DataFrame:
+        """Like `read`, but only the folders that hold one of the `keys`, which a scan of their columns finds."""
+        current = self.version()
+        holding = self._folders_holding(keys, current.folders_of(periods), current.schema)
+        return self.read_folders(holding, current.schema)
+
     def read_folders(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

@@ -27,7 +27,8 @@ def stream_log_digest(
 ) -> StreamingQuery:
     """Keep each distinct entry in table `entries`, and rebuild the parts of its hour in table `digests`.
 
-    `log_lines` and `job_history` are streams; `agent_jobs` is static.
+    `log_lines` and `job_history` are streams; `agent_jobs` is static. Texts are read and rewritten only in the
+    folders that hold a changed digest, which in a running stream are those of the current hour.
     """
     steps = jobs.describe_steps(jobs.decode_history(job_history).filter(F.col("step_no") > 0), agent_jobs)
     lines = (
@@ -38,15 +39,17 @@ def stream_log_digest(
     named = (rows.withColumn("log_name", F.lit(digest.log_name)) for rows, digest in zip(lines, DIGESTS))
 
     def step(batch: DataFrame, _: int) -> None:
-        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start", grain="hour")
+        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start")
         arrived = materialize(batch.dropDuplicates([*DIGEST, "position"]))
         periods = entries.periods_of(arrived)
         entries.append_new(arrived, [*DIGEST, "position"], periods)
 
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
-        lines, changed = stored_groups(entries, arrived, DIGEST, periods), arrived.select(*DIGEST).distinct()
-        parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=entries.read(periods))
-        documents = Table(batch.sparkSession, f"{output}/digests", "hour_start", grain="hour")
+        changed = arrived.select(*DIGEST).distinct()
+        nearby = entries.read_around(changed, periods)
+        lines = attach(nearby, changed, DIGEST, "left_semi")
+        parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=nearby)
+        documents = Table(batch.sparkSession, f"{output}/digests", "hour_start")
         documents.upsert(parts.drop("closes", "is_empty"), DIGEST)
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))

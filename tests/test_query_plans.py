@@ -32,9 +32,9 @@ def test_queries_stay_distributed_in_the_jvm_and_accept_empty_exports(spark, emp
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
-    def record_stage(table, rows, load=None):
+    def record_stage(table, rows, *arguments, **keywords):
         plans.append(plan_of(rows))
-        return stage(table, rows, load)
+        return stage(table, rows, *arguments, **keywords)
 
     with patch.object(frame_class, "checkpoint", record_checkpoint), patch.object(Table, "stage", record_stage):
         result = QUERIES[name](spark, empty_folder)

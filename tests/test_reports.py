@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -7,6 +8,7 @@ import pytest
 from fleetlens import Exports, Table
 from fleetlens.operators.documents import PART_BYTES, RED, Section, html_documents, section_parts
 from fleetlens.plans import alerts, archival, backup_report, findings, health_report, log_digests, size_report
+from fleetlens.queries.health import health_findings_ledger
 from fleetlens.queries.plain_sql import statement
 from fleetlens.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql
@@ -195,6 +197,25 @@ def test_a_finding_that_clears_and_returns_has_two_rows(fleet, output):
         findings.update_findings(fleet.exports, output, ago(days=1))
 
 
+def test_the_ledger_holds_the_unbroken_series_of_three_health_checks(spark, sample_folder):
+    def flagged(name, days_back):
+        item = " || '/' || ".join(f"{column}::VARCHAR" for column in findings.ITEMS[name]) or "''"
+        sql = f"SELECT server, '{name}', {item}, TIMESTAMP '{NOW}' FROM ({statement(name)}) WHERE {FLAGS[name]}"
+        return re.sub(r"2025-03-(\d\d)", lambda day: f"2025-03-{int(day[1]) - days_back:02d}", sql)
+
+    found = " UNION ".join(flagged(name, days_back) for name in findings.ITEMS for days_back in range(3))
+    expected = f"""
+        SELECT server, section_name, item, min(seen) AS first_seen_at, max(seen) AS last_seen_at,
+               count(*)::INT AS checks, if(max(seen) < '{NOW}', max(seen) + INTERVAL 1 DAY, NULL) AS cleared_at
+        FROM (
+            SELECT *, day(seen) - row_number() OVER (PARTITION BY server, section_name, item ORDER BY seen) AS series
+            FROM ({found}) found(server, section_name, item, seen) SEMI JOIN fleet_servers USING (server)
+        )
+        GROUP BY server, section_name, item, series
+    """
+    assert_matches_sql(health_findings_ledger(spark, sample_folder), expected, sample_folder)
+
+
 def test_the_archive_job_reports_from_its_own_audit_trail(spark, tmp_path, output, stored):
     live, archive = (Table(spark, str(tmp_path / name), "at") for name in ("orders", "old"))
     live.append(frame(spark, "at timestamp_ntz", [(ago(days=200),), (ago(days=200),), (NOW,)]))

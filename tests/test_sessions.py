@@ -175,7 +175,6 @@ def test_the_logged_expert_snapshot_agrees_with_its_parts(spark, sample_folder):
         FROM ({statement("session_snapshot")})
         {" ".join(f"JOIN ({statement(name)}) USING ({session})" for name in parts)}
         LEFT JOIN ({statement("session_memory_grants")}) USING ({session})
-        WHERE captured_at <= TIMESTAMP '2025-03-10 08:00'
     """
     logged = queries.session_snapshot_expert(spark, sample_folder).filter("database_name <> 'N/A'")
     assert_matches_sql(logged.select(*sessions.SESSION, *columns, "grant_state"), expected, sample_folder)

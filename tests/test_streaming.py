@@ -148,6 +148,17 @@ def test_one_late_row_rewrites_one_period_of_a_month(spark, fleet, output, job,
     assert {folder.period for folder in before ^ set(table.version().folders)} == {table.period_of(ago(days=25))}
 
 
+def test_a_new_entry_leaves_the_digests_of_earlier_hours_of_its_day_alone(spark, fleet, output):
+    for export in ("agent_jobs", "job_history"):
+        fleet.deliver(export)
+    versions = []
+    for age in (200, 20, 10):
+        fleet.deliver("log_lines", {"logged_at": ago(minutes=age), "line_text": "entry"})
+        run_stream(fleet.exports, "log-digest", output)
+        versions.append(Table(spark, f"{output}/digests").version())
+    assert set(versions[1].folders) & set(versions[2].folders) == set(versions[0].folders)
+
+
 def test_a_new_outcome_reads_no_other_day_and_rewrites_no_other_status(spark, fleet, output, monkeypatch):
     for server, first_id in [("a", 0), ("b", 100)]:
         runs = (started(ago(days=age), server=server, row_id=first_id + age, run_status=0) for age in range(1, 30))
