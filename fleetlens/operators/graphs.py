@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins, in a logarithmic number of passes.
 
-Each pass is stored in the shared folder, which keeps plans short and outlives any executor.
+Each pass replaces the one before in the shared folder, which keeps plans short and outlives any executor.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.keyed import attach
-from fleetlens.session import store
+from fleetlens.scratch import Scratch
 
 
 def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -21,7 +21,8 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     doubles the distance covered, and a node that has reached its root stops asking.
     """
     first_hop = {"root": F.col("target"), "hops": F.lit(1).cast("long"), "arrived": F.lit(False)}
-    walks = store(links.withColumns(first_hop), "walks")
+    scratch = Scratch(links.sparkSession, "walks")
+    walks = scratch.store(links.withColumns(first_hop))
     under_way = walks.count()
     while under_way:
         ahead = walks.select(*scope, F.col("node").alias("root"), F.struct("root", "hops", "arrived").alias("ahead"))
@@ -34,7 +35,7 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
                 "arrived": F.coalesce("ahead.arrived", F.lit(True)),
             })
         )
-        walks = store(walks.filter("arrived").unionByName(moved.drop("ahead")), "walks")
+        walks = scratch.replace(walks, walks.filter("arrived").unionByName(moved.drop("ahead")))
         remaining = walks.filter(~F.col("arrived")).count()
         # The unfinished node nearest to a root always arrives, so if none did, none has a root.
         if remaining == under_way:
@@ -53,7 +54,7 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     walks = links.select(*scope, "node", "target", F.col("node").alias("lowest"), F.lit(0).cast("long").alias("offset"))
 
     # A walk longer than the number of links has covered its whole cycle; walks that end drop out.
-    length = 1
+    scratch, length = Scratch(links.sparkSession, "walks"), 1
     while length <= most_links and not walks.isEmpty():
         ahead = walks.select(
             *scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead")
@@ -66,7 +67,8 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             F.least("lowest", "ahead.lowest").alias("lowest"),
             F.when(is_lower, F.col("ahead.offset") + length).otherwise(F.col("offset")).alias("offset"),
         )
-        walks, length = store(doubled, "walks"), length * 2
+        walks = scratch.store(doubled) if length == 1 else scratch.replace(walks, doubled)
+        length *= 2
 
     on_cycle = walks.select(*scope, F.col("target").alias("node")).distinct()
     members = walks.join(on_cycle, [*scope, "node"], "left_semi")
@@ -86,9 +88,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.filter(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
-    pairs = store(ordered.distinct(), "edges")
+    scratch = Scratch(edges.sparkSession, "edges")
+    pairs = scratch.store(ordered.distinct())
     while not _are_stars(pairs):
-        pairs = store(_small_star(_large_star(pairs)), "edges")
+        pairs = scratch.replace(pairs, _small_star(_large_star(pairs)))
     return pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -1,4 +1,7 @@
-"""Facts about captured sessions. Every `with_*` function adds columns and never adds or drops a row."""
+"""Facts about captured sessions. Every `with_*` function adds columns and never adds or drops a row.
+
+Given the raw `captures` that the sessions come from, a lookup counts those to find its hot keys, which is cheaper.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,9 @@ from fleetlens.functions.text import concat, joined_or_null
 from fleetlens.functions.times import seconds_between, twelve_hour_label
 from fleetlens.operators.jobs import existing_jobs
 from fleetlens.operators.keyed import CAPTURE, attach, look_up
+from fleetlens.operators.ordered import groups_of
 from fleetlens.operators.statements import BATCH, with_statement
+from fleetlens.session import fits_broadcast
 
 SESSION = [*CAPTURE, "session_id"]
 PAGE_COUNTERS = ["logical_reads", "physical_reads", "page_writes"]
@@ -107,14 +112,15 @@ def with_waits(paired: DataFrame) -> DataFrame:
     )
 
 
-def with_database(sessions: DataFrame, databases: DataFrame) -> DataFrame:
+def with_database(sessions: DataFrame, databases: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """Add `database_name` and `is_read_committed_snapshot` of the request's database."""
     known = databases.select("server", "database_id", "database_name", "is_read_committed_snapshot")
-    return _look_up(sessions, known, ["server", "database_id"])
+    return _look_up(sessions, known, ["server", "database_id"], captures)
 
 
-def _look_up(sessions: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    return look_up(sessions, lookup, keys, [name for name in SESSION if name in sessions.columns])
+def _look_up(sessions: DataFrame, lookup: DataFrame, keys: list[str], captures: DataFrame | None) -> DataFrame:
+    groups = None if captures is None or fits_broadcast(lookup) else groups_of(captures, keys)
+    return look_up(sessions, lookup, keys, [name for name in SESSION if name in sessions.columns], groups=groups)
 
 
 def with_transactions(sessions: DataFrame) -> DataFrame:
@@ -130,20 +136,24 @@ def with_transactions(sessions: DataFrame) -> DataFrame:
     })
 
 
-def with_job_program(sessions: DataFrame, agent_jobs: DataFrame) -> DataFrame:
+def with_job_program(sessions: DataFrame, agent_jobs: DataFrame, captures: DataFrame | None = None) -> DataFrame:
     """Add the `job_name` of sessions that run a job step, and `resolved_program` with it in place of the id."""
     names = existing_jobs(agent_jobs).select("server", F.lower(F.hex("job_id")).alias("_job"), "job_name")
     quoted = concat('"', F.col("job_name"), '"')
     resolved = F.overlay("program_name", quoted, _JOB_MARK_AT, _JOB_MARK_LENGTH)
     mark = F.lower(F.substring("program_name", _JOB_MARK_AT + 2, _JOB_MARK_LENGTH - 2))
+    job = {"_job": F.when(mark.rlike("^[0-9a-f]+$"), mark)}
+    counted = None if captures is None else captures.withColumns(job)
     return (
-        _look_up(sessions.withColumn("_job", F.when(mark.rlike("^[0-9a-f]+$"), mark)), names, ["server", "_job"])
+        _look_up(sessions.withColumns(job), names, ["server", "_job"], counted)
         .withColumn("resolved_program", F.coalesce(resolved, "program_name"))
         .drop("_job")
     )
 
 
-def with_resources(sessions: DataFrame, plan_cache: DataFrame, servers: DataFrame) -> DataFrame:
+def with_resources(
+    sessions: DataFrame, plan_cache: DataFrame, servers: DataFrame, captures: DataFrame | None = None
+) -> DataFrame:
     """Add `temp_mb`, the statistics of the statement's plan, and the workload's `group_name` and `pool_name`.
 
     CPU and page counters of an idle session are filled from its totals.
@@ -160,7 +170,7 @@ def with_resources(sessions: DataFrame, plan_cache: DataFrame, servers: DataFram
         **{name: request_or_session(name) for name in ["cpu_ms", *PAGE_COUNTERS]},
         "temp_mb": rounded_ratio(temp_pages(), PAGES_PER_MB),
     })
-    return _look_up(_look_up(used, workloads, ["server", "workload_group"]), statistics, statement)
+    return _look_up(_look_up(used, workloads, ["server", "workload_group"], captures), statistics, statement, captures)
 
 
 def with_memory_grant(sessions: DataFrame, captures: DataFrame) -> DataFrame:

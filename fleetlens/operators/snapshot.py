@@ -64,12 +64,14 @@ class SnapshotOptions:
 
 def monitored_sessions(captures: DataFrame, databases: DataFrame, servers: DataFrame) -> DataFrame:
     """The distinct user sessions with their database, except requests on readable secondaries."""
-    return _in_monitored_databases(facts.user_sessions(captures), databases, servers)
+    return _in_monitored_databases(facts.user_sessions(captures), captures, databases, servers)
 
 
-def _in_monitored_databases(sessions: DataFrame, databases: DataFrame, servers: DataFrame) -> DataFrame:
+def _in_monitored_databases(
+    sessions: DataFrame, captures: DataFrame, databases: DataFrame, servers: DataFrame
+) -> DataFrame:
     skipped = read_intent_databases(databases, servers)
-    return facts.with_database(sessions.join(skipped, ["server", "database_id"], "left_anti"), databases)
+    return facts.with_database(sessions.join(skipped, ["server", "database_id"], "left_anti"), databases, captures)
 
 
 def active_sessions(
@@ -90,7 +92,7 @@ def active_sessions(
     pair, named_blocker = F.col("pair"), F.col("blocking_session_id")
     paired_blocker = F.when(named_blocker.isNotNull() & pair["is_waiter"], pair["blocker_id"])
     described = (
-        _in_monitored_databases(paired, databases, servers)
+        _in_monitored_databases(paired, captures, databases, servers)
         .withColumns({
             "elapsed": duration_label(facts.elapsed_millis()),
             "blocker_id": F.coalesce(paired_blocker, F.nullif(named_blocker, F.lit(NOT_BLOCKED))),
@@ -203,8 +205,9 @@ def session_snapshot(
     rows = active_sessions(captures, databases, servers, plan_cache, options.sleeping)
     if options.minimums != Minimums():
         rows = filter_sessions(rows, blocking_pairs(captures), options.minimums)
-    rows = facts.with_job_program(facts.with_transactions(facts.with_waits(rows)), agent_jobs)
-    rows = facts.with_resources(rows.withColumn("program_name", F.col("resolved_program")), plan_cache, servers)
+    rows = facts.with_job_program(facts.with_transactions(facts.with_waits(rows)), agent_jobs, captures)
+    rows = rows.withColumn("program_name", F.col("resolved_program"))
+    rows = facts.with_resources(rows, plan_cache, servers, captures)
     if options.expert:
         rows = facts.with_memory_grant(rows, captures)
     rows = attach(rank_sessions(rows, captures, line_no=options.order), cached_plans(plan_cache), PLAN)

@@ -89,24 +89,23 @@ def session_wait_info(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's isolation level, and whether it is in an implicit transaction."""
-    exports = Exports(spark, folder)
-    located = sessions.with_database(distinct_sessions(exports["session_captures"]), exports["server_databases"])
+    exports, captures = Exports(spark, folder), _captures(spark, folder)
+    located = sessions.with_database(distinct_sessions(captures), exports["server_databases"], captures)
     return sessions.with_transactions(located).select(*SESSION, "is_implicit", "isolation")
 
 
 def job_program_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's program name, with job ids replaced by job names."""
-    exports = Exports(spark, folder)
-    named = sessions.with_job_program(distinct_sessions(exports["session_captures"]), exports["agent_jobs"])
+    exports, captures = Exports(spark, folder), _captures(spark, folder)
+    named = sessions.with_job_program(distinct_sessions(captures), exports["agent_jobs"], captures)
     return named.select(*SESSION, "job_name", "resolved_program")
 
 
 def session_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's CPU, IO and temporary space, plan statistics, workload group and pool."""
-    exports = Exports(spark, folder)
-    used = sessions.with_resources(
-        distinct_sessions(exports["session_captures"]), exports["plan_cache"], exports["fleet_servers"]
-    )
+    exports, captures = Exports(spark, folder), _captures(spark, folder)
+    lookups = exports["plan_cache"], exports["fleet_servers"]
+    used = sessions.with_resources(distinct_sessions(captures), *lookups, captures)
     return used.select(
         *SESSION, "cpu_ms", *sessions.PAGE_COUNTERS, "temp_mb", "group_name", "pool_name", *PLAN_STATISTICS
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -42,7 +44,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
@@ -50,6 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fleetlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from fleetlens.operators.graphs import connected_components, find_cycles, follow_to_roots
-from fleetlens.session import store
+from fleetlens.scratch import Scratch
 from tests.fleet import frame, values
 
 LINKS = "scope int, node long, target long"
@@ -75,8 +75,8 @@ def test_graphs_without_links(spark):
 
 
 def test_the_search_for_cycles_ends_when_no_walk_is_left(spark, monkeypatch):
-    passes = []
-    monkeypatch.setattr("fleetlens.operators.graphs.store", lambda *arguments: passes.append(1) or store(*arguments))
+    passes, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda *arguments: passes.append(1) or store(*arguments))
     waiters = frame(spark, LINKS, [(0, node, 0) for node in range(1, 5000)])
     assert find_cycles(waiters, ["scope"]).isEmpty()
     assert len(passes) == 1
