@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import bpe, decontamination, jaccard, personal_data, quality
 from fleetlens.llm.queries import read_table, training_labels
-from fleetlens.llm.scratch import Scratch
 from fleetlens.llm.vocabulary import read_ranks
+from fleetlens.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again."""
     scratch, docs = Scratch(spark, "corpus-pipeline"), read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        before, docs = docs, scratch.store(stage(spark, docs, sf_dir))
-        if number:
-            scratch.drop(before)
+        result = stage(spark, docs, sf_dir)
+        docs = scratch.replace(docs, result) if number else scratch.store(result)
     return docs
