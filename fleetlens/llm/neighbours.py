@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import bounds_of, nest, number_keys, numbers, owners, run_heads, unnest
 from fleetlens.llm.blocks import table_maker
 from fleetlens.llm.exchange import dealt, grouped
-from fleetlens.llm.scratch import Scratch
 from fleetlens.operators.keyed import top_per_key
+from fleetlens.scratch import Scratch
 
 # The vector components that one block may have to hold.
 _BLOCK_VALUES = 1 << 24
@@ -71,8 +71,7 @@ def build_graph(
         )
         radii = graph.select("node", F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius"))
         offers = _local_joins(circles, nodes.join(radii, "node"), block_count, degree)
-        before, graph = graph, scratch.store(_nearest_lists(graph, offers, block_count, degree))
-        scratch.drop(before)
+        graph = scratch.replace(graph, _nearest_lists(graph, offers, block_count, degree))
         if _edges(graph).filter("fresh").count() <= least_change * size * degree:
             break
 
@@ -80,8 +79,7 @@ def build_graph(
     incoming = top_per_key(_edges(graph), ["neighbour"], ["distance", "node"], degree, "place")
     backwards = incoming.groupBy(F.col("neighbour").alias("node")).agg(F.collect_list("node").alias("backwards"))
     both_ways = F.coalesce(F.array_union("neighbours", "backwards"), "neighbours").alias("links")
-    links = scratch.store(graph.join(backwards, "node", "left").select("node", both_ways))
-    scratch.drop(graph)
+    links = scratch.replace(graph, graph.join(backwards, "node", "left").select("node", both_ways))
     return NeighbourGraph(rows, nodes, links, degree, dimensions)
 
 
