@@ -1,8 +1,8 @@
 """Finding and masking personal data.
 
 Validated patterns find the plain forms of e-mail addresses, IP addresses, card numbers and phone numbers. A
-semi-Markov CRF adds what they cannot: disguised addresses, national phone formats, IPv6, national ids, and values
-that run into a neighbouring number. Rows are handled where they lie, without a shuffle.
+semi-Markov CRF adds what they cannot: disguised addresses, national phone formats, IPv6, social security numbers, and
+values that run into a neighbouring number. Rows are handled where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from fleetlens.llm.span_examples import made_up_examples
 from fleetlens.llm.span_model import ANCHOR, Span, SpanModel, luhn_sum
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "national_id")
+KINDS = (*PATTERN_KINDS, "ssn")
 
 _MAILBOX_CHARACTERS = f"{string.ascii_letters}{string.digits}._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

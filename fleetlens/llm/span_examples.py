@@ -29,7 +29,7 @@ ENTITY_FORMATS = {
         "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "tel: |9999999999", "phone |9999999999",
         "call |099 9999 9999", "tel |09 99 99 99 99", "phone: |0999/9999999",
     ],
-    "national_id": ["999-99-9999", "ssn |999-99-9999", "ssn: |999999999", "ssn |999 99 9999"],
+    "ssn": ["999-99-9999", "ssn |999-99-9999", "ssn: |999999999", "ssn |999 99 9999"],
 }
 # Numbers and codes that resemble personal data without being any.
 DECOY_FORMATS = [
