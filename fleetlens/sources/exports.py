@@ -74,7 +74,7 @@ class Exports:
         declared, files = StructType.fromDDL(SCHEMAS[name]), sorted(map(unquote, self[name].inputFiles()))
         stored = [self._schema_of(file, declared) for file in {*files[:1], *files[-1:]}]
         paths = dict.fromkeys(path for schema in stored for path in differences(declared, schema))
-        return [path for path in paths if path not in OPTIONAL_COLUMNS.get(name, ())]
+        return [path for path in paths if path not in OPTIONAL_COLUMNS.get(name, ()) and f"/{path}=" not in files[0]]
 
     def _schema_of(self, file: str, declared: StructType) -> StructType:
         if self.file_format == "parquet":

@@ -61,10 +61,12 @@ def test_a_column_of_another_kind_of_type_is_named(fleet):
         fleet.exports.require("wait_stats")
 
 
-def test_other_partition_columns_do_not_show(spark, fleet, output):
+def test_only_declared_partition_columns_show(spark, fleet, output):
     rows, exports = fleet("wait_stats", {"wait_ms": 1}, {"wait_ms": 2}), Exports(spark, output)
-    rows.withColumn("region", F.lit("north")).write.partitionBy("region").parquet(exports.path("wait_stats"))
-    assert exports["wait_stats"].columns == rows.columns
+    regional = rows.withColumn("region", F.lit("far north"))
+    regional.write.partitionBy("region", "server").parquet(exports.path("wait_stats"))
+    exports.require("wait_stats")
+    assert sorted(exports["wait_stats"].columns) == sorted(rows.columns)
     assert values(exports["wait_stats"], "wait_ms") == [1, 2]
 
 
