@@ -1,3 +1,6 @@
+from collections import Counter, defaultdict
+from itertools import chain
+
 import numpy as np
 
 from fleetlens.llm.passages import CartesianForest, dedup_passages
@@ -23,16 +26,18 @@ def test_a_text_has_the_same_windows_in_a_batch_of_any_size():
 
 def by_all_pairs(rows):
     """The words of each text that lie in a 50-word passage similar to one in an earlier text."""
-    earlier, covered = [], {}
+    sizes, holders, covered = [], defaultdict(list), {}
     for doc_id, text in rows:
-        words = words_of(text)
+        words, covered[doc_id] = words_of(text), set()
         own = [shingles_of(words[at : at + 50], 5) for at in range(len(words) - 49)]
-        starts = [
-            at for at, ours in enumerate(own)
-            if any(5 * len(common) >= 4 * len(ours | theirs) for theirs in earlier if (common := ours & theirs))
-        ]
-        covered[doc_id] = {at + step for at in starts for step in range(50)}
-        earlier += own
+        for at, ours in enumerate(own):
+            overlaps = Counter(chain.from_iterable(holders[shingle] for shingle in ours))
+            if any(5 * common >= 4 * (len(ours) + sizes[other] - common) for other, common in overlaps.items()):
+                covered[doc_id].update(range(at, at + 50))
+        for ours in own:
+            for shingle in ours:
+                holders[shingle].append(len(sizes))
+            sizes.append(len(ours))
     return covered
 
 
