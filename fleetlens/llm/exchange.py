@@ -25,7 +25,8 @@ FAN_OUT = "spark.fleetlens.llm.fanOut"
 DEFAULT_FAN_OUT = 512
 
 Columns = Sequence[np.ndarray]
-_MESSAGES = "block long, shard long, payload binary"
+# A message names its sender, its receiver, and the `lowest` shard that it has keys for. A reply names the same.
+_MESSAGES = "block long, shard long, lowest long, payload binary"
 
 
 def pack(columns: Columns, bounds: Sequence[int]) -> list[bytes]:
@@ -79,10 +80,10 @@ def exchange(
 
     def addressed(sender: int, columns: Columns, span: int) -> pa.Table:
         cuts = [0, *np.flatnonzero(run_heads(columns[0] // span))[1:].tolist(), len(columns[0])]
-        firsts = [int(columns[0][start]) // span * span if end else 0 for start, end in zip(cuts, cuts[1:])]
-        turn = xxhash.xxh3_64_intdigest(str(sender).encode())
-        receivers = [first + turn % min(span, shard_count - first) for first in firsts]
-        return _messages([sender] * len(receivers), receivers, columns, cuts)
+        lowest = columns[0][cuts[:-1]].astype(np.int64) if cuts[-1] else np.zeros(1, np.int64)
+        run_start = lowest // span * span
+        receivers = run_start + xxhash.xxh32_intdigest(str(sender).encode()) % np.minimum(span, shard_count - run_start)
+        return _messages({"block": [sender] * len(lowest), "shard": receivers, "lowest": lowest}, columns, cuts)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +92,7 @@ def exchange(
 
     def answered(asked: pa.Table) -> pa.Table:
         columns, bounds = _contents(asked)
-        return _messages(asked["block"], asked["shard"], answer(*columns), bounds)
+        return _messages(asked, answer(*columns), bounds)
 
     def replies_to(messages: DataFrame, later_spans: list[int]) -> DataFrame:
         if not later_spans:
@@ -114,7 +115,7 @@ def exchange(
 
 def answers_in(replies: pa.Table) -> list[np.ndarray]:
     """The answers that one block received, in the order in which it asked."""
-    return _contents(replies.sort_by("shard"))[0]
+    return _contents(replies.sort_by("lowest"))[0]
 
 
 def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
@@ -134,13 +135,13 @@ def _returned(asked: pa.Table, replies: pa.Table) -> pa.Table:
     columns, bounds = _contents(asked)
     order = sort_order(columns[0])
     answers = [unsorted(column, order) for column in answers_in(replies)]
-    return _messages(asked["block"], asked["shard"], answers, bounds)
+    return _messages(asked, answers, bounds)
 
 
 def _contents(messages: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return unpack(messages["payload"].to_pylist())
 
 
-def _messages(blocks: Sequence[int], shards: Sequence[int], columns: Columns, bounds: Sequence[int]) -> pa.Table:
-    schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "payload": pa.binary()})
-    return pa.table([blocks, shards, pack(columns, bounds)], schema=schema)
+def _messages(addresses: pa.Table | dict, columns: Columns, bounds: Sequence[int]) -> pa.Table:
+    schema = pa.schema({"block": pa.int64(), "shard": pa.int64(), "lowest": pa.int64(), "payload": pa.binary()})
+    return pa.table([*(addresses[name] for name in schema.names[:-1]), pack(columns, bounds)], schema=schema)

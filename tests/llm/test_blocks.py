@@ -71,7 +71,7 @@ def test_blocks_learn_corpus_counts_with_and_without_relays(spark, corpus, small
         keys, counts = ask(batch)
         return {"key": keys.view(np.int64), "total": counts + answers_in(replies)[0]}
 
-    replies = blocks.aggregate(ask, counts_elsewhere, keys_per_byte=0.5)
-    counted = set(blocks.visit(replies, totals, "key long, total long").collect())
+    replies = blocks.aggregate(ask, counts_elsewhere, keys_per_byte=0.5, passes=2)
+    counted = set(blocks.visit(replies[::-1], totals, "key long, total long").collect())
     expected = Counter(word for _, text in rows for word in words_of(text))
     assert sorted(row.total for row in counted) == sorted(expected.values())
