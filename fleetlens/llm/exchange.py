@@ -7,6 +7,7 @@ would be tiny, they go through relays that bundle the keys of many blocks.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -25,6 +26,8 @@ FAN_OUT = "spark.fleetlens.llm.fanOut"
 DEFAULT_FAN_OUT = 512
 
 Columns = Sequence[np.ndarray]
+# Starting a task costs about as much as working through one shard.
+_GROUPS_PER_TASK = 8
 # A message names its sender, its receiver, and the `lowest` shard that it has keys for. A reply names the same.
 _MESSAGES = "block long, shard long, lowest long, payload binary"
 
@@ -39,8 +42,8 @@ def pack(columns: Columns, bounds: Sequence[int]) -> list[bytes]:
         width = (int(column.view(f"u{column.itemsize}").max(initial=1)).bit_length() + 7) // 8
         planes += [column.view(np.uint8)[place :: column.itemsize] for place in range(width)]
         kinds.append(f"{column.dtype.str}{width}")
-    header, planes, compress = f"{' '.join(kinds)};".encode(), np.stack(planes), zstandard.ZstdCompressor(-1).compress
-    return [header + compress(planes[:, start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]
+    header, planes, compress = f"{' '.join(kinds)};".encode(), np.stack(planes), zstandard.ZstdCompressor(1).compress
+    return [header + compress(planes[:, start:end].flatten()) for start, end in zip(bounds, bounds[1:])]
 
 
 def unpack(payloads: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -86,6 +89,9 @@ def exchange(
         return _messages({"block": [sender] * len(lowest), "shard": receivers, "lowest": lowest}, columns, cuts)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects all garbage after each of the many short tasks; this keeps its modules out of that.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for batch in batches:
             for block, payload in zip(batch["block"].to_pylist(), batch["payload"]):
                 yield from addressed(block, ask(payload.as_py()), spans[0]).to_batches()
@@ -121,7 +127,8 @@ def answers_in(replies: pa.Table) -> list[np.ndarray]:
 def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
     """Group by a `key` below `count`, giving tasks the groups in turn. By hash, some would get several times more."""
     numbered = rows.withColumn(key, F.col(key).cast("int"))
-    return numbered.repartitionById(min(count, task_count(rows)), F.col(key)).groupBy(key)
+    enough = max(2 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _GROUPS_PER_TASK))
+    return numbered.repartitionById(min(count, enough, task_count(rows)), F.col(key)).groupBy(key)
 
 
 def grouped(rows: DataFrame, key: str) -> GroupedData:

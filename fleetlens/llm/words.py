@@ -39,8 +39,9 @@ def string_keys(data: np.ndarray, length: int) -> np.ndarray:
     keys = mix(octets(data.tobytes()) & _LEADING_BYTES[covered])
     while covered < length:
         step = min(covered, length - covered)
-        factor = mix(np.array([covered], np.uint64)) | np.uint64(3)
-        keys, covered = keys[:-step] * factor + keys[step:], covered + step
+        longer = keys[:-step] * np.uint64(xxhash.xxh64_intdigest(b"", seed=covered) | 3)
+        longer += keys[step:]
+        keys, covered = longer, covered + step
     return keys[: max(len(data) - length + 1, 0)]
 
 
