@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from types import SimpleNamespace
 
 import ahocorasick
@@ -33,7 +33,6 @@ class PieceEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._spelling = {rank: token for token, rank in self._ranks.items()}
         self._automaton = ahocorasick.Automaton()
         # A match is (id, length, the longest shorter match at the same place), so backing up needs no search.
         for token in sorted(self._ranks, key=len):
@@ -43,7 +42,8 @@ class PieceEncoder:
             shorter = self._automaton.get(prefix) if prefix else None
             self._automaton.add_word(token, (self._ranks[token], len(token), shorter))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED)(self._stay_apart)
+        spelling = {rank: token for token, rank in self._ranks.items()}
+        self._compatible = lru_cache(_REMEMBERED)(partial(_stay_apart, self._ranks, spelling))
 
     def encode(self, piece: bytes) -> list[int]:
         text = piece.decode("latin-1")
@@ -64,20 +64,21 @@ class PieceEncoder:
                 match = match[2]
         return [match[0] for match in chosen]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens by rank gives just these two."""
-        rank_of, wanted = self._ranks.get, [self._spelling[left], self._spelling[right]]
-        parts = list("".join(wanted))
-        merges = [rank_of(first + second, math.inf) for first, second in zip(parts, parts[1:])]
-        while merges and (best := min(merges)) < math.inf:
-            at = merges.index(best)
-            parts[at] += parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
-            if at < len(merges):
-                merges[at] = rank_of(parts[at] + parts[at + 1], math.inf)
-        return parts == wanted
+
+def _stay_apart(ranks: Mapping[str, int], spelling: Mapping[int, str], left: int, right: int) -> bool:
+    """Whether merging the bytes of two tokens by rank gives just these two."""
+    rank_of, wanted = ranks.get, [spelling[left], spelling[right]]
+    parts = list("".join(wanted))
+    merges = [rank_of(first + second, math.inf) for first, second in zip(parts, parts[1:])]
+    while merges and (best := min(merges)) < math.inf:
+        at = merges.index(best)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        if at:
+            merges[at - 1] = rank_of(parts[at - 1] + parts[at], math.inf)
+        if at < len(merges):
+            merges[at] = rank_of(parts[at] + parts[at + 1], math.inf)
+    return parts == wanted
 
 
 class _EncodedPieces(dict):
