@@ -22,6 +22,7 @@ from fleetlens.llm.exchange import dealt, grouped
 from fleetlens.operators.keyed import top_per_key
 from fleetlens.scratch import Scratch
 
+BEAM = 160
 # The vector components that one block may have to hold.
 _BLOCK_VALUES = 1 << 24
 _ENTRY_POINTS = 16
@@ -50,7 +51,7 @@ def build_graph(
     zero, holds a null or non-finite value, or differs in length from most. A repeated row counts once.
     """
     scratch = Scratch(embeddings.sparkSession, "neighbours")
-    rows = _usable(embeddings)
+    rows = usable_rows(embeddings)
     distinct = scratch.store(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
     lengths = distinct.groupBy(F.size("vector").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -83,16 +84,17 @@ def build_graph(
     return NeighbourGraph(rows, nodes, links, degree, dimensions)
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 160) -> DataFrame:
+def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
     """The `k` nearest rows that a greedy walk finds for each of the `queries`, other than the one with its `vec_id`.
 
     A query keeps the `beam` nearest nodes it has met. It starts from fixed entry points and from the node with its
     own vector, if there is one. Each hop follows the links of the nodes that are new in the beam, and the walk ends
-    when a hop leaves the nearest `2 * k` as they were. Returns `query_id`, `rank` from 1, `vec_id` and the distance
-    in double precision as `score`; ties go to the smaller id. Queries that could not be in the graph get no rows.
+    when a hop leaves its nearest eighth, and at least `2 * k`, as they were. Returns `query_id`, `rank` from 1,
+    `vec_id` and the distance in double precision as `score`; ties go to the smaller id. Queries that could not be in
+    the graph get no rows.
     """
     scratch, beam = Scratch(queries.sparkSession, "search"), max(beam, 2 * k)
-    asked = _usable(queries).filter(F.size("vector") == graph.dimensions).distinct().join(graph.nodes, "vector", "left")
+    asked = usable_rows(queries).filter(F.size("vector") == graph.dimensions).distinct().join(graph.nodes, "vector", "left")
     asked = scratch.store(asked.withColumn("query", F.monotonically_increasing_id()))
     entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POINTS)]
     hops = [asked.select(
@@ -131,7 +133,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 1
     return top_per_key(others, ["query"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def usable_rows(embeddings: DataFrame) -> DataFrame:
+    """`vec_id` and `vector` of the rows that have an id and a finite embedding other than zero."""
     is_single = embeddings.schema["embedding"].dataType.simpleString() == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -139,6 +142,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.filter(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unnest(vectors)[0].reshape(len(vectors), -1)
+
+
 def _block_count(rows: DataFrame, values: int) -> int:
     """Enough blocks to bound their size and to give every core two."""
     return max(math.ceil(values / _BLOCK_VALUES), 2 * rows.sparkSession.sparkContext.defaultParallelism)
@@ -165,7 +172,7 @@ def _local_joins(circles: DataFrame, nodes: DataFrame, block_count: int, degree:
 
 def _compare_circles(block: pa.Table, degree: int) -> dict:
     block = block.sort_by("node")
-    vectors, radii = _matrix(block["vector"]), numbers(block["radius"])
+    vectors, radii = matrix(block["vector"]), numbers(block["radius"])
     pivots, bounds = unnest(block["pivots"])
     circle = number_keys(pivots)[1]
     order, sizes = np.argsort(circle, kind="stable"), np.bincount(circle)
@@ -222,12 +229,12 @@ def _shortlists(ids: np.ndarray, pairs: np.ndarray, distances: np.ndarray, fresh
 
 def _hop(walking: pa.Table, reached: pa.Table, k: int, beam: int) -> dict:
     """The beams of one block of queries after they have looked at the nodes they `reached`."""
-    ids, vectors = numbers(reached["node"]), _matrix(reached["vector"])
+    ids, vectors = numbers(reached["node"]), matrix(reached["vector"])
     askers, bounds = unnest(reached["queries"])
     order = np.argsort(askers, kind="stable")
     askers, rows = askers[order], owners(bounds)[order]
 
-    beams = []
+    beams, watched = [], max(beam // 8, 2 * k)
     for query in walking.to_pylist():
         met = rows[slice(*np.searchsorted(askers, [query["query"], query["query"] + 1]))]
         met = met[run_heads(met) & ~np.isin(ids[met], query["nodes"])]
@@ -235,9 +242,5 @@ def _hop(walking: pa.Table, reached: pa.Table, k: int, beam: int) -> dict:
         distances = np.append(query["distances"], np.linalg.norm(vectors[met] - np.array(query["vector"]), axis=1))
         best = np.lexsort((nodes, distances))[:beam]
         is_new = best >= len(query["nodes"])
-        beams.append((query["query"], nodes[best], distances[best], nodes[best[is_new & is_new[: 2 * k].any()]]))
+        beams.append((query["query"], nodes[best], distances[best], nodes[best[is_new & is_new[:watched].any()]]))
     return dict(zip(("query", "nodes", "distances", "frontier"), map(list, zip(*beams))))
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return unnest(vectors)[0].reshape(len(vectors), -1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
-    bpe, decontamination, jaccard, language_model, neighbours, passages, personal_data, quality, repeats,
+    bpe, decontamination, jaccard, language_model, neighbours, passages, personal_data, quality, recall, repeats,
 )
 from fleetlens.llm.corpus import in_fold
 from fleetlens.llm.vocabulary import read_ranks
@@ -23,9 +23,10 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten nearest other embeddings of those whose id is divisible by 100."""
+    """The ten nearest other embeddings of those whose id is divisible by 100, at a measured recall."""
     embeddings = read_table(spark, folder, "embeddings")
-    return neighbours.search(neighbours.build_graph(embeddings), embeddings.filter(F.col("vec_id") % 100 == 0))
+    queries = embeddings.filter(F.col("vec_id") % 100 == 0)
+    return recall.search_to_recall(neighbours.build_graph(embeddings), queries).found
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm.neighbours import build_graph, search
+from fleetlens.llm.recall import search_to_recall, true_radii
 
 
 def embeddings(spark, rows):
@@ -32,6 +33,25 @@ def test_recall_against_brute_force_with_a_crowded_cluster(spark):
     assert hits >= 0.95 * 10 * len(queries)
 
 
+def test_a_narrow_beam_widens_until_the_measured_recall_is_enough(spark):
+    points = np.random.default_rng(1).normal(size=(1500, 40)).astype(np.float32)
+    table = embeddings(spark, list(enumerate(points)))
+    graph, queries = build_graph(table, degree=8, max_passes=1), table.filter("vec_id % 25 = 0")
+    nearest = {
+        (query, other) for query in range(0, len(points), 25)
+        for other in np.linalg.norm(points.astype(float) - points[query], axis=1).argsort()[1:11]
+    }
+
+    def true_recall(result):
+        return len(nearest & {(row.query_id, row.vec_id) for row in result.found.collect()}) / len(nearest)
+
+    with pytest.warns(UserWarning, match="recall"):
+        narrow = search_to_recall(graph, queries, beam=30, widest_beam=30)
+    widened = search_to_recall(graph, queries, least_recall=narrow.recall + 0.02, beam=30)
+    assert narrow.recall == true_recall(narrow) < 0.92
+    assert widened.beam > 30 and widened.recall == true_recall(widened) >= narrow.recall + 0.02
+
+
 def test_ties_copies_and_unusable_rows(spark):
     rows = [(number, [1.0, 1.0]) for number in range(100, 140)]
     rows += [(1, [5.0, 0.0]), (3, [5.0, 1.0]), (2, [5.0, -1.0]), (2, [5.0, -1.0]), (None, [5.0, 0.1])]
@@ -45,9 +65,12 @@ def test_ties_copies_and_unusable_rows(spark):
     assert set(nearest) == {1, 2, 3, *range(100, 140)}
     assert (nearest[1], nearest[2], nearest[101]) == ([2, 3, 100, 101], [1, 3, 100, 101], [100, 102, 103, 104])
     assert search(graph, table.filter("vec_id = 1"), k=100).count() == 42
+    radii = {row.query_id: (row.radius, row.n_nearest) for row in true_radii(graph, table, k=2).collect()}
+    assert radii == {1: (1, 2), 2: (2, 2), 3: (2, 2), **dict.fromkeys(range(100, 140), (0, 2))}
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, [2.0]), (2, [2.0])], [(1, 1, 2, 0), (2, 1, 1, 0)])])
 def test_no_node_or_one(spark, rows, expected):
     table = embeddings(spark, rows)
-    assert sorted(search(build_graph(table), table).collect()) == expected
+    result = search_to_recall(build_graph(table), table)
+    assert (sorted(result.found.collect()), result.recall) == (expected, 1)
