@@ -6,6 +6,9 @@ pass are expanded to their members, whose overlaps are counted.
 
 Pairs never become rows. Groups lie in cells of bounded size, similar ones together, and Spark joins the cells on
 their prefixes. A task filters and verifies one pair of cells at a time, and reports one row per linked member.
+
+Counting the links among n near copies takes time in n², but their class does not. Where only classes are wanted,
+a few pairs per cell first tie such a crowd into a family, whose cells are then compared only with outsiders.
 """
 
 from __future__ import annotations
@@ -56,12 +59,12 @@ GROUP BY own.doc_id, own.size
 """
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
     """Link the rows whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
-    Returns `doc_id`, `n_shingles`, the smallest id that links lead to as `component_id`, and `n_links`, the
-    number of other rows linked directly. A text of fewer words is one shingle; a null text or one without words
-    has none and no links. A repeated row is linked to its twin. Rows without an id take no part.
+    Returns `doc_id`, `n_shingles`, the smallest id that links lead to as `component_id`, and with `count_links` the
+    number of other rows linked directly, `n_links`. A text of fewer words is one shingle; a null text or one without
+    words has none and no links. A repeated row is linked to its twin. Rows without an id take no part.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -75,8 +78,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     described = (F.first(name).alias(name) for name in ("size", "n_shared", "home", "prefix", "shared"))
     alike = sets.filter(is_hopeful).groupBy("digest")
     members = scratch.store(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *described))
-    cells = scratch.store(_cells(members, blocks.block_bytes // 6))
-    links = scratch.store(_verified_links(cells, least))
+    links = (_all_links if count_links else _spanning_links)(members, blocks.block_bytes // 6, least, scratch)
 
     among_copies = F.when(_is_similar(F.col("n_shared"), 2 * F.col("size"), least), F.col("copies") - 1).otherwise(0)
     classes = (
@@ -93,13 +95,14 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     ))
-    scratch.drop(sets, members, cells, links)
-    return result
+    scratch.drop(sets, members, links)
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows with the smallest id of their `jaccard_components`, and those without an id, with all columns."""
-    later = jaccard_components(docs, width, threshold).filter(F.col("doc_id") != F.col("component_id"))
+    classes = jaccard_components(docs, width, threshold, count_links=False)
+    later = classes.filter(F.col("doc_id") != F.col("component_id"))
     return docs.join(broadcast_if_small(later.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
 
 
@@ -160,41 +163,99 @@ def _distinct_pairs(texts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _cells(members: DataFrame, cell_bytes: int) -> DataFrame:
-    """The `groups` of every `cell`. A home that weighs more than `cell_bytes` is salted into several cells."""
-    weights = members.groupBy("home").agg(F.sum(8 * F.col("n_shared") + _MEMBER_BYTES).alias("weight"))
-    crowded = weights.filter(F.col("weight") > cell_bytes)
-    salt = F.pmod(F.xxhash64("digest"), F.ceil(F.col("weight") / cell_bytes))
+def _all_links(members: DataFrame, cell_bytes: int, least: Fraction, scratch: Scratch) -> DataFrame:
+    cells = scratch.store(_cells(members, cell_bytes))
+    return scratch.replace(cells, _verified_links(cells, _cell_pairs(cells, least), least))
+
+
+def _spanning_links(members: DataFrame, cell_bytes: int, least: Fraction, scratch: Scratch) -> DataFrame:
+    """Stored links that connect the same members as all links do, without most of those inside a family."""
+    if _heavy(members, "home", cell_bytes).isEmpty():
+        return _all_links(members, cell_bytes, least, scratch)
+    crowds = scratch.store(_cells(members, cell_bytes, "home", "salt").filter(F.col("salt").isNotNull()))
+    families = scratch.replace(crowds, _families(members, crowds, cell_bytes, least))
+    has_family = F.col("family").isNotNull()
+    moved = members.join(broadcast_if_small(families), "node", "left")
+    moved = moved.withColumn("home", F.when(has_family, F.xxhash64("family")).otherwise(F.col("home")))
+    cells = scratch.store(_cells(moved, cell_bytes, "family"))
+
+    pairs = _cell_pairs(cells.filter(~has_family), least).unionByName(_pairs_with_other_families(cells, least))
+    inside = families.select("node", F.col("family").alias("other"), F.lit(1).alias("links"))
+    links = scratch.store(_verified_links(cells, pairs, least).unionByName(inside))
+    scratch.drop(families, cells)
+    return links
+
+
+def _families(members: DataFrame, crowds: DataFrame, cell_bytes: int, least: Fraction) -> DataFrame:
+    """The `node`s of crowded homes that are proven to be connected with more than a cell of others, by `family`.
+
+    A cell is compared with two earlier ones of its home, and the homes' first cells with each other.
+    """
+    earlier = F.array(*(F.xxhash64("home", F.expr(f"salt div {divisor}")) for divisor in (2, 3)))
+    pairs = crowds.select("cell", F.explode(earlier).alias("other_cell"))
+    pairs = pairs.unionByName(_cell_pairs(crowds.filter("salt = 0"), least)).distinct()
+    tied = connected_components(_verified_links(crowds, pairs, least))
+    tied = tied.select(F.explode(F.array("node", "component")).alias("node"), F.col("component").alias("family"))
+    tied = tied.distinct().join(members.select("node", "n_shared"), "node")
+    return attach(tied, _heavy(tied, "family", cell_bytes), ["family"], "left_semi").select("node", "family")
+
+
+def _heavy(members: DataFrame, key: str, cell_bytes: int) -> DataFrame:
+    """The values of `key` whose members have more `weight` than one cell takes."""
+    weights = members.groupBy(key).agg(F.sum(8 * F.col("n_shared") + _MEMBER_BYTES).alias("weight"))
+    return weights.filter(F.col("weight") > cell_bytes)
+
+
+def _cells(members: DataFrame, cell_bytes: int, *kept: str) -> DataFrame:
+    """The `groups` of every `cell`, and the `kept` columns. A crowded home is cut into several cells by a `salt`."""
     return (
-        members.join(broadcast_if_small(crowded), "home", "left")
-        .withColumn("cell", F.xxhash64("home", salt))
+        members.join(broadcast_if_small(_heavy(members, "home", cell_bytes)), "home", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("digest"), F.ceil(F.col("weight") / cell_bytes)))
+        .withColumn("cell", F.xxhash64("home", "salt"))
         .repartition("cell")
-        .groupBy("cell", "size", "n_shared", "prefix")
+        .groupBy("cell", *kept, "size", "n_shared", "prefix")
         .agg(F.collect_list(F.struct("node", "copies", "shared")).alias("members"))
-        .groupBy("cell")
+        .groupBy("cell", *kept)
         .agg(F.collect_list(F.struct("size", "n_shared", "prefix", "members")).alias("groups"))
     )
 
 
 def _cell_pairs(cells: DataFrame, least: Fraction) -> DataFrame:
-    """The cells that share a prefix shingle early enough for the rest of two sets to reach the threshold."""
-    postings = (
-        cells.select("cell", F.inline("groups"))
-        .select("cell", "size", "n_shared", F.size("members.node").alias("members"), F.posexplode("prefix"))
-        .groupBy(F.col("col").alias("shingle"), "cell")
+    """Every pair of cells that may hold a link, a cell with itself included."""
+    postings, in_order = _postings(cells), F.expr("a.cell < b.cell OR a.cell = b.cell AND a.members > 1")
+    return _within_reach(postings.alias("a").join(postings.alias("b"), "shingle").filter(in_order), least)
+
+
+def _pairs_with_other_families(cells: DataFrame, least: Fraction) -> DataFrame:
+    """A cell first learns which families have its shingles, so that the join never pairs it with its own."""
+    postings = _postings(cells, "family")
+    theirs = postings.filter(F.col("family").isNotNull()).withColumnRenamed("family", "other_family")
+    asking = attach(postings, theirs.select("shingle", "other_family").distinct(), ["shingle"], "inner")
+    asking = asking.filter("family IS NULL OR family < other_family")
+    return _within_reach(asking.alias("a").join(theirs.alias("b"), ["shingle", "other_family"]), least)
+
+
+def _postings(cells: DataFrame, *kept: str) -> DataFrame:
+    """Per prefix `shingle` and `cell`: the smallest `size` of its `members` and the longest `rest` from there on."""
+    return (
+        cells.select("cell", *kept, F.inline("groups"))
+        .select("cell", *kept, "size", "n_shared", F.size("members.node").alias("members"), F.posexplode("prefix"))
+        .groupBy(F.col("col").alias("shingle"), "cell", *kept)
         .agg(
             F.min("size").alias("size"),
             F.max(F.col("n_shared") - F.col("pos")).alias("rest"),
             F.sum("members").alias("members"),
         )
     )
-    in_order = F.expr("a.cell < b.cell OR a.cell = b.cell AND a.members > 1")
+
+
+def _within_reach(met: DataFrame, least: Fraction) -> DataFrame:
+    """The cells whose postings `a` and `b` meet early enough for the rest of two sets to reach the threshold."""
     can_reach = _is_similar(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), least)
-    met = postings.alias("a").join(postings.alias("b"), "shingle").filter(in_order & can_reach)
-    return met.select("a.cell", F.col("b.cell").alias("other_cell")).distinct()
+    return met.filter(can_reach).select("a.cell", F.col("b.cell").alias("other_cell")).distinct()
 
 
-def _verified_links(cells: DataFrame, least: Fraction) -> DataFrame:
+def _verified_links(cells: DataFrame, pairs: DataFrame, least: Fraction) -> DataFrame:
     """For each member and pair of cells in which it has `links`, the lowest `other` node that those lead to."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,12 +267,12 @@ def _verified_links(cells: DataFrame, least: Fraction) -> DataFrame:
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "other", "links"])
 
     others = cells.select(F.col("cell").alias("other_cell"), F.col("groups").alias("other_groups"))
-    pairs = (
-        _cell_pairs(cells, least).join(others, "other_cell")
+    filled = (
+        pairs.join(others, "other_cell")
         .withColumn("other_groups", F.when(F.col("cell") != F.col("other_cell"), F.col("other_groups")))
         .join(cells, "cell")
     )
-    return pairs.select("groups", "other_groups").mapInArrow(verify, "node long, other long, links long")
+    return filled.select("groups", "other_groups").mapInArrow(verify, "node long, other long, links long")
 
 
 class _Cell:

@@ -2,6 +2,7 @@ from fractions import Fraction
 
 import pytest
 
+from fleetlens.llm import jaccard
 from fleetlens.llm.blocks import BLOCK_BYTES
 from fleetlens.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm.texts import ODD_ROWS, edited, in_any_order, prose, shingles_of, words_of
@@ -20,8 +21,8 @@ def by_all_pairs(rows, width, threshold):
     return [(doc_id, len(ours), low, len(others)) for (doc_id, ours), low, others in zip(rows, lowest, linked)]
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8)])
-def test_components_and_links_match_all_pairs(corpus, configure, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "count_links"), [(3, 0.9, True), (5, 0.8, True), (3, 0.9, False)])
+def test_components_and_links_match_all_pairs(corpus, configure, width, threshold, count_links):
     configure(BLOCK_BYTES, 90_000)
     long_text, chain = prose(7, 20_000), prose(8, 200).split()
     rows = [(number, edited(prose(1, 150), number, number % 4)) for number in range(90)]
@@ -31,8 +32,38 @@ def test_components_and_links_match_all_pairs(corpus, configure, width, threshol
     rows += [(400 + number, f"{prose(4, 60)} {prose(400 + number, 60)}") for number in range(10)]
     rows += [(500, long_text), (501, edited(long_text, 1, 90)), (502, prose(1, 150).replace("a", "A")), rows[5]]
     rows += [*ODD_ROWS, (905, "one"), (906, None), (907, "one two")]
-    result = jaccard_components(corpus(rows), width, threshold)
-    assert in_any_order(result.collect()) == in_any_order(by_all_pairs(rows, width, threshold))
+    result = jaccard_components(corpus(rows), width, threshold, count_links)
+    expected = [row if count_links else row[:3] for row in by_all_pairs(rows, width, threshold)]
+    assert in_any_order(result.collect()) == in_any_order(expected)
+
+
+def test_crowds_get_their_classes_from_few_pairs_and_keep_a_single_link_between_them(corpus, configure, monkeypatch):
+    configure(BLOCK_BYTES, 120_000)
+    verify, compared = jaccard._verified_links, []
+
+    def counting(cells, pairs, least):
+        compared.append((cells.count(), pairs.count()))
+        return verify(cells, pairs, least)
+
+    monkeypatch.setattr(jaccard, "_verified_links", counting)
+    chain = prose(1, 600).split()
+    rows = [(number, edited(" ".join(chain[:300]), number, 2)) for number in range(500)]
+    rows += [(1000 + number, edited(" ".join(chain[300:]), 1000 + number, 2)) for number in range(500)]
+    rows += [(2000 + start, " ".join(chain[start : start + 300])) for start in range(0, 301, 25)]
+    rows += [(3000 + number, edited(prose(2, 300), 3000 + number, 2)) for number in range(50)]
+    result = jaccard_components(corpus(rows), count_links=False).collect()
+
+    assert {row.doc_id: row.component_id for row in result} == {doc_id: doc_id // 3000 * 3000 for doc_id, _ in rows}
+    cell_count = compared[-1][0]
+    assert cell_count > 200 and sum(pairs for _, pairs in compared) < 10 * cell_count
+
+
+def test_two_families_that_only_link_to_each_other_are_one_class(spark, corpus, configure, monkeypatch):
+    configure(BLOCK_BYTES, 60_000)
+    halves = spark.range(40).selectExpr("id AS node", "id div 20 * 20 AS family")
+    monkeypatch.setattr(jaccard, "_families", lambda members, *_: halves.join(members, "node", "left_semi"))
+    rows = [(number, edited(prose(1, 300), number, 2)) for number in range(40)]
+    assert [row.doc_id for row in drop_near_duplicates(corpus(rows)).collect()] == [0]
 
 
 def test_the_threshold_itself_links_and_the_lowest_id_stays(corpus):
