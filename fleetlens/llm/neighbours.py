@@ -87,11 +87,11 @@ def build_graph(
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
     """The `k` nearest rows that a greedy walk finds for each of the `queries`, other than the one with its `vec_id`.
 
-    A query keeps the `beam` nearest nodes it has met. It starts from fixed entry points and from the node with its
-    own vector, if there is one. Each hop follows the links of the nodes that are new in the beam, and the walk ends
-    when a hop leaves its nearest eighth, and at least `2 * k`, as they were. Returns `query_id`, `rank` from 1,
-    `vec_id` and the distance in double precision as `score`; ties go to the smaller id. Queries that could not be in
-    the graph get no rows.
+    A query keeps the `beam` nearest nodes it has met. It starts from fixed entry points and from the node with its own
+    vector, if there is one. Each hop follows the links of the nodes that are new in the beam, and the walk ends when a
+    hop leaves its nearest eighth, and at least `2 * k`, as they were. Returns `query_id`, `rank` from 1, `vec_id` and
+    the distance in double precision as `score`; ties go to the smaller id. Queries that could not be in the graph get
+    no rows.
     """
     scratch, beam = Scratch(queries.sparkSession, "search"), max(beam, 2 * k)
     asked = usable_rows(queries).filter(F.size("vector") == graph.dimensions).distinct().join(graph.nodes, "vector", "left")

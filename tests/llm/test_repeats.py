@@ -49,6 +49,13 @@ def test_short_strings_of_few_letters_match_counting(corpus, configure, length):
     assert_matches_counting(corpus(rows), rows, length)
 
 
+def test_repeats_of_just_the_length_are_found_wherever_they_lie_in_a_block(corpus):
+    rng = random.Random(1)
+    text = "".join(rng.choices("abcdefghijklmnop", k=70_000))
+    excerpts = [(start, f"<{text[start : start + 200]}>") for start in range(1, len(text) - 200, 201)]
+    assert_matches_counting(corpus([(0, text), *excerpts]), [(0, text), *excerpts], 200)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing here repeats")]])
 def test_nothing_to_sort(corpus, rows):
     assert_matches_counting(corpus(rows), rows, 9)
