@@ -94,7 +94,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = B
     no rows.
     """
     scratch, beam = Scratch(queries.sparkSession, "search"), max(beam, 2 * k)
-    asked = usable_rows(queries).filter(F.size("vector") == graph.dimensions).distinct().join(graph.nodes, "vector", "left")
+    asked = usable_rows(queries).filter(F.size("vector") == graph.dimensions).distinct()
+    asked = asked.join(graph.nodes, "vector", "left")
     asked = scratch.store(asked.withColumn("query", F.monotonically_increasing_id()))
     entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POINTS)]
     hops = [asked.select(
