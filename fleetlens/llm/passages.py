@@ -9,8 +9,10 @@ however many documents share a passage. Where the intervals of enough hash funct
 place, the passages are compared by their exact Jaccard similarity, so nothing is cut in error.
 
 A short shingle may first occur in a document that holds little else of the passage. One more tree is therefore built
-over shingles so long that whoever has one holds enough. It finds every verbatim repeat of a passage whose shingles
-are distinct; other repeats are found with high probability.
+over shingles so long that whoever has one holds enough. It finds the verbatim repeats.
+
+First holders settle most repeats cheaply, but a passage may resemble only a later holder. All passages that still have
+an uncut word therefore go through the exact search of `passage_join`, so none is missed either.
 """
 
 from __future__ import annotations
@@ -32,17 +34,18 @@ from fleetlens.llm.arrays import (
 from fleetlens.llm.blocks import Blocks
 from fleetlens.llm.corpus import spread, texts_of
 from fleetlens.llm.exchange import Columns, answers_in
+from fleetlens.llm.passage_join import NO_ID, remaining_matches
 from fleetlens.llm.words import shingles, split_words
 from fleetlens.scratch import Scratch
 
 # The passages of a source are fetched in pages of this many starts.
 _PAGE = 128
 _TIE_BITS = 10
-_NO_ID = np.iinfo(np.int64).max
 _CANDIDATES = (
     "block long, page long, row long, source_id long, source_block long, source_row long,"
     " shift long, start long, end long"
 )
+_FOUND = "block long, row long, source_id long, source_block long, source_row long, shift long, start long, end long"
 _RESULT = (
     "doc_id long, n_words long, spans array<struct<start: long, end: long>>,"
     " passages array<struct<start: long, end: long, source_id: long>>, text string"
@@ -95,11 +98,11 @@ def dedup_passages(
 ) -> DataFrame:
     """Cut every passage of `min_words` words that nearly repeats one in a document with a smaller id.
 
-    Two passages are compared if `votes` of their `hashes` min-hashes agree, and match if their `width`-word
-    shingles have a Jaccard similarity of `threshold` or more. Returns per row `doc_id`, `n_words`, the matching
-    `passages` with their `source_id`, their union as `spans`, both counted in words with the end excluded, and
-    the `text` that is left. A null text is empty, and a shorter text stays whole. Of repeated rows one keeps its
-    text. Rows without an id come after all others.
+    Two passages match if their `width`-word shingles have a Jaccard similarity of `threshold` or more. First holders
+    of `votes` of the `hashes` min-hashes are tried first, which decides the sources named but not what is cut.
+    Returns per row `doc_id`, `n_words`, matching `passages` with their `source_id`, their union as `spans`, both
+    counted in words with the end excluded, and the `text` that is left. A null text is empty, and a shorter text
+    stays whole. Of repeated rows one keeps its text. Rows without an id come after all others.
     """
     if not (1 <= width < min_words and 1 <= votes <= hashes and 0 < threshold <= 1):
         raise ValueError("width must be below min_words, votes from 1 to hashes, and threshold above 0 and at most 1")
@@ -121,7 +124,11 @@ def dedup_passages(
     first, count = (F.col("start") + F.col("shift")) % _PAGE, F.col("end") - F.col("start") + search.length - 1
     needed = F.substring("tokens", (8 * first + 1).cast("int"), (8 * count).cast("int"))
     compared = candidates.join(pages, ["source_block", "source_row", "page"]).withColumn("tokens", needed)
-    return blocks.visit([compared], search.cut, _RESULT)
+    found = scratch.store(blocks.visit([compared], search.found, _FOUND))
+    scratch.drop(candidates, pages)
+
+    remaining = remaining_matches(blocks, found, search.length, width, threshold)
+    return blocks.visit([found, remaining.withColumn("shift", F.lit(0))], search.cut, _RESULT)
 
 
 class CartesianForest:
@@ -247,19 +254,25 @@ class _Search:
         content = binaries(tokens[ranges(starts, sizes)], bounds_of(sizes))
         return {"source_block": wanted["block"], "source_row": row, "page": wanted["page"], "tokens": content}
 
-    def cut(self, rows: pa.RecordBatch, candidates: pa.Table) -> dict:
-        words = split_words(rows["text"])
-        tokens, bounds = shingles(words, self.width)
+    def found(self, rows: pa.RecordBatch, candidates: pa.Table) -> dict:
+        """The `Matches` that pass the exact check, counted in words."""
+        tokens, bounds = shingles(split_words(rows["text"]), self.width)
         parts = list(slices(candidates["tokens"])) or [slice(0)]
         verified = [self._verified(tokens, bounds, candidates[part]) for part in parts]
         found = Matches.of(verified).ordered()
         found = found.merged(found.pair_heads())
+        return {"block": numbers(rows["block"])[found.row], **found._asdict()}
+
+    def cut(self, rows: pa.RecordBatch, matches: pa.Table) -> dict:
+        words = split_words(rows["text"])
+        found = Matches(*(numbers(matches[name]) for name in Matches._fields)).ordered()
+        found = found.merged(found.pair_heads())
         found = found.take(sort_order(found.row, found.start))
         spans = found.merged(run_heads(found.row))
 
         first_word = words.bounds[spans.row]
         cuts = words.starts[first_word + spans.start], words.ends[first_word + spans.end - 1]
-        sources = pa.array(found.source_id, mask=found.source_id == _NO_ID)
+        sources = pa.array(found.source_id, mask=found.source_id == NO_ID)
         return {
             "doc_id": rows["doc_id"],
             "n_words": np.diff(words.bounds),
@@ -290,7 +303,7 @@ class _Search:
 
 def _firsts(rows: pa.RecordBatch, windows: Windows) -> tuple[Columns, np.ndarray]:
     """The distinct min-hashes with the place of the block's first window, and each window's min-hash."""
-    ids = numbers(rows["doc_id"].fill_null(_NO_ID))
+    ids = numbers(rows["doc_id"].fill_null(NO_ID))
     where = ids[windows.row], numbers(rows["block"])[windows.row], windows.row, windows.centre
     keys, places = number_keys(windows.keys)
     first = _first_of_each(places, where)

@@ -54,6 +54,27 @@ def test_near_copies_match_all_pairs(corpus, small_blocks):
     assert sum(map(len, found.values())) >= 0.98 * sum(map(len, expected.values()))
 
 
+def cut_words(docs):
+    result = dedup_passages(docs).collect()
+    return {row.doc_id: {at for start, end in row.spans for at in range(start, end)} for row in result}
+
+
+def test_a_crowd_of_one_edit_copies_is_cut_as_by_all_pairs(corpus, small_blocks):
+    # The edits are made up for the test. Most copies match the plain text, but not the first copy.
+    rows = [(number, edited(prose(0, 60), number, number != 1)) for number in range(101)]
+    assert cut_words(corpus(rows[::-1])) == by_all_pairs(rows)
+
+
+def test_near_copies_that_repeat_themselves_are_cut_as_by_all_pairs(corpus, small_blocks):
+    # The loops and edits are made up for the test.
+    rows = []
+    for number in range(60):
+        period = (3, 11, 30, 43, 90)[number % 5]
+        looped = " ".join((prose(period, period).split() * 30)[number % 7 : 80])
+        rows.append((number, f"{prose(100 + number, number % 9)} {edited(looped, number, 2 - number % 3)}"))
+    assert cut_words(corpus(rows[::-1])) == by_all_pairs(rows)
+
+
 def test_copies_odd_rows_and_a_passage_in_most_documents(corpus, small_blocks):
     passage, long_text = prose(0, 51), prose(1, 20_000)
     rows = [(number, f"{prose(10 + number, 80)}\n{passage}\n{prose(500 + number, 30)}") for number in range(150)]
