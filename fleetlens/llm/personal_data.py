@@ -120,11 +120,12 @@ def _is_phone(value: str) -> bool:
 
 def _findings(texts: pa.Array, tagger: SpanModel) -> Iterator[tuple[int, str, list[tuple]]]:
     """The row, text and ordered spans of the texts that have any. Neither kind of span crosses a line break."""
-    has_anchor, kinds = re.compile(ANCHOR).search, list(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))
+    sought = "." if tagger.unanchored else ANCHOR
+    is_suspect, kinds = re.compile(sought).search, list(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds]))
     for part in slices(texts):
-        rows = part.start + np.flatnonzero(numbers(pc.match_substring_regex(texts[part], ANCHOR)))
+        rows = part.start + np.flatnonzero(numbers(pc.match_substring_regex(texts[part], sought)))
         suspects = {row: texts[row].as_py() for row in rows.tolist()}
-        lines = [(row, line) for row in suspects for line in re.finditer(".+", suspects[row]) if has_anchor(line[0])]
+        lines = [(row, line) for row in suspects for line in re.finditer(".+", suspects[row]) if is_suspect(line[0])]
         joined, bounds = "\n".join(line[0] for _, line in lines), bounds_of([len(line[0]) + 1 for _, line in lines])
 
         matched, is_taken = pattern_spans(joined), np.zeros(len(joined), bool)

@@ -8,6 +8,7 @@ digits, its check sum. Dynamic programming picks the boundaries and kinds with t
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ import numpy as np
 from fleetlens.llm.arrays import GOLDEN, bounds_of, mix
 
 MAX_TOKENS = 18
-# An entity holds a digit, an at sign or a spelled-out one, so only lines with such an anchor are read.
-ANCHOR = r"[0-9@]|[\[(]at[\])]"
+# A digit, an at sign or a spelled-out one. A kind whose training spans all hold an anchor is only sought around one.
+ANCHOR = r"[0-9@]|[\[(][Aa][Tt][\])]"
 
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _FEATURE_BITS = 18
@@ -64,11 +65,14 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def segments(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first token, end and hashed features of every candidate that starts at one of `firsts`."""
+    def has_anchor(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return self._anchors[end] > self._anchors[first]
+
+    def segments(self, firsts: np.ndarray, anywhere: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first token, end and hashed features of the segments from `firsts` on, at anchors or `anywhere`."""
         covered = np.minimum(firsts[:, None] + np.arange(MAX_TOKENS), len(self) - 1)
         on_one_line = self._breaks[covered + 1] == self._breaks[firsts, None]
-        fits = on_one_line & (self._anchors[covered + 1] > self._anchors[firsts, None])
+        fits = on_one_line & (anywhere | self.has_anchor(firsts[:, None], covered + 1))
         first, end = np.broadcast_to(firsts[:, None], fits.shape)[fits], covered[fits] + 1
 
         spacing = self._spaced[covered] * (np.arange(MAX_TOKENS) > 0)
@@ -106,18 +110,26 @@ class Tokens:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A weight per hashed feature and kind, and one per pair of kinds whose entities directly follow each other."""
+    """A weight per hashed feature and kind, and one per pair of kinds whose entities directly follow each other.
+
+    The `unanchored` kinds are sought in all segments, which takes much longer than at anchors alone.
+    """
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    unanchored: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, examples: Sequence[Example], kinds: Sequence[str], epochs: int = 3, rate: float = 0.5) -> SpanModel:
-        """Maximise the likelihood of short labelled lines with AdaGrad. A span that no candidate equals is left out."""
-        size = len(kinds)
-        model = cls(tuple(kinds), np.zeros((1 << _FEATURE_BITS, size), np.float32), np.zeros((size, size)))
-        lattices = [_Lattice(examples[start : start + 32], model.kinds) for start in range(0, len(examples), 32)]
+        """Maximise the likelihood of short labelled lines with AdaGrad. Warns of spans that no segment equals."""
+        size, has_anchor = len(kinds), re.compile(ANCHOR).search
+        bare = {kind for text, spans in examples for kind, start, end in spans if not has_anchor(text[start:end])}
+        weights = np.zeros((1 << _FEATURE_BITS, size), np.float32)
+        model = cls(tuple(kinds), weights, np.zeros((size, size)), tuple(kind for kind in kinds if kind in bare))
+        lattices = [_Lattice(examples[start : start + 32], model) for start in range(0, len(examples), 32)]
+        if left_out := sum(lattice.left_out for lattice in lattices):
+            warnings.warn(f"Left out {left_out} spans that are not 1 to {MAX_TOKENS} whole tokens of one line")
         weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.full_like(model.transitions, 0.1)
         for lattice in lattices * epochs:
             by_feature, by_transition = lattice.gradient(model)
@@ -127,8 +139,10 @@ class SpanModel:
             model.transitions[:] += rate * by_transition / np.sqrt(transition_squares)
         return model
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return sum(self.weights.take(slots, axis=0) for slots in features.T)
+    def scores(self, features: np.ndarray, has_anchor: np.ndarray) -> np.ndarray:
+        scores = sum(self.weights.take(slots, axis=0) for slots in features.T)
+        scores[np.ix_(~has_anchor, [kind not in self.unanchored for kind in self.kinds])] = -np.inf
+        return scores
 
     def tag(self, text: str) -> list[Span]:
         """The entities of the best segmentation, from left to right."""
@@ -136,8 +150,9 @@ class SpanModel:
         # A segment that loses against outside tokens even with the best neighbours is on no best path.
         floor = -2 * self.transitions.max(initial=0)
         for start in range(0, len(tokens), _STARTS_AT_ONCE):
-            first, end, features = tokens.segments(np.arange(start, min(start + _STARTS_AT_ONCE, len(tokens))))
-            scores = self.scores(features)
+            firsts = np.arange(start, min(start + _STARTS_AT_ONCE, len(tokens)))
+            first, end, features = tokens.segments(firsts, bool(self.unanchored))
+            scores = self.scores(features, tokens.has_anchor(first, end))
             rows, kinds = np.nonzero(scores > floor)
             hopeful += zip(end[rows].tolist(), first[rows].tolist(), kinds.tolist(), scores[rows, kinds].tolist())
         best = best_segments(hopeful, self.transitions)
@@ -178,11 +193,12 @@ def best_segments(scored: list[tuple[int, int, int, float]], transitions: np.nda
 class _Lattice:
     """All segmentations of a few examples, indexed by first token, example, length less one, and kind."""
 
-    def __init__(self, examples: Sequence[Example], kinds: Sequence[str]) -> None:
-        tokens = Tokens("\n".join(text for text, _ in examples))
+    def __init__(self, examples: Sequence[Example], model: SpanModel) -> None:
+        tokens, kinds = Tokens("\n".join(text for text, _ in examples)), model.kinds
         offsets = bounds_of([len(text) + 1 for text, _ in examples])
         bounds = np.searchsorted(tokens.starts, offsets)
-        first, end, self._features = tokens.segments(np.arange(len(tokens)))
+        first, end, self._features = tokens.segments(np.arange(len(tokens)), bool(model.unanchored))
+        self._has_anchor = tokens.has_anchor(first, end)
         example = np.searchsorted(bounds, first, "right") - 1
         self._cells = first - bounds[example], example, end - first - 1
         self._shape = int(np.diff(bounds).max()), len(examples), MAX_TOKENS, len(kinds)
@@ -196,6 +212,7 @@ class _Lattice:
             for kind, start, stop in spans
             if (row := candidates.get((offset + start, offset + stop))) is not None
         }
+        self.left_out = sum(len(set(spans)) for _, spans in examples) - len(labelled)
         self._observed, self._observed_pairs = np.zeros((len(first), len(kinds))), np.zeros((len(kinds), len(kinds)))
         ending_at = {end[row]: kind for row, kind in labelled.items()}
         for row, kind in labelled.items():
@@ -207,7 +224,7 @@ class _Lattice:
         """Observed less expected counts of the `slots` and transitions, by the forward-backward algorithm."""
         steps, examples, longest, kinds = self._shape
         potentials = np.zeros(self._shape)
-        potentials[self._cells] = np.exp(model.scores(self._features).astype(np.float64))
+        potentials[self._cells] = np.exp(model.scores(self._features, self._has_anchor).astype(np.float64))
         # Label 0 is an outside token, after which every kind has weight 1.
         moves = np.vstack([np.ones(kinds), np.exp(model.transitions)])
 

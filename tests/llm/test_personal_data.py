@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from fleetlens.llm.personal_data import KINDS, find_personal_data, mask_personal_data, pattern_spans, train_tagger
 from fleetlens.llm.span_examples import made_up_examples
-from fleetlens.llm.span_model import SpanModel, best_segments
+from fleetlens.llm.span_model import Span, SpanModel, best_segments
 from tests.llm.texts import ODD_ROWS, in_any_order, prose
 
 
@@ -104,3 +104,24 @@ def test_annotations_teach_a_new_kind_even_without_documents(spark, corpus):
     tagger = train_tagger(corpus([]), annotated, made_up=300)
     assert tagger.tag("badge EMP/9876 seen") == [("badge", 6, 14)]
     assert find_personal_data(corpus([]), tagger).collect() == []
+
+
+def test_a_disguised_address_is_found_in_upper_case(corpus, tagger):
+    docs = corpus([(1, "ask jo [AT] example [DOT] com or")])
+    assert mask_personal_data(docs, tagger).first().text == "ask [EMAIL] or"
+
+
+def test_annotations_teach_spans_without_a_digit_or_at_sign(corpus):
+    examples = made_up_examples(prose(0, 500).split(), 300)
+    for word in prose(2, 150).split():
+        examples.append((f"dear {word} Doe, hello", [Span("name", 5, 9 + len(word))]))
+        examples.append((f"mail {word} at example dot com today", [Span("email", 5, 24 + len(word))]))
+    taught = SpanModel.fit(examples, [*KINDS, "name"])
+    docs = corpus([(1, "dear Jo Doe, hello\nmail jo at example dot com today\nnothing more")])
+    assert mask_personal_data(docs, taught).first().text == "dear [NAME], hello\nmail [EMAIL] today\nnothing more"
+    assert taught.unanchored == ("email", "name")
+
+
+def test_a_span_that_cannot_be_learnt_is_reported():
+    with pytest.warns(UserWarning, match="Left out 1 spans"):
+        SpanModel.fit([("badge 12345", [Span("badge", 6, 9)])], ["badge"])
