@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import bounds_of, numbers, slices
@@ -34,18 +34,23 @@ _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>
 
 
 def train_tagger(
-    docs: DataFrame, annotated: DataFrame | None = None, sample_size: int = 1000, made_up: int = 4000
+    docs: DataFrame,
+    annotated: DataFrame | None = None,
+    sample_size: int = 1000,
+    made_up: int = 4000,
+    context_words: int = 32,
 ) -> SpanModel:
     """Train on `made_up` lines set among the words of up to `sample_size` documents.
 
+    Each document gives up to `context_words`, drawn from all of its text; a word beyond 200 characters counts as
+    several. Words that could be personal data themselves, as they hold a digit or an at sign, are passed over.
     `annotated` may add up to `sample_size` short lines of `text` with `spans` of `kind`, `start` and `end`; their
     kinds may be new. The samples are fixed by hashes, so the same input gives the same model.
     """
-    openings = _sample(texts_of(docs).select("doc_id", F.substring("text", 1, 200).alias("text")), sample_size)
-    words = [word for row in openings for word in row.text.split() if not re.search(ANCHOR, word)]
-    examples = made_up_examples(words, made_up)
+    sampled = _sample(texts_of(docs), sample_size, _drawn_words(context_words).alias("words"))
+    examples = made_up_examples([word for row in sampled for word in row.words], made_up)
     if annotated is not None:
-        chosen = _sample(annotated.select(whole_text().alias("text"), "spans"), sample_size)
+        chosen = _sample(annotated.select(whole_text().alias("text"), "spans"), sample_size, "text", "spans")
         examples += [(text, [Span(each.kind, each.start, each.end) for each in spans or []]) for text, spans in chosen]
     kinds = dict.fromkeys([*KINDS, *(span.kind for _, spans in examples for span in spans)])
     return SpanModel.fit(examples, list(kinds))
@@ -99,10 +104,18 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def _sample(rows: DataFrame, size: int) -> list[Row]:
-    """The `size` rows with the lowest hashes. They are thinned first, or every task would send that many."""
+def _drawn_words(count: int) -> Column:
+    """The `count` words of `text` without an anchor that have the lowest hashes of word and place."""
+    words = F.filter(F.regexp_extract_all("text", F.lit(r"(?U)\S{1,200}"), 0), lambda word: ~word.rlike(ANCHOR))
+    draws = F.transform(words, lambda word, at: F.struct(F.xxhash64("doc_id", at, word), word.alias("word")))
+    return F.slice(F.sort_array(draws), 1, count)["word"]
+
+
+def _sample(rows: DataFrame, size: int, *columns: Column | str) -> list[Row]:
+    """`columns` of the `size` rows with the lowest hashes. Unless thinned first, every task would send so many."""
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    return rows.filter(draw <= 2 * size / max(rows.count(), 1)).orderBy(draw).take(size)
+    thinned = rows.filter(draw <= 2 * size / max(rows.count(), 1)).select(draw.alias("draw"), *columns)
+    return thinned.orderBy("draw").drop("draw").take(size)
 
 
 def _is_ip(value: str) -> bool:

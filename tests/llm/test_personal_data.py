@@ -125,3 +125,10 @@ def test_annotations_teach_spans_without_a_digit_or_at_sign(corpus):
 def test_a_span_that_cannot_be_learnt_is_reported():
     with pytest.warns(UserWarning, match="Left out 1 spans"):
         SpanModel.fit([("badge 12345", [Span("badge", 6, 9)])], ["badge"])
+
+
+def test_context_words_are_drawn_from_the_whole_text(corpus, monkeypatch):
+    drawn = []
+    monkeypatch.setattr("fleetlens.llm.personal_data.made_up_examples", lambda words, _: drawn.extend(words) or [])
+    train_tagger(corpus([(1, "early " * 300 + "middle 42 " * 300 + "late " * 300), (2, None)]))
+    assert set(drawn) == {"early", "middle", "late"} and len(drawn) == 32
