@@ -5,18 +5,20 @@ documents therefore receives the corpus-wide counts of just its own n-grams. The
 that its texts can reach, and the block walks through that part.
 
 Smoothing is Witten-Bell, P(w | h) = (c(h w) + t(h) P(w | h')) / (c(h) + t(h)), where h' is h without its first word.
-The weight t(h) of unseen followers is taken from Heaps' law, a power of c(h). It thus needs no grouping by history,
-in which the most frequent words would be hot keys. Unigrams have add-one smoothing, with one unknown word.
+t(h) is the number of distinct followers of h. Each distinct n-gram is counted by one block, which sums by history
+before it asks, so frequent words are no hot keys. Unigrams have add-one smoothing, with one unknown word.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,20 +55,7 @@ GROUP BY doc_id, held_out, n
 """
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """A history seen c times leaves `scale * c ** exponent` pseudo-counts to the shorter history."""
-
-    scale: float = 8.0
-    exponent: float = 0.75
-
-    def reserve(self, counts: np.ndarray) -> np.ndarray:
-        return self.scale * np.maximum(counts, 1) ** self.exponent
-
-
-def score_documents(
-    docs: DataFrame, held_out: Column | None = None, order: int = 3, smoothing: Smoothing = Smoothing()
-) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column | None = None, order: int = 3) -> DataFrame:
     """Score every row with an `order`-gram model of the rows that are not `held_out`.
 
     The tokens of a text are its words and one end mark, so a null or empty text has one. Returns `doc_id`,
@@ -83,8 +72,10 @@ def score_documents(
 
     def scores(rows: pa.RecordBatch, replies: pa.Table) -> dict:
         grams = NGrams(rows, order)
-        counts = grams.counts + answers_in(replies)[0]
-        automaton = BackoffAutomaton(grams, counts, train_tokens + distinct_tokens + 1, smoothing)
+        elsewhere, *flags = answers_in(replies.filter(pc.invert(replies["of_followers"])))
+        counts, (followers, asked) = grams.counts + elsewhere, grams.followers(*flags)
+        followers[asked] += answers_in(replies.filter(replies["of_followers"]))[0]
+        automaton = BackoffAutomaton(grams, counts, followers, train_tokens + distinct_tokens + 1)
         token_counts, starts = counts[grams.ending_at[0]], grams.bounds[:-1]
         return {
             "doc_id": rows["doc_id"],
@@ -96,9 +87,15 @@ def score_documents(
             "score": np.add.reduceat(automaton.walk(grams.tokens), starts),
         }
 
-    replies = blocks.aggregate(partial(_own_counts, order=order), counts_elsewhere, order / 10, max(order - 1, 1))
-    result = scratch.store(blocks.visit(replies, scores, _SCORES))
-    scratch.drop(blocks.table, *replies)
+    replies = blocks.aggregate(partial(_own_counts, order=order), _held_elsewhere, order / 10, max(order - 1, 1))
+    shares = scratch.store(blocks.visit(replies, partial(_follower_shares, order=order), "block long, payload binary"))
+    [sums] = replace(blocks, table=shares).aggregate(
+        lambda share: [numbers(column) for column in share.columns], counts_elsewhere, (order - 1) / 20
+    )
+    scratch.drop(shares)
+    labelled = [each.withColumn("of_followers", F.lit(each is sums)) for each in (*replies, sums)]
+    result = scratch.store(blocks.visit(labelled, scores, _SCORES))
+    scratch.drop(blocks.table, sums, *replies)
     return result
 
 
@@ -116,6 +113,16 @@ class NGrams:
         self.ending_at[fits] = places
         self.counts = np.bincount(places[keys & _IN_TRAINING > 0], minlength=len(self.keys))
 
+    def followers(self, is_shared: np.ndarray, is_surplus: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """This block's share of each n-gram's distinct followers, and the histories that other blocks have too."""
+        histories, is_history = np.full(len(self.keys), -1, np.int32), np.zeros(len(self.keys), bool)
+        for shorter, longer in zip(self.ending_at, self.ending_at[1:]):
+            at = np.flatnonzero(longer >= 0)
+            histories[longer[at]] = shorter[at - 1]
+        is_history[histories[histories >= 0]] = True
+        counted = histories[(histories >= 0) & (self.counts > 0) & ~is_surplus]
+        return np.bincount(counted, minlength=len(self.keys)), np.flatnonzero(is_history & is_shared)
+
 
 class BackoffAutomaton:
     """States are histories, numbered like their n-grams, and the root after them. Arcs are the seen n-grams.
@@ -123,11 +130,12 @@ class BackoffAutomaton:
     A state's failure arc leads to its history without the first word. The root has an arc for every word.
     """
 
-    def __init__(self, grams: NGrams, counts: np.ndarray, unigram_mass: int, smoothing: Smoothing) -> None:
+    def __init__(self, grams: NGrams, counts: np.ndarray, followers: np.ndarray, unigram_mass: int) -> None:
         self._order, self._root = len(grams.ending_at), len(counts)
         self._state_keys = np.append(grams.keys, np.uint64(0))
         self._failure_targets = np.full(self._root, self._root, np.int32)
-        reserve = smoothing.reserve(counts)
+        # An unseen history leaves everything to the shorter one.
+        reserve = np.maximum(followers, 1)
         self._failure_weights = np.log10(reserve / (counts + reserve))
 
         probabilities = (counts + 1) / unigram_mass
@@ -217,6 +225,24 @@ def _own_counts(rows: pa.RecordBatch, order: int) -> Columns:
     return keys[lasts], np.diff(np.cumsum(occurrences & _IN_TRAINING, dtype=np.int32)[lasts], prepend=np.int32(0))
 
 
+def _held_elsewhere(keys: np.ndarray, counts: np.ndarray) -> Columns:
+    """Each n-gram's count in the other blocks, whether any of them has it, and whether one counts it as a follower."""
+    distinct, places = number_keys(keys)
+    seen, counters = np.flatnonzero(counts), np.zeros(len(distinct), np.int64)
+    counters[places[seen]] = seen
+    is_surplus = (counts > 0) & (counters[places] != np.arange(len(keys)))
+    return np.bincount(places, counts).astype(np.int64)[places] - counts, np.bincount(places)[places] > 1, is_surplus
+
+
+def _follower_shares(rows: pa.RecordBatch, replies: pa.Table, order: int) -> dict:
+    """A block of the histories that other blocks have too, with the followers that this one counts."""
+    grams = NGrams(rows, order)
+    followers, asked = grams.followers(*answers_in(replies)[1:])
+    share = pa.record_batch({"key": grams.keys[asked], "followers": followers[asked].astype(np.int32)})
+    payload = zstandard.compress(b"".join([share.schema.serialize(), share.serialize()]), 1)
+    return {"block": rows["block"][:1], "payload": [payload]}
+
+
 def _training_totals(blocks: Blocks) -> tuple[int, int]:
     """The number of training tokens, and of distinct ones."""
 

@@ -19,6 +19,7 @@ class PlainModel:
             for start in range(len(history) + 1):
                 self.counts[history[start:], token] += 1
                 self.followed[history[start:]] += 1
+        self.followers = Counter(history for history, _ in self.counts)
         self.vocabulary = {token for _, token in self.counts}
 
     def events(self, text):
@@ -29,7 +30,7 @@ class PlainModel:
         count, total = self.counts[history, token], self.followed[history]
         if not history:
             return (count + 1) / (total + len(self.vocabulary) + 1)
-        reserve = 8 * max(total, 1) ** 0.75
+        reserve = max(self.followers[history], 1)
         return (count + reserve * self.probability(history[1:], token)) / (total + reserve)
 
     def row(self, text):
@@ -59,6 +60,12 @@ def test_the_walk_gives_the_recursive_probabilities(corpus, small_blocks, order)
         assert all(row.score > row.base_score for row in scored if row.held_out and row.doc_id < 30)
 
 
+def test_a_history_with_one_fixed_follower_backs_off_little(corpus):
+    # Each of a, b and the end mark is seen 10 times, always with the same follower.
+    scores = [row.score for row in score_documents(corpus([(1, "a b")] * 10), order=2).collect()]
+    assert scores == pytest.approx([3 * math.log10((10 + 11 / 34) / 11)] * 10)
+
+
 def test_the_smoothing_is_a_distribution():
     model = PlainModel(["a b a c", "b a b", ""], 3)
     for history in [(), (END,), (b"a", b"b"), (b"c", b"c")]:
