@@ -21,6 +21,7 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
+_READERS = 8
 
 
 class MissingColumnError(ValueError):
@@ -56,8 +57,8 @@ class Exports:
     def require(self, *names: str) -> None:
         """Fail if an export lacks a declared column at any depth, which Spark would silently read as null.
 
-        The first and the last file by name are checked, so that a change in a dated export shows. JSON is
-        not checked: there, leaving a member out is the usual way to write a null.
+        The footer or header of every file is checked, several at a time, so the cost grows with their number.
+        JSON is not checked: there, leaving a member out is the usual way to write a null.
         """
         if self.file_format == "json":
             return
@@ -72,9 +73,14 @@ class Exports:
 
     def _missing_columns(self, name: str) -> list[str]:
         declared, files = StructType.fromDDL(SCHEMAS[name]), sorted(map(unquote, self[name].inputFiles()))
-        stored = [self._schema_of(file, declared) for file in {*files[:1], *files[-1:]}]
-        paths = dict.fromkeys(path for schema in stored for path in differences(declared, schema))
-        return [path for path in paths if path not in OPTIONAL_COLUMNS.get(name, ()) and f"/{path}=" not in files[0]]
+
+        def missing_from(share: list[str]) -> set[str]:
+            found = ((file, path) for file in share for path in differences(declared, self._schema_of(file, declared)))
+            return {path for file, path in found if f"/{path}=" not in file}
+
+        shares = [files[first::_READERS] for first in range(min(_READERS, len(files)))]
+        paths = set().union(*run_together(self.spark, missing_from, shares))
+        return sorted(paths.difference(OPTIONAL_COLUMNS.get(name, ())))
 
     def _schema_of(self, file: str, declared: StructType) -> StructType:
         if self.file_format == "parquet":

@@ -54,6 +54,16 @@ def test_a_nested_column_missing_from_the_newest_file_stops_the_health_check(spa
         health_check_report(spark, fleet.exports.folder)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_column_missing_from_a_file_in_the_middle_is_named(spark, fleet, output, file_format):
+    whole, exports = fleet("storage_snapshots", {}).coalesce(1), Exports(spark, output, file_format)
+    lacking = whole.withColumn("db_files", F.transform("db_files", lambda item: item.dropFields("available_bytes")))
+    for number, rows in enumerate([whole, lacking, whole]):
+        rows.write.save(f"{exports.path('storage_snapshots')}/delivery={number}", file_format)
+    with pytest.raises(MissingColumnError, match="lacks db_files.available_bytes$"):
+        exports.require("storage_snapshots")
+
+
 def test_a_column_of_another_kind_of_type_is_named(fleet):
     rows = fleet("wait_stats", {}).withColumns({"tasks": F.lit("1"), "wait_ms": F.lit(1).cast("int")})
     rows.write.parquet(fleet.exports.path("wait_stats"))
