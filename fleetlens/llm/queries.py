@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import (
-    bpe, decontamination, jaccard, language_model, neighbours, passages, personal_data, quality, recall, repeats,
+    bpe, decontamination, jaccard, language_model, neighbours, passages, personal_data, quality, recall, repeats, top_k,
 )
 from fleetlens.llm.corpus import in_fold
 from fleetlens.llm.vocabulary import read_ranks
 from fleetlens.session import store
 
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,6 +109,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
 
 
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly the five other embeddings with the highest quantised inner product, for ids divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return top_k.top_k(embeddings, embeddings.filter(F.col("vec_id") % 50 == 0))
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 

@@ -18,6 +18,7 @@ from tests.comparison import assert_matches_sql, connect
 from tests.llm.test_personal_data import by_plain_patterns
 from tests.llm.test_repeats import by_counting_strings
 from tests.llm.texts import words_of
+from tests.llm.vectors import plain_top_k
 
 
 def fetch(folder, sql):
@@ -115,3 +116,10 @@ def test_quality_scores(spark, sample_folder, texts):
     assert sorted(row[:2] for row in result) == [(each, zlib.crc32(str(each).encode()) % 4 == 2) for each in texts]
     judged = [row for row in result if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
+
+
+def test_highest_inner_products(spark, sample_folder):
+    rows = fetch(sample_folder, "SELECT vec_id, embedding FROM embeddings")
+    result = queries.highest_inner_products(spark, sample_folder)
+    assert sorted(result.collect()) == plain_top_k(rows, [row for row in rows if row[0] % 50 == 0], 5)
+    assert_matches_sql(result, queries.HIGHEST_INNER_PRODUCTS_SQL, sample_folder)
