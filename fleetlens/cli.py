@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from fleetlens.commands import COMMANDS, STREAMS
 from fleetlens.operators.snapshot import Minimums, Sleeping
 from fleetlens.plans.health_report import OPTIONAL_SECTIONS
+from fleetlens.plans.layout import DATED_EXPORTS
 from fleetlens.queries.index import QUERIES
 from fleetlens.session import build_session
 from fleetlens.sources.exports import FORMAT_OPTIONS, Exports
@@ -39,11 +40,16 @@ OPTIONS: dict[str, dict] = {
     "archive": {"help": "path of the archive table"},
     "as_of": {"type": utc_time, "help": "ISO time of the run, UTC unless it has an offset, or 'now'"},
     "audit": {"help": "folder of the audit tables"},
+    "batch_bytes": {"type": int, "help": "bytes of each export's files that one micro-batch takes"},
+    "buckets": {"type": int, "help": "number of buckets of the sessions"},
     "counter_name": {"help": "name of the performance counter"},
     "cutoff_pct": {"type": float, "help": "share of the wait time to explain"},
     "dates": {"type": int, "help": "number of snapshot dates to show"},
     "day": {"type": date.fromisoformat, "help": "ISO date to work on"},
     "days": {"type": int, "help": "days of history to keep"},
+    "delay": {"type": seconds, "help": "seconds that the watermark stays behind the latest capture"},
+    "drives": {"help": "output folder of load-drive-files"},
+    "events": {"help": "output folder of load-event-files"},
     "every": {"type": seconds, "help": "seconds between micro-batches"},
     "extra": {"nargs": "+", "choices": OPTIONAL_SECTIONS, "help": "further sections"},
     "files": {"help": "path of the input files"},
@@ -53,11 +59,14 @@ OPTIONS: dict[str, dict] = {
     "ignore": {"nargs": "*", "help": "wait types to ignore in place of the benign ones"},
     "job": {"choices": STREAMS, "help": "streaming job"},
     "label": {"help": "name that the report's subject starts with"},
+    "location": {"help": "folder of the monitoring database"},
     "min_free_pct": {"type": float, "help": "free percentage under which a volume alerts"},
     "minimums": {"nargs": "+", "type": minimum, "metavar": "NAME=N", "help": f"any of {', '.join(MINIMUMS)}"},
     "months": {"type": int, "help": "calendar months that stay in the table"},
+    "name": {"help": "name in the session's catalog"},
     "names": {"nargs": "+", "help": "job names"},
     "object_name": {"help": "object that the performance counter belongs to"},
+    "only": {"nargs": "+", "choices": DATED_EXPORTS, "help": "exports to copy"},
     "order": {"help": "sort key, such as 'request cpu time' or 'grant'"},
     "output": {"help": "folder to write to"},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": ", ".join(sorted(QUERIES))},
@@ -68,6 +77,7 @@ OPTIONS: dict[str, dict] = {
         "help": "further columns",
     },
     "sleeping": {"type": Sleeping, "help": f"idle sessions to show: {', '.join(each.value for each in Sleeping)}"},
+    "sql": {"help": "Spark SQL statement"},
     "table": {"help": "path of the table"},
     "time_column": {"help": "column that tells a row's age"},
     "time_format": {"help": "Spark pattern of the event times"},

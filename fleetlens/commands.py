@@ -12,22 +12,26 @@ from fleetlens.operators import capacity, jobs
 from fleetlens.operators.logs import EVENT_TIME_FORMAT
 from fleetlens.operators.snapshot import DEFAULT_ORDER, Minimums, Sleeping, SnapshotOptions
 from fleetlens.plans import (
-    alerts, archival, backup_report, collectors, cpu_rollup, findings, health_report, ingest, layout, log_digests,
-    session_history, size_report,
+    alerts, archival, backup_report, collectors, cpu_rollup, database, findings, health_report, ingest, layout,
+    log_digests, raw_files, session_history, size_report, upkeep,
 )
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.queries.index import QUERIES
-from fleetlens.sources.exports import Exports
+from fleetlens.sources.catalog import run_statements, script
+from fleetlens.sources.exports import BATCH_BYTES, Exports
+from fleetlens.sources.schemas import SNAPSHOT_ROWS
 from fleetlens.sources.table import Table
 from fleetlens.streaming.alerts import stream_alerts, stream_blocking_episodes
+from fleetlens.streaming.batches import await_all
 from fleetlens.streaming.logs import stream_job_status, stream_log_digest
 from fleetlens.streaming.polls import stream_counter, stream_metric_summary
-from fleetlens.streaming.waits import stream_wait_health, stream_wait_intervals
+from fleetlens.streaming.waits import stream_closed_wait_hours, stream_wait_health, stream_wait_intervals
 
 # Each streaming job with the exports it reads as streams, and those it reads as they stand.
 STREAMS = {
     "wait-intervals": (stream_wait_intervals, ["wait_stats"], []),
     "wait-health": (stream_wait_health, ["wait_stats"], []),
+    "closed-wait-hours": (stream_closed_wait_hours, ["wait_stats"], []),
     "ple": (stream_counter, ["host_polls"], []),
     "metric-summary": (stream_metric_summary, ["host_polls"], []),
     "alerts": (stream_alerts, ["storage_snapshots", "host_polls"], []),
@@ -59,19 +63,37 @@ def _write_or_show(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def run_stream(exports: Exports, job: str, output: str, every: timedelta | None = None) -> None:
+def run_stream(
+    exports: Exports,
+    job: str,
+    output: str,
+    every: timedelta | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    delay: timedelta | None = None,
+) -> None:
     """Run a streaming job until stopped or, without --every, until it has caught up."""
     start, streamed, static = STREAMS[job]
-    start(*map(exports.stream, streamed), *(exports[name] for name in static), output, every).awaitTermination()
+    if delay is not None and "delay" not in inspect.signature(start).parameters:
+        raise ValueError(f"Job {job} has no watermark; --delay does not apply.")
+    inputs = [*(exports.stream(name, batch_bytes) for name in streamed), *(exports[name] for name in static)]
+    start(*inputs, output, every, **({} if delay is None else {"delay": delay})).awaitTermination()
 
 
 def partition_exports(
-    exports: Exports, output: str, every: timedelta | None = None, time_format: str = EVENT_TIME_FORMAT
+    exports: Exports,
+    output: str,
+    every: timedelta | None = None,
+    time_format: str = EVENT_TIME_FORMAT,
+    batch_bytes: int = BATCH_BYTES,
+    buckets: int | None = None,
+    only: Sequence[str] = layout.DATED_EXPORTS,
 ) -> None:
-    """Copy new files of the exports that are read by time window into date partitions."""
-    running = [layout.partition_export(exports, name, output, every, time_format) for name in layout.DATED_EXPORTS]
-    for query in running:
-        query.awaitTermination()
+    """Copy new files of the exports that grow with time into date partitions, and index their captures."""
+    copies = [layout.partition_export(exports, name, output, every, time_format, batch_bytes, buckets) for name in only]
+    if every is None:
+        await_all(copies)
+    copied, snapshots = Exports(exports.spark, output), (name for name in only if name in SNAPSHOT_ROWS)
+    await_all([*copies, *(layout.index_captures(copied, name, every, batch_bytes) for name in snapshots)])
 
 
 def take_session_snapshot(
@@ -94,7 +116,7 @@ def list_shrink_candidates(
 ) -> None:
     """Write the files that hold more free space than the target to table `candidates`."""
     exports.require("storage_snapshots")
-    candidates = capacity.shrink_candidates(exports["storage_snapshots"], as_of, free_pct)
+    candidates = capacity.shrink_candidates(exports.latest("storage_snapshots", as_of), as_of, free_pct)
     ReportStore(exports.spark, output, as_of).publish("candidates", candidates)
 
 
@@ -136,8 +158,34 @@ def expire_table(
 def compact_table(spark: SparkSession, table: str) -> None:
     """Merge a table's small folders, and print the folders that it no longer uses."""
     opened = Table(spark, table)
-    opened.compact()
-    print(*opened.unused_folders(), sep="\n")
+    upkeep.compact(opened)
+    print(*upkeep.spent_folders(opened), sep="\n")
+
+
+def register_table(spark: SparkSession, table: str, name: str) -> None:
+    """Show a table's present rows as a view, and print the plain SQL that does so in any other session."""
+    statements = upkeep.view_statements(Table(spark, table), name)
+    run_statements(spark, statements)
+    print(script(statements), end="")
+
+
+def update_database(
+    exports: Exports,
+    location: str,
+    as_of: datetime,
+    days: int = session_history.RETENTION_DAYS,
+    name: str = database.DATABASE_NAME,
+) -> None:
+    """Extend the monitoring database, and print the folders of its expired sessions."""
+    database.update_database(exports, location, as_of, days, name, reclaim=print)
+
+
+def query_database(
+    spark: SparkSession, location: str, sql: str, output: str | None = None, name: str = database.DATABASE_NAME
+) -> None:
+    """Run SQL on the monitoring database; write the result to a new Parquet folder, or show its first rows."""
+    database.MonitoringDatabase(spark, location, name).register()
+    _write_or_show(spark.sql(sql), output)
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
@@ -165,12 +213,17 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "refresh-backup-tasks": backup_report.refresh_backup_tasks,
     "merge-cpu-rollup": cpu_rollup.merge_cpu_rollup,
     "load-events": ingest.load_event_log,
+    "load-event-files": raw_files.load_event_files,
+    "load-drive-files": raw_files.load_drive_files,
     "load-polls": ingest.ingest_polls,
     "partition-exports": partition_exports,
     "import-table": import_table,
     "archive": archive_table,
     "expire": expire_table,
     "compact": compact_table,
+    "register": register_table,
+    "update-database": update_database,
+    "query-database": query_database,
     "stream": run_stream,
     "query": run_query,
 }

@@ -41,6 +41,10 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
 
 
+def epoch_micros(at: Column) -> Column:
+    return ((at - moment(EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def day_start(at: Column) -> Column:
     return at.cast("date").cast("timestamp_ntz")
 

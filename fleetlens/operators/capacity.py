@@ -21,37 +21,32 @@ SHRINK_FREE_PCT = 20
 # A drive listing reads `name|capacity%free*` in MB. One decimal is all that rounding to whole MB needs.
 _MEGABYTES = r" *([0-9]{1,15}(?:\.[0-9])?)(?:(?<=\.[0-9])[0-9]*)? *"
 DRIVE_LINE = rf"^([A-Za-z]:[^|]*)\|{_MEGABYTES}%{_MEGABYTES}\*"
+DRIVE_FIGURES = ["drive", "total_gb", "used_gb", "free_gb", "pct_full", "is_flagged"]
+DRIVE_LIMIT_PCT = 90
 
 
-def drive_usage(log_lines: DataFrame, as_of: datetime, limit_pct: int = 90) -> DataFrame:
+def drive_usage(log_lines: DataFrame, as_of: datetime, limit_pct: int = DRIVE_LIMIT_PCT) -> DataFrame:
     """Whole-GB figures from each server's latest drive listing; lines of another form are skipped."""
-    text = F.col("line_text")
-    lines = latest_capture(log_lines.filter(F.col("log_name") == "drive"), as_of).filter(text.rlike(DRIVE_LINE))
-    sizes = (
-        lines.select("server", "line_no", text)
-        .distinct()
-        .select(
-            "server",
-            "line_no",
-            F.rtrim(F.regexp_extract(text, DRIVE_LINE, 1)).alias("drive"),
-            F.regexp_extract(text, DRIVE_LINE, 2).try_cast("decimal(16,1)").alias("capacity_mb"),
-            F.regexp_extract(text, DRIVE_LINE, 3).try_cast("decimal(16,1)").alias("free_mb"),
-        )
-    )
-    total_gb, free_gb = (rounded_ratio(F.floor(name), 1024, 0).cast("long") for name in ("capacity_mb", "free_mb"))
-    capacity_mb, free_mb = (F.round(name).cast("long") for name in ("capacity_mb", "free_mb"))
-    return (
-        sizes.select(
-            "server",
-            "line_no",
-            "drive",
-            total_gb.alias("total_gb"),
-            (total_gb - free_gb).alias("used_gb"),
-            free_gb.alias("free_gb"),
-            percentage(capacity_mb - free_mb, capacity_mb, 0).cast("long").alias("pct_full"),
-        )
-        .withColumn("is_flagged", holds(F.col("pct_full") > limit_pct))
+    lines = latest_capture(log_lines.filter(F.col("log_name") == "drive"), as_of)
+    readable = lines.filter(F.col("line_text").rlike(DRIVE_LINE)).select("server", "line_no", "line_text").distinct()
+    return with_drive_figures(readable, limit_pct).drop("line_text")
+
+
+def with_drive_figures(lines: DataFrame, limit_pct: int = DRIVE_LIMIT_PCT) -> DataFrame:
+    """Add the `DRIVE_FIGURES` of each `line_text`, which are null for a line of another form."""
+    name, *sizes = (F.regexp_extract("line_text", DRIVE_LINE, group) for group in (1, 2, 3))
+    sizes = dict(zip(("capacity_mb", "free_mb"), (size.try_cast("decimal(16,1)") for size in sizes)))
+    total_gb, free_gb = (rounded_ratio(F.floor(size), 1024, 0).cast("long") for size in sizes)
+    capacity_mb, free_mb = (F.round(size).cast("long") for size in sizes)
+    figures = lines.withColumns(sizes).select(
+        *lines.columns,
+        F.nullif(F.rtrim(name), F.lit("")).alias("drive"),
+        total_gb.alias("total_gb"),
+        (total_gb - free_gb).alias("used_gb"),
+        free_gb.alias("free_gb"),
+        percentage(capacity_mb - free_mb, capacity_mb, 0).cast("long").alias("pct_full"),
     )
+    return figures.withColumn("is_flagged", F.when(F.col("drive").isNotNull(), holds(F.col("pct_full") > limit_pct)))
 
 
 def database_files(snapshots: DataFrame) -> DataFrame:

@@ -83,7 +83,13 @@ def frequent_errors(log_lines: DataFrame, min_share: float = 0.009) -> DataFrame
 
 
 def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT) -> DataFrame:
-    """Give every event line a `verdict`, and the `ok` ones the fields of `EVENT_RECORD`.
+    """`parse_event_records` for the event lines of an export."""
+    lines = log_lines.filter(F.col("log_name") == "event").select("server", "captured_at", "line_no", "line_text")
+    return parse_event_records(lines, time_format)
+
+
+def parse_event_records(lines: DataFrame, time_format: str = EVENT_TIME_FORMAT) -> DataFrame:
+    """Give every `line_text` a `verdict`, and the `ok` ones the fields of `EVENT_RECORD`.
 
     The other verdicts are `blank`, `malformed`, `header` and `bad_time`; no line fails the run.
     """
@@ -101,7 +107,6 @@ def parse_event_log(log_lines: DataFrame, time_format: str = EVENT_TIME_FORMAT)
         F.when(event_at.isNotNull(), _unquoted(F.col("fields")[index])).alias(name)
         for index, name in enumerate(EVENT_RECORD.names[1:], start=1)
     )
-    lines = log_lines.filter(F.col("log_name") == "event").select("server", "captured_at", "line_no", text)
     return (
         lines.withColumn("fields", computed_once(fields))
         .withColumn("event_at", computed_once(_parsed_time(written_at, time_format)))

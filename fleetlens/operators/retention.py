@@ -5,7 +5,7 @@ from __future__ import annotations
 from calendar import monthrange
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.times import midnight, moment
@@ -22,10 +22,9 @@ def expiry_cutoff(as_of: date, days: int) -> datetime:
     return midnight(as_of) - timedelta(days=days)
 
 
-def split_aged(rows: DataFrame, time_column: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows that stay, undated ones included, and those strictly before `cutoff`."""
-    at = F.col(time_column)
-    return rows.filter((at >= moment(cutoff)) | at.isNull()), rows.filter(at < moment(cutoff))
+def is_aged(time_column: str, cutoff: datetime) -> Column:
+    """Whether a row lies strictly before `cutoff`. An undated one never does."""
+    return F.col(time_column).isNotNull() & (F.col(time_column) < moment(cutoff))
 
 
 def archival_summary(runs: DataFrame, day: date) -> DataFrame:

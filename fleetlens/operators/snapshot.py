@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import holds
 from fleetlens.functions.numbers import PAGES_PER_MB, quotient
-from fleetlens.functions.text import concat
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import NOT_BLOCKED, blocking_pairs, with_blocking_pair
@@ -18,7 +17,9 @@ from fleetlens.operators.keyed import CAPTURE, attach
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
 from fleetlens.operators.sessions import SESSION, request_or_session
-from fleetlens.operators.statements import PLAN, cached_plans, outer_command, with_live_parameters, with_statement
+from fleetlens.operators.statements import (
+    PLAN, cached_plans, eviction_command, outer_command, with_live_parameters, with_statement,
+)
 from fleetlens.sources.schemas import PLAN_STATISTICS
 
 DEFAULT_ORDER = "elapsed time"
@@ -276,5 +277,5 @@ def _expert_columns() -> list[Column | str]:
         *(F.col(f"grant_labels.{name}").alias(f"semaphore_{name}") for name in ("max_target_kb", "forced_grants")),
         *(F.hex(name).alias(name) for name in ("query_hash", "sql_handle", "plan_handle")),
         "start_offset", "end_offset",
-        concat("DBCC FREEPROCCACHE (0x", F.hex("plan_handle"), ");").alias("evict_plan_command"),
+        eviction_command("plan_handle").alias("evict_plan_command"),
     ]

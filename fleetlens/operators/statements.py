@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import quotient
 from fleetlens.functions.plan_xml import changed_parameters, parameter_items, plan_parameters
-from fleetlens.functions.text import joined_or_null
+from fleetlens.functions.text import concat, joined_or_null
 from fleetlens.operators.keyed import attach, first_per_key, top_per_key
 
 BATCH = ["server", "sql_handle"]
@@ -88,18 +88,26 @@ def with_live_parameters(sessions: DataFrame) -> DataFrame:
     )
 
 
-def top_statements(captures: DataFrame, top: int = 10) -> DataFrame:
-    """Each server's statements that used the most CPU, and on how many servers they also run.
+def executions(captures: DataFrame) -> DataFrame:
+    """The last capture of every execution of a statement. Its counters only grow, so that one holds its totals."""
+    execution = ["server", "query_hash", "session_id", "start_time"]
+    return first_per_key(_requests(captures), execution, [F.desc("captured_at")])
 
-    An execution's counters only grow, so just its last capture counts.
-    """
-    statement = ["server", "query_hash"]
-    requests = captures.filter(
-        ~F.col("is_collector") & F.col("query_hash").isNotNull() & F.col("start_time").isNotNull()
-    )
+
+def _requests(captures: DataFrame) -> DataFrame:
+    return captures.filter(~F.col("is_collector") & F.col("query_hash").isNotNull() & F.col("start_time").isNotNull())
+
+
+def eviction_command(plan_handle: Column | str) -> Column:
+    """The statement with which an administrator would remove a plan from the cache."""
+    return concat("DBCC FREEPROCCACHE (0x", F.hex(plan_handle), ");")
+
+
+def top_statements(captures: DataFrame, top: int = 10) -> DataFrame:
+    """Each server's statements that used the most CPU, and on how many servers they also run."""
     totals = (
-        first_per_key(requests, [*statement, "session_id", "start_time"], [F.desc("captured_at")])
-        .groupBy(*statement)
+        executions(captures)
+        .groupBy("server", "query_hash")
         .agg(
             F.count("*").alias("executions"),
             *(F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in ("cpu_ms", "logical_reads")),
@@ -107,7 +115,7 @@ def top_statements(captures: DataFrame, top: int = 10) -> DataFrame:
             F.count_distinct("plan_handle").alias("plans"),
         )
     )
-    reach = requests.groupBy("query_hash").agg(F.count_distinct("server").alias("fleet_servers_seen"))
+    reach = _requests(captures).groupBy("query_hash").agg(F.count_distinct("server").alias("fleet_servers_seen"))
     leaders = top_per_key(totals, ["server"], [F.desc("cpu_ms"), "query_hash"], top, "cpu_rank")
     return attach(leaders, reach, ["query_hash"]).select(
         "server", "cpu_rank", F.hex("query_hash").alias("query_hash"), *totals.columns[2:], "fleet_servers_seen"

@@ -19,6 +19,7 @@ from fleetlens.session import materialize
 from fleetlens.sources.schemas import ROW_DATE
 
 SERIES = ["server", "wait_type"]
+READING = [*SERIES, "captured_at"]
 COUNTERS = ["wait_ms", "signal_ms", "tasks"]
 CUTOFF_PCT = 99.9
 OK, WATCH, ACTION = range(3)
@@ -84,7 +85,7 @@ def with_previous(wait_stats: DataFrame, baseline: DataFrame | None = None) -> D
     return running(rows, groups_of(wait_stats, SERIES), by_time, drop_copies=True).filter("is_new").drop("is_new")
 
 
-def subtract_previous(rows: DataFrame) -> DataFrame:
+def subtract_previous(rows: DataFrame, *more: Column) -> DataFrame:
     """The intervals of rows that carry their series' last time and counters in `previous_` columns.
 
     A counter that fell means the server restarted; that row, like a first one, keeps its own values.
@@ -97,6 +98,7 @@ def subtract_previous(rows: DataFrame) -> DataFrame:
         F.col("previous_captured_at").alias("previous_at"),
         holds(least_growth < 0).alias("is_reset"),
         *(F.when(least_growth >= 0, growth[name]).otherwise(F.col(name)).alias(name) for name in COUNTERS),
+        *more,
     )
 
 

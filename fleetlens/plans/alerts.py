@@ -26,9 +26,8 @@ def run_low_disk_alert(
     """
     exports.require("storage_snapshots")
     subject = concat("Local Disk Space Alert: ", F.col("server"), f" ({as_of:%b %d, %Y})")
-    readings = materialize(
-        capacity.low_disk_volumes(exports["storage_snapshots"], as_of, min_free_pct).withColumn("subject", subject)
-    )
+    snapshots = exports.latest("storage_snapshots", as_of)
+    readings = materialize(capacity.low_disk_volumes(snapshots, as_of, min_free_pct).withColumn("subject", subject))
     volumes = Section(
         "volumes",
         f"Volumes with under {min_free_pct:g}% free",
@@ -37,7 +36,8 @@ def run_low_disk_alert(
     )
     documents = html_documents(section_parts(readings.select("server", "subject").distinct(), {volumes: readings}))
     alerts = Table(exports.spark, f"{output}/alerts", "as_of")
-    alerts.append_new(documents.withColumn("as_of", moment(as_of)), ["server", "as_of"], {alerts.period_of(as_of)})
+    raised = documents.withColumn("as_of", moment(as_of))
+    alerts.append(alerts.unstored(raised, ["server", "as_of"], {alerts.period_of(as_of)}))
     return readings
 
 

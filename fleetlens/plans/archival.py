@@ -1,8 +1,8 @@
 """Moving aged rows from a live table to its archive, with an audit trail.
 
 A run copies, verifies, removes and closes, in that order, so every row is in at least one table at
-all times. Its master row pins the cutoff and the version of the live table it works on, and its
-writes carry its id. A restart therefore repeats only what is missing, and needs no key in the rows.
+all times. Its master row pins the cutoff and the last write of the live table that it works on, and its
+own writes carry its id. A restart therefore repeats only what is missing, and needs no key in the rows.
 """
 
 from __future__ import annotations
@@ -12,17 +12,17 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import concat
 from fleetlens.functions.times import midnight, moment
 from fleetlens.operators.documents import Section, html_documents, section_parts
-from fleetlens.operators.retention import archival_summary, archive_cutoff, split_aged
+from fleetlens.operators.retention import archival_summary, archive_cutoff, is_aged
 from fleetlens.plans.report_store import ReportStore
-from fleetlens.session import run_together
+from fleetlens.session import observed_counts, run_together
 from fleetlens.sources.exports import Exports
-from fleetlens.sources.table import Folder, Table, Version
+from fleetlens.sources.table import PERIOD, WRITE, Table
 
 # The notes of the audit log.
 BATCH_NOTE = "Successfully - Archived"
@@ -70,7 +70,7 @@ class ArchiveRun:
     run_no: int
     run_id: str
     cutoff: datetime
-    pinned: Version
+    pinned: int
 
     @classmethod
     def open(
@@ -85,40 +85,53 @@ class ArchiveRun:
 
         if last is None or last.row_count is not None:
             run_no = last.run_no + 1 if last else 1
-            run = run_with(run_no, str(uuid.uuid4()), archive_cutoff(as_of, months), live.version())
+            run = run_with(run_no, str(uuid.uuid4()), archive_cutoff(as_of, months), live.commits.last().number)
             run._write_master_row(total=None)
             return run
 
         if (last.target_table, last.time_column) != (archive.path, time_column):
             raise ArchiveError(f"Finish run {last.run_id} to {last.target_table} by {last.time_column} first")
-        run = run_with(last.run_no, last.run_id, midnight(last.cutoff), live.version(last.source_version))
-        if run._was_overtaken(live.version()):
-            # Nothing has left the live table yet, so the copy can simply be made again from its new state.
-            run = replace(run, pinned=live.version())
-            archive.replace_load(run._split()[1], run.run_id)
+        run = run_with(last.run_no, last.run_id, midnight(last.cutoff), last.source_version)
+        if run._was_overtaken():
+            # Nothing has left the live table yet, so the copy only has to catch up with its new state.
+            run = replace(run, pinned=live.commits.last().number)
+            if archive.has_load(run.run_id):
+                aged = run._pinned_rows().filter(run._is_aged())
+                copied = run._archived().unionByName(aged.limit(0), allowMissingColumns=True).select(*aged.columns)
+                archive.commit(archive.write(aged.exceptAll(copied), run.run_id))
             run._write_master_row(total=None)
         return run
 
-    def copy(self) -> None:
-        """Append the aged rows to the archive."""
-        _, aged = self._split()
-        self.archive.append(aged, self.run_id)
+    def copy(self) -> list[int] | None:
+        """Append the aged rows to the archive. Returns how many rows that scan saw stay and move, if it took place."""
+        if self.archive.has_load(self.run_id):
+            return None
+        seen = Observation()
+        self.archive.append(self._pinned_rows().observe(seen, *self._counts()).filter(self._is_aged()), self.run_id)
+        return observed_counts(seen)
+
+    def remove(self, expected: list[int] | None = None) -> None:
+        """Take the aged rows out of the live table, once every row is accounted for.
 
-    def remove(self) -> None:
-        """Take the aged rows out of the live table, once every row is accounted for."""
-        current = self.live.version()
-        if current.has_load(self.run_id):
+        Only the period of the cutoff is read again. The aged rows are counted anew only if the `expected` counts are
+        missing, as after a stop, or do not fit, as when a task that ran twice was observed twice.
+        """
+        if self.live.has_load(self.run_id):
             return
-        if self._was_overtaken(current):
+        if self._was_overtaken():
             raise ArchiveError(f"{self.live.path} was rewritten during run {self.run_id}; run it again")
-        kept, aged = self._split()
-        survivors = self.live.stage(kept)
-        to_count = [kept, aged, self.live.read_folders(survivors, kept.schema), self._archived()]
-        counts = run_together(self.live.spark, lambda rows: rows.count(), to_count)
-        expected, written = counts[:2], counts[2:]
-        if written != expected:
+        rows, is_later = self.live.read(self._affected(), with_partitions=True), F.col(WRITE) > self.pinned
+        if self.live.time_column == self.time_column:
+            rows = rows.filter(is_later | (F.col(PERIOD) == self.live.period_of(self.cutoff)))
+        survivors = rows.filter(is_later | ~self._is_aged()).drop(PERIOD, WRITE)
+        commit = self.live.write(survivors, self.run_id, self._affected())
+
+        to_count = [self.live.written([commit.number], commit), rows.filter(is_later), self._archived()]
+        survived, later, moved = run_together(self.live.spark, lambda each: each.count(), to_count)
+        written = [survived - later, moved]
+        if written != expected and written != (expected := list(self._pinned_rows().agg(*self._counts()).first())):
             raise ArchiveError(f"Run {self.run_id} should keep and move {expected} rows, but wrote {written}")
-        self.live.publish(current, survivors, self._affected(), kept.schema, self.run_id)
+        self.live.commit(commit)
 
     def close(self) -> int:
         """Log the moved dates, enter the total in the master row, and return it."""
@@ -136,20 +149,29 @@ class ArchiveRun:
         self._write_master_row(total)
         return total
 
-    def _was_overtaken(self, current: Version) -> bool:
-        """Whether something else, such as a compaction, replaced folders that this run is to empty."""
-        return not current.has_load(self.run_id) and not set(self._affected()) <= set(current.folders)
+    def _was_overtaken(self) -> bool:
+        """Whether something else, such as a compaction, replaced periods that this run is to empty."""
+        replaced = self.live.commits.last().replaced
+        is_replaced = any(replaced.get(period, 0) > self.pinned for period in self._affected())
+        return is_replaced and not self.live.has_load(self.run_id)
 
-    def _affected(self) -> list[Folder]:
-        """The pinned folders that can hold aged rows: all, unless the table is split by the time column."""
+    def _affected(self) -> list[int]:
+        """The periods that can hold aged rows: all, unless the table is split by the time column."""
         is_split = self.live.time_column == self.time_column
-        return self.pinned.folders_of(self.live.periods_between(datetime.min, self.cutoff) if is_split else None)
+        return self.live.periods(self.live.periods_between(datetime.min, self.cutoff) if is_split else None)
+
+    def _pinned_rows(self) -> DataFrame:
+        rows = self.live.read(self._affected(), with_partitions=True)
+        return rows.filter(F.col(WRITE) <= self.pinned).drop(PERIOD, WRITE)
+
+    def _is_aged(self) -> Column:
+        return is_aged(self.time_column, self.cutoff)
 
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        return split_aged(self.live.read_folders(self._affected(), self.pinned.schema), self.time_column, self.cutoff)
+    def _counts(self) -> list[Column]:
+        return [F.count_if(~self._is_aged()).alias("kept"), F.count_if(self._is_aged()).alias("aged")]
 
     def _archived(self) -> DataFrame:
-        return self.archive.read_folders(self.archive.version().folders_from(self.run_id), self.pinned.schema)
+        return self.archive.written(self.archive.commits.of_load(self.run_id))
 
     def _single_row(self) -> DataFrame:
         return self.live.spark.range(1, numPartitions=1).select()
@@ -167,11 +189,11 @@ class ArchiveRun:
     def _write_master_row(self, total: int | None) -> None:
         row = self._stamped(self._single_row()).withColumns({
             "time_column": F.lit(self.time_column),
-            "source_version": F.lit(self.pinned.number),
+            "source_version": F.lit(self.pinned),
             "filter_text": F.lit(f"{self.time_column} < '{self.cutoff}' | RunId={self.run_id}"),
             "row_count": F.lit(total).cast("long"),
         })
-        self.audit.master.replace_load(row, self.run_id)
+        self.audit.master.upsert(row, ["run_id"])
 
 
 def archive_rows(
@@ -182,8 +204,7 @@ def archive_rows(
     Rows without a time stay. If an earlier run was stopped, this finishes that run instead.
     """
     run = ArchiveRun.open(live, archive, audit, time_column, as_of, months)
-    run.copy()
-    run.remove()
+    run.remove(run.copy())
     return run.close()
 
 

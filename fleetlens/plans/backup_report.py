@@ -11,6 +11,7 @@ from fleetlens.functions.text import concat
 from fleetlens.operators import backups
 from fleetlens.operators.documents import Section, html_documents, section_parts
 from fleetlens.plans.report_store import ReportStore
+from fleetlens.plans.upkeep import MOST_WRITES, compact
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
@@ -22,7 +23,8 @@ def refresh_backup_tasks(exports: Exports, output: str, as_of: datetime) -> Data
     """
     exports.require("admin_log")
     tasks = Table(exports.spark, f"{output}/tasks")
-    tasks.upsert(backups.backup_tasks(exports["admin_log"], as_of), ["server"])
+    tasks.upsert(backups.backup_tasks(exports.latest("admin_log", as_of), as_of), ["server"])
+    compact(tasks, most_writes=MOST_WRITES)
     return tasks.read()
 
 
@@ -34,10 +36,9 @@ def run_backup_report(exports: Exports, output: str, as_of: datetime) -> DataFra
     exports.require("session_captures", "plan_cache", "server_databases")
     tasks = refresh_backup_tasks(exports, output, as_of)
     store = ReportStore(exports.spark, output, as_of)
-    databases = exports["server_databases"]
-    progress = store.publish(
-        "running_backups", backups.backup_progress(exports["session_captures"], exports["plan_cache"], databases, as_of)
-    )
+    captures, databases = exports.latest("session_captures", as_of), exports["server_databases"]
+    running = backups.backup_progress(captures, exports["plan_cache"], databases, as_of)
+    progress = store.publish("running_backups", running)
     sections = {
         Section("running_backups", "Running backups", ["session_id"], when_empty="No backup is running."): progress,
         Section("tasks", "Backup tasks", ["task_id", "row_id"], columns=tasks.drop("row_id", "server").columns): tasks,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import moment
 from fleetlens.operators import capacity, hosts, jobs, sketches, waits
 from fleetlens.operators.keyed import CAPTURE
-from fleetlens.plans.wait_log import wait_changes
+from fleetlens.plans.wait_log import log_batch, update_top_waits
 from fleetlens.sources.arrivals import unseen_rows
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
@@ -24,7 +24,8 @@ from fleetlens.sources.table import Table
 def append_capture(rows: DataFrame, history: str, captured_at: datetime) -> DataFrame:
     """Stamp any per-server rows with a capture time and add them to a history table, once per server."""
     table = Table(rows.sparkSession, history, "captured_at")
-    table.append_new(rows.withColumn("captured_at", moment(captured_at)), CAPTURE, {table.period_of(captured_at)})
+    stamped = rows.withColumn("captured_at", moment(captured_at))
+    table.append(table.unstored(stamped, CAPTURE, {table.period_of(captured_at)}))
     return table.read()
 
 
@@ -40,15 +41,10 @@ def collect_waits(
     A run reads only the files that earlier runs have not finished. A late capture is put in its place and
     the one after it is corrected, so the history does not depend on the order of arrival.
     """
-    exports.require("wait_stats")
     history = Table(exports.spark, f"{output}/top_waits", "captured_at")
     seen = Table(exports.spark, f"{output}/wait_files")
-    with (
-        unseen_rows(exports, "wait_stats", seen, _due("captured_at", until)) as rows,
-        wait_changes(waits.without_types(rows, ignore), output) as changes,
-    ):
-        top = waits.top_waits(changes.whole_captures(), cutoff_pct, ignore)
-        history.upsert(top, CAPTURE, replacing=changes.captures())
+    with unseen_rows(exports, "wait_stats", seen, _due("captured_at", until)) as rows:
+        update_top_waits(log_batch(waits.without_types(rows, ignore), output), history, cutoff_pct, ignore)
     return history.read()
 
 
@@ -61,7 +57,6 @@ def collect_counter(
     until: datetime | None = None,
 ) -> DataFrame:
     """Append one performance counter of new polls, optionally only of those received by `until`, to table `samples`."""
-    exports.require("host_polls")
     history = Table(exports.spark, f"{output}/samples", "captured_at")
     counter_id = zlib.crc32(f"{object_name}/{counter_name}".encode())
     seen = Table(exports.spark, f"{output}/poll_files_{counter_id:08x}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.times import hour_start
 from fleetlens.operators.hosts import SERVER_HOUR, total_cpu
 from fleetlens.operators.keyed import CAPTURE
+from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
@@ -46,13 +47,9 @@ def merge_cpu_rollup(exports: Exports, output: str, day: date) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
     )
-
-    def merge(stored: DataFrame, hours: DataFrame) -> DataFrame:
-        other_loads = _loads(stored).filter(F.col("received_on") != F.lit(day))
-        return _hours(other_loads.unionByName(_loads(hours)))
-
-    rollup = Table(exports.spark, f"{output}/hourly_cpu", "hour_start")
-    rollup.upsert(_hours(load), SERVER_HOUR, merge=merge)
+    rollup, load = Table(exports.spark, f"{output}/hourly_cpu", "hour_start"), materialize(load)
+    other_loads = _loads(rollup.matching(_hours(load), SERVER_HOUR)).filter(F.col("received_on") != F.lit(day))
+    rollup.upsert(_hours(other_loads.unionByName(load)), SERVER_HOUR)
     return rollup.read().drop("loads")
 
 

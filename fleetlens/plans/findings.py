@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
 from fleetlens.operators.documents import RED, Section
-from fleetlens.plans.health_report import HealthSources, health_sections
+from fleetlens.plans.health_report import HealthSources, health_sections, require_inputs
 from fleetlens.session import run_together
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import UNDATED, Table
@@ -52,18 +52,17 @@ def update_findings(exports: Exports, output: str, as_of: datetime) -> DataFrame
     Repeating the last check changes nothing, and an earlier one is refused.
     """
     ledger = Table(exports.spark, f"{output}/ledger", "cleared_at", grain="month")
-    current = ledger.version()
-    last_check = datetime.fromisoformat(current.last_load) if current.last_load else datetime.min
+    last_check = datetime.fromisoformat(load) if (load := ledger.commits.last().load) else datetime.min
     if as_of < last_check:
         raise ValueError(f"{ledger.path} already holds the later check of {last_check}")
     if as_of == last_check:
         return ledger.read()
 
-    exports.require(*INPUTS)
-    now, still_open = moment(as_of), current.folders_of({UNDATED})
+    require_inputs(exports, INPUTS, as_of)
+    now = moment(as_of)
     found = health_findings(exports, as_of).withColumns({"first_seen_at": now, "last_seen_at": now, "checks": F.lit(1)})
     updated = (
-        found.union(ledger.read_folders(still_open, found.schema))
+        (found.union(ledger.read({UNDATED}).select(*found.columns)) if ledger.exists() else found)
         .groupBy(*FINDING)
         .agg(
             F.min("first_seen_at").alias("first_seen_at"),
@@ -72,5 +71,5 @@ def update_findings(exports: Exports, output: str, as_of: datetime) -> DataFrame
         )
         .withColumn("cleared_at", F.when(F.col("last_seen_at") < now, now))
     )
-    ledger.publish(current, ledger.stage(updated), still_open, updated.schema, as_of.isoformat())
+    ledger.replace(updated, {UNDATED}, as_of.isoformat())
     return ledger.read()

@@ -17,6 +17,7 @@ from fleetlens.functions.times import moment, within
 from fleetlens.operators import backups, capacity, hosts, jobs, logs, replication, slow_queries, waits
 from fleetlens.operators.documents import RED, YELLOW, Section, html_documents, section_parts
 from fleetlens.plans.collectors import collect_counter, collect_waits
+from fleetlens.plans.raw_files import stored_drive_usage
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.session import materialize, run_together
 from fleetlens.sources.exports import Exports
@@ -26,6 +27,7 @@ INPUTS = (
     "fleet_servers", "server_databases", "host_polls", "log_lines", "storage_snapshots",
     "admin_log", "agent_jobs", "job_history", "wait_stats", "slow_queries",
 )
+WINDOWED_INPUTS = ("host_polls", "wait_stats", "slow_queries")
 OPTIONAL_SECTIONS = ("replica_status", "log_shipping_status", "mirroring_status", "error_log_summary")
 HISTORY_SECTIONS = ("hourly_wait_health", "ple_summary")
 
@@ -63,17 +65,19 @@ class HealthSources:
     """What computes each section's rows, all for the same `as_of`.
 
     With `histories`, the output folder of the wait and counter collectors, waits and page life expectancy come
-    from there and not from the exports.
+    from there and not from the exports. With `drives`, that of `load_drive_files`, so does the drive section.
     """
 
     exports: Exports
     as_of: datetime
     histories: str | None = None
+    drives: str | None = None
 
     def __post_init__(self) -> None:
         self._export = cache(self.exports.__getitem__)
+        self._latest = partial(self.exports.latest, as_of=self.as_of)
         self._metrics = _once(lambda: hosts.recent_metrics(self._export("host_polls"), self.as_of))
-        self._files = _once(lambda: capacity.mounted_files(self._export("storage_snapshots"), self.as_of))
+        self._files = _once(lambda: capacity.mounted_files(self._latest("storage_snapshots"), self.as_of))
 
     def rows_of(self, section: str) -> DataFrame:
         export, as_of, primary = self._export, self.as_of, F.col("primary_server")
@@ -86,7 +90,7 @@ class HealthSources:
             "service_uptime": lambda: hosts.service_uptime(servers, as_of),
             "cpu_summary": lambda: hosts.summarize_cpu(self._metrics(), servers),
             "ple_summary": lambda: hosts.summarize_ple(self._ple_samples(), servers),
-            "drive_usage": lambda: capacity.drive_usage(export("log_lines"), as_of),
+            "drive_usage": self._drive_usage,
             "temp_file_usage": lambda: capacity.usage_of_temp_files(self._files()),
             "user_file_usage": lambda: capacity.usage_of_user_files(self._files(), databases()),
             "backup_freshness": lambda: backups.backup_freshness(databases(), export("admin_log"), as_of),
@@ -99,6 +103,11 @@ class HealthSources:
         }
         return sources[section]()
 
+    def _drive_usage(self) -> DataFrame:
+        if self.drives is None:
+            return capacity.drive_usage(self._latest("log_lines"), self.as_of)
+        return stored_drive_usage(self.exports.spark, self.drives, self.as_of)
+
     def _ple_samples(self) -> DataFrame:
         if self.histories is None:
             return self._metrics()
@@ -126,6 +135,12 @@ def _once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     return get
 
 
+def require_inputs(exports: Exports, names: Collection[str], as_of: datetime) -> None:
+    """Check the columns of the exports, and of those that are read by time window only in the last two days."""
+    exports.require(*(name for name in names if name not in WINDOWED_INPUTS))
+    exports.require(*(name for name in names if name in WINDOWED_INPUTS), between=(as_of - timedelta(days=2), as_of))
+
+
 def run_daily_cycle(exports: Exports, histories: str, output: str, as_of: datetime) -> None:
     """Collect waits and page life expectancy up to `as_of`, then report on both from the histories alone.
 
@@ -139,16 +154,22 @@ def run_daily_cycle(exports: Exports, histories: str, output: str, as_of: dateti
 
 
 def run_health_report(
-    exports: Exports, output: str, as_of: datetime, extra: Collection[str] = (), histories: str | None = None
+    exports: Exports,
+    output: str,
+    as_of: datetime,
+    extra: Collection[str] = (),
+    histories: str | None = None,
+    drives: str | None = None,
 ) -> DataFrame:
     """Run the morning health check for the whole fleet.
 
     Writes a table per section, the rendered `sections`, which it returns, and the finished `documents`.
-    `extra` adds any of `OPTIONAL_SECTIONS`, and `histories` is as in `HealthSources`. A rerun for the same
+    `extra` adds any of `OPTIONAL_SECTIONS`; `histories` and `drives` are as in `HealthSources`. A rerun for the same
     `as_of` replaces that run's rows.
     """
-    exports.require(*(name for name in INPUTS if name != "wait_stats" or histories is None))
-    store, sources = ReportStore(exports.spark, output, as_of), HealthSources(exports, as_of, histories)
+    is_unread = {"wait_stats": histories, "log_lines": drives and "error_log_summary" not in extra}
+    require_inputs(exports, [name for name in INPUTS if not is_unread.get(name)], as_of)
+    store, sources = ReportStore(exports.spark, output, as_of), HealthSources(exports, as_of, histories, drives)
     sections = [each for each in health_sections() if each.name not in OPTIONAL_SECTIONS or each.name in extra]
     stored = run_together(exports.spark, lambda each: store.publish(each.name, sources.rows_of(each.name)), sections)
 

@@ -1,39 +1,88 @@
-"""Copying arriving exports into the date partitions that let time windows skip the rest of the history."""
+"""Copying arriving exports into a layout in which jobs skip most of a long history.
+
+Date partitions let a time window open only its own days. An index of captures does the same for each server's latest
+capture. Sessions are also bucketed by their key, so that removing copies and joining blocking pairs shuffle none.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import logs
-from fleetlens.sources.exports import Exports
-from fleetlens.sources.schemas import ROW_DATE
-from fleetlens.streaming.batches import trigger
+from fleetlens.session import task_count
+from fleetlens.sources.arrivals import unseen_rows
+from fleetlens.sources.exports import BATCH_BYTES, BUCKET_KEYS, Exports
+from fleetlens.sources.schemas import ROW_DATE, SNAPSHOT_ROWS
+from fleetlens.sources.table import Table
+from fleetlens.streaming.batches import start, trigger
 
-DATED_EXPORTS = ("wait_stats", "host_polls", "slow_queries", "log_lines", "admin_log")
+DATED_EXPORTS = (
+    "wait_stats", "host_polls", "slow_queries", "log_lines", "admin_log", "storage_snapshots", "session_captures",
+)
 
 
 def row_date(name: str, time_format: str = logs.EVENT_TIME_FORMAT) -> Column:
-    """The date of the time that windows ask about: when the thing happened, not when it was exported."""
-    in_log = F.when(F.col("log_name") == "event", logs.event_time(time_format)).otherwise(F.col("logged_at"))
+    """The date of the time that jobs ask about: when the thing happened or, for a snapshot, when it was taken."""
     own_times = {
-        "wait_stats": F.col("captured_at"),
-        "host_polls": F.col("captured_at"),
         "slow_queries": F.col("logged_at"),
-        "log_lines": F.coalesce(in_log, "captured_at"),
-        "admin_log": F.coalesce("started_at", "captured_at"),
+        "log_lines": F.when(F.col("log_name") == "event", logs.event_time(time_format)).otherwise(F.col("logged_at")),
+        "admin_log": F.col("started_at"),
     }
-    return own_times[name].cast("date")
+    at = own_times.get(name, F.col("captured_at"))
+    if name in SNAPSHOT_ROWS:
+        at = F.coalesce(F.when(~F.expr(SNAPSHOT_ROWS[name]), at), "captured_at")
+    return at.cast("date")
 
 
 def partition_export(
-    exports: Exports, name: str, output: str, every: timedelta | None = None, time_format: str = logs.EVENT_TIME_FORMAT
+    exports: Exports,
+    name: str,
+    output: str,
+    every: timedelta | None = None,
+    time_format: str = logs.EVENT_TIME_FORMAT,
+    batch_bytes: int = BATCH_BYTES,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Copy each file of an export's subfolder exactly once into the exports folder `output`, split by `row_date`."""
-    exports.require(name)
-    dated = exports.stream(name).withColumn(ROW_DATE, row_date(name, time_format))
-    writer = dated.writeStream.option("checkpointLocation", f"{output}/_progress/{name}").trigger(**trigger(every))
-    return writer.start(Exports(exports.spark, output).path(name), "parquet", partitionBy=ROW_DATE)
+    """Copy each file of an export's subfolder into the exports folder `output`, split by `row_date`.
+
+    Sessions go into `buckets`, by default as many as there are shuffle partitions; the first run fixes their number.
+    A stop may copy some of them twice, which no operator minds. The other exports are copied exactly once.
+    """
+    copy = Exports(exports.spark, output)
+    with unseen_rows(exports, name, Table(exports.spark, f"{output}/_checked/{name}")):
+        dated = exports.stream(name, batch_bytes).withColumn(ROW_DATE, row_date(name, time_format))
+    writer = dated.writeStream.option("checkpointLocation", copy.progress_path(name)).trigger(**trigger(every))
+    if name not in BUCKET_KEYS:
+        return writer.start(copy.path(name), "parquet", partitionBy=ROW_DATE)
+
+    buckets = copy.declare_buckets(name, buckets or task_count(dated))
+    table = copy.bucketed_table(name)
+
+    def step(batch: DataFrame, _: int) -> None:
+        in_order = batch.select(*batch.sparkSession.table(table).columns)
+        in_order.repartition(buckets, *BUCKET_KEYS[name]).write.insertInto(table)
+
+    return writer.foreachBatch(step).start()
+
+
+def index_captures(
+    exports: Exports, name: str, every: timedelta | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
+    """Note for `Exports.latest` on which days each server has a snapshot in a partitioned export, and from what time.
+
+    The index gains a row only for a server's first capture of a day, or for a late one that precedes it.
+    """
+
+    def step(batch: DataFrame, _: int) -> None:
+        index = Exports(batch.sparkSession, exports.folder).capture_index(name)
+        firsts = batch.groupBy("server", ROW_DATE).agg(F.min("captured_at").alias("first_at"))
+        stored = index.matching(firsts, ["server", ROW_DATE])
+        earliest = firsts.unionByName(stored).groupBy("server", ROW_DATE).agg(F.min("first_at").alias("first_at"))
+        index.append(earliest.subtract(stored))
+
+    captures = exports.stream(name, batch_bytes).filter(SNAPSHOT_ROWS[name]).select("server", "captured_at", ROW_DATE)
+    return start(captures, exports.index_path(name), step, every, compacting=["days"])

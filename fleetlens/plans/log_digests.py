@@ -5,7 +5,7 @@ Each job keeps one run per clock hour in table `documents`, so a rerun replaces
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,12 @@ from fleetlens.operators.windows import recent
 from fleetlens.plans.report_store import ReportStore
 from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
+from fleetlens.sources.table import Table
 
 
 def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
     """Digest the last hour's error-log entries as XML."""
-    exports.require("fleet_servers", "log_lines")
+    exports.require("fleet_servers", "log_lines", between=_hour_to(as_of))
     exported = recent(exports["log_lines"], "logged_at", as_of, hours=1)
     lines = digests.error_xml_lines(logs.error_entries(exported))
     parts = digests.digest_parts(lines, exports["fleet_servers"], digests.ERROR_DIGEST, sized_like=exported)
@@ -28,19 +29,26 @@ def run_error_digest(exports: Exports, output: str, as_of: datetime) -> DataFram
 
 
 def run_event_digest(
-    exports: Exports, output: str, as_of: datetime, time_format: str = logs.EVENT_TIME_FORMAT
+    exports: Exports, output: str, as_of: datetime, time_format: str = logs.EVENT_TIME_FORMAT, events: str | None = None
 ) -> DataFrame:
     """Digest the last hour's database-related system events as text.
 
+    With `events`, the output folder of `load_event_files`, they come from that history and not from the exports.
     Table `unparsed_lines` counts, per server, the lines exported in that hour that could not be read.
     """
-    exports.require("fleet_servers", "log_lines")
+    exports.require("fleet_servers", *([] if events else ["log_lines"]), between=_hour_to(as_of))
     is_unparsed = F.col("verdict").isin("malformed", "bad_time") & within("captured_at", as_of, hours=1)
-    parsed = logs.parse_event_log(logs.event_lines_of_window(exports["log_lines"], as_of, 1, time_format), time_format)
-    parsed = materialize(parsed.filter(within("event_at", as_of, hours=1) | is_unparsed).drop("line_text"))
+    if events:
+        tables = (Table(exports.spark, f"{events}/{name}") for name in ("events", "quarantine"))
+        parsed, rejected = (table.read(table.periods_between(*_hour_to(as_of))) for table in tables)
+        rejected = rejected.withColumn("line_no", F.struct("file_name", "file_line"))
+    else:
+        exported = logs.event_lines_of_window(exports["log_lines"], as_of, 1, time_format)
+        judged = logs.parse_event_log(exported, time_format).filter(within("event_at", as_of, hours=1) | is_unparsed)
+        parsed = rejected = materialize(judged.drop("line_text"))
     lines = digests.event_text_lines(logs.recent_events(parsed, as_of))
     unparsed = (
-        parsed.filter(is_unparsed)
+        rejected.filter(is_unparsed)
         .groupBy("server", "verdict")
         .agg(F.count_distinct("captured_at", "line_no").alias("line_count"))
     )
@@ -58,3 +66,7 @@ def run_job_digest(exports: Exports, output: str, as_of: datetime) -> DataFrame:
     lines = digests.job_json_lines(jobs.job_step_log(history, exports["agent_jobs"], as_of))
     parts = digests.digest_parts(lines, exports["fleet_servers"], digests.JOB_DIGEST, sized_like=exported)
     return ReportStore(exports.spark, output, as_of, grain="hour").publish("documents", parts)
+
+
+def _hour_to(as_of: datetime) -> tuple[datetime, datetime]:
+    return as_of - timedelta(hours=1), as_of

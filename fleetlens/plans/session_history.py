@@ -12,6 +12,8 @@ from fleetlens.functions.times import moment
 from fleetlens.operators.retention import expiry_cutoff
 from fleetlens.operators.sessions import SESSION
 from fleetlens.operators.snapshot import SnapshotOptions, last_logged_states, session_snapshot
+from fleetlens.operators.windows import on_dates
+from fleetlens.plans.upkeep import writes_per_period
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import UNDATED, Table
 
@@ -29,27 +31,30 @@ def expire_history(
     """Remove the rows from before midnight of `as_of` less `days`, of all servers or only the given ones.
 
     Without `servers` whole days leave the table and no row is read. Otherwise only those days are rewritten.
+    Their old folders are then among the table's `spent_folders`.
     """
     if history.time_column is None or history.grain in ("year", "month"):
         raise ValueError(f"{history.path} must be split by day or finer to expire by days")
-    current = history.version()
-    expired = current.folders_of(range(UNDATED + 1, history.period_of(expiry_cutoff(as_of, days))))
-    if not expired:
+    kept_since = history.period_of(expiry_cutoff(as_of, days))
+    if not (expired := {period for period in writes_per_period(history) if UNDATED < period < kept_since}):
         return
-    rows = history.read_folders(expired, current.schema)
     if servers is None:
-        survivors = []
+        survivors = history.read(set())
     elif isinstance(servers, DataFrame):
-        survivors = history.stage(rows.join(servers, "server", "left_anti"))
+        survivors = history.read(expired).join(servers, "server", "left_anti")
     else:
-        survivors = history.stage(rows.filter(~F.col("server").isin(list(servers))))
-    history.publish(current, survivors, expired, current.schema)
+        survivors = history.read(expired).filter(~F.col("server").isin(list(servers)))
+    history.replace(survivors, expired)
 
 
 def retained(sessions: DataFrame, as_of: datetime, days: int | None) -> DataFrame:
     """The rows captured by `as_of` that would not expire at once."""
-    taken = sessions.filter(F.col("captured_at") <= moment(as_of))
-    return taken if days is None else taken.filter(F.col("captured_at") >= moment(expiry_cutoff(as_of, days)))
+    window = retention_window(as_of, days)
+    return on_dates(sessions, *window).filter(F.col("captured_at").between(*map(moment, window)))
+
+
+def retention_window(as_of: datetime, days: int | None) -> tuple[datetime, datetime]:
+    return datetime.min if days is None else expiry_cutoff(as_of, days), as_of
 
 
 def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int | None = RETENTION_DAYS) -> None:
@@ -58,7 +63,7 @@ def log_sessions(sessions: DataFrame, history: Table, as_of: datetime, days: int
     `sessions` may have more columns than before; the rows of earlier runs read null there. With
     `days` None nothing expires.
     """
-    periods = history.periods_between(datetime.min if days is None else expiry_cutoff(as_of, days), as_of)
+    periods = history.periods_between(*retention_window(as_of, days))
     history.append_new(retained(sessions, as_of, days).withColumn("logged_at", moment(as_of)), SESSION, periods)
     if days is not None:
         expire_history(history, as_of, days)
@@ -72,7 +77,7 @@ def run_session_snapshot(
     days: int | None = RETENTION_DAYS,
 ) -> DataFrame:
     """Take the snapshot of the retained captures, log it to table `sessions`, and return that table."""
-    exports.require(*SNAPSHOT_INPUTS)
+    exports.require(*SNAPSHOT_INPUTS, between=retention_window(as_of, days))
     captures, *lookups = (exports[name] for name in SNAPSHOT_INPUTS)
     history = open_history(exports, output)
     log_sessions(session_snapshot(retained(captures, as_of, days), *lookups, options), history, as_of, days)

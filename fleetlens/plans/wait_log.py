@@ -1,10 +1,12 @@
-"""Turning wait captures into intervals as they arrive, in any order and however often."""
+"""A table of wait intervals that takes captures in any order and however often, and the tables that follow it.
+
+A row in time order needs only its series' last counters, and is appended. Only a row at or before those is held against
+the stored ones, which tells a copy from a late row and finds the interval that a late row splits.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,70 +15,70 @@ from pyspark.sql import functions as F
 from fleetlens.functions.logic import holds
 from fleetlens.operators import waits
 from fleetlens.operators.keyed import CAPTURE, attach
-from fleetlens.operators.waits import COUNTERS, SERIES
+from fleetlens.operators.waits import COUNTERS, READING, SERIES
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table
 
-READING = [*SERIES, "captured_at"]
+
+def stored_form(paired: DataFrame) -> DataFrame:
+    """The intervals of rows with `previous_` columns, each with its own `cumulative` counters."""
+    return waits.subtract_previous(paired, F.struct(*COUNTERS).alias("cumulative"))
 
 
-@dataclass(frozen=True)
-class WaitChanges:
-    """The readings that are new or have a new predecessor, and the others that are stored in their periods."""
+def log_intervals(intervals: Table, paired: DataFrame, past: DataFrame, load: str | None = None) -> None:
+    """Append the `paired` rows, and put those of the `past` rows in their place that are no copies."""
+    if intervals.exists() and (periods := intervals.periods_of(past)):
+        late = materialize(intervals.unstored(past.select(*READING, *COUNTERS), READING, periods))
+        if (earliest := late.agg(F.min("captured_at")).first()[0]) is not None:
+            changed = stored_form(paired).unionByName(_corrections(intervals, late, earliest))
+            return intervals.upsert(changed, READING, load=load)
+    intervals.append(stored_form(paired), load)
 
-    changed: DataFrame
-    stored: DataFrame | None
 
-    def intervals(self) -> DataFrame:
-        return waits.subtract_previous(self.changed)
+def log_batch(wait_stats: DataFrame, output: str) -> Table:
+    """Add rows to table `intervals` in a batch job, which keeps each series' last counters in table `counters`."""
+    spark, rows = wait_stats.sparkSession, wait_stats.select(*READING, *COUNTERS)
+    intervals, counters = Table(spark, f"{output}/intervals", "captured_at"), Table(spark, f"{output}/counters")
+    if not intervals.exists():
+        intervals.append(stored_form(waits.with_previous(rows)))
+        return intervals
 
-    def captures(self) -> DataFrame:
-        return self.changed.select(*CAPTURE).distinct()
+    unseen, mark = unseen_intervals(intervals, counters)
+    known = _readings(unseen).unionByName(counters.read()) if counters.exists() else _readings(unseen)
+    counters.replace(waits.latest_counters(known), load=mark)
+    latest, is_past = counters.read(), holds(F.col("captured_at") <= F.col("stored_at"))
+    marked = materialize(rows.join(latest.select(*SERIES, F.col("captured_at").alias("stored_at")), SERIES, "left"))
+    log_intervals(intervals, waits.with_previous(marked.filter(~is_past), latest), marked.filter(is_past))
+    return intervals
 
-    def whole_captures(self) -> DataFrame:
-        """All intervals of the `captures`, since one changed wait changes every share of the total."""
-        if self.stored is None:
-            return self.intervals()
-        others = attach(self.stored, self.captures(), CAPTURE, "left_semi").join(self.changed, READING, "left_anti")
-        return waits.subtract_previous(self.changed.unionByName(others))
 
+def unseen_intervals(intervals: Table, follower: Table) -> tuple[DataFrame, str]:
+    """The intervals that were written since `follower` last took any, and the load id with which it takes these."""
+    last, taken = intervals.commits.last(), int(follower.commits.last().load or 0)
+    numbers = set(range(taken + 1, last.number + 1)).difference(last.stopped)
+    is_compacted = taken < max(last.replaced.values(), default=0)
+    return intervals.read() if is_compacted or not taken else intervals.written(numbers), str(last.number)
 
-@contextmanager
-def wait_changes(wait_stats: DataFrame, output: str) -> Iterator[WaitChanges]:
-    """What the arriving rows change. They count as taken only when the block succeeds, so a stop repeats them.
 
-    Table `counters` holds each series' last reading, which is all that rows in time order need. Table `readings`
-    holds every reading with its predecessor. It tells a late row from a copy, and which interval that row splits.
-    """
-    spark, rows = wait_stats.sparkSession, wait_stats.select(*READING, *COUNTERS)
-    readings, counters = Table(spark, f"{output}/readings", "captured_at"), Table(spark, f"{output}/counters")
-    latest = counters.read() if counters.exists() else None
-    paired = waits.with_previous(rows) if latest is None else _paired_with_stored(rows, readings, latest)
-
-    base, staged = readings.version(), readings.stage(paired)
-    changed = readings.read_folders(staged, paired.schema)
-    nearby = base.folders_of({folder.period for folder in staged})
-    yield WaitChanges(changed, readings.read_folders(nearby, paired.schema) if nearby else None)
-
-    readings.upsert_staged(staged, paired.schema, READING)
-    known = changed.select(*rows.columns)
-    counters.replace(waits.latest_counters(known if latest is None else known.unionByName(latest)))
-
-
-def _paired_with_stored(rows: DataFrame, readings: Table, latest: DataFrame) -> DataFrame:
-    marks = latest.select(*SERIES, F.col("captured_at").alias("stored_at"))
-    marked, is_past = materialize(rows.join(marks, SERIES, "left")), holds(F.col("captured_at") <= F.col("stored_at"))
-    paired, past = waits.with_previous(marked.filter(~is_past), latest), marked.filter(is_past).select(*rows.columns)
-    if not (periods := readings.periods_of(past)):
-        return paired
-    late = materialize(past.join(readings.read(periods), READING, "left_anti"))
-    if (earliest := late.agg(F.min("captured_at")).first()[0]) is None:
-        return paired
-
-    # The reading after a late row knows the one before it, however long ago that was.
-    since = readings.read(readings.periods_between(earliest, datetime.max))
+def update_top_waits(
+    intervals: Table, history: Table, cutoff_pct: float = waits.CUTOFF_PCT, ignore: Collection[str] = waits.BENIGN_WAITS
+) -> None:
+    """Rank the captures with a new or corrected interval again, since one changed wait changes every share."""
+    unseen, mark = unseen_intervals(intervals, history)
+    captures = intervals.matching(unseen, CAPTURE) if history.exists() else unseen
+    history.upsert(waits.top_waits(captures, cutoff_pct, ignore), CAPTURE, removing=unseen, load=mark)
+
+
+def _readings(stored: DataFrame) -> DataFrame:
+    return stored.select(*READING, "cumulative.*")
+
+
+def _corrections(intervals: Table, late: DataFrame, earliest: datetime) -> DataFrame:
+    """The intervals of the `late` rows and of the rows after them."""
+    since = intervals.read(intervals.periods_between(earliest, datetime.max))
     stored = materialize(attach(since, late.select(*SERIES).distinct(), SERIES, "left_semi"))
-    before = stored.select(*SERIES, *(F.col(f"previous_{name}").alias(name) for name in ["captured_at", *COUNTERS]))
-    before = before.dropna(subset="captured_at").join(stored, READING, "left_anti")
-    repaired = waits.with_previous(late.unionByName(stored.select(*rows.columns)), before)
-    return paired.unionByName(repaired.subtract(stored.select(*repaired.columns)))
+    # The first stored row of a series knows the time of the one before it, however long ago that was.
+    previous = stored.select(*SERIES, F.col("previous_at").alias("captured_at")).dropna()
+    before = intervals.matching(previous.join(stored, READING, "left_anti"), READING)
+    repaired = stored_form(waits.with_previous(late.unionByName(_readings(stored)), _readings(before)))
+    return repaired.subtract(stored.select(*repaired.columns))

@@ -20,7 +20,7 @@ from fleetlens.sources.exports import Exports
 
 def drive_usage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Capacity and fill of every drive in the latest listings."""
-    return capacity.drive_usage(Exports(spark, folder)["log_lines"], as_of)
+    return capacity.drive_usage(Exports(spark, folder).latest("log_lines", as_of), as_of)
 
 
 def low_disk_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -30,20 +30,20 @@ def low_disk_alert(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def temp_file_usage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How full each temporary-database file is."""
-    return capacity.temp_file_usage(Exports(spark, folder)["storage_snapshots"], as_of)
+    return capacity.temp_file_usage(Exports(spark, folder).latest("storage_snapshots", as_of), as_of)
 
 
 def user_file_usage(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """How full each file of the online user databases is."""
     exports = Exports(spark, folder)
-    return capacity.user_file_usage(exports["storage_snapshots"], exports["server_databases"], as_of)
+    return capacity.user_file_usage(exports.latest("storage_snapshots", as_of), exports["server_databases"], as_of)
 
 
 def shrink_candidates(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, free_pct: float = capacity.SHRINK_FREE_PCT
 ) -> DataFrame:
     """The files with more free space than the target, and what shrinking would reclaim."""
-    return capacity.shrink_candidates(Exports(spark, folder)["storage_snapshots"], as_of, free_pct)
+    return capacity.shrink_candidates(Exports(spark, folder).latest("storage_snapshots", as_of), as_of, free_pct)
 
 
 def file_shrink_audit(spark: SparkSession, folder: str) -> DataFrame:

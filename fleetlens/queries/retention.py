@@ -1,15 +1,20 @@
-"""What to archive, and what was archived."""
+"""What is kept, what to archive, and what was archived."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.times import moment
 from fleetlens.operators import catalog, growth
 from fleetlens.plans.archival import run_archival_report
+from fleetlens.plans.database import update_database
 from fleetlens.queries.defaults import AS_OF, REPORT_DAY
-from fleetlens.session import work_folder
+from fleetlens.scratch import OwnFolder
+from fleetlens.session import materialize, work_folder
 from fleetlens.sources.exports import Exports
 
 
@@ -32,3 +37,15 @@ def archive_candidates(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 def post_archival_report(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
     """One day's archive runs per server."""
     return run_archival_report(Exports(spark, folder), work_folder(spark, "archival-report"), day)
+
+
+def monitoring_database(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What a new monitoring database shows and stores after each of three mornings, the last of which is run twice."""
+    exports, own, name = Exports(spark, folder), OwnFolder(spark, "database"), f"monitoring_{uuid.uuid4().hex}"
+    inventories = []
+    for days_ago, runs in [(2, 1), (1, 1), (0, 2)]:
+        run_time = as_of - timedelta(days=days_ago)
+        for _ in range(runs):
+            database = update_database(exports, own.path, run_time, name=name, reclaim=own.remove)
+        inventories.append(materialize(database.inventory().select(moment(run_time).alias("collected_at"), "*")))
+    return reduce(DataFrame.union, inventories)

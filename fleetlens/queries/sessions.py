@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import blocking, sessions, sketches, snapshot, statements
+from fleetlens.operators import blocking, sessions, sketches, snapshot, statements, workload
 from fleetlens.operators.sessions import SESSION, distinct_sessions
 from fleetlens.plans.collectors import collect_caller_sketches
 from fleetlens.plans.session_history import log_sessions, open_history, review_sessions, run_session_snapshot
@@ -194,6 +194,18 @@ def top_statements(spark: SparkSession, folder: str) -> DataFrame:
     return statements.top_statements(_captures(spark, folder))
 
 
+def workload_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Who loads each server: hourly CPU and IO by database, login and application."""
+    exports = Exports(spark, folder)
+    return workload.hourly_use(exports["session_captures"], exports["server_databases"], exports["agent_jobs"])
+
+
+def plan_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The statements whose current plan takes over twice the CPU of another of their plans."""
+    exports = Exports(spark, folder)
+    return workload.plan_regressions(exports["session_captures"], exports["plan_cache"])
+
+
 def blocking_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Who blocks whom, one hop."""
     return blocking.blocking_pairs(_captures(spark, folder)).withColumn("sql_handle", F.hex("sql_handle"))

@@ -41,8 +41,27 @@ class Scratch:
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables that this object stored and that no later step reads."""
         for table in tables:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(table))
-            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(self._spark, self._paths.pop(table))
+
+    def clear(self) -> None:
+        self.drop(*self._paths)
+
+
+class OwnFolder:
+    """A new subfolder of `spark.checkpoint.dir`. This run makes all that is in it, and so may remove it."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self.path = spark, work_folder(spark, label)
+
+    def remove(self, folder: str) -> None:
+        if not folder.startswith(f"{self.path}/") or ".." in folder.removeprefix(self.path):
+            raise ValueError(f"{folder} is not inside {self.path}")
+        _remove(self._spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -80,6 +80,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observed_counts(observation: Observation) -> list[int] | None:
+    """What a finished action observed; nothing if Spark dropped that part of its plan for yielding no rows."""
+    return list(observation.get.values()) if observation._jo.getRow().length() else None
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes and without a job. It takes no filter or aggregate to shrink anything."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

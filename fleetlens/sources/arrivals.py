@@ -1,4 +1,4 @@
-"""Reading only the files of an export that a batch job has not finished yet."""
+"""Reading only the files of a folder that a batch job has not finished yet."""
 
 from __future__ import annotations
 
@@ -12,23 +12,43 @@ from fleetlens.session import materialize
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
 
-_FILE = ["file_path", "length", "modificationTime"]
+# So many new files are picked by name. Beyond that, all files from the oldest of them on are read.
+MOST_NAMED_FILES = 10_000
+
+
+class Arrivals:
+    """The files under `path` that are new or changed since they were entered in `seen`.
+
+    `is_wanted` is a filter on a scan of `path`, which Spark applies to its list of files before it opens any. It may
+    let older files through as well, unless it names the new ones, which are then in `names`.
+    """
+
+    def __init__(self, path: str, seen: Table) -> None:
+        files = seen.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        self._seen, self._files = seen, files.select("_metadata.file_path", "length", "modificationTime")
+        self.names, self.is_wanted = None, F.lit(True)
+        if not seen.exists():
+            return
+        self._files = materialize(self._files.join(seen.read(), self._files.columns, "left_anti"))
+        if len(names := [file.file_path for file in self._files.take(MOST_NAMED_FILES + 1)]) <= MOST_NAMED_FILES:
+            self.names, self.is_wanted = names, F.col("_metadata.file_path").isin(names)
+        else:
+            oldest = self._files.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+            self.is_wanted = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+
+    def finish(self, unfinished: DataFrame | None = None) -> None:
+        """Enter the files as seen, but for those whose `file_path` is `unfinished`."""
+        self._seen.append(self._files if unfinished is None else self._files.join(unfinished, "file_path", "left_anti"))
 
 
 @contextmanager
 def unseen_rows(exports: Exports, name: str, seen: Table, due: Column | None = None) -> Iterator[DataFrame]:
-    """The `due` rows of the files that are new or changed since they were entered in `seen`.
+    """The `due` rows of an export's `Arrivals`, whose columns are checked first.
 
-    They are entered when the block succeeds, except those that hold rows which are not due yet.
+    The files count as seen when the block succeeds, except those that hold rows which are not due yet.
     """
-    files = exports.spark.read.load(exports.path(name), "binaryFile")
-    listing = files.withColumn("file_path", F.col("_metadata.file_path")).select("path", *_FILE)
-    if seen.exists():
-        listing = materialize(listing.join(seen.read(), _FILE, "left_anti"))
-    # Spark keeps the list of a scan's files on this machine in any case.
-    rows = exports.read_files(name, [file.path for file in listing.collect()])
+    arrivals = Arrivals(exports.path(name), seen)
+    exports.require(name, files=arrivals.names)
+    rows = exports[name].filter(arrivals.is_wanted)
     yield rows if due is None else rows.filter(due)
-    if due is not None and rows.inputFiles():
-        unfinished = rows.filter(~due).select(F.col("_metadata.file_path")).distinct()
-        listing = listing.join(unfinished, "file_path", "left_anti")
-    seen.append(listing.select(*_FILE))
+    arrivals.finish(None if due is None else rows.filter(~due).select("_metadata.file_path").distinct())

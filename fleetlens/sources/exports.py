@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.times import moment
 from fleetlens.session import run_together
+from fleetlens.sources.catalog import run_statements, table_statements
 from fleetlens.sources.columns import differences, parquet_schema
 from fleetlens.sources.files import Files
 from fleetlens.sources.schemas import OPTIONAL_COLUMNS, ROW_DATE, SCHEMAS
+from fleetlens.sources.table import Table
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -21,6 +27,9 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
+BATCH_BYTES = 1 << 30
+BUCKET_KEYS = {"session_captures": ["server", "captured_at", "session_id"]}
+_BUCKETS_FILE = "_buckets"
 _READERS = 8
 
 
@@ -43,26 +52,83 @@ class Exports:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.read_files(name, [self.path(name)])
+    def progress_path(self, name: str) -> str:
+        return f"{self.folder}/_progress/{name}"
+
+    def index_path(self, name: str) -> str:
+        return f"{self.folder}/_captures/{name}"
 
-    def read_files(self, name: str, paths: list[str]) -> DataFrame:
-        return _declared(self.spark.read.load(paths, self.file_format, SCHEMAS[name], **self._options), name)
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in BUCKET_KEYS and self._files(name).exists(_BUCKETS_FILE):
+            return self.spark.table(self.bucketed_table(name))
+        reader = self.spark.read.options(**self._options)
+        return _declared(reader.load(self.path(name), self.file_format, self._schema(name)), name)
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The export as a stream of the files that land in its subfolder."""
-        reader = self.spark.readStream.options(**self._options, **options)
-        return _declared(reader.load(self.path(name), self.file_format, SCHEMAS[name]), name)
+    def latest(self, name: str, as_of: datetime) -> DataFrame:
+        """At least each server's last snapshot by `as_of`, however old that is.
 
-    def require(self, *names: str) -> None:
+        With a `capture_index`, a join with its days prunes all other partitions. In case it lags, the days from its
+        last one on are read as well.
+        """
+        index = self.capture_index(name)
+        if not index.exists() or (known_until := index.read().agg(F.max(ROW_DATE)).first()[0]) is None:
+            return self[name]
+        begun = index.read().filter(F.col("first_at") <= moment(as_of))
+        last_days = begun.groupBy("server").agg(F.max(ROW_DATE).alias(ROW_DATE)).select(ROW_DATE)
+        since = self.spark.range((as_of.date() - known_until).days + 1, numPartitions=1)
+        days = last_days.union(since.select(F.date_add(F.lit(known_until), F.col("id").cast("int"))))
+        # The calendar bounds the number of days.
+        return self[name].join(F.broadcast(days.distinct()), ROW_DATE, "left_semi")
+
+    def capture_index(self, name: str) -> Table:
+        """Per `server` and `row_date`, the time `first_at` from which it has a snapshot."""
+        return Table(self.spark, f"{self.index_path(name)}/days", ROW_DATE, "month")
+
+    def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The export as a stream of the files that land in its subfolder, oldest first.
+
+        A micro-batch takes files of `batch_bytes` in all, or a single larger one, so a backlog is worked off in steps.
+        """
+        limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+        reader = self.spark.readStream.options(**self._options, **limit)
+        return _declared(reader.load(self.path(name), self.file_format, self._schema(name)), name)
+
+    def declare_buckets(self, name: str, buckets: int) -> int:
+        """Mark a new export as bucketed by its `BUCKET_KEYS`. Returns the number of buckets that it has."""
+        files = self._files(name)
+        if files.partitions(ROW_DATE) and not files.exists(_BUCKETS_FILE):
+            raise ValueError(f"{self.path(name)} already holds files that are not in buckets")
+        return files.fixed_number(_BUCKETS_FILE, buckets)
+
+    def bucketed_table(self, name: str) -> str:
+        """Register a bucketed export, since Spark knows buckets only from its catalog, and return the table's name."""
+        files = self._files(name)
+        table = f"fleetlens_{name}_{hashlib.sha256(files.uri.encode()).hexdigest()[:16]}"
+        buckets = f"CLUSTERED BY ({', '.join(BUCKET_KEYS[name])}) INTO {int(files.read_text(_BUCKETS_FILE))} BUCKETS"
+        columns = f"{SCHEMAS[name]}, {ROW_DATE} date"
+        run_statements(self.spark, table_statements(table, columns, files, [ROW_DATE], buckets))
+        return table
+
+    def require(
+        self, *names: str, between: tuple[datetime, datetime] | None = None, files: Sequence[str] | None = None
+    ) -> None:
         """Fail if an export lacks a declared column at any depth, which Spark would silently read as null.
 
-        The footer or header of every file is checked, several at a time, so the cost grows with their number.
+        The footers or headers of all files are checked, or only of the given `files`, or only outside the date
+        partitions that a window `between` two times skips. Copies made by `plans.layout` were checked on their way in.
         JSON is not checked: there, leaving a member out is the usual way to write a null.
         """
-        if self.file_format == "json":
-            return
-        missing = dict(zip(names, run_together(self.spark, self._missing_columns, names)))
+        first, last = (str(at.date()) for at in between or (datetime.min, datetime.max))
+
+        def is_read(file: str) -> bool:
+            return all(first <= day <= last for day in re.findall(rf"/{ROW_DATE}=([\d-]+)/", file))
+
+        def missing_columns(name: str) -> list[str]:
+            found = self[name].inputFiles() if files is None else files
+            return self._missing_columns(name, sorted(filter(is_read, map(unquote, found))))
+
+        names = [name for name in names if self.file_format != "json" and not self._is_copy(name)]
+        missing = dict(zip(names, run_together(self.spark, missing_columns, names)))
         problems = [f"{self.path(name)} lacks {', '.join(columns)}" for name, columns in missing.items() if columns]
         if problems:
             raise MissingColumnError("; ".join(problems))
@@ -71,8 +137,17 @@ class Exports:
     def _options(self) -> dict[str, str]:
         return FORMAT_OPTIONS[self.file_format]
 
-    def _missing_columns(self, name: str) -> list[str]:
-        declared, files = StructType.fromDDL(SCHEMAS[name]), sorted(map(unquote, self[name].inputFiles()))
+    def _files(self, name: str) -> Files:
+        return Files(self.spark, self.path(name))
+
+    def _is_copy(self, name: str) -> bool:
+        return Files(self.spark, self.progress_path(name)).exists(".")
+
+    def _schema(self, name: str) -> str:
+        return f"{SCHEMAS[name]}, {ROW_DATE} date" if self._is_copy(name) else SCHEMAS[name]
+
+    def _missing_columns(self, name: str, files: list[str]) -> list[str]:
+        declared = StructType.fromDDL(SCHEMAS[name])
 
         def missing_from(share: list[str]) -> set[str]:
             found = ((file, path) for file in share for path in differences(declared, self._schema_of(file, declared)))

@@ -16,6 +16,10 @@ class Files:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._system.makeQualified(self._hadoop_path(self._root)).toString()
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self._root}/{name}")
 
@@ -23,7 +27,20 @@ class Files:
         return self._system.exists(self._path(name))
 
     def names_in(self, folder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        """What a folder holds; nothing if it is missing."""
+        statuses = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [status.getPath().getName() for status in statuses]
+
+    def partitions(self, column: str, folder: str = ".") -> list[str]:
+        """The values of the subfolders named `column=value`."""
+        return [name.partition("=")[2] for name in self.names_in(folder) if name.startswith(f"{column}=")]
+
+    def matching(self, pattern: str) -> list[str]:
+        paths = (status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+    def create_folder(self, name: str) -> None:
+        self._system.mkdirs(self._path(name))
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
@@ -42,3 +59,9 @@ class Files:
             stream.write(text.encode())
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self._root}/{name} was written by another job")
+
+    def fixed_number(self, name: str, first: int) -> int:
+        """The number in a file, which gets the `first` one asked for."""
+        if not self.exists(name):
+            self.create_text(name, str(first))
+        return int(self.read_text(name))

@@ -5,6 +5,14 @@ from __future__ import annotations
 # The optional partition column of an export: the date of each row's own time.
 ROW_DATE = "row_date"
 
+# The rows of which each capture is a server's whole state, so that reports need only the latest.
+SNAPSHOT_ROWS = {
+    "storage_snapshots": "true",
+    "session_captures": "true",
+    "log_lines": "log_name = 'drive'",
+    "admin_log": "kind = 'task'",
+}
+
 PLAN_STATISTICS = tuple(
     f"{extreme}_{measure}"
     for measure in ("dop", "grant_kb", "used_grant_kb", "ideal_grant_kb", "reserved_threads", "used_threads")

@@ -1,64 +1,29 @@
-"""Parquet tables that a job changes all at once or not at all.
+"""Output tables: partitioned Parquet that is only ever appended to.
 
-Overwriting Parquet in place loses rows when a job stops halfway, and cannot read the folder it
-writes. Here every write goes to a new folder under `data/`, and then one small file under
-`versions/` lists the folders that now make up the table. Nothing is deleted: `unused_folders`
-names what a storage policy may reclaim. A table has one writer at a time.
+Every write adds `row_period=<time>/row_write=<number>` partitions, and counts once its marker is there. No stored file
+is rewritten or removed. A changed row is appended again, and one SQL statement picks the latest of each key. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Container, Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from fleetlens.operators.keyed import match_keys
+from fleetlens.sources.catalog import column_types, identifier
+from fleetlens.sources.commits import Commit, Commits
 from fleetlens.sources.files import Files
 
 # A period is the leading fields of a time as one number, such as 20250310 at the grain of a day.
 GRAINS = ("year", "month", "day", "hour", "minute", "second")
 GRAIN = "spark.fleetlens.grain"
 UNDATED = 0
-_PERIOD = "_period"
-# Appends and upserts merge a period's folders when it has more than this many.
-_MOST_FOLDERS = 100
-
-
-class Folder(NamedTuple):
-    """The files that one write added to one period."""
-
-    path: str
-    period: int
-    load: str | None
-
-
-@dataclass(frozen=True)
-class Version:
-    """The state of a table after some write. Number 0 is the table before its first."""
-
-    number: int = 0
-    schema: StructType | None = None
-    folders: tuple[Folder, ...] = ()
-    last_load: str | None = None
-    layout: tuple[str | None, str] | None = None
-
-    def folders_of(self, periods: Container[int] | None) -> list[Folder]:
-        return [folder for folder in self.folders if periods is None or folder.period in periods]
-
-    def folders_from(self, load: str | None) -> list[Folder]:
-        return [folder for folder in self.folders if folder.load == load]
-
-    def has_load(self, load: str) -> bool:
-        """Whether the write that carried this load id has been published."""
-        return load == self.last_load or bool(self.folders_from(load))
+PERIOD, WRITE, CHANGE = "row_period", "row_write", "row_change"
 
 
 class Table:
@@ -72,25 +37,18 @@ class Table:
         self, spark: SparkSession, path: str, time_column: str | None = None, grain: str | None = None
     ) -> None:
         self.spark, self.path = spark, path.rstrip("/")
-        self._files = Files(spark, self.path)
-        self.time_column, self.grain = self.version().layout or (time_column, grain or spark.conf.get(GRAIN, "day"))
+        self.files, self.commits = Files(spark, self.path), Commits(spark, self.path)
+        last, new_layout = self.commits.last(), (time_column, grain or spark.conf.get(GRAIN, "day"))
+        self.time_column, self.grain = (last.time_column, last.grain) if last.number else new_layout
         if time_column not in (None, self.time_column) or grain not in (None, self.grain):
             raise ValueError(f"{path} is already split by {self.grain} of {self.time_column}")
         self._fields = GRAINS[: GRAINS.index(self.grain) + 1]
 
     def exists(self) -> bool:
-        return self._has_version(1)
-
-    def version(self, number: int | None = None) -> Version:
-        """The given version, by default the current one."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return Version()
-        stored = json.loads(self._files.read_text(_version_file(number)))
-        folders = tuple(Folder(*folder) for folder in stored["folders"])
-        return Version(
-            number, StructType.fromJson(stored["schema"]), folders, stored["last_load"], tuple(stored["layout"])
-        )
+        return self.commits.last().number > 0
+
+    def has_load(self, load: str | None) -> bool:
+        return load is not None and bool(self.commits.of_load(load))
 
     def period_of(self, at: datetime) -> int:
         return int("".join(f"{getattr(at, field):02d}" for field in self._fields))
@@ -104,143 +62,108 @@ class Table:
             return {UNDATED}
         return {row[0] for row in rows.select(self._period()).distinct().collect()}
 
-    def read(self, periods: Container[int] | None = None) -> DataFrame:
+    def periods(self, among: Container[int] | None = None) -> list[int]:
+        """The periods that have a folder."""
+        if isinstance(among, set):
+            return [period for period in among if self.files.exists(f"{PERIOD}={period}")]
+        return [period for period in map(int, self.files.partitions(PERIOD)) if among is None or period in among]
+
+    def read(self, periods: Container[int] | None = None, with_partitions: bool = False) -> DataFrame:
         """The current rows, or those of some periods. Later writes do not change the result."""
-        current = self.version()
-        if current.schema is None:
+        last = self.commits.last()
+        if not last.number:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self.read_folders(current.folders_of(periods), current.schema)
-
-    def read_around(self, keys: DataFrame, periods: Container[int] | None = None) -> DataFrame:
-        """Like `read`, but only the folders that hold one of the `keys`, which a scan of their columns finds."""
-        current = self.version()
-        holding = self._folders_holding(keys, current.folders_of(periods), current.schema)
-        return self.read_folders(holding, current.schema)
-
-    def read_folders(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder.path}" for folder in folders))
+        stored = self._scan([f"{PERIOD}={period}" for period in self.periods(periods)], last)
+        return self.spark.sql(current_rows(last, "{stored}", with_partitions), stored=stored)
+
+    def written(self, numbers: Iterable[int], commit: Commit | None = None) -> DataFrame:
+        """The rows that some writes appended. One that is not committed yet must come with its `commit`."""
+        commit = commit or self.commits.last()
+        folders = [folder for number in numbers for folder in self.files.matching(f"{PERIOD}=*/{WRITE}={number}")]
+        return self._scan(folders, commit).drop(CHANGE, PERIOD, WRITE)
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their key and period with one of `rows`."""
+        if not self.exists():
+            return rows.limit(0)
+        wanted = rows.select(*keys).distinct().hint("rebalance")
+        return match_keys(self.read(self.periods_of(rows)), wanted, keys, "left_semi")
+
+    def unstored(self, rows: DataFrame, keys: Sequence[str], periods: Container[int] | None = None) -> DataFrame:
+        """The rows whose key is not stored yet. A caller that knows their `periods` saves a pass over them."""
+        if not self.exists():
+            return rows
+        return match_keys(rows, self.read(self.periods_of(rows) if periods is None else periods), keys, "left_anti")
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Append `rows`. With a `load` id this happens only once, and their folders can be found again."""
-        base = self.version()
-        if load is None or not base.has_load(load):
-            self.publish(base, self.stage(rows, load), [], rows.schema, load)
-            self.compact(_MOST_FOLDERS)
-
-    def replace(self, rows: DataFrame, periods: Container[int] | None = None) -> None:
-        """Put `rows` in the place of the given periods, by default of the whole table."""
-        base = self.version()
-        is_one_period = isinstance(periods, set) and len(periods) == 1
-        self.publish(base, self.stage(rows, regroup=not is_one_period), base.folders_of(periods), rows.schema)
-
-    def replace_load(self, rows: DataFrame, load: str) -> None:
-        """Put `rows` in the place of whatever was written under this `load` id."""
-        base = self.version()
-        self.publish(base, self.stage(rows, load), base.folders_from(load), rows.schema, load)
+        """Append `rows`, all or none. With a `load` id this happens only once."""
+        if not self.has_load(load):
+            self.commit(self.write(rows, load))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], periods: Container[int] | None = None) -> None:
-        """Append the rows whose key is not stored yet, reading only the periods they fall into.
+        """Append the `unstored` ones of `rows`, which has one row per key.
 
-        A caller that already knows those `periods` saves a pass over the rows.
+        A rerun completes a stopped write, so here the marker comes first and every file in the folder counts.
         """
-        base = self.version()
-        if base.folders:
-            overlapping = base.folders_of(self.periods_of(rows) if periods is None else periods)
-            rows = _match_keys(rows, self.read_folders(overlapping, base.schema), keys, "left_anti")
-        self.publish(base, self.stage(rows), [], rows.schema)
-        self.compact(_MOST_FOLDERS)
+        new, commit = self.unstored(rows, keys, periods), self._start(rows, None)
+        self.commits.finish(commit)
+        self._save(new, commit)
+
+    def replace(self, rows: DataFrame, periods: Container[int] | None = None, load: str | None = None) -> None:
+        """Put `rows` in the place of the given periods, by default of the whole table."""
+        self.commit(self.write(rows, load, self.periods() if periods is None else periods))
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        replacing: DataFrame | None = None,
-        load: str | None = None,
+        self, rows: DataFrame, keys: Sequence[str], removing: DataFrame | None = None, load: str | None = None
     ) -> None:
-        """Replace the stored rows that share a key with `rows`, or with `replacing` if that is given.
+        """Append `rows` as the successors of all rows with their key, and a removal for each stored key in `removing`.
 
-        They are replaced by `rows`, or by `merge(stored, rows)`. Only the keys of their periods are searched, and
-        only the folders that hold one are rewritten. A key must stay within one period, and merging with nothing
-        must leave `rows` as they are. The table remembers `load` as its last.
+        A key must stay within one period. With a `load` id this happens only once.
         """
-        self.upsert_staged(self.stage(rows), rows.schema, keys, merge, replacing, load)
-
-    def upsert_staged(
-        self,
-        staged: Sequence[Folder],
-        schema: StructType,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        replacing: DataFrame | None = None,
-        load: str | None = None,
-    ) -> None:
-        """`upsert` for rows that `stage` has written already."""
-        base, rows = self.version(), self.read_folders(staged, schema)
-        changed, affected = (rows if replacing is None else replacing).select(*keys).distinct(), []
-        if base.folders:
-            periods = {folder.period for folder in staged} if replacing is None else self.periods_of(replacing)
-            affected = self._folders_holding(changed, base.folders_of(periods), base.schema)
-        if affected:
-            stored = self.read_folders(affected, base.schema)
-            rewritten = _match_keys(stored, changed, keys, "left_anti")
-            if merge:
-                merged = merge(_match_keys(stored, changed, keys, "left_semi"), rows)
-                staged, rewritten = [], rewritten.unionByName(merged, allowMissingColumns=True)
-            staged = [*staged, *self.stage(rewritten)]
-        self.publish(base, staged, affected, schema, load)
-        self.compact(_MOST_FOLDERS)
-
-    def compact(self, most_folders: int = 1) -> None:
-        """Merge the folders of the periods that have more than `most_folders`. Those of named loads stay apart."""
-        base = self.version()
-        plain = base.folders_from(None)
-        writes = Counter(folder.period for folder in plain)
-        if scattered := [folder for folder in plain if writes[folder.period] > most_folders]:
-            rows = self.read_folders(scattered, base.schema)
-            self.publish(base, self.stage(rows if self.time_column else rows.hint("rebalance")), scattered, base.schema)
-
-    def stage(self, rows: DataFrame, load: str | None = None, regroup: bool = True) -> list[Folder]:
-        """Write `rows` to new folders, which readers ignore until they are published.
-
-        With `regroup` they are first shuffled by period, or every task would write a file to each.
-        """
-        name, dated = f"data/{uuid.uuid4().hex}", rows.withColumn(_PERIOD, self._period())
-        dated = dated.hint("rebalance", _PERIOD) if regroup and self.time_column else dated
-        dated.write.partitionBy(_PERIOD).parquet(f"{self.path}/{name}")
-        written = sorted(child for child in self._files.names_in(name) if child.startswith(f"{_PERIOD}="))
-        return [Folder(f"{name}/{child}", int(child.partition("=")[2]), load) for child in written]
-
-    def publish(
-        self, base: Version, add: Sequence[Folder], drop: Sequence[Folder], schema: StructType, load: str | None = None
-    ) -> None:
-        """Make the version after `base`. Raises `FileExistsError` if the table has moved on since."""
-        dropped = set(drop)
-        content = {
-            "layout": [self.time_column, self.grain],
-            "schema": _widened(base.schema or StructType(), schema).jsonValue(),
-            "folders": [folder for folder in base.folders if folder not in dropped] + list(add),
-            "last_load": load or base.last_load,
-        }
-        self._files.create_text(_version_file(base.number + 1), json.dumps(content))
-
-    def unused_folders(self) -> list[str]:
-        """The paths of replaced or never published data, including that of a write still under way."""
-        writes = self._files.names_in("data") if self._files.exists("data") else []
-        found = {f"data/{write}/{child}" for write in writes for child in self._files.names_in(f"data/{write}")}
-        unused = found - {folder.path for folder in self.version().folders}
-        return sorted(f"{self.path}/{path}" for path in unused if f"/{_PERIOD}=" in path)
-
-    def _folders_holding(self, keys: DataFrame, folders: Sequence[Folder], schema: StructType) -> list[Folder]:
+        if not self.exists() or self.has_load(load):
+            return self.append(rows, load)
+        if (known := self.commits.last().keys) and set(known) != set(keys):
+            raise ValueError(f"{self.path} is already changed by {', '.join(known)}")
+        changes = rows.withColumn(CHANGE, F.lit("replace"))
+        if removing is not None:
+            gone = self.matching(removing, keys).select(*{*keys, self.time_column} - {None}).distinct()
+            changes = changes.unionByName(gone.withColumn(CHANGE, F.lit("remove")), allowMissingColumns=True)
+        commit = replace(self._start(rows, load), keys=list(keys))
+        self._save(changes, commit)
+        self.commit(commit)
+
+    def write(self, rows: DataFrame, load: str | None = None, replacing: Container[int] | None = None) -> Commit:
+        """Store `rows`, optionally in the place of some periods. They count only after `commit`."""
+        commit, replaced = self._start(rows, load), [] if replacing is None else self.periods(replacing)
+        self._save(rows, commit, regroup=not (isinstance(replacing, set) and len(replacing) == 1))
+        return replace(commit, replaced={**commit.replaced, **dict.fromkeys(replaced, commit.number)})
+
+    def commit(self, commit: Commit) -> None:
+        """Raises `FileExistsError` if another job has begun to write meanwhile."""
+        self.commits.finish(commit)
+
+    def _start(self, rows: DataFrame, load: str | None) -> Commit:
+        last, columns = self.commits.last(), column_types(rows)
+        for name, kind in columns.items():
+            if name in (PERIOD, WRITE, CHANGE):
+                raise ValueError(f"Column {name} has a name that the table needs for itself")
+            if last.columns.get(name, kind) != kind:
+                raise ValueError(f"Column {name} is stored as {last.columns[name].lower()}, not {kind.lower()}")
+        layout = {"time_column": self.time_column, "grain": self.grain, "columns": {**last.columns, **columns}}
+        return replace(self.commits.start(last, load), **layout)
+
+    def _save(self, rows: DataFrame, commit: Commit, regroup: bool = True) -> None:
+        dated = rows.withColumns({PERIOD: self._period(), WRITE: F.lit(commit.number)})
+        # Unless the rows are shuffled by period, every task writes a file to each.
+        dated = dated.hint("rebalance", PERIOD) if regroup and self.time_column else dated
+        dated.write.mode("append").partitionBy(PERIOD, WRITE).parquet(self.path)
+
+    def _scan(self, folders: Sequence[str], commit: Commit) -> DataFrame:
+        columns = stored_columns(commit)
         if not folders:
-            return []
-        own_folder = F.regexp_extract("_metadata.file_path", r"(data/[^/]+/[^/]+)/[^/]+$", 1).alias("_folder")
-        stored = self.read_folders(folders, schema).select(*keys.columns, own_folder)
-        found = _match_keys(stored, keys, keys.columns, "left_semi").select("_folder").distinct()
-        paths = {row[0] for row in found.collect()}
-        return [folder for folder in folders if folder.path in paths]
+            return self.spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
+        reader = self.spark.read.schema(", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items()))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _period(self) -> Column:
         period = F.lit(UNDATED).cast("long")
@@ -249,36 +172,31 @@ class Table:
                 period = period * 100 + F.call_function(field, F.col(self.time_column))
         return F.coalesce(period, F.lit(UNDATED))
 
-    def _has_version(self, number: int) -> bool:
-        return self._files.exists(_version_file(number))
 
-    def _latest_number(self) -> int:
-        # Versions are numbered without gaps, so a few probes replace listing them all.
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._has_version(number))
+def stored_columns(commit: Commit) -> dict[str, str]:
+    return {**commit.columns, CHANGE: "STRING", PERIOD: "BIGINT", WRITE: "BIGINT"}
+
+
+def current_rows(commit: Commit, stored: str, with_partitions: bool = False) -> str:
+    """The SQL that picks a table's current rows from the relation of all its `stored` ones."""
+    conditions = [f"{WRITE} <= {commit.number}", *(f"{WRITE} <> {number}" for number in commit.stopped)]
+    if commit.replaced:
+        first_writes = ", ".join(f"{period}L, {write}" for period, write in commit.replaced.items())
+        conditions.append(f"{WRITE} >= coalesce(try_element_at(map({first_writes}), {PERIOD}), 0)")
+    counted = f"{stored} WHERE {' AND '.join(conditions)}"
+    columns = ", ".join(map(identifier, [*commit.columns, *((PERIOD, WRITE) if with_partitions else ())]))
+    if not commit.keys:
+        return f"SELECT {columns} FROM {counted}"
+    keys = list(map(identifier, commit.keys))
+    return f"""
+        SELECT {columns} FROM (SELECT * FROM {counted} AND {CHANGE} IS DISTINCT FROM 'remove') kept
+        ANTI JOIN (
+            SELECT /*+ REBALANCE */ {', '.join(keys)}, max({WRITE}) AS {WRITE}
+            FROM {counted} AND {CHANGE} IS NOT NULL GROUP BY ALL
+        ) latest ON {' AND '.join(f'kept.{key} <=> latest.{key}' for key in keys)} AND kept.{WRITE} < latest.{WRITE}
+    """
 
 
 def batch_load(batch_id: int) -> str:
     """The load id of a stream's micro-batch."""
     return f"batch-{batch_id}"
-
-
-def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join in which null keys are equal."""
-    wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
-
-
-def _version_file(number: int) -> str:
-    return f"versions/{number:010d}.json"
-
-
-def _widened(stored: StructType, written: StructType) -> StructType:
-    types = {field.name: field.dataType.simpleString() for field in stored}
-    for field in written:
-        new_type = field.dataType.simpleString()
-        if types.get(field.name, new_type) != new_type:
-            raise ValueError(f"Column {field.name} is stored as {types[field.name]}, not {new_type}")
-    return StructType([*stored, *(field for field in written if field.name not in types)]).toNullable()

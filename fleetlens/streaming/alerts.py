@@ -41,8 +41,8 @@ def stream_alerts(
         return rows.groupBy(*ALERT).agg(F.min("free_pct").alias("free_pct"))
 
     def step(batch: DataFrame, _: int) -> None:
-        alerts = Table(batch.sparkSession, f"{output}/alerts", "captured_at")
-        alerts.upsert(lowest(batch), ALERT, merge=lambda stored, raised: lowest(stored.unionByName(raised)))
+        alerts, raised = Table(batch.sparkSession, f"{output}/alerts", "captured_at"), materialize(batch)
+        alerts.upsert(lowest(raised.unionByName(alerts.matching(raised, ALERT))), ALERT)
 
     return start(evidence, output, step, every)
 
@@ -52,20 +52,20 @@ def stream_blocking_episodes(
 ) -> StreamingQuery:
     """Merge blocker sightings into the incidents of table `episodes`; a late one may join two of them.
 
-    Counts add up, so the table records the micro-batch it last took and skips a replay of it.
+    Counts add up, so the table records each micro-batch that it took and skips a replay of it.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         table, load = Table(batch.sparkSession, f"{output}/episodes", "last_at"), batch_load(batch_id)
-        current = table.version()
-        if current.has_load(load):
+        if table.has_load(load):
             return
         arrived = materialize(blocking_episodes(batch, gap))
         earliest = arrived.agg(F.min("first_at")).first()[0] or datetime.max
         # An episode that ended more than a gap before the earliest new sighting cannot change.
-        in_reach = current.folders_of(table.periods_between(earliest - gap, datetime.max))
-        stored = materialize(table.read_folders(in_reach, arrived.schema).join(arrived, BLOCKER, "left_semi"))
+        in_reach = table.periods_between(earliest - gap, datetime.max)
+        stored = table.read(in_reach).join(arrived, BLOCKER, "left_semi") if table.exists() else arrived.limit(0)
+        stored = materialize(stored)
         merged = materialize(merge_episodes(stored.unionByName(arrived), gap))
-        table.upsert(merged.subtract(stored), [*BLOCKER, "last_at"], replacing=stored.subtract(merged), load=load)
+        table.upsert(merged.subtract(stored), [*BLOCKER, "last_at"], removing=stored.subtract(merged), load=load)
 
     return start(slow_queries.select("kind", *BLOCKER, "logged_at", "blocked_count", "elapsed"), output, step, every)

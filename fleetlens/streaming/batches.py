@@ -1,8 +1,8 @@
 """Running a batch step on every micro-batch of a stream.
 
-Exports arrive hours late and are sent again at any time, so a watermark would lose or double rows.
-The jobs keep their state in tables instead, of which a micro-batch reads only the periods it
-touches, and every step is safe to repeat when Spark replays a micro-batch after a stop.
+Exports arrive hours late and are sent again at any time. So what a job must know about old rows stays in tables, of
+which a micro-batch reads only the periods it touches, and every step is safe to repeat when Spark replays a
+micro-batch after a stop.
 """
 
 from __future__ import annotations
@@ -14,28 +14,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.keyed import attach
+from fleetlens.plans.upkeep import MOST_WRITES, compact
 from fleetlens.sources.table import Table
 
+COMPACT_EVERY = 2 * MOST_WRITES
+
 
 def start(
-    stream: DataFrame, output: str, step: Callable[[DataFrame, int], None], every: timedelta | None
+    stream: DataFrame,
+    output: str,
+    step: Callable[[DataFrame, int], object],
+    every: timedelta | None,
+    compacting: Sequence[str] = (),
 ) -> StreamingQuery:
     """Run `step` on new rows `every` so often or, without it, on all that have arrived and then stop.
 
-    Progress is kept in `output`, beside the tables, so that starting a job again resumes it.
+    Progress and state are kept in `output`, beside the tables, so that starting a job again resumes it. `compacting`
+    names the tables whose rows change so often that their superseded versions have to be shed now and then.
     """
-    return (
-        stream.writeStream.foreachBatch(step)
-        .option("checkpointLocation", f"{output}/progress")
-        .trigger(**trigger(every))
-        .start()
-    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        step(batch, batch_id)
+        for name in compacting if (batch_id + 1) % COMPACT_EVERY == 0 else ():
+            compact(Table(batch.sparkSession, f"{output}/{name}"), MOST_WRITES)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{output}/progress")
+    return writer.trigger(**trigger(every)).start()
 
 
 def trigger(every: timedelta | None) -> dict:
     return {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():.3f} seconds"}
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all have ended, or one has failed."""
+    while not all([query.awaitTermination(1) for query in queries]):
+        pass
+
+
 def stored_groups(table: Table, changed: DataFrame, keys: Sequence[str], periods: set[int] | None) -> DataFrame:
     """All rows in the given periods of a table that share their `keys` with a changed row."""
     return attach(table.read(periods), changed.select(*keys).distinct(), keys, "left_semi")

@@ -27,8 +27,8 @@ def stream_log_digest(
 ) -> StreamingQuery:
     """Keep each distinct entry in table `entries`, and rebuild the parts of its hour in table `digests`.
 
-    `log_lines` and `job_history` are streams; `agent_jobs` is static. Texts are read and rewritten only in the
-    folders that hold a changed digest, which in a running stream are those of the current hour.
+    `log_lines` and `job_history` are streams; `agent_jobs` is static. Both tables are split by the hour, and a
+    micro-batch opens only the files of the hours that it has entries for.
     """
     steps = jobs.describe_steps(jobs.decode_history(job_history).filter(F.col("step_no") > 0), agent_jobs)
     lines = (
@@ -39,17 +39,17 @@ def stream_log_digest(
     named = (rows.withColumn("log_name", F.lit(digest.log_name)) for rows, digest in zip(lines, DIGESTS))
 
     def step(batch: DataFrame, _: int) -> None:
-        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start")
+        entries = Table(batch.sparkSession, f"{output}/entries", "hour_start", "hour")
         arrived = materialize(batch.dropDuplicates([*DIGEST, "position"]))
         periods = entries.periods_of(arrived)
         entries.append_new(arrived, [*DIGEST, "position"], periods)
 
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
         changed = arrived.select(*DIGEST).distinct()
-        nearby = entries.read_around(changed, periods)
+        nearby = entries.read(periods)
         lines = attach(nearby, changed, DIGEST, "left_semi")
         parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=nearby)
-        documents = Table(batch.sparkSession, f"{output}/digests", "hour_start")
+        documents = Table(batch.sparkSession, f"{output}/digests", "hour_start", "hour")
         documents.upsert(parts.drop("closes", "is_empty"), DIGEST)
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
@@ -86,14 +86,14 @@ def stream_job_status(job_history: DataFrame, output: str, every: timedelta | No
         if outcomes.exists():
             new = materialize(new.join(outcomes.read(outcomes.periods_of(new)), "row_id", "left_anti"))
         # Counts add up, so the status goes first and remembers the micro-batch. After it, a replay finds nothing new.
-        if not status.version().has_load(load):
+        if not status.has_load(load):
             spans = _single_run_spans(new)
             if status.exists():
                 spans = spans.unionByName(_stored_spans(stored_groups(status, new, jobs.JOB, None), spans, outcomes))
             status.upsert(_merge_spans(spans), jobs.JOB, load=load)
         outcomes.append(new)
 
-    return start(job_history.filter(F.col("step_no") == 0).drop("message"), output, step, every)
+    return start(job_history.filter(F.col("step_no") == 0).drop("message"), output, step, every, compacting=["status"])
 
 
 def _single_run_spans(outcomes: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def stream_metric_summary(
         summary = hosts.sliding_summary(stored_groups(hourly, arrived, ["server"], needed), hours)
         windows.upsert(summary.join(stale, "window_start", "left_semi").select(*summary.columns), WINDOW)
 
-    return start(hosts.poll_metrics(polls), output, step, every)
+    return start(hosts.poll_metrics(polls), output, step, every, compacting=["hours", "windows"])
 
 
 def _hours_around(rows: DataFrame, back: int, ahead: int) -> DataFrame:

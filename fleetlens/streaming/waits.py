@@ -1,4 +1,4 @@
-"""Wait intervals and hourly grades from captures that arrive in any order."""
+"""Wait intervals and hourly grades as captures arrive. The last counters live in Spark's state store."""
 
 from __future__ import annotations
 
@@ -11,34 +11,76 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.times import hour_start
 from fleetlens.operators import waits
 from fleetlens.operators.hosts import SERVER_HOUR
-from fleetlens.operators.keyed import CAPTURE
-from fleetlens.plans.wait_log import READING, wait_changes
-from fleetlens.session import materialize
-from fleetlens.sources.table import Table
-from fleetlens.streaming.batches import start, stored_groups
+from fleetlens.operators.keyed import attach
+from fleetlens.operators.waits import COUNTERS, READING
+from fleetlens.plans.wait_log import log_intervals, unseen_intervals, update_top_waits
+from fleetlens.session import materialize, task_count
+from fleetlens.sources.files import Files
+from fleetlens.sources.table import Table, batch_load
+from fleetlens.streaming.batches import start
+from fleetlens.streaming.counters import pair_at_once, pair_closed_hours
 
+WATERMARK_DELAY = timedelta(hours=2)
 
-def stream_wait_intervals(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
-    """Add every new row's interval to table `intervals`. A late row also corrects the interval that it splits."""
-
-    def step(batch: DataFrame, _: int) -> None:
-        with wait_changes(batch, output) as changes:
-            Table(batch.sparkSession, f"{output}/intervals", "captured_at").upsert(changes.intervals(), READING)
 
-    return start(wait_stats, output, step, every)
+def stream_wait_intervals(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
+    """Append every new row's interval to table `intervals`. A late row also corrects the interval that it splits."""
+    pairs = pair_at_once(wait_stats, _server_groups(wait_stats, output))
+    return start(pairs, output, lambda batch, batch_id: _logged(batch, batch_id, output), every)
 
 
 def stream_wait_health(wait_stats: DataFrame, output: str, every: timedelta | None = None) -> StreamingQuery:
     """Add each capture's top waits to table `top_waits`, and regrade its hour in table `hours`."""
     hour = {"hour_start": hour_start(F.col("captured_at"))}
 
-    def step(batch: DataFrame, _: int) -> None:
-        history = Table(batch.sparkSession, f"{output}/top_waits", "hour_start")
-        with wait_changes(batch, output) as changes:
-            captures = materialize(changes.captures().withColumns(hour))
-            history.upsert(waits.top_waits(changes.whole_captures()).withColumns(hour), CAPTURE, replacing=captures)
-            changed_hours = stored_groups(history, captures, SERVER_HOUR, history.periods_of(captures))
-            graded = waits.wait_health(waits.wait_categories(changed_hours))
-            Table(batch.sparkSession, f"{output}/hours", "hour_start").upsert(graded, SERVER_HOUR, replacing=captures)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        intervals = _logged(batch, batch_id, output)
+        history = Table(batch.sparkSession, f"{output}/top_waits", "captured_at")
+        update_top_waits(intervals, history)
+
+        hours = Table(batch.sparkSession, f"{output}/hours", "hour_start")
+        unseen, mark = unseen_intervals(intervals, hours)
+        changed = materialize(unseen.withColumns(hour).select(*SERVER_HOUR).distinct())
+        top = attach(history.read(hours.periods_of(changed)).withColumns(hour), changed, SERVER_HOUR, "left_semi")
+        hours.upsert(waits.wait_health(waits.wait_categories(top)), SERVER_HOUR, removing=changed, load=mark)
+
+    pairs = pair_at_once(waits.without_types(wait_stats), _server_groups(wait_stats, output))
+    return start(pairs, output, step, every, compacting=["hours"])
+
+
+def stream_closed_wait_hours(
+    wait_stats: DataFrame, output: str, every: timedelta | None = None, delay: timedelta = WATERMARK_DELAY
+) -> StreamingQuery:
+    """Append each server hour's grade to table `hours` once and for good, for sinks that take no corrections.
+
+    An hour closes when the latest capture of the whole fleet is `delay` past its end. Its intervals then go to table
+    `intervals`. A row that arrives after that changes nothing: a copy is dropped, and a new one goes to `quarantine`.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, materialize(batch)
+        intervals = Table(spark, f"{output}/intervals", "captured_at")
+        closed = waits.subtract_previous(rows.filter(~F.col("is_past")))
+        intervals.append(closed, batch_load(batch_id))
+        hours = Table(spark, f"{output}/hours", "hour_start")
+        periods = hours.periods_of(closed.select(hour_start(F.col("captured_at")).alias("hour_start")))
+        hours.append_new(waits.wait_health(waits.wait_categories(waits.top_waits(closed))), SERVER_HOUR, periods)
+
+        quarantine = Table(spark, f"{output}/quarantine", "captured_at")
+        past = rows.filter("is_past").select(*READING, *COUNTERS)
+        if (periods := intervals.periods_of(past)) or not quarantine.exists():
+            quarantine.append_new(intervals.unstored(past.distinct(), READING, periods), READING, periods)
+
+    return start(pair_closed_hours(wait_stats, _server_groups(wait_stats, output), delay), output, step, every)
+
+
+def _server_groups(wait_stats: DataFrame, output: str) -> int:
+    """As many as the state has partitions. Like their number, that is fixed at the first start."""
+    return Files(wait_stats.sparkSession, output).fixed_number("_server_groups", task_count(wait_stats))
+
 
-    return start(waits.without_types(wait_stats), output, step, every)
+def _logged(batch: DataFrame, batch_id: int, output: str) -> Table:
+    # The state is only saved if the micro-batch is computed, so that happens even when it is a replay.
+    intervals, rows = Table(batch.sparkSession, f"{output}/intervals", "captured_at"), materialize(batch)
+    log_intervals(intervals, rows.filter(~F.col("is_past")), rows.filter("is_past"), batch_load(batch_id))
+    return intervals

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,15 +71,18 @@ class Fleet:
     def __init__(self, spark: SparkSession, folder: Path) -> None:
         self.spark = spark
         self.exports = Exports(spark, str(folder))
+        self._clock = count(NOW.timestamp())
 
     def __call__(self, name: str, *rows: dict) -> DataFrame:
         return self.spark.createDataFrame(self._table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
-    def deliver(self, name: str, *rows: dict) -> None:
-        """Add one file to the export's folder."""
-        folder = Path(self.exports.path(name))
-        folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(self._table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    def deliver(self, name: str, *rows: dict, file_name: str | None = None) -> Path:
+        """Add one file to the export's folder, with a later time than all before it."""
+        file = Path(self.exports.path(name), file_name or f"{uuid.uuid4().hex}.parquet")
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(self._table(name, rows), file)
+        os.utime(file, (landed_at := next(self._clock), landed_at))
+        return file
 
     @staticmethod
     def _table(name: str, rows) -> pa.Table:

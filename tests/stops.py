@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen write, to test what a restart makes of it."""
+"""Stopping a job at a chosen write, or at a file that it should not open."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -14,13 +16,26 @@ from fleetlens import Table
 
 @contextmanager
 def stopped_after(writes: int) -> Iterator[None]:
-    """Expect the block to die right after its `writes`-th table write was published."""
-    publish, published = Table.publish, count(1)
+    """Expect the block to die right after its `writes`-th table write has come to count."""
+    finished = count(1)
 
-    def publish_then_stop(*arguments, **keywords) -> None:
-        publish(*arguments, **keywords)
-        if next(published) == writes:
-            raise InterruptedError("stopped by the test")
+    def then_stop(write: Callable) -> Callable:
+        def write_then_stop(*arguments, **keywords) -> None:
+            write(*arguments, **keywords)
+            if next(finished) == writes:
+                raise InterruptedError("stopped by the test")
 
-    with patch.object(Table, "publish", publish_then_stop), pytest.raises(Exception, match="stopped by the test"):
+        return write_then_stop
+
+    stopping = patch.multiple(Table, commit=then_stop(Table.commit), append_new=then_stop(Table.append_new))
+    with stopping, pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes but keep their size and time, so that a job fails only if it opens one."""
+    for file in (files := list(files)):
+        before = file.stat()
+        file.write_bytes(b"x" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert files

@@ -1,12 +1,15 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from fleetlens import Table
 from fleetlens.operators.retention import archive_cutoff
 from fleetlens.plans.archival import ArchiveError, ArchiveRun, AuditTrail, archive_rows, write_archival_report
+from fleetlens.plans.upkeep import compact, view_statements
+from fleetlens.sources.catalog import run_statements
 from tests.fleet import frame, values
-from tests.stops import stopped_after
+from tests.stops import spoil, stopped_after
 
 AS_OF, MUCH_LATER = datetime(2024, 5, 31, 10), datetime(2030, 1, 1)
 AGED = [(1, datetime(2023, 1, 5)), (1, datetime(2023, 1, 5)), (2, datetime(2024, 2, 28, 23, 59, 59))]
@@ -54,9 +57,9 @@ def test_the_audit_trail_feeds_the_daily_report(spark, output):
 
 def test_periods_after_the_cutoff_are_not_rewritten(spark, output):
     live, archive, audit = tables(spark, output)
-    recent = live.version().folders_of({202405})
+    recent = live.read({202405}).inputFiles()
     archive_rows(live, archive, audit, "at", AS_OF)
-    assert live.version().folders_of({202405}) == recent != []
+    assert live.read({202405}).inputFiles() == recent != []
 
 
 @pytest.mark.parametrize("writes", [1, 2, 3, 4])
@@ -84,7 +87,7 @@ def test_a_compaction_during_a_stop_doubles_nothing(spark, output):
     live, archive, audit = tables(spark, output)
     ArchiveRun.open(live, archive, audit, "at", AS_OF).copy()
     live.append(frame(spark, SCHEMA, AGED[:1]))
-    live.compact()
+    compact(live)
     assert archive_rows(live, archive, audit, "at", MUCH_LATER) == 4
     assert (contents(live), contents(archive)) == (KEPT, AGED[:1] + AGED)
 
@@ -103,3 +106,27 @@ def test_nothing_is_removed_unless_the_archive_has_it_all(spark, output):
     with pytest.raises(ArchiveError, match="should keep and move"):
         archive_rows(live, archive, audit, "at", AS_OF)
     assert contents(live) == AGED + KEPT
+
+
+def test_the_counts_observed_while_copying_spare_a_second_scan_of_the_aged_rows(spark, output):
+    live, archive, audit = tables(spark, output)
+    run = ArchiveRun.open(live, archive, audit, "at", AS_OF)
+    assert (expected := run.copy()) == [1, 3]
+    spoil(Path(live.path).glob("row_period=202301/*/*.parquet"))
+    run.remove(expected)
+    assert (run.close(), contents(live), contents(archive)) == (3, KEPT, AGED)
+
+
+def test_rows_observed_twice_are_counted_again(spark, output):
+    live, archive, audit = tables(spark, output)
+    run = ArchiveRun.open(live, archive, audit, "at", AS_OF)
+    run.remove([2 * count for count in run.copy()])
+    assert contents(live) == KEPT
+
+
+def test_plain_spark_reads_both_tables_after_a_run(spark, output):
+    live, archive, audit = tables(spark, output)
+    archive_rows(live, archive, audit, "at", AS_OF)
+    run_statements(spark, view_statements(live, "live_rows"))
+    assert values(spark.sql("SELECT * FROM live_rows"), "n", "at") == KEPT
+    assert values(spark.read.parquet(archive.path), "n", "at") == AGED

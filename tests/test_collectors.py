@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from fleetlens import Table
 from fleetlens.operators.sketches import distinct_callers
-from fleetlens.plans import collectors, cpu_rollup, session_history
+from fleetlens.plans import collectors, cpu_rollup, session_history, upkeep
+from fleetlens.sources import arrivals
 from fleetlens.sources.arrivals import unseen_rows
 from tests.fleet import NOW, Fleet, ago, frame, ple, started, values
-from tests.stops import stopped_after
+from tests.stops import spoil, stopped_after
 
 
 def test_waits_continue_from_stored_counters_across_a_stop(fleet, output):
@@ -47,6 +48,18 @@ def test_only_unfinished_files_are_read_again(spark, fleet, output):
     assert [wait_times_read(due) for due in (2, 3, 3)] == [[1, 2], [2, 3], []]
 
 
+@pytest.mark.parametrize("most_named", [10, 1])
+def test_files_of_any_name_are_loaded_and_finished_ones_not_opened(fleet, output, monkeypatch, most_named):
+    monkeypatch.setattr(arrivals, "MOST_NAMED_FILES", most_named)
+    finished = fleet.deliver("host_polls", {"counters": [ple(0)]}, file_name="polls[0].parquet")
+    collectors.collect_counter(fleet.exports, output)
+    if most_named > 1:
+        spoil([finished])
+    for number, name in enumerate(["polls[1].parquet", "a b+c%41.parquet", "{x,y}*?#.parquet"], start=1):
+        fleet.deliver("host_polls", {"captured_at": ago(days=number), "counters": [ple(number)]}, file_name=name)
+    assert values(collectors.collect_counter(fleet.exports, output), "ple") == [0, 1, 2, 3]
+
+
 def test_counter_history_takes_late_polls_but_no_copies(fleet, output):
     fleet.deliver("host_polls", {"counters": [ple(7)]})
     collectors.collect_counter(fleet.exports, output)
@@ -112,7 +125,7 @@ def test_expiry_spares_other_servers_and_their_copies(fleet, history):
     for servers in (["a"], fleet("fleet_servers", {})):
         session_history.expire_history(history, NOW, servers=servers)
         assert values(history.read(), "server", "captured_at") == rows[2:]
-    assert {folder.period for folder in history.version().folders} == {20250306, 20250307}
+    assert set(upkeep.writes_per_period(history)) == {20250306, 20250307}
 
 
 def test_logging_finishes_its_expiry_after_a_stop(fleet, history):

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import Exports
+from fleetlens.plans.log_digests import run_error_digest
 from fleetlens.queries.health import health_check_report
 from fleetlens.session import SHARED_FOLDER, shared_folder
 from fleetlens.sources.exports import MissingColumnError
 from fleetlens.sources.schemas import SCHEMAS
-from tests.fleet import ago, values
+from tests.fleet import NOW, ago, values
+from tests.stops import spoil
 
 
 @pytest.mark.parametrize("name", SCHEMAS)
@@ -80,6 +82,19 @@ def test_only_declared_partition_columns_show(spark, fleet, output):
     assert values(exports["wait_stats"], "wait_ms") == [1, 2]
 
 
+def test_an_hourly_digest_checks_no_file_outside_its_day(fleet, output):
+    fleet.deliver("fleet_servers", {})
+    files = [
+        fleet.deliver("log_lines", {"logged_at": at}, file_name=f"row_date={at.date()}/lines.parquet")
+        for at in (ago(days=age) for age in range(30))
+    ]
+    spoil(files[1:])
+    assert values(run_error_digest(fleet.exports, output, NOW), "line_count") == [1]
+    fleet("log_lines", {}).drop("line_text").write.mode("append").parquet(str(files[0].parent))
+    with pytest.raises(MissingColumnError, match="lacks line_text"):
+        run_error_digest(fleet.exports, output, NOW)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

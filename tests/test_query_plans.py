@@ -5,7 +5,6 @@ from unittest.mock import patch
 
 import pytest
 
-from fleetlens import Table
 from fleetlens.queries.index import QUERIES
 from fleetlens.sources.schemas import SCHEMAS
 from tests.fleet import Fleet
@@ -26,17 +25,17 @@ def plan_of(rows):
 @pytest.mark.parametrize("name", QUERIES)
 def test_queries_stay_distributed_in_the_jvm_and_accept_empty_exports(spark, empty_folder, name):
     frame_class, plans = type(spark.range(0)), []
-    checkpoint, stage = frame_class.checkpoint, Table.stage
+    checkpoint, write = frame_class.checkpoint, frame_class.write
 
     def record_checkpoint(rows):
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
-    def record_stage(table, rows, *arguments, **keywords):
+    def record_write(rows):
         plans.append(plan_of(rows))
-        return stage(table, rows, *arguments, **keywords)
+        return write.fget(rows)
 
-    with patch.object(frame_class, "checkpoint", record_checkpoint), patch.object(Table, "stage", record_stage):
+    with patch.multiple(frame_class, checkpoint=record_checkpoint, write=property(record_write)):
         result = QUERIES[name](spark, empty_folder)
     unwanted = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition, ENSURE_REQUIREMENTS"
     assert re.findall(unwanted, "".join([*plans, plan_of(result)])) == []

@@ -9,9 +9,11 @@ import pytest
 
 from fleetlens import Table
 from fleetlens.commands import STREAMS, run_stream
+from fleetlens.plans.upkeep import partitions_of, writes_per_period
 from fleetlens.sources.table import GRAIN, UNDATED
+from fleetlens.streaming import batches
 from tests.fleet import NOW, ago, ple, started, values
-from tests.stops import stopped_after
+from tests.stops import spoil, stopped_after
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def test_a_file_without_rows_starts_empty_tables(spark, fleet, output, job):
     for name in streamed + static:
         fleet.deliver(name)
     run_stream(fleet.exports, job, output)
-    tables = [Table(spark, str(versions.parent)) for versions in Path(output).glob("*/versions")]
+    tables = [Table(spark, str(commits.parent)) for commits in Path(output).glob("*/_commits")]
     assert {table.read().count() for table in tables} == {0}
 
 
@@ -44,18 +46,19 @@ def reading(minutes, wait_ms, wait_type="WRITELOG"):
     return {"captured_at": ago(minutes=minutes), "wait_ms": wait_ms, "wait_type": wait_type, "tasks": wait_ms}
 
 
-@pytest.mark.parametrize("stop_after", [1, 2])
-def test_wait_intervals(replay, stop_after):
+def test_wait_intervals(replay):
     first = {"wait_stats": [reading(9000, 100)]}
     second = {"wait_stats": [reading(20, 250), reading(9000, 100), reading(10, 40)]}
-    intervals = replay("wait-intervals", "intervals", first, second, stop_after)
+    intervals = replay("wait-intervals", "intervals", first, second)
     assert values(intervals, "previous_at", "wait_ms") == [(None, 100), (ago(minutes=9000), 150), (ago(minutes=20), 40)]
 
 
-def test_wait_health_regrades_an_open_hour(replay):
+@pytest.mark.parametrize("stop_after", [1, 2])
+def test_wait_health_regrades_an_open_hour(replay, stop_after):
     first = {"wait_stats": [reading(50, 15), reading(50, 85, "OTHER")]}
     second = {"wait_stats": [reading(20, 25), reading(20, 175, "OTHER")]}
-    assert values(replay("wait-health", "hours", first, second), "log_io_pct", "status") == [(25, "ACTION")]
+    hours = replay("wait-health", "hours", first, second, stop_after)
+    assert values(hours, "log_io_pct", "status") == [(25, "ACTION")]
 
 
 def test_late_captures_lagging_servers_and_long_silences_lose_nothing(replay):
@@ -136,40 +139,55 @@ def test_a_late_success_cuts_the_failure_streak_short(replay, stop_after):
     ("log-digest", "digests", "log_lines", lambda at: {"logged_at": at, "line_text": "entry"}),
     ("blocking-episodes", "episodes", "slow_queries", lambda at: {"logged_at": at}),
 ])
-def test_one_late_row_rewrites_one_period_of_a_month(spark, fleet, output, job, result, name, row_at):
+def test_one_late_row_changes_one_period_of_a_month(spark, fleet, output, job, result, name, row_at):
     for export in ("agent_jobs", "job_history"):
         fleet.deliver(export)
     fleet.deliver(name, *(row_at(ago(days=age)) for age in range(30)))
     run_stream(fleet.exports, job, output)
     table = Table(spark, f"{output}/{result}")
-    before = set(table.version().folders)
+    before = partitions_of(table)
     fleet.deliver(name, row_at(ago(days=25, minutes=-1)))
     run_stream(fleet.exports, job, output)
-    assert {folder.period for folder in before ^ set(table.version().folders)} == {table.period_of(ago(days=25))}
+    assert {period for period, _ in before ^ partitions_of(table)} == {table.period_of(ago(days=25))}
 
 
-def test_a_new_entry_leaves_the_digests_of_earlier_hours_of_its_day_alone(spark, fleet, output):
+def test_a_new_entry_opens_no_file_of_the_earlier_hours_of_its_day(spark, fleet, output):
     for export in ("agent_jobs", "job_history"):
         fleet.deliver(export)
-    versions = []
-    for age in (200, 20, 10):
-        fleet.deliver("log_lines", {"logged_at": ago(minutes=age), "line_text": "entry"})
+    for ages in ([200, 20], [10]):
+        fleet.deliver("log_lines", *({"logged_at": ago(minutes=age), "line_text": "entry"} for age in ages))
         run_stream(fleet.exports, "log-digest", output)
-        versions.append(Table(spark, f"{output}/digests").version())
-    assert set(versions[1].folders) & set(versions[2].folders) == set(versions[0].folders)
+        spoil(Path(output).glob("*/row_period=2025031004/*/*.parquet"))
+    assert values(Table(spark, f"{output}/digests").read({2025031007}), "line_count") == [2]
 
 
-def test_a_new_outcome_reads_no_other_day_and_rewrites_no_other_status(spark, fleet, output, monkeypatch):
+def test_a_new_outcome_reads_no_other_day_and_rewrites_no_other_status(spark, fleet, output):
     for server, first_id in [("a", 0), ("b", 100)]:
         runs = (started(ago(days=age), server=server, row_id=first_id + age, run_status=0) for age in range(1, 30))
         fleet.deliver("job_history", *runs)
         run_stream(fleet.exports, "job-status", output)
-    status, read, read_folders = Table(spark, f"{output}/status"), [], Table.read_folders
-    of_other_server = status.version().folders[-1]
-    monkeypatch.setattr(Table, "read_folders", lambda *arguments: read.extend(arguments[1]) or read_folders(*arguments))
+    spoil(Path(output).glob("outcomes/*/*/*.parquet"))
     fleet.deliver("job_history", started(NOW, row_id=999, run_status=0))
     run_stream(fleet.exports, "job-status", output)
 
-    assert {folder.period for folder in read} == {UNDATED}
-    assert of_other_server in status.version().folders
+    status = Table(spark, f"{output}/status")
+    assert values(status.written([status.commits.last().number]), "server") == ["a"]
     assert values(status.read(), "server", "runs", "failures_since") == [("a", 30, 30), ("b", 29, 29)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, fleet, output):
+    files = [fleet.deliver("host_polls", {"captured_at": ago(days=age), "counters": [ple(age)]}) for age in range(6)]
+    run_stream(fleet.exports, "ple", output, batch_bytes=5 * files[0].stat().st_size // 2)
+    samples = Table(spark, f"{output}/samples")
+    assert [values(samples.written([number]), "ple") for number in (1, 2, 3)] == [[0, 1], [2, 3], [4, 5]]
+    assert values(samples.read(), "ple") == list(range(6))
+
+
+def test_a_running_stream_sheds_superseded_rows(spark, fleet, output, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(batches, "MOST_WRITES", 1)
+    for age in range(2):
+        fleet.deliver("job_history", started(ago(days=age), row_id=age))
+    run_stream(fleet.exports, "job-status", output, batch_bytes=1)
+    status = Table(spark, f"{output}/status")
+    assert (values(status.read(), "runs"), writes_per_period(status)) == ([2], {UNDATED: 1})

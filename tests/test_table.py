@@ -1,10 +1,11 @@
 from datetime import datetime
-from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import Table
+from fleetlens.plans.upkeep import compact, spent_folders, view_statements, writes_per_period
 from tests.fleet import frame, values
 
 MONDAY, TUESDAY = datetime(2025, 3, 3, 9, 5, 7, 500), datetime(2025, 3, 4)
@@ -48,12 +49,36 @@ def test_append_new_treats_null_keys_as_equal(table, rows):
     assert values(table.read(), "n") == [1, 2, 3]
 
 
-def test_upsert_rewrites_only_the_periods_it_touches(table, rows):
-    table.append(rows(("a", MONDAY, 1), ("b", MONDAY, 2), ("a", TUESDAY, 3)))
-    tuesday = table.version().folders_of({20250304})
-    table.upsert(rows(("a", MONDAY, 4), ("c", MONDAY, 5)), ["key", "at"])
-    assert values(table.read(), "n") == [2, 3, 4, 5]
-    assert table.version().folders_of({20250304}) == tuesday
+def test_a_change_appends_only_itself(spark, table, rows):
+    table.append(rows(("a", MONDAY, 1), (None, MONDAY, 2), ("a", TUESDAY, 3), *[("b", MONDAY, 0)] * 2))
+    for changed in [("a", MONDAY, 7), ("a", MONDAY, 4), (None, MONDAY, 5)]:
+        table.upsert(rows(changed), ["key", "at"])
+    table.upsert(rows(("c", MONDAY, 6)), ["key", "at"], removing=rows(*((key, MONDAY, 0) for key in "bcd")))
+    assert values(table.read(), "n") == [3, 4, 5, 6]
+    assert spark.read.parquet(table.path).count() == 5 + 3 + 2
+    with pytest.raises(ValueError, match="already changed by key, at"):
+        table.upsert(rows(), ["n"])
+
+
+def test_a_history_is_plain_parquet_even_after_a_stop_halfway_through_its_files(spark, table, rows):
+    both = rows(("a", MONDAY, 1), ("b", TUESDAY, 2))
+    save = Table._save
+    with patch.object(Table, "_save", lambda own, new, commit: save(own, new.filter("n = 1"), commit)):
+        table.append_new(both, ["key"])
+    table.append_new(both, ["key"])
+    assert values(spark.read.parquet(table.path), "n") == [1, 2]
+
+
+def test_plain_sql_sees_the_current_rows_through_the_catalog(spark, table, rows):
+    table.append(rows(("a", MONDAY, 1), ("b", MONDAY, 2), ("c", TUESDAY, 3)))
+    table.write(rows(("never", MONDAY, 0)))
+    table.upsert(rows(("a", MONDAY, 4)), ["key"])
+    table.replace(rows(("d", TUESDAY, 5)), {20250304})
+    other = spark.newSession()
+    for statement in view_statements(table, "changed_rows"):
+        other.sql(statement)
+    assert sorted(other.sql("SELECT * FROM changed_rows").collect()) == sorted(table.read().collect())
+    assert values(table.read(), "n") == [2, 4, 5]
 
 
 def test_new_columns_read_null_in_older_rows_but_types_are_fixed(table, rows):
@@ -64,28 +89,29 @@ def test_new_columns_read_null_in_older_rows_but_types_are_fixed(table, rows):
         table.append(rows(("c", MONDAY, 3)).withColumn("n", F.lit("three")))
 
 
-def test_readers_see_neither_staged_rows_nor_later_writes(table, rows):
+def test_readers_see_neither_uncommitted_rows_nor_later_writes(spark, table, rows):
     table.append(rows(("a", MONDAY, 1)))
     earlier = table.read()
-    table.stage(rows(("never", MONDAY, 0)))
+    table.write(rows(("never", MONDAY, 0)))
+    assert values(table.read(), "key") == ["a"]
     table.replace(rows(("b", MONDAY, 2)))
     assert values(earlier, "key") == ["a"]
     assert values(table.read(), "key") == ["b"]
-    assert [Path(path).is_dir() for path in table.unused_folders()] == [True, True]
+    assert values(spark.read.parquet(*spent_folders(table)), "key") == ["a", "never"]
 
 
-def test_a_second_writer_fails_instead_of_undoing_the_first(table, rows):
-    base = table.version()
+def test_of_two_writers_one_fails_instead_of_undoing_the_other(table, rows):
+    overtaken = table.write(rows(("second", MONDAY, 2)))
     table.append(rows(("first", MONDAY, 1)))
     with pytest.raises(FileExistsError):
-        table.publish(base, table.stage(rows(("second", MONDAY, 2))), [], rows().schema)
+        table.commit(overtaken)
     assert values(table.read(), "key") == ["first"]
 
 
-def test_the_latest_version_is_found_after_any_number_of_writes(table, rows):
+def test_the_last_commit_is_found_after_any_number_of_writes(table):
     for number in range(1, 19):
-        table.publish(table.version(), [], [], rows().schema)
-        assert table.version().number == number
+        table.commit(table.commits.start(table.commits.last(), None))
+        assert table.commits.last().number == number
 
 
 def test_a_table_remembers_its_layout(spark, output, table, rows):
@@ -95,11 +121,11 @@ def test_a_table_remembers_its_layout(spark, output, table, rows):
         Table(spark, output, "at", "month")
 
 
-def test_compaction_keeps_rows_and_named_loads(table, rows):
+def test_compaction_keeps_rows_and_loads(table, rows):
     for number in range(3):
-        table.append(rows(("a", MONDAY, number)))
-    table.append(rows(("a", MONDAY, 3)), load="named")
-    table.compact()
-    assert values(table.read(), "n") == [0, 1, 2, 3]
-    assert len(table.version().folders) == 2
-    assert len(table.version().folders_from("named")) == 1
+        table.upsert(rows(("a", MONDAY, number)), ["key"])
+    table.append(rows(("b", MONDAY, 3)), load="named/..")
+    compact(table)
+    table.append(rows(("b", MONDAY, 3)), load="named/..")
+    assert values(table.read(), "n") == [2, 3]
+    assert writes_per_period(table) == {20250303: 1}

@@ -5,6 +5,7 @@ import pytest
 from fleetlens import Exports
 from fleetlens.commands import partition_exports
 from fleetlens.operators import logs, waits
+from fleetlens.plans.layout import DATED_EXPORTS
 from fleetlens.queries.index import QUERIES
 from fleetlens.sources.schemas import SCHEMAS
 from tests.fleet import NOW, Fleet, ago, ple, values
@@ -30,7 +31,7 @@ def folders(spark, tmp_path_factory):
     for fleet in (flat, dated):
         fleet.deliver("fleet_servers", {})
     for _ in range(2):
-        partition_exports(flat.exports, dated.exports.folder)
+        partition_exports(flat.exports, dated.exports.folder, only=DATED_EXPORTS[:5])
     return flat.exports.folder, dated.exports.folder
 
 
