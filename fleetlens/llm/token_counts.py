@@ -15,7 +15,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlens.llm.arrays import slices
 from fleetlens.llm.corpus import spread, texts_of
@@ -24,6 +23,7 @@ from fleetlens.llm.words import split_words
 from fleetlens.sources.table import Table
 
 KEYS = ("source", "lang", "tokenizer")
+_SUMS = ("n_docs", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
@@ -93,37 +93,37 @@ class TokenRollup:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = Table(spark, path)
-        self._schema = StructType.fromDDL(_TOTALS)
 
     def commit(self, batch_id: str, *changes: DataFrame) -> bool:
         """Apply a batch, unless one with this id was applied at any time before; tells whether it was new.
 
         The new totals and the record of the batch appear together or not at all, so a job may always retry.
         """
-        table, base = self._table, self._table.version()
-        if base.has_load(batch_id):
+        if self._table.has_load(batch_id):
             return False
-        batch = table.stage(_summed(reduce(DataFrame.unionByName, changes)), batch_id)
-        previous = base.folders_from(None)
-        totals = table.stage(_summed(table.read_folders([*previous, *batch], self._schema)))
-        table.publish(base, [*batch, *totals], previous, self._schema, batch_id)
+        batch = reduce(DataFrame.unionByName, changes).withColumns({f"added_{name}": F.col(name) for name in _SUMS})
+        both = batch.unionByName(self.totals(), allowMissingColumns=True).fillna(0)
+        sums = both.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in both.drop(*KEYS).columns))
+        self._table.replace(sums, load=batch_id)
         return True
 
     def totals(self) -> DataFrame:
         """`source`, `lang`, `tokenizer`, `n_docs` and `n_tokens`; no rows before the first batch."""
-        return self._table.read_folders(self._table.version().folders_from(None), self._schema)
+        last = self._table.commits.last().number
+        return self._sums_of([last] if last else [], "")
 
     def changes_of(self, batch_id: str) -> DataFrame:
         """What one batch added to each total."""
-        return self._table.read_folders(self._table.version().folders_from(batch_id), self._schema)
+        return self._sums_of(self._table.commits.of_load(batch_id), "added_")
+
+    def _sums_of(self, writes: list[int], prefix: str) -> DataFrame:
+        if not writes:
+            return self._table.spark.createDataFrame([], _TOTALS).limit(0)
+        sums = self._table.written(writes).select(*KEYS, *(F.col(prefix + name).alias(name) for name in _SUMS))
+        return sums.filter((F.col("n_docs") != 0) | (F.col("n_tokens") != 0))
 
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     tokens = sign * F.coalesce(F.col("n_tokens").cast("long"), F.lit(0))
     keys = (F.col(key).cast("string") for key in KEYS)
     return counts.select(*keys, F.lit(sign).cast("long").alias("n_docs"), tokens.alias("n_tokens"))
-
-
-def _summed(changes: DataFrame) -> DataFrame:
-    sums = changes.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-    return sums.filter((F.col("n_docs") != 0) | (F.col("n_tokens") != 0))

@@ -51,7 +51,7 @@ def test_a_commit_that_stops_before_publishing_can_be_retried(spark, output, mon
 
     rollup, batch = TokenRollup(spark, output), inserted(counts(spark, ("web", "en", "v1", 10)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "publish", stop)
+        patch.setattr(Table, "commit", stop)
         rollup.commit("only", batch)
     assert rollup.totals().collect() == []
     assert rollup.commit("only", batch)
