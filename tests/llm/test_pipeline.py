@@ -39,3 +39,13 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, corpus, folder, name, st
     else:
         assert (result.dtypes, in_any_order(result.collect())) == (docs.dtypes, in_any_order(docs.collect()))
     assert stage(spark, corpus([]), folder).collect() == []
+
+
+def test_the_quality_stage_judges_odd_rows_by_their_text_alone(spark, corpus, folder):
+    good, spoiled = document(100), document(99)
+    odd = [(1000, None), (1001, ""), (None, good), (None, spoiled), *[(1002, good), (1003, spoiled)] * 2]
+    docs = corpus([*enumerate(map(document, range(120))), *odd, (1004, spoiled * 900)])
+    kept = corpus_pipeline.keep_good_documents(spark, docs, folder)
+    unlabelled = [row[:2] for row in kept.filter("doc_id IS NULL OR doc_id >= 1000").collect()]
+    assert kept.columns == docs.columns
+    assert in_any_order(unlabelled) == in_any_order([(None, good), (1002, good), (1002, good)])

@@ -1,8 +1,11 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from fleetlens.llm.quality import document_statistics, fit_quality, keep_good, score_quality
-from tests.llm.texts import ODD_ROWS, prose
+from fleetlens.llm.quality import BYTE_CLASSES, document_statistics, fit_quality, keep_good, score_quality
+from tests.llm.texts import ODD_ROWS, prose, shingles_of, words_of
 
 
 def labels(spark, rows):
@@ -40,6 +43,28 @@ def test_scores_follow_the_formula_and_hold_on_unseen_documents(spark, corpus):
         assert fitted.log_density(points) == pytest.approx(expected, rel=1e-6)
 
 
+def plain_statistics(text):
+    data, words = (text or "").encode(), words_of(text)
+    count, trigrams = len(words), max(len(words) - 2, bool(words))
+    of_words = [
+        sum(len(word) <= 3 for word in words),
+        count - len(set(words)),
+        max(Counter(words).values(), default=1) - 1,
+        trigrams - len(shingles_of(words, 3)),
+    ]
+    of_bytes = [sum(map(data.count, members.encode())) for members in BYTE_CLASSES.values()]
+    shares = [each / max(count, 1) for each in of_words] + [each / max(len(data), 1) for each in of_bytes]
+    sizes = [math.log1p(count), sum(map(len, words)) / max(count, 1)]
+    return [*map(math.log1p, sizes), *(math.asin(math.sqrt(share)) for share in shares)]
+
+
+def test_the_statistics_match_their_plain_definitions(corpus):
+    texts = dict([*enumerate(map(document, range(15))), *ODD_ROWS, (50, "A1, a1,\n(b) $2\n" * 9), (51, prose(0, 9**5))])
+    for doc_id, statistics in document_statistics(corpus(list(texts.items()))).collect():
+        assert statistics == pytest.approx(plain_statistics(texts.pop(doc_id)))
+    assert not texts
+
+
 def test_without_both_classes_nothing_is_rejected(spark, corpus):
     docs = corpus(ODD_ROWS)
     model = fit_quality(document_statistics(docs), labels(spark, [(903, 0)]))

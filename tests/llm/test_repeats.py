@@ -2,10 +2,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from fleetlens.llm.blocks import BLOCK_BYTES
+from fleetlens.llm import suffix_sort
+from fleetlens.llm.blocks import BLOCK_BYTES, Blocks
+from fleetlens.llm.corpus import texts_of
 from fleetlens.llm.repeats import remove_repeats
+from fleetlens.scratch import Scratch
 from tests.llm.texts import ODD_ROWS, edited, in_any_order, prose
 
 
@@ -56,6 +60,29 @@ def test_repeats_of_just_the_length_are_found_wherever_they_lie_in_a_block(corpu
     assert_matches_counting(corpus([(0, text), *excerpts]), [(0, text), *excerpts], 200)
 
 
+def test_the_ranks_order_all_suffixes_of_all_blocks_as_sorted_does(spark, corpus, monkeypatch):
+    rank_samples, levels, length, rng = suffix_sort._Sort.rank_samples, [], 20, random.Random(0)
+
+    def keeping_the_top_level(sort, table, depth):
+        ranked = rank_samples(sort, table, depth)
+        levels.extend([] if depth else (suffix_sort._Level.of(bytes(row.payload)) for row in ranked.collect()))
+        return ranked
+
+    monkeypatch.setattr(suffix_sort._Sort, "rank_samples", keeping_the_top_level)
+    texts = ["".join(rng.choices("abé", [9, 3, 1], k=rng.randint(0, 400))) for _ in range(40)]
+    blocks = Blocks.of(texts_of(corpus(list(enumerate(texts)))), Scratch(spark, "test"), 1500)
+    suffix_sort.find_repeats(blocks, length, 10**6, lambda rows, _: {"doc_id": rows["doc_id"]}, "doc_id long")
+
+    strings, keys = [], []
+    for level in levels:
+        starts = np.array([match.start() for match in re.finditer(b"(?=[^\xff]{%d})" % length, level.text)], np.int64)
+        strings += [level.text[start : start + length].tobytes() for start in starts]
+        keys.append(suffix_sort._merge_keys(level, 0, starts))
+    [ranks] = suffix_sort._ranks(None, *map(np.concatenate, zip(*keys)))
+    expected = sorted(text[at : at + length] for text in map(str.encode, texts) for at in range(len(text) - length + 1))
+    assert len(levels) > 4 and [strings[place] for place in np.argsort(ranks)] == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing here repeats")]])
 def test_nothing_to_sort(corpus, rows):
     assert_matches_counting(corpus(rows), rows, 9)
