@@ -13,7 +13,7 @@ from fleetlens.functions.numbers import PAGES_PER_MB, array_total, rounded_ratio
 from fleetlens.functions.text import concat, joined_or_null
 from fleetlens.functions.times import seconds_between, twelve_hour_label
 from fleetlens.operators.jobs import existing_jobs
-from fleetlens.operators.keyed import CAPTURE, attach, look_up
+from fleetlens.operators.keyed import CAPTURE, look_up
 from fleetlens.operators.ordered import groups_of
 from fleetlens.operators.statements import BATCH, with_statement
 from fleetlens.session import fits_broadcast
@@ -201,7 +201,8 @@ def with_memory_grant(sessions: DataFrame, captures: DataFrame) -> DataFrame:
         *(text(semaphore[name], SMALL_QUERY_SEMAPHORE).alias(name) for name in ("max_target_kb", "forced_grants")),
     )
     keyed = sessions.withColumns({key: grant[key] for key in keys[2:]})
-    return attach(keyed, semaphores, keys).withColumn("grant_labels", labels)
+    drawing = look_up(keyed, semaphores, keys, ["session_id"], groups=groups_of(captures, CAPTURE))
+    return drawing.withColumn("grant_labels", labels)
 
 
 def final_request_state(history: DataFrame, plan_cache: DataFrame, shown_characters: int = 1000) -> DataFrame:

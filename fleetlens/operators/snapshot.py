@@ -13,7 +13,7 @@ from fleetlens.functions.numbers import PAGES_PER_MB, quotient
 from fleetlens.functions.times import duration_label
 from fleetlens.operators import sessions as facts
 from fleetlens.operators.blocking import NOT_BLOCKED, blocking_pairs, with_blocking_pair
-from fleetlens.operators.keyed import CAPTURE, attach
+from fleetlens.operators.keyed import CAPTURE, attach, look_up
 from fleetlens.operators.ordered import groups_of, numbered
 from fleetlens.operators.replication import read_intent_databases
 from fleetlens.operators.sessions import SESSION, request_or_session
@@ -116,8 +116,13 @@ def active_sessions(
     )
 
 
-def filter_sessions(sessions: DataFrame, pairs: DataFrame, minimums: Minimums) -> DataFrame:
-    """Keep the sessions that reach a minimum, telling why in `by_own_use`, `by_blocking` and `blocked_s`."""
+def filter_sessions(
+    sessions: DataFrame, pairs: DataFrame, minimums: Minimums, captures: DataFrame | None = None
+) -> DataFrame:
+    """Keep the sessions that reach a minimum, telling why in `by_own_use`, `by_blocking` and `blocked_s`.
+
+    Oversized captures are found more cheaply in the raw `captures` that the sessions come from.
+    """
     measures = [
         (F.abs("elapsed_ms"), minimums.elapsed_s * 1000),
         (request_or_session("cpu_ms"), minimums.cpu_s * 1000),
@@ -133,8 +138,9 @@ def filter_sessions(sessions: DataFrame, pairs: DataFrame, minimums: Minimums) -
             by_own_use |= measure >= minimum
 
     blocked = pairs.groupBy(*CAPTURE).agg(F.sum(quotient(F.col("wait_ms"), 1000)).alias("blocked_s"))
+    large = groups_of(sessions if captures is None else captures, CAPTURE)
     flagged = (
-        attach(sessions.withColumn("by_own_use", holds(by_own_use)), blocked, CAPTURE)
+        look_up(sessions.withColumn("by_own_use", holds(by_own_use)), blocked, CAPTURE, ["session_id"], groups=large)
         .fillna(0, ["blocked_s"])
         .withColumn("by_blocking", (F.col("blocked_s") >= minimums.blocking_s) & (minimums.blocking_s > 0))
     )
@@ -205,7 +211,7 @@ def session_snapshot(
     """
     rows = active_sessions(captures, databases, servers, plan_cache, options.sleeping)
     if options.minimums != Minimums():
-        rows = filter_sessions(rows, blocking_pairs(captures), options.minimums)
+        rows = filter_sessions(rows, blocking_pairs(captures), options.minimums, captures)
     rows = facts.with_job_program(facts.with_transactions(facts.with_waits(rows)), agent_jobs, captures)
     rows = rows.withColumn("program_name", F.col("resolved_program"))
     rows = facts.with_resources(rows, plan_cache, servers, captures)

@@ -135,7 +135,7 @@ def session_threshold_filter(spark: SparkSession, folder: str, minimums: snapsho
     """The user sessions that reach a resource minimum or belong to a heavily blocked capture."""
     captures = _captures(spark, folder)
     candidates = sessions.user_sessions(captures)
-    kept = snapshot.filter_sessions(candidates, blocking.blocking_pairs(captures), minimums)
+    kept = snapshot.filter_sessions(candidates, blocking.blocking_pairs(captures), minimums, captures)
     return kept.select(*SESSION, "by_own_use", "by_blocking", "blocked_s")
 
 
