@@ -129,7 +129,10 @@ class ArchiveRun:
         to_count = [self.live.written([commit.number], commit), rows.filter(is_later), self._archived()]
         survived, later, moved = run_together(self.live.spark, lambda each: each.count(), to_count)
         written = [survived - later, moved]
-        if written != expected and written != (expected := list(self._pinned_rows().agg(*self._counts()).first())):
+        if written != expected:
+            expected = list(self._pinned_rows().agg(*self._counts()).first())
+        # The archive has more if rows expired or were changed during a stop.
+        if written[0] != expected[0] or moved < expected[1]:
             raise ArchiveError(f"Run {self.run_id} should keep and move {expected} rows, but wrote {written}")
         self.live.commit(commit)
 

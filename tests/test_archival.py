@@ -92,6 +92,14 @@ def test_a_compaction_during_a_stop_doubles_nothing(spark, output):
     assert (contents(live), contents(archive)) == (KEPT, AGED[:1] + AGED)
 
 
+def test_rows_that_expire_during_a_stop_stay_in_the_archive(spark, output):
+    live, archive, audit = tables(spark, output)
+    ArchiveRun.open(live, archive, audit, "at", AS_OF).copy()
+    live.replace(frame(spark, SCHEMA, []), {202301})
+    assert archive_rows(live, archive, audit, "at", MUCH_LATER) == 3
+    assert (contents(live), contents(archive)) == (KEPT, AGED)
+
+
 def test_a_mistyped_column_leaves_no_open_run_behind(spark, output):
     live, archive, audit = tables(spark, output)
     with pytest.raises(ValueError, match="no column created"):
