@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -100,6 +100,18 @@ class Blocks:
         both = grouped(self.table, "block").cogroup(grouped(reduce(DataFrame.unionByName, others), "block"))
         return both.applyInArrow(run, schema)
 
+    def visit_in_passes(
+        self, others: Sequence[DataFrame], work: Callable[[pa.RecordBatch, pa.Table], dict], schema: str, passes: int
+    ) -> list[DataFrame]:
+        """The stored results of visiting a share of the blocks at a time, so that only its shuffle is on disk."""
+
+        def run_pass(number: int) -> DataFrame:
+            is_due = F.pmod(F.xxhash64("block"), F.lit(passes)) == number
+            share = replace(self, table=self.table.filter(is_due))
+            return self.scratch.store(share.visit([each.filter(is_due) for each in others], work, schema))
+
+        return [run_pass(number) for number in range(passes)]
+
 
 def rows_of(payload: bytes) -> pa.RecordBatch:
     """The documents of a block, each with the `block` number."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ _END = np.uint64(1)
 # Keys end in this bit, which an occurrence in a held-out text has cleared.
 _IN_TRAINING = np.uint64(1)
 _LANE = 64
+# While followers are counted, the blocks, their replies and their shares are all on disk, so that step is cut up.
+_MOST_PASSES, _BLOCKS_PER_PASS = 3, 16
+_SHARES = "block long, payload binary"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -88,14 +91,15 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
         }
 
     replies = blocks.aggregate(partial(_own_counts, order=order), _held_elsewhere, order / 10, max(order - 1, 1))
-    shares = scratch.store(blocks.visit(replies, partial(_follower_shares, order=order), "block long, payload binary"))
-    [sums] = replace(blocks, table=shares).aggregate(
-        lambda share: [numbers(column) for column in share.columns], counts_elsewhere, (order - 1) / 20
+    passes = min(blocks.size // (_BLOCKS_PER_PASS * blocks.block_bytes) + 1, _MOST_PASSES)
+    shares = blocks.visit_in_passes(replies, partial(_follower_shares, order=order), _SHARES, passes)
+    sums = replace(blocks, table=reduce(DataFrame.union, shares)).aggregate(
+        lambda share: [numbers(column) for column in share.columns], counts_elsewhere, (order - 1) / 20, passes
     )
-    scratch.drop(shares)
-    labelled = [each.withColumn("of_followers", F.lit(each is sums)) for each in (*replies, sums)]
+    scratch.drop(*shares)
+    labelled = [each.withColumn("of_followers", F.lit(each in sums)) for each in (*replies, *sums)]
     result = scratch.store(blocks.visit(labelled, scores, _SCORES))
-    scratch.drop(blocks.table, sums, *replies)
+    scratch.drop(blocks.table, *sums, *replies)
     return result
 
 
