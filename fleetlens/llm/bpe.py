@@ -101,7 +101,8 @@ def encode(
 ) -> DataFrame:
     """`doc_id` and the token `ids` of every row, each match of `pattern` encoded by itself. Nothing is shuffled.
 
-    There are no special tokens. A null or empty text has no ids; repeated rows and null ids are kept.
+    There are no special tokens. A null or empty text has no ids; repeated rows and null ids are kept. A long text is
+    encoded whole, other columns are ignored whatever their names, and an empty table gives no rows.
     `round_trip` adds the `decoded` bytes of the ids in the same pass.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:

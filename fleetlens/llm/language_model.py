@@ -64,7 +64,8 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     The tokens of a text are its words and one end mark, so a null or empty text has one. Returns `doc_id`,
     `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and the log10 probability of the
     text by unigrams alone, `base_score`, and by the model, `score`. Repeated rows and rows without an id are
-    counted and scored like any other. A null `held_out` is false. Without training rows all scores are 0.
+    counted and scored like any other. A null `held_out` is false. Without training rows all scores are 0. A long text
+    is scored whole, in one task. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if order < 1:
         raise ValueError("order must be positive")

@@ -102,7 +102,8 @@ def dedup_passages(
     of `votes` of the `hashes` min-hashes are tried first, which decides the sources named but not what is cut.
     Returns per row `doc_id`, `n_words`, matching `passages` with their `source_id`, their union as `spans`, both
     counted in words with the end excluded, and the `text` that is left. A null text is empty, and a shorter text
-    stays whole. Of repeated rows one keeps its text. Rows without an id come after all others.
+    stays whole. Of repeated rows one keeps its text. Rows without an id come after all others. A long text is searched
+    whole, in one task. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if not (1 <= width < min_words and 1 <= votes <= hashes and 0 < threshold <= 1):
         raise ValueError("width must be below min_words, votes from 1 to hashes, and threshold above 0 and at most 1")

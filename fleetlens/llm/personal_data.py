@@ -61,7 +61,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanModel) -> DataFrame:
 
     A span has `kind`, `start` and `end` in code points, and `by_pattern`. All pattern matches stay, even where
     kinds overlap; the tagger adds its spans that overlap none. A null or empty text has no spans. Repeated rows and
-    rows without an id are treated like any other.
+    rows without an id are treated like any other. A text of any length is searched whole, other columns are ignored
+    whatever their names, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(tagger))
     span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})

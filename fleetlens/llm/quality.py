@@ -71,7 +71,10 @@ class QualityModel:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `statistics` of the whole text, for every row. A null text is an empty one."""
+    """`doc_id` and the `statistics` of the whole text, however long, for every row.
+
+    A null text is an empty one, other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     return spread(texts_of(docs)).select("doc_id", _statistics(F.col("text")).alias("statistics"))
 
 

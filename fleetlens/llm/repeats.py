@@ -46,7 +46,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     All occurrences go, also overlapping ones within a document; no string crosses documents. Returns per row
     `doc_id`, `n_bytes`, the maximal removed `spans` with the end excluded, and the `kept` bytes, which may end
-    inside a character. A null text is empty. A repeated row is another occurrence, and ids play no part.
+    inside a character. A null text is empty. A repeated row is another occurrence, and ids play no part. A long text
+    is searched whole, in one task. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if length < 2:
         raise ValueError("length must be at least 2")

@@ -26,6 +26,12 @@ KEYS = ("source", "lang", "tokenizer")
 _SUMS = ("n_docs", "n_tokens")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
+WORD_TOTALS_SQL = r"""
+SELECT source, lang, 'words' AS tokenizer, count(*) AS n_docs,
+       sum(len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')))::BIGINT AS n_tokens
+FROM documents GROUP BY ALL
+"""
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -63,7 +69,11 @@ def bpe_tokenizer(
 
 
 def count_tokens(docs: DataFrame, *tokenizers: Tokenizer) -> DataFrame:
-    """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` per row and tokenizer. A null text has no tokens."""
+    """`doc_id`, `source`, `lang`, `tokenizer` and `n_tokens` per row and tokenizer.
+
+    A null or empty text has no tokens, and a long one is counted whole. Repeated rows and null ids, sources and
+    languages are kept. Other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     counts = F.create_map(*(part for each in tokenizers for part in (F.lit(each.version), each.count(F.col("text")))))
     texts = spread(texts_of(docs, "source", "lang"))
     return texts.select("doc_id", "source", "lang", F.explode(counts).alias("tokenizer", "n_tokens"))

@@ -1,9 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import Table
+from fleetlens.llm.queries import read_table
 from fleetlens.llm.token_counts import (
-    TokenRollup, bpe_tokenizer, count_tokens, deleted, inserted, revised, word_tokenizer,
+    WORD_TOTALS_SQL, TokenRollup, bpe_tokenizer, count_tokens, deleted, inserted, revised, word_tokenizer,
 )
+from tests.comparison import assert_matches_sql
 from tests.llm.texts import in_any_order
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -45,6 +48,17 @@ def test_changes_add_up_and_a_batch_counts_once(spark, output):
     assert in_any_order(rollup.changes_of("first").collect()) == added
 
 
+def test_a_history_of_changes_ends_at_the_totals_of_a_full_count(spark, sample_folder, output):
+    exact = count_tokens(read_table(spark, sample_folder, "documents"), word_tokenizer())
+    guessed, misfiled = exact.withColumn("n_tokens", F.lit(7)), exact.withColumn("source", F.lit("inbox"))
+    rollup = TokenRollup(spark, output)
+    for _ in range(2):
+        rollup.commit("arrived", inserted(misfiled))
+        rollup.commit("filed", deleted(misfiled), inserted(guessed))
+        rollup.commit("counted", revised(guessed, exact))
+    assert_matches_sql(rollup.totals(), WORD_TOTALS_SQL, sample_folder)
+
+
 def test_a_commit_that_stops_before_publishing_can_be_retried(spark, output, monkeypatch):
     def stop(*_):
         raise InterruptedError
