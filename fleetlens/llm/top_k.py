@@ -1,29 +1,30 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold algorithm (Cao and Wang, 2004).
 
-The components are dealt out to a few lists. For a query, each list gives every row a partial score, and a row's score
-is their sum. No list is ever gathered whole:
+The components are dealt out to a few lists that are stored apart, so no task of the search holds a whole vector. For a
+query, each list gives every row a partial score, and a row's score is their sum. No list is ever gathered whole:
 
 1. Every block sends the heads of its lists. Partial scores can be negative, so their sums are no lower bounds, and the
    best heads are scored whole instead. The k-th best of them is a safe cutoff.
 2. The cutoff goes out to all blocks. A row that reaches it has an equal share of it in at least one list, so the
    entries from that share up suffice. Rows seen in all lists raise the cutoff, and the others get an upper bound.
-3. Only the rows whose upper bound reaches the raised cutoff are looked up.
+3. Only the rows whose upper bound reaches the raised cutoff are looked up, in the lists that did not send them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import numbers
 from fleetlens.llm.tiles import Tiles, integer_vectors, quantised
 from fleetlens.operators.keyed import broadcast_if_small, top_per_key
 from fleetlens.scratch import Scratch
+from fleetlens.session import store
 
 _PAIR = ["query_id", "vec_id"]
 _ENTRIES = "query_id long, vec_id long, score long"
@@ -42,40 +43,66 @@ def top_k(embeddings: DataFrame, queries: DataFrame, k: int = 5, scale: float =
     A repeated id counts once, with its smallest vector. Vectors may have any length; a shorter one, even an empty one,
     continues with zeros. If either table is empty, so is the result.
     """
-    if k < 1 or lists < 1:
-        raise ValueError("k and lists must be positive")
+    if k < 1 or not 1 <= lists <= 30:
+        raise ValueError("k must be positive, and lists from 1 to 30")
     scratch = Scratch(embeddings.sparkSession, "top-k")
     asked = scratch.store(quantised(queries, scale))
     # Of rows with one vector, only the lowest ids can be among the best of any query.
     rows = scratch.store(top_per_key(quantised(embeddings, scale), ["vector"], ["vec_id"], k + 1, "copy").drop("copy"))
-    tiles = Tiles.of(asked, rows, scratch)
-
-    heads = tiles.scan(partial(_list_heads, k=k, lists=lists), f"{_ENTRIES}, list int")
-    heads = top_per_key(heads, ["query_id", "list"], [F.desc("score"), "vec_id"], _HEAD_DEPTH * k, "place")
-    first = scratch.store(_best(tiles.inner_products(heads), k))
-
-    with_cutoffs = tiles.asking(asked.join(_cutoffs(first, k).withColumnRenamed("query_id", "vec_id"), "vec_id"))
-    entries = with_cutoffs.scan(partial(_list_entries, lists=lists), f"{_ENTRIES}, share long")
-    unseen = lists - F.count("*")
+    shards = [Tiles.of(_list_of(asked, each, lists), _list_of(rows, each, lists), scratch) for each in range(lists)]
+
+    local_heads = (shard.scan(partial(_list_heads, k=k), _ENTRIES) for shard in shards)
+    heads = scratch.store(_union(_best(each, _HEAD_DEPTH * k) for each in local_heads).select(*_PAIR).distinct())
+    first = scratch.store(_best(_summed(shard.inner_products(heads) for shard in shards), k))
+
+    asking = asked.join(_cutoffs(first, k).withColumnRenamed("query_id", "vec_id"), "vec_id")
+    entries = _union(
+        shard.asking(_list_of(asking, number, lists))
+        .scan(partial(_list_entries, lists=lists), f"{_ENTRIES}, share long")
+        .withColumn("list_bit", F.lit(1 << number))
+        for number, shard in enumerate(shards)
+    )
     sums = scratch.store(entries.groupBy(*_PAIR).agg(
         F.sum("score").alias("score"),
-        (unseen == 0).alias("is_whole"),
-        (F.sum("score") + unseen * (F.max("share") - 1)).alias("at_most"),
+        F.bit_or("list_bit").alias("seen_in"),
+        (F.sum("score") + (lists - F.count("*")) * (F.max("share") - 1)).alias("at_most"),
     ))
-    second = scratch.store(_best(sums.filter("is_whole").select(*_PAIR, "score").union(first.drop("rank")), k))
-
-    doubtful = (
-        sums.filter(~F.col("is_whole"))
-        .join(_cutoffs(second, k), "query_id")
-        .filter(F.col("at_most") >= F.col("cutoff") + (F.col("vec_id") > F.col("cutoff_id")).cast("long"))
+    is_whole = F.bit_count("seen_in") == lists
+    whole = sums.filter(is_whole).select(*_PAIR, "score")
+    second = scratch.store(_best(whole.union(first.drop("rank")).distinct(), k))
+
+    needed = F.col("cutoff") + (F.col("vec_id") > F.col("cutoff_id")).cast("long")
+    doubtful = sums.filter(~is_whole).join(_cutoffs(second, k), "query_id").filter(F.col("at_most") >= needed)
+    missing = (
+        shard.inner_products(doubtful.filter(F.getbit("seen_in", F.lit(number)) == 0))
+        for number, shard in enumerate(shards)
     )
-    best = scratch.store(_best(tiles.inner_products(doubtful).union(second.drop("rank")), k))
-    scratch.drop(asked, rows, tiles.queries, tiles.rows, with_cutoffs.queries, first, sums, second)
+    resolved = _summed([doubtful.select(*_PAIR, "score"), *missing])
+    best = store(_best(resolved.union(second.drop("rank")).distinct(), k), "top-k")
+    scratch.clear()
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _list_of(vectors: DataFrame, number: int, lists: int) -> DataFrame:
+    """The rows with only one list's components in `vector`, and the length of all the others as `rest`."""
+
+    def components(is_own: bool) -> Column:
+        return F.filter("vector", lambda _, place: (place % lists == number) == is_own)
+
+    squares = F.aggregate(components(False), F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    return vectors.withColumns({"vector": components(True), "rest": F.sqrt(squares)})
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _summed(partial_scores: Iterable[DataFrame]) -> DataFrame:
+    return _union(partial_scores).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_per_key(scores.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return top_per_key(scores, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _cutoffs(best: DataFrame, k: int) -> DataFrame:
@@ -84,37 +111,32 @@ def _cutoffs(best: DataFrame, k: int) -> DataFrame:
     return broadcast_if_small(last.toDF("query_id", "cutoff", "cutoff_id"))
 
 
-def _partial_scores(queries: pa.Table, rows: pa.Table, lists: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Per list: the tile's partial scores, and the lengths of both sides' vectors without that list's components."""
-    sides, is_own = integer_vectors(queries, rows), numbers(queries["vec_id"])[:, None] == numbers(rows["vec_id"])
-    for number in range(lists):
-        inside = np.arange(sides[0].shape[1]) % lists == number
-        scores = (sides[0][:, inside] @ sides[1][:, inside].T).astype(np.int64)
-        scores[is_own] = _OWN_ROW
-        yield scores, [np.linalg.norm(side[:, ~inside], axis=1) for side in sides]
+def _partial_scores(queries: pa.Table, rows: pa.Table) -> np.ndarray:
+    ours, theirs = integer_vectors(queries, rows)
+    scores = (ours @ theirs.T).astype(np.int64)
+    scores[numbers(queries["vec_id"])[:, None] == numbers(rows["vec_id"])] = _OWN_ROW
+    return scores
 
 
-def _list_heads(queries: pa.Table, rows: pa.Table, k: int, lists: int) -> Iterator[dict]:
-    """Each query's `k` highest partial scores in each list."""
-    k = min(k, len(rows))
-    for number, (scores, _) in enumerate(_partial_scores(queries, rows, lists)):
-        least = np.partition(scores, -k, axis=1)[:, -k, None]
-        is_above, is_tied = scores > least, (scores == least) & (least != _OWN_ROW)
-        has_room = is_tied.cumsum(axis=1, dtype=np.int32) <= k - is_above.sum(axis=1, keepdims=True)
-        query, row = np.nonzero(is_above | is_tied & has_room)
-        yield _entries(queries, rows, scores, query, row) | {"list": np.full(len(row), number)}
+def _list_heads(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[dict]:
+    """Each query's `k` highest partial scores."""
+    scores, k = _partial_scores(queries, rows), min(k, len(rows))
+    least = np.partition(scores, -k, axis=1)[:, -k, None]
+    is_above, is_tied = scores > least, (scores == least) & (least != _OWN_ROW)
+    has_room = is_tied.cumsum(axis=1, dtype=np.int32) <= k - is_above.sum(axis=1, keepdims=True)
+    yield _entries(queries, rows, scores, *np.nonzero(is_above | is_tied & has_room))
 
 
 def _list_entries(queries: pa.Table, rows: pa.Table, lists: int) -> Iterator[dict]:
     """The partial scores that reach their `share` of the cutoff, which a higher id must pass and not only equal."""
     needed = numbers(queries["cutoff"])[:, None] + (numbers(rows["vec_id"]) > numbers(queries["cutoff_id"])[:, None])
-    shares = -(-needed // lists)
-    for scores, (query_rest, row_rest) in _partial_scores(queries, rows, lists):
-        query, row = np.nonzero(scores >= shares)
-        # The other lists add at most the product of these lengths, which holds back a crowd of near copies.
-        can_reach = query_rest[query] * row_rest[row] * _ROUNDING >= needed[query, row] - scores[query, row]
-        query, row = query[can_reach], row[can_reach]
-        yield _entries(queries, rows, scores, query, row) | {"share": shares[query, row]}
+    scores, shares = _partial_scores(queries, rows), -(-needed // lists)
+    query, row = np.nonzero(scores >= shares)
+    # The other lists add at most the product of these lengths, which holds back a crowd of near copies.
+    most_added = numbers(queries["rest"])[query] * numbers(rows["rest"])[row] * _ROUNDING
+    can_reach = most_added >= needed[query, row] - scores[query, row]
+    query, row = query[can_reach], row[can_reach]
+    yield _entries(queries, rows, scores, query, row) | {"share": shares[query, row]}
 
 
 def _entries(queries: pa.Table, rows: pa.Table, scores: np.ndarray, query: np.ndarray, row: np.ndarray) -> dict:

@@ -31,7 +31,7 @@ def test_few_entries_leave_the_blocks_even_of_a_crowd_or_for_a_zero_query(spark,
     rows = list(enumerate(points.tolist()))
     queries = [*rows[::100], *((9000 + number, [0.0] * 16) for number in range(10))]
     assert_matches_brute_force(spark, rows, queries, 5)
-    assert len(sent) == 2 and max(sent) < 0.04 * len(rows) * len(queries)
+    assert len(sent) == 4 and max(sum(sent[:2]), sum(sent[2:])) < 0.04 * len(rows) * len(queries)
 
 
 def test_the_best_row_may_head_no_list_and_be_seen_in_only_one(spark):
