@@ -35,7 +35,7 @@ _IN_TRAINING = np.uint64(1)
 _LANE = 64
 # While followers are counted, the blocks, their replies and their shares are all on disk, so that step is cut up.
 _MOST_PASSES, _BLOCKS_PER_PASS = 3, 16
-_SHARES = "block long, payload binary"
+_SHARES = "block long, payload binary, tokens long, distinct_tokens long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -72,7 +72,13 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     scratch = Scratch(docs.sparkSession, "language-model")
     texts = texts_of(docs, F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"))
     blocks = Blocks.of(spread(texts), scratch)
-    train_tokens, distinct_tokens = _training_totals(blocks)
+    replies = blocks.aggregate(partial(_own_counts, order=order), _held_elsewhere, order / 10, max(order - 1, 1))
+    passes = min(blocks.size // (_BLOCKS_PER_PASS * blocks.block_bytes) + 1, _MOST_PASSES)
+    stored = blocks.visit_in_passes(replies, partial(_follower_shares, order=order), _SHARES, passes)
+    shares = replace(blocks, table=reduce(DataFrame.union, stored))
+    train_tokens, distinct_tokens = shares.table.agg(F.sum("tokens"), F.sum("distinct_tokens")).first()
+    sums = shares.aggregate(lambda share: list(map(numbers, share.columns)), counts_elsewhere, (order - 1) / 20, passes)
+    scratch.drop(*stored)
 
     def scores(rows: pa.RecordBatch, replies: pa.Table) -> dict:
         grams = NGrams(rows, order)
@@ -91,13 +97,6 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
             "score": np.add.reduceat(automaton.walk(grams.tokens), starts),
         }
 
-    replies = blocks.aggregate(partial(_own_counts, order=order), _held_elsewhere, order / 10, max(order - 1, 1))
-    passes = min(blocks.size // (_BLOCKS_PER_PASS * blocks.block_bytes) + 1, _MOST_PASSES)
-    shares = blocks.visit_in_passes(replies, partial(_follower_shares, order=order), _SHARES, passes)
-    sums = replace(blocks, table=reduce(DataFrame.union, shares)).aggregate(
-        lambda share: [numbers(column) for column in share.columns], counts_elsewhere, (order - 1) / 20, passes
-    )
-    scratch.drop(*shares)
     labelled = [each.withColumn("of_followers", F.lit(each in sums)) for each in (*replies, *sums)]
     result = scratch.store(blocks.visit(labelled, scores, _SCORES))
     scratch.drop(blocks.table, *sums, *replies)
@@ -240,23 +239,18 @@ def _held_elsewhere(keys: np.ndarray, counts: np.ndarray) -> Columns:
 
 
 def _follower_shares(rows: pa.RecordBatch, replies: pa.Table, order: int) -> dict:
-    """A block of the histories that other blocks have too, with the followers that this one counts."""
-    grams = NGrams(rows, order)
-    followers, asked = grams.followers(*answers_in(replies)[1:])
-    share = pa.record_batch({"key": grams.keys[asked], "followers": followers[asked].astype(np.int32)})
-    payload = zstandard.compress(b"".join([share.schema.serialize(), share.serialize()]), 1)
-    return {"block": rows["block"][:1], "payload": [payload]}
+    """A block of the histories that other blocks have too, with the followers that this one counts.
 
-
-def _training_totals(blocks: Blocks) -> tuple[int, int]:
-    """The number of training tokens, and of distinct ones."""
-
-    def unigrams(rows: pa.RecordBatch) -> dict:
-        keys, counts = _own_counts(rows, 1)
-        return {"token": keys[counts > 0].view(np.int64), "count": counts[counts > 0]}
-
-    counts = blocks.map(unigrams, "token long, count long")
-    totals = blocks.scratch.store(counts.agg(F.sum("count").alias("tokens"), F.count_distinct("token").alias("types")))
-    tokens, types = totals.first()
-    blocks.scratch.drop(totals)
-    return tokens or 0, types
+    The followers of the empty history are the distinct training tokens, so it counts its share of those as well.
+    """
+    grams, (_, is_shared, is_surplus) = NGrams(rows, order), answers_in(replies)
+    followers, asked = grams.followers(is_shared, is_surplus)
+    share = pa.record_batch({"key": grams.keys[asked], "followers": followers[asked].astype(np.int32)})
+    is_token = np.zeros(len(grams.keys), bool)
+    is_token[grams.ending_at[0]] = True
+    return {
+        "block": rows["block"][:1],
+        "payload": [zstandard.compress(b"".join([share.schema.serialize(), share.serialize()]), 1)],
+        "tokens": [grams.counts[is_token].sum()],
+        "distinct_tokens": [np.count_nonzero(grams.counts[is_token & ~is_surplus])],
+    }
