@@ -25,6 +25,8 @@ from fleetlens.llm.arrays import (
 from fleetlens.llm.blocks import Blocks, table_maker
 from fleetlens.llm.exchange import Columns, answers_in
 from fleetlens.llm.words import shingles, split_words
+from fleetlens.operators.keyed import broadcast_if_small
+from fleetlens.session import task_count
 
 NO_ID = np.iinfo(np.int64).max
 # A tile has about one probe and one source for this many bytes of a block.
@@ -34,6 +36,7 @@ _STARTS_AT_ONCE = 1 << 14
 # Keeps rounding from making a filter stricter than the comparison.
 _MARGIN = 1e-9
 _RUNS = "block long, row int, start int, end int, key long, is_source boolean"
+_TILE = ["key", "probe_part", "source_part"]
 _MATCHES = "block long, row long, start long, source_id long, source_block long, source_row long"
 
 
@@ -56,8 +59,9 @@ def remaining_matches(blocks: Blocks, cut: DataFrame, length: int, width: int, t
     scratch.drop(runs, sources)
 
     as_table = table_maker(_MATCHES)
-    tiles = _tiled(filled, max(blocks.block_bytes // _RUN_BYTES, 32)).groupBy("key", "probe_part", "source_part")
-    matches = tiles.applyInArrow(lambda tile: as_table(join.matches(tile)), _MATCHES)
+    # Left alone, Spark would keep the partitioning by key, and with it all tiles of a key in one task.
+    tiles = _tiled(filled, max(blocks.block_bytes // _RUN_BYTES, 32)).repartition(task_count(filled), *_TILE)
+    matches = tiles.groupBy(*_TILE).applyInArrow(lambda tile: as_table(join.matches(tile)), _MATCHES)
     source = F.min(F.struct("source_id", "source_block", "source_row")).alias("source")
     earliest = matches.groupBy("block", "row", "start").agg(source).select("block", "row", "start", "source.*")
     return scratch.replace(filled, earliest.withColumn("end", F.col("start") + (length + width - 1)))
@@ -69,7 +73,7 @@ def _tiled(runs: DataFrame, side: int) -> DataFrame:
     sources = runs.filter(is_source).groupBy("key", "is_source", "tokens").agg(place)
     runs = runs.filter(~is_source).unionByName(sources.select("key", "is_source", "tokens", "place.*"))
     counts = runs.groupBy("key").agg(F.count_if(~is_source).alias("probes"), F.count_if(is_source).alias("sources"))
-    crowded = counts.filter(F.greatest("probes", "sources") > side)
+    crowded = broadcast_if_small(counts.filter(F.greatest("probes", "sources") > side))
 
     def parts(count: str, is_own_side: Column) -> Column:
         total = F.ceil(F.coalesce(count, F.lit(1)) / side)

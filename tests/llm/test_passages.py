@@ -50,8 +50,7 @@ def test_near_copies_match_all_pairs(corpus, small_blocks):
     expected = by_all_pairs(rows)
     result = dedup_passages(corpus(rows[::-1])).collect()
     found = {row.doc_id: {at for start, end in row.spans for at in range(start, end)} for row in result}
-    assert all(found[doc_id] <= expected[doc_id] for doc_id in expected)
-    assert sum(map(len, found.values())) >= 0.98 * sum(map(len, expected.values()))
+    assert found == expected
 
 
 def cut_words(docs):
