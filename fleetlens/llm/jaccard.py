@@ -31,6 +31,7 @@ from fleetlens.llm.words import shingles, split_words
 from fleetlens.operators.graphs import connected_components
 from fleetlens.operators.keyed import attach, broadcast_if_small
 from fleetlens.scratch import Scratch
+from fleetlens.session import task_count
 
 # What a member weighs in its cell beyond its shingles, which bounds the number of members.
 _MEMBER_BYTES = 2048
@@ -267,8 +268,10 @@ def _verified_links(cells: DataFrame, pairs: DataFrame, least: Fraction) -> Data
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["node", "other", "links"])
 
     others = cells.select(F.col("cell").alias("other_cell"), F.col("groups").alias("other_groups"))
+    # A pair is a few bytes and much work, so adaptive execution must not choose the number of tasks.
     filled = (
-        pairs.join(others, "other_cell")
+        pairs.repartition(task_count(pairs), "cell", "other_cell")
+        .join(others, "other_cell")
         .withColumn("other_groups", F.when(F.col("cell") != F.col("other_cell"), F.col("other_groups")))
         .join(cells, "cell")
     )

@@ -92,8 +92,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class and number of links, where three-word shingles link at a similarity of 0.9."""
-    return jaccard.jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    """Every document's class, where three-word shingles link at a similarity of 0.9."""
+    return jaccard.jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9, count_links=False)
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import tiktoken
 
 from fleetlens.llm import queries
 from fleetlens.llm.decontamination import CONTAMINATION_SQL
-from fleetlens.llm.jaccard import LINK_COUNTS_SQL
+from fleetlens.llm.jaccard import LINK_COUNTS_SQL, jaccard_components
 from fleetlens.llm.language_model import UNIGRAM_SCORES_SQL
 from fleetlens.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from tests.comparison import assert_matches_sql, connect
@@ -99,8 +99,10 @@ def test_repeated_passages(spark, sample_folder, texts):
 
 
 def test_near_duplicate_classes(spark, sample_folder):
+    with_links = jaccard_components(queries.read_table(spark, sample_folder, "documents"), width=3, threshold=0.9)
+    assert_matches_sql(with_links.drop("component_id"), LINK_COUNTS_SQL, sample_folder)
     result = queries.near_duplicate_classes(spark, sample_folder)
-    assert_matches_sql(result.drop("component_id"), LINK_COUNTS_SQL, sample_folder)
+    assert sorted(result.collect()) == sorted(with_links.drop("n_links").collect())
 
 
 def test_repeated_bytes(spark, sample_folder, texts):
