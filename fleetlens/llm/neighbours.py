@@ -8,8 +8,9 @@ works out its distances with numpy.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import bounds_of, nest, number_keys, numbers, owners, run_heads, unnest
 from fleetlens.llm.blocks import table_maker
 from fleetlens.llm.exchange import dealt, grouped
+from fleetlens.llm.tiles import Tiles, aligned
 from fleetlens.operators.keyed import top_per_key
 from fleetlens.scratch import Scratch
 
@@ -26,19 +28,25 @@ BEAM = 160
 # The vector components that one block may have to hold.
 _BLOCK_VALUES = 1 << 24
 _ENTRY_POINTS = 16
+_ROUNDING = 1e-12
+_NEAREST = "query long, query_id long, vec_id long, score double"
 _LISTS = "node long, neighbours array<long>, distances array<float>, fresh array<boolean>"
 _BEAMS = "query long, nodes array<long>, distances array<double>, frontier array<long>"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index of `rows` of `vec_id` and `vector`. Equal vectors are one of the `nodes`, named by their lowest id."""
+    """An index of `rows` of `vec_id` and `vector`. Equal vectors are one of the `nodes`, named by their lowest id.
+
+    The `strays`, if there are any, are the rows whose vectors do not have these `dimensions`.
+    """
 
     rows: DataFrame
     nodes: DataFrame
     links: DataFrame
     degree: int
     dimensions: int
+    strays: DataFrame | None
 
 
 def build_graph(
@@ -48,13 +56,16 @@ def build_graph(
 
     It starts from random neighbours. Every pass introduces the neighbours of each node to one another, until less
     than `least_change` of the links is new. Rows take no part if their `vec_id` is null, or their vector is null,
-    zero, holds a null or non-finite value, or differs in length from most. A repeated row counts once.
+    zero, or holds a null or non-finite value. A repeated row counts once, other columns are ignored whatever their
+    names, and an empty table gives an empty graph. Only vectors of one length have a distance: the graph holds those
+    of the most frequent length, and `search` scans the others exactly.
     """
     scratch = Scratch(embeddings.sparkSession, "neighbours")
     rows = usable_rows(embeddings)
     distinct = scratch.store(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
     lengths = distinct.groupBy(F.size("vector").alias("length")).count()
-    dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    (dimensions, size), *other_lengths = lengths.orderBy(F.desc("count"), "length").take(2) or [(1, 0)]
+    strays = rows.filter(F.size("vector") != dimensions) if other_lengths else None
     rows, nodes = (each.filter(F.size("vector") == dimensions) for each in (rows, distinct))
     block_count = _block_count(nodes, size * 2 * degree * dimensions)
 
@@ -81,7 +92,7 @@ def build_graph(
     backwards = incoming.groupBy(F.col("neighbour").alias("node")).agg(F.collect_list("node").alias("backwards"))
     both_ways = F.coalesce(F.array_union("neighbours", "backwards"), "neighbours").alias("links")
     links = scratch.replace(graph, graph.join(backwards, "node", "left").select("node", both_ways))
-    return NeighbourGraph(rows, nodes, links, degree, dimensions)
+    return NeighbourGraph(rows, nodes, links, degree, dimensions, strays)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -90,8 +101,8 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = B
     A query keeps the `beam` nearest nodes it has met. It starts from fixed entry points and from the node with its own
     vector, if there is one. Each hop follows the links of the nodes that are new in the beam, and the walk ends when a
     hop leaves its nearest eighth, and at least `2 * k`, as they were. Returns `query_id`, `rank` from 1, `vec_id` and
-    the distance in double precision as `score`; ties go to the smaller id. Queries that could not be in the graph get
-    no rows.
+    the distance in double precision as `score`; ties go to the smaller id. Queries take part as rows do in
+    `build_graph`.
     """
     scratch, beam = Scratch(queries.sparkSession, "search"), max(beam, 2 * k)
     asked = usable_rows(queries).filter(F.size("vector") == graph.dimensions).distinct()
@@ -131,7 +142,17 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = B
         .join(copies, "node")
         .filter(F.col("vec_id") != F.col("query_id"))
     )
-    return top_per_key(others, ["query"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    if graph.strays is None:
+        return _ranked(others, k)
+    stray_queries = queries.filter(F.size("embedding") != graph.dimensions)
+    return _ranked(others, k).union(exact_search(graph.strays, stray_queries, k))
+
+
+def exact_search(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """What `search` would return at a recall of 1, from a scan of all `rows` of a graph in tiles."""
+    asked = usable_rows(queries).distinct().withColumn("query", F.xxhash64("vec_id", "vector"))
+    tiles = Tiles.of(asked, rows.distinct(), Scratch(rows.sparkSession, "exact-search"))
+    return _ranked(tiles.scan(partial(_nearest_in_tile, k=k), _NEAREST), k)
 
 
 def usable_rows(embeddings: DataFrame) -> DataFrame:
@@ -147,6 +168,29 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unnest(vectors)[0].reshape(len(vectors), -1)
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+
+
+def _nearest_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[dict]:
+    """A matrix product finds the rows that may be among a query's nearest, whose distances are then taken directly."""
+    points, vectors = (side.astype(np.float64) for side in aligned(queries["vector"], rows["vector"]))
+    own_ids, ids = numbers(queries["vec_id"]), numbers(rows["vec_id"])
+    own_lengths, lengths = (np.diff(unnest(side["vector"])[1]) for side in (queries, rows))
+    norms = np.square(points).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
+    squares, found = norms - 2 * points @ vectors.T, []
+    for query, point in enumerate(points):
+        near = np.flatnonzero((lengths == own_lengths[query]) & (ids != own_ids[query]))
+        if len(near) > k:
+            estimates, errors = squares[query, near], _ROUNDING * norms[query, near]
+            near = near[estimates - errors <= np.partition(estimates + errors, k - 1)[k - 1]]
+        distances = np.linalg.norm(vectors[near] - point, axis=1)
+        best = np.argsort(distances, kind="stable")[:k]
+        found.append((np.full(len(best), query), ids[near[best]], distances[best]))
+    query, nearest, distances = map(np.concatenate, zip(*found))
+    yield {"query": queries["query"].take(query), "query_id": own_ids[query], "vec_id": nearest, "score": distances}
+
+
 def _block_count(rows: DataFrame, values: int) -> int:
     """Enough blocks to bound their size and to give every core two."""
     return max(math.ceil(values / _BLOCK_VALUES), 2 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -6,7 +6,6 @@ is compared with every row, in one scan, and the beam is chosen by what it finds
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import numbers
-from fleetlens.llm.neighbours import BEAM, NeighbourGraph, matrix, search, usable_rows
+from fleetlens.llm.neighbours import BEAM, NeighbourGraph, exact_search, matrix, search, usable_rows
 from fleetlens.operators.keyed import top_per_key
 from fleetlens.scratch import Scratch
 
@@ -28,7 +27,7 @@ class MeasuredSearch(NamedTuple):
     """What `search` has `found` with this `beam`, and its `recall` on the sample."""
 
     found: DataFrame
-    beam: int
+    beam: int | None
     recall: float
 
 
@@ -41,20 +40,26 @@ def search_to_recall(
     beam: int = BEAM,
     widest_beam: int = 32 * BEAM,
 ) -> MeasuredSearch:
-    """`search` for all queries, doubling the `beam` until the recall of `sample_size` of them is `least_recall`.
+    """`search` for all queries, with a `beam` that is doubled until `sample_size` of them have `least_recall`.
 
-    If `widest_beam` is not enough, its result comes with a warning. Rows and queries take part as in `search`.
-    With nothing to find, the recall is 1.
+    If `widest_beam` is not enough, all queries are answered by an exact scan, and the result has no beam. Rows and
+    queries take part as in `search`. With nothing to find, the recall is 1.
     """
     scratch = Scratch(queries.sparkSession, "recall")
     radii = scratch.store(true_radii(graph, queries, k, sample_size))
-    found = scratch.store(search(graph, queries, k, beam))
+    sample = queries.join(F.broadcast(radii.select(F.col("query_id").alias("vec_id"))), "vec_id", "left_semi")
+    # Trying a beam on few more queries than the sample costs less than a search of their own.
+    tried = sample if queries.count() > 4 * sample_size else queries
+    found = scratch.store(search(graph, tried, k, beam))
     while (recall := recall_of(found, radii)) < least_recall and beam < widest_beam:
         beam = min(2 * max(beam, 2 * k), widest_beam)
-        found = scratch.replace(found, search(graph, queries, k, beam))
-    if recall < least_recall:
-        warnings.warn(f"The recall is {recall:.3f} at a beam of {beam}; build a graph of higher degree.", stacklevel=2)
+        found = scratch.replace(found, search(graph, tried, k, beam))
     scratch.drop(radii)
+    if recall < least_recall:
+        rows = graph.rows if graph.strays is None else graph.rows.union(graph.strays)
+        return MeasuredSearch(scratch.replace(found, exact_search(rows, queries, k)), None, 1.0)
+    if tried is sample:
+        found = scratch.replace(found, search(graph, queries, k, beam))
     return MeasuredSearch(found, beam, recall)
 
 

@@ -45,12 +45,16 @@ def test_a_narrow_beam_widens_until_the_measured_recall_is_enough(spark):
     def true_recall(result):
         return len(nearest & {(row.query_id, row.vec_id) for row in result.found.collect()}) / len(nearest)
 
-    with pytest.warns(UserWarning, match="recall"):
-        narrow = search_to_recall(graph, queries, beam=30, widest_beam=30)
+    narrow = search_to_recall(graph, queries, least_recall=0, beam=30)
     widened = search_to_recall(graph, queries, least_recall=narrow.recall + 0.02, beam=30)
     assert narrow.recall == true_recall(narrow) < 0.92
     assert widened.beam > 30 and widened.recall == true_recall(widened) >= narrow.recall + 0.02
 
+    capped = search_to_recall(graph, queries, beam=30, widest_beam=30)
+    assert capped.beam is None and capped.recall == true_recall(capped) == 1
+    tuned_on_a_sample = search_to_recall(graph, queries, least_recall=0, sample_size=10, beam=30)
+    assert true_recall(tuned_on_a_sample) == narrow.recall
+
 
 def test_ties_copies_and_unusable_rows(spark):
     rows = [(number, [1.0, 1.0]) for number in range(100, 140)]
@@ -69,6 +73,14 @@ def test_ties_copies_and_unusable_rows(spark):
     assert radii == {1: (1, 2), 2: (2, 2), 3: (2, 2), **dict.fromkeys(range(100, 140), (0, 2))}
 
 
+def test_vectors_of_every_length_find_those_of_their_own(spark):
+    rows = [(number, [1.0, float(number)]) for number in range(5)]
+    rows += [(10, [3.0]), (11, [4.0]), (12, [2.0]), (13, [2.0]), (20, [1.0, 1.0, 1.0]), (21, [1.0, 1.0, 3.0])]
+    table = embeddings(spark, [*rows, rows[-1], (30, [1.0] * 9)])
+    found = search(build_graph(table), table.filter("vec_id % 10 = 0"), k=2)
+    assert sorted(found.collect()) == [(0, 1, 1, 1), (0, 2, 2, 2), (10, 1, 11, 1), (10, 2, 12, 1), (20, 1, 21, 2)]
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, [2.0]), (2, [2.0])], [(1, 1, 2, 0), (2, 1, 1, 0)])])
 def test_no_node_or_one(spark, rows, expected):
     table = embeddings(spark, rows)
