@@ -12,35 +12,47 @@ from collections.abc import Sequence
 
 from fleetlens.llm.span_model import Example, Span, luhn_sum
 
-# In a format, 9 is a digit, N a number of up to three digits, O a number up to 255, X one above it, H one to four
-# hex digits, W a word, L the Luhn check digit and F a wrong one. Whatever precedes a bar is context.
+# In a format, 9 is a digit, D one other than zero, N a number of up to three digits, O a number up to 255, X one above
+# it, H one to four hex digits, W a word, L the Luhn check digit and F a wrong one. Each ~ is the same separator.
+# Whatever precedes a bar is context.
 ENTITY_FORMATS = {
     "email": [
         "W@W.com", "W.W@W.org", "W.N@W9.W.com", "W_W@W-W.net", "WN@W.co.uk", "W [at] W [dot] com", "W(at)W(dot)org",
         "W.W [at] W.com", "W[at]W.net", "W (at) W (dot) de", "W.N [at] W9 [dot] W [dot] com",
     ],
-    "ip": ["O.O.O.O", "O.O.O.O", "host |O.O.O.O", "2001:H:H:H:H:H:H:H", "2001:db8::H:H", "fe80::H:H:H:H"],
+    "ip": [
+        *["O.O.O.O", "O.O.O.O", "host |O.O.O.O", "2999:H:H:H:H:H:H:H"] * 4, "fe80::H:H:H:H", "fd99:H::H", "2a99:H:H::H",
+        # IPv6 may leave out a run of zeros anywhere.
+        *(f"2999{':H' * before}:{':H' * after}" for before in range(5) for after in range(1, 6 - before)),
+    ],
     "card": [
         "999999999999999L", "499999999999999L", "9999 9999 9999 999L", "9999-9999-9999-999L", "9999.9999.9999.999L",
         "3999 999999 9999L", "39999999999999L", "card |999999999999999L",
     ],
     "phone": [
         "+9 (999) 999-9999", "+1 (999) 999-9999", "+99 99 9999 9999", "+9-999-999-9999", "+99 999 9999999",
-        "+99999999999", "(999) 999-9999", "999-999-9999", "999.999.9999", "tel: |9999999999", "phone |9999999999",
-        "call |099 9999 9999", "tel |09 99 99 99 99", "phone: |0999/9999999",
+        "+99999999999", "(999) 999-9999", "(999)999-9999", "(999) 999 9999", "999-999-9999", "999.999.9999",
+        "1-999-999-9999", "tel: |9999999999", "phone |9999999999", "call |999 999 9999",
+        # Most national numbers begin with a trunk zero.
+        "0D9~9999~9999", "0D99~999~9999", "0D999~999999", "0D9 99999999", "0D99 9999999", "0D99/9999999",
+        "0D~99~99~99~99", "0D~9999~9999", "0D9 999 99 99", "(0D9) 99999999", "(0D) 9999 9999",
     ],
-    "ssn": ["999-99-9999", "ssn |999-99-9999", "ssn: |999999999", "ssn |999 99 9999"],
+    "ssn": ["999-99-9999", "999-99-9999", "ssn |999-99-9999", "ssn: |999999999", "ssn |999 99 9999"],
 }
+# Words after which a number is a business reference.
+REFERENCE_WORDS = ["invoice", "order", "part", "ref", "serial", "sku", "ticket"]
 # Numbers and codes that resemble personal data without being any.
 DECOY_FORMATS = [
     "N", "9999", "99999", "9.9", "version 9", "v9.N.N", "9.N.N",
     "X.O.O.O", "O.X.O.O", "O.O.X.X", "O.O.O.X", "O.O.O.O.O",
     "999999999999999F", "499999999999999F", "999999999999999F", "9999 9999 9999 999F", "9999-9999-9999-999F",
     "99999999999999F", "9999-99-99", "99/99/9999", "99.99.9999", "99:99", "99:99:99", "9999-99-99 99:99:99",
+    "0D/99/9999", "0D.99.9999", "0D:99:99", "0D999", "0.999999999",
     "$N.99", "N,999,999", "N.999.999", "N%", "+N", "-N.9", "9999-9999", "pp. 999-999", "(9999)", "[N]", "N N N N",
-    "N, N, N", "99 99 99 99 99", "999 9999 9999", "order 9999999999", "id: 999999999", "9999999999", "999999999999",
-    "isbn 999-9-99-999999-9", "HHHHHHHH", 'W = "HHHHHHHHHHHHHHHH"', "W=HHHHHHH", "W9W99W",
+    "N, N, N", "D9 99 99 99 99", "D99 9999 9999", "order 9999999999", "id: 999999999", "9999999999", "999999999999",
+    "isbn 999-9-99-999999-9", "HHHHHHHH", 'W = "HHHHHHHHHHHHHHHH"', "W=HHHHHHH", "W9W99W", "W::W9",
     "@W", "N @ $N", "99.9999, -99.9999",
+    *(f"{word}{mark} 999-99-9999" for word in REFERENCE_WORDS for mark in ("", ":")),
 ]
 _ENDINGS = ["", "", "", "", ".", ",", ";", "!", "!!", "?", "...", ")", '"', "***", " -", " |"]
 
@@ -70,6 +82,7 @@ def _filled(value_format: str, rng: random.Random) -> str:
 
     makers = {
         "9": lambda: rng.randint(0, 9),
+        "D": lambda: rng.randint(1, 9),
         "N": lambda: rng.randrange(10 ** rng.randint(1, 3)),
         "O": lambda: rng.randint(0, rng.choice([9, 255, 255])),
         "X": lambda: rng.randint(256, 999),
@@ -79,6 +92,6 @@ def _filled(value_format: str, rng: random.Random) -> str:
         "F": lambda: check_digit(rng.randint(1, 9)),
     }
     value = ""
-    for symbol in value_format:
+    for symbol in value_format.replace("~", rng.choice("  -.")):
         value += str(makers[symbol]()) if symbol in makers else symbol
     return value

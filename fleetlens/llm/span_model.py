@@ -53,7 +53,7 @@ class Tokens:
         described = {token: _describe(token) for token in {match[0] for match in found}}
         columns = np.array([described[match[0]] for match in found]).T
         self._word, *self._shapes = columns[:4].astype(np.uint64)
-        digits, luhn, shifted_luhn, *marks = columns[4:]
+        self._has_leading_zero, digits, luhn, shifted_luhn, *marks = columns[4:]
         self._spaced = np.append(True, self.starts[1:] > self.ends[:-1]).astype(np.uint64)
 
         anchors = np.searchsorted(self.ends, [match.start() for match in re.finditer(ANCHOR, text)], "right")
@@ -91,11 +91,13 @@ class Tokens:
             (np.zeros_like(first),),
             (end - first,),
             (exact, passes_luhn),
+            (exact, self._has_leading_zero[first]),
             (kinds,),
             (kinds, large),
             (kinds, digits, passes_luhn),
             (outline,),
             (digits, passes_luhn, words > 0),
+            (digits, self._has_leading_zero[first], words > 0),
             (words, signs),
             (kind[first], kind[end - 1]),
             (spaced[first], kind[first - 1], kind[first]),
@@ -259,7 +261,7 @@ def _describe(token: str) -> tuple[int, ...]:
     digits = token[:32] if is_number else ""
     return (
         *(zlib.crc32(each.encode()) for each in (word, *shapes)),
-        len(digits), luhn_sum(digits), luhn_sum(f"{digits}0"),
+        digits.startswith("0"), len(digits), luhn_sum(digits), luhn_sum(f"{digits}0"),
         token == "\n", token.isalpha(), int(digits or 0) > 255, not token.isalnum(),
     )
 

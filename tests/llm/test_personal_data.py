@@ -132,3 +132,47 @@ def test_context_words_are_drawn_from_the_whole_text(corpus, monkeypatch):
     monkeypatch.setattr("fleetlens.llm.personal_data.made_up_examples", lambda words, _: drawn.extend(words) or [])
     train_tagger(corpus([(1, "early " * 300 + "middle 42 " * 300 + "late " * 300), (2, None)]))
     assert set(drawn) == {"early", "middle", "late"} and len(drawn) == 32
+
+
+# Written by hand and not by the generator of the training lines. Braces mark what should be found.
+HAND_WRITTEN = """
+    Call the front desk on {phone (415)555-0132} before noon.
+    Our London office is at {phone 020 7946 0958}, weekdays only.
+    Tel. {phone 030 12345678}
+    Appelez le {phone 01 99 00 12 34} après 18h.
+    Mobile {phone 07700 900123} or landline {phone 0161 496 0000}.
+    Toll free: {phone 1-800-555-0199}
+    In Sydney ring {phone (02) 5550 1234}.
+    Zürich: {phone 044 555 01 23}
+    Fax {phone 0221/4710999}; reception {phone 212.555.0175}
+    Bel ons op {phone 020-555 0123}.
+    Text me at {phone 555 0142} tonight.
+    The resolver answered from {ip 2607:f8b0:4005:80a::200e} at once.
+    Bind to {ip 2001:db8::1} or to {ip fe80::1ff:fe23:4567:890a}.
+    Full form {ip 2001:0db8:85a3:0000:0000:8a2e:0370:7334} is rare.
+    Blocked {ip 203.0.113.77} after 12 tries.
+    Write to {email maria [at] example [dot] org} for a copy.
+    Reach {email j.doe(at)example.com} today.
+    The number on the form was {ssn 219-09-9999}.
+    SSN: {ssn 078-05-1120}
+    Paid with {card 4111 1111 1111 1111} last week.
+    Amex {card 3782 822463 10005} expired.
+    Invoice 100-20-3000 is overdue.
+    See part 455-12-0099 and order 320-44-1001.
+    The meeting moved from 09:30:00 to 11:45 on 03/04/2021.
+    Revenue rose to 1,250,000 in 2019-2020, up 14%.
+    Upgrade from v2.14.3 to 3.0.1 by 01.02.2024.
+    ISBN 978-3-16-148410-0, pp. 112-119.
+    The winning numbers were 12 19 23 31 44.
+    Use std::vector2 or Foo::bar1 in C++11.
+    The probe is at 48.8584, -2.2945 and 0.000125 off.
+""".strip().splitlines()
+
+
+def test_precision_and_recall_on_hand_written_lines(tagger):
+    marked = re.compile(r"\{(\w+) ([^}]*)\}")
+    wanted = {item for line in HAND_WRITTEN for item in marked.findall(line)}
+    lines = [marked.sub(r"\2", line) for line in HAND_WRITTEN]
+    found = {(kind, line[start:end]) for line in lines for kind, start, end in tagger.tag(line)}
+    assert len(wanted & found) >= 0.9 * len(found), found - wanted
+    assert len(wanted & found) >= 0.85 * len(wanted), wanted - found
