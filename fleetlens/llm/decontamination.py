@@ -12,8 +12,6 @@ shingles' own text.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +49,27 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Returns `doc_id`, `item_id`, `n_shared`, the item's `n_shingles` and
     their ratio, `containment`. Words are runs of letters and digits, whatever their case. An item of fewer words
     is looked for whole; texts without words, null ones too, match nothing. A repeated row gives no second pair,
-    and a null id is reported as null.
+    and a null id is reported as null. A text of any length is searched whole, other columns are ignored whatever their
+    names, and if either table is empty, so is the result.
     """
     return _matches(texts_of(docs), benchmark, width, threshold, miss_rate).drop("row_key").distinct()
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, miss_rate: float = 1e-9
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    miss_rate: float = 1e-9,
+    shortest_item: int | None = None,
 ) -> DataFrame:
-    """The rows in which `find_contamination` finds no item, with all their columns."""
-    matches = _matches(texts_of(docs), benchmark, width, threshold, miss_rate)
+    """The rows in which `find_contamination` finds no item, with all their columns.
+
+    A word or two occur in many clean documents, so an item removes rows only if it has `shortest_item` words, by
+    default a whole shingle.
+    """
+    telling = benchmark.filter(F.size(_words(whole_text())) >= (shortest_item or width))
+    matches = _matches(texts_of(docs), telling, width, threshold, miss_rate)
     leaks = broadcast_if_small(matches.select(F.struct("doc_id", "row_key").alias("leak")).distinct())
     return docs.join(leaks, F.struct(F.col("doc_id").cast("long"), _row_key()) == leaks["leak"], "left_anti")
 
@@ -70,8 +79,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, width: int, threshold: floa
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     items = store(_item_sets(benchmark, width, threshold, miss_rate), "benchmark-items")
     shares = dict(items.groupBy("width").agg(F.max("share")).collect()) or {width: 0.0}
-    found = (_search(texts, items.filter(F.col("width") == each), each, share) for each, share in shares.items())
-    return reduce(DataFrame.unionByName, found).filter(F.col("containment") >= threshold)
+    return _search(texts, items, shares).filter(F.col("containment") >= threshold)
 
 
 def _item_sets(benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
@@ -86,26 +94,26 @@ def _item_sets(benchmark: DataFrame, width: int, threshold: float, miss_rate: fl
     )
     size = F.size("item_shingles")
     fewest_shared = F.greatest(F.floor(threshold * F.pow(F.lit(2), F.floor(F.log2(size)))), F.lit(1))
-    hashes = F.sort_array(F.transform("item_shingles", lambda shingle: F.xxhash64(F.split(shingle, " "))))
+    hashes = F.sort_array(F.transform("item_shingles", lambda shingle: F.xxhash64(_hashed(F.split(shingle, " ")))))
     return items.withColumns({
         "signature": F.slice(hashes, 1, (size - F.floor(threshold * size) + 1).cast("int")),
         "share": 1 - F.pow(F.lit(miss_rate), 1 / fewest_shared),
     })
 
 
-def _search(texts: DataFrame, items: DataFrame, width: int, largest_share: float) -> DataFrame:
-    index = broadcast_if_small(items.select("item_key", "share", F.explode("signature").alias("min_hash")))
-    meetings = _document_signatures(texts, width, largest_share).join(index, "min_hash")
+def _search(texts: DataFrame, items: DataFrame, shares: dict[int, float]) -> DataFrame:
+    index = broadcast_if_small(items.select("item_key", "width", "share", F.explode("signature").alias("min_hash")))
+    meetings = _document_signatures(texts, shares).join(index, "min_hash")
     sampled = meetings.filter(F.col("place") < F.col("share") * F.col("partition_size"))
-    candidates = store(sampled.select("row_key", "item_key").distinct(), "benchmark-candidates")
+    candidates = store(sampled.select("row_key", "item_key", "width").distinct(), "benchmark-candidates")
 
     # Only the suspects' texts are cut into shingles and shuffled.
-    suspects = broadcast_if_small(candidates.select("row_key").distinct())
-    worded = texts.withColumn("row_key", _row_key()).join(suspects, "row_key", "left_semi")
-    worded = worded.select("doc_id", "row_key", _once(_words(F.col("text"))).alias("words"))
-    sets = worded.select("doc_id", "row_key", _shingles(F.col("words"), F.lit(width)).alias("shingles"))
+    suspects = broadcast_if_small(candidates.select("row_key", "width").distinct())
+    worded = texts.withColumn("row_key", _row_key()).join(suspects, "row_key")
+    worded = worded.select("doc_id", "row_key", "width", _once(_words(F.col("text"))).alias("words"))
+    sets = worded.select("doc_id", "row_key", "width", _shingles(F.col("words"), F.col("width")).alias("shingles"))
     wanted = candidates.join(items.select("item_key", "item_id", "item_shingles"), "item_key")
-    counted = sets.join(wanted, "row_key").select(
+    counted = sets.join(wanted, ["row_key", "width"]).select(
         "row_key",
         "doc_id",
         "item_id",
@@ -115,16 +123,22 @@ def _search(texts: DataFrame, items: DataFrame, width: int, largest_share: float
     return counted.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
 
 
-def _document_signatures(texts: DataFrame, width: int, share: float) -> DataFrame:
-    """One row per `min_hash` of each document, as many as its size partition needs for the shortest items."""
-    worded = texts.select(_row_key(), _once(_words(F.col("text"))).alias("words")).filter(F.size("words") >= width)
-    hashes = F.transform(_starts(F.col("words"), F.lit(width)), lambda at: F.xxhash64(F.slice("words", at, width)))
-    sets = worded.select("row_key", _once(F.sort_array(F.array_distinct(hashes))).alias("hashes"))
+def _document_signatures(texts: DataFrame, shares: dict[int, float]) -> DataFrame:
+    """One row per `min_hash` of each document, as many as its size partition needs for the `shares` of all widths."""
+    widths, width = F.create_map(*(F.lit(value) for entry in shares.items() for value in entry)), F.col("width")
+    worded = texts.select(_row_key(), _once(_hashed(_words(F.col("text")))).alias("words"))
+    worded = worded.select("*", F.explode(widths).alias("width", "share")).filter(F.size("words") >= width)
+    hashes = F.transform(_starts(F.col("words"), width), lambda at: F.xxhash64(F.slice("words", at, width)))
+    sets = worded.select("row_key", "share", _once(F.sort_array(F.array_distinct(hashes))).alias("hashes"))
     sized = sets.withColumn("partition_size", F.pow(F.lit(2), F.ceil(F.log2(F.size("hashes")))))
-    signature = F.slice("hashes", 1, F.ceil(share * F.col("partition_size")).cast("int"))
+    signature = F.slice("hashes", 1, F.ceil(F.col("share") * F.col("partition_size")).cast("int"))
     return sized.select("row_key", "partition_size", F.posexplode(signature).alias("place", "min_hash"))
 
 
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or used twice."""
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("row_key")

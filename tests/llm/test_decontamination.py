@@ -47,6 +47,14 @@ def test_only_the_contaminated_rows_go(spark, corpus):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(clean)
 
 
+def test_a_short_item_is_reported_but_removes_rows_only_on_request(spark, corpus):
+    docs = corpus([(1, f"{prose(1, 20)} in {prose(2, 20)}"), (2, "so be it"), (3, prose(3, 20))])
+    items = benchmark(spark, [(0, "in"), (1, "So be it.")])
+    assert sorted(row[:2] for row in find_contamination(docs, items).collect()) == [(1, 0), (2, 1)]
+    assert decontaminate(docs, items).count() == 3
+    assert sorted(row.doc_id for row in decontaminate(docs, items, shortest_item=3).collect()) == [1, 3]
+
+
 def test_empty_tables(spark, corpus):
     assert find_contamination(corpus([]), benchmark(spark, [(0, prose(0, 20))])).collect() == []
     assert decontaminate(corpus(ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
