@@ -65,7 +65,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
 
     Returns `doc_id`, `n_shingles`, the smallest id that links lead to as `component_id`, and with `count_links` the
     number of other rows linked directly, `n_links`. A text of fewer words is one shingle; a null text or one without
-    words has none and no links. A repeated row is linked to its twin. Rows without an id take no part.
+    words has none and no links. A repeated row is linked to its twin. Rows without an id take no part. A long text is
+    compared whole, in one task. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")

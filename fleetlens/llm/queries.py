@@ -91,6 +91,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the 50-word passages that an earlier one nearly has, and how much was cut."""
+    cut = passages.dedup_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", *_span_totals(), "text")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class, where three-word shingles link at a similarity of 0.9."""
     return jaccard.jaccard_components(read_table(spark, folder, "documents"), width=3, threshold=0.9, count_links=False)

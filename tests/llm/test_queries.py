@@ -98,6 +98,15 @@ def test_repeated_passages(spark, sample_folder, texts):
     assert all(possible[row.doc_id] for row in result if row.n_removed)
 
 
+def test_texts_without_repeated_passages(spark, tiny_folder):
+    texts = dict(fetch(tiny_folder, "SELECT doc_id, coalesce(text, '') FROM documents"))
+    result = queries.texts_without_repeated_passages(spark, tiny_folder).collect()
+    assert len(result) == len(texts) and any(row.n_removed for row in result)
+    for row in result:
+        assert len(words_of(row.text)) == len(words_of(texts[row.doc_id])) - row.n_removed
+        assert row.n_removed or row.text == texts[row.doc_id]
+
+
 def test_near_duplicate_classes(spark, sample_folder):
     with_links = jaccard_components(queries.read_table(spark, sample_folder, "documents"), width=3, threshold=0.9)
     assert_matches_sql(with_links.drop("component_id"), LINK_COUNTS_SQL, sample_folder)
