@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that the stage before kept, and the folder with the `labels` and
 `benchmark` tables. All but the last return the columns they were given, extra ones included. A null text is treated
-as empty, a row without an id is judged by its text alone, and repeated rows share their fate. An empty table passes
-through every stage.
+as empty and a long one is read whole. A row without an id is judged by its text alone, and repeated rows share their
+fate. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item of five words or more."""
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
