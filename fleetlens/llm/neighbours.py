@@ -1,8 +1,9 @@
 """Approximate nearest neighbours: an NN-descent graph (Dong, Charikar and Li, 2011) and greedy search on it.
 
-Both are loops of Spark joins over one graph of all vectors, and each pass is stored in the shared folder. Nodes and
-queries are hashed into blocks of bounded size. A vector is joined once to every block that needs it, and the block
-works out its distances with numpy.
+Both are loops of Spark joins over one graph of all vectors, and each pass is stored in the shared folder. Work is
+split into blocks of bounded size. A vector is joined once to every block that needs it, and the block works out its
+distances with numpy. The descent keeps nearby nodes in one block, as they need the same vectors. The search splits
+both queries and nodes, and copies the queries more often than the nodes, as they are fewer.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import bounds_of, nest, number_keys, numbers, owners, run_heads, unnest
+from fleetlens.llm.arrays import bounds_of, nest, number_keys, numbers, owners, run_heads, structs_by_row, unnest
 from fleetlens.llm.blocks import table_maker
+from fleetlens.llm.cells import Cells, matrix, nearest_rows
 from fleetlens.llm.exchange import dealt, grouped
 from fleetlens.llm.tiles import Tiles, aligned
 from fleetlens.operators.keyed import top_per_key
@@ -27,16 +29,21 @@ from fleetlens.scratch import Scratch
 BEAM = 160
 # The vector components that one block may have to hold.
 _BLOCK_VALUES = 1 << 24
+_VALUES_AT_ONCE = 1 << 17
+# A node's first neighbours come from its nearest few of many cells, which have about this many members at most.
+_LEAST_CELLS, _CELL_SIZE = 64, 4096
+_LINKS_PER_CELL = 8
 _ENTRY_POINTS = 16
 _ROUNDING = 1e-12
 _NEAREST = "query long, query_id long, vec_id long, score double"
 _LISTS = "node long, neighbours array<long>, distances array<float>, fresh array<boolean>"
-_BEAMS = "query long, nodes array<long>, distances array<double>, frontier array<long>"
+_BEAM = "array<struct<score: double, node: long>>"
+_MET = f"query long, met {_BEAM}"
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index of `rows` of `vec_id` and `vector`. Equal vectors are one of the `nodes`, named by their lowest id.
+    """An index of `rows` of `vec_id` and `vector`. Equal vectors are one of `size` `nodes`, named by their lowest id.
 
     The `strays`, if there are any, are the rows whose vectors do not have these `dimensions`.
     """
@@ -44,21 +51,23 @@ class NeighbourGraph:
     rows: DataFrame
     nodes: DataFrame
     links: DataFrame
+    size: int
     degree: int
     dimensions: int
     strays: DataFrame | None
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 32, max_passes: int = 8, least_change: float = 0.1
+    embeddings: DataFrame, degree: int = 32, max_passes: int = 8, least_change: float = 0.1, sample_size: int = 16384
 ) -> NeighbourGraph:
     """Link every `embedding` to its `degree` nearest by Euclidean distance, as far as NN-descent finds them.
 
-    It starts from random neighbours. Every pass introduces the neighbours of each node to one another, until less
-    than `least_change` of the links is new. Rows take no part if their `vec_id` is null, or their vector is null,
-    zero, or holds a null or non-finite value. A repeated row counts once, other columns are ignored whatever their
-    names, and an empty table gives an empty graph. Only vectors of one length have a distance: the graph holds those
-    of the most frequent length, and `search` scans the others exactly.
+    It starts from neighbours in the same k-means cells, whose centres are fitted on at most `sample_size` vectors.
+    Every pass introduces the neighbours of each node to one another, until less than `least_change` of the links is
+    new. Rows take no part if their `vec_id` is null, or their vector is null, zero, or holds a null or non-finite
+    value. A repeated row counts once, other columns are ignored whatever their names, and an empty table gives an
+    empty graph. Only vectors of one length have a distance: the graph holds those of the most frequent length, and
+    `search` scans the others exactly.
     """
     scratch = Scratch(embeddings.sparkSession, "neighbours")
     rows = usable_rows(embeddings)
@@ -69,20 +78,16 @@ def build_graph(
     rows, nodes = (each.filter(F.size("vector") == dimensions) for each in (rows, distinct))
     block_count = _block_count(nodes, size * 2 * degree * dimensions)
 
-    # At first the pivots are random buckets; each node is in three, which ties the graph together.
-    buckets = (F.pmod(F.xxhash64("node", F.lit(turn)), math.ceil(size / degree) or 1) * 3 + turn for turn in range(3))
-    circles = nodes.select(F.explode(F.array(*buckets)).alias("pivot"), "node", F.lit(True).alias("fresh"))
-    offers = _local_joins(circles, nodes.withColumn("radius", F.lit(math.inf)), block_count, degree)
+    # With one cell each, nothing would tie the graph together.
+    probes = max(degree // _LINKS_PER_CELL, 2)
+    cell_count = max(math.ceil(size * probes / _CELL_SIZE), _LEAST_CELLS)
+    cells = Cells.of(nodes, size, cell_count, probes, sample_size, scratch)
+    offers, homes = _seeds(cells, degree), cells.homes(block_count)
     graph = scratch.store(_nearest_lists(offers.limit(0), offers, block_count, degree))
 
     for _ in range(max_passes):
-        edges = _edges(graph)
-        reverse = edges.select(F.col("neighbour").alias("pivot"), "node", "fresh")
-        circles = edges.select(F.col("node").alias("pivot"), F.col("neighbour").alias("node"), "fresh").unionByName(
-            top_per_key(reverse, ["pivot"], [F.xxhash64("pivot", "node")], degree, "place").drop("place")
-        )
         radii = graph.select("node", F.coalesce(F.get("distances", degree - 1), F.lit(math.inf)).alias("radius"))
-        offers = _local_joins(circles, nodes.join(radii, "node"), block_count, degree)
+        offers = _local_joins(_circles(graph, homes, degree), nodes.join(radii, "node"), block_count, degree)
         graph = scratch.replace(graph, _nearest_lists(graph, offers, block_count, degree))
         if _edges(graph).filter("fresh").count() <= least_change * size * degree:
             break
@@ -92,7 +97,8 @@ def build_graph(
     backwards = incoming.groupBy(F.col("neighbour").alias("node")).agg(F.collect_list("node").alias("backwards"))
     both_ways = F.coalesce(F.array_union("neighbours", "backwards"), "neighbours").alias("links")
     links = scratch.replace(graph, graph.join(backwards, "node", "left").select("node", both_ways))
-    return NeighbourGraph(rows, nodes, links, degree, dimensions, strays)
+    scratch.drop(cells.nodes)
+    return NeighbourGraph(rows, nodes, links, size, degree, dimensions, strays)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -111,29 +117,14 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = B
     entries = [row.node for row in graph.nodes.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_POINTS)]
     hops = [asked.select(
         "query",
-        F.array().cast("array<long>").alias("nodes"),
-        F.array().cast("array<double>").alias("distances"),
+        F.array().cast(_BEAM).alias("beam"),
         F.array_compact(F.array_append(F.lit(entries).cast("array<long>"), F.col("node"))).alias("frontier"),
     )]
-    as_table = table_maker(_BEAMS)
-
     while walking_count := (walking := hops[-1].filter(F.size("frontier") > 0)).count():
-        block_count = _block_count(walking, walking_count * beam * graph.degree * graph.dimensions)
-        walking = walking.withColumn("block", _block_of("query", block_count))
-        reach = F.coalesce(F.array_append("links", F.col("node")), F.array("node"))
-        reached = (
-            walking.select("block", "query", F.explode("frontier").alias("node"))
-            .join(graph.links, "node", "left")
-            .select("block", "query", F.explode(reach).alias("node"))
-            .groupBy("block", "node")
-            .agg(F.collect_list("query").alias("queries"))
-            .join(graph.nodes, "node")
-        )
-        walking = walking.join(asked.select("query", "vector"), "query")
-        both = grouped(walking, "block").cogroup(grouped(reached, "block"))
-        hops.append(scratch.store(both.applyInArrow(lambda own, met: as_table(_hop(own, met, k, beam)), _BEAMS)))
-
-    nearest = F.arrays_zip(F.slice("nodes", 1, k + 1).alias("node"), F.slice("distances", 1, k + 1).alias("score"))
+        met = _follow_links(graph, walking.join(asked.select("query", "vector"), "query"), walking_count, beam)
+        hops.append(scratch.store(_advance(walking, met, beam, watched=max(beam // 8, 2 * k))))
+
+    nearest = F.slice("beam", 1, k + 1)
     found = reduce(DataFrame.unionByName, hops).filter(F.size("frontier") == 0).select("query", F.inline(nearest))
     copies = top_per_key(graph.rows.distinct(), ["vector"], ["vec_id"], k + 1, "place")
     copies = copies.select(F.min("vec_id").over(Window.partitionBy("vector")).alias("node"), "vec_id")
@@ -164,10 +155,6 @@ def usable_rows(embeddings: DataFrame) -> DataFrame:
     return rows.filter(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unnest(vectors)[0].reshape(len(vectors), -1)
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     return top_per_key(found, ["query"], ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
 
@@ -205,10 +192,39 @@ def _edges(graph: DataFrame) -> DataFrame:
     return graph.select("node", F.inline(zipped)).toDF("node", "neighbour", "distance", "fresh")
 
 
+def _seeds(cells: Cells, degree: int) -> DataFrame:
+    """Offer each node its nearest in every piece of a cell that it lies in."""
+    as_table = table_maker(_LISTS)
+
+    def nearest(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by("node")
+        vectors = matrix(piece["vector"]).astype(np.float64)
+        near = nearest_rows(vectors, vectors, degree + 1)
+        ones, column = np.nonzero(near != np.arange(len(near))[:, None])
+        others = near[ones, column]
+        distances, fresh = _distances(vectors, vectors, ones, others).astype(np.float32), np.ones(len(ones), bool)
+        return as_table(_shortlists(numbers(piece["node"]), ones << 32 | others, distances, fresh, degree))
+
+    pieces, count = cells.pieces(_CELL_SIZE)
+    return dealt(pieces, "block", count).applyInArrow(nearest, _LISTS)
+
+
+def _circles(graph: DataFrame, homes: DataFrame, degree: int) -> DataFrame:
+    """Around each `pivot`, its neighbours and up to `degree` nodes that link to it, if any of these links is fresh."""
+    incoming = top_per_key(_edges(graph), ["neighbour"], [F.xxhash64("neighbour", "node")], degree, "place")
+    reverse = incoming.groupBy("neighbour").agg(F.collect_list(F.struct("node", "fresh"))).toDF("node", "reverse")
+    forward = F.arrays_zip(F.col("neighbours").alias("node"), "fresh")
+    circles = graph.join(reverse, "node", "left").select(
+        "node", F.coalesce(F.concat(forward, "reverse"), forward).alias("members")
+    )
+    changed = circles.filter(F.array_contains("members.fresh", True)).join(homes, "node")
+    return changed.select("block", F.col("node").alias("pivot"), F.inline("members"))
+
+
 def _local_joins(circles: DataFrame, nodes: DataFrame, block_count: int, degree: int) -> DataFrame:
     """Offer each `node` the others around the same `pivot` that lie within its `radius`."""
     as_table = table_maker(_LISTS)
-    wanted = circles.groupBy(_block_of("pivot", block_count), "node").agg(
+    wanted = circles.groupBy("block", "node").agg(
         F.collect_list("pivot").alias("pivots"), F.collect_list("fresh").alias("fresh")
     )
     blocks = dealt(wanted.join(nodes, "node"), "block", block_count)
@@ -272,20 +288,62 @@ def _shortlists(ids: np.ndarray, pairs: np.ndarray, distances: np.ndarray, fresh
     return {"node": ids[nodes[heads]], **{name: nest(values, bounds) for name, values in lists.items()}}
 
 
-def _hop(walking: pa.Table, reached: pa.Table, k: int, beam: int) -> dict:
-    """The beams of one block of queries after they have looked at the nodes they `reached`."""
-    ids, vectors = numbers(reached["node"]), matrix(reached["vector"])
-    askers, bounds = unnest(reached["queries"])
-    order = np.argsort(askers, kind="stable")
-    askers, rows = askers[order], owners(bounds)[order]
-
-    beams, watched = [], max(beam // 8, 2 * k)
-    for query in walking.to_pylist():
-        met = rows[slice(*np.searchsorted(askers, [query["query"], query["query"] + 1]))]
-        met = met[run_heads(met) & ~np.isin(ids[met], query["nodes"])]
-        nodes = np.concatenate([np.array(query["nodes"], np.int64), ids[met]])
-        distances = np.append(query["distances"], np.linalg.norm(vectors[met] - np.array(query["vector"]), axis=1))
-        best = np.lexsort((nodes, distances))[:beam]
-        is_new = best >= len(query["nodes"])
-        beams.append((query["query"], nodes[best], distances[best], nodes[best[is_new & is_new[:watched].any()]]))
-    return dict(zip(("query", "nodes", "distances", "frontier"), map(list, zip(*beams))))
+def _follow_links(graph: NeighbourGraph, walking: DataFrame, walking_count: int, beam: int) -> DataFrame:
+    """The nodes that each `query` has `met` from its frontier and that are near enough for its beam.
+
+    A tile takes a hashed share of the queries and one of the nodes. The fewest vectors are copied when both shares
+    hold equally many.
+    """
+    most_met = beam * graph.degree
+    tile_count = _block_count(walking, walking_count * most_met * graph.dimensions)
+    node_blocks = min(math.ceil(math.sqrt(tile_count * graph.size / walking_count)), tile_count, most_met)
+    first_tile = _block_of("query", math.ceil(tile_count / node_blocks)) * node_blocks
+
+    reach = F.coalesce(F.array_append("links", F.col("node")), F.array("node"))
+    reached = (
+        walking.select("query", F.explode("frontier").alias("node"))
+        .join(graph.links, "node", "left")
+        .select("query", F.explode(reach).alias("node"))
+        .groupBy((first_tile + _block_of("node", node_blocks)).alias("tile"), "node")
+        .agg(F.array_distinct(F.collect_list("query")).alias("queries"))
+        .join(graph.nodes, "node")
+    )
+    radius = F.coalesce(F.get("beam.score", beam - 1), F.lit(math.inf)).alias("radius")
+    tiles = F.explode(F.sequence(first_tile, first_tile + node_blocks - 1)).alias("tile")
+    askers, as_table = walking.select("query", "vector", radius, tiles), table_maker(_MET)
+    both = grouped(askers, "tile").cogroup(grouped(reached, "tile"))
+    met = both.applyInArrow(lambda own, nodes: as_table(_within_radius(own, nodes)), _MET)
+    return met.groupBy("query").agg(F.flatten(F.collect_list("met")).alias("met"))
+
+
+def _within_radius(askers: pa.Table, reached: pa.Table) -> dict:
+    """For the queries of one tile, the nodes they `reached` that lie within their `radius`."""
+    if not len(reached):
+        return {"query": [], "met": []}
+    askers = askers.sort_by("query")
+    queries, bounds = unnest(reached["queries"])
+    order = np.argsort(queries, kind="stable")
+    ones, others = np.searchsorted(numbers(askers["query"]), queries[order]), owners(bounds)[order]
+    scores = _distances(matrix(askers["vector"]).astype(np.float64), matrix(reached["vector"]), ones, others)
+    is_near = scores <= numbers(askers["radius"])[ones]
+    answered, row = np.unique(ones[is_near], return_inverse=True)
+    met = structs_by_row(row, len(answered), score=scores[is_near], node=numbers(reached["node"])[others[is_near]])
+    return {"query": askers["query"].take(answered), "met": met}
+
+
+def _advance(walking: DataFrame, met: DataFrame, beam: int, watched: int) -> DataFrame:
+    """Take what was `met` into the beams. Their new nodes are the frontier, unless the `watched` nearest stayed."""
+    strangers = F.filter("met", lambda each: ~F.array_contains("known", each.node))
+    merged = F.slice(F.sort_array(F.coalesce(F.concat("beam", strangers), "beam")), 1, beam)
+    beams = walking.withColumn("known", F.col("beam.node")).join(met, "query", "left").withColumn("beam", merged)
+    has_moved = F.size(F.array_except(F.slice("beam.node", 1, watched), "known")) > 0
+    frontier = F.when(has_moved, F.array_except("beam.node", "known")).otherwise(F.array())
+    return beams.select("query", "beam", frontier.alias("frontier"))
+
+
+def _distances(points: np.ndarray, vectors: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distances of just the rows `ones` of `points` from the rows `others` of `vectors`."""
+    distances, step = np.empty(len(ones)), _VALUES_AT_ONCE // points.shape[1] + 1
+    for part in (slice(start, start + step) for start in range(0, len(ones), step)):
+        distances[part] = np.linalg.norm(vectors[others[part]] - points[ones[part]], axis=1)
+    return distances

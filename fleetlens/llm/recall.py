@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import numbers
-from fleetlens.llm.neighbours import BEAM, NeighbourGraph, exact_search, matrix, search, usable_rows
+from fleetlens.llm.cells import matrix
+from fleetlens.llm.neighbours import BEAM, NeighbourGraph, exact_search, search, usable_rows
 from fleetlens.operators.keyed import top_per_key
 from fleetlens.scratch import Scratch
 
