@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -27,8 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _HOUR_MICROS = 3_600_000_000
 _NEVER, _ALWAYS = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-# What a reading is to the state: its series' last one handed on, one that waits for its hour to close, or just read.
-_LAST, _OPEN, _ARRIVED = range(3)
+# What a reading is to the state: its series' last one handed on, one that waits for its hour to close, one just read,
+# or one whose time cannot be true.
+_LAST, _OPEN, _ARRIVED, _MISDATED = range(4)
 
 _VALUES = ["captured_at", *COUNTERS]
 _PREVIOUS = [f"previous_{name}" for name in _VALUES]
@@ -44,20 +45,24 @@ def pair_at_once(wait_stats: DataFrame, groups: int) -> DataFrame:
     The state never times out, so a series may be silent for any time. A row at or before its series' last one, a copy
     or a late row, comes out unpaired with `is_past`.
     """
-    return _paired(wait_stats, groups, by_hour=False)
+    return _paired(wait_stats.withColumn("role", F.lit(_ARRIVED)), groups, by_hour=False)
 
 
-def pair_closed_hours(wait_stats: DataFrame, groups: int, delay: timedelta) -> DataFrame:
+def pair_closed_hours(wait_stats: DataFrame, groups: int, delay: timedelta, is_misdated: Column) -> DataFrame:
     """Like `pair_at_once`, but a row is held until the watermark, `delay` behind the latest capture, closes its hour.
 
     All rows of an hour thus come out in one micro-batch, those of silent servers too, and until then may arrive in any
-    order. A row that arrives for a closed hour comes out at once with `is_past`.
+    order. A row that arrives for a closed hour comes out at once with `is_past`. So does one that `is_misdated`, which
+    does not move the watermark.
     """
-    timed = wait_stats.withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("captured_at"))))
+    timed = wait_stats.withColumns({
+        "event_time": F.timestamp_micros(F.when(is_misdated, 0).otherwise(epoch_micros(F.col("captured_at")))),
+        "role": F.when(is_misdated, _MISDATED).otherwise(_ARRIVED),
+    })
     timed = timed.withWatermark("event_time", f"{delay // timedelta(milliseconds=1)} milliseconds")
     # Spark would drop late rows before the operator. So once the watermark is measured, their event time is blanked.
     blanked = F.lit(None).cast("timestamp").alias("event_time", metadata=timed.schema["event_time"].metadata)
-    return _paired(timed.select(*wait_stats.columns, blanked), groups, by_hour=True)
+    return _paired(timed.select(*wait_stats.columns, "role", blanked), groups, by_hour=True)
 
 
 def _paired(wait_stats: DataFrame, groups: int, by_hour: bool) -> DataFrame:
@@ -80,7 +85,7 @@ def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, by
 
     last_at = np.full(len(series), _NEVER)
     last_at[series[roles == _LAST]] = at[roles == _LAST]
-    is_past = (roles == _ARRIVED) & ((at <= last_at[series]) | (at < open_from))
+    is_past = (roles == _MISDATED) | (roles == _ARRIVED) & ((at <= last_at[series]) | (at < open_from))
     ordered = np.lexsort((at, series))
     ordered = ordered[~is_past[ordered]]
     distinct = ordered[(np.diff(series[ordered], prepend=-1) != 0) | (np.diff(at[ordered], prepend=0) != 0)]
@@ -107,7 +112,6 @@ def _advance(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState, by
 def _readings(arrivals: Iterable[pd.DataFrame], state: GroupState) -> list[np.ndarray]:
     """The columns of the state, followed by those of the rows that arrived."""
     pieces = [state.get] if state.exists else []
-    for rows in arrivals:
-        pieces.append([rows["server"], np.full(len(rows), _ARRIVED), *(rows[name] for name in _VALUES)])
+    pieces += [[rows[name] for name in ("server", "role", *_VALUES)] for rows in arrivals]
     kinds = [object, *[np.int64] * (1 + len(_VALUES))]
     return [np.concatenate([np.asarray(part, kind) for part in parts]) for kind, parts in zip(kinds, zip(*pieces))]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.times import hour_start
+from fleetlens.functions.times import epoch_micros, hour_start
 from fleetlens.operators import waits
 from fleetlens.operators.hosts import SERVER_HOUR
 from fleetlens.operators.keyed import attach
@@ -49,12 +49,19 @@ def stream_wait_health(wait_stats: DataFrame, output: str, every: timedelta | No
 
 
 def stream_closed_wait_hours(
-    wait_stats: DataFrame, output: str, every: timedelta | None = None, delay: timedelta = WATERMARK_DELAY
+    wait_stats: DataFrame,
+    output: str,
+    every: timedelta | None = None,
+    delay: timedelta = WATERMARK_DELAY,
+    most_ahead: timedelta | None = None,
 ) -> StreamingQuery:
     """Append each server hour's grade to table `hours` once and for good, for sinks that take no corrections.
 
     An hour closes when the latest capture of the whole fleet is `delay` past its end. Its intervals then go to table
     `intervals`. A row that arrives after that changes nothing: a copy is dropped, and a new one goes to `quarantine`.
+
+    One server whose clock is far ahead would close the hours of all others. With `most_ahead`, a capture that is dated
+    more than that after its file was written closes nothing, and goes to `quarantine` too.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +78,14 @@ def stream_closed_wait_hours(
         if (periods := intervals.periods_of(past)) or not quarantine.exists():
             quarantine.append_new(intervals.unstored(past.distinct(), READING, periods), READING, periods)
 
-    return start(pair_closed_hours(wait_stats, _server_groups(wait_stats, output), delay), output, step, every)
+    is_misdated = F.lit(False) if most_ahead is None else _is_ahead_of_its_file(most_ahead)
+    pairs = pair_closed_hours(wait_stats, _server_groups(wait_stats, output), delay, is_misdated)
+    return start(pairs, output, step, every)
+
+
+def _is_ahead_of_its_file(most_ahead: timedelta) -> Column:
+    lead = epoch_micros(F.col("captured_at")) - F.unix_micros("_metadata.file_modification_time")
+    return lead > most_ahead // timedelta(microseconds=1)
 
 
 def _server_groups(wait_stats: DataFrame, output: str) -> int:
