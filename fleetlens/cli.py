@@ -63,6 +63,7 @@ OPTIONS: dict[str, dict] = {
     "min_free_pct": {"type": float, "help": "free percentage under which a volume alerts"},
     "minimums": {"nargs": "+", "type": minimum, "metavar": "NAME=N", "help": f"any of {', '.join(MINIMUMS)}"},
     "months": {"type": int, "help": "calendar months that stay in the table"},
+    "most_ahead": {"type": seconds, "help": "seconds that a capture may be dated after its file was written"},
     "name": {"help": "name in the session's catalog"},
     "names": {"nargs": "+", "help": "job names"},
     "object_name": {"help": "object that the performance counter belongs to"},

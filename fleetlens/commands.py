@@ -19,7 +19,7 @@ from fleetlens.plans.report_store import ReportStore
 from fleetlens.queries.index import QUERIES
 from fleetlens.sources.catalog import run_statements, script
 from fleetlens.sources.exports import BATCH_BYTES, Exports
-from fleetlens.sources.schemas import SNAPSHOT_ROWS
+from fleetlens.sources.latest import INDEXED
 from fleetlens.sources.table import Table
 from fleetlens.streaming.alerts import stream_alerts, stream_blocking_episodes
 from fleetlens.streaming.batches import await_all
@@ -70,13 +70,15 @@ def run_stream(
     every: timedelta | None = None,
     batch_bytes: int = BATCH_BYTES,
     delay: timedelta | None = None,
+    most_ahead: timedelta | None = None,
 ) -> None:
     """Run a streaming job until stopped or, without --every, until it has caught up."""
     start, streamed, static = STREAMS[job]
-    if delay is not None and "delay" not in inspect.signature(start).parameters:
-        raise ValueError(f"Job {job} has no watermark; --delay does not apply.")
+    watermark = {name: span for name, span in {"delay": delay, "most_ahead": most_ahead}.items() if span is not None}
+    if not watermark.keys() <= inspect.signature(start).parameters.keys():
+        raise ValueError(f"Job {job} has no watermark; --delay and --most-ahead do not apply.")
     inputs = [*(exports.stream(name, batch_bytes) for name in streamed), *(exports[name] for name in static)]
-    start(*inputs, output, every, **({} if delay is None else {"delay": delay})).awaitTermination()
+    start(*inputs, output, every, **watermark).awaitTermination()
 
 
 def partition_exports(
@@ -92,8 +94,8 @@ def partition_exports(
     copies = [layout.partition_export(exports, name, output, every, time_format, batch_bytes, buckets) for name in only]
     if every is None:
         await_all(copies)
-    copied, snapshots = Exports(exports.spark, output), (name for name in only if name in SNAPSHOT_ROWS)
-    await_all([*copies, *(layout.index_captures(copied, name, every, batch_bytes) for name in snapshots)])
+    copied, indexed = Exports(exports.spark, output), (name for name in INDEXED if INDEXED[name].export in only)
+    await_all([*copies, *(layout.index_captures(copied, name, every, batch_bytes) for name in indexed)])
 
 
 def take_session_snapshot(

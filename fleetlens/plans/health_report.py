@@ -93,7 +93,7 @@ class HealthSources:
             "drive_usage": self._drive_usage,
             "temp_file_usage": lambda: capacity.usage_of_temp_files(self._files()),
             "user_file_usage": lambda: capacity.usage_of_user_files(self._files(), databases()),
-            "backup_freshness": lambda: backups.backup_freshness(databases(), export("admin_log"), as_of),
+            "backup_freshness": lambda: backups.backup_freshness(databases(), self._latest("backups"), as_of),
             "job_failures": lambda: jobs.job_failures(export("job_history"), export("agent_jobs"), as_of),
             "hourly_wait_health": self._wait_health,
             "long_query_histogram": lambda: slow_queries.long_query_histogram(export("slow_queries"), servers, as_of),

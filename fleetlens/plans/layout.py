@@ -72,17 +72,11 @@ def partition_export(
 def index_captures(
     exports: Exports, name: str, every: timedelta | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
-    """Note for `Exports.latest` on which days each server has a snapshot in a partitioned export, and from what time.
-
-    The index gains a row only for a server's first capture of a day, or for a late one that precedes it.
-    """
+    """Note for `Exports.latest` on which days and in which files of a partitioned export each series has its rows."""
 
     def step(batch: DataFrame, _: int) -> None:
-        index = Exports(batch.sparkSession, exports.folder).capture_index(name)
-        firsts = batch.groupBy("server", ROW_DATE).agg(F.min("captured_at").alias("first_at"))
-        stored = index.matching(firsts, ["server", ROW_DATE])
-        earliest = firsts.unionByName(stored).groupBy("server", ROW_DATE).agg(F.min("first_at").alias("first_at"))
-        index.append(earliest.subtract(stored))
-
-    captures = exports.stream(name, batch_bytes).filter(SNAPSHOT_ROWS[name]).select("server", "captured_at", ROW_DATE)
-    return start(captures, exports.index_path(name), step, every, compacting=["days"])
+        Exports(batch.sparkSession, exports.folder).index(name).add(batch)
+
+    index = exports.index(name)
+    sightings = index.sightings(exports.stream(index.series.export, batch_bytes))
+    return start(sightings, exports.index_path(name), step, every, compacting=index.TABLES)

@@ -16,7 +16,7 @@ from fleetlens.sources.exports import Exports
 def backup_freshness(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each user database's latest backups, with the stale ones marked."""
     exports = Exports(spark, folder)
-    return backups.backup_freshness(exports["server_databases"], exports["admin_log"], as_of)
+    return backups.backup_freshness(exports["server_databases"], exports.latest("backups", as_of), as_of)
 
 
 def backup_exposure(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

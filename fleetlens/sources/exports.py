@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlens.functions.times import moment
 from fleetlens.session import run_together
 from fleetlens.sources.catalog import run_statements, table_statements
 from fleetlens.sources.columns import differences, parquet_schema
 from fleetlens.sources.files import Files
+from fleetlens.sources.latest import INDEXED, LatestIndex
 from fleetlens.sources.schemas import OPTIONAL_COLUMNS, ROW_DATE, SCHEMAS
-from fleetlens.sources.table import Table
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -65,24 +64,11 @@ class Exports:
         return _declared(reader.load(self.path(name), self.file_format, self._schema(name)), name)
 
     def latest(self, name: str, as_of: datetime) -> DataFrame:
-        """At least each server's last snapshot by `as_of`, however old that is.
+        """At least the last rows by `as_of` of each of the `INDEXED` series, however old they are."""
+        return self.index(name).prune(self[INDEXED[name].export], as_of)
 
-        With a `capture_index`, a join with its days prunes all other partitions. In case it lags, the days from its
-        last one on are read as well.
-        """
-        index = self.capture_index(name)
-        if not index.exists() or (known_until := index.read().agg(F.max(ROW_DATE)).first()[0]) is None:
-            return self[name]
-        begun = index.read().filter(F.col("first_at") <= moment(as_of))
-        last_days = begun.groupBy("server").agg(F.max(ROW_DATE).alias(ROW_DATE)).select(ROW_DATE)
-        since = self.spark.range((as_of.date() - known_until).days + 1, numPartitions=1)
-        days = last_days.union(since.select(F.date_add(F.lit(known_until), F.col("id").cast("int"))))
-        # The calendar bounds the number of days.
-        return self[name].join(F.broadcast(days.distinct()), ROW_DATE, "left_semi")
-
-    def capture_index(self, name: str) -> Table:
-        """Per `server` and `row_date`, the time `first_at` from which it has a snapshot."""
-        return Table(self.spark, f"{self.index_path(name)}/days", ROW_DATE, "month")
+    def index(self, name: str) -> LatestIndex:
+        return LatestIndex(self.spark, self.index_path(name), INDEXED[name])
 
     def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
         """The export as a stream of the files that land in its subfolder, oldest first.

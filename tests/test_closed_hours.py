@@ -49,6 +49,13 @@ def test_an_open_hour_takes_rows_in_any_order_and_in_pieces(closed):
     assert closed(earlier[1], later[0], tick(ago(minutes=-30)), delay=timedelta(minutes=30)) == [(ago(hours=1), 25)]
 
 
+def test_a_clock_far_ahead_closes_no_hour_and_its_rows_are_quarantined(spark, closed, output):
+    misdated, guard = capture(-400 * 24 * 60, 7, 8, server="b"), {"most_ahead": timedelta(days=1)}
+    assert closed(*capture(50, 15, 85), *misdated, **guard) == []
+    assert closed(*capture(20, 25, 175), *misdated, tick(ago(hours=-2)), **guard) == [(ago(hours=1), 25)]
+    assert values(spark.read.parquet(f"{output}/quarantine"), "wait_ms") == [7, 8]
+
+
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_closed_hour_never_changes_and_only_its_new_rows_are_quarantined(spark, closed, output, writes):
     old, late = capture(30 * 24 * 60, 10, 90), capture(30 * 24 * 60 - 5, 11, 91)

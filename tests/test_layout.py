@@ -75,7 +75,7 @@ def test_late_captures_reach_the_index_and_days_it_has_not_seen_are_read(spark,
     for times in ([ago(days=3), ago(hours=-1)], [ago(hours=1), ago(hours=-2)]):
         deliver_snapshots(fleet, [("a", at) for at in times])
         partition_exports(fleet.exports, output, only=["storage_snapshots"])
-    assert values(Exports(spark, output).capture_index("storage_snapshots").read(), "first_at") == [
+    assert values(Exports(spark, output).index("storage_snapshots").days.read(), "first_at") == [
         ago(days=3), ago(hours=1), ago(hours=-1),
     ]
     deliver_snapshots(fleet, [("a", ago(days=-2))])
