@@ -95,6 +95,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of the input files one task reads: `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -17,28 +17,30 @@ MOST_NAMED_FILES = 10_000
 
 
 class Arrivals:
-    """The files under `path` that are new or changed since they were entered in `seen`.
+    """The `files` under `path`, or in its given `listing`, that are new or changed since they were entered in `seen`.
 
     `is_wanted` is a filter on a scan of `path`, which Spark applies to its list of files before it opens any. It may
     let older files through as well, unless it names the new ones, which are then in `names`.
     """
 
-    def __init__(self, path: str, seen: Table) -> None:
-        files = seen.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        self._seen, self._files = seen, files.select("_metadata.file_path", "length", "modificationTime")
+    def __init__(self, path: str, seen: Table, listing: DataFrame | None = None) -> None:
+        if listing is None:
+            files = seen.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+            listing = files.select("_metadata.file_path", "length", "modificationTime")
+        self._seen, self.files = seen, listing
         self.names, self.is_wanted = None, F.lit(True)
         if not seen.exists():
             return
-        self._files = materialize(self._files.join(seen.read(), self._files.columns, "left_anti"))
-        if len(names := [file.file_path for file in self._files.take(MOST_NAMED_FILES + 1)]) <= MOST_NAMED_FILES:
+        self.files = materialize(self.files.join(seen.read(), self.files.columns, "left_anti"))
+        if len(names := [file.file_path for file in self.files.take(MOST_NAMED_FILES + 1)]) <= MOST_NAMED_FILES:
             self.names, self.is_wanted = names, F.col("_metadata.file_path").isin(names)
         else:
-            oldest = self._files.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+            oldest = self.files.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
             self.is_wanted = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
 
     def finish(self, unfinished: DataFrame | None = None) -> None:
         """Enter the files as seen, but for those whose `file_path` is `unfinished`."""
-        self._seen.append(self._files if unfinished is None else self._files.join(unfinished, "file_path", "left_anti"))
+        self._seen.append(self.files if unfinished is None else self.files.join(unfinished, "file_path", "left_anti"))
 
 
 @contextmanager

@@ -10,26 +10,73 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.keyed import broadcast_if_small
 from fleetlens.scratch import Scratch
+from fleetlens.session import split_bytes, task_count
+from fleetlens.sources import mounted
+from fleetlens.sources.arrivals import MOST_NAMED_FILES, Arrivals
 
 LINE_ENDING = "\r\n"
 # What identifies a line, wherever the folder of exports is moved.
 PLACE = ["server", "captured_at", "file_name", "file_line"]
 
 # How Spark and Hive write an empty value into a path.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _SPLIT = ["source_file", "split_start"]
+_LINE = [*PLACE, "source_file", "line_text"]
+_SMALL_FILE_BYTES = 1 << 20
+# Opening a file takes about as long as working through this much text.
+_OPENING_BYTES = 1 << 10
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
 
 
-def read_lines(spark: SparkSession, folder: str, scratch: Scratch, files: Column | None = None) -> DataFrame:
-    """The `PLACE`, `source_file` and `line_text` of every line of the UTF-8 files under `folder`, or of some `files`.
+def read_lines(spark: SparkSession, folder: str, scratch: Scratch, arrivals: Arrivals | None = None) -> DataFrame:
+    """The `PLACE`, `source_file` and `line_text` of every line of the UTF-8 files under `folder`, or of its `arrivals`.
 
-    `file_line` counts from 1, empty lines included. A large file is read in splits by many tasks, each of which counts
-    its own lines; only these counts are shuffled, to give every split its offset. Where the path does not tell
-    `server` or `captured_at`, that is null. Bytes that are not UTF-8 become U+FFFD.
+    `file_line` counts from 1, empty lines included. Small files of a mounted folder are read whole, many to a task.
+    Any other is read in splits by many tasks, each of which counts its own lines; only these counts are shuffled, to
+    give every split its offset. Where the path does not tell `server` or `captured_at`, that is null. Bytes that are
+    not UTF-8 become U+FFFD.
     """
-    text = spark.read.text(folder, lineSep=LINE_ENDING, recursiveFileLookup=True)
+
+    def scan() -> DataFrame:
+        text = spark.read.text(folder, lineSep=LINE_ENDING, recursiveFileLookup=True)
+        return text.filter(arrivals.is_wanted) if arrivals else text
+
+    if not mounted.is_mounted(spark, folder):
+        return _split_lines(scan(), scratch)
+
+    task_bytes = split_bytes(spark)
+
+    def is_small(path: str = "file_path", length: str = "length") -> Column:
+        return (F.col(length) <= min(task_bytes, _SMALL_FILE_BYTES)) & ~F.col(path).rlike(_COMPRESSED)
+
+    files = arrivals.files if arrivals else scratch.store(mounted.list_files(spark, folder))
+    small = files.filter(is_small())
+    work = small.agg(F.sum(F.least(F.col("length") + _OPENING_BYTES, F.lit(task_bytes)))).first()[0] or 0
+    lines = scratch.store(_whole_lines(small.repartition(max(task_count(small), work // task_bytes), "file_path")))
+
+    others = [mounted.local_path(file.file_path) for file in files.filter(~is_small()).take(MOST_NAMED_FILES + 1)]
+    if not others:
+        return lines
+    if len(others) > MOST_NAMED_FILES or any(map(mounted.GLOB.search, others)):
+        text = scan().filter(~is_small("_metadata.file_path", "_metadata.file_size"))
+    else:
+        text = spark.read.text([f"file:{path}" for path in others], lineSep=LINE_ENDING, recursiveFileLookup=True)
+    return lines.union(_split_lines(text, scratch))
+
+
+def _whole_lines(files: DataFrame) -> DataFrame:
+    # As for Spark's text reader, a byte order mark is no part of the first line, and the last ending starts no line.
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
+    texts = mounted.read_files(files).select(F.col("file_path").alias("source_file"), text.alias("text"))
+    lines = F.split(F.regexp_replace("text", rf"{LINE_ENDING}\z", ""), LINE_ENDING)
+    placed = texts.select("source_file", *_path_columns(), F.when(F.col("text") != "", lines).alias("lines"))
+    numbered = placed.select("*", F.posexplode("lines").alias("before", "line_text"))
+    return numbered.withColumn("file_line", F.col("before").cast("long") + 1).select(*_LINE)
+
+
+def _split_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
     # Serial numbers depend on how the files were dealt to tasks, so they are stored before they are read twice.
-    lines = scratch.store((text if files is None else text.filter(files)).select(
+    lines = scratch.store(text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
@@ -37,15 +84,17 @@ def read_lines(spark: SparkSession, folder: str, scratch: Scratch, files: Column
     ))
     splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
     last_line = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
-    offsets = splits.select(
-        *_SPLIT,
-        (last_line - F.col("last_serial")).alias("offset"),
-        F.replace(_path_value("server"), F.lit(_EMPTY_VALUE)).alias("server"),
+    offsets = splits.select(*_SPLIT, (last_line - F.col("last_serial")).alias("offset"), *_path_columns())
+    numbered = lines.join(broadcast_if_small(offsets), _SPLIT).withColumn("file_line", F.expr("serial + offset"))
+    return numbered.select(*_LINE)
+
+
+def _path_columns() -> list[Column]:
+    return [
+        F.replace(_path_value("server"), F.lit(EMPTY_VALUE)).alias("server"),
         _path_value("captured_at").try_cast("timestamp_ntz").alias("captured_at"),
         _unescaped(F.regexp_replace("source_file", "^.*/captured_at=[^/]*/", "")).alias("file_name"),
-    )
-    numbered = lines.join(broadcast_if_small(offsets), _SPLIT).withColumn("file_line", F.expr("serial + offset"))
-    return numbered.select(*PLACE, "source_file", "line_text")
+    ]
 
 
 def _path_value(name: str) -> Column:

@@ -1,6 +1,7 @@
 """Raw event and drive exports. All records, the broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import random
 import re
 from collections import defaultdict
@@ -9,6 +10,7 @@ from pathlib import Path
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from fleetlens import Table
 from fleetlens.operators.capacity import drive_usage
@@ -19,6 +21,7 @@ from fleetlens.plans.health_report import HealthSources
 from fleetlens.plans.log_digests import run_event_digest
 from fleetlens.scratch import Scratch
 from fleetlens.sources.lines import read_lines
+from fleetlens.sources.mounted import list_files
 from tests.fleet import NOW, ago, frame, values
 from tests.stops import spoil, stopped_after
 
@@ -179,3 +182,31 @@ def test_loaded_files_stay_shut_and_a_stray_one_is_quarantined(spark, tmp_path,
     assert values(raw_files.loaded_drives(spark, output), "verdict", "line_text") == [
         ("bad_path", "C:|1%1*\N{REPLACEMENT CHARACTER}"), ("ok", "C:|1%1*"),
     ]
+
+
+def test_small_event_files_load_without_a_list_of_them_in_one_place(spark, tmp_path, output, monkeypatch):
+    files = [(f"s{number % 7}", ago(minutes=number), text_of([PAUSED, "?"])) for number in range(200)]
+    for file in files:
+        export(tmp_path / "raw", *file)
+    for reader in ("text", "load"):
+        monkeypatch.delattr(DataFrameReader, reader)
+    raw_files.load_event_files(spark, str(tmp_path / "raw"), output)
+    assert in_any_order(raw_files.loaded_events(spark, output).collect()) == loaded_from_the_top(files)
+
+
+@pytest.mark.parametrize("long_name", ["long 100%.txt", "long[1].txt"])
+def test_a_mounted_folder_gives_the_files_and_lines_of_sparks_own_readers(spark, tmp_path, configure, long_name):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    folder = export(tmp_path / "raw", "a\\b é", NOW, "one\r\n\r\n").parent
+    contents = {
+        "marked": b"\xef\xbb\xbfa\r\n\xef\xbb\xbfb", "mark": b"\xef\xbb\xbf", "empty": b"", "blank": b"\r\n",
+        "é\xa0 +#%41;'?[x]": b"\xe2\x82\r\n\xff\n\r", "packed.gz": gzip.compress(b"a\r\nb\r\n"), "_a=b": b"x",
+        long_name: b"line\r\n" * 40, "_SUCCESS": b"x", ".hidden": b"x", "half._COPYING_": b"x",
+    }
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    listed = spark.read.load(f"{tmp_path}/raw", "binaryFile", recursiveFileLookup=True)
+    listed = listed.select("_metadata.file_path", "length", "modificationTime")
+    assert sorted(list_files(spark, f"{tmp_path}/raw").collect()) == sorted(listed.collect())
+    mounted, by_pattern = (read_lines(spark, f"{tmp_path}/{name}", Scratch(spark, "test")) for name in ("raw", "ra?"))
+    assert (mounted.dtypes, sorted(mounted.collect())) == (by_pattern.dtypes, sorted(by_pattern.collect()))
