@@ -210,3 +210,13 @@ def test_a_mounted_folder_gives_the_files_and_lines_of_sparks_own_readers(spark,
     assert sorted(list_files(spark, f"{tmp_path}/raw").collect()) == sorted(listed.collect())
     mounted, by_pattern = (read_lines(spark, f"{tmp_path}/{name}", Scratch(spark, "test")) for name in ("raw", "ra?"))
     assert (mounted.dtypes, sorted(mounted.collect())) == (by_pattern.dtypes, sorted(by_pattern.collect()))
+
+
+def test_later_drive_files_load_without_a_list_of_them_in_one_place(spark, tmp_path, output, monkeypatch):
+    for reader in ("text", "load"):
+        monkeypatch.delattr(DataFrameReader, reader)
+    for server in "ab":
+        export(tmp_path / "raw", server, NOW, text_of(["", "C:|2048%1024*"]))
+        raw_files.load_drive_files(spark, str(tmp_path / "raw"), output)
+    loaded = raw_files.loaded_drives(spark, output)
+    assert values(loaded, "server", "file_line", "total_gb") == [("a", 2, 2), ("b", 2, 2)]
