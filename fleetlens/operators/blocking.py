@@ -33,7 +33,7 @@ def blocking_pairs(captures: DataFrame) -> DataFrame:
         F.col("process_open_transactions").alias("open_transactions"),
         F.col("process_sql_handle").alias("sql_handle"),
     )
-    pairs = waiters.distinct().join(blockers.distinct(), [*CAPTURE, "blocker_id"])
+    pairs = waiters.distinct().join(blockers.distinct().hint("merge"), [*CAPTURE, "blocker_id"])
     return pairs.select(*SESSION, *blockers.columns[2:], *waiters.columns[4:])
 
 
@@ -69,7 +69,7 @@ def blocking_chains(captures: DataFrame) -> DataFrame:
     """Follow every waiter to the session at the head of its chain; on or behind a deadlock there is none."""
     chains = follow_to_roots(_wait_links(captures).drop("wait_ms"), CAPTURE)
     heads = chains.dropna(subset="root").groupBy(*CAPTURE, "root").agg(F.count("*").alias("head_waiters"))
-    return attach(chains, heads, [*CAPTURE, "root"]).select(
+    return attach(chains.hint("merge"), heads, [*CAPTURE, "root"]).select(
         *CAPTURE,
         F.col("node").alias("session_id"),
         F.col("target").alias("blocker_id"),
@@ -83,7 +83,7 @@ def blocking_chains(captures: DataFrame) -> DataFrame:
 def deadlock_cycles(captures: DataFrame) -> DataFrame:
     """The circles of sessions that block each other, each listed from its lowest id, and how many wait behind them."""
     links = materialize(_wait_links(captures))
-    stuck = find_cycles(links, CAPTURE).join(links, [*CAPTURE, "node"])
+    stuck = find_cycles(links, CAPTURE).join(links.hint("merge"), [*CAPTURE, "node"])
     hops = F.col("hops_to_lowest")
     members = (
         stuck.filter(hops.isNotNull())

@@ -1,6 +1,8 @@
 """Graph algorithms as repeated joins, in a logarithmic number of passes.
 
-Each pass replaces the one before in the shared folder, which keeps plans short and outlives any executor.
+Each pass replaces the one before in the shared folder, which keeps plans short and outlives any executor. Walks are
+joined by shuffle: stored, they look small enough to broadcast, which would take all of them through the driver in every
+pass.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def follow_to_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         ahead = walks.select(*scope, F.col("node").alias("root"), F.struct("root", "hops", "arrived").alias("ahead"))
         moved = (
             walks.filter(~F.col("arrived"))
-            .join(ahead, [*scope, "root"], "left")
+            .join(ahead.hint("merge"), [*scope, "root"], "left")
             .withColumns({
                 "root": F.coalesce("ahead.root", "root"),
                 "hops": F.col("hops") + F.coalesce("ahead.hops", F.lit(0)),
@@ -60,7 +62,7 @@ def find_cycles(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             *scope, F.col("node").alias("target"), F.struct("target", "lowest", "offset").alias("ahead")
         )
         is_lower = F.col("ahead.lowest") < F.col("lowest")
-        doubled = walks.join(ahead, [*scope, "target"]).select(
+        doubled = walks.join(ahead.hint("merge"), [*scope, "target"]).select(
             *scope,
             "node",
             "ahead.target",

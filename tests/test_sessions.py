@@ -7,6 +7,7 @@ from fleetlens.operators import blocking, sessions, snapshot
 from fleetlens.operators.snapshot import Minimums, Sleeping, SnapshotOptions
 from fleetlens.queries import sessions as queries
 from fleetlens.queries.plain_sql import statement
+from fleetlens.scratch import Scratch
 from tests.comparison import assert_matches_sql
 from tests.fleet import JOB_A, ago, values
 
@@ -178,3 +179,11 @@ def test_the_logged_expert_snapshot_agrees_with_its_parts(spark, sample_folder):
     """
     logged = queries.session_snapshot_expert(spark, sample_folder).filter("database_name <> 'N/A'")
     assert_matches_sql(logged.select(*sessions.SESSION, *columns, "grant_state"), expected, sample_folder)
+
+
+def test_chains_broadcast_nothing_that_grows_with_the_captures(fleet, monkeypatch):
+    steps, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: steps.append(rows) or store(scratch, rows))
+    chains = blocking.blocking_chains(fleet("session_captures", {}, {"blocked_by": 51}, {"blocked_by": 52}))
+    assert values(chains, "session_id", "head_session_id", "depth") == [(52, 51, 1), (53, 51, 2)]
+    assert "Broadcast" not in "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*steps, chains])
