@@ -49,7 +49,7 @@ class Blocks:
                 payload = zstandard.compress(b"".join([rows.schema.serialize(), rows.serialize()]), 1)
                 yield pa.record_batch({"block": [block], "size": [run.nbytes], "payload": [payload]})
 
-        table = scratch.store(texts.mapInArrow(cut, "block long, size long, payload binary"))
+        table = scratch.store_in_buckets(texts.mapInArrow(cut, "block long, size long, payload binary"), "block")
         return cls(table, table.agg(F.sum("size")).first()[0] or 0, block_bytes, scratch)
 
     def aggregate(
@@ -91,7 +91,7 @@ class Blocks:
     def visit(
         self, others: Sequence[DataFrame], work: Callable[[pa.RecordBatch, pa.Table], dict], schema: str
     ) -> DataFrame:
-        """Like `map`, but `work` also gets the rows of the `others` that carry its `block`."""
+        """Like `map`, but `work` also gets the rows of the `others` that carry its `block`. Only those move."""
         as_table = table_maker(schema)
 
         def run(block: pa.Table, rows: pa.Table) -> pa.Table:

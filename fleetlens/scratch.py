@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.session import work_folder
+from fleetlens.session import task_count, work_folder
+from fleetlens.sources.files import Files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,6 +34,18 @@ class Scratch:
         self._paths[stored] = path
         return stored
 
+    def store_in_buckets(self, rows: DataFrame, key: str) -> DataFrame:
+        """Like `store`, but shuffled by `key` once, so that no later join or cogroup by it moves the rows again."""
+        path, name = Files(self._spark, work_folder(self._spark, self._label)).uri, f"fleetlens_{uuid.uuid4().hex}"
+        writer = rows.repartition(task_count(rows), key).write.bucketBy(task_count(rows), key)
+        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            writer.option("parquet.page.size.row.check.min", 1).saveAsTable(name, "parquet", path=path)
+        # Spark knows buckets only from its catalog. The DataFrame keeps them, and an external table leaves its files.
+        stored = self._spark.table(name)
+        self._spark.sql(f"DROP TABLE {name}")
+        self._paths[stored] = path
+        return stored
+
     def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
         """Store the next pass of a loop, then drop the `table` that it was computed from."""
         stored = self.store(rows)

@@ -75,3 +75,11 @@ def test_blocks_learn_corpus_counts_with_and_without_relays(spark, corpus, small
     counted = set(blocks.visit(replies[::-1], totals, "key long, total long").collect())
     expected = Counter(word for _, text in rows for word in words_of(text))
     assert sorted(row.total for row in counted) == sorted(expected.values())
+
+
+def test_a_visit_shuffles_only_the_visitors(spark, corpus):
+    blocks = Blocks.of(texts_of(corpus([(each, prose(each, 99)) for each in range(20)])), Scratch(spark, "test"), 1500)
+    visitors = spark.range(0, 1, 1, 2).toDF("block")
+    visited = blocks.visit([visitors], lambda rows, met: {"docs": [len(rows)], "met": [len(met)]}, "docs int, met int")
+    assert visited._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert list(map(sum, zip(*visited.collect()))) == [20, 1]
