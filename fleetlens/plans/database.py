@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.times import moment
 from fleetlens.operators import hosts, jobs, snapshot, waits
-from fleetlens.operators.keyed import CAPTURE
+from fleetlens.operators.keyed import CAPTURE, match_keys
 from fleetlens.operators.retention import expiry_cutoff
 from fleetlens.operators.sessions import SESSION
 from fleetlens.plans.session_history import RETENTION_DAYS, retained
-from fleetlens.plans.wait_log import log_batch
+from fleetlens.plans.wait_log import log_batch, unseen_intervals
 from fleetlens.session import materialize, run_together
 from fleetlens.sources.arrivals import unseen_rows
 from fleetlens.sources.catalog import identifier, location_clause, run_statements, script, table_statements
@@ -102,14 +102,22 @@ class MonitoringDatabase:
         scripts = (name for name in self._files("_catalog").names_in(".") if name.endswith(".sql"))
         return max((date.fromisoformat(name.removesuffix(".sql")) for name in scripts), default=date.min)
 
-    def append_new(self, table: str, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, reading only the days that they fall on."""
+    def append_new(self, table: str, rows: DataFrame, between: tuple[datetime, datetime] | None = None) -> None:
+        """Append the rows whose key is not stored yet, reading only the days that they fall on.
+
+        A caller that knows `between` which times they lie saves a copy of them, and lets Spark drop the stored ones
+        before it has worked them out.
+        """
         history, stored = HISTORIES[table], self[table]
-        rows = rows.withColumn(ROW_DATE, F.col(history.time_column).cast("date"))
+        at, day = F.col(history.time_column), F.col(ROW_DATE)
+        rows = rows.withColumn(ROW_DATE, at.cast("date"))
         if self._files(table).partitions(ROW_DATE):
-            rows = materialize(rows)
-            days = [row[0] for row in rows.select(ROW_DATE).distinct().collect()]
-            rows = rows.join(stored.filter(F.col(ROW_DATE).isin(days)), history.key, "left_anti")
+            if between:
+                is_near = day.between(*map(datetime.date, between)) & at.between(*map(moment, between))
+            else:
+                rows = materialize(rows)
+                is_near = day.isin([row[0] for row in rows.select(day).distinct().collect()])
+            rows = rows.join(stored.filter(is_near), history.key, "left_anti")
         rows.select(*stored.columns).hint("rebalance", ROW_DATE).write.insertInto(self._qualified(table))
 
     def expire_sessions(self, kept_since: date) -> list[str]:
@@ -196,7 +204,7 @@ def update_database(
         seen = Table(exports.spark, f"{state}/wait_files")
         with unseen_rows(exports, "wait_stats", seen, F.col("captured_at") <= now) as rows:
             intervals = log_batch(waits.without_types(rows), state)
-            database.append_new("wait_history", waits.top_waits(intervals.matching(rows, CAPTURE)))
+            _rank_new_captures(database, rows, intervals, Table(exports.spark, f"{state}/ranked"), as_of)
 
     def collect_sessions() -> None:
         lookups = ("server_databases", "fleet_servers", "plan_cache")
@@ -204,7 +212,8 @@ def update_database(
         captures = retained(exports["session_captures"], as_of, days)
         captures = captures.filter(F.col("captured_at") >= moment(database.kept_since()))
         active = snapshot.active_sessions(captures, *(exports[each] for each in lookups))
-        database.append_new("session_history", snapshot.request_states(active).withColumn("logged_at", now))
+        states = snapshot.request_states(active).withColumn("logged_at", now)
+        database.append_new("session_history", states, (cutoff, as_of))
 
     def collect_job_runs() -> None:
         exports.require("job_history", "agent_jobs")
@@ -217,3 +226,25 @@ def update_database(
         if reclaim:
             reclaim(folder)
     return database
+
+
+def _rank_new_captures(
+    database: MonitoringDatabase, rows: DataFrame, intervals: Table, ranked: Table, as_of: datetime
+) -> None:
+    """Add the top waits of those captures of `rows` with an interval written since the one that `ranked` names."""
+    (unseen, mark), at = unseen_intervals(intervals, ranked), F.col("captured_at")
+    first, last = unseen.agg(F.min(at), F.max(at)).first()
+    if first is None:
+        return
+    captures, newest = intervals.read(intervals.periods_between(first, last)), last
+    if ranked.exists():
+        # All captures after the newest ranked one are new, so only late ones have to be looked up.
+        newest = ranked.read().agg(F.max(at)).first()[0]
+        captures = captures.filter(at > moment(newest))
+        if first <= newest:
+            late = match_keys(*(each.filter(at <= moment(newest)) for each in (unseen, rows)), CAPTURE, "left_semi")
+            captures = captures.union(intervals.matching(late, CAPTURE))
+    database.append_new("wait_history", waits.top_waits(captures.filter(at <= moment(as_of))), (first, last))
+    # A stopped run for a later time leaves intervals that are not due yet.
+    if last <= as_of:
+        ranked.append(database.spark.range(0, 1, 1, 1).select(moment(max(newest, last)).alias("captured_at")), mark)

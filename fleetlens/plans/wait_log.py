@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.logic import holds
+from fleetlens.functions.times import moment
 from fleetlens.operators import waits
 from fleetlens.operators.keyed import CAPTURE, attach
 from fleetlens.operators.waits import COUNTERS, READING, SERIES
-from fleetlens.session import materialize
+from fleetlens.session import materialize, store
 from fleetlens.sources.table import Table
 
 
@@ -47,8 +48,13 @@ def log_batch(wait_stats: DataFrame, output: str) -> Table:
     known = _readings(unseen).unionByName(counters.read()) if counters.exists() else _readings(unseen)
     counters.replace(waits.latest_counters(known), load=mark)
     latest, is_past = counters.read(), holds(F.col("captured_at") <= F.col("stored_at"))
-    marked = materialize(rows.join(latest.select(*SERIES, F.col("captured_at").alias("stored_at")), SERIES, "left"))
-    log_intervals(intervals, waits.with_previous(marked.filter(~is_past), latest), marked.filter(is_past))
+    # A row after the newest of all stored ones is in time order, whatever its series.
+    newest = latest.agg(F.max("captured_at")).first()[0]
+    may_be_past = F.lit(False) if newest is None else holds(F.col("captured_at") <= moment(newest))
+    stored_at = latest.select(*SERIES, F.col("captured_at").alias("stored_at"))
+    marked = store(rows.filter(may_be_past).join(stored_at, SERIES, "left"), "wait-readings")
+    in_order = rows.filter(~may_be_past).unionByName(marked.filter(~is_past).drop("stored_at"))
+    log_intervals(intervals, waits.with_previous(in_order, latest), marked.filter(is_past))
     return intervals
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from fleetlens import Exports
 from fleetlens.cli import main
+from fleetlens.operators import waits
 from fleetlens.plans.database import MonitoringDatabase, update_database
 from fleetlens.queries.plain_sql import statement
 from fleetlens.scratch import OwnFolder
@@ -87,3 +88,17 @@ def test_an_own_folder_removes_nothing_outside_itself(spark, inside):
     own = OwnFolder(spark, "test")
     with pytest.raises(ValueError, match="not inside"):
         own.remove(own.path + inside)
+
+
+def test_a_run_ranks_only_the_new_and_the_late_captures(fleet, exports, output):
+    name = new_name()
+    update_database(exports, output, ago(days=1), name=name)
+    fleet.deliver("wait_stats", {"captured_at": ago(days=3), "wait_ms": 7000, "tasks": 7})
+    with patch.object(waits, "top_waits", wraps=waits.top_waits) as rank:
+        for _ in range(2):
+            database = update_database(exports, output, NOW, name=name)
+    # The late capture also changes the interval of the one after it.
+    assert [values(call.args[0], "captured_at") for call in rank.call_args_list] == [[ago(days=3), ago(days=2), NOW]]
+    assert values(database["wait_history"], "captured_at", "wait_s") == [
+        (ago(days=5), 5), (ago(days=3), 2), (ago(days=2), 3), (NOW, 2),
+    ]
