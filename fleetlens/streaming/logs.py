@@ -12,13 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.functions.logic import holds, label_of
 from fleetlens.functions.times import hour_start
 from fleetlens.operators import digests, jobs, logs
-from fleetlens.operators.documents import Layout, fold_parts, join_parts
+from fleetlens.operators.documents import Layout, fold_short_parts, join_parts
 from fleetlens.operators.keyed import attach
+from fleetlens.scratch import Scratch
 from fleetlens.session import materialize
 from fleetlens.sources.table import Table, batch_load
 from fleetlens.streaming.batches import start, stored_groups
 
 DIGEST = ["server", "log_name", "hour_start"]
+# The time follows from the position. It leads because it settles most comparisons of a sort at once.
+ENTRY = ["at", "server", "log_name", "position"]
 DIGESTS = (digests.ERROR_DIGEST, digests.EVENT_DIGEST, digests.JOB_DIGEST)
 
 
@@ -40,17 +43,17 @@ def stream_log_digest(
 
     def step(batch: DataFrame, _: int) -> None:
         entries = Table(batch.sparkSession, f"{output}/entries", "hour_start", "hour")
-        arrived = materialize(batch.dropDuplicates([*DIGEST, "position"]))
+        scratch = Scratch(batch.sparkSession, "entries")
+        arrived = scratch.store(batch.dropDuplicates(ENTRY))
         periods = entries.periods_of(arrived)
-        entries.append_new(arrived, [*DIGEST, "position"], periods)
+        entries.append_new(arrived, ENTRY, periods)
 
         span = F.min("at").alias("first_at"), F.max("at").alias("last_at")
         changed = arrived.select(*DIGEST).distinct()
-        nearby = entries.read(periods)
-        lines = attach(nearby, changed, DIGEST, "left_semi")
-        parts = fold_parts(lines, changed, DIGEST, ["position"], _own_layout(), *span, sized_like=nearby)
+        parts = fold_short_parts(entries.read(periods), changed, DIGEST, "position", _own_layout(), *span)
         documents = Table(batch.sparkSession, f"{output}/digests", "hour_start", "hour")
-        documents.upsert(parts.drop("closes", "is_empty"), DIGEST)
+        documents.upsert(parts, DIGEST)
+        scratch.clear()
 
     stream = reduce(DataFrame.union, named).withColumn("hour_start", hour_start(F.col("at")))
     return start(stream, output, step, every)
@@ -59,7 +62,8 @@ def stream_log_digest(
 def whole_digests(parts: DataFrame) -> DataFrame:
     """The parts of table `digests` joined into one document per server, log and hour."""
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    return join_parts(parts, DIGEST, F.sum("line_count").alias("entry_count"), *span)
+    hashed = parts.withColumn("sort_hash", F.xxhash64(*DIGEST))
+    return join_parts(hashed, ["sort_hash", *DIGEST], F.sum("line_count").alias("entry_count"), *span).drop("sort_hash")
 
 
 def _own_layout() -> Layout:

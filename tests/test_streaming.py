@@ -9,6 +9,7 @@ import pytest
 
 from fleetlens import Table
 from fleetlens.commands import STREAMS, run_stream
+from fleetlens.operators import documents
 from fleetlens.plans.upkeep import partitions_of, writes_per_period
 from fleetlens.sources.table import GRAIN, UNDATED
 from fleetlens.streaming import batches
@@ -191,3 +192,24 @@ def test_a_running_stream_sheds_superseded_rows(spark, fleet, output, monkeypatc
     run_stream(fleet.exports, "job-status", output, batch_bytes=1)
     status = Table(spark, f"{output}/status")
     assert (values(status.read(), "runs"), writes_per_period(status)) == ([2], {UNDATED: 1})
+
+
+def test_only_long_digests_go_through_the_running_sizes(spark, fleet, output, configure, monkeypatch):
+    configure(documents.PART_BYTES, 100)
+    measured, running = [], documents.running
+
+    def recording(rows, *arguments):
+        measured.extend(values(rows, "server"))
+        return running(rows, *arguments)
+
+    monkeypatch.setattr(documents, "running", recording)
+    for export in ("agent_jobs", "job_history"):
+        fleet.deliver(export)
+    entries = [("short", "a"), ("long", "a"), ("long", "b"), ("long", "c")]
+    fleet.deliver("log_lines", *({"server": server, "logged_at": NOW, "line_text": text} for server, text in entries))
+    run_stream(fleet.exports, "log-digest", output)
+    parts = values(Table(spark, f"{output}/digests").read(), "server", "part_no", "line_count", "body")
+    assert [part[:3] for part in parts] == [("long", 1, 2), ("long", 2, 1), ("long", 3, 0), ("short", 1, 1)]
+    whole = ElementTree.fromstring("".join(part[3] for part in parts[:3]))
+    assert [text.text for text in whole.iter("Text")] == ["a", "b", "c"]
+    assert set(measured) == {"long"}
