@@ -106,11 +106,13 @@ def _doubtful_stretches(blocks: Blocks, length: int) -> DataFrame:
         keys, counts = counted(winnowed.anchors)
         met = (counts + answers_in(replies)[0])[np.searchsorted(keys, winnowed.run_anchors)]
         run_starts, run_ends, met = (column[met > 1] for column in (winnowed.run_starts, winnowed.run_ends, met))
-        starts, ends, _ = merge_intervals(run_starts, run_ends, np.zeros_like(met))
-        most_met = np.maximum.reduceat(met, np.searchsorted(run_starts, starts))
+        data = bytes_of(rows["text"])[0]
+        starts, ends = _cut_at_cores(data, run_starts, run_ends, met, length)
+        first_run, last_run = np.searchsorted(run_starts, [starts, ends - 1], "right") - 1
+        most_met = np.maximum(np.maximum.reduceat(met, first_run), met[last_run])
 
         pieces = (ends - starts - 1) // _MOST_STARTS + 1
-        run, data = owners(bounds_of(pieces)), bytes_of(rows["text"])[0]
+        run = owners(bounds_of(pieces))
         starts = starts[run] + ranges(np.zeros_like(pieces), pieces) * _MOST_STARTS
         ends = np.minimum(ends[run], starts + _MOST_STARTS) + length - 1
         texts = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
@@ -126,6 +128,25 @@ def _doubtful_stretches(blocks: Blocks, length: int) -> DataFrame:
     return stretches
 
 
+def _cut_at_cores(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, met: np.ndarray, length: int) -> Columns:
+    """Join runs of strings into stretches, but keep the core of each long series of equally often `met` ones apart.
+
+    The stretches of a passage overhang it, and so differ wherever its surroundings do. Their cores reach only from
+    the first fingerprinted substring to the last, which makes them exact copies. Any cut keeps every string whole.
+    """
+    choices, heads = _choices(length), run_heads(met)
+    heads[1:] |= starts[1:] > ends[:-1]
+    outermost = np.column_stack([starts[heads], starts[np.roll(heads, -1)]])
+    outermost = outermost[outermost[:, 1] - outermost[:, 0] >= length // 2].ravel()
+    strings = data[ranges(outermost, np.full(len(outermost), length))]
+    keys = string_keys(np.pad(strings, (0, length - choices)), length - choices + 1).reshape(-1, length)
+    cores = (outermost + keys[:, :choices].argmin(axis=1)).reshape(-1, 2) + [0, 2 - choices]
+
+    starts, ends, _ = merge_intervals(starts, ends, np.zeros_like(met))
+    cuts = np.union1d(starts, np.setdiff1d(cores[cores[:, 1] - cores[:, 0] >= length // 2], ends))
+    return cuts, np.union1d(ends, np.setdiff1d(cuts, starts))
+
+
 def _choices(length: int) -> int:
     """How many substrings of a string compete for the smallest fingerprint: a power of two near a third of it."""
     return 1 << max(length // 3, 1).bit_length() - 1

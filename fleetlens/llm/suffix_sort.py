@@ -206,16 +206,14 @@ class _Router:
         step, positions = _splitter_step(depth), _positions(len(text), depth)
         splitters = np.ascontiguousarray(self.splitters.value[step - 1 :: step, :span])
         unrolled, unused = np.concatenate([text, text[:span]]), np.uint64(8 * max(8 - span, 0))
-        leads = octets(unrolled.tobytes()).byteswap()[positions] >> unused
+        rows = np.flatnonzero(_has_left(text, least_left)[positions])
+        leads = octets(unrolled.tobytes())[positions[rows]].view(">u8").astype(np.uint64) >> unused
         splitter_leads = octets(splitters.tobytes())[::span].byteswap() >> unused
 
-        is_wanted = _has_left(text, least_left)[positions]
-        if wanted.start > 0:
-            is_wanted &= leads >= splitter_leads[wanted.start - 1]
-        if wanted.stop <= len(splitters):
-            is_wanted &= leads <= splitter_leads[wanted.stop - 1]
-        rows = np.flatnonzero(is_wanted)
-        leads = leads[rows]
+        if wanted.start > 0 or wanted.stop <= len(splitters):
+            limits = np.concatenate([[np.uint64(0)], splitter_leads, [~np.uint64(0)]])
+            inside = np.flatnonzero((leads >= limits[wanted.start]) & (leads <= limits[wanted.stop]))
+            rows, leads = rows[inside], leads[inside]
         shards = np.searchsorted(splitter_leads, leads)
 
         # Only where the first eight bytes are those of a splitter are whole strings compared.

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetlens.llm import suffix_sort
+from fleetlens.llm import repeats, suffix_sort
 from fleetlens.llm.blocks import BLOCK_BYTES, Blocks
 from fleetlens.llm.corpus import texts_of
 from fleetlens.llm.repeats import remove_repeats
@@ -86,3 +86,13 @@ def test_the_ranks_order_all_suffixes_of_all_blocks_as_sorted_does(spark, corpus
 @pytest.mark.parametrize("rows", [[], [(1, "nothing here repeats")]])
 def test_nothing_to_sort(corpus, rows):
     assert_matches_counting(corpus(rows), rows, 9)
+
+
+def test_a_passage_in_many_surroundings_is_not_sorted_once_for_each(corpus, monkeypatch):
+    sizes, find = [], repeats.find_repeats
+    monkeypatch.setattr(repeats, "find_repeats", lambda blocks, *more: sizes.append(blocks.size) or find(blocks, *more))
+    rng = random.Random(2)
+    passage = rng.randbytes(2500).hex()
+    rows = [(number, f"{rng.randbytes(150).hex()}{passage}{rng.randbytes(150).hex()}") for number in range(20)]
+    assert_matches_counting(corpus(rows), rows, 200)
+    assert 0 < sizes[0] < 5 * len(passage)
