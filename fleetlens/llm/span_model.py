@@ -193,18 +193,23 @@ def best_segments(scored: list[tuple[int, int, int, float]], transitions: np.nda
 
 
 class _Lattice:
-    """All segmentations of a few examples, indexed by first token, example, length less one, and kind."""
+    """All segmentations of a few examples, indexed by first token, example, length less one, and kind.
+
+    Training holds all lattices at once. So a segment keeps only narrow numbers, its features as places in `slots`, and
+    only the few segments that are entities keep a label.
+    """
 
     def __init__(self, examples: Sequence[Example], model: SpanModel) -> None:
         tokens, kinds = Tokens("\n".join(text for text, _ in examples)), model.kinds
         offsets = bounds_of([len(text) + 1 for text, _ in examples])
         bounds = np.searchsorted(tokens.starts, offsets)
-        first, end, self._features = tokens.segments(np.arange(len(tokens)), bool(model.unanchored))
+        first, end, features = tokens.segments(np.arange(len(tokens)), bool(model.unanchored))
         self._has_anchor = tokens.has_anchor(first, end)
         example = np.searchsorted(bounds, first, "right") - 1
-        self._cells = first - bounds[example], example, end - first - 1
+        self._cells = _narrowed(np.stack([first - bounds[example], example, end - first - 1]))
         self._shape = int(np.diff(bounds).max()), len(examples), MAX_TOKENS, len(kinds)
-        self.slots, self._slot_numbers = np.unique(self._features.ravel(), return_inverse=True)
+        self.slots, slot_numbers = np.unique(features.ravel(), return_inverse=True)
+        self._slot_numbers = _narrowed(slot_numbers.reshape(features.shape))
 
         extents = zip(tokens.starts[first].tolist(), tokens.ends[end - 1].tolist())
         candidates = {extent: row for row, extent in enumerate(extents)}
@@ -215,18 +220,18 @@ class _Lattice:
             if (row := candidates.get((offset + start, offset + stop))) is not None
         }
         self.left_out = sum(len(set(spans)) for _, spans in examples) - len(labelled)
-        self._observed, self._observed_pairs = np.zeros((len(first), len(kinds))), np.zeros((len(kinds), len(kinds)))
+        self._labelled, self._observed_pairs = labelled, np.zeros((len(kinds), len(kinds)))
         ending_at = {end[row]: kind for row, kind in labelled.items()}
         for row, kind in labelled.items():
-            self._observed[row, kind] = 1
             if first[row] in ending_at:
                 self._observed_pairs[ending_at[first[row]], kind] += 1
 
     def gradient(self, model: SpanModel) -> tuple[np.ndarray, np.ndarray]:
         """Observed less expected counts of the `slots` and transitions, by the forward-backward algorithm."""
         steps, examples, longest, kinds = self._shape
+        cells, slot_numbers = tuple(self._cells.astype(np.intp)), self._slot_numbers.astype(np.intp)
         potentials = np.zeros(self._shape)
-        potentials[self._cells] = np.exp(model.scores(self._features, self._has_anchor).astype(np.float64))
+        potentials[cells] = np.exp(model.scores(self.slots[slot_numbers], self._has_anchor).astype(np.float64))
         # Label 0 is an outside token, after which every kind has weight 1.
         moves = np.vstack([np.ones(kinds), np.exp(model.transitions)])
 
@@ -241,14 +246,20 @@ class _Lattice:
             leaving[at] = np.einsum("elk,lek->ek", potentials[at], backward[at + 1 : at + 1 + longest, :, 1:])
             backward[at] = backward[at + 1, :, :1] + leaving[at] @ moves.T
 
-        (at, example, extra), totals = self._cells, backward[0, :, :1]
-        expected = entering[at, example] * potentials[self._cells] * backward[at + extra + 1, example, 1:]
-        errors = np.repeat((self._observed - expected / totals[example]).T, self._features.shape[1], axis=1)
-        by_feature = np.column_stack([np.bincount(self._slot_numbers, each, len(self.slots)) for each in errors])
+        (at, example, extra), totals = cells, backward[0, :, :1]
+        expected = entering[at, example] * potentials[cells] * backward[at + extra + 1, example, 1:]
+        observed = np.zeros_like(expected)
+        observed[list(self._labelled), list(self._labelled.values())] = 1
+        errors = np.repeat((observed - expected / totals[example]).T, slot_numbers.shape[1], axis=1)
+        by_feature = np.column_stack([np.bincount(slot_numbers.ravel(), each, len(self.slots)) for each in errors])
         expected_pairs = np.einsum("tej,tek->jk", forward[:steps, :, 1:] / totals, leaving) * moves[1:]
         return by_feature, self._observed_pairs - expected_pairs
 
 
+def _narrowed(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
 def _describe(token: str) -> tuple[int, ...]:
     """Hashes of the word and of its shape at three grains, then what it adds to the running totals."""
     word, is_number = token.lower(), token.isascii() and token.isdigit()

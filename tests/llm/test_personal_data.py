@@ -2,6 +2,7 @@
 
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -176,3 +177,16 @@ def test_precision_and_recall_on_hand_written_lines(tagger):
     found = {(kind, line[start:end]) for line in lines for kind, start, end in tagger.tag(line)}
     assert len(wanted & found) >= 0.9 * len(found), found - wanted
     assert len(wanted & found) >= 0.85 * len(wanted), wanted - found
+
+
+def test_training_takes_a_few_kilobytes_more_for_each_example():
+    def peak_bytes(count):
+        examples = made_up_examples(prose(0, 500).split(), count)
+        tracemalloc.start()
+        try:
+            SpanModel.fit(examples, KINDS)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert (peak_bytes(800) - peak_bytes(160)) / 640 < 12_000
