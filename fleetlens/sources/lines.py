@@ -1,6 +1,8 @@
 """Raw text exports as numbered lines.
 
 A file lies in `server=<name>/captured_at=<time>/`, with special characters as `%XX`, and holds neither of the two.
+A folder costs more than a small file, so a file in any other folder may be named `server=<name>,captured_at=<time>,...`
+instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ _SMALL_FILE_BYTES = 1 << 20
 # Opening a file takes about as long as working through this much text.
 _OPENING_BYTES = 1 << 10
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
+_CAPTURE_IN_NAME = r"^(?!.*/captured_at=[^/]*/)(.*/server=[^/]*),(captured_at=[^/,]*),([^/]+)\z"
 
 
 def read_lines(spark: SparkSession, folder: str, scratch: Scratch, arrivals: Arrivals | None = None) -> DataFrame:
@@ -90,16 +93,17 @@ def _split_lines(text: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _path_columns() -> list[Column]:
+    path = F.regexp_replace("source_file", _CAPTURE_IN_NAME, "$1/$2/$3")
     return [
-        F.replace(_path_value("server"), F.lit(EMPTY_VALUE)).alias("server"),
-        _path_value("captured_at").try_cast("timestamp_ntz").alias("captured_at"),
-        _unescaped(F.regexp_replace("source_file", "^.*/captured_at=[^/]*/", "")).alias("file_name"),
+        F.replace(_path_value(path, "server"), F.lit(EMPTY_VALUE)).alias("server"),
+        _path_value(path, "captured_at").try_cast("timestamp_ntz").alias("captured_at"),
+        _unescaped(F.regexp_replace(path, "^.*/captured_at=[^/]*/", "")).alias("file_name"),
     ]
 
 
-def _path_value(name: str) -> Column:
+def _path_value(path: Column, name: str) -> Column:
     """The path comes as a URI, which escapes the escapes once more."""
-    return _unescaped(_unescaped(F.nullif(F.regexp_extract("source_file", f"^.*/{name}=([^/]*)/", 1), F.lit(""))))
+    return _unescaped(_unescaped(F.nullif(F.regexp_extract(path, f"^.*/{name}=([^/]*)/", 1), F.lit(""))))
 
 
 def _unescaped(text: Column) -> Column:

@@ -220,3 +220,18 @@ def test_later_drive_files_load_without_a_list_of_them_in_one_place(spark, tmp_p
         raw_files.load_drive_files(spark, str(tmp_path / "raw"), output)
     loaded = raw_files.loaded_drives(spark, output)
     assert values(loaded, "server", "file_line", "total_gb") == [("a", 2, 2), ("b", 2, 2)]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
+def test_a_file_name_tells_the_capture_as_its_folders_would(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    server, at = "db\\one+two,captured_at=%41/x", ago(microseconds=1)
+    name = f"server={quote(server, safe='+,')},captured_at={quote(str(at))},a,b.txt"
+    in_folders = export(tmp_path, "other", NOW, "").with_name(name)
+    for file in (tmp_path / name, in_folders):
+        file.write_bytes(b"first\r\nsecond\r\n")
+    lines = read_lines(spark, str(tmp_path), Scratch(spark, "test"))
+    assert values(lines, "server", "captured_at", "file_line", "line_text") == [
+        (server, at, 1, "first"), (server, at, 2, "second"), ("other", NOW, 1, "first"), ("other", NOW, 2, "second"),
+    ]
+    assert values(lines.filter("server <> 'other'"), "file_name") == ["a,b.txt"] * 2
