@@ -27,7 +27,7 @@ from fleetlens.sources.catalog import identifier, location_clause, run_statement
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.files import Files
 from fleetlens.sources.schemas import ROW_DATE
-from fleetlens.sources.table import Table
+from fleetlens.sources.table import WRITE, Table
 
 DATABASE_NAME = "monitoring"
 
@@ -134,18 +134,25 @@ class MonitoringDatabase:
             at = F.col(HISTORIES[name].time_column if name in HISTORIES else "captured_at").alias("at")
             return rows.select(F.lit(name).alias("object_name"), "server", at, F.lit(is_seen).alias("is_seen"))
 
+        for table in HISTORIES:
+            self.spark.catalog.refreshTable(self._qualified(table))
         parts = [marked(name, self[name], True) for name in (*HISTORIES, "request_review")]
-        for name, history in HISTORIES.items():
-            files = self.spark.read.schema(history.columns).parquet(f"{self.location}/{name}", recursiveFileLookup=True)
-            parts.append(marked(name, files, False))
+        parts += [marked(table, self._hidden_rows(table), False) for table in HISTORIES]
         is_seen, day = F.col("is_seen"), F.col("at").cast("date").alias(ROW_DATE)
         return reduce(DataFrame.union, parts).groupBy("object_name", "server", day).agg(
             F.count_if(is_seen).alias("row_count"),
-            F.when(F.col("object_name").isin(*HISTORIES), F.count_if(~is_seen)).alias("stored_rows"),
+            F.when(F.col("object_name").isin(*HISTORIES), F.count("*")).alias("stored_rows"),
             F.min(F.when(is_seen, F.col("at"))).alias("first_at"),
             F.max(F.when(is_seen, F.col("at"))).alias("last_at"),
         )
 
+    def _hidden_rows(self, table: str) -> DataFrame:
+        """The rows of the table's files outside its registered partitions. Spark opens none of the other files."""
+        registered = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._qualified(table)}").collect()]
+        reader = self.spark.read.schema(HISTORIES[table].columns)
+        files = reader.parquet(f"{self.location}/{table}", recursiveFileLookup=True)
+        return files.filter(~F.regexp_extract("_metadata.file_path", f"/{table}/([^/]+)/[^/]+$", 1).isin(registered))
+
     def _statements(self, kept_since: date) -> list[str]:
         statements = [f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} {location_clause(self._files('.'))}"]
         for table, history in HISTORIES.items():
@@ -236,14 +243,14 @@ def _rank_new_captures(
     first, last = unseen.agg(F.min(at), F.max(at)).first()
     if first is None:
         return
-    captures, newest = intervals.read(intervals.periods_between(first, last)), last
+    captures, newest = intervals.read(intervals.periods_between(first, last), with_partitions=True), last
     if ranked.exists():
         # All captures after the newest ranked one are new, so only late ones have to be looked up.
         newest = ranked.read().agg(F.max(at)).first()[0]
-        captures = captures.filter(at > moment(newest))
+        captures = captures.filter((F.col(WRITE) > int(ranked.commits.last().load)) & (at > moment(newest)))
         if first <= newest:
             late = match_keys(*(each.filter(at <= moment(newest)) for each in (unseen, rows)), CAPTURE, "left_semi")
-            captures = captures.union(intervals.matching(late, CAPTURE))
+            captures = captures.select(*unseen.columns).union(intervals.matching(late, CAPTURE))
     database.append_new("wait_history", waits.top_waits(captures.filter(at <= moment(as_of))), (first, last))
     # A stopped run for a later time leaves intervals that are not due yet.
     if last <= as_of:

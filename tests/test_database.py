@@ -1,3 +1,4 @@
+import shutil
 import uuid
 from pathlib import Path
 from unittest.mock import patch
@@ -13,6 +14,7 @@ from fleetlens.queries.plain_sql import statement
 from fleetlens.scratch import OwnFolder
 from tests.comparison import assert_matches_sql, connect
 from tests.fleet import NOW, ago, ple, started, values
+from tests.scans import rows_read
 
 
 def new_name():
@@ -102,3 +104,30 @@ def test_a_run_ranks_only_the_new_and_the_late_captures(fleet, exports, output):
     assert values(database["wait_history"], "captured_at", "wait_s") == [
         (ago(days=5), 5), (ago(days=3), 2), (ago(days=2), 3), (NOW, 2),
     ]
+
+
+def test_ranking_reads_no_interval_that_an_earlier_run_wrote(fleet, exports, output, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    name = new_name()
+    fleet.deliver("wait_stats", {"captured_at": ago(hours=1), "wait_ms": 9000, "tasks": 9})
+    update_database(exports, output, ago(hours=1), name=name)
+    with patch.object(waits, "top_waits", wraps=waits.top_waits) as rank:
+        database = update_database(exports, output, NOW, name=name)
+    assert rows_read(rank.call_args.args[0]) == 1
+    assert values(database["wait_history"], "wait_s") == [1, 1, 3, 5]
+
+
+def test_the_inventory_reads_each_file_once_and_counts_hidden_rows_as_stored(fleet, exports, output, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    name = new_name()
+    fleet.deliver("host_polls", {"captured_at": None, "counters": [ple(1)]})
+    for as_of in (ago(days=4), NOW):
+        database = update_database(exports, output, as_of, name=name)
+    shutil.copy(next(Path(output).glob("job_runs/row_date=2025-03-10/*.parquet")), f"{output}/job_runs/stray.parquet")
+    inventory = database.inventory()
+    assert values(inventory.filter("row_count != stored_rows"), "object_name", "row_count", "stored_rows") == [
+        ("job_runs", 1, 2), ("session_history", 0, 1),
+    ]
+    assert values(inventory.filter("row_date IS NULL"), "object_name", "stored_rows") == [("ple_history", 1)]
+    # The view reads the two current sessions once more.
+    assert rows_read(inventory) == sum(values(inventory.dropna(subset="stored_rows"), "stored_rows")) + 2
