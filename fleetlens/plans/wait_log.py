stream_wait_health: append new captures' top waits without lookups

Symptom: Every micro-batch treated all its captures as corrections, so it read its intervals five times to look them up, and each later read of top_waits had to resolve replaced keys.
Evidence: With 3.6 million wait rows a run read 36,703,490 rows in 50 scans and 88 stages; 11.7 million came from intervals and 6.6 million from top_waits.
Fix: Captures after the history's newest one are picked by time and appended; only earlier or undated ones are looked up and replaced. The batch wait collector shares this step.
Effect: at 1 GB of input CPU 2476 -> 2036 s, shuffle 3.83 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.94 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7559 -> 6080 s, shuffle 22.37 -> 14.29 GB, spill 0.00 -> 0.00 GB, read 15.41 -> 14.46 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2386 -> 2040 s, shuffle 3.83 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.94 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -71,8 +71,28 @@ def update_top_waits(
 ) -> None:
     """Rank the captures with a new or corrected interval again, since one changed wait changes every share."""
     unseen, mark = unseen_intervals(intervals, history)
-    captures = intervals.matching(unseen, CAPTURE) if history.exists() else unseen
-    history.upsert(waits.top_waits(captures, cutoff_pct, ignore), CAPTURE, removing=unseen, load=mark)
+    captures, late = _changed_captures(intervals, history, unseen) if history.exists() else (unseen, None)
+    ranked = waits.top_waits(captures, cutoff_pct, ignore)
+    if late is None:
+        history.append(ranked, mark)
+    else:
+        history.upsert(ranked, CAPTURE, removing=late, load=mark)
+
+
+def _changed_captures(intervals: Table, history: Table, unseen: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The whole captures to rank, and those `unseen` intervals, if any, whose capture `history` may hold already.
+
+    It holds no capture after its newest one, so these are picked by their time, without a join.
+    """
+    at, last_period = F.col("captured_at"), set(sorted(history.periods())[-1:])
+    newest = history.read(last_period).agg(F.max(at)).first()[0]
+    is_new = F.lit(False) if newest is None else holds(at > moment(newest))
+    first, last, late_rows = unseen.agg(F.min(F.when(is_new, at)), F.max(at), F.count_if(~is_new)).first()
+    captures = intervals.read(set() if first is None else intervals.periods_between(first, last)).filter(is_new)
+    if not late_rows:
+        return captures, None
+    late = unseen.filter(~is_new)
+    return captures.unionByName(intervals.matching(late, CAPTURE)), late
 
 
 def _readings(stored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,29 @@ def test_a_late_wait_capture_is_put_in_its_place(fleet, output, writes):
     ]
 
 
+def test_captures_in_time_order_are_ranked_without_a_lookup(spark, fleet, output):
+    fleet.deliver("wait_stats", {"captured_at": ago(hours=1), "wait_ms": 1000})
+    collectors.collect_waits(fleet.exports, output)
+    fleet.deliver("wait_stats", *[{"wait_ms": 4000, "tasks": 2}] * 2)
+    with patch.object(Table, "matching", side_effect=AssertionError):
+        for _ in range(2):
+            history = collectors.collect_waits(fleet.exports, output)
+    assert values(history, "wait_s") == [1, 3]
+    assert "Join" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_captures_without_server_time_or_top_waits_are_ranked_whole_when_they_grow(fleet, output):
+    early, idle = ago(hours=2), ago(hours=1)
+    captures = [{"server": None, "captured_at": early}, {"server": "b", "captured_at": None}]
+    fleet.deliver("wait_stats", *({**each, "wait_ms": 1000} for each in captures), {"captured_at": idle, "wait_ms": 0})
+    collectors.collect_waits(fleet.exports, output)
+    grown = [*captures, {"captured_at": idle}, {"server": "c"}]
+    fleet.deliver("wait_stats", *({**each, "wait_type": "OTHER", "wait_ms": 3000} for each in grown))
+    assert values(collectors.collect_waits(fleet.exports, output), "server", "captured_at", "percentage") == [
+        (None, early, 25), (None, early, 75), ("a", idle, 100), ("b", None, 25), ("b", None, 75), ("c", NOW, 100),
+    ]
+
+
 def test_only_unfinished_files_are_read_again(spark, fleet, output):
     def wait_times_read(due):
         with unseen_rows(fleet.exports, "wait_stats", Table(spark, output), F.col("wait_ms") <= due) as rows:

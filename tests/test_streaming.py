@@ -62,6 +62,15 @@ def test_wait_health_regrades_an_open_hour(replay, stop_after):
     assert values(hours, "log_io_pct", "status") == [(25, "ACTION")]
 
 
+def test_wait_health_writes_only_new_top_waits_and_changed_hours(spark, replay, output):
+    first = {"wait_stats": [reading(110, 15), reading(110, 85, "OTHER")]}
+    second = {"wait_stats": [reading(50, 40), reading(50, 160, "OTHER"), {**reading(50, 1), "server": None}]}
+    hours = replay("wait-health", "hours", first, second)
+    assert values(hours, "hour_start", "log_io_pct") == [(ago(hours=2), 15), (ago(hours=1), 25)]
+    assert Table(spark, f"{output}/hours").written(range(1, 9)).count() == 2
+    assert not Table(spark, f"{output}/top_waits").commits.last().keys
+
+
 def test_late_captures_lagging_servers_and_long_silences_lose_nothing(replay):
     day, lagging = 24 * 60, {**reading(2 * 24 * 60, 5), "server": "lagging"}
     first = {"wait_stats": [reading(42 * day, 900), reading(40 * day, 1000)]}
