@@ -16,6 +16,7 @@ from fleetlens.functions.times import moment
 from fleetlens.operators import capacity, hosts, jobs, sketches, waits
 from fleetlens.operators.keyed import CAPTURE
 from fleetlens.plans.wait_log import log_batch, update_top_waits
+from fleetlens.session import materialize
 from fleetlens.sources.arrivals import unseen_rows
 from fleetlens.sources.exports import Exports
 from fleetlens.sources.table import Table
@@ -61,7 +62,9 @@ def collect_counter(
     counter_id = zlib.crc32(f"{object_name}/{counter_name}".encode())
     seen = Table(exports.spark, f"{output}/poll_files_{counter_id:08x}")
     with unseen_rows(exports, "host_polls", seen, _due("received_at", until)) as polls:
-        history.append_new(hosts.counter_samples(polls, object_name, counter_name, value), [*CAPTURE, "counter_name"])
+        samples = hosts.counter_samples(polls, object_name, counter_name, value)
+        # A history that exists goes over the samples twice: for their periods, and to append them.
+        history.append_new(materialize(samples) if history.exists() else samples, [*CAPTURE, "counter_name"])
     return history.read()
 
 

@@ -91,6 +91,21 @@ def test_counter_history_takes_late_polls_but_no_copies(fleet, output):
     assert values(collectors.collect_counter(fleet.exports, output), "ple") == [3, 7]
 
 
+def test_new_polls_are_read_once_to_extend_the_counter_history(fleet, output):
+    stored, undated = {"counters": [ple(7)]}, {"captured_at": None, "counters": [ple(1)]}
+    fleet.deliver("host_polls", stored, undated)
+    collectors.collect_counter(fleet.exports, output)
+    polls = fleet.deliver("host_polls", stored, undated, *[{"server": None, "counters": [ple(3)]}] * 2, {})
+    unstored = Table.unstored
+
+    def spoil_then_look_up(*arguments):
+        spoil([polls])
+        return unstored(*arguments)
+
+    with patch.object(Table, "unstored", spoil_then_look_up):
+        assert values(collectors.collect_counter(fleet.exports, output), "ple") == [1, 3, 7]
+
+
 def test_an_archived_run_keeps_the_time_that_first_saw_it(fleet, output):
     fleet.deliver("agent_jobs", {})
     fleet.deliver("job_history", started(ago(days=3)), started(ago(hours=1)))
